@@ -1,0 +1,200 @@
+"""Streams whose rows must be judged in order, although their files may arrive in any order.
+
+Spark's own watermark drops whatever falls behind it, and its per-key state is handled by one task per
+key. Here the watermark never passes a row in a file that is still unread, so no row of a backlog is ever
+late. Unfinished rows are carried from step to step as a table, so each step can use the same skew-proof
+operators as the batch jobs.
+
+A step is a micro-batch, or the closing step at the end of the input. Its watermark is written down first
+and its carried tables last, so a step that is repeated after a crash decides exactly as before.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowwarden.sources.folders import Location
+from flowwarden.sources.schemas import TABLES
+from flowwarden.sources.tables import read_table, stream_table
+from flowwarden.streaming.runner import Intake, run_stream
+
+START, END = -(1 << 62), (1 << 63) - 1
+
+# The carried table whose rows come back as `Step.rows`.
+WAITING = "waiting"
+
+_PROGRESS_FILE = "progress.json"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """An input table, SQL for the whole number that orders its rows, and SQL for the columns to pass on.
+
+    Rows that are equal in `copy_key` are copies; one that comes after its original was settled is skipped.
+    """
+
+    table: str
+    position: str
+    columns: tuple[str, ...] = ("*",)
+    copy_key: str | None = None
+
+    def shape(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns, f"{self.position} AS position", "input_file_name() AS file")
+
+
+@dataclass(frozen=True)
+class Step:
+    """The waiting and the new rows, each with its `position`. Every row before `watermark` has arrived."""
+
+    number: int
+    rows: DataFrame
+    watermark: int
+    newest: int
+    carried: Location | None
+
+    @property
+    def is_last(self) -> bool:
+        """Whether the input has ended."""
+        return self.watermark == END
+
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows before the watermark, and those that must wait."""
+        is_ready = F.lit(True) if self.is_last else F.col("position") < self.watermark
+        return self.rows.where(is_ready), self.rows.where(~is_ready)
+
+    def restore(self, name: str, initial: DataFrame) -> DataFrame:
+        """A table that the previous step carried, or `initial` in the first step."""
+        return (self.carried / name).read(initial.schema) if self.carried else initial
+
+
+# Writes a step's results under `step.number`, and returns the tables to carry on by name.
+StepHandler = Callable[[Step], dict[str, DataFrame]]
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """A step's watermark and files, the greatest position so far, and the greatest that a watermark has passed."""
+
+    watermark: int = START
+    files: list[str] = field(default_factory=list)
+    newest: int = START
+    settled: int = START
+
+    def followed_by(self, watermark: int, files: list[str], newest: int) -> "_Progress":
+        return _Progress(watermark, files, newest, max(self.settled, min(watermark - 1, newest)))
+
+
+class _Backlog:
+    """Which files have been read, and how far back the others reach. Like Spark, it keeps one entry per file."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, feeds: Sequence[Feed], read: set[str]) -> None:
+        self._spark, self._data_dir, self._feeds = spark, data_dir, feeds
+        self._oldest: dict[str, int] = {}
+        self.read = read
+
+    def _files(self, feed: Feed) -> set[str]:
+        return set(read_table(self._spark, self._data_dir, feed.table).inputFiles())
+
+    def _rows(self, feed: Feed, files: set[str]) -> DataFrame:
+        return feed.shape(self._spark.read.schema(TABLES[feed.table]).parquet(*map(unquote, files)))
+
+    def oldest_unread(self, being_read: Sequence[str]) -> int:
+        """The least position still to come. Only the position column of a waiting file is scanned, and only once."""
+        oldest = END
+        for feed in self._feeds:
+            unread = self._files(feed).difference(self.read, being_read)
+            if unknown := unread - self._oldest.keys():
+                found = self._rows(feed, unknown).groupBy("file").agg(F.min("position")).collect()
+                self._oldest |= dict.fromkeys(unknown, END) | dict(found)
+            oldest = min([oldest, *(self._oldest[file] for file in unread)])
+        return oldest
+
+    def without_late_copies(self, rows: DataFrame, since: int, until: int) -> DataFrame:
+        """Drop the rows that files read earlier already held, looking only at positions in the given range."""
+        for feed in self._feeds:
+            if feed.copy_key:
+                earlier = self._rows(feed, self._files(feed) & self.read).where(F.col("position").between(since, until))
+                rows = rows.join(earlier.select(feed.copy_key).distinct(), feed.copy_key, "left_anti")
+        return rows
+
+
+class OrderedStream:
+    """Runs a step handler over one or more feeds that share their columns."""
+
+    def __init__(self, folder: Location, data_dir: str, feeds: Sequence[Feed], handle: StepHandler) -> None:
+        self._spark, self._folder, self._data_dir = folder.spark, folder, data_dir
+        self._feeds, self._handle = feeds, handle
+        self._progress, self._state = folder / "progress", folder / "state"
+        self._done = max(self._state.numbers("step"), default=None)
+        self._own_state: Location | None = None
+        self._backlog = _Backlog(self._spark, data_dir, feeds, self._files_read())
+
+    def run(self, intake: Intake, lateness_us: int | None) -> None:
+        """Read the feeds. Without a lateness they count as complete, and the last step closes what is open."""
+        streams = [
+            feed.shape(stream_table(self._spark, self._data_dir, feed.table, intake.files_per_batch))
+            for feed in self._feeds
+        ]
+        stream = reduce(DataFrame.unionByName, streams)
+        no_rows = self._spark.read.schema(stream.drop("file").schema).parquet()
+
+        # Micro-batch N is step 2N, which leaves the odd numbers for closing steps.
+        begun = max(self._progress.numbers("step"), default=0)
+        if begun % 2 and begun != self._done:
+            self._take_step(begun, no_rows, self._recorded(begun))
+        run_stream(stream, self._folder, intake, lambda batch, number: self._on_batch(batch, 2 * number, lateness_us))
+        last = self._recorded(self._done)
+        if lateness_us is None and self._done is not None and last.watermark != END:
+            self._take_step(self._done + 1, no_rows, last.followed_by(END, [], last.newest))
+
+    def _recorded(self, number: int | None) -> _Progress:
+        if number is None:
+            return _Progress()
+        return _Progress(**(self._progress / f"step={number}" / _PROGRESS_FILE).read_json())
+
+    def _files_read(self) -> set[str]:
+        if self._done is None:
+            return set()
+        steps = self._spark.read.schema("files array<string>").json(self._progress.path, multiLine=True)
+        return {file for (file,) in steps.where(F.col("step") <= self._done).select(F.explode("files")).collect()}
+
+    def _on_batch(self, batch: DataFrame, number: int, lateness_us: int | None) -> None:
+        if self._done is not None and number <= self._done:
+            return
+        last = self._recorded(self._done)
+        spans = batch.groupBy("file").agg(F.min("position").alias("oldest"), F.max("position").alias("newest")).collect()
+        files = [span.file for span in spans]
+        newest = max([last.newest, *(span.newest for span in spans)])
+        watermark = min(self._backlog.oldest_unread(files), END if lateness_us is None else newest - lateness_us)
+
+        rows = batch.drop("file")
+        oldest = min((span.oldest for span in spans), default=END)
+        if oldest <= last.settled:
+            rows = self._backlog.without_late_copies(rows, oldest, last.settled)
+        self._take_step(number, rows, last.followed_by(watermark, files, newest))
+
+    def _take_step(self, number: int, rows: DataFrame, proposed: _Progress) -> None:
+        record = self._progress / f"step={number}"
+        if not record.exists():
+            with record.publishing() as draft:
+                (draft / _PROGRESS_FILE).write_json(asdict(proposed))
+        progress = self._recorded(number)
+
+        previous = None if self._done is None else self._state / f"step={self._done}"
+        if previous:
+            rows = rows.unionByName((previous / WAITING).read(rows.schema))
+        step = Step(number, rows, progress.watermark, progress.newest, previous)
+        carried = {name: table for name, table in self._handle(step).items() if name != WAITING or not step.is_last}
+        state = self._state / f"step={number}"
+        with state.publishing() as draft:
+            draft.write_tables(carried)
+
+        # Only state that this very run wrote is released; what an earlier run left stays where it is.
+        if self._own_state:
+            self._own_state.discard()
+        self._done, self._own_state = number, state
+        self._backlog.read.update(progress.files)
