@@ -11,7 +11,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from flowwarden.plans import datasets, evaluation, events, firewall, intake, requests, traffic, training
+from flowwarden.plans import database, datasets, evaluation, events, firewall, intake, requests, traffic, training
 from flowwarden.session import build_session
 from flowwarden.streaming import controller, event_store, live_path, monitoring, scoring, sensor
 
@@ -19,11 +19,11 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(sensor, scoring, event_store, controller, monitoring, live_path),
-    *(traffic, intake, datasets, training, evaluation, events, requests, firewall),
+    *(traffic, intake, datasets, training, evaluation, events, requests, firewall, database),
 )
 
-# Arguments are visible to every user of a machine, so the secret is only taken from the environment.
-_NOT_OFFERED = ("secret",)
+# Arguments are visible to every user of a machine, so credentials are only taken from the environment.
+_NOT_OFFERED = ("secret", "url")
 
 
 def _is_job(name: str, function: Any) -> bool:

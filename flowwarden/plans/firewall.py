@@ -10,7 +10,7 @@ from flowwarden.operators.gateways import RuleShape, drift
 from flowwarden.operators.ordering import number_rows
 from flowwarden.session import local_table, materialize
 from flowwarden.sources.folders import Location, Versions, output_folder
-from flowwarden.sources.sinks import without_stored
+from flowwarden.sources.sinks import BatchTable, without_stored
 from flowwarden.sources.tables import read_table
 
 # When the controller is taken to have stopped, if its output folder holds no mark yet.
@@ -36,14 +36,13 @@ def auto_block_actions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, action_type: str = BLOCK
 ) -> DataFrame:
     """Append the action that each stored anomaly calls for to an action table, unless it is already there."""
-    table = output_folder(spark, output, "auto_block_actions") / "actions"
+    table = BatchTable(output_folder(spark, output, "auto_block_actions") / "actions", AUTO_ACTION_SCHEMA)
     events, last_id = _events(spark, data_dir), 0
-    if table.exists():
-        stored = table.read(AUTO_ACTION_SCHEMA)
-        events, last_id = without_stored(events, stored.selectExpr("event_id AS id"), ["id"]), greatest_id(stored, 0)
-    with (table / f"load={len(table.numbers('load')) + 1}").publishing() as draft:
-        blocklist.automatic_actions(events, last_id, action_type).write.parquet(draft.path)
-    return table.read(AUTO_ACTION_SCHEMA).select("event_id", "src_ip", "action_type", "target", "description", "created_at")
+    if table.next_batch():
+        events = without_stored(events, table.read().selectExpr("event_id AS id"), ["id"])
+        last_id = greatest_id(table.read(), default=0)
+    table.append(blocklist.automatic_actions(events, last_id, action_type), table.next_batch())
+    return table.read().select("event_id", "src_ip", "action_type", "target", "description", "created_at")
 
 
 def current_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,10 @@ class BatchTable:
         """Whether a batch has been stored."""
         return (self.folder / f"batch={batch}").exists()
 
+    def next_batch(self) -> int:
+        """The number after the last stored batch, for loads that no stream numbers."""
+        return max(self.folder.numbers("batch"), default=-1) + 1
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of a batch, unless an earlier attempt has done so."""
         if self.has_batch(batch):

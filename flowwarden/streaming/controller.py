@@ -1,11 +1,13 @@
 """The firewall controller. It works out what each gateway must do and writes that down; it runs nothing on a host."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators import gateways
-from flowwarden.operators.blocklist import ADDRESS_STATE_SCHEMA, NO_MARK, address_states, merge_states
-from flowwarden.operators.gateways import COMMAND_SCHEMA, RULE_STATE_SCHEMA, RuleShape
+from flowwarden.operators.blocklist import ADDRESS_STATE_SCHEMA, NO_MARK, address_states, greatest_id, merge_states
+from flowwarden.operators.gateways import ALL_OLD, COMMAND_SCHEMA, RULE_STATE_SCHEMA, RuleShape
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.sinks import BatchTable
@@ -36,6 +38,58 @@ class StoredBlocklist:
         return self._table.read_latest(["src_ip"])
 
 
+class _Controller:
+    """The tables of a controller's output folder. Batch 0 of each is the start, and micro-batch N is batch N + 1."""
+
+    def __init__(self, folder: Location, data_dir: str, shape: RuleShape, dry_run: bool) -> None:
+        self._read = partial(read_table, folder.spark, data_dir)
+        self._shape, self._dry_run = shape, dry_run
+        self._blocklist = StoredBlocklist(folder)
+        self._marks = BatchTable(folder / "marks", "gateway string, listed_at timestamp, start_id bigint, mark bigint")
+        self._rules = BatchTable(folder / "rules", RULE_STATE_SCHEMA)
+        self._commands = BatchTable(folder / "commands", COMMAND_SCHEMA)
+        self._last_ids = BatchTable(folder / "last_id", "id bigint")
+
+    def start(self) -> int:
+        """Give every old block its rule, unless that has been done. Returns the mark that all gateways share."""
+        listed, actions = self._read("firewall_rules"), self._read("firewall_actions")
+        if not self._marks.has_batch(0):
+            start_id = F.lit(greatest_id(actions)).cast("bigint")
+            listings = gateways.latest_listings(listed).withColumn("start_id", start_id)
+            self._marks.append(gateways.with_marks(listings, actions), 0)
+        marks = self._marks.read_batch(0)
+        shared_mark = marks.selectExpr(f"nvl(min(least(mark, start_id)), {NO_MARK})").first()[0]
+        if not self._last_ids.has_batch(0):
+            old = actions.where(F.col("id") <= shared_mark)
+            self._blocklist.apply(old, 0)
+            self._record(old, gateways.starting_rules(listed, actions, marks, self._shape), 0)
+        return shared_mark
+
+    def follow(self, actions: DataFrame, micro_batch: int) -> None:
+        """Apply a batch of new actions."""
+        batch = micro_batch + 1
+        undecided = self._marks.read_latest(["gateway"]).where(F.col("mark") == ALL_OLD).drop("mark")
+        if not undecided.isEmpty():
+            self._marks.append(gateways.with_marks(undecided, self._read("firewall_actions")), batch)
+        states = self._blocklist.apply(actions, batch)
+        current, marks = self._rules.read_latest(["gateway", "src_ip"]), self._marks.read_latest(["gateway"])
+        self._record(actions, gateways.rule_changes(current, states, marks), batch)
+
+    def _record(self, seen: DataFrame, changes: DataFrame, batch: int) -> None:
+        self._rules.append(changes, batch)
+        commands = gateways.gateway_commands(self._rules.read_batch(batch), self._shape, self._dry_run)
+        self._commands.append(commands, batch)
+        ids = seen.select("id").union(self._last_ids.read_batch(batch - 1))
+        self._last_ids.append(ids.agg(F.max("id").alias("id")), batch)
+
+    def rules(self) -> DataFrame:
+        """Each rule's copies in the listing and now, and whether its address is blocked."""
+        rules = self._rules.read_latest(["gateway", "src_ip"]).where("listed > 0 OR copies > 0")
+        return rules.join(self._blocklist.read(), "src_ip", "left").selectExpr(
+            "gateway", "src_ip", "listed AS rules_before", "copies AS rules_after", "blocked IS TRUE AS blocked"
+        )
+
+
 def firewall_controller_run(
     spark: SparkSession,
     data_dir: str,
@@ -51,38 +105,10 @@ def firewall_controller_run(
     are marked as not to be carried out. Returns each rule's copies in the listing and at the end.
     """
     folder = output_folder(spark, output, "firewall_controller_run")
-    listings, actions = (read_table(spark, data_dir, name) for name in ("firewall_rules", "firewall_actions"))
-    blocklist = StoredBlocklist(folder)
-    marks = BatchTable(folder / "marks", "gateway string, listed_at timestamp, mark bigint")
-    rules = BatchTable(folder / "rules", RULE_STATE_SCHEMA)
-    commands = BatchTable(folder / "commands", COMMAND_SCHEMA)
-    last_ids = BatchTable(folder / "last_id", "id bigint")
-
-    def record(seen: DataFrame, changes: DataFrame, batch: int) -> None:
-        rules.append(changes, batch)
-        commands.append(gateways.gateway_commands(rules.read_batch(batch), shape, dry_run), batch)
-        last_ids.append(seen.select("id").union(last_ids.read_batch(batch - 1)).agg(F.max("id").alias("id")), batch)
-
-    # Batch 0 of every table is the start, which covers the actions that all gateways have seen.
-    if not marks.has_batch(0):
-        marks.append(gateways.with_marks(gateways.latest_listings(listings), actions), 0)
-    is_new = F.col("id") > marks.read().agg(F.coalesce(F.min("mark"), F.lit(NO_MARK))).first()[0]
-    if not last_ids.has_batch(0):
-        blocklist.apply(actions.where(~is_new), 0)
-        record(actions.where(~is_new), gateways.starting_rules(listings, actions, marks.read(), shape), 0)
-
-    def follow(new_actions: DataFrame, number: int) -> None:
-        states = blocklist.apply(new_actions, number + 1)
-        changes = gateways.rule_changes(rules.read_latest(["gateway", "src_ip"]), states, marks.read())
-        record(new_actions, changes, number + 1)
-
-    run_stream(stream_table(spark, data_dir, "firewall_actions", intake.files_per_batch).where(is_new), folder, intake, follow)
-    return (
-        rules.read_latest(["gateway", "src_ip"])
-        .where("listed > 0 OR copies > 0")
-        .join(blocklist.read(), "src_ip", "left")
-        .selectExpr("gateway", "src_ip", "listed AS rules_before", "copies AS rules_after", "blocked IS TRUE AS blocked")
-    )
+    controller = _Controller(folder, data_dir, shape, dry_run)
+    actions = stream_table(spark, data_dir, "firewall_actions", intake.files_per_batch)
+    run_stream(actions.where(F.col("id") > controller.start()), folder, intake, controller.follow)
+    return controller.rules()
 
 
 def stream_blocklist(
