@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="write the result to this new Parquet table instead of showing it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for setting, (kind, default) in _settings(job).items():
             _add_setting(command, setting, kind, default)
     return parser
@@ -90,7 +91,8 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show or write its result."""
     options = build_parser().parse_args(argv)
-    result = JOBS[options.job](build_session(), options.data_dir, **job_arguments(options))
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+    result = JOBS[options.job](spark, options.data_dir, **job_arguments(options))
     if options.result:
         result.write.parquet(options.result)
     else:

@@ -3,23 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowwarden.functions.common import let
+from flowwarden.functions.text import trim
+
+_NUMBER_CHARACTERS = r"\A[0-9.eE+-]*+\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _DIGITS_FRACTION_EXPONENT = r"\A[+-]?([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
-def is_finite(value: Column) -> Column:
-    """Whether a double is neither NaN nor infinite. Spark orders NaN above infinity."""
-    return F.abs(value) < float("inf")
-
-
 def finite_or_null(value: Column) -> Column:
-    """`value`, with NaN and the infinities made null."""
-    return F.when(is_finite(value), value)
-
-
-def finite_or_zero(value: Column) -> Column:
-    """`value`, with null, NaN and the infinities made 0."""
-    return finite_or_null(value).otherwise(0.0)
+    """`value`, with NaN and the infinities made null. Spark orders NaN above infinity."""
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _as_double(text: Column) -> Column:
@@ -31,9 +25,24 @@ def decimal_number(text: Column) -> Column:
     return finite_or_null(_as_double(text))
 
 
-def numbers_or_zero(texts: Column) -> Column:
-    """`decimal_number` of each element of an array, with 0 for those that are none."""
-    return F.transform(F.transform(texts, _as_double), finite_or_zero)
+def decimal_numbers(texts: Column, padded: bool = False) -> Column:
+    """`decimal_number` of each element of an array, after trimming if they may be `padded`.
+
+    Most arrays hold nothing but the characters of numbers. On those Spark's cast follows the same grammar,
+    so one check of the whole array saves trimming and checking each element.
+    """
+
+    def parse(bound: Column) -> Column:
+        is_plain = F.array_join(bound, "").rlike(_NUMBER_CHARACTERS)
+        one_by_one = F.transform(F.transform(bound, trim) if padded else bound, _as_double)
+        return F.when(is_plain, bound.try_cast("array<double>")).otherwise(one_by_one)
+
+    return F.transform(let(texts, parse), finite_or_null)
+
+
+def numbers_or_zero(texts: Column, padded: bool = False) -> Column:
+    """`decimal_numbers`, with 0 for the elements that are none."""
+    return F.transform(decimal_numbers(texts, padded), lambda number: F.coalesce(number, F.lit(0.0)))
 
 
 def truncated_int(text: Column) -> Column:

@@ -49,8 +49,8 @@ def capture_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.transform(other_names, _index_of).alias("others_at"),
     )
 
-    def trimmed_fields(places: str) -> Column:
-        return F.transform(places, lambda place: trim(F.get("fields", place)))
+    def fields_at(places: str) -> Column:
+        return F.transform(places, lambda place: F.get("fields", place))
 
     rows = data_lines(lines, layouts).withColumn("raw_label", trim(F.get("fields", "label_at")))
     raw_label = F.col("raw_label")
@@ -60,8 +60,8 @@ def capture_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "line",
         clean_label(raw_label).alias("label"),
         F.when(raw_label == BENIGN, "benign").when(raw_label != "", "attack").otherwise("unlabelled").alias("dataset"),
-        numbers_or_zero(trimmed_fields("features_at")).alias("features"),
-        F.map_from_arrays("other_names", trimmed_fields("others_at")).alias("other_columns"),
+        numbers_or_zero(fields_at("features_at"), padded=True).alias("features"),
+        F.map_from_arrays("other_names", F.transform(fields_at("others_at"), trim)).alias("other_columns"),
     )
 
 

@@ -1,19 +1,20 @@
 """The graph of hosts that anomalous flows connect."""
 
 from collections.abc import Iterator
-from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.features import NO_ADDRESS
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.session import materialize
 
-_BEFORE_ALL_TIME = -(1 << 63)
+# One task walks about this many links when paths are traced.
+SLICE_LINKS = 200_000
 
 
 def anomalous_links(events: DataFrame) -> DataFrame:
@@ -82,28 +83,58 @@ def host_groups(links: DataFrame) -> DataFrame:
     return members.join(broadcast_if_small(groups), "group_ip").select("ip", *groups.columns)
 
 
+def _follow_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk one time slice's links in order, after the `hops` with which their senders enter the slice."""
+    usable, pending, arrivals = {}, {}, {}
+    now = None
+    for batch in batches:
+        for index, src_ip, dst_ip, at_us, hops in zip(*(column.to_pylist() for column in batch.columns)):
+            if at_us != now:
+                # An arrival helps only links that are strictly later.
+                usable.update(pending)
+                now, pending = at_us, {}
+            if dst_ip is None:
+                usable[src_ip] = hops
+            elif src_ip in usable:
+                arrival = arrivals.setdefault(dst_ip, {"ip": dst_ip, "slice": index, "hops": inf, "first_us": at_us})
+                arrival["hops"] = min(arrival["hops"], usable[src_ip] + 1)
+                pending[dst_ip] = min(arrival["hops"], usable.get(dst_ip, inf))
+    if arrivals:
+        yield pa.RecordBatch.from_pylist(list(arrivals.values()))
+
+
+def _entries(senders: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per slice and host that sends in it, the fewest hops with which an earlier slice reached the host."""
+    earlier = Window.partitionBy("ip").orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
+    timeline = senders.unionByName(reached.select("ip", "slice", "hops"), allowMissingColumns=True)
+    entering = timeline.withColumn("fewest", F.min("hops").over(earlier)).where("hops IS NULL AND fewest IS NOT NULL")
+    return entering.selectExpr("slice", "ip AS src_ip", "fewest AS hops")
+
+
 def spread_from_origins(links: DataFrame) -> DataFrame:
     """The hosts that links reach from an origin, moving forward in time: fewest `hops` and earliest arrival.
 
-    An origin sends links but receives none. Pass k finds each host's earliest arrival within k links, and
-    only hosts whose arrival has just improved are followed further.
+    An origin sends links but receives none. The links are cut into time slices of bounded size. A pass walks
+    all slices in parallel, each starting from what the earlier ones have found so far. A path gains at least
+    a hop and a slice per pass, so a chain of any length needs no more passes than there are slices.
     """
-    links = materialize(links.selectExpr("src_ip AS ip", "dst_ip", "unix_micros(event_time) AS sent_us").distinct())
-    origins = links.select("ip").distinct().join(links.selectExpr("dst_ip AS ip").distinct(), "ip", "left_anti")
-    hosts = materialize(origins.selectExpr("ip", "0 AS hops", f"{_BEFORE_ALL_TIME} AS reached_us", "true AS improved"))
-    for hops in count(1):
-        frontier = hosts.where("improved").select("ip", "reached_us")
-        if frontier.isEmpty():
+    distinct = materialize(links.selectExpr("src_ip", "dst_ip", "unix_micros(event_time) AS at_us").distinct())
+    slices = distinct.count() // SLICE_LINKS + 1
+    sliced = materialize(distinct.repartitionByRange(slices, "at_us").select(F.spark_partition_id().alias("slice"), "*"))
+    senders = materialize(sliced.selectExpr("src_ip AS ip", "slice").distinct())
+    origins = senders.select("ip").distinct().join(sliced.selectExpr("dst_ip AS ip").distinct(), "ip", "left_anti")
+    origins = materialize(origins.selectExpr("ip", "-1 AS slice", "0 AS hops", "NULL AS first_us"))
+
+    reached, progress = origins, None
+    for _ in range(slices):
+        rows = sliced.unionByName(_entries(senders, reached), allowMissingColumns=True)
+        ordered = rows.repartitionById(slices, F.col("slice").cast("int")).sortWithinPartitions(F.asc_nulls_first("at_us"))
+        arrivals = materialize(ordered.mapInArrow(_follow_slice, "ip string, slice bigint, hops bigint, first_us bigint"))
+        # Arrivals are only ever added and hops only fall, so equal totals mean that nothing has changed.
+        before, progress = progress, arrivals.agg(F.count("*"), F.sum("hops")).first()
+        if progress == before:
             break
-        arrivals = links.join(broadcast_if_small(frontier), "ip").where("sent_us > reached_us")
-        offers = arrivals.selectExpr("dst_ip AS ip", f"{hops} AS hops", "sent_us AS offered_us")
-        hosts = materialize(
-            hosts.unionByName(offers, allowMissingColumns=True)
-            .groupBy("ip")
-            .agg(
-                F.min("hops").alias("hops"),
-                F.expr("least(min(reached_us), min(offered_us)) AS reached_us"),
-                F.expr("nvl(min(offered_us) < min(reached_us), min(reached_us) IS NULL) AS improved"),
-            )
-        )
-    return hosts.where("hops > 0").select("ip", "hops", F.timestamp_micros("reached_us").alias("first_reached_at"))
+        reached = origins.union(arrivals)
+    return arrivals.groupBy("ip").agg(
+        F.min("hops").cast("int").alias("hops"), F.timestamp_micros(F.min("first_us")).alias("first_reached_at")
+    )

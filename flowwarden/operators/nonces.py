@@ -10,8 +10,7 @@ from flowwarden.functions.text import trim
 from flowwarden.functions.times import micros
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.requests import MAX_AGE_S, check_freshness, check_signatures, validate_bodies
-from flowwarden.operators.timeouts import Timeouts, cut_into_pieces, link_pieces
-from flowwarden.session import materialize
+from flowwarden.operators.timeouts import Timeouts, assign_periods
 
 NONCE_LIFETIME_S = 300.0
 INGEST_SCOPE = "ingest"
@@ -64,18 +63,15 @@ def judge_replays(requests: DataFrame, nonces: DataFrame, lifetime_s: float = NO
     # A claim still holds at the very end of its lifetime, so the next one can come a microsecond later.
     timeouts = Timeouts(span_us=micros(lifetime_s) + 1)
     timeline = attempts.where(~is_held).selectExpr(
-        "struct(nonce_key) AS key", "unix_micros(received_at) AS at_us", "request_id AS row_id"
+        "struct(nonce_key) AS key", "unix_micros(received_at) AS at_us", "request_id AS row_id", "nonce_key AS tag"
     )
-    rows = materialize(cut_into_pieces(timeline, timeouts))
-    pieces = rows.groupBy("key", "piece_id").agg(F.min("at_us").alias("first_us"), F.max("at_us").alias("last_us"))
-    claims = link_pieces(pieces.withColumn("head", F.struct("piece_id", "first_us")), timeouts)
-    contested = rows.join(claims.select("piece_id", "opener"), "piece_id").selectExpr(
+    contested = assign_periods(timeline, timeouts).selectExpr(
         "row_id AS request_id",
         "timestamp_micros(at_us) AS received_at",
-        "key.nonce_key",
-        "row_id <> opener.piece_id AS is_replay",
-        "opener.piece_id AS claim_id",
-        f"timestamp_micros(opener.first_us + {micros(lifetime_s)}) AS held_until",
+        "tag AS nonce_key",
+        "seq_no > 1 AS is_replay",
+        "first_id AS claim_id",
+        f"timestamp_micros(first_us + {micros(lifetime_s)}) AS held_until",
     )
     return refused.unionByName(contested)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_COUNT, FEATURE_NAMES
 from flowwarden.functions.common import constant_array, floor_divide
-from flowwarden.functions.numbers import decimal_number
+from flowwarden.functions.numbers import decimal_numbers
 from flowwarden.functions.text import WHITE_SPACE
 from flowwarden.operators.ordering import running
 from flowwarden.operators.raw_records import feature_texts, parse_texts, text_positions, unknown_keys
@@ -172,9 +172,13 @@ def admit(post_receipts: DataFrame, capacity: int, drain_us: int) -> DataFrame:
 
 def parse_quality(posts: DataFrame) -> DataFrame:
     """Per sensor and feature, how many values were absent, unreadable, a true zero or another number."""
-    values = post_items(posts).select("sensor_name", F.posexplode(feature_texts()).alias("place", "text"))
+    values = F.arrays_zip(feature_texts().alias("text"), decimal_numbers(feature_texts()).alias("number"))
     counts = (
-        values.withColumn("number", decimal_number(F.col("text")))
+        post_items(posts)
+        .where("texts IS NOT NULL")
+        .select("sensor_name", values.alias("values"))
+        .select("sensor_name", F.posexplode_outer("values").alias("place", "value"))
+        .select("sensor_name", "place", "value.*")
         .groupBy("sensor_name", "place")
         .agg(
             F.count("*").alias("flows"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_NAMES
 from flowwarden.functions.common import constant_array, let
-from flowwarden.functions.json_text import as_boolean, as_object, as_scalar_text, as_string, member, tagged_object
-from flowwarden.functions.numbers import decimal_number, finite_or_null, numbers_or_zero, whole_number
+from flowwarden.functions.json_text import as_boolean, as_object, as_scalar_text, as_string, place_of, tagged_object
+from flowwarden.functions.numbers import decimal_number, decimal_numbers, finite_or_null, whole_number
 from flowwarden.functions.signing import request_signature
 from flowwarden.functions.text import trim
 from flowwarden.functions.times import iso_text, iso_time
@@ -48,14 +48,14 @@ def _reader_of(field: str) -> Callable[[Column], Column]:
     }[kind]
 
 
-def _has_bad_feature(features: Column) -> Column:
-    """Whether a member of the features object that no later member overrides is not a number."""
+def _has_bad_feature(features: Column, numbers: Column) -> Column:
+    """Whether a member of the features object is not among its `numbers`, unless a later member overrides it."""
 
-    def is_bad(text: Column, place: Column) -> Column:
-        is_number = decimal_number(text).isNotNull() | text.isin(*NON_FINITE_SPELLINGS).eqNullSafe(True)
-        return ~is_number & (F.array_position(features["keys"], features["keys"][place]) == place + 1)
+    def is_bad(value: Column, place: Column) -> Column:
+        is_non_finite = as_string(value).isin(*NON_FINITE_SPELLINGS).eqNullSafe(True)
+        return numbers[place].isNull() & ~is_non_finite & (place_of(features, features["keys"][place]) == place)
 
-    return F.array_contains(F.transform(F.transform(features["values"], as_scalar_text), is_bad), True)
+    return F.exists(numbers, lambda number: number.isNull()) & F.array_contains(F.transform(features["values"], is_bad), True)
 
 
 def validate_bodies(requests: DataFrame) -> DataFrame:
@@ -64,26 +64,28 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
     The status is the first that applies of `bad_json`, `extra_field`, `missing_field` and `bad_value`.
     Store or cache the result before filtering on it, or Spark parses each body again for the filter.
     """
-    members = F.col("members")
+    members, features, numbers = F.col("members"), F.col("features_json"), F.col("numbers")
     sent = {field: F.col(f"sent_{field}") for field in EVENT_FIELDS}
     typed = (
         requests.withColumn("members", tagged_object(F.col("body")))
-        .withColumns({f"sent_{field}": member(members, field) for field in EVENT_FIELDS})
+        .withColumns({f"sent_{field}": F.get(members["values"], place_of(members, field)) for field in EVENT_FIELDS})
         .withColumns({field: _reader_of(field)(sent[field]) for field in EVENT_FIELDS})
+        .withColumn("numbers", decimal_numbers(F.transform(features["values"], as_scalar_text)))
     )
-    features = F.col("features_json")
     unreadable = [sent[field].isNotNull() & F.isnull(field) for field in EVENT_FIELDS]
     unreadable.append(F.array_contains(members["keys"], "features_json") & features.isNull())
     status = (
         F.when(members.isNull(), "bad_json")
-        .when(F.size(F.array_except(members["keys"], constant_array(EVENT_FIELDS, "string"))) > 0, "extra_field")
+        .when(F.exists(members["keys"], lambda key: ~key.isin(*EVENT_FIELDS)), "extra_field")
         .when(reduce(or_, (sent[field].isNull() for field in REQUIRED_FIELDS)), "missing_field")
-        .when(reduce(or_, unreadable) | _has_bad_feature(features), "bad_value")
+        .when(reduce(or_, unreadable) | _has_bad_feature(features, numbers), "bad_value")
         .otherwise("ok")
     )
-    texts = F.transform(constant_array(FEATURE_NAMES, "string"), lambda name: member(features, name))
-    checked = typed.withColumns({"body_status": status, "features": numbers_or_zero(F.transform(texts, as_scalar_text))})
-    return checked.drop("members", "features_json", *(f"sent_{field}" for field in EVENT_FIELDS))
+    vector = F.transform(
+        constant_array(FEATURE_NAMES, "string"), lambda name: F.nvl(F.get(numbers, place_of(features, name)), F.lit(0.0))
+    )
+    checked = typed.withColumns({"body_status": status, "features": vector})
+    return checked.drop("members", "features_json", "numbers", *(f"sent_{field}" for field in EVENT_FIELDS))
 
 
 def as_stored_events(valid_requests: DataFrame) -> DataFrame:

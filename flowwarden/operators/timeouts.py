@@ -2,40 +2,52 @@
 
 A period opens with a key's first row. The next one opens with the first row that follows a silence
 longer than `idle_us`, or that comes `span_us` or more after the period opened. Flows (idle and active
-timeout) and nonce claims (lifetime) both follow this rule. Each border depends on the one before, so
-no window function can express it, and yet a hot key must not be walked by one task. It takes two steps:
-
-1. `cut_into_pieces` range-partitions the rows by key and *phase*, the time modulo the span. Most keys
-   lie whole in one partition, while a hot key is spread over many, each holding the same stretch of
-   every span-long cycle. A period that opens at some phase is due at that phase of the next cycle. So
-   the next border is in the same partition, or else it is the first row of a stretch. Each task can
-   therefore mark, alone, every row that could be a border. The rows between two marks form a piece.
-2. The caller aggregates each piece to one row, and `link_pieces` walks the pieces of a key to find
-   which marks are real borders.
-
-Rows need the columns `key` (a struct), `at_us` and `row_id`, and are ordered by the last two.
+timeout) and nonce claims (lifetime) both follow this rule. Each border depends on the one before, so no
+window function can express it. Spark partitions and sorts the rows, and NumPy finds the borders.
+
+An ordinary key fits one task, and `map_periods` finishes it with a single shuffle. A hot key must not be
+walked by one task, and takes two steps:
+
+1. `map_pieces` range-partitions its rows by *phase*, the time modulo the span, so that each partition holds
+   the same stretch of every span-long cycle. A period that opens at some phase is due at that phase of the
+   next cycle. So the next border is in the same partition, or else it is the first row of a stretch. Each
+   task can therefore mark, alone, every row that could be a border. The rows between two marks are a piece.
+2. `link_pieces` walks one row per piece to find which marks are real borders. A stretch has at most one
+   mark per earlier cycle, so the pieces are bounded by the time covered, however dense the traffic is.
+
+Rows need the columns `key` (a struct), `at_us` and `row_id`, and are ordered by the last two. Rows with the
+same `row_id` are copies, and count once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
+
+from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.session import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
 NEVER = (1 << 63) - 1
 
+# A key with about this many rows counts as hot. The setting changes the plan, never the result.
+HOT_KEY_SETTING = "spark.flowwarden.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 50_000
+_SAMPLED_ROWS_OF_HOT_KEY = 50
+
 
 @dataclass(frozen=True)
 class Timeouts:
     """When a period ends: `span_us` after it opened, or at a silence of more than `idle_us`."""
 
-    span_us: int
+    span_us: int = NEVER
     idle_us: int = NEVER
 
     def __post_init__(self) -> None:
@@ -43,6 +55,24 @@ class Timeouts:
             raise ValueError("the span must be positive and the idle timeout must not be negative")
 
 
+class Runs(NamedTuple):
+    """Whole periods or pieces: their rows in order, where each starts, and when its key's next row comes, if known."""
+
+    rows: pa.RecordBatch
+    starts: np.ndarray
+    next_us: pa.Array
+
+    def values(self, column: str) -> np.ndarray:
+        return _numpy(self.rows[column])
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.rows))
+
+
+def _numpy(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)
+
+
 class _Deadlines:
     """Follows "the first row a span later" from given rows onward, across the batches of a partition."""
 
@@ -52,6 +82,8 @@ class _Deadlines:
 
     def reach(self, gaps: np.ndarray, restarts: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """Mark the origins and every row that their chains of deadlines lead to. No chain passes a restart."""
+        if self._span == NEVER:
+            return origins
         clock = np.cumsum(np.where(restarts, self._span, np.minimum(gaps, self._span)))
         marks = origins.copy()
         due = np.concatenate([self._pending, clock[marks] + self._span])
@@ -66,10 +98,6 @@ class _Deadlines:
         return marks
 
 
-def _array(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False)
-
-
 def _with_previous_rows(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
     """Each batch, the same rows shifted down by one, and where the key changes."""
     last = None
@@ -78,72 +106,157 @@ def _with_previous_rows(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.R
         new_key = np.zeros(len(batch), bool)
         new_key[0] = last is None
         for now, before in zip(batch["key"].flatten(), previous["key"].flatten()):
-            new_key |= _array(pc.coalesce(pc.not_equal(now, before), pc.xor(now.is_null(), before.is_null())))
+            new_key |= _numpy(pc.coalesce(pc.not_equal(now, before), pc.xor(now.is_null(), before.is_null())))
         yield batch, previous, new_key
         last = batch[-1:]
 
 
-def _gaps_within_side(at: np.ndarray, sides: np.ndarray, heads: np.ndarray) -> pa.Array:
-    gaps = np.full(len(at), -1)
-    for rows in (np.flatnonzero(sides), np.flatnonzero(~sides)):
-        gaps[rows[1:]] = np.where(rows[:-1] >= heads[rows[1:]], np.diff(at[rows]), -1)
-    return pa.array(gaps, mask=gaps < 0)
+def _marked(batches: Batches, timeouts: Timeouts, in_stretches: bool) -> Batches:
+    """The rows without copies, with whether each is a `new_key` and whether it `opens` a period or piece."""
+    deadlines = _Deadlines(timeouts.span_us)
+    for batch, previous, new_key in _with_previous_rows(batches):
+        at, before = _numpy(batch["at_us"]), _numpy(previous["at_us"])
+        new_stretch = in_stretches & (at // timeouts.span_us != before // timeouts.span_us)
+        restarts = new_key | (~new_stretch & (at - before > timeouts.idle_us))
+        opens = deadlines.reach(at - before, restarts, restarts | new_stretch)
+        unique = new_key | (_numpy(batch["row_id"]) != _numpy(previous["row_id"]))
+        if unique.any():
+            yield batch.append_column("new_key", new_key).append_column("opens", opens).filter(unique)
 
 
-def cut_into_pieces(rows: DataFrame, timeouts: Timeouts, side: str | None = None) -> DataFrame:
-    """Group the rows into runs that no border divides, keeping one row per `row_id`.
+def _periods(batches: Batches, timeouts: Timeouts) -> Iterator[Runs]:
+    unfinished = []
+    for batch in _marked(batches, timeouts, in_stretches=False):
+        rows = pa.concat_batches([*unfinished, batch])
+        starts = np.flatnonzero(_numpy(rows["opens"]))
+        if len(starts) > 1:
+            next_us = pa.array(_numpy(rows["at_us"])[starts[1:]], mask=_numpy(rows["new_key"])[starts[1:]])
+            yield Runs(rows[: starts[-1]], starts[:-1], next_us)
+        unfinished = [rows[starts[-1] :]]
+    for rows in unfinished:
+        yield Runs(rows, np.array([0]), pa.nulls(1, pa.int64()))
 
-    Adds `piece_id` (the `row_id` of the piece's first row), `place` in the piece from 1, and `gap_us` since
-    the piece's previous row. If `side` names a boolean column, `side_gap_us` is the time since the piece's
-    previous row of the same side. Pieces differ from run to run, so store the result before reading it twice.
-    """
 
-    def cut(batches: Batches) -> Batches:
-        deadlines = _Deadlines(timeouts.span_us)
-        for batch, previous, new_key in _with_previous_rows(batches):
-            at, before = _array(batch["at_us"]), _array(previous["at_us"])
-            new_stretch = at // timeouts.span_us != before // timeouts.span_us
-            restarts = new_key | (~new_stretch & (at - before > timeouts.idle_us))
-            marks = deadlines.reach(at - before, restarts, restarts | new_stretch)
-
-            unique = new_key | (_array(batch["row_id"]) != _array(previous["row_id"]))
-            batch, at, gaps, marks = batch.filter(unique), at[unique], (at - before)[unique], marks[unique]
-            index = np.arange(len(batch))
-            heads = np.maximum.accumulate(np.where(marks, index, 0))
-            added = [batch["row_id"].take(heads), pa.array(index - heads + 1), pa.array(gaps, mask=index == heads)]
-            if side:
-                added.append(_gaps_within_side(at, _array(batch[side]), heads))
-            yield pa.record_batch([*batch.columns, *added], names=schema.names)
-
-    names = ["piece_id", "place", "gap_us", *(["side_gap_us"] if side else [])]
-    schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in names)])
+def _pieces(batches: Batches, timeouts: Timeouts) -> Iterator[Runs]:
+    for rows in _marked(batches, timeouts, in_stretches=True):
+        starts = np.union1d(0, np.flatnonzero(_numpy(rows["opens"])))
+        yield Runs(rows, starts, pa.nulls(len(starts), pa.int64()))
+
+
+def _frequent(rows: DataFrame, column: str) -> DataFrame:
+    """The values that a sample suggests are about as frequent as a hot key, or more."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    sample = rows.select(column).sample(min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows), seed=0)
+    return sample.groupBy(column).count().where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_OF_HOT_KEY)).drop("count")
+
+
+def split_off_hot_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, for `map_periods`, and those of hot keys if there are any, for `map_pieces`."""
+    hashed = rows.withColumn("key_hash", F.xxhash64("key"))
+    hot_keys = materialize(_frequent(hashed, "key_hash"))
+    if hot_keys.isEmpty():
+        return hashed, None
+    hot_keys = broadcast_if_small(hot_keys)
+    ordinary, hot = (hashed.join(hot_keys, "key_hash", kind) for kind in ("left_anti", "left_semi"))
+    # No range can divide the copies of one row, so if they are legion they are combined map-side first.
+    return ordinary, hot if _frequent(rows, "row_id").isEmpty() else hot.distinct()
+
+
+def _sorted(partitioned: DataFrame) -> DataFrame:
+    return partitioned.sortWithinPartitions("key_hash", "key", "at_us", "row_id").drop("key_hash")
+
+
+def map_periods(rows: DataFrame, timeouts: Timeouts, describe: Callable[[Runs], pa.RecordBatch], schema: str) -> DataFrame:
+    """What `describe` makes of the periods of ordinary keys."""
+    ordered = _sorted(rows.repartition("key_hash"))
+    return ordered.mapInArrow(lambda batches: map(describe, _periods(batches, timeouts)), schema)
+
+
+def map_pieces(rows: DataFrame, timeouts: Timeouts, describe: Callable[[Runs], pa.RecordBatch], schema: str) -> DataFrame:
+    """What `describe` makes of the pieces of hot keys. Pieces differ from run to run, so store them to read them twice."""
     phase = F.pmod("at_us", F.lit(timeouts.span_us))
-    return (
-        rows.withColumn("key_hash", F.xxhash64("key"))
-        .repartitionByRange("key_hash", "key", phase, "at_us", "row_id")
-        .sortWithinPartitions("key_hash", "key", "at_us", "row_id")
-        .drop("key_hash")
-        .mapInArrow(cut, schema)
-    )
+    ordered = _sorted(rows.repartitionByRange("key_hash", phase, "at_us", "row_id"))
+    return ordered.mapInArrow(lambda batches: map(describe, _pieces(batches, timeouts)), schema)
+
 
+def pieces_in_order() -> WindowSpec:
+    """The window over a key's pieces. It shares its shuffle and sort with `link_pieces`."""
+    return Window.partitionBy("key").orderBy("first_us", "first_id")
 
-def link_pieces(pieces: DataFrame, timeouts: Timeouts) -> DataFrame:
-    """Add `opener` to each piece: the `head` of the piece that opens its period.
 
-    Takes one row per piece with `key`, `piece_id`, `first_us`, `last_us` and `head`, a column of any
-    type that describes the piece's first row.
+def link_pieces(pieces: DataFrame, timeouts: Timeouts, *head: str) -> DataFrame:
+    """Add `opener` to each piece: a struct of the `head` columns of the piece that opens its period.
+
+    Takes one row per piece with `key`, `first_id`, `first_us` and `last_us`.
     """
 
     def link(batches: Batches) -> Batches:
         deadlines = _Deadlines(timeouts.span_us)
         openers = None
         for batch, previous, new_key in _with_previous_rows(batches):
-            first = _array(batch["first_us"])
-            restarts = new_key | (first - _array(previous["last_us"]) > timeouts.idle_us)
-            opens = deadlines.reach(first - _array(previous["first_us"]), restarts, restarts)
-            heads = pa.concat_arrays([batch["head"][:1] if openers is None else openers[-1:], batch["head"]])
+            first = _numpy(batch["first_us"])
+            restarts = new_key | (first - _numpy(previous["last_us"]) > timeouts.idle_us)
+            opens = deadlines.reach(first - _numpy(previous["first_us"]), restarts, restarts)
+            own = batch.select(head).to_struct_array()
+            heads = pa.concat_arrays([own[:1] if openers is None else openers[-1:], own])
             openers = heads.take(np.maximum.accumulate(np.where(opens, np.arange(1, len(heads)), 0)))
             yield batch.append_column("opener", openers)
 
-    schema = StructType([*pieces.schema, StructField("opener", pieces.schema["head"].dataType)])
-    return pieces.repartition("key").sortWithinPartitions("key", "first_us", "piece_id").mapInArrow(link, schema)
+    schema = StructType([*pieces.schema, StructField("opener", pieces.select(*head).schema)])
+    return pieces.repartition("key").sortWithinPartitions("key", "first_us", "first_id").mapInArrow(link, schema)
+
+
+def type_of(rows: DataFrame, column: str) -> str:
+    """A column's type, as written in a schema string."""
+    return rows.schema[column].dataType.simpleString()
+
+
+def _place_rows(runs: Runs) -> pa.RecordBatch:
+    index, heads = np.arange(len(runs.rows)), np.repeat(runs.starts, runs.sizes())
+    at = runs.values("at_us")
+    own = runs.rows.select(["row_id", "at_us", "tag"])
+    run = pa.record_batch(
+        {"key": runs.rows["key"].take(runs.starts), "last_us": np.maximum.reduceat(at, runs.starts), "size": runs.sizes()}
+    )
+    return pa.record_batch(
+        {
+            **dict(zip(own.schema.names, own.columns)),
+            **dict(zip(("first_id", "first_us", "first_tag"), own.take(heads).columns)),
+            "seq_no": index - heads + 1,
+            "gap_us": pa.array(np.diff(at, prepend=0), mask=index == heads),
+            "run": run.to_struct_array().take(pa.array(np.cumsum(index == heads) - 1, mask=index != heads)),
+        }
+    )
+
+
+def assign_periods(rows: DataFrame, timeouts: Timeouts) -> DataFrame:
+    """Place each distinct row in its period. Besides `row_id` and `at_us`, rows keep one column, `tag`.
+
+    Adds `first_id`, `first_us` and `first_tag` of the period's first row, `seq_no` from 1, and `gap_us`
+    since the period's previous row.
+    """
+    tag = type_of(rows, "tag")
+    schema = f"""
+        row_id bigint, at_us bigint, tag {tag}, first_id bigint, first_us bigint, first_tag {tag}, seq_no bigint,
+        gap_us bigint, run struct<key: {type_of(rows, "key")}, last_us: bigint, size: bigint>"""
+    ordinary, hot = split_off_hot_keys(rows)
+    placed = map_periods(ordinary, timeouts, _place_rows, schema).drop("run")
+    if hot is None:
+        return placed
+
+    in_pieces = materialize(map_pieces(hot, timeouts, _place_rows, schema))
+    pieces = in_pieces.where("seq_no = 1").select("first_id", "first_us", "first_tag", "run.*")
+    pieces = pieces.withColumns(
+        {
+            "rows_before": F.sum("size").over(pieces_in_order()) - F.col("size"),
+            "previous_us": F.lag("last_us").over(pieces_in_order()),
+        }
+    )
+    linked = link_pieces(pieces, timeouts, "first_id", "first_us", "first_tag", "rows_before")
+    return placed.union(
+        in_pieces.join(linked.select("first_id", "opener", "rows_before", "previous_us"), "first_id").selectExpr(
+            *("row_id", "at_us", "tag", "opener.first_id", "opener.first_us", "opener.first_tag"),
+            "rows_before - opener.rows_before + seq_no",
+            "if(row_id = opener.first_id, NULL, nvl(gap_us, at_us - previous_us))",
+        )
+    )

@@ -10,7 +10,7 @@ from flowwarden.models.scaler import SCALER_FILE, fit_scaler
 from flowwarden.operators import captures, labeled
 from flowwarden.operators.labeled import labeled_samples
 from flowwarden.operators.splits import SplitSettings, draw, in_training_order, with_exact_split, with_stable_split
-from flowwarden.session import local_table, materialize
+from flowwarden.session import local_table, materialize, on_all_cores, side_by_side
 from flowwarden.sources.folders import Location, Versions, output_folder
 from flowwarden.sources.schemas import FEATURES
 from flowwarden.sources.tables import read_labeled_flows, read_samples, read_table
@@ -47,22 +47,28 @@ def write_filtered_captures(lines: DataFrame, target: Location, need_all_feature
     """Write the cleaned `flows`, partitioned into benign and attack, with what was refused and the counts."""
     headers = materialize(captures.checked_headers(lines))
     is_accepted = F.col("usable" if need_all_features else "has_label")
-    rejected = headers.where(~is_accepted).select("file_id", "has_label", "missing_features", "data_lines", "header")
-    rejected.write.parquet((target / "rejected_files").path)
+    rows = captures.capture_rows(on_all_cores(lines, "file_id", "line_no"), headers.where(is_accepted))
+    reports = {
+        "rejected_files": headers.where(~is_accepted).select("file_id", "has_label", "missing_features", "header"),
+        "quarantine": rows.where("dataset = 'unlabelled'").selectExpr("file_id", "line_no", "line", "dataset AS reason"),
+    }
     if "path" in lines.columns:
-        lines.select("file_id", "path").distinct().write.parquet((target / "file_paths").path)
-
-    rows = captures.capture_rows(lines, headers.where(is_accepted))
-    unlabelled = rows.where("dataset = 'unlabelled'").selectExpr("file_id", "line_no", "line", "dataset AS reason")
-    unlabelled.write.parquet((target / "quarantine").path)
+        reports["file_paths"] = lines.select("file_id", "path").distinct()
     flows = spread_features(rows.where("dataset <> 'unlabelled'").drop("line"))
-    flows.write.partitionBy("dataset").parquet((target / "flows").path)
+    side_by_side(
+        target.spark,
+        lambda: flows.write.partitionBy("dataset").parquet((target / "flows").path),
+        lambda: target.write_tables(reports),
+    )
 
     written = read_filtered_captures(target)
-    quarantined = (target / "quarantine").read(unlabelled.schema).select("file_id", "reason")
-    counts = captures.file_counts(written.select("file_id", "dataset").union(quarantined), headers.where(is_accepted))
-    counts.write.parquet((target / "file_counts").path)
-    written.where("dataset = 'attack'").groupBy("label").count().write.parquet((target / "attack_counts").path)
+    every_line = written.select("file_id", "dataset").union((target / "quarantine").read("file_id bigint, reason string"))
+    target.write_tables(
+        {
+            "file_counts": captures.file_counts(every_line, headers.where(is_accepted)),
+            "attack_counts": written.where("dataset = 'attack'").groupBy("label").count(),
+        }
+    )
 
 
 def read_filtered_captures(target: Location) -> DataFrame:
@@ -172,8 +178,11 @@ def build_training_set(
     flows = read_labeled_flows(spark, data_dir)
     target = Versions(output_folder(spark, output, "build_training_set")).following()
     with target.publishing() as draft:
-        labeled.unlabeled_flows(flows).write.parquet((draft / "quarantine").path)
-        write_training_sets(labeled_samples(flows), draft, split, csv)
+        side_by_side(
+            spark,
+            lambda: write_training_sets(labeled_samples(flows), draft, split, csv),
+            lambda: labeled.unlabeled_flows(flows).write.parquet((draft / "quarantine").path),
+        )
     sets = read_training_set(target, "train", "test")
     counts = sets.groupBy("split", F.col("Label").alias("label"), "y").agg(F.count("*").alias("flows"))
     return counts.withColumn("class_flows", F.sum("flows").over(Window.partitionBy("split", "y")))

@@ -13,6 +13,7 @@ from flowwarden.models.scoring import judge_flows
 from flowwarden.operators.events import DEFAULT_PAGE, LARGEST_PAGE, daily_health, incidents, newest_events, top_sources
 from flowwarden.operators.host_graph import anomalous_links, host_groups, spread_from_origins
 from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds, contradictions
+from flowwarden.session import on_all_cores
 from flowwarden.sources.folders import Versions, output_folder
 from flowwarden.sources.schemas import TABLES
 from flowwarden.sources.sinks import append_new_events
@@ -75,7 +76,7 @@ def rescore_stored_events(
     bits keeps its old scores. `rescored` and `was_anomaly` record what happened.
     """
     bundle = model.load(spark, data_dir)
-    events = _events(spark, data_dir)
+    events = on_all_cores(_events(spark, data_dir), "id")
     remembered = with_stored_features(events).withColumn("old", F.struct(*VERDICT_COLUMNS))
     judged = judge_flows(remembered, bundle, thresholds, single_precision=True)
     updated = judged.selectExpr(
@@ -94,7 +95,8 @@ def rescore_stored_events(
 
 def feature_drift(spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice()) -> DataFrame:
     """Compare each sensor's stored features with the training statistics, to find drift and unfilled features."""
-    return drift_from_training(with_stored_features(_events(spark, data_dir)), model.load(spark, data_dir).scaler)
+    events = with_stored_features(on_all_cores(_events(spark, data_dir), "id"))
+    return drift_from_training(events, model.load(spark, data_dir).scaler)
 
 
 def verdict_audit(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -8,7 +8,7 @@ from flowwarden.functions.times import utc_date
 from flowwarden.operators import nonces
 from flowwarden.operators.nonces import NONCE_LIFETIME_S, Authentication
 from flowwarden.operators.requests import MAX_AGE_S, check_freshness, check_signatures, sign_events, validate_bodies
-from flowwarden.session import materialize
+from flowwarden.session import materialize, on_all_cores
 from flowwarden.sources.folders import Versions, output_folder
 from flowwarden.sources.tables import read_table
 
@@ -23,7 +23,8 @@ def _stored_nonces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_body_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each request's body against the strict event schema, and name the reason for a rejection."""
-    return validate_bodies(_requests(spark, data_dir)).selectExpr("request_id", "body_status AS status")
+    requests = on_all_cores(_requests(spark, data_dir), "request_id")
+    return validate_bodies(requests).selectExpr("request_id", "body_status AS status")
 
 
 def request_freshness(spark: SparkSession, data_dir: str, *, max_age_s: int = MAX_AGE_S) -> DataFrame:
@@ -83,7 +84,7 @@ def request_outcome_report(
 ) -> DataFrame:
     """Show per sender and day why requests were rejected, to tell broken clocks and stuck nonces from forgery."""
     statuses = ("body_status", "header_status", "signature_status")
-    checked = nonces.check_requests(_requests(spark, data_dir), authentication)
+    checked = nonces.check_requests(on_all_cores(_requests(spark, data_dir), "request_id"), authentication)
     checked = materialize(checked.select("request_id", "received_at", "remote_addr", "x_nonce", *statuses))
     decisions = nonces.judge_replays(
         nonces.nonce_contenders(checked), _stored_nonces(spark, data_dir), authentication.nonce_lifetime_s
@@ -99,4 +100,4 @@ def request_outcome_report(
 
 def sign_outgoing_events(spark: SparkSession, data_dir: str, *, secret: str | None = None) -> DataFrame:
     """Prepare stored events for another event store: canonical JSON bodies with timestamp, nonce and signature."""
-    return sign_events(read_table(spark, data_dir, "flow_events"), require_secret(secret))
+    return sign_events(on_all_cores(read_table(spark, data_dir, "flow_events"), "id"), require_secret(secret))

@@ -11,7 +11,7 @@ from flowwarden.operators import nonces
 from flowwarden.operators.blocklist import AUTO_ACTION_SCHEMA, BLOCK, automatic_actions, greatest_id
 from flowwarden.operators.nonces import NONCE_LIFETIME_S, NONCE_SCHEMA, Authentication
 from flowwarden.operators.requests import MAX_AGE_S, as_stored_events, check_freshness, validate_bodies
-from flowwarden.session import cached, local_table, materialize
+from flowwarden.session import cached, local_table, materialize, on_all_cores, side_by_side
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import TABLES
 from flowwarden.sources.sinks import BatchTable
@@ -23,7 +23,6 @@ _NONCES = "nonces"
 _ARRIVAL = "unix_micros(received_at)"
 _HEADERS = ("request_id", "received_at", "x_timestamp", "x_nonce", "x_signature")
 _QUARANTINED = (*_HEADERS, "remote_addr", "body", "outcome")
-_QUARANTINE_SCHEMA = f"{TABLES['event_requests']}, outcome string"
 _DECISION_SCHEMA = """
     request_id bigint, received_at timestamp, nonce_key string, is_replay boolean, claim_id bigint,
     held_until timestamp"""
@@ -31,7 +30,7 @@ _DECISION_SCHEMA = """
 
 @dataclass(frozen=True)
 class EventStore:
-    """The tables `events` and `actions` of an output folder. With an `action_type`, anomalies cause actions."""
+    """The `events`, `actions` and `quarantine` of an output folder. With an `action_type`, anomalies cause actions."""
 
     folder: Location
     action_type: str | None = None
@@ -44,6 +43,19 @@ class EventStore:
     def actions(self) -> BatchTable:
         return BatchTable(self.folder / "actions", AUTO_ACTION_SCHEMA)
 
+    @property
+    def quarantine(self) -> BatchTable:
+        return BatchTable(self.folder / "quarantine", f"{TABLES['event_requests']}, outcome string")
+
+    def file_requests(self, judged: DataFrame, batch: int) -> None:
+        """Store the requests whose `outcome` is `accepted` as events, and quarantine the others."""
+        is_accepted = F.col("outcome") == "accepted"
+        side_by_side(
+            self.folder.spark,
+            lambda: self.append(as_stored_events(judged.where(is_accepted)), batch),
+            lambda: self.quarantine.append(judged.where(~is_accepted).select(*_QUARANTINED), batch),
+        )
+
     def append(self, events: DataFrame, batch: int) -> None:
         """Store a batch of events. Actions are derived from the stored rows, so none exists without its event."""
         self.events.append(events, batch)
@@ -72,12 +84,11 @@ def ingest_unsigned_events(
     """
     folder = output_folder(spark, output, "ingest_unsigned_events")
     store = EventStore(folder, action_type if auto_block else None)
-    quarantine = BatchTable(folder / "quarantine", _QUARANTINE_SCHEMA)
 
     def ingest(requests: DataFrame, batch: int) -> None:
-        with cached(validate_bodies(requests).withColumnRenamed("body_status", "outcome")) as checked:
-            store.append(as_stored_events(checked.where("outcome = 'ok'")), batch)
-            quarantine.append(checked.where("outcome <> 'ok'").select(*_QUARANTINED), batch)
+        with cached(validate_bodies(on_all_cores(requests, "request_id"))) as checked:
+            outcome = F.expr("if(body_status = 'ok', 'accepted', body_status)")
+            store.file_requests(checked.withColumn("outcome", outcome), batch)
 
     run_stream(stream_table(spark, data_dir, "event_requests", intake.files_per_batch), folder, intake, ingest)
     events = with_stored_features(store.events.read()).drop("features_json")
@@ -102,18 +113,15 @@ def ingest_signed_events(
     require_secret(authentication.secret)
     folder = output_folder(spark, output, "ingest_signed_events")
     store = EventStore(folder, action_type if auto_block else None)
-    quarantine = BatchTable(folder / "quarantine", _QUARANTINE_SCHEMA)
     first_nonces = nonces.imported_nonces(read_table(spark, data_dir, "request_nonces"))
 
     def ingest(step: Step) -> dict[str, DataFrame]:
         ready, waiting = step.split()
         stored = step.restore(_NONCES, first_nonces)
-        with cached(nonces.check_requests(ready, authentication)) as checked:
+        with cached(nonces.check_requests(on_all_cores(ready, "request_id"), authentication)) as checked:
             contenders = nonces.nonce_contenders(checked)
             decisions = materialize(nonces.judge_replays(contenders, stored, authentication.nonce_lifetime_s))
-            judged = nonces.with_outcome(checked, decisions)
-            store.append(as_stored_events(judged.where("outcome = 'accepted'")), step.number)
-            quarantine.append(judged.where("outcome <> 'accepted'").select(*_QUARANTINED), step.number)
+            store.file_requests(nonces.with_outcome(checked, decisions), step.number)
         return {WAITING: waiting, _NONCES: _live_claims(stored, decisions, step)}
 
     OrderedStream(folder, data_dir, [Feed("event_requests", _ARRIVAL)], ingest).run(intake, intake.lateness_us())
@@ -123,7 +131,7 @@ def ingest_signed_events(
         .join(blocks, "id", "left")
         .selectExpr("id AS request_id", "'accepted' AS outcome", "event_time", "src_ip", "is_anomaly", "verdict", "block_written")
     )
-    rejected = quarantine.read().select("request_id", "outcome")
+    rejected = store.quarantine.read().select("request_id", "outcome")
     return accepted.unionByName(rejected, allowMissingColumns=True).fillna(False, "block_written")
 
 

@@ -9,16 +9,18 @@ from pyspark.sql import SparkSession
 
 from flowwarden.functions.signing import SECRET_VARIABLE
 from flowwarden.operators.joins import BROADCAST_SETTING
+from flowwarden.operators.timeouts import HOT_KEY_SETTING
 from flowwarden.session import build_session
 from tests.support import made_up
 
-# Makes a few hundred rows take the paths of a large table: many partitions, many Arrow batches and
-# no broadcasts. The time zone must not matter either.
+# Makes a few hundred rows take the paths of a large table: many partitions, many Arrow batches,
+# hot keys and no broadcasts. The time zone must not matter either.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     BROADCAST_SETTING: "0",
+    HOT_KEY_SETTING: "80",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
@@ -52,7 +54,7 @@ def session_setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]
         spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -22,13 +22,15 @@ def at(seconds: float) -> datetime:
 
 
 def write_table(folder: Path, table: str, rows: Sequence[dict], files: int = 1) -> None:
-    """Add rows to a table of a data folder, as some new files. Columns that a row lacks are null."""
+    """Add rows to a table of a data folder, as some new files that appear whole. Columns that a row lacks are null."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     size = max(1, math.ceil(len(rows) / files))
     for start in range(0, max(len(rows), 1), size):
         part = pa.Table.from_pylist(list(rows[start : start + size]), arrow_schema(TABLES[table]))
-        pq.write_table(part, target / f"part-{len(list(target.iterdir())):03}.parquet")
+        name = f"part-{len(list(target.iterdir())):03}.parquet"
+        pq.write_table(part, target / f".{name}")
+        (target / f".{name}").rename(target / name)
 
 
 def plain_rows(table: pa.Table) -> list[dict]:

@@ -1,14 +1,17 @@
 """Jobs on stored events that have no SQL statement, and their reruns."""
 
+import random
 from statistics import fmean
 
 import pytest
 
 from flowwarden.features import FEATURE_COLUMNS, FEATURE_NAMES
+from flowwarden.operators import host_graph
 from flowwarden.operators.verdicts import VERDICT_COLUMNS
 from flowwarden.plans import events
+from flowwarden.statements import sql_statements
 from tests.support import brute_force, made_up
-from tests.support.tables import assert_rows, load, rows_of, write_table
+from tests.support.tables import assert_rows, load, rows_of, run_sql, write_table
 
 
 @pytest.mark.parametrize("limit", [0, 2001])
@@ -61,6 +64,20 @@ def test_feature_drift(spark, data):
     assert_rows(events.feature_drift(spark, data), expected)
 
 
+def test_paths_that_cross_many_time_slices(spark, data, monkeypatch):
+    monkeypatch.setattr(host_graph, "SLICE_LINKS", 40)
+    assert_rows(events.anomaly_spread_hops(spark, data), run_sql(data, sql_statements()["anomaly_spread_hops"]))
+
+
+def test_a_chain_of_thousands_of_hosts(spark, tmp_path, session_setting):
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    hosts = [f"h{number}" for number in random.Random(0).sample(range(3001), 3001)]
+    write_table(tmp_path, "flow_events", [made_up.event(hop, hop, *hosts[hop : hop + 2]) for hop in range(3000)], files=3)
+    hops = dict(events.anomaly_spread_hops(spark, tmp_path).select("ip", "hops").collect())
+    assert hops == {host: hop for hop, host in enumerate(hosts) if hop}
+    assert {tuple(row)[1:] for row in events.anomaly_host_groups(spark, tmp_path).collect()} == {("h0", 3001, 3000)}
+
+
 def test_the_shortest_path_need_not_be_the_earliest(spark, tmp_path):
     links = [("a", "b", 1), ("b", "c", 2), ("a", "c", 9), ("c", "d", 5), ("d", "e", 5), ("x", "y", 1), ("y", "x", 2)]
     write_table(tmp_path, "flow_events", [made_up.event(n, time, src, dst) for n, (src, dst, time) in enumerate(links)])
