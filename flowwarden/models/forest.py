@@ -6,7 +6,6 @@ from math import ceil, log, log2
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_COUNT
 from flowwarden.operators.ordering import number_rows

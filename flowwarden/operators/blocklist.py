@@ -31,7 +31,8 @@ NO_MARK = -(1 << 63)
 def acting_actions(actions: DataFrame) -> DataFrame:
     """The actions that change the block list, with `is_block`. Their type ignores case, but not padding."""
     kind = F.upper("action_type")
-    return actions.where(kind.isin(BLOCK, UNBLOCK)).select("id", "src_ip", "created_at", (kind == BLOCK).alias("is_block"))
+    acting = actions.where(kind.isin(BLOCK, UNBLOCK))
+    return acting.select("id", "src_ip", "created_at", (kind == BLOCK).alias("is_block"))
 
 
 def block_actions(actions: DataFrame) -> DataFrame:
@@ -88,7 +89,8 @@ def commands_after(actions: DataFrame, mark: int) -> DataFrame:
     """The actions above `mark`, with `row_no` in id order and their `command`: `add`, `remove` or `ignore`."""
     kind = F.upper("action_type")
     command = F.when(kind == BLOCK, "add").when(kind == UNBLOCK, "remove").otherwise("ignore")
-    numbered, _ = number_rows(actions.where(F.col("id") > mark).select("id", "src_ip", command.alias("command")), ["id"])
+    unseen = actions.where(F.col("id") > mark).select("id", "src_ip", command.alias("command"))
+    numbered, _ = number_rows(unseen, ["id"])
     return numbered.select("id", "row_no", "src_ip", "command")
 
 

@@ -35,7 +35,8 @@ def newest_events(events: DataFrame, limit: int = DEFAULT_PAGE, only_anomaly: bo
     wanted = events.where("is_anomaly") if only_anomaly else events
     times = wanted.select("event_time").orderBy(F.desc("event_time")).limit(limit)
     oldest_us = times.agg(F.unix_micros(F.min("event_time"))).first()[0] or 0
-    page = wanted.where(F.col("event_time") >= F.timestamp_micros(F.lit(oldest_us))).orderBy(newest_first()).limit(limit)
+    recent = wanted.where(F.col("event_time") >= F.timestamp_micros(F.lit(oldest_us)))
+    page = recent.orderBy(newest_first()).limit(limit)
     return page.select(F.row_number().over(Window.orderBy(newest_first())).alias("row_no"), "*")
 
 

@@ -16,6 +16,8 @@ from flowwarden.session import materialize
 # One task walks about this many links when paths are traced.
 SLICE_LINKS = 200_000
 
+_ARRIVAL_SCHEMA = "ip string, slice bigint, hops bigint, first_us bigint"
+
 
 def anomalous_links(events: DataFrame) -> DataFrame:
     """The anomalous events between two different, known hosts."""
@@ -84,7 +86,7 @@ def host_groups(links: DataFrame) -> DataFrame:
 
 
 def _follow_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk one time slice's links in order, after the `hops` with which their senders enter the slice."""
+    """Walk one time slice's links in order. Rows without a time come first, with the `hops` of a sender so far."""
     usable, pending, arrivals = {}, {}, {}
     now = None
     for batch in batches:
@@ -120,7 +122,7 @@ def spread_from_origins(links: DataFrame) -> DataFrame:
     """
     distinct = materialize(links.selectExpr("src_ip", "dst_ip", "unix_micros(event_time) AS at_us").distinct())
     slices = distinct.count() // SLICE_LINKS + 1
-    sliced = materialize(distinct.repartitionByRange(slices, "at_us").select(F.spark_partition_id().alias("slice"), "*"))
+    sliced = materialize(distinct.repartitionByRange(slices, "at_us").selectExpr("spark_partition_id() AS slice", "*"))
     senders = materialize(sliced.selectExpr("src_ip AS ip", "slice").distinct())
     origins = senders.select("ip").distinct().join(sliced.selectExpr("dst_ip AS ip").distinct(), "ip", "left_anti")
     origins = materialize(origins.selectExpr("ip", "-1 AS slice", "0 AS hops", "NULL AS first_us"))
@@ -128,8 +130,8 @@ def spread_from_origins(links: DataFrame) -> DataFrame:
     reached, progress = origins, None
     for _ in range(slices):
         rows = sliced.unionByName(_entries(senders, reached), allowMissingColumns=True)
-        ordered = rows.repartitionById(slices, F.col("slice").cast("int")).sortWithinPartitions(F.asc_nulls_first("at_us"))
-        arrivals = materialize(ordered.mapInArrow(_follow_slice, "ip string, slice bigint, hops bigint, first_us bigint"))
+        ordered = rows.repartitionById(slices, F.col("slice").cast("int")).sortWithinPartitions("at_us")
+        arrivals = materialize(ordered.mapInArrow(_follow_slice, _ARRIVAL_SCHEMA))
         # Arrivals are only ever added and hops only fall, so equal totals mean that nothing has changed.
         before, progress = progress, arrivals.agg(F.count("*"), F.sum("hops")).first()
         if progress == before:

@@ -55,7 +55,8 @@ def _has_bad_feature(features: Column, numbers: Column) -> Column:
         is_non_finite = as_string(value).isin(*NON_FINITE_SPELLINGS).eqNullSafe(True)
         return numbers[place].isNull() & ~is_non_finite & (place_of(features, features["keys"][place]) == place)
 
-    return F.exists(numbers, lambda number: number.isNull()) & F.array_contains(F.transform(features["values"], is_bad), True)
+    has_suspect = F.exists(numbers, lambda number: number.isNull())
+    return has_suspect & F.array_contains(F.transform(features["values"], is_bad), True)
 
 
 def validate_bodies(requests: DataFrame) -> DataFrame:
@@ -81,9 +82,8 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
         .when(reduce(or_, unreadable) | _has_bad_feature(features, numbers), "bad_value")
         .otherwise("ok")
     )
-    vector = F.transform(
-        constant_array(FEATURE_NAMES, "string"), lambda name: F.nvl(F.get(numbers, place_of(features, name)), F.lit(0.0))
-    )
+    names = constant_array(FEATURE_NAMES, "string")
+    vector = F.transform(names, lambda name: F.coalesce(F.get(numbers, place_of(features, name)), F.lit(0.0)))
     checked = typed.withColumns({"body_status": status, "features": vector})
     return checked.drop("members", "features_json", "numbers", *(f"sent_{field}" for field in EVENT_FIELDS))
 

@@ -69,6 +69,9 @@ class Runs(NamedTuple):
         return np.diff(self.starts, append=len(self.rows))
 
 
+Describe = Callable[[Runs], pa.RecordBatch]
+
+
 def _numpy(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
@@ -166,14 +169,14 @@ def _sorted(partitioned: DataFrame) -> DataFrame:
     return partitioned.sortWithinPartitions("key_hash", "key", "at_us", "row_id").drop("key_hash")
 
 
-def map_periods(rows: DataFrame, timeouts: Timeouts, describe: Callable[[Runs], pa.RecordBatch], schema: str) -> DataFrame:
+def map_periods(rows: DataFrame, timeouts: Timeouts, describe: Describe, schema: str) -> DataFrame:
     """What `describe` makes of the periods of ordinary keys."""
     ordered = _sorted(rows.repartition("key_hash"))
     return ordered.mapInArrow(lambda batches: map(describe, _periods(batches, timeouts)), schema)
 
 
-def map_pieces(rows: DataFrame, timeouts: Timeouts, describe: Callable[[Runs], pa.RecordBatch], schema: str) -> DataFrame:
-    """What `describe` makes of the pieces of hot keys. Pieces differ from run to run, so store them to read them twice."""
+def map_pieces(rows: DataFrame, timeouts: Timeouts, describe: Describe, schema: str) -> DataFrame:
+    """What `describe` makes of the pieces of hot keys. They depend on a sample, so store them to read them twice."""
     phase = F.pmod("at_us", F.lit(timeouts.span_us))
     ordered = _sorted(rows.repartitionByRange("key_hash", phase, "at_us", "row_id"))
     return ordered.mapInArrow(lambda batches: map(describe, _pieces(batches, timeouts)), schema)
@@ -212,12 +215,12 @@ def type_of(rows: DataFrame, column: str) -> str:
 
 
 def _place_rows(runs: Runs) -> pa.RecordBatch:
+    """Each row with its place in its run. The first row of a run also describes the whole `run`."""
     index, heads = np.arange(len(runs.rows)), np.repeat(runs.starts, runs.sizes())
     at = runs.values("at_us")
     own = runs.rows.select(["row_id", "at_us", "tag"])
-    run = pa.record_batch(
-        {"key": runs.rows["key"].take(runs.starts), "last_us": np.maximum.reduceat(at, runs.starts), "size": runs.sizes()}
-    )
+    last_us = np.maximum.reduceat(at, runs.starts)
+    run = pa.record_batch({"key": runs.rows["key"].take(runs.starts), "last_us": last_us, "size": runs.sizes()})
     return pa.record_batch(
         {
             **dict(zip(own.schema.names, own.columns)),

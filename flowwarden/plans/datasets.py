@@ -48,9 +48,10 @@ def write_filtered_captures(lines: DataFrame, target: Location, need_all_feature
     headers = materialize(captures.checked_headers(lines))
     is_accepted = F.col("usable" if need_all_features else "has_label")
     rows = captures.capture_rows(on_all_cores(lines, "file_id", "line_no"), headers.where(is_accepted))
+    unlabelled = rows.where("dataset = 'unlabelled'")
     reports = {
         "rejected_files": headers.where(~is_accepted).select("file_id", "has_label", "missing_features", "header"),
-        "quarantine": rows.where("dataset = 'unlabelled'").selectExpr("file_id", "line_no", "line", "dataset AS reason"),
+        "quarantine": unlabelled.selectExpr("file_id", "line_no", "line", "dataset AS reason"),
     }
     if "path" in lines.columns:
         reports["file_paths"] = lines.select("file_id", "path").distinct()
@@ -62,7 +63,8 @@ def write_filtered_captures(lines: DataFrame, target: Location, need_all_feature
     )
 
     written = read_filtered_captures(target)
-    every_line = written.select("file_id", "dataset").union((target / "quarantine").read("file_id bigint, reason string"))
+    quarantined = (target / "quarantine").read("file_id bigint, reason string")
+    every_line = written.select("file_id", "dataset").union(quarantined)
     target.write_tables(
         {
             "file_counts": captures.file_counts(every_line, headers.where(is_accepted)),
@@ -106,7 +108,9 @@ def approx_feature_quantiles(
     return labeled.feature_quantiles(read_samples(spark, data_dir), percents)
 
 
-def stratified_holdout_split(spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()) -> DataFrame:
+def stratified_holdout_split(
+    spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()
+) -> DataFrame:
     """Give each labelled flow its side of an exact, repeatable split by label; held-out attacks are all tested."""
     return with_exact_split(read_samples(spark, data_dir), split).select("sample_id", "label", "y", "split")
 

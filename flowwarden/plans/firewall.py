@@ -73,15 +73,17 @@ def actions_after_mark(
 
 
 def merge_into_blocklist(lists: Versions, actions: DataFrame) -> DataFrame:
-    """Apply the actions above the stored mark, publish `blocklist`, `changes` and mark together, and return the changes."""
+    """Apply the actions above the stored mark, publish `blocklist` and mark together, and return the `changes`."""
     last, target = lists.current(), lists.following()
-    mark = _mark_of(last) if last else NO_MARK
-    stored = (last / "blocklist").read(_BLOCKLIST_SCHEMA) if last else local_table(actions.sparkSession, [], _BLOCKLIST_SCHEMA)
+    if last:
+        stored, mark = (last / "blocklist").read(_BLOCKLIST_SCHEMA), _mark_of(last)
+    else:
+        stored, mark = local_table(actions.sparkSession, [], _BLOCKLIST_SCHEMA), NO_MARK
     new_actions = actions.where(F.col("id") > mark)
     merged = materialize(blocklist.list_changes(stored, new_actions))
-    changes = merged.drop("blocked_at")
+    blocked, changes = merged.where("change_type <> 'removed'").drop("change_type"), merged.drop("blocked_at")
     with target.publishing() as draft:
-        draft.write_tables({"blocklist": merged.where("change_type <> 'removed'").drop("change_type"), "changes": changes})
+        draft.write_tables({"blocklist": blocked, "changes": changes})
         (draft / _MARK_FILE).write_json({"mark": greatest_id(new_actions, mark)})
     return (target / "changes").read(changes.schema)
 

@@ -92,10 +92,16 @@ def request_outcome_report(
     report = (
         nonces.with_outcome(checked, decisions)
         .groupBy("remote_addr", utc_date("received_at").alias("request_date"), "outcome")
-        .agg(F.count("*").alias("requests"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+        )
     )
     share = F.col("requests") / F.sum("requests").over(Window.partitionBy("remote_addr", "request_date"))
-    return report.select("remote_addr", "request_date", "outcome", "requests", share.alias("share"), "first_at", "last_at")
+    return report.select(
+        "remote_addr", "request_date", "outcome", "requests", share.alias("share"), "first_at", "last_at"
+    )
 
 
 def sign_outgoing_events(spark: SparkSession, data_dir: str, *, secret: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 -- How the block list changes from 2025-03-15 to the end of the log.
-WITH acting AS (
+WITH stop AS (
+    SELECT min(id) AS first_new FROM firewall_actions WHERE created_at >= TIMESTAMP '2025-03-15'
+), acting AS (
     SELECT id, src_ip, upper(action_type) = 'BLOCK' AS is_block,
-           coalesce(id >= (SELECT min(id) FROM firewall_actions WHERE created_at >= TIMESTAMP '2025-03-15'), false) AS is_new
+           coalesce(id >= (SELECT first_new FROM stop), false) AS is_new
     FROM firewall_actions
     WHERE upper(action_type) IN ('BLOCK', 'UNBLOCK')
 ), addresses AS (

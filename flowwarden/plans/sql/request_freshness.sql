@@ -10,5 +10,6 @@ SELECT request_id,
        CASE WHEN NOT has_headers THEN 'missing_header'
             WHEN NOT regexp_full_match(stamp, '[+-]?[0-9]+') THEN 'bad_timestamp'
             WHEN abs(skew) <= 120 THEN 'fresh' ELSE 'stale' END AS status,
-       CASE WHEN has_headers AND regexp_full_match(stamp, '[+-]?[0-9]{1,18}') THEN try_cast(skew AS BIGINT) END AS skew_s
+       CASE WHEN has_headers AND regexp_full_match(stamp, '[+-]?[0-9]{1,18}')
+            THEN try_cast(skew AS BIGINT) END AS skew_s
 FROM stamped

@@ -126,10 +126,8 @@ def ingest_signed_events(
 
     OrderedStream(folder, data_dir, [Feed("event_requests", _ARRIVAL)], ingest).run(intake, intake.lateness_us())
     blocks = store.actions.read().selectExpr("event_id AS id", "true AS block_written")
-    accepted = (
-        store.events.read()
-        .join(blocks, "id", "left")
-        .selectExpr("id AS request_id", "'accepted' AS outcome", "event_time", "src_ip", "is_anomaly", "verdict", "block_written")
+    accepted = store.events.read().join(blocks, "id", "left").selectExpr(
+        "id AS request_id", "'accepted' AS outcome", "event_time", "src_ip", "is_anomaly", "verdict", "block_written"
     )
     rejected = store.quarantine.read().select("request_id", "outcome")
     return accepted.unionByName(rejected, allowMissingColumns=True).fillna(False, "block_written")

@@ -148,7 +148,9 @@ class OrderedStream:
             self._take_step(begun, no_rows, self._recorded(begun))
         run_stream(stream, self._folder, intake, lambda batch, number: self._on_batch(batch, 2 * number, lateness_us))
         last = self._recorded(self._done)
-        if lateness_us is None and self._done is not None and last.watermark != END:
+        needs_closing = lateness_us is None and self._done is not None and last.watermark != END
+        # A stream that was stopped from outside also ends here, but with files unread it must stay open.
+        if needs_closing and self._backlog.oldest_unread([]) == END:
             self._take_step(self._done + 1, no_rows, last.followed_by(END, [], last.newest))
 
     def _recorded(self, number: int | None) -> _Progress:
@@ -166,7 +168,8 @@ class OrderedStream:
         if self._done is not None and number <= self._done:
             return
         last = self._recorded(self._done)
-        spans = batch.groupBy("file").agg(F.min("position").alias("oldest"), F.max("position").alias("newest")).collect()
+        ends = F.min("position").alias("oldest"), F.max("position").alias("newest")
+        spans = batch.groupBy("file").agg(*ends).collect()
         files = [span.file for span in spans]
         newest = max([last.newest, *(span.newest for span in spans)])
         watermark = min(self._backlog.oldest_unread(files), END if lateness_us is None else newest - lateness_us)

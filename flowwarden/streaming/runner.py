@@ -41,8 +41,15 @@ def run_stream(
     """
     trigger = {"availableNow": True} if intake.poll_s is None else {"processingTime": f"{intake.poll_s} seconds"}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (folder / "checkpoint").path)
-    query = writer.trigger(**trigger).foreachBatch(handle).start()
+    query = writer.queryName(folder.path).trigger(**trigger).foreachBatch(handle).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def stop_streams(folder: Location) -> None:
+    """Stop the streams that run on a folder inside `folder`."""
+    for query in folder.spark.streams.active:
+        if (query.name or "").startswith(f"{folder.path}/"):
+            query.stop()

@@ -30,7 +30,7 @@ from flowwarden.sources.sinks import BatchTable, without_stored
 from flowwarden.sources.tables import read_table, stream_table
 from flowwarden.sources.text_files import read_lines, stream_csv_paths
 from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
-from flowwarden.streaming.runner import Intake, run_stream
+from flowwarden.streaming.runner import Intake, run_stream, stop_streams
 
 POSTS, LOGS = "url", "csv"
 MODES = {POSTS: (POSTS,), LOGS: (LOGS,), "both": (POSTS, LOGS)}
@@ -44,7 +44,8 @@ SWITCH_AT = "2025-03-14T00:00:00Z"
 _EVENT_SCHEMA = f"source_id bigint, item_no bigint, model_name string, {ddl(EVENT_FIELDS)}"
 _QUARANTINE_SCHEMA = "source_id bigint, item_no bigint, sensor_name string, reason string, content string"
 _HEADER_SCHEMA = "file_id bigint, header_no bigint, field_names array<string>"
-_ADMISSION_SCHEMA = "post_id bigint, received_at timestamp, sensor_name string, accepted int, dropped int, backlog bigint"
+_ADMISSION_SCHEMA = """
+    post_id bigint, received_at timestamp, sensor_name string, accepted int, dropped int, backlog bigint"""
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,8 @@ def _follow_posts(channel: _Channel, data_dir: str, intake: Intake) -> None:
 
 
 def _store_lines(channel: _Channel, lines: DataFrame, headers: DataFrame, batch: int) -> None:
-    channel.store(logged_flows(lines, headers).withColumnsRenamed({"file_id": "source_id", "line_no": "item_no"}), batch)
+    flows = logged_flows(lines, headers)
+    channel.store(flows.withColumnsRenamed({"file_id": "source_id", "line_no": "item_no"}), batch)
 
 
 def _follow_log_lines(channel: _Channel, data_dir: str, intake: Intake) -> None:
@@ -175,12 +177,17 @@ def score_flows(
 
     def follow(name: str) -> None:
         channel = _Channel(folder, name, bundle, thresholds)
-        if name == POSTS:
-            _follow_posts(channel, data_dir, intake)
-        elif log_folder:
-            _follow_log_folder(channel, log_folder, sensor_name, intake)
-        else:
-            _follow_log_lines(channel, data_dir, intake)
+        try:
+            if name == POSTS:
+                _follow_posts(channel, data_dir, intake)
+            elif log_folder:
+                _follow_log_folder(channel, log_folder, sensor_name, intake)
+            else:
+                _follow_log_lines(channel, data_dir, intake)
+        except Exception:
+            # A channel that went on polling would hide this failure for good.
+            stop_streams(folder)
+            raise
 
     side_by_side(spark, *(partial(follow, name) for name in MODES[mode]))
     return (folder / "events").read(f"channel string, {_EVENT_SCHEMA}").where(F.col("channel").isin(*MODES[mode]))
@@ -266,7 +273,9 @@ def deploy_model_and_resume(
             deliveries.append(read_table(spark, data_dir, "flow_posts").where(arrives), phase)
             events = score_flows(spark, inbox.path, output=folder.path, model=model, thresholds=thresholds)
     return events.selectExpr(
-        "source_id AS post_id", "int(item_no) AS item_no", "model_name", "mlp_score", "iso_score", "is_anomaly", "verdict"
+        "source_id AS post_id",
+        "int(item_no) AS item_no",
+        *("model_name", "mlp_score", "iso_score", "is_anomaly", "verdict"),
     )
 
 

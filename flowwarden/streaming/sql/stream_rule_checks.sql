@@ -9,4 +9,5 @@ WITH expected AS (
 )
 SELECT *
 FROM expected
-ANTI JOIN (SELECT * FROM firewall_rules WHERE chain_name = 'FORWARD' AND jump = 'DROP') USING (gateway, listed_at, src_ip)
+ANTI JOIN (SELECT * FROM firewall_rules WHERE chain_name = 'FORWARD' AND jump = 'DROP')
+    USING (gateway, listed_at, src_ip)

@@ -94,7 +94,9 @@ def packet_flows(folder, idle_s: float = 10, active_s: float = 300) -> list[tupl
         return packet["src_ip"], packet["src_port"]
 
     def conversation(packet):
-        return packet["sensor_name"], packet["proto"], frozenset({source(packet), (packet["dst_ip"], packet["dst_port"])})
+        return packet["sensor_name"], packet["proto"], frozenset(
+            {source(packet), (packet["dst_ip"], packet["dst_port"])}
+        )
 
     kept = [row for row in distinct(load(folder, "packets"), "packet_id") if None not in (row["src_ip"], row["dst_ip"])]
     flows = []
@@ -138,10 +140,17 @@ def flow_rows(folder, **timeouts) -> list[dict]:
             *(sum(packet["header_len"] or 0 for packet in backward), sum(gaps(flow)), max(gaps(forward), default=0)),
             *(sum(packet["header_len"] or 0 for packet in forward), sum(gaps(forward)), mean(gaps(forward))),
             *(mean(gaps(flow)), sum(sizes) / seconds, math.sqrt(variance(received)), len(received), len(received)),
-            *(mean(sent), mean(sent), min(received, default=0), *(len(part) / seconds for part in (sizes, sent, received))),
+            *(
+                mean(sent),
+                mean(sent),
+                min(received, default=0),
+                *(len(part) / seconds for part in (sizes, sent, received)),
+            ),
         ]
         span = {"event_time": flow[0]["ts"], "started_at": flow[0]["ts"], "ended_at": flow[-1]["ts"]}
-        rows.append(flow[0] | span | {"packets": len(flow), "expiry": expiry} | dict(zip(FEATURE_COLUMNS, values, strict=True)))
+        rows.append(
+            flow[0] | span | {"packets": len(flow), "expiry": expiry} | dict(zip(FEATURE_COLUMNS, values, strict=True))
+        )
     return rows
 
 
@@ -162,7 +171,9 @@ def candidates(pairs: list[tuple], spellings) -> list:
     for spelling in spellings:
         found += [value for key, value in pairs if key == spelling][-1:]
         found += [value for key, value in pairs if key.lower() == spelling.lower()][-1:]
-    return [value for value in (trim(v) if isinstance(v, str) else v for v in found) if value is not None and value != ""]
+    return [
+        value for value in (trim(v) if isinstance(v, str) else v for v in found) if value is not None and value != ""
+    ]
 
 
 def raw_flow(pairs, arrival: datetime) -> dict:
@@ -213,7 +224,11 @@ def log_records(folder) -> list[dict]:
         for line in lines:
             surplus = len(line["fields"]) - len(names)
             fit = "cut" if surplus > 0 else "padded" if surplus else "exact"
-            rows.append(line | {"field_names": names, "field_values": (line["fields"] + [""] * -surplus)[: len(names)], "fit": fit})
+            rows.append(
+                line | {
+                    "field_names": names, "field_values": (line["fields"] + [""] * -surplus)[: len(names)], "fit": fit
+                }
+            )
     return rows
 
 
@@ -237,7 +252,9 @@ def capture_rows(folder) -> list[dict]:
             dataset = {"": "unlabelled", "BENIGN": "benign"}.get(label, "attack")
             values = [number(trim(fields.get(name, ""))) or 0.0 for name in FEATURE_NAMES]
             is_usable = set(FEATURE_NAMES) <= set(names)
-            rows.append(line | {"label": label, "dataset": dataset, "usable": is_usable} | dict(zip(FEATURE_COLUMNS, values)))
+            rows.append(
+                line | {"label": label, "dataset": dataset, "usable": is_usable} | dict(zip(FEATURE_COLUMNS, values))
+            )
     return rows
 
 
@@ -259,7 +276,9 @@ def quotas(labels: list[str]) -> dict[str, int]:
     total = sum(known.values())
     places = math.ceil(total / 5)
     result = {label: places * size // total for label, size in known.items()}
-    for label in sorted(known, key=lambda label: (-(places * known[label] % total), label))[: places - sum(result.values())]:
+    for label in sorted(
+        known, key=lambda label: (-(places * known[label] % total), label)
+    )[: places - sum(result.values())]:
         result[label] += 1
     result |= {label: sizes[label] for label in HELD_OUT} | {"BENIGN": math.ceil(sizes["BENIGN"] / 5)}
     return {label: count for label, count in result.items() if count}
@@ -270,8 +289,12 @@ class Model:
 
     def __init__(self, stored: dict) -> None:
         self.parts = {name: np.array(stored[name]) for name in ("w1", "b1", "w2", "b2", "w3", "b3")}
-        self.mean, self.scale = np.array(stored["scaler_mean"]), np.array([scale or 1 for scale in stored["scaler_scale"]])
-        self.trees = [{node["node"]: node for node in nodes} for nodes in grouped(stored["forest"] or [], "tree").values()]
+        self.mean, self.scale = np.array(stored["scaler_mean"]), np.array(
+            [scale or 1 for scale in stored["scaler_scale"]]
+        )
+        self.trees = [
+            {node["node"]: node for node in nodes} for nodes in grouped(stored["forest"] or [], "tree").values()
+        ]
 
     @classmethod
     def named(cls, folder, name: str = "live") -> "Model":
@@ -298,13 +321,21 @@ class Model:
                 node = tree[node["left_node" if values[node["feature"] - 1] <= node["threshold"] else "right_node"]]
                 length += 1
             length += unbuilt(node["samples"])
-        return round(0.5 - 2 ** (-length / sum(unbuilt(tree[0]["samples"]) for tree in self.trees)), 6) if self.trees else None
+        return round(
+            0.5 - 2 ** (-length / sum(unbuilt(tree[0]["samples"]) for tree in self.trees)), 6
+        ) if self.trees else None
 
     def verdict(self, row: dict) -> dict:
         mlp, iso = self.classify(row), self.isolate(row)
         flags = {"mlp_anom": mlp >= 0.5, "iso_anom": None if iso is None else iso < -0.1}
         is_anomaly = any(flags.values())
-        return {"mlp_score": mlp, "iso_score": iso, **flags, "is_anomaly": is_anomaly, "verdict": "anomaly" if is_anomaly else "normal"}
+        return {
+            "mlp_score": mlp,
+            "iso_score": iso,
+            **flags,
+            "is_anomaly": is_anomaly,
+            "verdict": "anomaly" if is_anomaly else "normal",
+        }
 
     def live_verdict(self, row: dict) -> dict | None:
         """The verdict from 32-bit features; `None` if they overflow."""
@@ -347,7 +378,9 @@ def _field_value(field: str, value):
         return int(exact) if exact == exact.to_integral_value() and -limit <= exact < limit else None
     if field == "features_json":
         is_object = isinstance(value, Members)
-        allowed = is_object and all(number(v) is not None or v in ("NaN", "Infinity", "-Infinity") for v in dict(value).values())
+        allowed = is_object and all(
+            number(v) is not None or v in ("NaN", "Infinity", "-Infinity") for v in dict(value).values()
+        )
         return dict(value) if allowed else None
     return number(value) if field.endswith("score") else value if isinstance(value, bool) else None
 
@@ -396,14 +429,18 @@ def replay_decisions(requests: list[dict], stored: list[dict]) -> list[dict]:
             key = trim(request["x_nonce"]).lower()
             is_replay = key in holds and holds[key]["held_until"] >= request["received_at"]
             if not is_replay:
-                holds[key] = {"held_until": request["received_at"] + timedelta(seconds=300), "claim_id": request["request_id"]}
+                holds[key] = {
+                    "held_until": request["received_at"] + timedelta(seconds=300), "claim_id": request["request_id"]
+                }
             decisions.append(request | holds[key] | {"nonce_key": key, "is_replay": is_replay})
     return decisions
 
 
 def request_outcomes(folder) -> list[dict]:
     requests = [(request, *read_body(request["body"])) for request in load(folder, "event_requests")]
-    decisions = replay_decisions([request for request, status, _ in requests if status == "ok"], load(folder, "request_nonces"))
+    decisions = replay_decisions(
+        [request for request, status, _ in requests if status == "ok"], load(folder, "request_nonces")
+    )
     replays = {row["request_id"] for row in decisions if row["is_replay"]}
     rows = []
     for request, body_status, event in requests:
@@ -411,7 +448,9 @@ def request_outcomes(folder) -> list[dict]:
         checks.append("accepted" if trim(request["x_signature"] or "") == signature(request) else "bad_signature")
         outcome = next(status for status in checks if status not in ("ok", "fresh"))
         event = event if outcome == "accepted" else dict.fromkeys(EVENT_FIELDS)
-        rows.append(request | event | {"outcome": outcome, "block_written": bool(event["is_anomaly"] and event["src_ip"])})
+        rows.append(
+            request | event | {"outcome": outcome, "block_written": bool(event["is_anomaly"] and event["src_ip"])}
+        )
     return rows
 
 
@@ -428,7 +467,9 @@ def controller_rules(folder) -> list[dict]:
         before = Counter(
             row["src_ip"]
             for row in listed
-            if (row["listed_at"], row["chain_name"], row["jump"]) == (latest, "FORWARD", "DROP") and row["src_ip"] is not None
+            if (
+                row["listed_at"], row["chain_name"], row["jump"]
+            ) == (latest, "FORWARD", "DROP") and row["src_ip"] is not None
         )
         first_new = next((place for place, row in enumerate(log) if row["created_at"] > latest), len(log))
         after = before | Counter(blocked_after(log[:first_new]))
@@ -436,7 +477,13 @@ def controller_rules(folder) -> list[dict]:
             copies = after[action["src_ip"]]
             after[action["src_ip"]] = {"BLOCK": copies or 1, "UNBLOCK": 0}.get(action["action_type"].upper(), copies)
         rows += [
-            {"gateway": gateway, "src_ip": ip, "rules_before": before[ip], "rules_after": after[ip], "blocked": ip in finally_blocked}
+            {
+                "gateway": gateway,
+                "src_ip": ip,
+                "rules_before": before[ip],
+                "rules_after": after[ip],
+                "blocked": ip in finally_blocked,
+            }
             for ip in before | after
         ]
     return rows

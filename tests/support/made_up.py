@@ -23,11 +23,21 @@ DAY = 86_400
 NAN, INF = float("nan"), float("inf")
 
 SENSORS = ["edge", "Edge", "büro", None]
-NUMBER_TEXTS = ["1", "0", "-0.0", "2.5", "+3", ".5", "7.", "1e1", " 4\xa0", "", " ", "12d", "0x1F", "1_0", "1e999", "NaN", "٣"]
+NUMBER_TEXTS = [
+    "1", "0", "-0.0", "2.5", "+3", ".5", "7.", "1e1", " 4\xa0", "", " ", "12d", "0x1F", "1_0", "1e999", "NaN", "٣"
+]
 TIME_TEXTS = [
     *("2025-03-10T01:02:03", "2025-03-10 01:02:03.5Z", "2025-03-10T01:02:03.123456+05:30", "2024-02-29T23:59:59-23:59"),
     *("2025-02-29T00:00:00", "2025-03-10T24:00:00", "2025-03-10T01:02:60", "2025-03-10", "2025-03-10T01:02:03.1234567"),
-    *("3/4/2025 7:05", "13/4/2025 17:05:09", "04/13/2025 00:00", "13/13/2025 1:00", "2/30/2025 1:00", "3/4/25 7:05", "soon"),
+    *(
+        "3/4/2025 7:05",
+        "13/4/2025 17:05:09",
+        "04/13/2025 00:00",
+        "13/13/2025 1:00",
+        "2/30/2025 1:00",
+        "3/4/25 7:05",
+        "soon",
+    ),
 ]
 LABELS = [
     *["BENIGN"] * 12,
@@ -106,9 +116,13 @@ def flow_posts(rng: random.Random) -> list[dict]:
 
     def array() -> str:
         strays = ["null", "7", "[]", "[{}]", '"{}"']
-        return "[" + ",".join(record() if rng.random() < 0.8 else rng.choice(strays) for _ in range(rng.randrange(6))) + "]"
+        return "[" + ",".join(
+            record() if rng.random() < 0.8 else rng.choice(strays) for _ in range(rng.randrange(6))
+        ) + "]"
 
-    broken = [None, "", " ", "42", '"ping"', "null", "{} x", "{'a': 1}", '{"a": NaN}', "\xa0{}", "[{}", "{},{}", "\n[ ]\t"]
+    broken = [
+        None, "", " ", "42", '"ping"', "null", "{} x", "{'a': 1}", '{"a": NaN}', "\xa0{}", "[{}", "{},{}", "\n[ ]\t"
+    ]
     bodies = broken + [rng.choice([record, array])() for _ in range(90)]
     rows = [
         {"post_id": number, "received_at": at(rng.randrange(-90, 90)), "sensor_name": rng.choice(SENSORS), "body": body}
@@ -144,7 +158,10 @@ def capture_lines(rng: random.Random) -> list[dict]:
 
     full = [f" {name.replace(' ', '  ')}" for name in (*FEATURE_NAMES, "Label", "Label", "Flow Duration", "Idle Min")]
     layouts = [(full, 150), (full, 0), (full, 40), (full[3:], 20), ([*FEATURE_NAMES, "label"], 5)]
-    files = [_csv_file(rng, number, rng.sample(names, len(names)), count, value) for number, (names, count) in enumerate(layouts)]
+    files = [
+        _csv_file(rng, number, rng.sample(names, len(names)), count, value)
+        for number, (names, count) in enumerate(layouts)
+    ]
     return [*sum(files, []), {"file_id": 9, "line_no": 1, "line": " "}]
 
 
@@ -170,10 +187,26 @@ def signed_request(request_id: int, seconds: float, nonce: str, body: str | None
 
 
 def event_body(rng: random.Random, fault_rate: float) -> str:
-    numbers = ["443", '"443"', "443.0", "4.43e2", "-0", "0e999", "1e-30", "443.5", "2147483648", '" 1"', '"+7."', "1e999"]
+    numbers = [
+        "443", '"443"', "443.0", "4.43e2", "-0", "0e999", "1e-30", "443.5", "2147483648", '" 1"', '"+7."', "1e999"
+    ]
     numbers += ["9223372036854775807.0", "9223372036854775808", "443.0000000000000000000001", '"NaN"', "true", "null"]
-    texts = ['""', '" "', '"10.0.0.1"', '"6:"', '"true"', '"{}"', json.dumps("😀" * 16), json.dumps("x" * 17), "6", "{}", "null"]
-    features = ['{"Flow Duration": "NaN", "x": 1}', '{"Flow Duration": "a", "Flow Duration": "2"}', '{"a": 1, "a": null}']
+    texts = [
+        '""',
+        '" "',
+        '"10.0.0.1"',
+        '"6:"',
+        '"true"',
+        '"{}"',
+        json.dumps("😀" * 16),
+        json.dumps("x" * 17),
+        "6",
+        "{}",
+        "null",
+    ]
+    features = [
+        '{"Flow Duration": "NaN", "x": 1}', '{"Flow Duration": "a", "Flow Duration": "2"}', '{"a": 1, "a": null}'
+    ]
     features += ["{}", "null", "[]", '"{}"', '{"a": [1]}', '{"a": "inf"}', '{"a": 1e999}', '{"flow duration": 3}']
     choices = {
         "event_time": [json.dumps(text) for text in TIME_TEXTS] + ["null", "5"],
@@ -209,7 +242,12 @@ def event_requests(rng: random.Random) -> list[dict]:
 
 def request_nonces(_: random.Random) -> list[dict]:
     claims = [("ingest", "Stuck", -10, 100), ("ingest", "stuck ", -20, 200), ("ingest", "KEPT", -5, 30 * DAY)]
-    claims += [("console", "n1", -5, 30 * DAY), ("Ingest", "n2", -5, 9999), ("ingest", "old", -900, -600), ("ingest", "old", -800, -600)]
+    claims += [
+        ("console", "n1", -5, 30 * DAY),
+        ("Ingest", "n2", -5, 9999),
+        ("ingest", "old", -900, -600),
+        ("ingest", "old", -800, -600),
+    ]
     return [
         {"id": number, "scope": scope, "nonce": nonce, "created_at": at(created), "expires_at": at(expires)}
         for number, (scope, nonce, created, expires) in enumerate(claims)
@@ -217,7 +255,13 @@ def request_nonces(_: random.Random) -> list[dict]:
 
 
 def _address(rng: random.Random) -> str:
-    return rng.choice(["203.0.113.6", f"10.0.0.{rng.randrange(25)}", rng.choice(["", " ", "0.0.0.0", "::A", "::a", "é", "😀", "\uffff"])])
+    return rng.choice(
+        [
+            "203.0.113.6",
+            f"10.0.0.{rng.randrange(25)}",
+            rng.choice(["", " ", "0.0.0.0", "::A", "::a", "é", "😀", "\uffff"]),
+        ]
+    )
 
 
 def _moment(rng: random.Random) -> float:
@@ -232,9 +276,14 @@ def event(event_id: int, seconds: float, src_ip: str, dst_ip: str, **others) ->
 
 def flow_events(rng: random.Random) -> list[dict]:
     def stored_features() -> str:
-        values = [rng.choice([*NUMBER_TEXTS, None, True, [1]]) if rng.random() < 0.3 else rng.gauss(0, 3) for _ in FEATURE_NAMES]
+        values = [
+            rng.choice([*NUMBER_TEXTS, None, True, [1]]) if rng.random() < 0.3 else rng.gauss(0, 3)
+            for _ in FEATURE_NAMES
+        ]
         text = json.dumps(dict(zip(FEATURE_NAMES, values)))
-        odd = ["", f"[{text}]", f"{text} x", text[:-1], text[:-1] + ', "Flow Duration": 1e39}', '{"Flow Duration": NaN}']
+        odd = [
+            "", f"[{text}]", f"{text} x", text[:-1], text[:-1] + ', "Flow Duration": 1e39}', '{"Flow Duration": NaN}'
+        ]
         return rng.choice(odd) if rng.random() < 0.15 else text
 
     rows = []
@@ -312,7 +361,11 @@ def bundle(name: str, seed: int, trees: int = 0) -> dict:
 
 
 def model_bundles(_: random.Random) -> list[dict]:
-    return [bundle("live", 5, trees=4), bundle("candidate", 2), bundle("swapped", 3) | {"feature_names": FEATURE_NAMES[::-1]}]
+    return [
+        bundle("live", 5, trees=4),
+        bundle("candidate", 2),
+        bundle("swapped", 3) | {"feature_names": FEATURE_NAMES[::-1]},
+    ]
 
 
 MAKERS = (

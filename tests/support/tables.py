@@ -59,7 +59,9 @@ def run_sql(folder: Path | str, statement: str) -> list[dict]:
         for name in TABLES:
             if (path := Path(folder) / f"{name}.parquet").exists():
                 table = pq.read_table(path)
-                zoneless = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+                zoneless = [
+                    f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema
+                ]
                 connection.register(name, table.cast(pa.schema(zoneless)))
         result = connection.execute(statement)
         names = [column[0] for column in result.description]

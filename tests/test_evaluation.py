@@ -15,7 +15,7 @@ from flowwarden.plans import evaluation
 from flowwarden.session import local_table
 from tests.support import brute_force, made_up
 from tests.support.brute_force import Model, grouped, pairwise_auc
-from tests.support.tables import assert_rows, rows_of, write_table
+from tests.support.tables import assert_rows, write_table
 
 scored_samples = cache(brute_force.scored_samples)
 
@@ -130,17 +130,25 @@ def test_detection_per_label(spark, data):
 def test_accuracy_sends_halves_to_even(spark):
     rows = [("a", 900_000, 0, 1), ("a", 0, 0, 31), ("b", 900_000, 0, 3), ("b", 0, 0, 29)]
     counts = local_table(spark, rows, "label string, millionths bigint, benign bigint, attacks bigint")
-    assert {row.label: row.accuracy for row in metrics.label_accuracy(counts, 0.5).collect()} == {"a": 0.0312, "b": 0.0938}
+    assert {
+        row.label: row.accuracy for row in metrics.label_accuracy(counts, 0.5).collect()
+    } == {"a": 0.0312, "b": 0.0938}
 
 
 def test_recall_by_role(spark, data):
     labels = per_label([row for row in scored_samples(data) if row["y"]])
     expected = []
-    for role, group in grouped(labels, lambda row: "held_out" if row["label"] in brute_force.HELD_OUT else "known").items():
+    for role, group in grouped(
+        labels, lambda row: "held_out" if row["label"] in brute_force.HELD_OUT else "known"
+    ).items():
         flows, detected = (sum(row[name] for row in group) for name in ("total_samples", "correct_detected"))
         recalls = {row["label"]: row["correct_detected"] / row["total_samples"] for row in group}
-        totals = {"role": role, "label_count": len(group), "flows": flows, "detected": detected, "recall": detected / flows}
-        expected.append(totals | {"macro_recall": fmean(recalls.values()), "worst_label": min(sorted(recalls), key=recalls.get)})
+        totals = {
+            "role": role, "label_count": len(group), "flows": flows, "detected": detected, "recall": detected / flows
+        }
+        expected.append(
+            totals | {"macro_recall": fmean(recalls.values()), "worst_label": min(sorted(recalls), key=recalls.get)}
+        )
     assert_rows(evaluation.known_vs_heldout_recall(spark, data), expected)
 
 
@@ -170,7 +178,9 @@ def test_metrics_of_one_class_with_one_score(spark):
     assert tuple(metrics.overall_metrics(points, 0.5).first()) == (3, 3, 0, 0, 0, 0.0, 0.0, None)
     assert set(map(tuple, metrics.roc_curve(points).collect())) == {(None, 0, 0, 0.0, None), (0.25, 3, 0, 1.0, None)}
     assert tuple(metrics.thresholds_within_budget(points, [500]).first()) == (500, None, 0, 0, 0.0)
-    assert tuple(metrics.score_density(points, 100).where("flows > 0").first()) == pytest.approx((0, 51, 0.25, 0.26, 3, 100))
+    assert tuple(
+        metrics.score_density(points, 100).where("flows > 0").first()
+    ) == pytest.approx((0, 51, 0.25, 0.26, 3, 100))
 
 
 def test_threshold_sweep(spark, data):
@@ -182,7 +192,9 @@ def test_alarm_budgets(spark, data):
     points = operating_points(scored_samples(data))
     points.insert(0, {"threshold": None, "fp": 0, "tp": 0, "tpr": 0})
     expected = [
-        {"budget_per_10000": budget} | [point for point in points if point["fp"] * 10_000 <= budget * points[-1]["fp"]][-1]
+        {"budget_per_10000": budget} | [
+            point for point in points if point["fp"] * 10_000 <= budget * points[-1]["fp"]
+        ][-1]
         for budget in (1, 10, 100, 500)
     ]
     assert_rows(evaluation.threshold_for_alarm_budget(spark, data), expected)
@@ -201,7 +213,12 @@ def test_auc_per_attack(spark, data):
 def test_auc_of_both_models(spark, data):
     sizes = Counter(row["y"] for row in scored_samples(data))
     expected = [
-        {"model_name": name, "benign_flows": sizes[0], "attack_flows": sizes[1], "roc_auc": pairwise_auc(scored_samples(data, name))}
+        {
+            "model_name": name,
+            "benign_flows": sizes[0],
+            "attack_flows": sizes[1],
+            "roc_auc": pairwise_auc(scored_samples(data, name)),
+        }
         for name in ("live", "candidate")
     ]
     assert_rows(evaluation.approx_roc_auc(spark, data), expected)

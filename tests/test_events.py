@@ -21,7 +21,9 @@ def test_a_page_size_out_of_range_is_refused(spark, made_up_data, limit):
 
 
 def test_a_smaller_page_is_a_prefix(spark, made_up_data):
-    small, large = (rows_of(events.latest_events(spark, made_up_data, limit=size, only_anomaly=True)) for size in (7, 50))
+    small, large = (
+        rows_of(events.latest_events(spark, made_up_data, limit=size, only_anomaly=True)) for size in (7, 50)
+    )
     assert_rows(small, [row for row in large if row["row_no"] <= 7])
 
 
@@ -72,7 +74,9 @@ def test_paths_that_cross_many_time_slices(spark, data, monkeypatch):
 def test_a_chain_of_thousands_of_hosts(spark, tmp_path, session_setting):
     session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     hosts = [f"h{number}" for number in random.Random(0).sample(range(3001), 3001)]
-    write_table(tmp_path, "flow_events", [made_up.event(hop, hop, *hosts[hop : hop + 2]) for hop in range(3000)], files=3)
+    write_table(
+        tmp_path, "flow_events", [made_up.event(hop, hop, *hosts[hop : hop + 2]) for hop in range(3000)], files=3
+    )
     hops = dict(events.anomaly_spread_hops(spark, tmp_path).select("ip", "hops").collect())
     assert hops == {host: hop for hop, host in enumerate(hosts) if hop}
     assert {tuple(row)[1:] for row in events.anomaly_host_groups(spark, tmp_path).collect()} == {("h0", 3001, 3000)}
@@ -81,5 +85,8 @@ def test_a_chain_of_thousands_of_hosts(spark, tmp_path, session_setting):
 def test_the_shortest_path_need_not_be_the_earliest(spark, tmp_path):
     links = [("a", "b", 1), ("b", "c", 2), ("a", "c", 9), ("c", "d", 5), ("d", "e", 5), ("x", "y", 1), ("y", "x", 2)]
     write_table(tmp_path, "flow_events", [made_up.event(n, time, src, dst) for n, (src, dst, time) in enumerate(links)])
-    reached = {row["ip"]: (row["hops"], row["first_reached_at"].second) for row in rows_of(events.anomaly_spread_hops(spark, tmp_path))}
+    reached = {
+        row["ip"]: (row["hops"], row["first_reached_at"].second)
+        for row in rows_of(events.anomaly_spread_hops(spark, tmp_path))
+    }
     assert reached == {"b": (1, 1), "c": (1, 2), "d": (3, 5)}

@@ -28,10 +28,13 @@ def test_posted_features_and_metadata(spark, data):
 
 def test_which_key_wins(spark, tmp_path):
     # A made-up record with colliding keys and half a surrogate pair.
-    body = r"""{"Flow Duration": 1, " Flow  Duration": 2, "FLOW DURATION": 3, "Destination Port": " ", "dst port": "80.9",
-        "Flow Bytes/s": true, "FlowBytes/s": 5, "Protocol": [6], "proto": 1.50, "src": "a\ud800", "time": "13/4/2025 7:05"}"""
+    body = r"""{"Flow Duration": 1, " Flow  Duration": 2, "FLOW DURATION": 3, "Destination Port": " ",
+        "dst port": "80.9", "Flow Bytes/s": true, "FlowBytes/s": 5, "Protocol": [6], "proto": 1.50,
+        "src": "a\ud800", "time": "13/4/2025 7:05"}"""
     write_table(tmp_path, "flow_posts", [{"post_id": 1, "received_at": at(0), "body": body}])
-    (features,), (metadata,) = (rows_of(job(spark, tmp_path)) for job in (intake.post_flow_features, intake.post_flow_metadata))
+    (features,), (metadata,) = (
+        rows_of(job(spark, tmp_path)) for job in (intake.post_flow_features, intake.post_flow_metadata)
+    )
     assert (features["flow_duration"], features["destination_port"], features["flow_bytes_s"]) == (2, 80.9, 0)
     assert [metadata[name] for name in ("src_ip", "dst_ip", "dst_port", "proto")] == ["a?", "0.0.0.0", 80, "1.50"]
     assert metadata["event_time"].isoformat() == "2025-04-13T07:05:00"
@@ -51,7 +54,9 @@ def test_parse_quality(spark, data):
 
 
 def test_unknown_keys(spark, data):
-    known = {key.lower() for keys in (FEATURE_NAMES, *FEATURE_ALIASES.values(), *METADATA_KEYS.values()) for key in keys}
+    known = {
+        key.lower() for keys in (FEATURE_NAMES, *FEATURE_ALIASES.values(), *METADATA_KEYS.values()) for key in keys
+    }
     uses = [flow | {"key": key} for flow in brute_force.posted_flows(data) for key in flow["keys"] - known]
     expected = [
         {

@@ -5,7 +5,7 @@ import math
 import random
 import re
 from collections import Counter
-from datetime import timedelta, timezone
+from datetime import timezone
 
 import pytest
 
@@ -26,7 +26,9 @@ def test_body_validation(spark, data):
 
 def test_validation_of_randomly_corrupted_bodies(spark, tmp_path):
     rng = random.Random(3)
-    splinters = [*'"\\{}[],:.-+e0 \t\n\x00\x0c/\'', "", "NaN", "null", "\\u00e9", "\\u12", '"stamp":"1"}]}', "/**/", "\ufeff"]
+    splinters = [
+        *'"\\{}[],:.-+e0 \t\n\x00\x0c/\'', "", "NaN", "null", "\\u00e9", "\\u12", '"stamp":"1"}]}', "/**/", "\ufeff"
+    ]
 
     def corrupted(body: str) -> str:
         for _ in range(rng.randrange(3)):
@@ -35,7 +37,9 @@ def test_validation_of_randomly_corrupted_bodies(spark, tmp_path):
         return body
 
     bodies = [corrupted(made_up.event_body(rng, 0.1)) for _ in range(6000)]
-    write_table(tmp_path, "event_requests", [made_up.signed_request(n, 0, "n", body) for n, body in enumerate(bodies)], 4)
+    write_table(
+        tmp_path, "event_requests", [made_up.signed_request(n, 0, "n", body) for n, body in enumerate(bodies)], 4
+    )
     expected = body_statuses(tmp_path)
     assert min(Counter(row["status"] for row in expected).values()) > 100
     assert_rows(requests.event_body_validation(spark, tmp_path), expected)
@@ -76,7 +80,9 @@ def test_nonce_store_merge(spark, data, tmp_path):
     arrived, stored = load(data, "event_requests"), load(data, "request_nonces")
     claims = [row | {"origin": "stored", "nonce_key": brute_force.trim(row["nonce"]).lower()} for row in stored]
     claims += [
-        row | {"origin": "request", "scope": "ingest", "created_at": row["received_at"], "expires_at": row["held_until"]}
+        row | {
+            "origin": "request", "scope": "ingest", "created_at": row["received_at"], "expires_at": row["held_until"]
+        }
         for row in brute_force.replay_decisions(arrived, stored)
         if not row["is_replay"]
     ]
@@ -89,7 +95,9 @@ def test_nonce_store_merge(spark, data, tmp_path):
 
 def test_outcome_report(spark, data):
     expected = []
-    days = brute_force.grouped(brute_force.request_outcomes(data), lambda row: (row["remote_addr"], row["received_at"].date()))
+    days = brute_force.grouped(
+        brute_force.request_outcomes(data), lambda row: (row["remote_addr"], row["received_at"].date())
+    )
     for (_, date), of_day in days.items():
         for rows in brute_force.grouped(of_day, "outcome").values():
             times = sorted(row["received_at"] for row in rows)
@@ -104,9 +112,14 @@ def test_outgoing_events_are_canonical_and_signed(spark, data):
     assert len({row["x_nonce"] for row in signed}) == len(signed) == len(events)
     for row in signed:
         event, body = events[row["id"]], json.loads(row["body"])
-        expected = {name: None if isinstance(event[name], float) and not math.isfinite(event[name]) else event[name] for name in EVENT_FIELDS}
+        expected = {
+            name: None if isinstance(event[name], float) and not math.isfinite(event[name]) else event[name]
+            for name in EVENT_FIELDS
+        }
         expected["event_time"] = event["event_time"].replace(tzinfo=timezone.utc).isoformat()
-        expected["features_json"] = dict(zip(FEATURE_NAMES, brute_force.stored_features(event["features_json"]).values()))
+        expected["features_json"] = dict(
+            zip(FEATURE_NAMES, brute_force.stored_features(event["features_json"]).values())
+        )
         assert body == expected
         assert list(body) == sorted(body) and list(body["features_json"]) == sorted(FEATURE_NAMES)
         assert " " not in re.sub(r'"(\\.|[^"])*"', "", row["body"]) and "\\u" not in row["body"]

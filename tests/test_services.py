@@ -16,9 +16,9 @@ from flowwarden.operators.nonces import Authentication
 from flowwarden.plans.requests import sign_outgoing_events
 from flowwarden.sources.folders import Location
 from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from flowwarden.streaming import controller, event_store, scoring, sensor
+from flowwarden.streaming import controller, event_store, ordered, scoring, sensor
 from flowwarden.streaming.runner import Intake
-from tests.support import brute_force, made_up
+from tests.support import brute_force
 from tests.support.brute_force import Model
 from tests.support.made_up import packet
 from tests.support.tables import START, assert_rows, at, load, rows_of, write_table
@@ -52,7 +52,28 @@ def test_flows_expire_while_the_stream_goes_on(spark, tmp_path):
 def test_closing_without_new_input_flushes_once(spark, tmp_path):
     write_table(tmp_path, "packets", [packet(1, 0)])
     runs = [Intake(lateness_s=5), Intake(), Intake()]
-    assert [sensor.stream_packet_flows(spark, tmp_path, output=tmp_path / "out", intake=run).count() for run in runs] == [0, 1, 1]
+    assert [
+        sensor.stream_packet_flows(spark, tmp_path, output=tmp_path / "out", intake=run).count() for run in runs
+    ] == [0, 1, 1]
+
+
+def test_a_stop_halfway_through_the_backlog_closes_no_flow(spark, tmp_path, monkeypatch):
+    def stop_after_one_batch(stream, folder, intake, handle):
+        writer = stream.writeStream.option("checkpointLocation", (folder / "checkpoint").path).foreachBatch(handle)
+        query = writer.trigger(processingTime="1000 days").start()
+        while query.isActive and not query.lastProgress:
+            time.sleep(0.1)
+        query.stop()
+
+    def flow_sizes() -> list[int]:
+        flows = sensor.stream_packet_flows(spark, tmp_path, output=tmp_path / "out", intake=Intake(files_per_batch=1))
+        return [row.packets for row in flows.collect()]
+
+    write_table(tmp_path, "packets", [packet(1, 0), packet(2, 5)], files=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(ordered, "run_stream", stop_after_one_batch)
+        assert flow_sizes() == []
+    assert flow_sizes() == [2]
 
 
 def test_a_polling_job_picks_up_files_as_they_appear(spark, tmp_path):
@@ -85,7 +106,9 @@ def test_scoring_keeps_all_fields_and_quarantines_the_rest(spark, made_up_data,
     flows |= {("csv", row["file_id"], row["line_no"]): row for row in logged}
     for event in rows_of(events):
         flow = flows.pop((event["channel"], event["source_id"], event["item_no"]))
-        assert json.loads(event["features_json"]) == {name: flow[column] for name, column in zip(FEATURE_NAMES, FEATURE_COLUMNS)}
+        assert json.loads(event["features_json"]) == {
+            name: flow[column] for name, column in zip(FEATURE_NAMES, FEATURE_COLUMNS)
+        }
 
     refused = brute_force.grouped(rows_of(spark.read.parquet(f"{tmp_path}/quarantine")), "reason")
     assert refused.keys() == {"feature_overflow", "invalid_body", "not_an_object"}
@@ -98,7 +121,9 @@ def test_scoring_a_folder_of_rotated_logs(spark, made_up_data, tmp_path):
 
     def events_after(name: str, text: bytes) -> set:
         (logs / name).write_bytes(text)
-        events = scoring.score_flow_log(spark, made_up_data, output=tmp_path / "out", log_folder=str(logs), sensor_name="s")
+        events = scoring.score_flow_log(
+            spark, made_up_data, output=tmp_path / "out", log_folder=str(logs), sensor_name="s"
+        )
         return set(map(tuple, events.select("line_no", "sensor_name", "src_ip", "dst_port").collect()))
 
     first = events_after("1.csv", "\nSrc IP,Dst Port\nbüro,80\n10.0.0.2\n".encode())
@@ -107,8 +132,12 @@ def test_scoring_a_folder_of_rotated_logs(spark, made_up_data, tmp_path):
 
 
 def test_deployment_switches_models_without_rescoring(spark, data, tmp_path):
-    flows = brute_force.grouped(brute_force.posted_flows(data), lambda row: "live" if row["received_at"] < START else "candidate")
-    expected = [row | {"model_name": name} for name in flows for row in Model.named(data, name).live_events(flows[name])]
+    flows = brute_force.grouped(
+        brute_force.posted_flows(data), lambda row: "live" if row["received_at"] < START else "candidate"
+    )
+    expected = [
+        row | {"model_name": name} for name in flows for row in Model.named(data, name).live_events(flows[name])
+    ]
     for _ in range(2):
         assert_rows(scoring.deploy_model_and_resume(spark, data, output=tmp_path), expected)
 
@@ -125,13 +154,19 @@ def test_unfit_or_altered_models_are_refused_before_any_output(spark, made_up_da
 
 def test_a_full_backlog_refuses_the_rest_of_a_post(spark, made_up_data, as_if_large):
     backlog, expected = Counter(), []
-    for post, _, elements in sorted(brute_force.post_elements(made_up_data), key=lambda row: (row[0]["received_at"], row[0]["post_id"])):
-        minute, offered = post["received_at"].replace(second=0), sum(isinstance(item, brute_force.Members) for item in elements)
+    for post, _, elements in sorted(
+        brute_force.post_elements(made_up_data), key=lambda row: (row[0]["received_at"], row[0]["post_id"])
+    ):
+        minute, offered = post["received_at"].replace(second=0), sum(
+            isinstance(item, brute_force.Members) for item in elements
+        )
         accepted = min(offered, 25 - backlog[minute])
         backlog[minute] += accepted
         expected.append(post | {"accepted": accepted, "dropped": offered - accepted, "backlog": backlog[minute]})
     assert any(row["dropped"] for row in expected)
-    assert_rows(scoring.stream_overload_shedding(spark, made_up_data, capacity=25, intake=Intake(files_per_batch=1)), expected)
+    assert_rows(
+        scoring.stream_overload_shedding(spark, made_up_data, capacity=25, intake=Intake(files_per_batch=1)), expected
+    )
 
 
 def test_signed_ingest_fills_all_its_tables(spark, made_up_data, tmp_path):
@@ -168,7 +203,9 @@ def test_another_store_accepts_every_forwarded_event(spark, sample_data, tmp_pat
 
 
 def test_the_commands_lead_from_the_listings_to_the_final_rules(spark, made_up_data, tmp_path):
-    rules = controller.firewall_controller_run(spark, made_up_data, output=tmp_path, intake=Intake(files_per_batch=2)).collect()
+    rules = controller.firewall_controller_run(
+        spark, made_up_data, output=tmp_path, intake=Intake(files_per_batch=2)
+    ).collect()
     copies = Counter({(row.gateway, row.src_ip): row.rules_before for row in rules})
     for command in spark.read.parquet(f"{tmp_path}/commands").orderBy("batch").collect():
         copies[command.gateway, command.src_ip] += command.times if command.command == "add" else -command.times
@@ -182,8 +219,14 @@ def test_controller_settings_shape_the_commands(spark, tmp_path):
     rule = {"gateway": "g", "listed_at": at(5), "chain_name": "INPUT", "src_ip": "a", "jump": "REJECT"}
     log = [(1, "b; x", "BLOCK", 0), (2, "a", "UNBLOCK", 9)]
     write_table(tmp_path, "firewall_rules", [rule, rule])
-    write_table(tmp_path, "firewall_actions", [{"id": n, "src_ip": ip, "action_type": kind, "created_at": at(s)} for n, ip, kind, s in log])
-    controller.firewall_controller_run(spark, tmp_path, output=tmp_path, shape=RuleShape("INPUT", "REJECT"), dry_run=True)
+    write_table(
+        tmp_path,
+        "firewall_actions",
+        [{"id": n, "src_ip": ip, "action_type": kind, "created_at": at(s)} for n, ip, kind, s in log],
+    )
+    controller.firewall_controller_run(
+        spark, tmp_path, output=tmp_path, shape=RuleShape("INPUT", "REJECT"), dry_run=True
+    )
     commands = spark.read.parquet(f"{tmp_path}/commands").orderBy("batch").select("arguments", "times", "dry_run")
     assert list(map(tuple, commands.collect())) == [
         (["-I", "INPUT", "1", "-s", "b; x", "-j", "REJECT"], 1, True),
