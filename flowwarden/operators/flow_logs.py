@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.functions.common import let
 from flowwarden.functions.text import trim
 from flowwarden.operators.csv_files import data_lines
 from flowwarden.operators.raw_records import parse_texts, text_positions
@@ -28,16 +29,22 @@ def _positions_per_header(field_names: pa.Array) -> pa.Array:
     return pa.array([text_positions(names) for names in field_names.to_pylist()], pa.list_(pa.list_(pa.int32())))
 
 
-def _first_filled_field(positions: Column) -> Column:
+def _texts(fields: Column) -> Column:
+    """For each list of `positions`, the first field there that is not blank."""
+
     def keep_or_try(found: Column, position: Column) -> Column:
-        return F.when(found != "", found).otherwise(trim(F.get("fields", position)))
+        return F.when(found != "", found).otherwise(trim(F.get(fields, position)))
+
+    def first_filled(positions: Column) -> Column:
+        return F.aggregate(positions, F.lit(""), keep_or_try, lambda found: F.when(found != "", found))
 
-    return F.aggregate(positions, F.lit(None).cast("string"), keep_or_try, lambda found: F.when(found != "", found))
+    return F.transform("positions", first_filled)
 
 
 def logged_flows(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each distinct data line as a flow with `features` and metadata."""
     positions = F.arrow_udf(_positions_per_header, "array<array<int>>")("field_names")
     records = data_lines(lines.distinct(), headers.select("file_id", "header_no", positions.alias("positions")))
-    texts = records.withColumn("texts", F.transform("positions", _first_filled_field))
+    # Unbound, `fields` would be inlined into the inner lambda, and the line split anew for every position.
+    texts = records.withColumn("texts", let(F.col("fields"), _texts))
     return parse_texts(texts, "read_at").drop("header_no", "positions", "fields")
