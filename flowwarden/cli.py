@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from flowwarden.plans import database, datasets, evaluation, events, firewall, intake, requests, traffic, training
 from flowwarden.session import build_session
+from flowwarden.sources.tables import DataFolder
 from flowwarden.streaming import controller, event_store, live_path, monitoring, scoring, sensor
 
 Job = Callable[..., DataFrame]
@@ -70,6 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="write the result to this new Parquet table instead of showing it")
+        command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a table elsewhere")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for setting, (kind, default) in _settings(job).items():
             _add_setting(command, setting, kind, default)
@@ -91,8 +93,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show or write its result."""
     options = build_parser().parse_args(argv)
-    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
-    result = JOBS[options.job](spark, options.data_dir, **job_arguments(options))
+    settings, tables = (dict(pair.split("=", 1) for pair in pairs) for pairs in (options.conf, options.table))
+    spark = build_session(settings=settings)
+    result = JOBS[options.job](spark, DataFolder(options.data_dir, tables), **job_arguments(options))
     if options.result:
         result.write.parquet(options.result)
     else:

@@ -44,13 +44,13 @@ def iso_time(text: Column) -> Column:
     """Read `YYYY-MM-DD[T ]HH:MM:SS[.ffffff][Z|±HH:MM]`, in UTC without a zone; null if it is no real time."""
     wall_clock = F.concat(F.regexp_extract(text, _ISO_TIME, 1), F.lit("Z")).try_cast("timestamp")
     zone = F.regexp_extract(text, _ISO_TIME, 2)
-    offset = F.when(zone != "", zone).otherwise("00:00").cast("interval hour to minute")
+    offset = F.when(zone != "", zone).otherwise("00:00").try_cast("interval hour to minute")
     return F.when(text.rlike(_ISO_TIME), wall_clock - offset)
 
 
 def slash_time(text: Column) -> Column:
     """Read `M/D/YYYY H:MM[:SS]` in UTC, day first if the first number exceeds 12; null if it is no real time."""
-    numbers = F.split(F.concat(text, F.lit(":0")), "[/ :]").cast("array<int>")
+    numbers = F.split(F.concat(text, F.lit(":0")), "[/ :]").try_cast("array<int>")
     first, second, year, hour, minute, seconds = (numbers[place] for place in range(6))
     month, day = F.when(first > 12, second).otherwise(first), F.when(first > 12, first).otherwise(second)
     return F.when(

@@ -14,7 +14,7 @@ from flowwarden.models.scaler import Scaler
 from flowwarden.session import local_table
 from flowwarden.sources.folders import Location, Versions
 from flowwarden.sources.schemas import TABLES
-from flowwarden.sources.tables import table_path
+from flowwarden.sources.tables import Data, table_path
 
 LIVE, CANDIDATE = "live", "candidate"
 CHECKS = ("names_ok", "scaler_ok", "network_ok", "forest_ok")
@@ -108,7 +108,7 @@ class ModelChoice:
     models: str | None = None
     sha256: str | None = None
 
-    def load(self, spark: SparkSession, data_dir: str) -> Bundle:
+    def load(self, spark: SparkSession, data_dir: Data) -> Bundle:
         """The checked bundle, from `models` or else from the `model_bundles` table of the data folder."""
         return load_bundle(spark, self.models or table_path(data_dir, "model_bundles"), self.bundle, self.sha256)
 

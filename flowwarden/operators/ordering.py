@@ -26,13 +26,16 @@ def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
 
     The borders come from a sample, so the result is stored to make every reader see the same slices.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> tuple[DataFrame, int]:
-    """Number all rows from 1 in `order`, which must have no ties. Returns them and their count."""
+    """Number all rows from 1 in `order`, which must have no ties. Returns them and their count.
+
+    With an empty order, the rows are numbered where they are, without a shuffle.
+    """
     sliced = _in_slices(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))

@@ -13,30 +13,30 @@ from flowwarden.operators.splits import SplitSettings, draw, in_training_order,
 from flowwarden.session import local_table, materialize, on_all_cores, side_by_side
 from flowwarden.sources.folders import Location, Versions, output_folder
 from flowwarden.sources.schemas import FEATURES
-from flowwarden.sources.tables import read_labeled_flows, read_samples, read_table
+from flowwarden.sources.tables import Data, read_labeled_flows, read_samples, read_table
 from flowwarden.sources.text_files import read_lines
 
 CAPTURE_ENCODING = "ISO-8859-1"
 
-_FILTERED_SCHEMA = f"file_id bigint, line_no bigint, label string, dataset string, {FEATURES}"
+_FILTERED_SCHEMA = f"file_id bigint, line_no bigint, label string, dataset string, {FEATURES}, sample_id bigint"
 _SET_SCHEMA = f"{FEATURES}, Label string, y int, sample_id bigint, split string"
 
 
-def read_capture_lines(spark: SparkSession, data_dir: str, capture_folder: str | None) -> DataFrame:
+def read_capture_lines(spark: SparkSession, data_dir: Data, capture_folder: str | None) -> DataFrame:
     """The lines of the CSV files in `capture_folder`, or else the `capture_lines` table."""
     if capture_folder:
         return read_lines(spark, [capture_folder], CAPTURE_ENCODING)
     return read_table(spark, data_dir, "capture_lines")
 
 
-def capture_header_check(spark: SparkSession, data_dir: str, *, capture_folder: str | None = None) -> DataFrame:
+def capture_header_check(spark: SparkSession, data_dir: Data, *, capture_folder: str | None = None) -> DataFrame:
     """Check each capture file for the label column and all 34 features, before any training starts."""
     return captures.checked_headers(read_capture_lines(spark, data_dir, capture_folder)).select(
         "file_id", "header_fields", "repeated_names", "data_lines", "has_label", "missing_features", "usable"
     )
 
 
-def capture_file_counts(spark: SparkSession, data_dir: str, *, capture_folder: str | None = None) -> DataFrame:
+def capture_file_counts(spark: SparkSession, data_dir: Data, *, capture_folder: str | None = None) -> DataFrame:
     """Count benign, attack and unlabelled lines per capture file with a label column, and in total."""
     lines = read_capture_lines(spark, data_dir, capture_folder)
     files = materialize(captures.checked_headers(lines).where("has_label"))
@@ -44,7 +44,10 @@ def capture_file_counts(spark: SparkSession, data_dir: str, *, capture_folder: s
 
 
 def write_filtered_captures(lines: DataFrame, target: Location, need_all_features: bool) -> None:
-    """Write the cleaned `flows`, partitioned into benign and attack, with what was refused and the counts."""
+    """Write the cleaned `flows`, partitioned into benign and attack, with what was refused and the counts.
+
+    `flows` has the columns of a `labeled_flows` table, so the other jobs can read it as one.
+    """
     headers = materialize(captures.checked_headers(lines))
     is_accepted = F.col("usable" if need_all_features else "has_label")
     rows = captures.capture_rows(on_all_cores(lines, "file_id", "line_no"), headers.where(is_accepted))
@@ -56,6 +59,7 @@ def write_filtered_captures(lines: DataFrame, target: Location, need_all_feature
     if "path" in lines.columns:
         reports["file_paths"] = lines.select("file_id", "path").distinct()
     flows = spread_features(rows.where("dataset <> 'unlabelled'").drop("line"))
+    flows = flows.withColumn("sample_id", F.xxhash64("file_id", "line_no"))
     side_by_side(
         target.spark,
         lambda: flows.write.partitionBy("dataset").parquet((target / "flows").path),
@@ -79,7 +83,7 @@ def read_filtered_captures(target: Location) -> DataFrame:
 
 
 def filter_capture_files(
-    spark: SparkSession, data_dir: str, *, capture_folder: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: Data, *, capture_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Clean the names, labels and numbers of labelled CSV captures, and write a benign and an attack data set.
 
@@ -88,40 +92,40 @@ def filter_capture_files(
     target = Versions(output_folder(spark, output, "filter_capture_files")).following()
     with target.publishing() as draft:
         write_filtered_captures(read_capture_lines(spark, data_dir, capture_folder), draft, need_all_features=False)
-    return read_filtered_captures(target)
+    return read_filtered_captures(target).drop("sample_id")
 
 
-def label_spellings(spark: SparkSession, data_dir: str, *, held_out: tuple[str, ...] = HELD_OUT_LABELS) -> DataFrame:
+def label_spellings(spark: SparkSession, data_dir: Data, *, held_out: tuple[str, ...] = HELD_OUT_LABELS) -> DataFrame:
     """Map every raw spelling of a label to its cleaned label, its class and its role in training."""
     return labeled.spellings(read_labeled_flows(spark, data_dir), held_out)
 
 
-def attack_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def attack_label_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Break the attacks down by cleaned label, to see which kinds are too rare to learn or to test."""
     return labeled.attack_counts(read_labeled_flows(spark, data_dir))
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: tuple[int, ...] = (1, 25, 50, 75, 99)
+    spark: SparkSession, data_dir: Data, *, percents: tuple[int, ...] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Profile the heavy-tailed features of benign flows and of attacks by approximate percentiles."""
     return labeled.feature_quantiles(read_samples(spark, data_dir), percents)
 
 
 def stratified_holdout_split(
-    spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()
+    spark: SparkSession, data_dir: Data, *, split: SplitSettings = SplitSettings()
 ) -> DataFrame:
     """Give each labelled flow its side of an exact, repeatable split by label; held-out attacks are all tested."""
     return with_exact_split(read_samples(spark, data_dir), split).select("sample_id", "label", "y", "split")
 
 
-def stable_random_split(spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()) -> DataFrame:
+def stable_random_split(spark: SparkSession, data_dir: Data, *, split: SplitSettings = SplitSettings()) -> DataFrame:
     """Split labelled flows in roughly the wanted shares, so that a flow keeps its side when more are added."""
     return with_stable_split(read_samples(spark, data_dir), split).select("sample_id", "label", "y", "split")
 
 
 def shuffle_with_validation_tail(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int = 42, batch_size: int = 256
+    spark: SparkSession, data_dir: Data, *, output: str | None = None, seed: int = 42, batch_size: int = 256
 ) -> DataFrame:
     """Write labelled flows in a seeded random order, with numbered batches and the last fifth for validation."""
     ordered = spread_features(in_training_order(read_samples(spark, data_dir), seed, batch_size))
@@ -131,7 +135,7 @@ def shuffle_with_validation_tail(
     return target.read(ordered.schema).select("row_no", "sample_id", "y", "role", "batch_no")
 
 
-def scaler_fit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def scaler_fit(spark: SparkSession, data_dir: Data, *, output: str | None = None) -> DataFrame:
     """Fit the standard scaler on all labelled flows, write it as JSON, and return what the file holds."""
     scaler, samples = fit_scaler(read_samples(spark, data_dir))
     rows = []
@@ -169,7 +173,7 @@ def read_training_set(target: Location, *sides: str) -> DataFrame:
 
 def build_training_set(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     split: SplitSettings = SplitSettings(),

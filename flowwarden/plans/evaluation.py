@@ -10,7 +10,7 @@ from flowwarden.models.scoring import classifier_score, classifier_scores_of, cl
 from flowwarden.operators import metrics
 from flowwarden.operators.verdicts import ISO_THRESHOLD, MLP_THRESHOLD, Thresholds
 from flowwarden.sources.folders import Location, Versions, output_folder
-from flowwarden.sources.tables import read_labeled_flows, read_samples, read_table
+from flowwarden.sources.tables import Data, read_labeled_flows, read_samples, read_table
 
 METRICS_FILE = "metrics.json"
 HISTOGRAM_BINS = 100
@@ -19,14 +19,14 @@ HISTOGRAM_BINS = 100
 MAX_DOCUMENT_LABELS = 10_000
 
 
-def model_bundle_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_bundle_check(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check every stored bundle against the feature list, so that a faulty export fails before it scores."""
     return check_bundles(read_table(spark, data_dir, "model_bundles")).select(
         "model_name", "names_ok", "scaler_ok", "network_ok", "has_forest", "forest_ok", "usable"
     )
 
 
-def scaler_transform(spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice()) -> DataFrame:
+def scaler_transform(spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice()) -> DataFrame:
     """Standardize all flows with a bundle's scaler, giving exactly the inputs that its models see."""
     scaler = model.load(spark, data_dir).scaler
     flows = read_labeled_flows(spark, data_dir).select("sample_id", cleaned_features())
@@ -34,7 +34,7 @@ def scaler_transform(spark: SparkSession, data_dir: str, *, model: ModelChoice =
 
 
 def classifier_scores(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice(), threshold: float = MLP_THRESHOLD
+    spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice(), threshold: float = MLP_THRESHOLD
 ) -> DataFrame:
     """Score labelled flows with a bundle's classifier, and apply the threshold."""
     scored = classify(read_samples(spark, data_dir), model.load(spark, data_dir), threshold)
@@ -42,7 +42,7 @@ def classifier_scores(
 
 
 def forest_scores(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice(), threshold: float = ISO_THRESHOLD
+    spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice(), threshold: float = ISO_THRESHOLD
 ) -> DataFrame:
     """Score all flows with a bundle's isolation forest, and apply the threshold; nulls if it has none."""
     score = forest_score(model.load(spark, data_dir), F.col("features"))
@@ -50,7 +50,7 @@ def forest_scores(
     return flows.select("sample_id", score.alias("iso_score")).withColumn("iso_anom", F.col("iso_score") < threshold)
 
 
-def _score_counts(spark: SparkSession, data_dir: str, model: ModelChoice, *keys: str) -> DataFrame:
+def _score_counts(spark: SparkSession, data_dir: Data, model: ModelChoice, *keys: str) -> DataFrame:
     return metrics.score_counts(classifier_scores(spark, data_dir, model=model), *keys)
 
 
@@ -83,7 +83,7 @@ def write_evaluation(scored: DataFrame, target: Location, threshold: float) -> N
 
 def evaluate_classifier(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     model: ModelChoice = ModelChoice(),
@@ -98,7 +98,7 @@ def evaluate_classifier(
 
 
 def per_label_detection(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice(), threshold: float = MLP_THRESHOLD
+    spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice(), threshold: float = MLP_THRESHOLD
 ) -> DataFrame:
     """Report for each label how many of its flows the classifier gets right."""
     return metrics.label_accuracy(_score_counts(spark, data_dir, model, "label"), threshold)
@@ -106,7 +106,7 @@ def per_label_detection(
 
 def known_vs_heldout_recall(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model: ModelChoice = ModelChoice(),
     threshold: float = MLP_THRESHOLD,
@@ -116,26 +116,26 @@ def known_vs_heldout_recall(
     return metrics.recall_by_role(_score_counts(spark, data_dir, model, "label"), threshold, held_out)
 
 
-def roc_curve_points(spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice()) -> DataFrame:
+def roc_curve_points(spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice()) -> DataFrame:
     """Compute the classifier's exact ROC curve, without redundant points."""
     return metrics.roc_curve(metrics.operating_points(_score_counts(spark, data_dir, model)))
 
 
 def score_histogram(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice(), bins: int = HISTOGRAM_BINS
+    spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice(), bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
     """Compute the density histogram of scores for benign flows and for attacks."""
     return metrics.score_density(_score_counts(spark, data_dir, model), bins)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice()) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice()) -> DataFrame:
     """Give the confusion matrix and detection rates at every threshold from 0 to 1 in steps of 0.01."""
     return metrics.sweep_thresholds(_score_counts(spark, data_dir, model))
 
 
 def threshold_for_alarm_budget(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model: ModelChoice = ModelChoice(),
     budgets_per_10000: tuple[int, ...] = (1, 10, 100, 500),
@@ -145,12 +145,12 @@ def threshold_for_alarm_budget(
     return metrics.thresholds_within_budget(points, budgets_per_10000)
 
 
-def per_attack_auc(spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice()) -> DataFrame:
+def per_attack_auc(spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice()) -> DataFrame:
     """Measure for each attack kind how well scores separate it from benign traffic, whatever the threshold."""
     return metrics.auc_per_attack(_score_counts(spark, data_dir, model, "label"))
 
 
-def _scored_by_both(spark: SparkSession, data_dir: str, model: ModelChoice, candidate: ModelChoice) -> DataFrame:
+def _scored_by_both(spark: SparkSession, data_dir: Data, model: ModelChoice, candidate: ModelChoice) -> DataFrame:
     scores = classifier_scores_of([choice.load(spark, data_dir) for choice in (model, candidate)], F.col("features"))
     scored = read_samples(spark, data_dir).withColumn("scores", scores)
     return scored.selectExpr("label", "y", "scores[0] AS live_score", "scores[1] AS candidate_score")
@@ -158,7 +158,7 @@ def _scored_by_both(spark: SparkSession, data_dir: str, model: ModelChoice, cand
 
 def approx_roc_auc(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model: ModelChoice = ModelChoice(),
     candidate: str = CANDIDATE,
@@ -182,7 +182,7 @@ def approx_roc_auc(
 
 def compare_models(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model: ModelChoice = ModelChoice(),
     candidate: str = CANDIDATE,
@@ -204,7 +204,7 @@ def compare_models(
 
 
 def sensor_feature_gap(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice(), threshold: float = MLP_THRESHOLD
+    spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice(), threshold: float = MLP_THRESHOLD
 ) -> DataFrame:
     """Measure per label how much detection is lost because live sensors fill only ten of the 34 features."""
     bundle = model.load(spark, data_dir)
@@ -224,7 +224,7 @@ def sensor_feature_gap(
 
 
 def fused_detection_by_label(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice(), thresholds: Thresholds = Thresholds()
+    spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice(), thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Show per label what the forest adds to the classifier, when either one's alarm makes an anomaly."""
     judged = judge_flows(read_samples(spark, data_dir), model.load(spark, data_dir), thresholds, single_precision=False)

@@ -17,32 +17,32 @@ from flowwarden.session import on_all_cores
 from flowwarden.sources.folders import Versions, output_folder
 from flowwarden.sources.schemas import TABLES
 from flowwarden.sources.sinks import append_new_events
-from flowwarden.sources.tables import read_table
+from flowwarden.sources.tables import Data, read_table
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _events(spark: SparkSession, data_dir: Data) -> DataFrame:
     return read_table(spark, data_dir, "flow_events")
 
 
 def latest_events(
-    spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_PAGE, only_anomaly: bool = False
+    spark: SparkSession, data_dir: Data, *, limit: int = DEFAULT_PAGE, only_anomaly: bool = False
 ) -> DataFrame:
     """List the newest stored events; the limit must be from 1 to 2000."""
     return newest_events(_events(spark, data_dir), limit, only_anomaly)
 
 
-def latest_anomalies(spark: SparkSession, data_dir: str, *, limit: int = LARGEST_PAGE) -> DataFrame:
+def latest_anomalies(spark: SparkSession, data_dir: Data, *, limit: int = LARGEST_PAGE) -> DataFrame:
     """List the newest anomalous events, by default the largest page of them."""
     return newest_events(_events(spark, data_dir), limit, only_anomaly=True)
 
 
-def event_table_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def event_table_load(spark: SparkSession, data_dir: Data, *, output: str | None = None) -> DataFrame:
     """Load events, one day of storage at a time, into a table organized by event date, and summarize that table.
 
     A load adds only the ids that the table lacks. So late events join their date, and any load can be run
     again. The last one always is, since its day may have gained events meanwhile.
     """
-    table = output_folder(spark, output, "event_table_load") / "events"
+    table = output_folder(spark, output, "event_table_load") / "flow_events.parquet"
     stored_on = utc_date("created_at").alias("day")
     days = sorted(row.day for row in _events(spark, data_dir).select(stored_on).distinct().collect())
     for day in days + days[-1:]:
@@ -64,7 +64,7 @@ def event_table_load(spark: SparkSession, data_dir: str, *, output: str | None =
 
 def rescore_stored_events(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     model: ModelChoice = ModelChoice(),
@@ -93,37 +93,37 @@ def rescore_stored_events(
     return target.read(updated.schema).select("id", *VERDICT_COLUMNS, "rescored", "was_anomaly")
 
 
-def feature_drift(spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice()) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice()) -> DataFrame:
     """Compare each sensor's stored features with the training statistics, to find drift and unfilled features."""
     events = with_stored_features(on_all_cores(_events(spark, data_dir), "id"))
     return drift_from_training(events, model.load(spark, data_dir).scaler)
 
 
-def verdict_audit(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def verdict_audit(spark: SparkSession, data_dir: Data, *, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Find stored events whose flags or verdict disagree with their own scores."""
     return contradictions(_events(spark, data_dir), thresholds)
 
 
-def top_anomalous_sources(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_anomalous_sources(spark: SparkSession, data_dir: Data, *, limit: int = 10) -> DataFrame:
     """Rank each day's sources with the most anomalous events."""
     return top_sources(_events(spark, data_dir), limit)
 
 
-def anomaly_incidents(spark: SparkSession, data_dir: str, *, gap_s: float = 300.0) -> DataFrame:
+def anomaly_incidents(spark: SparkSession, data_dir: Data, *, gap_s: float = 300.0) -> DataFrame:
     """Fold each source's anomalies into incidents, so that analysts look at bursts instead of single flows."""
     return incidents(_events(spark, data_dir), micros(gap_s))
 
 
-def sensor_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_daily_health(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Report per sensor and day the volume of events, the anomaly rate, missing data and the delivery delay."""
     return daily_health(_events(spark, data_dir))
 
 
-def anomaly_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_host_groups(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Group the hosts that anomalous flows connect, to see how far each campaign extends."""
     return host_groups(anomalous_links(_events(spark, data_dir)))
 
 
-def anomaly_spread_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_spread_hops(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Trace how an intrusion could have moved from host to host, following anomalous flows forward in time."""
     return spread_from_origins(anomalous_links(_events(spark, data_dir)))

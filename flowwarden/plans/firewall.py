@@ -11,7 +11,7 @@ from flowwarden.operators.ordering import number_rows
 from flowwarden.session import local_table, materialize
 from flowwarden.sources.folders import Location, Versions, output_folder
 from flowwarden.sources.sinks import BatchTable, without_stored
-from flowwarden.sources.tables import read_table
+from flowwarden.sources.tables import Data, read_table
 
 # When the controller is taken to have stopped, if its output folder holds no mark yet.
 STOPPED_AT = "2025-03-15T00:00:00Z"
@@ -20,11 +20,11 @@ _MARK_FILE = "mark.json"
 _BLOCKLIST_SCHEMA = "src_ip string, action_id bigint, blocked_at timestamp"
 
 
-def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _actions(spark: SparkSession, data_dir: Data) -> DataFrame:
     return read_table(spark, data_dir, "firewall_actions")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _events(spark: SparkSession, data_dir: Data) -> DataFrame:
     return read_table(spark, data_dir, "flow_events")
 
 
@@ -33,10 +33,11 @@ def _mark_of(version: Location) -> int:
 
 
 def auto_block_actions(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, action_type: str = BLOCK
+    spark: SparkSession, data_dir: Data, *, output: str | None = None, action_type: str = BLOCK
 ) -> DataFrame:
     """Append the action that each stored anomaly calls for to an action table, unless it is already there."""
-    table = BatchTable(output_folder(spark, output, "auto_block_actions") / "actions", AUTO_ACTION_SCHEMA)
+    folder = output_folder(spark, output, "auto_block_actions")
+    table = BatchTable(folder / "firewall_actions.parquet", AUTO_ACTION_SCHEMA)
     events, last_id = _events(spark, data_dir), 0
     if table.next_batch():
         events = without_stored(events, table.read().selectExpr("event_id AS id"), ["id"])
@@ -45,7 +46,7 @@ def auto_block_actions(
     return table.read().select("event_id", "src_ip", "action_type", "target", "description", "created_at")
 
 
-def current_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_blocklist(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rebuild the sorted list of blocked addresses, and the position reached, from the whole action log."""
     actions = _actions(spark, data_dir)
     numbered, _ = number_rows(blocklist.blocked_addresses(actions), ["src_ip"])
@@ -54,7 +55,7 @@ def current_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actions_after_mark(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, stopped_at: str = STOPPED_AT
+    spark: SparkSession, data_dir: Data, *, output: str | None = None, stopped_at: str = STOPPED_AT
 ) -> DataFrame:
     """Fetch, in order, the actions that a stopped controller has not seen, and store the mark that this reaches.
 
@@ -89,7 +90,7 @@ def merge_into_blocklist(lists: Versions, actions: DataFrame) -> DataFrame:
 
 
 def blocklist_incremental_merge(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, stopped_at: str = STOPPED_AT
+    spark: SparkSession, data_dir: Data, *, output: str | None = None, stopped_at: str = STOPPED_AT
 ) -> DataFrame:
     """Update a stored block list from only the new actions, and report what became of each address.
 
@@ -102,26 +103,26 @@ def blocklist_incremental_merge(
     return merge_into_blocklist(lists, actions)
 
 
-def rule_drift(spark: SparkSession, data_dir: str, *, shape: RuleShape = RuleShape()) -> DataFrame:
+def rule_drift(spark: SparkSession, data_dir: Data, *, shape: RuleShape = RuleShape()) -> DataFrame:
     """Compare each gateway's latest rules with the block list, and name missing, left-over and duplicate ones."""
     return drift(read_table(spark, data_dir, "firewall_rules"), _actions(spark, data_dir), shape)
 
 
-def block_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_periods(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Turn the action log into a history of the periods during which each address was blocked."""
     return blocklist.blocked_periods(_actions(spark, data_dir))
 
 
-def events_from_blocked_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_from_blocked_sources(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find traffic seen from an address while it should have been blocked, a sign that enforcement failed."""
     return response.events_while_blocked(_events(spark, data_dir), _actions(spark, data_dir))
 
 
-def anomaly_to_block_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_to_block_delay(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Measure how long each source's first anomaly waited for a block, and how many anomalies passed meanwhile."""
     return response.block_delays(_events(spark, data_dir), _actions(spark, data_dir))
 
 
-def blocked_source_evidence(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
+def blocked_source_evidence(spark: SparkSession, data_dir: Data, *, limit: int = 3) -> DataFrame:
     """Show the latest anomalies behind every blocked address, so that staff can lift unfounded blocks."""
     return response.block_evidence(_events(spark, data_dir), _actions(spark, data_dir), limit)

@@ -9,14 +9,14 @@ from flowwarden.operators.csv_files import file_headers
 from flowwarden.operators.flow_logs import log_records
 from flowwarden.session import materialize
 from flowwarden.sources.folders import Versions, output_folder
-from flowwarden.sources.tables import read_table
+from flowwarden.sources.tables import Data, read_table
 
 
-def _posted_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _posted_flows(spark: SparkSession, data_dir: Data) -> DataFrame:
     return posts.posted_flows(posts.post_items(read_table(spark, data_dir, "flow_posts")))
 
 
-def post_receipts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def post_receipts(spark: SparkSession, data_dir: Data, *, output: str | None = None) -> DataFrame:
     """Tell per post how many flows were accepted and dropped, and write what was refused to `quarantine`."""
     items = materialize(posts.post_outlines(read_table(spark, data_dir, "flow_posts")))
     with Versions(output_folder(spark, output, "post_receipts")).following().publishing() as draft:
@@ -24,27 +24,27 @@ def post_receipts(spark: SparkSession, data_dir: str, *, output: str | None = No
     return posts.receipts(items).select("post_id", "shape", "accepted", "dropped")
 
 
-def post_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_flow_features(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reduce each posted flow, whatever its keys, aliases and values, to exactly the 34 finite features."""
     return spread_features(_posted_flows(spark, data_dir).select("post_id", "item_no", "features"))
 
 
-def post_flow_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_flow_metadata(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Pick time, addresses, ports and protocol out of each posted flow, however its sender names them."""
     return _posted_flows(spark, data_dir).select("post_id", "item_no", *FLOW_METADATA)
 
 
-def feature_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_parse_quality(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show per sensor and feature how often a 0 fed to the model stands for a missing or unreadable value."""
     return posts.parse_quality(read_table(spark, data_dir, "flow_posts"))
 
 
-def unknown_flow_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_flow_keys(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the keys that senders post and nothing reads, which points to changed formats and missing aliases."""
     return posts.unknown_key_usage(read_table(spark, data_dir, "flow_posts"))
 
 
-def flow_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_log_records(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Parse rotated CSV logs into records under each file's own header, padding short lines and cutting long ones."""
     lines = read_table(spark, data_dir, "flow_log_lines")
     return log_records(lines, file_headers(lines))

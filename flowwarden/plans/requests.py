@@ -10,42 +10,42 @@ from flowwarden.operators.nonces import NONCE_LIFETIME_S, Authentication
 from flowwarden.operators.requests import MAX_AGE_S, check_freshness, check_signatures, sign_events, validate_bodies
 from flowwarden.session import materialize, on_all_cores
 from flowwarden.sources.folders import Versions, output_folder
-from flowwarden.sources.tables import read_table
+from flowwarden.sources.tables import Data, read_table
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _requests(spark: SparkSession, data_dir: Data) -> DataFrame:
     return read_table(spark, data_dir, "event_requests")
 
 
-def _stored_nonces(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_nonces(spark: SparkSession, data_dir: Data) -> DataFrame:
     return nonces.imported_nonces(read_table(spark, data_dir, "request_nonces"))
 
 
-def event_body_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_body_validation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Validate each request's body against the strict event schema, and name the reason for a rejection."""
     requests = on_all_cores(_requests(spark, data_dir), "request_id")
     return validate_bodies(requests).selectExpr("request_id", "body_status AS status")
 
 
-def request_freshness(spark: SparkSession, data_dir: str, *, max_age_s: int = MAX_AGE_S) -> DataFrame:
+def request_freshness(spark: SparkSession, data_dir: Data, *, max_age_s: int = MAX_AGE_S) -> DataFrame:
     """Check that each request carries all three signing headers, and a timestamp close to its arrival."""
     checked = check_freshness(_requests(spark, data_dir), max_age_s)
     return checked.selectExpr("request_id", "header_status AS status", "skew_s")
 
 
-def request_signature_check(spark: SparkSession, data_dir: str, *, secret: str | None = None) -> DataFrame:
+def request_signature_check(spark: SparkSession, data_dir: Data, *, secret: str | None = None) -> DataFrame:
     """Verify the signature of every logged request, to find forged or altered events."""
     checked = check_signatures(_requests(spark, data_dir), require_secret(secret))
     return checked.selectExpr("request_id", "signature_status AS status", "expected_signature")
 
 
-def _replay_decisions(spark: SparkSession, data_dir: str, max_age_s: int, lifetime_s: float) -> DataFrame:
+def _replay_decisions(spark: SparkSession, data_dir: Data, max_age_s: int, lifetime_s: float) -> DataFrame:
     fresh = check_freshness(_requests(spark, data_dir), max_age_s).where("header_status = 'fresh'")
     return nonces.judge_replays(fresh, _stored_nonces(spark, data_dir), lifetime_s)
 
 
 def nonce_replay_check(
-    spark: SparkSession, data_dir: str, *, max_age_s: int = MAX_AGE_S, nonce_lifetime_s: float = NONCE_LIFETIME_S
+    spark: SparkSession, data_dir: Data, *, max_age_s: int = MAX_AGE_S, nonce_lifetime_s: float = NONCE_LIFETIME_S
 ) -> DataFrame:
     """Find the fresh requests that reuse a nonce while an earlier claim on it is still alive."""
     decisions = _replay_decisions(spark, data_dir, max_age_s, nonce_lifetime_s)
@@ -54,7 +54,7 @@ def nonce_replay_check(
 
 def nonce_store_merge(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     max_age_s: int = MAX_AGE_S,
@@ -80,7 +80,7 @@ def nonce_store_merge(
 
 
 def request_outcome_report(
-    spark: SparkSession, data_dir: str, *, authentication: Authentication = Authentication()
+    spark: SparkSession, data_dir: Data, *, authentication: Authentication = Authentication()
 ) -> DataFrame:
     """Show per sender and day why requests were rejected, to tell broken clocks and stuck nonces from forgery."""
     statuses = ("body_status", "header_status", "signature_status")
@@ -104,6 +104,6 @@ def request_outcome_report(
     )
 
 
-def sign_outgoing_events(spark: SparkSession, data_dir: str, *, secret: str | None = None) -> DataFrame:
+def sign_outgoing_events(spark: SparkSession, data_dir: Data, *, secret: str | None = None) -> DataFrame:
     """Prepare stored events for another event store: canonical JSON bodies with timestamp, nonce and signature."""
     return sign_events(on_all_cores(read_table(spark, data_dir, "flow_events"), "id"), require_secret(secret))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import Any
 
@@ -82,11 +82,19 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], cancel: Callable[[], Any] | None = None) -> None:
+    """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle.
+
+    If one fails, the others are waited for; `cancel` ends those that would not end by themselves.
+    """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        try:
+            for finished in as_completed([pool.submit(inheritable_thread_target(spark)(action)) for action in actions]):
+                finished.result()
+        except BaseException:
+            if cancel:
+                cancel()
+            raise
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -10,6 +10,8 @@ from flowwarden.functions.times import utc_date
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.sources.folders import Location
 
+BATCHES_PER_SNAPSHOT = 100
+
 
 def write_by_event_date(events: DataFrame, table: Location) -> None:
     """Add events to a table with one folder per UTC date of `event_time`.
@@ -68,12 +70,6 @@ class BatchTable:
             else:
                 rows.write.parquet(draft.path)
 
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Store the output of a stateful stream. A repeated batch is still computed, or its state would be lost."""
-        if self.has_batch(batch):
-            changes.write.format("noop").mode("append").save()
-        self.append(changes, batch)
-
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.folder.read(self.schema)
@@ -84,14 +80,39 @@ class BatchTable:
 
     def read_before(self, batch: int) -> DataFrame:
         """The rows of all earlier batches."""
-        return self._with_batch().where(F.col("batch") < batch).drop("batch")
+        return self.read_numbered().where(F.col("batch") < batch).drop("batch")
 
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """The table with each batch taken as an upsert: per key, the row of the latest batch that has it."""
-        rows = self._with_batch()
-        columns = rows.drop("batch").columns
-        values = [F.max_by(column, "batch").alias(column) for column in columns if column not in keys]
-        return rows.groupBy(*keys).agg(*values).select(columns)
-
-    def _with_batch(self) -> DataFrame:
+    def read_numbered(self) -> DataFrame:
+        """The rows of all batches, each with its `batch`."""
         return self.folder.read(f"{self.schema}, batch bigint")
+
+
+class UpsertTable:
+    """A table with one row per key, kept as batches of `changes` of which a key's latest counts.
+
+    Now and then all current rows are saved as a snapshot, so reading never replays a long history.
+    """
+
+    def __init__(self, folder: Location, schema: str, keys: Sequence[str]) -> None:
+        self.changes = BatchTable(folder / "changes", schema)
+        self._snapshots = BatchTable(folder / "snapshots", schema)
+        self._keys = keys
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Store the changed rows of a batch, unless an earlier attempt has done so."""
+        if self.changes.has_batch(batch):
+            # A stateful stream saves its state only if the repeated batch is computed.
+            rows.write.format("noop").mode("append").save()
+        self.changes.append(rows, batch)
+        if batch - self._snapshots.next_batch() >= BATCHES_PER_SNAPSHOT:
+            self._snapshots.append(self.read(), batch)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        snapshot = self._snapshots.next_batch() - 1
+        rows = self.changes.read_numbered().where(F.col("batch") > snapshot)
+        if snapshot >= 0:
+            rows = rows.union(self._snapshots.read_numbered().where(F.col("batch") == snapshot))
+        columns = rows.drop("batch").columns
+        values = [F.max_by(column, "batch").alias(column) for column in columns if column not in self._keys]
+        return rows.groupBy(*self._keys).agg(*values).select(columns)

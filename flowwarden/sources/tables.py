@@ -1,6 +1,8 @@
 """The input tables of a data folder. Table NAME is the Parquet file or folder `NAME.parquet`."""
 
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +15,30 @@ from flowwarden.sources.schemas import TABLES
 _ANY_FILE_AGE = "36500d"
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a table lies in a data folder."""
+@dataclass(frozen=True)
+class DataFolder:
+    """A data folder some of whose tables lie `elsewhere`, by name; in the output of another job, for example."""
+
+    path: str
+    elsewhere: Mapping[str, str]
+
+
+Data = str | DataFolder
+
+
+def table_path(data_dir: Data, table: str) -> str:
+    """Where a table lies."""
+    if isinstance(data_dir, DataFolder):
+        return data_dir.elsewhere.get(table) or table_path(data_dir.path, table)
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Data, table: str) -> DataFrame:
     """A table under its declared schema. Its files may lie in subfolders, such as one per day or batch."""
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table), recursiveFileLookup=True)
 
 
-def read_labeled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_labeled_flows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The labelled flows. Stops if a column is absent, since it would pass for a column of zeros."""
     flows = spark.read.parquet(table_path(data_dir, "labeled_flows"))
     required = ("sample_id", "label", *FEATURE_COLUMNS)
@@ -34,7 +49,7 @@ def read_labeled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows
 
 
-def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_samples(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The flows that have a label, cleaned for training and testing."""
     return labeled_samples(read_labeled_flows(spark, data_dir))
 
@@ -44,7 +59,7 @@ def file_stream_options(files_per_batch: int) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": _ANY_FILE_AGE}
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: Data, table: str, files_per_batch: int) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
     path = table_path(data_dir, table)
     if Location(spark, path).is_file():

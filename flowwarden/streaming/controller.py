@@ -10,11 +10,12 @@ from flowwarden.operators.blocklist import ADDRESS_STATE_SCHEMA, NO_MARK, addres
 from flowwarden.operators.gateways import ALL_OLD, COMMAND_SCHEMA, RULE_STATE_SCHEMA, RuleShape
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.sources.folders import Location, output_folder
-from flowwarden.sources.sinks import BatchTable
-from flowwarden.sources.tables import read_table, stream_table
+from flowwarden.sources.sinks import BatchTable, UpsertTable
+from flowwarden.sources.tables import Data, read_table, stream_table
 from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
+_MARK_SCHEMA = "gateway string, listed_at timestamp, start_id bigint, mark bigint"
 _RESTORE_SCHEMA = "gateway string, listed_at timestamp, src_ip string, action_id bigint"
 
 
@@ -22,42 +23,39 @@ class StoredBlocklist:
     """The table `blocklist` of an output folder: the state of every address, upserted batch by batch."""
 
     def __init__(self, folder: Location) -> None:
-        self._table = BatchTable(folder / "blocklist", ADDRESS_STATE_SCHEMA)
+        self.table = UpsertTable(folder / "blocklist", ADDRESS_STATE_SCHEMA, ["src_ip"])
 
     def apply(self, actions: DataFrame, batch: int) -> DataFrame:
         """Merge a batch of actions, and return the new state of the addresses that it touches."""
-        states = address_states(actions)
-        if self._table.folder.exists():
-            touched = broadcast_if_small(states.select("src_ip"))
-            states = merge_states(states.unionByName(self.read().join(touched, "src_ip", "left_semi")))
-        self._table.append(states, batch)
-        return self._table.read_batch(batch)
-
-    def read(self) -> DataFrame:
-        """The current state of all addresses."""
-        return self._table.read_latest(["src_ip"])
+        if not self.table.changes.has_batch(batch):
+            states = address_states(actions)
+            if self.table.changes.next_batch():
+                touched = self.table.read().join(broadcast_if_small(states.select("src_ip")), "src_ip", "left_semi")
+                states = merge_states(states.unionByName(touched))
+            self.table.upsert(states, batch)
+        return self.table.changes.read_batch(batch)
 
 
 class _Controller:
     """The tables of a controller's output folder. Batch 0 of each is the start, and micro-batch N is batch N + 1."""
 
-    def __init__(self, folder: Location, data_dir: str, shape: RuleShape, dry_run: bool) -> None:
+    def __init__(self, folder: Location, data_dir: Data, shape: RuleShape, dry_run: bool) -> None:
         self._read = partial(read_table, folder.spark, data_dir)
         self._shape, self._dry_run = shape, dry_run
         self._blocklist = StoredBlocklist(folder)
-        self._marks = BatchTable(folder / "marks", "gateway string, listed_at timestamp, start_id bigint, mark bigint")
-        self._rules = BatchTable(folder / "rules", RULE_STATE_SCHEMA)
+        self._marks = UpsertTable(folder / "marks", _MARK_SCHEMA, ["gateway"])
+        self._rules = UpsertTable(folder / "rules", RULE_STATE_SCHEMA, ["gateway", "src_ip"])
         self._commands = BatchTable(folder / "commands", COMMAND_SCHEMA)
         self._last_ids = BatchTable(folder / "last_id", "id bigint")
 
     def start(self) -> int:
         """Give every old block its rule, unless that has been done. Returns the mark that all gateways share."""
         listed, actions = self._read("firewall_rules"), self._read("firewall_actions")
-        if not self._marks.has_batch(0):
+        if not self._marks.changes.has_batch(0):
             start_id = F.lit(greatest_id(actions)).cast("bigint")
             listings = gateways.latest_listings(listed).withColumn("start_id", start_id)
-            self._marks.append(gateways.with_marks(listings, actions), 0)
-        marks = self._marks.read_batch(0)
+            self._marks.upsert(gateways.with_marks(listings, actions), 0)
+        marks = self._marks.changes.read_batch(0)
         shared_mark = marks.selectExpr(f"nvl(min(least(mark, start_id)), {NO_MARK})").first()[0]
         if not self._last_ids.has_batch(0):
             old = actions.where(F.col("id") <= shared_mark)
@@ -68,31 +66,30 @@ class _Controller:
     def follow(self, actions: DataFrame, micro_batch: int) -> None:
         """Apply a batch of new actions."""
         batch = micro_batch + 1
-        undecided = self._marks.read_latest(["gateway"]).where(F.col("mark") == ALL_OLD).drop("mark")
+        undecided = self._marks.read().where(F.col("mark") == ALL_OLD).drop("mark")
         if not undecided.isEmpty():
-            self._marks.append(gateways.with_marks(undecided, self._read("firewall_actions")), batch)
+            self._marks.upsert(gateways.with_marks(undecided, self._read("firewall_actions")), batch)
         states = self._blocklist.apply(actions, batch)
-        current, marks = self._rules.read_latest(["gateway", "src_ip"]), self._marks.read_latest(["gateway"])
-        self._record(actions, gateways.rule_changes(current, states, marks), batch)
+        self._record(actions, gateways.rule_changes(self._rules.read(), states, self._marks.read()), batch)
 
     def _record(self, seen: DataFrame, changes: DataFrame, batch: int) -> None:
-        self._rules.append(changes, batch)
-        commands = gateways.gateway_commands(self._rules.read_batch(batch), self._shape, self._dry_run)
+        self._rules.upsert(changes, batch)
+        commands = gateways.gateway_commands(self._rules.changes.read_batch(batch), self._shape, self._dry_run)
         self._commands.append(commands, batch)
         ids = seen.select("id").union(self._last_ids.read_batch(batch - 1))
         self._last_ids.append(ids.agg(F.max("id").alias("id")), batch)
 
     def rules(self) -> DataFrame:
         """Each rule's copies in the listing and now, and whether its address is blocked."""
-        rules = self._rules.read_latest(["gateway", "src_ip"]).where("listed > 0 OR copies > 0")
-        return rules.join(self._blocklist.read(), "src_ip", "left").selectExpr(
+        rules = self._rules.read().where("listed > 0 OR copies > 0")
+        return rules.join(self._blocklist.table.read(), "src_ip", "left").selectExpr(
             "gateway", "src_ip", "listed AS rules_before", "copies AS rules_after", "blocked IS TRUE AS blocked"
         )
 
 
 def firewall_controller_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     shape: RuleShape = RuleShape(),
@@ -112,19 +109,19 @@ def firewall_controller_run(
 
 
 def stream_blocklist(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+    spark: SparkSession, data_dir: Data, *, output: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep the state of every address current while actions stream in, in whatever order."""
     folder = output_folder(spark, output, "stream_blocklist")
-    table = BatchTable(folder / "blocklist", ADDRESS_STATE_SCHEMA)
+    table = StoredBlocklist(folder).table
     states = address_states(stream_table(spark, data_dir, "firewall_actions", intake.files_per_batch))
     run_stream(states, folder, intake, table.upsert, mode="update")
-    return table.read_latest(["src_ip"]).drop("last_unblock_id")
+    return table.read().drop("last_unblock_id")
 
 
 def stream_rule_checks(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     shape: RuleShape = RuleShape(),

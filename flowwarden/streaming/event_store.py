@@ -15,7 +15,7 @@ from flowwarden.session import cached, local_table, materialize, on_all_cores, s
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import TABLES
 from flowwarden.sources.sinks import BatchTable
-from flowwarden.sources.tables import read_table, stream_table
+from flowwarden.sources.tables import Data, read_table, stream_table
 from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
@@ -30,18 +30,21 @@ _DECISION_SCHEMA = """
 
 @dataclass(frozen=True)
 class EventStore:
-    """The `events`, `actions` and `quarantine` of an output folder. With an `action_type`, anomalies cause actions."""
+    """The tables of an output folder, which other jobs can take as their data folder.
+
+    With an `action_type`, every stored anomaly causes an action of that type.
+    """
 
     folder: Location
     action_type: str | None = None
 
     @property
     def events(self) -> BatchTable:
-        return BatchTable(self.folder / "events", TABLES["flow_events"], by_event_date=True)
+        return BatchTable(self.folder / "flow_events.parquet", TABLES["flow_events"], by_event_date=True)
 
     @property
     def actions(self) -> BatchTable:
-        return BatchTable(self.folder / "actions", AUTO_ACTION_SCHEMA)
+        return BatchTable(self.folder / "firewall_actions.parquet", AUTO_ACTION_SCHEMA)
 
     @property
     def quarantine(self) -> BatchTable:
@@ -71,7 +74,7 @@ def _live_claims(stored: DataFrame, decisions: DataFrame, step: Step) -> DataFra
 
 def ingest_unsigned_events(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     auto_block: bool = False,
@@ -97,7 +100,7 @@ def ingest_unsigned_events(
 
 def ingest_signed_events(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     authentication: Authentication = Authentication(),
@@ -135,7 +138,7 @@ def ingest_signed_events(
 
 def stream_replay_guard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     max_age_s: int = MAX_AGE_S,

@@ -12,6 +12,7 @@ from flowwarden.operators.sensor import records_of_flows
 from flowwarden.operators.verdicts import Thresholds
 from flowwarden.sources.folders import output_folder
 from flowwarden.sources.schemas import EVENT_COLUMNS
+from flowwarden.sources.tables import Data
 from flowwarden.streaming.controller import StoredBlocklist
 from flowwarden.streaming.event_store import EventStore
 from flowwarden.streaming.runner import Intake
@@ -20,7 +21,7 @@ from flowwarden.streaming.sensor import follow_packets
 
 def packets_to_blocklist(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     timeouts: FlowTimeouts = FlowTimeouts(),
@@ -28,9 +29,9 @@ def packets_to_blocklist(
     thresholds: Thresholds = Thresholds(),
     intake: Intake = Intake(),
 ) -> DataFrame:
-    """Follow the packets, score each expired flow into `events`, and block the source of every anomaly.
+    """Follow the packets, score each expired flow into `flow_events`, and block the source of every anomaly.
 
-    An event takes the id of its flow's first packet. Returns per source its flows, anomalies and `actions`, and
+    An event takes the id of its flow's first packet. Returns per source its flows, anomalies and block actions, and
     whether it is on the `blocklist`.
     """
     bundle = model.load(spark, data_dir)
@@ -59,6 +60,6 @@ def packets_to_blocklist(
             F.expr("min(if(is_anomaly, event_time, NULL)) AS first_anomaly_at"),
         )
     )
-    return sources.join(blocklist.read(), "src_ip", "left").selectExpr(
+    return sources.join(blocklist.table.read(), "src_ip", "left").selectExpr(
         *sources.columns, "nvl(blocks, 0) AS block_actions", "blocked IS TRUE AS blocked"
     )

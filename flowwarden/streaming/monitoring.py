@@ -8,8 +8,8 @@ from flowwarden.operators.blocklist import block_actions
 from flowwarden.operators.events import sourced_anomalies
 from flowwarden.operators.response import unanswered
 from flowwarden.sources.folders import output_folder
-from flowwarden.sources.sinks import BatchTable
-from flowwarden.sources.tables import stream_table
+from flowwarden.sources.sinks import BatchTable, UpsertTable
+from flowwarden.sources.tables import Data, stream_table
 from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
@@ -26,7 +26,7 @@ _ACTIONS = Feed("firewall_actions", _STORED, (*_SHARED, "NULL AS sensor_name", "
 
 def stream_anomaly_windows(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     window_s: int = 300,
@@ -39,8 +39,8 @@ def stream_anomaly_windows(
     exactly by passing each on only the first time that its window sees it.
     """
     folder = output_folder(spark, output, "stream_anomaly_windows")
-    table = BatchTable(folder / "windows", _WINDOW_SCHEMA)
     keys = ["window_start", "sensor_name"]
+    table = UpsertTable(folder / "windows", _WINDOW_SCHEMA, keys)
     events = stream_table(spark, data_dir, "flow_events", intake.files_per_batch).withColumn(
         "window_start", F.window("event_time", f"{window_s} seconds")["start"]
     )
@@ -58,11 +58,11 @@ def stream_anomaly_windows(
         )
     )
     run_stream(windows, folder, intake, table.upsert, mode="update")
-    return table.read_latest(keys)
+    return table.read()
 
 
 def stream_unanswered_anomalies(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, within_s: float = 30.0, intake: Intake = Intake()
+    spark: SparkSession, data_dir: Data, *, output: str | None = None, within_s: float = 30.0, intake: Intake = Intake()
 ) -> DataFrame:
     """Watch events and actions together, and report each anomaly whose source was not blocked within `within_s`."""
     folder = output_folder(spark, output, "stream_unanswered_anomalies")

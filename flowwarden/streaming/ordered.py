@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.sources.folders import Location
 from flowwarden.sources.schemas import TABLES
-from flowwarden.sources.tables import read_table, stream_table
+from flowwarden.sources.tables import Data, read_table, stream_table
 from flowwarden.streaming.runner import Intake, run_stream
 
 START, END = -(1 << 62), (1 << 63) - 1
@@ -91,7 +91,7 @@ class _Progress:
 class _Backlog:
     """Which files have been read, and how far back the others reach. Like Spark, it keeps one entry per file."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, feeds: Sequence[Feed], read: set[str]) -> None:
+    def __init__(self, spark: SparkSession, data_dir: Data, feeds: Sequence[Feed], read: set[str]) -> None:
         self._spark, self._data_dir, self._feeds = spark, data_dir, feeds
         self._oldest: dict[str, int] = {}
         self.read = read
@@ -125,7 +125,7 @@ class _Backlog:
 class OrderedStream:
     """Runs a step handler over one or more feeds that share their columns."""
 
-    def __init__(self, folder: Location, data_dir: str, feeds: Sequence[Feed], handle: StepHandler) -> None:
+    def __init__(self, folder: Location, data_dir: Data, feeds: Sequence[Feed], handle: StepHandler) -> None:
         self._spark, self._folder, self._data_dir = folder.spark, folder, data_dir
         self._feeds, self._handle = feeds, handle
         self._progress, self._state = folder / "progress", folder / "state"

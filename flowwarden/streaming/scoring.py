@@ -1,7 +1,8 @@
 """The scoring service: posted and logged flows become events with a verdict.
 
-Each channel is a stream with its own saved position. All of them append to the tables `events` and
-`quarantine` of one output folder, in the partition of their channel.
+Each channel is a stream with its own saved position. All of them append to the tables `flow_events` and
+`quarantine` of one output folder, in the partition of their channel. The jobs on stored events can take
+that folder as their data folder.
 """
 
 from collections.abc import Sequence
@@ -18,30 +19,35 @@ from flowwarden.functions.times import instant, micros
 from flowwarden.functions.vectors import named_features
 from flowwarden.models.bundle import CANDIDATE, LIVE, Bundle, ModelChoice, publish_bundle
 from flowwarden.models.scoring import judge_flows
+from flowwarden.operators.blocklist import greatest_id
 from flowwarden.operators.csv_files import file_headers
 from flowwarden.operators.flow_logs import logged_flows
 from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.operators.ordering import number_rows
 from flowwarden.operators.posts import admit, post_items, post_outlines, posted_flows, receipts, rejected_items
 from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds
 from flowwarden.session import cached, side_by_side
 from flowwarden.sources.folders import Location, output_folder
-from flowwarden.sources.schemas import EVENT_FIELDS, TABLES, ddl
+from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, TABLES
 from flowwarden.sources.sinks import BatchTable, without_stored
-from flowwarden.sources.tables import read_table, stream_table
+from flowwarden.sources.tables import Data, read_table, stream_table
 from flowwarden.sources.text_files import read_lines, stream_csv_paths
 from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream, stop_streams
 
 POSTS, LOGS = "url", "csv"
-MODES = {POSTS: (POSTS,), LOGS: (LOGS,), "both": (POSTS, LOGS)}
+_CHANNELS = (POSTS, LOGS)
+MODES = {POSTS: (POSTS,), LOGS: (LOGS,), "both": _CHANNELS}
 
 BACKLOG_FLOWS = 5000
 
 # When a rehearsed deployment switches bundles, unless told otherwise.
 SWITCH_AT = "2025-03-14T00:00:00Z"
 
+_EVENTS = "flow_events.parquet"
+
 # `source_id` and `item_no` are a post and an element of it, or a log file and a line of it.
-_EVENT_SCHEMA = f"source_id bigint, item_no bigint, model_name string, {ddl(EVENT_FIELDS)}"
+_EVENT_SCHEMA = f"source_id bigint, item_no bigint, model_name string, {TABLES['flow_events']}"
 _QUARANTINE_SCHEMA = "source_id bigint, item_no bigint, sensor_name string, reason string, content string"
 _HEADER_SCHEMA = "file_id bigint, header_no bigint, field_names array<string>"
 _ADMISSION_SCHEMA = """
@@ -63,7 +69,7 @@ class _Channel:
 
     @property
     def _events(self) -> BatchTable:
-        return BatchTable(self.output / "events" / f"channel={self.name}", _EVENT_SCHEMA, by_event_date=True)
+        return BatchTable(self.output / _EVENTS / f"channel={self.name}", _EVENT_SCHEMA, by_event_date=True)
 
     @property
     def _quarantine(self) -> BatchTable:
@@ -89,32 +95,41 @@ class _Channel:
                 "features_json": F.to_json(named_features()),
             }
         )
-        with cached(judged.select("source_id", "item_no", "model_name", *EVENT_FIELDS)) as events:
-            self._events.append(events.where("mlp_score IS NOT NULL"), batch)
-            refused = events.where("mlp_score IS NULL").selectExpr(
-                "source_id", "item_no", "sensor_name", "'feature_overflow' AS reason", "features_json AS content"
-            )
-            self._quarantine.append(refused if rejected is None else refused.unionByName(rejected), batch)
+        origin = ("source_id", "item_no", "model_name")
+        events, _ = number_rows(judged.select(*origin, "created_at", *EVENT_FIELDS), order=[])
+        # One channel takes the even ids and the other the odd ones, so neither has to wait for the other.
+        last_id = _CHANNELS.index(self.name)
+        last_id = greatest_id(self._events.read(), default=last_id) if batch else last_id
+        scored = events.where("mlp_score IS NOT NULL").withColumn("id", last_id + len(_CHANNELS) * F.col("row_no"))
+        refused = events.where("mlp_score IS NULL").selectExpr(
+            "source_id", "item_no", "sensor_name", "'feature_overflow' AS reason", "features_json AS content"
+        )
+        side_by_side(
+            self.output.spark,
+            lambda: self._events.append(scored.select(*origin, *EVENT_COLUMNS), batch),
+            lambda: self._quarantine.append(refused if rejected is None else refused.unionByName(rejected), batch),
+        )
 
 
-def _follow_posts(channel: _Channel, data_dir: str, intake: Intake) -> None:
+def _follow_posts(channel: _Channel, data_dir: Data, intake: Intake) -> None:
     def score(posts: DataFrame, batch: int) -> None:
         with cached(post_items(channel.unseen(posts, ["post_id"], batch))) as items:
             rejected = rejected_items(items).selectExpr(
                 "post_id AS source_id", "item_no", "sensor_name", "reason", "invalid_body AS content"
             )
-            channel.store(posted_flows(items).withColumnRenamed("post_id", "source_id"), batch, rejected)
+            flows = posted_flows(items).withColumnsRenamed({"post_id": "source_id", "received_at": "created_at"})
+            channel.store(flows, batch, rejected)
 
     posts = stream_table(channel.folder.spark, data_dir, "flow_posts", intake.files_per_batch)
     run_stream(posts, channel.folder, intake, score)
 
 
 def _store_lines(channel: _Channel, lines: DataFrame, headers: DataFrame, batch: int) -> None:
-    flows = logged_flows(lines, headers)
-    channel.store(flows.withColumnsRenamed({"file_id": "source_id", "line_no": "item_no"}), batch)
+    names = {"file_id": "source_id", "line_no": "item_no", "read_at": "created_at"}
+    channel.store(logged_flows(lines, headers).withColumnsRenamed(names), batch)
 
 
-def _follow_log_lines(channel: _Channel, data_dir: str, intake: Intake) -> None:
+def _follow_log_lines(channel: _Channel, data_dir: Data, intake: Intake) -> None:
     """Stream a table of log lines, in which one log may be spread over many batches.
 
     A log's first non-blank line is taken as its header once no unread input holds a lower line number.
@@ -155,7 +170,7 @@ def _follow_log_folder(channel: _Channel, log_folder: str, sensor_name: str | No
 
 def score_flows(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     mode: str = POSTS,
     output: str | None = None,
@@ -190,12 +205,12 @@ def score_flows(
             raise
 
     side_by_side(spark, *(partial(follow, name) for name in MODES[mode]))
-    return (folder / "events").read(f"channel string, {_EVENT_SCHEMA}").where(F.col("channel").isin(*MODES[mode]))
+    return (folder / _EVENTS).read(f"channel string, {_EVENT_SCHEMA}").where(F.col("channel").isin(*MODES[mode]))
 
 
 def score_posted_flows(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     model: ModelChoice = ModelChoice(),
@@ -209,7 +224,7 @@ def score_posted_flows(
 
 def score_flow_log(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     log_folder: str | None = None,
@@ -235,7 +250,7 @@ def score_flow_log(
 
 def score_both_sources(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     model: ModelChoice = ModelChoice(),
@@ -249,7 +264,7 @@ def score_both_sources(
 
 def deploy_model_and_resume(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     before: str = LIVE,
@@ -281,7 +296,7 @@ def deploy_model_and_resume(
 
 def stream_overload_shedding(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     capacity: int = BACKLOG_FLOWS,

@@ -13,6 +13,7 @@ from flowwarden.session import materialize
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import FEATURES, TABLES
 from flowwarden.sources.sinks import BatchTable
+from flowwarden.sources.tables import Data
 from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake
 
@@ -23,7 +24,7 @@ _FLOW_SCHEMA = f"""
 
 
 def follow_packets(
-    folder: Location, data_dir: str, timeouts: FlowTimeouts, intake: Intake, emit: Callable[[DataFrame, int], None]
+    folder: Location, data_dir: Data, timeouts: FlowTimeouts, intake: Intake, emit: Callable[[DataFrame, int], None]
 ) -> None:
     """Stream the packets, and pass each flow to `emit` exactly once, in the step in which it expires.
 
@@ -52,7 +53,7 @@ def follow_packets(
 
 def stream_packet_flows(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     timeouts: FlowTimeouts = FlowTimeouts(),
@@ -71,7 +72,7 @@ def stream_packet_flows(
 
 def sensor_flow_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     output: str | None = None,
     timeouts: FlowTimeouts = FlowTimeouts(),

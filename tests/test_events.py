@@ -32,7 +32,7 @@ def test_a_load_completes_an_interrupted_one(spark, made_up_data, tmp_path):
     write_table(tmp_path / "some", "flow_events", rows[::3])
     events.event_table_load(spark, tmp_path / "some", output=tmp_path / "out")
     events.event_table_load(spark, made_up_data, output=tmp_path / "out")
-    table = spark.read.parquet(f"{tmp_path}/out/events")
+    table = spark.read.parquet(f"{tmp_path}/out/flow_events.parquet")
     assert_rows(table, [row | {"event_date": row["event_time"].date()} for row in rows])
 
 

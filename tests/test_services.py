@@ -8,11 +8,13 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from flowwarden.features import FEATURE_COLUMNS, FEATURE_NAMES
 from flowwarden.models.bundle import ModelChoice, publish_bundle
 from flowwarden.operators.gateways import RuleShape
 from flowwarden.operators.nonces import Authentication
+from flowwarden.plans.firewall import auto_block_actions, current_blocklist
 from flowwarden.plans.requests import sign_outgoing_events
 from flowwarden.sources.folders import Location
 from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS
@@ -115,6 +117,25 @@ def test_scoring_keeps_all_fields_and_quarantines_the_rest(spark, made_up_data,
     assert {(row["channel"], row["source_id"], row["item_no"]) for row in refused["feature_overflow"]} == flows.keys()
 
 
+def test_scored_events_feed_the_firewall_jobs(spark, made_up_data, tmp_path):
+    scored = scoring.score_flows(spark, made_up_data, mode="both", output=tmp_path, intake=Intake(files_per_batch=2))
+    events = scored.select("id", "src_ip", "is_anomaly").collect()
+    assert len({event.id for event in events}) == len(events)
+    auto_block_actions(spark, tmp_path, output=tmp_path)
+    blocked = {row.src_ip for row in current_blocklist(spark, tmp_path).collect()}
+    assert blocked == {event.src_ip for event in events if event.is_anomaly}
+
+
+def test_a_failing_channel_stops_the_other(spark, made_up_data, monkeypatch):
+    def fail(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(scoring, "logged_flows", fail)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        scoring.score_flows(spark, made_up_data, mode="both", intake=Intake(poll_s=0.2))
+    assert not spark.streams.active
+
+
 def test_scoring_a_folder_of_rotated_logs(spark, made_up_data, tmp_path):
     logs = tmp_path / "flow logs"
     logs.mkdir()
@@ -172,9 +193,8 @@ def test_a_full_backlog_refuses_the_rest_of_a_post(spark, made_up_data, as_if_la
 def test_signed_ingest_fills_all_its_tables(spark, made_up_data, tmp_path):
     event_store.ingest_signed_events(spark, made_up_data, output=tmp_path)
     outcomes = brute_force.request_outcomes(made_up_data)
-    events, actions, quarantine, nonces = (
-        spark.read.parquet(f"{tmp_path}/{name}") for name in ("events", "actions", "quarantine", "state/step=0/nonces")
-    )
+    tables = ("flow_events.parquet", "firewall_actions.parquet", "quarantine", "state/step=0/nonces")
+    events, actions, quarantine, nonces = (spark.read.parquet(f"{tmp_path}/{name}") for name in tables)
     assert events.columns[:17] == list(EVENT_COLUMNS)
     assert list(json.loads(events.first().features_json)) == list(FEATURE_NAMES)
     causes = sorted(row["request_id"] for row in outcomes if row["block_written"])
