@@ -16,10 +16,10 @@ from flowwarden.operators.ordering import number_rows
 _QUANTILE_ACCURACY = 5_000
 
 
-def labeled_samples(flows: DataFrame) -> DataFrame:
-    """The flows that have a label: `sample_id`, the cleaned `label`, its class `y` and finite `features`."""
+def labeled_samples(flows: DataFrame, *kept: str) -> DataFrame:
+    """The flows that have a label: `sample_id`, the cleaned `label`, its class `y`, finite `features`, and `kept`."""
     labeled = flows.where(is_filled(F.col("label")))
-    cleaned = labeled.select("sample_id", clean_label(F.col("label")).alias("label"), cleaned_features())
+    cleaned = labeled.select("sample_id", clean_label(F.col("label")).alias("label"), cleaned_features(), *kept)
     return cleaned.withColumn("y", binary_class(F.col("label")))
 
 

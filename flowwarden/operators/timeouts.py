@@ -13,7 +13,7 @@ walked by one task, and takes two steps:
    next cycle. So the next border is in the same partition, or else it is the first row of a stretch. Each
    task can therefore mark, alone, every row that could be a border. The rows between two marks are a piece.
 2. `link_pieces` walks one row per piece to find which marks are real borders. A stretch has at most one
-   mark per earlier cycle, so the pieces are bounded by the time covered, however dense the traffic is.
+   mark per earlier cycle and one per Arrow batch, so the denser the traffic, the more it shrinks.
 
 Rows need the columns `key` (a struct), `at_us` and `row_id`, and are ordered by the last two. Rows with the
 same `row_id` are copies, and count once.

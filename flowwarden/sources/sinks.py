@@ -25,22 +25,20 @@ def write_by_event_date(events: DataFrame, table: Location) -> None:
 def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose `keys` are not in `stored`.
 
-    The first key must be a whole number. Only its range is read from `stored`, so with rising ids
-    Parquet statistics skip nearly all history.
+    Keys must be numbers or dates. Only their ranges are read from `stored`, so with rising ids Parquet
+    statistics skip nearly all history.
     """
-    least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-    if least is None:
-        return rows
-    known = stored.where(F.col(keys[0]).between(least, greatest)).select(*keys)
-    return rows.join(broadcast_if_small(known), list(keys), "left_anti")
+    ranges = rows.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    for key, (least, greatest) in zip(keys, ranges):
+        stored = stored.where(F.col(key).between(least, greatest))
+    return rows.join(broadcast_if_small(stored.select(*keys)), list(keys), "left_anti").select(rows.columns)
 
 
 def append_new_events(events: DataFrame, table: Location) -> None:
     """Add the events whose id the table does not hold yet, so that a repeat only fills what is missing."""
     if table.exists():
-        first, last = events.agg(F.min(utc_date("event_time")), F.max(utc_date("event_time"))).first()
-        stored = table.read("id bigint, event_date date").where(F.col("event_date").between(first, last))
-        events = without_stored(events, stored, ["id"])
+        dated = events.withColumn("event_date", utc_date("event_time"))
+        events = without_stored(dated, table.read("id bigint, event_date date"), ["id", "event_date"])
     write_by_event_date(events, table)
 
 
