@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
 from typing import Any
 
@@ -85,16 +85,16 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any], cancel: Callable[[], Any] | None = None) -> None:
     """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle.
 
-    If one fails, the others are waited for; `cancel` ends those that would not end by themselves.
+    If one fails, the others are waited for. `cancel` is called until they end, in case they never would.
     """
     with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
-            for finished in as_completed([pool.submit(inheritable_thread_target(spark)(action)) for action in actions]):
+            for finished in as_completed(running):
                 finished.result()
-        except BaseException:
-            if cancel:
+        finally:
+            while cancel and wait(running, timeout=0.5).not_done:
                 cancel()
-            raise
 
 
 def arrow_schema(schema: str) -> pa.Schema:

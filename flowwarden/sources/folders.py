@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from flowwarden.session import new_work_path, side_by_side
 
-_UNFINISHED = "_unfinished"
+_DRAFTS = "_drafts"
 
 
 @dataclass
@@ -26,7 +26,7 @@ class Location:
 
     spark: SparkSession
     path: str
-    _is_own: bool = field(default=False, init=False, repr=False)
+    _is_own: bool = field(default=False, init=False, repr=False, compare=False)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -82,7 +82,7 @@ class Location:
     @contextmanager
     def publishing(self) -> Iterator["Location"]:
         """Yield a hidden location to write to, which becomes this one if the block ends without an error."""
-        draft = Location(self.spark, self.path.rpartition("/")[0]) / _UNFINISHED / uuid.uuid4().hex
+        draft = Location(self.spark, self.path.rpartition("/")[0]) / _DRAFTS / uuid.uuid4().hex
         yield draft
         system, path = self._hadoop()
         draft_path = draft._hadoop()[1]

@@ -12,7 +12,7 @@ from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.sinks import BatchTable, UpsertTable
 from flowwarden.sources.tables import Data, read_table, stream_table
-from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
+from flowwarden.streaming.ordered import Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
 _MARK_SCHEMA = "gateway string, listed_at timestamp, start_id bigint, mark bigint"
@@ -132,10 +132,9 @@ def stream_rule_checks(
     restores = BatchTable(folder / "restores", _RESTORE_SCHEMA)
 
     def check(step: Step) -> dict[str, DataFrame]:
-        complete, waiting = step.split()
         actions = read_table(spark, data_dir, "firewall_actions")
-        restores.append(gateways.rules_to_restore(complete, actions, shape), step.number)
-        return {WAITING: waiting}
+        restores.append(gateways.rules_to_restore(step.rows, actions, shape), step.number)
+        return {}
 
     listings = Feed("firewall_rules", "unix_micros(listed_at)")
     OrderedStream(folder, data_dir, [listings], check).run(intake, intake.lateness_us())

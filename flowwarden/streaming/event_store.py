@@ -16,7 +16,7 @@ from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import TABLES
 from flowwarden.sources.sinks import BatchTable
 from flowwarden.sources.tables import Data, read_table, stream_table
-from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
+from flowwarden.streaming.ordered import Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
 _NONCES = "nonces"
@@ -119,13 +119,12 @@ def ingest_signed_events(
     first_nonces = nonces.imported_nonces(read_table(spark, data_dir, "request_nonces"))
 
     def ingest(step: Step) -> dict[str, DataFrame]:
-        ready, waiting = step.split()
         stored = step.restore(_NONCES, first_nonces)
-        with cached(nonces.check_requests(on_all_cores(ready, "request_id"), authentication)) as checked:
+        with cached(nonces.check_requests(on_all_cores(step.rows, "request_id"), authentication)) as checked:
             contenders = nonces.nonce_contenders(checked)
             decisions = materialize(nonces.judge_replays(contenders, stored, authentication.nonce_lifetime_s))
             store.file_requests(nonces.with_outcome(checked, decisions), step.number)
-        return {WAITING: waiting, _NONCES: _live_claims(stored, decisions, step)}
+        return {_NONCES: _live_claims(stored, decisions, step)}
 
     OrderedStream(folder, data_dir, [Feed("event_requests", _ARRIVAL)], ingest).run(intake, intake.lateness_us())
     blocks = store.actions.read().selectExpr("event_id AS id", "true AS block_written")
@@ -150,11 +149,10 @@ def stream_replay_guard(
     decisions = BatchTable(folder / "decisions", _DECISION_SCHEMA)
 
     def decide(step: Step) -> dict[str, DataFrame]:
-        ready, waiting = step.split()
         stored = step.restore(_NONCES, local_table(spark, [], NONCE_SCHEMA))
-        fresh = check_freshness(ready, max_age_s).where("header_status = 'fresh'")
+        fresh = check_freshness(step.rows, max_age_s).where("header_status = 'fresh'")
         decisions.append(nonces.judge_replays(fresh, stored, nonce_lifetime_s), step.number)
-        return {WAITING: waiting, _NONCES: _live_claims(stored, decisions.read_batch(step.number), step)}
+        return {_NONCES: _live_claims(stored, decisions.read_batch(step.number), step)}
 
     headers = Feed("event_requests", _ARRIVAL, _HEADERS)
     OrderedStream(folder, data_dir, [headers], decide).run(intake, intake.lateness_us())

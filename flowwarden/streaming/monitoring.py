@@ -10,7 +10,7 @@ from flowwarden.operators.response import unanswered
 from flowwarden.sources.folders import output_folder
 from flowwarden.sources.sinks import BatchTable, UpsertTable
 from flowwarden.sources.tables import Data, stream_table
-from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
+from flowwarden.streaming.ordered import UNFINISHED, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
 _WINDOW_SCHEMA = """
@@ -64,7 +64,10 @@ def stream_anomaly_windows(
 def stream_unanswered_anomalies(
     spark: SparkSession, data_dir: Data, *, output: str | None = None, within_s: float = 30.0, intake: Intake = Intake()
 ) -> DataFrame:
-    """Watch events and actions together, and report each anomaly whose source was not blocked within `within_s`."""
+    """Watch events and actions together, and report each anomaly whose source was not blocked within `within_s`.
+
+    An anomaly is reported once both streams have moved past its deadline, or the input has ended.
+    """
     folder = output_folder(spark, output, "stream_unanswered_anomalies")
     table = BatchTable(folder / "unanswered", _UNANSWERED_SCHEMA)
     within_us = micros(within_s)
@@ -74,7 +77,7 @@ def stream_unanswered_anomalies(
         is_overdue = F.col("position") < step.watermark - within_us
         missed = unanswered(anomalies.where(is_overdue), block_actions(step.rows), within_us)
         table.append(missed.selectExpr("id AS event_id", "src_ip", "sensor_name", "created_at"), step.number)
-        return {WAITING: step.rows.where(~is_overdue).where("is_anomaly IS NOT FALSE")}
+        return {} if step.is_last else {UNFINISHED: step.rows.where(~is_overdue).where("is_anomaly IS NOT FALSE")}
 
     OrderedStream(folder, data_dir, [_EVENTS, _ACTIONS], report).run(intake, intake.lateness_us())
     return table.read()

@@ -2,8 +2,8 @@
 
 Spark's own watermark drops whatever falls behind it, and its per-key state is handled by one task per
 key. Here the watermark never passes a row in a file that is still unread, so no row of a backlog is ever
-late. Unfinished rows are carried from step to step as a table, so each step can use the same skew-proof
-operators as the batch jobs.
+late. Rows that come early are set aside once, until the watermark passes them. State is carried from step
+to step as tables, so each step can use the same skew-proof operators as the batch jobs.
 
 A step is a micro-batch, or the closing step at the end of the input. Its watermark is written down first
 and its carried tables last, so a step that is repeated after a crash decides exactly as before.
@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.sources.folders import Location
@@ -24,8 +24,8 @@ from flowwarden.streaming.runner import Intake, run_stream
 
 START, END = -(1 << 62), (1 << 63) - 1
 
-# The carried table whose rows come back as `Step.rows`.
-WAITING = "waiting"
+# The carried table whose rows come back among the next `Step.rows`.
+UNFINISHED = "unfinished"
 
 _PROGRESS_FILE = "progress.json"
 
@@ -43,12 +43,13 @@ class Feed:
     copy_key: str | None = None
 
     def shape(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{self.position} AS position", "input_file_name() AS file")
+        origin = f"'{self.table}' AS feed", "input_file_name() AS file"
+        return rows.selectExpr(*self.columns, f"{self.position} AS position", *origin)
 
 
 @dataclass(frozen=True)
 class Step:
-    """The waiting and the new rows, each with its `position`. Every row before `watermark` has arrived."""
+    """The rows that `watermark` has just passed, and those left unfinished before, each with its `position`."""
 
     number: int
     rows: DataFrame
@@ -61,11 +62,6 @@ class Step:
         """Whether the input has ended."""
         return self.watermark == END
 
-    def split(self) -> tuple[DataFrame, DataFrame]:
-        """The rows before the watermark, and those that must wait."""
-        is_ready = F.lit(True) if self.is_last else F.col("position") < self.watermark
-        return self.rows.where(is_ready), self.rows.where(~is_ready)
-
     def restore(self, name: str, initial: DataFrame) -> DataFrame:
         """A table that the previous step carried, or `initial` in the first step."""
         return (self.carried / name).read(initial.schema) if self.carried else initial
@@ -77,15 +73,31 @@ StepHandler = Callable[[Step], dict[str, DataFrame]]
 
 @dataclass(frozen=True)
 class _Progress:
-    """A step's watermark and files, the greatest position so far, and the greatest that a watermark has passed."""
+    """What is written down about a step.
+
+    `newest` is each feed's greatest position so far, and `settled` the greatest that a watermark has passed.
+    `early` names the tables of rows that are set aside, each with its greatest position.
+    """
 
+    newest: dict[str, int]
     watermark: int = START
-    files: list[str] = field(default_factory=list)
-    newest: int = START
     settled: int = START
-
-    def followed_by(self, watermark: int, files: list[str], newest: int) -> "_Progress":
-        return _Progress(watermark, files, newest, max(self.settled, min(watermark - 1, newest)))
+    files: list[str] = field(default_factory=list)
+    early: dict[str, int] = field(default_factory=dict)
+
+    def followed_by(
+        self, number: int, spans: Sequence[Row], oldest_unread: int, lateness_us: int | None
+    ) -> "_Progress":
+        """The next step, which reads the files in `spans`. While more may come, the slowest feed sets the pace."""
+        newest = dict(self.newest)
+        for span in spans:
+            newest[span.feed] = max(newest[span.feed], span.newest)
+        promised = END if lateness_us is None else min(newest.values()) - lateness_us
+        watermark = max(min(oldest_unread, promised), self.settled + 1)
+        reaches = self.early | {f"step={number}": max((span.newest for span in spans), default=START)}
+        early = {part: reach for part, reach in reaches.items() if reach >= watermark}
+        settled = min(watermark - 1, max(newest.values()))
+        return _Progress(newest, watermark, settled, [span.file for span in spans], early)
 
 
 class _Backlog:
@@ -130,7 +142,7 @@ class OrderedStream:
         self._feeds, self._handle = feeds, handle
         self._progress, self._state = folder / "progress", folder / "state"
         self._done = max(self._state.numbers("step"), default=None)
-        self._own_state: Location | None = None
+        self._written: list[Location] = []
         self._backlog = _Backlog(self._spark, data_dir, feeds, self._files_read())
 
     def run(self, intake: Intake, lateness_us: int | None) -> None:
@@ -140,7 +152,7 @@ class OrderedStream:
             for feed in self._feeds
         ]
         stream = reduce(DataFrame.unionByName, streams)
-        no_rows = self._spark.read.schema(stream.drop("file").schema).parquet()
+        no_rows = self._spark.read.schema(stream.drop("feed", "file").schema).parquet()
 
         # Micro-batch N is step 2N, which leaves the odd numbers for closing steps.
         begun = max(self._progress.numbers("step"), default=0)
@@ -151,11 +163,11 @@ class OrderedStream:
         needs_closing = lateness_us is None and self._done is not None and last.watermark != END
         # A stream that was stopped from outside also ends here, but with files unread it must stay open.
         if needs_closing and self._backlog.oldest_unread([]) == END:
-            self._take_step(self._done + 1, no_rows, last.followed_by(END, [], last.newest))
+            self._take_step(self._done + 1, no_rows, last.followed_by(self._done + 1, [], END, None))
 
     def _recorded(self, number: int | None) -> _Progress:
         if number is None:
-            return _Progress()
+            return _Progress({feed.table: START for feed in self._feeds})
         return _Progress(**(self._progress / f"step={number}" / _PROGRESS_FILE).read_json())
 
     def _files_read(self) -> set[str]:
@@ -169,35 +181,47 @@ class OrderedStream:
             return
         last = self._recorded(self._done)
         ends = F.min("position").alias("oldest"), F.max("position").alias("newest")
-        spans = batch.groupBy("file").agg(*ends).collect()
-        files = [span.file for span in spans]
-        newest = max([last.newest, *(span.newest for span in spans)])
-        watermark = min(self._backlog.oldest_unread(files), END if lateness_us is None else newest - lateness_us)
+        spans = batch.groupBy("feed", "file").agg(*ends).collect()
+        oldest_unread = self._backlog.oldest_unread([span.file for span in spans])
 
-        rows = batch.drop("file")
+        rows = batch.drop("feed", "file")
         oldest = min((span.oldest for span in spans), default=END)
         if oldest <= last.settled:
             rows = self._backlog.without_late_copies(rows, oldest, last.settled)
-        self._take_step(number, rows, last.followed_by(watermark, files, newest))
+        self._take_step(number, rows, last.followed_by(number, spans, oldest_unread, lateness_us))
 
-    def _take_step(self, number: int, rows: DataFrame, proposed: _Progress) -> None:
-        record = self._progress / f"step={number}"
-        if not record.exists():
-            with record.publishing() as draft:
+    def _take_step(self, number: int, arrived: DataFrame, proposed: _Progress) -> None:
+        name = f"step={number}"
+        if not (self._progress / name).exists():
+            with (self._progress / name).publishing() as draft:
                 (draft / _PROGRESS_FILE).write_json(asdict(proposed))
-        progress = self._recorded(number)
-
-        previous = None if self._done is None else self._state / f"step={self._done}"
-        if previous:
-            rows = rows.unionByName((previous / WAITING).read(rows.schema))
-        step = Step(number, rows, progress.watermark, progress.newest, previous)
-        carried = {name: table for name, table in self._handle(step).items() if name != WAITING or not step.is_last}
-        state = self._state / f"step={number}"
-        with state.publishing() as draft:
+        last, now = self._recorded(self._done), self._recorded(number)
+
+        position, early = F.col("position"), self._folder / "early"
+        if name in now.early and not (early / name).exists():
+            with self._own(early / name).publishing() as draft:
+                arrived.where(position > now.settled).sortWithinPartitions(position).write.parquet(draft.path)
+        rows, previous = arrived.where(position <= now.settled), None
+        if self._done is not None:
+            previous = self._state / f"step={self._done}"
+            set_aside = self._spark.read.schema(rows.schema).parquet(*((early / part).path for part in last.early))
+            rows = rows.union(set_aside.where(position.between(last.settled + 1, now.settled)))
+            rows = rows.union((previous / UNFINISHED).read(rows.schema))
+
+        carried = self._handle(Step(number, rows, now.watermark, max(now.newest.values()), previous))
+        with self._own(self._state / name).publishing() as draft:
             draft.write_tables(carried)
-
-        # Only state that this very run wrote is released; what an earlier run left stays where it is.
-        if self._own_state:
-            self._own_state.discard()
-        self._done, self._own_state = number, state
-        self._backlog.read.update(progress.files)
+        self._done = number
+        self._backlog.read.update(now.files)
+        self._release_all_but([self._state / name, *(early / part for part in now.early)])
+
+    def _own(self, location: Location) -> Location:
+        self._written.append(location)
+        return location
+
+    def _release_all_but(self, needed: list[Location]) -> None:
+        """Remove state that this very run wrote and no longer needs. What an earlier run left stays where it is."""
+        for location in self._written:
+            if location not in needed:
+                location.discard()
+        self._written = [location for location in self._written if location in needed]

@@ -17,7 +17,7 @@ class Intake:
     keeps looking for new files at that interval, and otherwise it stops once it has read what is there.
 
     `lateness_s` matters to jobs whose results depend on time order. It says that more files will come, and
-    that their rows may be this much older than the newest row so far. Without it the input counts as
+    that their rows may be this much older than their table's newest so far. Without it the input counts as
     complete, and whatever is still open at its end is closed.
     """
 

@@ -6,7 +6,7 @@ that folder as their data folder.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.features import FLOW_METADATA
-from flowwarden.functions.text import is_filled
 from flowwarden.functions.times import instant, micros
 from flowwarden.functions.vectors import named_features
 from flowwarden.models.bundle import CANDIDATE, LIVE, Bundle, ModelChoice, publish_bundle
@@ -22,7 +21,6 @@ from flowwarden.models.scoring import judge_flows
 from flowwarden.operators.blocklist import greatest_id
 from flowwarden.operators.csv_files import file_headers
 from flowwarden.operators.flow_logs import logged_flows
-from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import number_rows
 from flowwarden.operators.posts import admit, post_items, post_outlines, posted_flows, receipts, rejected_items
 from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds
@@ -32,7 +30,7 @@ from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, TABLES
 from flowwarden.sources.sinks import BatchTable, without_stored
 from flowwarden.sources.tables import Data, read_table, stream_table
 from flowwarden.sources.text_files import read_lines, stream_csv_paths
-from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
+from flowwarden.streaming.ordered import UNFINISHED, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream, stop_streams
 
 POSTS, LOGS = "url", "csv"
@@ -130,25 +128,27 @@ def _store_lines(channel: _Channel, lines: DataFrame, headers: DataFrame, batch:
 
 
 def _follow_log_lines(channel: _Channel, data_dir: Data, intake: Intake) -> None:
-    """Stream a table of log lines, in which one log may be spread over many batches.
+    """Stream a table of log lines, in which one log may be spread over many batches, in any order.
 
-    A log's first non-blank line is taken as its header once no unread input holds a lower line number.
-    Lines that arrive ahead of their header wait for it.
+    A first stream runs ahead through the backlog and only notes each log's first line. So no line is
+    scored before its header is known, and none has to be held back.
     """
-    known = BatchTable(channel.folder / "headers", _HEADER_SCHEMA)
+    lines = stream_table(channel.folder.spark, data_dir, "flow_log_lines", intake.files_per_batch)
+    look_ahead = channel.folder / "look_ahead"
+    ahead, passed = (BatchTable(folder / "first_lines", _HEADER_SCHEMA) for folder in (look_ahead, channel.folder))
 
-    def score(step: Step) -> dict[str, DataFrame]:
-        firsts = file_headers(step.rows).select("file_id", "header_no", "field_names")
-        certain = firsts.where(F.col("header_no") <= step.watermark)
-        known.append(certain.join(known.read_before(step.number), "file_id", "left_anti"), step.number)
-        headers = known.read().join(step.rows.select("file_id").distinct(), "file_id", "left_semi")
-        _store_lines(channel, channel.unseen(step.rows, ["file_id", "line_no"], step.number), headers, step.number)
-        if step.is_last:
-            return {}
-        headless = step.rows.join(broadcast_if_small(headers.select("file_id")), "file_id", "left_anti")
-        return {WAITING: headless.where(is_filled(F.col("line")))}
+    def note_first_lines(table: BatchTable, batch_lines: DataFrame, batch: int) -> None:
+        table.append(file_headers(batch_lines).select("file_id", "header_no", "field_names"), batch)
 
-    OrderedStream(channel.folder, data_dir, [Feed("flow_log_lines", "line_no")], score).run(intake, lateness_us=None)
+    def score(batch_lines: DataFrame, batch: int) -> None:
+        note_first_lines(passed, batch_lines, batch)
+        candidates = ahead.read().union(passed.read()).join(passed.read_batch(batch), "file_id", "left_semi")
+        firsts = candidates.groupBy("file_id").agg(F.min(F.struct("header_no", "field_names")).alias("first"))
+        unseen = channel.unseen(batch_lines, ["file_id", "line_no"], batch)
+        _store_lines(channel, unseen, firsts.select("file_id", "first.*"), batch)
+
+    run_stream(lines, look_ahead, replace(intake, poll_s=None), partial(note_first_lines, ahead))
+    run_stream(lines, channel.folder, intake, score)
 
 
 def _follow_log_folder(channel: _Channel, log_folder: str, sensor_name: str | None, intake: Intake) -> None:
@@ -192,19 +192,14 @@ def score_flows(
 
     def follow(name: str) -> None:
         channel = _Channel(folder, name, bundle, thresholds)
-        try:
-            if name == POSTS:
-                _follow_posts(channel, data_dir, intake)
-            elif log_folder:
-                _follow_log_folder(channel, log_folder, sensor_name, intake)
-            else:
-                _follow_log_lines(channel, data_dir, intake)
-        except Exception:
-            # A channel that went on polling would hide this failure for good.
-            stop_streams(folder)
-            raise
-
-    side_by_side(spark, *(partial(follow, name) for name in MODES[mode]))
+        if name == POSTS:
+            _follow_posts(channel, data_dir, intake)
+        elif log_folder:
+            _follow_log_folder(channel, log_folder, sensor_name, intake)
+        else:
+            _follow_log_lines(channel, data_dir, intake)
+
+    side_by_side(spark, *(partial(follow, name) for name in MODES[mode]), cancel=partial(stop_streams, folder))
     return (folder / _EVENTS).read(f"channel string, {_EVENT_SCHEMA}").where(F.col("channel").isin(*MODES[mode]))
 
 
@@ -315,7 +310,7 @@ def stream_overload_shedding(
         in_finished_interval = F.col("position") < step.watermark - step.watermark % drain_us
         offers = receipts(post_outlines(step.rows.where(in_finished_interval)))
         admissions.append(admit(offers, capacity, drain_us), step.number)
-        return {WAITING: step.rows.where(~in_finished_interval)}
+        return {} if step.is_last else {UNFINISHED: step.rows.where(~in_finished_interval)}
 
     posts = Feed("flow_posts", "unix_micros(received_at)", copy_key="post_id")
     OrderedStream(folder, data_dir, [posts], decide).run(intake, intake.lateness_us())

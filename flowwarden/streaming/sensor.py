@@ -14,7 +14,7 @@ from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import FEATURES, TABLES
 from flowwarden.sources.sinks import BatchTable
 from flowwarden.sources.tables import Data
-from flowwarden.streaming.ordered import WAITING, Feed, OrderedStream, Step
+from flowwarden.streaming.ordered import UNFINISHED, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake
 
 _PACKETS = Feed("packets", "unix_micros(ts)", copy_key="packet_id")
@@ -33,8 +33,7 @@ def follow_packets(
     limits = timeouts.in_micros()
 
     def expire(step: Step) -> dict[str, DataFrame]:
-        ready, _ = step.split()
-        flows = build_flows(ready, timeouts)
+        flows = build_flows(step.rows, timeouts)
         if step.is_last:
             emit(flows, step.number)
             return {}
@@ -45,8 +44,8 @@ def follow_packets(
         key = conversation_columns()["key"].alias("key")
         open_since = broadcast_if_small(flows.where(is_open).select(key, F.unix_micros("event_time").alias("since")))
         recent = ip_packets(step.rows).where(F.col("position") > step.watermark - limits.idle_us - limits.span_us)
-        waiting = recent.select("*", key).join(open_since, "key", "left")
-        return {WAITING: waiting.where(f"position >= nvl(since, {step.watermark})").drop("key", "since")}
+        in_open_flows = recent.select("*", key).join(open_since, "key").where("position >= since")
+        return {UNFINISHED: in_open_flows.drop("key", "since")}
 
     OrderedStream(folder, data_dir, [_PACKETS], expire).run(intake, intake.lateness_us())
 

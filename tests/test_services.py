@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import threading
 import time
 from collections import Counter
@@ -45,12 +46,23 @@ def test_flows_expire_while_the_stream_goes_on(spark, tmp_path):
         return dict(result.select("first_packet_id", "packets").collect())
 
     assert flows_after([packet(1, 0), packet(2, 5), packet(3, 100), packet(5, 108)], lateness_s=5) == {1: 2}
-    assert spark.read.parquet(f"{tmp_path}/out/state/step=0/waiting").count() == 2
+    kept = (spark.read.parquet(f"{tmp_path}/out/{table}") for table in ("state/step=0/unfinished", "early/step=0"))
+    assert [[row.packet_id for row in table.collect()] for table in kept] == [[3], [5]]
     late_copy, late_in_time, too_late = packet(2, 5), packet(4, 104), packet(0, 50)
     assert flows_after([late_copy, late_in_time, too_late, packet(6, 200)], lateness_s=5) == {1: 2, 3: 3, 0: 1}
     assert flows_after([]) == {1: 2, 3: 3, 0: 1, 6: 1}
 
 
+def test_a_backlog_in_time_order_is_worked_off_step_by_step(spark, tmp_path):
+    for number in range(3):
+        write_table(tmp_path, "packets", [packet(number, 100 * number)])
+        os.utime(tmp_path / "packets.parquet" / f"part-{number:03}.parquet", (number + 1, number + 1))
+    sensor.stream_packet_flows(spark, tmp_path, output=tmp_path / "out", intake=Intake(files_per_batch=1))
+    emitted = spark.read.parquet(f"{tmp_path}/out/flows").select("first_packet_id", "batch")
+    assert dict(emitted.collect()) == {0: 0, 1: 2, 2: 4}
+    assert [folder.name for folder in tmp_path.glob("out/state/step=*")] == ["step=4"]
+
+
 def test_closing_without_new_input_flushes_once(spark, tmp_path):
     write_table(tmp_path, "packets", [packet(1, 0)])
     runs = [Intake(lateness_s=5), Intake(), Intake()]
