@@ -8,6 +8,7 @@ that folder as their data folder.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from threading import Event
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,7 @@ class _Channel:
     name: str
     bundle: Bundle
     thresholds: Thresholds
+    stopping: Event
 
     @property
     def folder(self) -> Location:
@@ -148,7 +150,8 @@ def _follow_log_lines(channel: _Channel, data_dir: Data, intake: Intake) -> None
         _store_lines(channel, unseen, firsts.select("file_id", "first.*"), batch)
 
     run_stream(lines, look_ahead, replace(intake, poll_s=None), partial(note_first_lines, ahead))
-    run_stream(lines, channel.folder, intake, score)
+    if not channel.stopping.is_set():
+        run_stream(lines, channel.folder, intake, score)
 
 
 def _follow_log_folder(channel: _Channel, log_folder: str, sensor_name: str | None, intake: Intake) -> None:
@@ -189,9 +192,14 @@ def score_flows(
         raise ValueError(f"the mode must be one of {', '.join(MODES)}, not {mode!r}")
     bundle = model.load(spark, data_dir)
     folder = output_folder(spark, output, "score_flows")
+    stopping = Event()
+
+    def stop() -> None:
+        stopping.set()
+        stop_streams(folder)
 
     def follow(name: str) -> None:
-        channel = _Channel(folder, name, bundle, thresholds)
+        channel = _Channel(folder, name, bundle, thresholds, stopping)
         if name == POSTS:
             _follow_posts(channel, data_dir, intake)
         elif log_folder:
@@ -199,7 +207,7 @@ def score_flows(
         else:
             _follow_log_lines(channel, data_dir, intake)
 
-    side_by_side(spark, *(partial(follow, name) for name in MODES[mode]), cancel=partial(stop_streams, folder))
+    side_by_side(spark, *(partial(follow, name) for name in MODES[mode]), cancel=stop)
     return (folder / _EVENTS).read(f"channel string, {_EVENT_SCHEMA}").where(F.col("channel").isin(*MODES[mode]))
 
 
