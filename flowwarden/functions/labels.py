@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowwarden.functions.common import let
 from flowwarden.functions.text import trim
 
 BENIGN = "BENIGN"
@@ -16,12 +17,17 @@ HELD_OUT_LABELS = ("DoS slowloris", "DoS Slowhttptest", "Bot")
 WEB_ATTACK_KINDS = ("Brute Force", "XSS", "SQL Injection")
 
 
-def clean_label(raw: Column) -> Column:
-    """The trimmed label, with every spelling of a web attack unified. Other case differences stay."""
+def _cleaned(raw: Column) -> Column:
     label = trim(raw)
     for kind in WEB_ATTACK_KINDS:
         label = F.regexp_replace(label, f"(?id)Web Attack.*{kind}", f"Web Attack - {kind}")
-    return F.when(raw == BENIGN, raw).otherwise(label)
+    return label
+
+
+def clean_label(raw: Column) -> Column:
+    """The trimmed label, with every spelling of a web attack unified. Other case differences stay."""
+    # `let` keeps the patterns out of the generated code, which next to 34 features would get too long to compile.
+    return F.when(raw == BENIGN, raw).otherwise(let(raw, _cleaned))
 
 
 def binary_class(label: Column) -> Column:

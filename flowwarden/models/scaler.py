@@ -7,9 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.features import FEATURE_COLUMNS, FEATURE_COUNT, FEATURE_NAMES
+from flowwarden.features import FEATURE_COUNT, FEATURE_NAMES
 from flowwarden.functions.common import constant_array
-from flowwarden.functions.vectors import feature_vector
 
 SCALER_FILE = "scaler_params.json"
 
@@ -47,10 +46,14 @@ class Scaler:
         """Standardize a matrix with one row per flow."""
         return (features - self.mean) / self.scale
 
+    def standardized(self, value: Column, place: Column) -> Column:
+        """A value of the feature at the 0-based `place`, standardized."""
+        mean, scale = (constant_array(numbers.tolist(), "double")[place] for numbers in (self.mean, self.scale))
+        return (value - mean) / scale
+
     def scaled_features(self) -> Column:
         """The `features` column, standardized."""
-        entries = enumerate(zip(FEATURE_COLUMNS, self.mean.tolist(), self.scale.tolist()))
-        return feature_vector({name: f"(features[{at}] - {mean}D) / {scale}D" for at, (name, mean, scale) in entries})
+        return F.transform("features", self.standardized).alias("features")
 
 
 @dataclass(frozen=True)
@@ -93,7 +96,6 @@ def fit_scaler(samples: DataFrame) -> tuple[Scaler, int]:
 def drift_from_training(events: DataFrame, scaler: Scaler) -> DataFrame:
     """Per sensor and feature: the share of zeros, and how far `features` lie from what the scaler was fitted on."""
     place, value = F.col("place"), F.col("value")
-    mean, scale = (constant_array(numbers.tolist(), "double")[place] for numbers in (scaler.mean, scaler.scale))
     statistics = (
         events.select("sensor_name", F.posexplode_outer("features").alias("place", "value"))
         .groupBy("sensor_name", "place")
@@ -101,13 +103,13 @@ def drift_from_training(events: DataFrame, scaler: Scaler) -> DataFrame:
             F.count("*").alias("events"),
             (F.count_if(value == 0) / F.count("*")).alias("zero_share"),
             F.avg(value).alias("mean"),
-            F.count_if(F.abs((value - mean) / scale) > OUTLIER_DEVIATIONS).alias("outliers"),
+            F.count_if(F.abs(scaler.standardized(value, place)) > OUTLIER_DEVIATIONS).alias("outliers"),
         )
     )
     return statistics.select(
         "sensor_name",
         constant_array(FEATURE_NAMES, "string")[place].alias("feature"),
         *("events", "zero_share", "mean"),
-        ((F.col("mean") - mean) / scale).alias("mean_shift"),
+        scaler.standardized(F.col("mean"), place).alias("mean_shift"),
         "outliers",
     )
