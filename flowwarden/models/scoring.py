@@ -74,7 +74,7 @@ def classify(samples: DataFrame, bundle: Bundle, threshold: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def judge_flows(flows: DataFrame, bundle: Bundle, thresholds: Thresholds, single_precision: bool) -> DataFrame:
+def assess_flows(flows: DataFrame, bundle: Bundle, thresholds: Thresholds, single_precision: bool) -> DataFrame:
     """Add both scores of `features`, their flags and the verdict.
 
     The live path cuts features to 32-bit floats first (`single_precision`). A flow for which that

@@ -46,7 +46,7 @@ def latest_claims(nonces: DataFrame) -> DataFrame:
     return nonces.groupBy("scope", "nonce_key").agg(longest).select("scope", "nonce_key", "claim.*")
 
 
-def judge_replays(requests: DataFrame, nonces: DataFrame, lifetime_s: float = NONCE_LIFETIME_S) -> DataFrame:
+def decide_replays(requests: DataFrame, nonces: DataFrame, lifetime_s: float = NONCE_LIFETIME_S) -> DataFrame:
     """Judge requests in order of `received_at` and `request_id`, starting from the claims in `nonces`.
 
     Returns `request_id`, `received_at`, `nonce_key` and `is_replay`, with the claim in force afterwards
@@ -92,7 +92,8 @@ def check_requests(requests: DataFrame, settings: Authentication) -> DataFrame:
 
 def nonce_contenders(checked: DataFrame) -> DataFrame:
     """The requests that get as far as claiming their nonce. The signature is only looked at afterwards."""
-    return checked.where("body_status = 'ok' AND header_status = 'fresh'")
+    contenders = checked.where("body_status = 'ok' AND header_status = 'fresh'")
+    return contenders.select("request_id", "received_at", "x_nonce")
 
 
 def with_outcome(checked: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.labels import HELD_OUT_LABELS
 from flowwarden.functions.vectors import cleaned_features, sensor_features_only, spread_features
 from flowwarden.models.bundle import CANDIDATE, ModelChoice, check_bundles
-from flowwarden.models.scoring import classifier_score, classifier_scores_of, classify, forest_score, judge_flows
+from flowwarden.models.scoring import assess_flows, classifier_score, classifier_scores_of, classify, forest_score
 from flowwarden.operators import metrics
 from flowwarden.operators.verdicts import ISO_THRESHOLD, MLP_THRESHOLD, Thresholds
 from flowwarden.sources.folders import Location, Versions, output_folder
@@ -227,7 +227,8 @@ def fused_detection_by_label(
     spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice(), thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Show per label what the forest adds to the classifier, when either one's alarm makes an anomaly."""
-    judged = judge_flows(read_samples(spark, data_dir), model.load(spark, data_dir), thresholds, single_precision=False)
+    bundle = model.load(spark, data_dir)
+    judged = assess_flows(read_samples(spark, data_dir), bundle, thresholds, single_precision=False)
     by_classifier, by_forest = F.col("mlp_anom"), F.col("iso_anom").eqNullSafe(True)
     return judged.groupBy("label").agg(
         F.count("*").alias("flows"),

@@ -9,7 +9,7 @@ from flowwarden.functions.times import instant, micros, utc_date
 from flowwarden.functions.vectors import with_stored_features
 from flowwarden.models.bundle import ModelChoice
 from flowwarden.models.scaler import drift_from_training
-from flowwarden.models.scoring import judge_flows
+from flowwarden.models.scoring import assess_flows
 from flowwarden.operators.events import DEFAULT_PAGE, LARGEST_PAGE, daily_health, incidents, newest_events, top_sources
 from flowwarden.operators.host_graph import anomalous_links, host_groups, spread_from_origins
 from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds, contradictions
@@ -78,7 +78,7 @@ def rescore_stored_events(
     bundle = model.load(spark, data_dir)
     events = on_all_cores(_events(spark, data_dir), "id")
     remembered = with_stored_features(events).withColumn("old", F.struct(*VERDICT_COLUMNS))
-    judged = judge_flows(remembered, bundle, thresholds, single_precision=True)
+    judged = assess_flows(remembered, bundle, thresholds, single_precision=True)
     updated = judged.selectExpr(
         *(
             f"if(mlp_score IS NULL, old.{column}, {column}) AS {column}" if column in VERDICT_COLUMNS else column

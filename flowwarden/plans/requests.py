@@ -41,7 +41,7 @@ def request_signature_check(spark: SparkSession, data_dir: Data, *, secret: str
 
 def _replay_decisions(spark: SparkSession, data_dir: Data, max_age_s: int, lifetime_s: float) -> DataFrame:
     fresh = check_freshness(_requests(spark, data_dir), max_age_s).where("header_status = 'fresh'")
-    return nonces.judge_replays(fresh, _stored_nonces(spark, data_dir), lifetime_s)
+    return nonces.decide_replays(fresh, _stored_nonces(spark, data_dir), lifetime_s)
 
 
 def nonce_replay_check(
@@ -86,7 +86,7 @@ def request_outcome_report(
     statuses = ("body_status", "header_status", "signature_status")
     checked = nonces.check_requests(on_all_cores(_requests(spark, data_dir), "request_id"), authentication)
     checked = materialize(checked.select("request_id", "received_at", "remote_addr", "x_nonce", *statuses))
-    decisions = nonces.judge_replays(
+    decisions = nonces.decide_replays(
         nonces.nonce_contenders(checked), _stored_nonces(spark, data_dir), authentication.nonce_lifetime_s
     )
     report = (

@@ -11,7 +11,7 @@ from flowwarden.operators import nonces
 from flowwarden.operators.blocklist import AUTO_ACTION_SCHEMA, BLOCK, automatic_actions, greatest_id
 from flowwarden.operators.nonces import NONCE_LIFETIME_S, NONCE_SCHEMA, Authentication
 from flowwarden.operators.requests import MAX_AGE_S, as_stored_events, check_freshness, validate_bodies
-from flowwarden.session import cached, local_table, materialize, on_all_cores, side_by_side
+from flowwarden.session import local_table, materialize, on_all_cores, side_by_side
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import TABLES
 from flowwarden.sources.sinks import BatchTable
@@ -89,9 +89,9 @@ def ingest_unsigned_events(
     store = EventStore(folder, action_type if auto_block else None)
 
     def ingest(requests: DataFrame, batch: int) -> None:
-        with cached(validate_bodies(on_all_cores(requests, "request_id"))) as checked:
-            outcome = F.expr("if(body_status = 'ok', 'accepted', body_status)")
-            store.file_requests(checked.withColumn("outcome", outcome), batch)
+        checked = materialize(validate_bodies(on_all_cores(requests, "request_id")))
+        outcome = F.expr("if(body_status = 'ok', 'accepted', body_status)")
+        store.file_requests(checked.withColumn("outcome", outcome), batch)
 
     run_stream(stream_table(spark, data_dir, "event_requests", intake.files_per_batch), folder, intake, ingest)
     events = with_stored_features(store.events.read()).drop("features_json")
@@ -120,10 +120,10 @@ def ingest_signed_events(
 
     def ingest(step: Step) -> dict[str, DataFrame]:
         stored = step.restore(_NONCES, first_nonces)
-        with cached(nonces.check_requests(on_all_cores(step.rows, "request_id"), authentication)) as checked:
-            contenders = nonces.nonce_contenders(checked)
-            decisions = materialize(nonces.judge_replays(contenders, stored, authentication.nonce_lifetime_s))
-            store.file_requests(nonces.with_outcome(checked, decisions), step.number)
+        checked = materialize(nonces.check_requests(on_all_cores(step.rows, "request_id"), authentication))
+        contenders = materialize(nonces.nonce_contenders(checked))
+        decisions = materialize(nonces.decide_replays(contenders, stored, authentication.nonce_lifetime_s))
+        store.file_requests(nonces.with_outcome(checked, decisions), step.number)
         return {_NONCES: _live_claims(stored, decisions, step)}
 
     OrderedStream(folder, data_dir, [Feed("event_requests", _ARRIVAL)], ingest).run(intake, intake.lateness_us())
@@ -151,7 +151,7 @@ def stream_replay_guard(
     def decide(step: Step) -> dict[str, DataFrame]:
         stored = step.restore(_NONCES, local_table(spark, [], NONCE_SCHEMA))
         fresh = check_freshness(step.rows, max_age_s).where("header_status = 'fresh'")
-        decisions.append(nonces.judge_replays(fresh, stored, nonce_lifetime_s), step.number)
+        decisions.append(nonces.decide_replays(fresh, stored, nonce_lifetime_s), step.number)
         return {_NONCES: _live_claims(stored, decisions.read_batch(step.number), step)}
 
     headers = Feed("event_requests", _ARRIVAL, _HEADERS)

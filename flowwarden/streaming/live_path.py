@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.vectors import named_features
 from flowwarden.models.bundle import ModelChoice
-from flowwarden.models.scoring import judge_flows
+from flowwarden.models.scoring import assess_flows
 from flowwarden.operators.blocklist import BLOCK
 from flowwarden.operators.flows import FlowTimeouts
 from flowwarden.operators.sensor import records_of_flows
@@ -39,7 +39,7 @@ def packets_to_blocklist(
     store, blocklist = EventStore(folder, BLOCK), StoredBlocklist(folder)
 
     def emit(flows: DataFrame, step: int) -> None:
-        events = judge_flows(records_of_flows(flows), bundle, thresholds, single_precision=True).withColumns(
+        events = assess_flows(records_of_flows(flows), bundle, thresholds, single_precision=True).withColumns(
             {
                 "id": F.col("record_id"),
                 "created_at": F.col("exported_at"),

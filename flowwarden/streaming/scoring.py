@@ -18,7 +18,7 @@ from flowwarden.features import FLOW_METADATA
 from flowwarden.functions.times import instant, micros
 from flowwarden.functions.vectors import named_features
 from flowwarden.models.bundle import CANDIDATE, LIVE, Bundle, ModelChoice, publish_bundle
-from flowwarden.models.scoring import judge_flows
+from flowwarden.models.scoring import assess_flows
 from flowwarden.operators.blocklist import greatest_id
 from flowwarden.operators.csv_files import file_headers
 from flowwarden.operators.flow_logs import logged_flows
@@ -87,7 +87,7 @@ class _Channel:
 
     def store(self, flows: DataFrame, batch: int, rejected: DataFrame | None = None) -> None:
         """Append the flows as events. Those that cannot be scored join the `rejected` rows in the quarantine."""
-        judged = judge_flows(flows, self.bundle, self.thresholds, single_precision=True).withColumns(
+        judged = assess_flows(flows, self.bundle, self.thresholds, single_precision=True).withColumns(
             {
                 "item_no": F.col("item_no").cast("bigint"),
                 "model_name": F.lit(self.bundle.name),

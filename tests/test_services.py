@@ -161,6 +161,7 @@ def test_scoring_a_folder_of_rotated_logs(spark, made_up_data, tmp_path):
 
     first = events_after("1.csv", "\nSrc IP,Dst Port\nbüro,80\n10.0.0.2\n".encode())
     assert first == {(3, "s", "büro", 80), (4, "s", "10.0.0.2", None)}
+    # The byte that is not UTF-8 is made up for the test.
     assert events_after("2.csv", b"dest_port,src\r\n22,\xff,surplus") == first | {(2, "s", "�", 22)}
 
 
