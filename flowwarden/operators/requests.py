@@ -63,7 +63,7 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
     """Add `body_status` and, meaningful where that is `ok`, the event fields with `features` as an array.
 
     The status is the first that applies of `bad_json`, `extra_field`, `missing_field` and `bad_value`.
-    Store or cache the result before filtering on it, or Spark parses each body again for the filter.
+    Store the result before filtering on it, or Spark parses each body again for the filter.
     """
     members, features, numbers = F.col("members"), F.col("features_json"), F.col("numbers")
     sent = {field: F.col(f"sent_{field}") for field in EVENT_FIELDS}

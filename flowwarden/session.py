@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -63,16 +62,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several outputs are written from them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that has fewer splits than the cluster has cores, ahead of costly parsing.
 

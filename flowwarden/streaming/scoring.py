@@ -25,7 +25,7 @@ from flowwarden.operators.flow_logs import logged_flows
 from flowwarden.operators.ordering import number_rows
 from flowwarden.operators.posts import admit, post_items, post_outlines, posted_flows, receipts, rejected_items
 from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds
-from flowwarden.session import cached, side_by_side
+from flowwarden.session import materialize, side_by_side
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, TABLES
 from flowwarden.sources.sinks import BatchTable, without_stored
@@ -113,12 +113,12 @@ class _Channel:
 
 def _follow_posts(channel: _Channel, data_dir: Data, intake: Intake) -> None:
     def score(posts: DataFrame, batch: int) -> None:
-        with cached(post_items(channel.unseen(posts, ["post_id"], batch))) as items:
-            rejected = rejected_items(items).selectExpr(
-                "post_id AS source_id", "item_no", "sensor_name", "reason", "invalid_body AS content"
-            )
-            flows = posted_flows(items).withColumnsRenamed({"post_id": "source_id", "received_at": "created_at"})
-            channel.store(flows, batch, rejected)
+        items = materialize(post_items(channel.unseen(posts, ["post_id"], batch)))
+        rejected = rejected_items(items).selectExpr(
+            "post_id AS source_id", "item_no", "sensor_name", "reason", "invalid_body AS content"
+        )
+        flows = posted_flows(items).withColumnsRenamed({"post_id": "source_id", "received_at": "created_at"})
+        channel.store(flows, batch, rejected)
 
     posts = stream_table(channel.folder.spark, data_dir, "flow_posts", intake.files_per_batch)
     run_stream(posts, channel.folder, intake, score)
