@@ -79,10 +79,8 @@ class _Channel:
         """Drop input that an earlier batch dealt with. The outputs are the record of that, so no state piles up."""
         if batch == 0:
             return rows
-        scored, refused = (
-            table.read_before(batch).select(["source_id", "item_no"][: len(keys)])
-            for table in (self._events, self._quarantine)
-        )
+        stored_as = ["source_id", "item_no"][: len(keys)]
+        scored, refused = (table.read_before(batch).select(stored_as) for table in (self._events, self._quarantine))
         return without_stored(rows, scored.union(refused).toDF(*keys), keys)
 
     def store(self, flows: DataFrame, batch: int, rejected: DataFrame | None = None) -> None:
