@@ -1,9 +1,12 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from flowwarden.session import materialize
+from flowwarden.session import materialize_with
 
 BROADCAST_SETTING = "spark.flowwarden.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -16,6 +19,34 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     which is the shape that adaptive execution needs in order to split the hot keys of the other side.
     """
     limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    side = materialize(side)
-    size = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(side) if size < limit else side.hint("merge")
+    side, size = materialize_with(side, F.sum(_bytes_of(F.struct("*"), side.schema)))
+    return F.broadcast(side) if (size or 0) < limit else side.hint("merge")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8).cast("long"))
+    if isinstance(kind, (ArrayType, MapType)):
+        return _bytes_of(F.to_json(value), StringType())
+    return 16 + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, (StringType, BinaryType)) else F.lit(8)
+
+
+def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
+    """A number drawn from `spread_by` that, added to a key, deals the key's rows over all shuffle partitions."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, spread_by: str, **totals: tuple[Callable[[Column | str], Column], Column | str]
+) -> DataFrame:
+    """Add aggregates over all rows of the same `key`, without ever bringing those rows together.
+
+    Each total is `name=(aggregate, value)`, with `F.sum`, `F.min` or `F.max`. A key's rows are salted by
+    `spread_by`, and only one subtotal per salt meets in a task. Rows with a null key are left out.
+    `rows` is read twice, so it should be stored or cheap.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    subtotals = salted.groupBy(key, "_salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    of_key = {name: total(name).over(Window.partitionBy(key)) for name, (total, _) in totals.items()}
+    return salted.join(subtotals.withColumns(of_key), [key, "_salt"]).drop("_salt")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions.common import constant_array
-from flowwarden.session import materialize
+from flowwarden.session import materialize_with
 
 Order = Sequence[Column | str]
 Aggregate = Callable[[str], Column]
@@ -21,14 +21,15 @@ Aggregate = Callable[[str], Column]
 _PLACE_MASK = (1 << 33) - 1
 
 
-def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort into slices, adding `_slice` and the 0-based `_place` in it.
+def _in_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int | None, int]:
+    """Sort into slices, adding `_slice` and the 0-based `_place` in it. Returns the last slice and the row count too.
 
     The borders come from a sample, so the result is stored to make every reader see the same slices.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
+    sliced = ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place})
+    return materialize_with(sliced, F.max("_slice"), F.count("*"))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> tuple[DataFrame, int]:
@@ -36,8 +37,8 @@ def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> tuple[Da
 
     With an empty order, the rows are numbered where they are, without a shuffle.
     """
-    sliced = _in_slices(rows, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    sliced, last_slice, count = _in_slices(rows, order)
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if last_slice else {0: count}
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
     row_no = constant_array(offsets, "bigint")[F.col("_slice")] + F.col("_place") + 1
     return sliced.withColumn(name, row_no).drop("_slice", "_place"), offsets[-1]
@@ -51,9 +52,9 @@ def running(rows: DataFrame, keys: Sequence[str], order: Order, **totals: tuple[
     """
     values = {name: value for name, (_, value) in totals.items()}
     key = F.struct(*keys) if keys else F.lit(0)
-    sliced = _in_slices(rows.withColumns({"_key": key, **values}), ["_key", *order])
+    sliced, last_slice, _ = _in_slices(rows.withColumns({"_key": key, **values}), ["_key", *order])
     aggregates = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
-    if sliced.rdd.getNumPartitions() > 1:
+    if last_slice:
         sliced = sliced.unionByName(_opening_balances(sliced, aggregates), allowMissingColumns=True)
     so_far = (
         Window.partitionBy("_slice", "_key")

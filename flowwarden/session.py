@@ -1,14 +1,13 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,13 +38,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach: the session's checkpoint folder, or else one in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_flowwarden"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flowwarden-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -62,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """Like `materialize`, but the stored rows are followed by the values of aggregates taken in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(total.alias(f"total_{n}") for n, total in enumerate(aggregates))))
+    return stored, *(seen.get.get(f"total_{n}") for n in range(len(aggregates)))
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that has fewer splits than the cluster has cores, ahead of costly parsing.
 
@@ -86,6 +92,12 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any], cancel: Calla
                 cancel()
 
 
+def share_with_tasks[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast a value of bounded size with the code of its classes. Tasks call the result to get the value."""
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(pickled.value)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema string."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from flowwarden.functions.signing import SECRET_VARIABLE
 from flowwarden.operators.joins import BROADCAST_SETTING
 from flowwarden.operators.timeouts import HOT_KEY_SETTING
-from flowwarden.session import build_session
+from flowwarden.session import SHARED_FOLDER_SETTING, build_session
 from tests.support import made_up
 
 # Makes a few hundred rows take the paths of a large table: many partitions, many Arrow batches,
@@ -31,8 +31,9 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
