@@ -118,12 +118,12 @@ class _ItemIndex:
         passages = Passages.of(plain_words(items["text"].combine_chunks()).hashed(), space.lsa)
         words = passages.words(np.arange(len(passages.firsts)))
         usable = np.count_nonzero(words, axis=1) >= rules.least_words
-        self.space, self.rules = space, rules
+        self.space, self.rules = space.telling_apart(passages), rules
         self.item_ids = items["item_id"].combine_chunks()
         self.answers = plain_words(items["answer"].combine_chunks()).hashed()
         self.words, self.items = words[usable], passages.owners[usable]
         self.lengths = np.count_nonzero(self.words, axis=1)
-        self.vectors = space.embed(passages)[usable]
+        self.vectors = self.space.embed(passages)[usable]
         # A short item fills only part of a document's passage, which lowers the cosine of even an exact copy.
         self.least_cosines = (rules.cosine * np.sqrt(self.lengths / words.shape[1])).astype(np.float32)
         rarity = np.where(self.words == 0, -1, space.idf[self.words >> np.uint64(64 - space.lsa.hash_bits)])

@@ -5,7 +5,7 @@ sums of a fixed size, so neither the shuffle per task nor the work of the driver
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,9 @@ _PRODUCT_PIECE_BYTES = 6 << 20
 # So many blocks are projected at a time, to stay in the processor's cache.
 _STRIDE = 256
 _SUM_SLICES = 256
+# A dimension that only so many passages share may stand for a single text, and is never damped.
+_OVERLAPPING_PASSAGES = 3
+_MOST_DAMPING = 4
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,7 @@ class Lsa:
     """
 
     step_words: int = 16
-    hash_bits: int = 12
+    hash_bits: int = 11
     rank: int = 128
     oversampling: int = 16
     passes: int = 1
@@ -102,15 +105,17 @@ class LatentSpace:
     singular_values: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
-        """The passages as unit vectors, whose dot products are cosines.
-
-        Each dimension is divided by its singular value, or a passage's language would outweigh its content.
-        """
-        scales = np.maximum(self.singular_values, 0.01 * self.singular_values[0] + 1e-12)
-        vectors = passages.times(self.idf[:, None] * self.components / scales.astype(np.float32))
+        """The passages as unit vectors, whose dot products are cosines."""
+        vectors = passages.times(self.idf[:, None] * self.components)
         vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
         return vectors
 
+    def telling_apart(self, passages: Passages) -> "LatentSpace":
+        """The space with those dimensions damped that many of these passages share, such as their language."""
+        sharing = (self.embed(passages) ** 2).sum(axis=0)
+        usual = max(np.median(sharing), _OVERLAPPING_PASSAGES)
+        return replace(self, components=self.components / np.sqrt(sharing / usual).clip(1, _MOST_DAMPING))
+
 
 def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> LatentSpace:
     """The SVD of the TF-IDF passages of all `text`s, in which each collection weighs the same however large it is.
@@ -126,7 +131,10 @@ def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> Late
         return np.append(signed[0::2] + signed[1::2], np.count_nonzero(passages.blocks[:, 0]))
 
     counts = np.array([_sum_over_passages(texts, lsa, count, (term_count + 1,)) for texts in collections])
-    idf = np.log((counts[:, -1].sum() + 2) / (counts[:, :-1].sum(axis=0) + 1)).clip(0).astype(np.float32)
+    # A handful of passages is not blown up to the weight of a corpus, since each would then dwarf all else.
+    sizes = np.maximum(counts[:, -1], 4 * lsa.rank)
+    # A term is common only if it is so in every collection. So a text does not fade because a corpus repeats it.
+    idf = np.log((sizes[:, None] + 2) / (counts[:, :-1] + 1)).max(axis=0).clip(0).astype(np.float32)
 
     def gram_product(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
         weighted = (idf[:, None] * basis).astype(np.float32)
@@ -136,8 +144,6 @@ def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> Late
 
         return idf[:, None] * _sum_over_passages(texts, lsa, product, basis.shape)
 
-    # A handful of passages is not blown up to the weight of a corpus, since each would then dwarf all else.
-    sizes = np.maximum(counts[:, -1], 4 * lsa.rank)
     sketch = np.random.default_rng(lsa.seed).standard_normal((term_count, lsa.rank + lsa.oversampling))
     for _ in range(lsa.passes):
         basis = np.linalg.qr(sketch).Q
