@@ -32,6 +32,7 @@ BLOCK_BYTES = 4 << 20
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _SKETCHES = f"{_KEY}, n_shingles long, fingerprint binary, buckets array<long>"
+_ATTENDEE = ("node", "label", "n_shingles", "n_private")
 _SETS = "node long, n_shingles long, sketch binary, shingles array<long>"
 
 
@@ -79,15 +80,15 @@ def _rooted(documents: DataFrame, method: MinHash, block_bytes: int) -> DataFram
 
     copies = broadcast_if_small(rows.where("node <> first").select("node"))
     members = _bucket_members(sketches.where("n_shingles > 0").join(copies, "node", "left_anti"))
-    candidates = materialize(members.groupBy("node").agg(F.sum("crowd").alias("company")))
-    wanted = broadcast_if_small(rows.join(candidates, "node").select("node", "key"))
-    sets = texts.join(wanted, "key").mapInArrow(partial(_shingle, method), _SETS)
-    sets = materialize(sets.dropDuplicates(["node"]))
+    candidates = members.groupBy("node").agg(F.sum("crowd").alias("company"))
+    candidates = materialize(candidates.join(rows.drop("first"), "node"))
+    sets = texts.join(broadcast_if_small(candidates.select("key", "node")), "key")
+    sets = materialize(sets.mapInArrow(partial(_shingle, method), _SETS).dropDuplicates(["node"]))
 
     compare = partial(_compare, sets=sets, method=method, block_bytes=block_bytes)
-    hubs = materialize(_hubs(members, candidates))
-    at_hubs = materialize(compare(_hub_meetings(hubs)))
-    labelled = members.join(_labels(hubs, at_hubs), "node")
+    followers = materialize(_with_hubs(members, candidates))
+    at_hubs = materialize(compare(_hub_meetings(followers)))
+    labelled = members.drop("crowd").join(_with_labels(followers, at_hubs), "node")
     links = at_hubs.union(compare(_remaining_meetings(labelled, sets, method)))
     roots = component_roots(links.union(rows.select("node", "first")))
     return materialize(rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("first"))
@@ -122,78 +123,76 @@ def _shingle(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
-def _per_bucket(members: DataFrame, having: str, **aggregates: Column) -> DataFrame:
-    """The members of the buckets whose aggregates meet a condition, with those aggregates."""
-    buckets = members.groupBy("bucket").agg(*(value.alias(name) for name, value in aggregates.items()))
-    return members.join(broadcast_if_small(buckets.where(having)), "bucket")
+def _per_bucket(members: DataFrame, **totals: tuple) -> DataFrame:
+    return with_group_totals(members, "bucket", "node", **totals)
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
+    """The nodes of each bucket that holds more than one, with the size of that `crowd`."""
     banded = sketches.select("node", F.explode("buckets").alias("bucket"))
-    return materialize(_per_bucket(banded, "crowd > 1", crowd=F.count("*")))
+    return materialize(_per_bucket(banded, crowd=(F.sum, F.lit(1))).where("crowd > 1"))
 
 
-def _hubs(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each node's `hub`. The original of many edited copies lies in the fullest buckets, so it has most company."""
-    ranked = _per_bucket(members.join(candidates, "node"), "true", best=F.max(F.struct("company", "node")))
-    return ranked.groupBy("node").agg(F.max("best")["node"].alias("hub"))
+def _with_hubs(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate's `hub`. The original of many edited copies lies in the fullest buckets: it has most company."""
+    ranked = _per_bucket(members.join(candidates, "node"), best=(F.max, F.struct("company", "node", "n_shingles")))
+    return ranked.groupBy("company", "node", "n_shingles").agg(F.max("best").alias("hub"))
 
 
-def _hub_meetings(hubs: DataFrame) -> DataFrame:
-    attendees = hubs.where("node <> hub").selectExpr("hub AS meeting", "explode(array(node, hub)) AS node").distinct()
-    return attendees.selectExpr("*", "node AS label", "node = meeting AS is_probe", "0L AS n_private")
+def _hub_meetings(followers: DataFrame) -> DataFrame:
+    """A meeting of each hub, as its only probe, with those who follow it."""
+    pair = "inline(array(hub, struct(company, node, n_shingles)))"
+    attendees = followers.where("node <> hub.node").selectExpr("hub.node AS meeting", pair).distinct()
+    return attendees.selectExpr("*", "node AS label", "0L AS n_private", "node = meeting AS is_probe")
 
 
-def _labels(hubs: DataFrame, links: DataFrame) -> DataFrame:
+def _with_labels(followers: DataFrame, links: DataFrame) -> DataFrame:
     """A `label` that only connected nodes share: a node's hub if they proved similar, and else the node itself."""
-    pairs = hubs.selectExpr("*", "least(node, hub) AS a", "greatest(node, hub) AS b")
-    linked = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "true AS is_linked")
-    return pairs.join(linked, ["a", "b"], "left").selectExpr("node", "if(is_linked, hub, node) AS label")
+    linked = followers.join(links.selectExpr("b AS node", "a AS label"), "node", "left")
+    return linked.withColumn("label", F.coalesce("label", "node")).drop("hub")
 
 
 def _remaining_meetings(labelled: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     """Meetings that cover all pairs that share a bucket, differ in label, and might be similar.
 
-    A bucket goes to the meeting of its leading label, so the many buckets of one group of copies meet just once.
-    Those who bear that label need not be compared with each other.
+    A bucket goes to the meeting of its most typical member's label, so the many buckets of one group of copies
+    meet just once. Those who bear that label need not be compared with each other.
     """
-    labels = {"least": F.min("label"), "greatest": F.max("label")}
-    unsettled = materialize(_per_bucket(labelled, "least < greatest", **labels).select("bucket", "node", "label"))
-    nodes = with_group_totals(unsettled.select("node", "label").distinct(), "label", "node", peers=(F.sum, F.lit(1)))
-    sized = materialize(unsettled.join(_with_private_shingles(materialize(nodes.drop("label")), sets), "node"))
+    label_range = {"least": (F.min, "label"), "greatest": (F.max, "label")}
+    unsettled = _per_bucket(labelled, **label_range, smallest=(F.min, "n_shingles")).where("least < greatest")
+    unsettled = materialize(unsettled.drop(*label_range))
+    private = _private_shingles(sets.join(broadcast_if_small(unsettled.select("node").distinct()), "node"))
 
     shared = F.col("n_shingles") - F.col("n_private")
     in_reach = 100 * shared >= method.percent * (F.col("n_private") + F.greatest("smallest", shared))
-    contenders = _per_bucket(sized, "true", smallest=F.min("n_shingles")).where(in_reach)
-    contested = _per_bucket(contenders, "least < greatest", **labels, leader=F.max(F.struct("peers", "label")))
-    attendees = contested.selectExpr("leader.label AS meeting", "node", "label", "n_private").distinct()
+    contenders = materialize(unsettled.join(private, "node", "left").fillna(0, "n_private").where(in_reach))
+    contested = _per_bucket(contenders, **label_range, leader=(F.max, F.struct("company", "label")))
+    attendees = contested.where("least < greatest").selectExpr("leader.label AS meeting", *_ATTENDEE).distinct()
     return attendees.withColumn("is_probe", F.col("label") != F.col("meeting"))
 
 
-def _with_private_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add n_shingles, and `n_private`: how many of them occur in none of the other nodes."""
-    own = sets.join(broadcast_if_small(nodes.select("node")), "node")
-    shingles = own.select("node", F.explode("shingles").alias("shingle"))
+def _private_shingles(sets: DataFrame) -> DataFrame:
+    """`n_private` per node: how many of its shingles occur in none of the other sets."""
+    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
     owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-    private = owners.where("node = last").groupBy("node").agg(F.count("*").alias("n_private"))
-    return nodes.join(sets.select("node", "n_shingles"), "node").join(private, "node", "left").fillna(0, "n_private")
+    return owners.where("node = last").groupBy("node").agg(F.count("*").alias("n_private"))
 
 
 def _compare(attendees: DataFrame, sets: DataFrame, method: MinHash, block_bytes: int) -> DataFrame:
-    """Confirmed links between the probes of each meeting and all its other attendees.
+    """Confirmed links from the probes (a) of each meeting to its other attendees (b).
 
     Probes are dealt into blocks 0, 1, ... and the others into blocks -1, -2, ... A tile is a block of probes
     with itself or with a lower block.
     """
-    attendees = materialize(attendees.join(sets.select("node", "n_shingles"), "node"))
     room = 8 * F.col("n_shingles") + 1024
-
-    def blocks(of: Column) -> Column:
-        return F.ceil(F.sum(F.when(of, room).otherwise(0)) / block_bytes)
-
-    is_probe = F.col("is_probe")
-    counts = attendees.groupBy("meeting").agg(blocks(is_probe).alias("high"), blocks(~is_probe).alias("low"))
-    dealt = attendees.join(broadcast_if_small(counts), "meeting").drop("n_shingles")
+    sides = {"probe_bytes": (F.sum, room * F.col("is_probe").cast("int")), "all_bytes": (F.sum, room)}
+    # Few probes are cheap to repeat, so their targets are spread in smaller blocks.
+    target_block = f"least(greatest(probe_bytes, {block_bytes // 16}), {block_bytes})"
+    dealt = with_group_totals(materialize(attendees), "meeting", "node", **sides).selectExpr(
+        *("meeting", "node", "label", "n_private", "is_probe"),
+        f"ceil(probe_bytes / {block_bytes}) AS high",
+        f"ceil((all_bytes - probe_bytes) / {target_block}) AS low",
+    )
     dealt = dealt.withColumn("own", F.expr("if(is_probe, pmod(xxhash64(node), high), -1 - pmod(xxhash64(node), low))"))
     tiles = sets.join(broadcast_if_small(dealt), "node")
     tiles = tiles.withColumn("other", F.expr("explode(sequence(if(is_probe, -low, 0), high - 1))")).selectExpr(
