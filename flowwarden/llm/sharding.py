@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowwarden.llm.tables import read_corpus, with_columns_of
+from flowwarden.llm.tables import read_corpus, unused_name, with_columns_of
 from flowwarden.operators.joins import salt
 from flowwarden.operators.ordering import running
 from flowwarden.session import materialize, materialize_with
@@ -82,7 +82,9 @@ def assign_shards(documents: DataFrame, sharding: Sharding = Sharding(), group:
     slots = materialize(running(entries, ["shard"], order, filled=(F.sum, F.col("rows"))))
 
     slot = slots["filled"] - F.row_number().over(Window.partitionBy(slots["entry"]).orderBy(slots["entry"]))
-    joined = documents.join(slots, entry == slots["entry"])
+    # As a column, the key is worked out before the shuffle, and a text that the caller drops is never moved.
+    key = unused_name(documents)
+    joined = documents.withColumn(key, entry).join(slots, F.col(key) == slots["entry"])
     return with_columns_of(joined, documents, size=slots["entry.size"], shard=slots["shard"], slot=slot)
 
 

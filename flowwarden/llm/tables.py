@@ -32,6 +32,11 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents.join(keys, document_key(documents) == keys["key"], "left_anti")
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A column name that `rows` does not have."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def with_columns_of(joined: DataFrame, rows: DataFrame, **added: Column) -> DataFrame:
     """Of a join, the columns of its side `rows` and the `added` ones, which replace columns of the same name."""
     own = [rows[f"`{name.replace('`', '``')}`"] for name in rows.columns if name.lower() not in added]
