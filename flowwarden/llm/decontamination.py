@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.latent import LatentSpace, Lsa, Passages, fit_latent_space
 from flowwarden.llm.tables import document_key, read_corpus, without_documents
-from flowwarden.llm.words import Words, in_pieces, plain_words
+from flowwarden.llm.words import in_pieces, plain_words
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import running
 from flowwarden.session import local_table, materialize_with, share_with_tasks
@@ -63,7 +63,7 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
     size = F.octet_length(F.concat_ws(" ", "text", "answer")).cast("long") + 64
     items = running(items.where("text <> ''"), [], items.columns, reached=(F.sum, size))
-    items, last = materialize_with(items.withColumn("block", F.expr(f"reached DIV {rules.block_bytes}")), F.max("block"))
+    items, last = materialize_with(items.selectExpr("*", f"reached DIV {rules.block_bytes} AS block"), F.max("block"))
     if last is None:
         return local_table(spark, [], _LEAKS)
 
@@ -138,7 +138,8 @@ class _ItemIndex:
             matches &= as_bits(self.words[sought] != 0)[:, None]
             common, rare = common_subsequence_lengths(matches), self.rare_words[sought]
             share = common / self.lengths[sought]
-            has_rare_words = 2 * np.bitwise_count(np.bitwise_or.reduce(matches, axis=1) & rare) >= np.bitwise_count(rare)
+            nearby = np.bitwise_or.reduce(matches, axis=1)
+            has_rare_words = 2 * np.bitwise_count(nearby & rare) >= np.bitwise_count(rare)
             for hit in np.flatnonzero((common >= self.rules.least_words) & (share >= self.rules.paraphrase_share)):
                 pair = document, item = passages.owners[passage[hit]], self.items[sought[hit]]
                 answer = self.answers.of(item).tobytes()

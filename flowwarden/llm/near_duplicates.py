@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.llm.components import component_roots
@@ -60,13 +60,14 @@ def drop_near_duplicates(
     rows = _rooted(documents, method, block_bytes).where("n_shingles > 0")
     rank = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key", "node")
     losers = with_group_totals(rows, "root", "node", first=(F.min, rank)).where("node <> first.node")
-    losers, repeats = materialize_with(losers.selectExpr("key", "key = first.key AS is_repeat"), F.count_if("is_repeat"))
+    losers = losers.selectExpr("key", "key = first.key AS is_repeat")
+    losers, repeats = materialize_with(losers, F.count_if("is_repeat"))
     single = without_documents(documents, losers)
     if not repeats:
         return single
     keys = broadcast_if_small(losers.where("is_repeat").select("key").distinct())
-    repeated = documents.join(keys, document_key(documents) == keys["key"])
-    return single.union(repeated.groupBy(keys["key"]).agg(F.first(F.struct(documents["*"])).alias("row")).select("row.*"))
+    repeated = documents.join(keys, document_key(documents) == keys["key"]).groupBy(keys["key"])
+    return single.union(repeated.agg(F.first(F.struct(documents["*"])).alias("row")).select("row.*"))
 
 
 def _rooted(documents: DataFrame, method: MinHash, block_bytes: int) -> DataFrame:

@@ -117,7 +117,8 @@ def test_the_sample_keeps_to_both_bounds_and_is_repeatable(spark):
 def test_odd_rows_and_empty_tables(spark, train, score_without_labels):
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, "long " * 400_000), (5, "?!")]
     documents = with_clashing_columns(documents_of(spark, rows))
-    labels = labels_of(spark, [(1, 1, 1), (2, 0, 0), (3, 1, 1), (3, 1, 1), (3, 0, 0), (4, None), (None, 1, 1), (9, 1, 1)])
+    given = [(1, 1), (2, 0), (3, 1), (3, 1), (3, 0), (4, None), (None, 1), (9, 1)]
+    labels = labels_of(spark, [(doc_id, label, label) for doc_id, label in given])
     model = train(documents, with_clashing_columns(labels))
     report = score_report(documents, model, in_fold(2, 0), 0.5).collect()
     assert tuples([row.doc_id] for row in report) == tuples(row[:1] for row in rows)

@@ -97,7 +97,8 @@ def test_odd_rows(spark):
         (6, "http://a.example/6", bare_page("a", lines), "\n".join(lines)),
     ]
     found = extract_main_text(with_clashing_columns(pages_of(spark, [row[:3] for row in rows])))
-    assert tuples(found.drop("shared_lines")) == tuples((page_id, url, text, len(text)) for page_id, url, _, text in rows)
+    expected = [(page_id, url, text, len(text)) for page_id, url, _, text in rows]
+    assert tuples(found.drop("shared_lines")) == tuples(expected)
 
 
 def test_an_empty_table(spark):

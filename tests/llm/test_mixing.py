@@ -64,7 +64,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, as_if_large)
 @pytest.mark.parametrize("mix", [Mix(budget=0.3, max_epochs=1.5), Mix(budget=50)])
 def test_given_weights_and_budgets(spark, mix):
     given = [("hot", 0.2), ("Zed", 1.0), ("Zed", 2.0), (None, 1.0), ("b", None), ("", -1.0), ("absent", 9.0)]
-    plan = plan_mixture(documents_of(spark, skewed_rows()), local_table(spark, given, "source string, weight double"), mix)
+    weights = local_table(spark, given, "source string, weight double")
+    plan = plan_mixture(documents_of(spark, skewed_rows()), weights, mix)
     assert_plan(plan, skewed_rows(), {"hot": 0.2, "Zed": 3.0, None: 1.0}, mix)
 
 

@@ -42,7 +42,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
 
 def test_the_sample_corpus(spark, sample_data):
     found = near_duplicate_documents(spark, sample_data)
-    assert found.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
     assert sorted(map(tuple, found.collect())) == stated_rows(sample_data, NEAR_DUPLICATE_DOCUMENTS_SQL)
 
 

@@ -43,7 +43,8 @@ def test_crossing_tokens_follow_the_rule(spark, as_if_large, vocabulary, other_t
 
 
 def test_fields_are_encoded_as_one_text(spark, vocabulary):
-    records = local_table(spark, [(1, "Hello", None, "world again")], "doc_id long, title string, lead string, body string")
+    schema = "doc_id long, title string, lead string, body string"
+    records = local_table(spark, [(1, "Hello", None, "world again")], schema)
     text, sections = joined_fields("title", "lead", "body", separator=" ")
     (row,) = count_tokens(records.withColumn("text", text), vocabulary, sections).collect()
     assert (row.n_tokens, row.crossing_tokens) == (3, 1)
