@@ -13,9 +13,6 @@ from flowwarden.operators.splits import draw
 from flowwarden.session import arrow_schema
 from flowwarden.sources.schemas import FOREST_NODE
 
-# A forest is sent to every task, so its size is bounded.
-MAX_NODES = 1_000_000
-
 
 def average_path_length(rows: int) -> float:
     """How many more cuts it would take, on average, to isolate one of `rows` rows."""
@@ -41,17 +38,18 @@ class Forest:
         """Lay out stored nodes breadth first."""
         by_id = {(node["tree"], node["node"]): node for node in nodes}
         roots = [node for node in nodes if node["node"] == 0]
-        queue, table = [(root, 0) for root in roots], []
-        for index, (node, depth) in enumerate(queue):
-            if index >= MAX_NODES:
-                raise ValueError(f"the forest has a cycle, or more than {MAX_NODES} nodes")
+        queue, table = [(root, ()) for root in roots], []
+        for index, (node, above) in enumerate(queue):
+            if node["node"] in above:
+                raise ValueError(f"tree {node['tree']} of the forest has a cycle")
             if node["feature"] is None:
-                table.append((0, np.inf, index, depth + average_path_length(node["samples"] or 0)))
+                table.append((0, np.inf, index, len(above) + average_path_length(node["samples"] or 0)))
             else:
                 table.append((node["feature"] - 1, node["threshold"], len(queue), 0.0))
-                queue += [(by_id[node["tree"], node[child]], depth + 1) for child in ("left_node", "right_node")]
+                children = (by_id[node["tree"], node[side]] for side in ("left_node", "right_node"))
+                queue += [(child, (*above, node["node"])) for child in children]
         expected = sum(average_path_length(root["samples"] or 0) for root in roots)
-        return cls(*map(np.array, zip(*table)), len(roots), queue[-1][1], expected)
+        return cls(*map(np.array, zip(*table)), len(roots), len(queue[-1][1]), expected)
 
     def score(self, inputs: np.ndarray) -> np.ndarray:
         """From -0.5 (isolated at once) to 0.5 for each scaled row. All rows descend all trees together."""
@@ -86,8 +84,8 @@ def fit_forest(scaled: DataFrame, rows: int, trees: int, rows_per_tree: int, see
     One scan draws a pool about as large as all trees need together. Each tree then draws its own rows
     from the pool, which gives every sample the same chance.
     """
-    if trees < 1 or rows_per_tree < 2 or 2 * trees * rows_per_tree > MAX_NODES:
-        raise ValueError(f"a forest needs a tree, two rows per tree, and at most {MAX_NODES} nodes")
+    if trees < 1 or rows_per_tree < 2:
+        raise ValueError("a forest needs a tree, and two rows per tree")
     lot = draw(seed, "forest")
     in_pool = lot.cast("double") / 2.0**64 + 0.5 <= (trees + 10) * rows_per_tree / rows
     pool, pool_size = number_rows(scaled.where(in_pool).select("sample_id", "features"), [lot])

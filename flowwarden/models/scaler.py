@@ -15,6 +15,9 @@ SCALER_FILE = "scaler_params.json"
 # Values this many deviations from the training mean count as outliers.
 OUTLIER_DEVIATIONS = 3
 
+# Squares of values beyond this would overflow, so such a feature is measured in a larger unit.
+_LARGEST_PLAIN_VALUE, _LARGE_UNIT = 2.0**400, 2.0**600
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -62,7 +65,7 @@ class GroupMoments:
 
     rows: np.ndarray
     mean: np.ndarray
-    variance: np.ndarray
+    deviation: np.ndarray
     least: np.ndarray
     greatest: np.ndarray
 
@@ -70,10 +73,12 @@ class GroupMoments:
     def measure(cls, samples: DataFrame, group: Column, groups: int) -> "GroupMoments":
         """Aggregate `features` in one pass. `group` numbers the groups from 0 to `groups - 1`."""
         values = samples.select(group.alias("group"), F.posexplode_outer("features").alias("place", "value"))
-        found = values.groupBy("group", "place").agg(*(of("value") for of in (F.count, F.avg, F.var_pop, F.min, F.max)))
+        moments = [of(F.col("value") / unit) * unit for unit in (1.0, _LARGE_UNIT) for of in (F.avg, F.stddev_pop)]
+        found = values.groupBy("group", "place").agg(F.count("value"), F.min("value"), F.max("value"), *moments)
         table = np.zeros((5, groups, FEATURE_COUNT))
-        for group_no, place, *statistics in found.collect():
-            table[:, group_no, place] = statistics
+        for group_no, place, rows, least, greatest, *both in found.collect():
+            mean, deviation = both[:2] if max(-least, greatest) <= _LARGEST_PLAIN_VALUE else both[2:]
+            table[:, group_no, place] = rows, mean, deviation, least, greatest
         return cls(*table)
 
     def scaler(self, without: int | None = None) -> tuple[Scaler, int]:
@@ -83,9 +88,9 @@ class GroupMoments:
             return Scaler(np.zeros(FEATURE_COUNT), np.ones(FEATURE_COUNT)), 0
         weights = self.rows[used] / self.rows[used].sum(axis=0)
         mean = (weights * self.mean[used]).sum(axis=0)
-        variance = (weights * (self.variance[used] + (self.mean[used] - mean) ** 2)).sum(axis=0)
+        deviation = np.hypot.reduce(np.sqrt(weights) * np.hypot(self.deviation[used], self.mean[used] - mean))
         is_constant = self.least[used].min(axis=0) == self.greatest[used].max(axis=0)
-        return Scaler.of(mean, np.where(is_constant, 1.0, np.sqrt(variance))), int(self.rows[used, 0].sum())
+        return Scaler.of(mean, np.where(is_constant, 1.0, deviation)), int(self.rows[used, 0].sum())
 
 
 def fit_scaler(samples: DataFrame) -> tuple[Scaler, int]:

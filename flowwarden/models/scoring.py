@@ -1,11 +1,11 @@
 """Scoring flows with a bundle. Matrix products run in NumPy on Arrow batches, and nothing is shuffled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_COUNT
@@ -14,6 +14,7 @@ from flowwarden.models.forest import Forest
 from flowwarden.models.network import predict
 from flowwarden.models.scaler import Scaler
 from flowwarden.operators.verdicts import Thresholds, with_verdict
+from flowwarden.session import share_with_tasks
 
 SCORE_DECIMALS = 6
 
@@ -27,20 +28,28 @@ _LARGEST_INPUT = 1e290
 Model = tuple[Scaler, Callable[[np.ndarray], np.ndarray]]
 
 
+def _score_batch(vectors: pa.Array, models: Sequence[Model]) -> pa.Array:
+    matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURE_COUNT)
+    results = np.empty((len(matrix), len(models)))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for start in range(0, len(matrix), _CHUNK_ROWS):
+            chunk = slice(start, start + _CHUNK_ROWS)
+            for place, (scaler, model) in enumerate(models):
+                results[chunk, place] = model(scaler.transform(matrix[chunk]).clip(-_LARGEST_INPUT, _LARGEST_INPUT))
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(models)
+    unscorable = pa.array(~np.isfinite(matrix).all(axis=1))
+    return pa.ListArray.from_arrays(offsets, results.round(SCORE_DECIMALS).ravel(), mask=unscorable)
+
+
 def _scores(features: Column, models: Sequence[Model]) -> Column:
-    """An array with each model's rounded score; null for a flow with a feature that is not finite."""
-
-    def score(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURE_COUNT)
-        results = np.empty((len(matrix), len(models)))
-        with np.errstate(over="ignore", invalid="ignore"):
-            for start in range(0, len(matrix), _CHUNK_ROWS):
-                chunk = slice(start, start + _CHUNK_ROWS)
-                for place, (scaler, model) in enumerate(models):
-                    results[chunk, place] = model(scaler.transform(matrix[chunk]).clip(-_LARGEST_INPUT, _LARGEST_INPUT))
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(models)
-        unscorable = pa.array(~np.isfinite(matrix).all(axis=1))
-        return pa.ListArray.from_arrays(offsets, results.round(SCORE_DECIMALS).ravel(), mask=unscorable)
+    """An array with each model's rounded score; null for a flow with a feature that is not finite.
+
+    The models are broadcast. They came from one row of a bundle each, and do not grow with the flows.
+    """
+    shared = share_with_tasks(SparkSession.active(), models)
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(partial(_score_batch, models=shared()), batches)
 
     return F.arrow_udf(score, "array<double>")(features)
 

@@ -1,6 +1,9 @@
 """Jobs that score labelled flows with a stored bundle and measure how well it detects attacks."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.labels import HELD_OUT_LABELS
@@ -15,9 +18,6 @@ from flowwarden.sources.tables import Data, read_labeled_flows, read_samples, re
 METRICS_FILE = "metrics.json"
 HISTOGRAM_BINS = 100
 
-# The metrics document lists this many labels at most. The `per_label` table beside it always has all.
-MAX_DOCUMENT_LABELS = 10_000
-
 
 def model_bundle_check(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check every stored bundle against the feature list, so that a faulty export fails before it scores."""
@@ -67,18 +67,18 @@ def write_evaluation(scored: DataFrame, target: Location, threshold: float) -> N
     target.write_tables(tables)
 
     overall, per_label = ((target / name).read(tables[name].schema) for name in ("overall", "per_label"))
-    found, labels = overall.first(), per_label.take(MAX_DOCUMENT_LABELS + 1)
-    by_label = {row.label: {name: row[name] for name in per_label.columns[1:]} for row in sorted(labels)}
-    document = {
-        "overall": {
-            "TPR": found.tpr,
-            "FPR": found.fpr,
-            "ROC_AUC": found.roc_auc,
-            "confusion_matrix": {cell: found[cell] for cell in ("tn", "fp", "fn", "tp")},
-        },
-        "per_label": by_label if len(labels) <= MAX_DOCUMENT_LABELS else "see the per_label table",
-    }
-    (target / METRICS_FILE).write_json(document)
+    (target / METRICS_FILE).write_text(_metrics_document(overall.first(), per_label.orderBy("label").toLocalIterator()))
+
+
+def _metrics_document(overall: Row, labels: Iterator[Row]) -> Iterator[str]:
+    """The JSON text in pieces, one per label, so that the number of labels needs no limit."""
+    cells = {cell: overall[cell] for cell in ("tn", "fp", "fn", "tp")}
+    summary = {"TPR": overall.tpr, "FPR": overall.fpr, "ROC_AUC": overall.roc_auc, "confusion_matrix": cells}
+    yield f'{{\n  "overall": {json.dumps(summary)},\n  "per_label": {{'
+    for place, figures in enumerate(map(Row.asDict, labels)):
+        label = json.dumps(figures.pop("label"), ensure_ascii=False)
+        yield f"{',' if place else ''}\n    {label}: {json.dumps(figures)}"
+    yield "\n  }\n}\n"
 
 
 def evaluate_classifier(

@@ -6,10 +6,11 @@ renamed when complete, which needs the same atomic rename as Spark's own streami
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,13 +73,23 @@ class Location:
 
     def write_json(self, document: Any) -> None:
         """Create a small JSON document here."""
+        self.write_text([json.dumps(document, indent=2, ensure_ascii=False)])
+
+    def write_text(self, pieces: Iterable[str]) -> None:
+        """Create a text file here, of any length, without holding it in memory."""
         system, path = self._hadoop()
         stream = system.create(path, False)
         try:
-            stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+            for some in batched(pieces, 1000):
+                stream.write("".join(some).encode())
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Create this folder unless it exists, so that a reader finds an empty table instead of none."""
+        system, path = self._hadoop()
+        system.mkdirs(path)
+
     @contextmanager
     def publishing(self) -> Iterator["Location"]:
         """Yield a hidden location to write to, which becomes this one if the block ends without an error."""

@@ -10,6 +10,7 @@ import pytest
 
 from flowwarden.features import FEATURE_COLUMNS
 from flowwarden.models.bundle import CHECKS, ModelChoice
+from flowwarden.models.forest import Forest
 from flowwarden.operators import metrics
 from flowwarden.plans import evaluation
 from flowwarden.session import local_table
@@ -262,3 +263,18 @@ def test_fused_detection(spark, data):
     )
     expected = [row | {"fused_rate": 1 - row["neither"] / row["flows"]} for row in counts]
     assert_rows(evaluation.fused_detection_by_label(spark, data), expected)
+
+
+def test_the_metrics_document_lists_every_label(spark, made_up_data, tmp_path):
+    labels = [f'attack "{number}"' for number in range(10_001)]
+    write_table(tmp_path, "labeled_flows", [{"sample_id": n, "label": label} for n, label in enumerate(labels)])
+    model = ModelChoice(models=f"{made_up_data}/model_bundles.parquet")
+    evaluation.evaluate_classifier(spark, tmp_path, output=tmp_path / "out", model=model)
+    document = json.loads((tmp_path / "out" / "version=1" / evaluation.METRICS_FILE).read_text())
+    assert list(document["per_label"]) == sorted(labels)
+
+
+def test_a_forest_with_a_cycle_is_refused():
+    node = {"tree": 0, "node": 0, "feature": 1, "threshold": 0.0, "left_node": 0, "right_node": 0, "samples": 9}
+    with pytest.raises(ValueError, match="cycle"):
+        Forest.from_nodes([node])
