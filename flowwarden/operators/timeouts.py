@@ -12,8 +12,7 @@ walked by one task, and takes two steps:
    the same stretch of every span-long cycle. A period that opens at some phase is due at that phase of the
    next cycle. So the next border is in the same partition, or else it is the first row of a stretch. Each
    task can therefore mark, alone, every row that could be a border. The rows between two marks are a piece.
-2. `link_pieces` walks one row per piece to find which marks are real borders. A stretch has at most one
-   mark per earlier cycle and one per Arrow batch, so the denser the traffic, the more it shrinks.
+2. `link_pieces` takes one row per piece, and finds which marks are real borders, block by block of time.
 
 Rows need the columns `key` (a struct), `at_us` and `row_id`, and are ordered by the last two. Rows with the
 same `row_id` are copies, and count once.
@@ -28,12 +27,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.session import materialize
-
-Batches = Iterator[pa.RecordBatch]
+from flowwarden.operators.period_chains import Batches, link_pieces
+from flowwarden.session import materialize, materialize_with
 
 NEVER = (1 << 63) - 1
 
@@ -156,8 +153,8 @@ def _frequent(rows: DataFrame, column: str) -> DataFrame:
 def split_off_hot_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, for `map_periods`, and those of hot keys if there are any, for `map_pieces`."""
     hashed = rows.withColumn("key_hash", F.xxhash64("key"))
-    hot_keys = materialize(_frequent(hashed, "key_hash"))
-    if hot_keys.isEmpty():
+    hot_keys, count = materialize_with(_frequent(hashed, "key_hash"), F.count("*"))
+    if not count:
         return hashed, None
     hot_keys = broadcast_if_small(hot_keys)
     ordinary, hot = (hashed.join(hot_keys, "key_hash", kind) for kind in ("left_anti", "left_semi"))
@@ -182,31 +179,9 @@ def map_pieces(rows: DataFrame, timeouts: Timeouts, describe: Describe, schema:
     return ordered.mapInArrow(lambda batches: map(describe, _pieces(batches, timeouts)), schema)
 
 
-def pieces_in_order() -> WindowSpec:
-    """The window over a key's pieces. It shares its shuffle and sort with `link_pieces`."""
-    return Window.partitionBy("key").orderBy("first_us", "first_id")
-
-
-def link_pieces(pieces: DataFrame, timeouts: Timeouts, *head: str) -> DataFrame:
-    """Add `opener` to each piece: a struct of the `head` columns of the piece that opens its period.
-
-    Takes one row per piece with `key`, `first_id`, `first_us` and `last_us`.
-    """
-
-    def link(batches: Batches) -> Batches:
-        deadlines = _Deadlines(timeouts.span_us)
-        openers = None
-        for batch, previous, new_key in _with_previous_rows(batches):
-            first = _numpy(batch["first_us"])
-            restarts = new_key | (first - _numpy(previous["last_us"]) > timeouts.idle_us)
-            opens = deadlines.reach(first - _numpy(previous["first_us"]), restarts, restarts)
-            own = batch.select(head).to_struct_array()
-            heads = pa.concat_arrays([own[:1] if openers is None else openers[-1:], own])
-            openers = heads.take(np.maximum.accumulate(np.where(opens, np.arange(1, len(heads)), 0)))
-            yield batch.append_column("opener", openers)
-
-    schema = StructType([*pieces.schema, StructField("opener", pieces.select(*head).schema)])
-    return pieces.repartition("key").sortWithinPartitions("key", "first_us", "first_id").mapInArrow(link, schema)
+def pieces_of_period() -> WindowSpec:
+    """The window over the linked pieces of one period, in order."""
+    return Window.partitionBy("key", "opener").orderBy("first_us", "first_id")
 
 
 def type_of(rows: DataFrame, column: str) -> str:
@@ -249,17 +224,13 @@ def assign_periods(rows: DataFrame, timeouts: Timeouts) -> DataFrame:
 
     in_pieces = materialize(map_pieces(hot, timeouts, _place_rows, schema))
     pieces = in_pieces.where("seq_no = 1").select("first_id", "first_us", "first_tag", "run.*")
-    pieces = pieces.withColumns(
-        {
-            "rows_before": F.sum("size").over(pieces_in_order()) - F.col("size"),
-            "previous_us": F.lag("last_us").over(pieces_in_order()),
-        }
+    linked = link_pieces(pieces, timeouts.span_us, timeouts.idle_us, "first_id", "first_us", "first_tag").select(
+        *("first_id", "opener"),
+        (F.sum("size").over(pieces_of_period()) - F.col("size")).alias("rows_before"),
+        F.lag("last_us").over(pieces_of_period()).alias("previous_us"),
     )
-    linked = link_pieces(pieces, timeouts, "first_id", "first_us", "first_tag", "rows_before")
     return placed.union(
-        in_pieces.join(linked.select("first_id", "opener", "rows_before", "previous_us"), "first_id").selectExpr(
-            *("row_id", "at_us", "tag", "opener.first_id", "opener.first_us", "opener.first_tag"),
-            "rows_before - opener.rows_before + seq_no",
-            "if(row_id = opener.first_id, NULL, nvl(gap_us, at_us - previous_us))",
+        in_pieces.join(linked, "first_id").selectExpr(
+            "row_id", "at_us", "tag", "opener.*", "rows_before + seq_no", "nvl(gap_us, at_us - previous_us)"
         )
     )
