@@ -1,7 +1,6 @@
 """The graph of hosts that anomalous flows connect."""
 
 from collections.abc import Iterator
-from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +10,14 @@ from pyspark.sql import functions as F
 
 from flowwarden.features import NO_ADDRESS
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.session import materialize
+from flowwarden.operators.ordering import number_rows
+from flowwarden.session import local_table, materialize, materialize_with
+from flowwarden.sources.folders import output_folder
 
-# One task walks about this many links when paths are traced.
+# One task searches this many links when paths are traced.
 SLICE_LINKS = 200_000
 
-_ARRIVAL_SCHEMA = "ip string, slice bigint, hops bigint, first_us bigint"
+_ARRIVAL_SCHEMA = "ip string, slice bigint, hops bigint, at_us bigint"
 
 
 def anomalous_links(events: DataFrame) -> DataFrame:
@@ -85,58 +86,85 @@ def host_groups(links: DataFrame) -> DataFrame:
     return members.join(broadcast_if_small(groups), "group_ip").select("ip", *groups.columns)
 
 
-def _follow_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk one time slice's links in order. Rows without a time come first, with the `hops` of a sender so far."""
-    usable, pending, arrivals = {}, {}, {}
-    now = None
-    for batch in batches:
-        for index, src_ip, dst_ip, at_us, hops in zip(*(column.to_pylist() for column in batch.columns)):
-            if at_us != now:
-                # An arrival helps only links that are strictly later.
-                usable.update(pending)
-                now, pending = at_us, {}
-            if dst_ip is None:
-                usable[src_ip] = hops
-            elif src_ip in usable:
-                arrival = arrivals.setdefault(dst_ip, {"ip": dst_ip, "slice": index, "hops": inf, "first_us": at_us})
-                arrival["hops"] = min(arrival["hops"], usable[src_ip] + 1)
-                pending[dst_ip] = min(arrival["hops"], usable.get(dst_ip, inf))
-    if arrivals:
-        yield pa.RecordBatch.from_pylist(list(arrivals.values()))
-
-
-def _entries(senders: DataFrame, reached: DataFrame) -> DataFrame:
-    """Per slice and host that sends in it, the fewest hops with which an earlier slice reached the host."""
-    earlier = Window.partitionBy("ip").orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
-    timeline = senders.unionByName(reached.select("ip", "slice", "hops"), allowMissingColumns=True)
-    entering = timeline.withColumn("fewest", F.min("hops").over(earlier)).where("hops IS NULL AND fewest IS NOT NULL")
-    return entering.selectExpr("slice", "ip AS src_ip", "fewest AS hops")
+def _follow_slice(links: pa.Table, entries: pa.Table) -> pa.Table:
+    """The arrivals that a slice's links give, starting from hosts that were reached with some `hops` at `at_us`.
+
+    A breadth-first search by hops. When a host is reached earlier than before, the links that it sent in between
+    become usable, so every link is followed at most once.
+    """
+    hosts = pa.chunked_array([*links["src_ip"].chunks, *links["dst_ip"].chunks]).unique()
+    addresses = (links["src_ip"], links["dst_ip"], entries["ip"])
+    sources, targets, entered = (pc.index_in(column, hosts).to_numpy() for column in addresses)
+    times, ranks = np.unique(links["at_us"].to_numpy(), return_inverse=True)
+    departures = sources.astype(np.int64) * len(times) + ranks
+    order = np.argsort(departures)
+    departures, targets, link_times = departures[order], targets[order], times[ranks[order]]
+
+    def first_usable(host: np.ndarray, at_us: np.ndarray) -> np.ndarray:
+        return np.searchsorted(departures, host.astype(np.int64) * len(times) + np.searchsorted(times, at_us, "right"))
+
+    waiting_hops, waiting_times = entries["hops"].to_numpy(), entries["at_us"].to_numpy()
+    levels, earliest = np.unique(waiting_hops)[::-1].tolist(), np.full(len(hosts), np.iinfo(np.int64).max)
+    hops, followed, hops_by_link = 0, order[:0], np.zeros(len(order), np.int64)
+    while levels or len(followed):
+        hops = hops + 1 if len(followed) else levels[-1]
+        reached, at_us, hops_by_link[followed] = targets[followed], link_times[followed], hops
+        if levels and levels[-1] == hops:
+            joins = waiting_hops == levels.pop()
+            reached, at_us = np.append(reached, entered[joins]), np.append(at_us, waiting_times[joins])
+        sooner = np.unique(reached[at_us < earliest[reached]])
+        stops = first_usable(sooner, earliest[sooner])
+        np.minimum.at(earliest, reached, at_us)
+        counts = stops - first_usable(sooner, earliest[sooner])
+        followed = np.repeat(stops - np.cumsum(counts), counts) + np.arange(counts.sum())
+    arrivals = links.take(order).append_column("hops", pa.array(hops_by_link)).filter(hops_by_link > 0)
+    firsts = arrivals.group_by(["dst_ip", "slice", "hops"]).aggregate([("at_us", "min")])
+    return firsts.rename_columns({"dst_ip": "ip", "at_us_min": "at_us"})
+
+
+def _new_entries(senders: DataFrame, known: DataFrame, found: DataFrame) -> DataFrame:
+    """Where the arrivals just `found` let a host enter a later slice with fewer hops than the `known` ones did.
+
+    Only two arrival times matter to a slice: before its first link, and at that very time.
+    """
+    hosts = broadcast_if_small(found.select("ip").distinct())
+    doors = senders.join(hosts, "ip").selectExpr("ip", "slice", "explode(array(first_us - 1, first_us)) AS at_us")
+    news = found.withColumnRenamed("hops", "new_hops")
+    arrivals = news.unionByName(known.join(hosts, "ip"), allowMissingColumns=True)
+    so_far = Window.partitionBy("ip").orderBy("at_us", "slice", F.expr("coalesce(hops, new_hops) IS NOT NULL"))
+    fewest = {"known": F.min("hops").over(so_far), "fewest": F.min("new_hops").over(so_far)}
+    timeline = doors.unionByName(arrivals, allowMissingColumns=True)
+    entries = timeline.withColumns(fewest).where("coalesce(hops, new_hops) IS NULL")
+    return entries.where("fewest < nvl(known, fewest + 1)").selectExpr("slice", "ip", "fewest AS hops", "at_us")
 
 
 def spread_from_origins(links: DataFrame) -> DataFrame:
     """The hosts that links reach from an origin, moving forward in time: fewest `hops` and earliest arrival.
 
-    An origin sends links but receives none. The links are cut into time slices of bounded size. A pass walks
-    all slices in parallel, each starting from what the earlier ones have found so far. A path gains at least
-    a hop and a slice per pass, so a chain of any length needs no more passes than there are slices.
+    An origin sends links but receives none. The links are stored in time slices of equal size. A pass searches, in
+    parallel, just the slices that some host can newly enter or enter with fewer hops, and just from those hosts.
+    A long chain therefore visits each slice once, and short paths need few passes.
     """
-    distinct = materialize(links.selectExpr("src_ip", "dst_ip", "unix_micros(event_time) AS at_us").distinct())
-    slices = distinct.count() // SLICE_LINKS + 1
-    sliced = materialize(distinct.repartitionByRange(slices, "at_us").selectExpr("spark_partition_id() AS slice", "*"))
-    senders = materialize(sliced.selectExpr("src_ip AS ip", "slice").distinct())
-    origins = senders.select("ip").distinct().join(sliced.selectExpr("dst_ip AS ip").distinct(), "ip", "left_anti")
-    origins = materialize(origins.selectExpr("ip", "-1 AS slice", "0 AS hops", "NULL AS first_us"))
-
-    reached, progress = origins, None
-    for _ in range(slices):
-        rows = sliced.unionByName(_entries(senders, reached), allowMissingColumns=True)
-        ordered = rows.repartitionById(slices, F.col("slice").cast("int")).sortWithinPartitions("at_us")
-        arrivals = materialize(ordered.mapInArrow(_follow_slice, _ARRIVAL_SCHEMA))
-        # Arrivals are only ever added and hops only fall, so equal totals mean that nothing has changed.
-        before, progress = progress, arrivals.agg(F.count("*"), F.sum("hops")).first()
-        if progress == before:
+    spark = links.sparkSession
+    distinct = links.selectExpr("src_ip", "dst_ip", "unix_micros(event_time) AS at_us").distinct()
+    numbered, _ = number_rows(distinct, ["at_us", "src_ip", "dst_ip"])
+    stored = output_folder(spark, None, "link_slices")
+    numbered.selectExpr(f"(row_no - 1) DIV {SLICE_LINKS} AS slice", *distinct.columns).write.parquet(stored.path)
+    sliced = stored.read()
+    senders = sliced.groupBy(F.col("src_ip").alias("ip"), "slice").agg(F.min("at_us").alias("first_us"))
+    senders = materialize(senders.withColumn("first_us", F.min("first_us").over(Window.partitionBy("slice"))))
+    origins = senders.join(sliced.selectExpr("dst_ip AS ip").distinct(), "ip", "left_anti")
+
+    known = local_table(spark, [], _ARRIVAL_SCHEMA)
+    entries = origins.selectExpr("slice", "ip", "0L AS hops", "first_us - 1 AS at_us")
+    while True:
+        entries, first, last = materialize_with(entries, F.min("slice"), F.max("slice"))
+        if first is None:
             break
-        reached = origins.union(arrivals)
-    return arrivals.groupBy("ip").agg(
-        F.min("hops").cast("int").alias("hops"), F.timestamp_micros(F.min("first_us")).alias("first_reached_at")
+        open_slices = broadcast_if_small(entries.select("slice").distinct())
+        searched = sliced.where(F.col("slice").between(first, last)).join(open_slices, "slice").groupBy("slice")
+        found = materialize(searched.cogroup(entries.groupBy("slice")).applyInArrow(_follow_slice, _ARRIVAL_SCHEMA))
+        entries, known = _new_entries(senders, known, found), materialize(known.union(found).hint("rebalance"))
+    return known.groupBy("ip").agg(
+        F.min("hops").cast("int").alias("hops"), F.timestamp_micros(F.min("at_us")).alias("first_reached_at")
     )

@@ -82,6 +82,19 @@ def test_a_chain_of_thousands_of_hosts(spark, tmp_path, session_setting):
     assert {tuple(row)[1:] for row in events.anomaly_host_groups(spark, tmp_path).collect()} == {("h0", 3001, 3000)}
 
 
+def test_a_long_chain_is_searched_once(spark, tmp_path, monkeypatch):
+    def counted(links, entries):
+        searched.add(len(links))
+        return follow(links, entries)
+
+    searched, follow = spark.sparkContext.accumulator(0), host_graph._follow_slice
+    monkeypatch.setattr(host_graph, "SLICE_LINKS", 100)
+    monkeypatch.setattr(host_graph, "_follow_slice", counted)
+    write_table(tmp_path, "flow_events", [made_up.event(hop, hop, f"h{hop}", f"h{hop + 1}") for hop in range(800)])
+    hops = dict(events.anomaly_spread_hops(spark, tmp_path).select("ip", "hops").collect())
+    assert hops == {f"h{hop}": hop for hop in range(1, 801)} and searched.value == 800
+
+
 def test_the_shortest_path_need_not_be_the_earliest(spark, tmp_path):
     links = [("a", "b", 1), ("b", "c", 2), ("a", "c", 9), ("c", "d", 5), ("d", "e", 5), ("x", "y", 1), ("y", "x", 2)]
     write_table(tmp_path, "flow_events", [made_up.event(n, time, src, dst) for n, (src, dst, time) in enumerate(links)])
