@@ -27,16 +27,16 @@ def sourced_anomalies(events: DataFrame) -> DataFrame:
 def newest_events(events: DataFrame, limit: int = DEFAULT_PAGE, only_anomaly: bool = False) -> DataFrame:
     """The first page of events, newest first, with `row_no`.
 
-    The page's oldest time is found from the time column alone. As a filter it then lets Parquet skip
-    nearly every row group, so the wide columns are read only near the top.
+    The page is found from times and ids alone. Its range of ids then lets Parquet skip nearly every row group, so
+    the wide columns are read only near the top. A filter on the time would not: Spark uses no statistics of times
+    that are stored without a zone.
     """
     if not 1 <= limit <= LARGEST_PAGE:
         raise ValueError(f"the limit must be from 1 to {LARGEST_PAGE}, not {limit}")
     wanted = events.where("is_anomaly") if only_anomaly else events
-    times = wanted.select("event_time").orderBy(F.desc("event_time")).limit(limit)
-    oldest_us = times.agg(F.unix_micros(F.min("event_time"))).first()[0] or 0
-    recent = wanted.where(F.col("event_time") >= F.timestamp_micros(F.lit(oldest_us)))
-    page = recent.orderBy(newest_first()).limit(limit)
+    top = wanted.select("event_time", "id").orderBy(newest_first()).limit(limit)
+    first_id, last_id = top.agg(F.min("id"), F.max("id")).first()
+    page = wanted.where(F.col("id").between(first_id, last_id)).orderBy(newest_first()).limit(limit)
     return page.select(F.row_number().over(Window.orderBy(newest_first())).alias("row_no"), "*")
 
 

@@ -1,11 +1,9 @@
 """Jobs on the table of stored events: listing, loading, rescoring and investigating."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.times import instant, micros, utc_date
+from flowwarden.functions.times import micros, utc_date
 from flowwarden.functions.vectors import with_stored_features
 from flowwarden.models.bundle import ModelChoice
 from flowwarden.models.scaler import drift_from_training
@@ -43,12 +41,11 @@ def event_table_load(spark: SparkSession, data_dir: Data, *, output: str | None
     again. The last one always is, since its day may have gained events meanwhile.
     """
     table = output_folder(spark, output, "event_table_load") / "flow_events.parquet"
-    stored_on = utc_date("created_at").alias("day")
-    days = sorted(row.day for row in _events(spark, data_dir).select(stored_on).distinct().collect())
-    for day in days + days[-1:]:
-        start, end = instant(day.isoformat()), instant((day + timedelta(days=1)).isoformat())
-        that_day = (F.col("created_at") >= start) & (F.col("created_at") < end)
-        append_new_events(_events(spark, data_dir).where(that_day), table)
+    events = _events(spark, data_dir)
+    days = sorted(events.groupBy(utc_date("created_at")).agg(F.min("id"), F.max("id")).collect())
+    for day, first_id, last_id in days + days[-1:]:
+        # Ids rise with storage, so their range lets Parquet skip the other days.
+        append_new_events(events.where(F.col("id").between(first_id, last_id) & (utc_date("created_at") == day)), table)
     return (
         table.read(f"{TABLES['flow_events']}, event_date date")
         .groupBy("event_date")
