@@ -3,7 +3,7 @@
 import hashlib
 import os
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SECRET_VARIABLE = "FLOWWARDEN_SECRET"
@@ -11,6 +11,9 @@ SECRET_VARIABLE = "FLOWWARDEN_SECRET"
 _BLOCK_BYTES = 64
 _INNER_PAD, _OUTER_PAD = 0x36, 0x5C
 
+_REDACTION_SETTING = "spark.sql.redaction.string.regex"
+_PRINTED_KEY = f"(?:0x|X')[0-9A-F]{{{2 * _BLOCK_BYTES}}}"
+
 
 def require_secret(secret: str | None) -> str:
     """The given secret or, if there is none, the one in the environment. An empty secret is refused."""
@@ -20,12 +23,19 @@ def require_secret(secret: str | None) -> str:
     return secret
 
 
+def _redact_keys_in_plans() -> None:
+    settings = SparkSession.active().conf
+    pattern = settings.get(_REDACTION_SETTING, None)
+    if _PRINTED_KEY not in (pattern or ""):
+        settings.set(_REDACTION_SETTING, f"{pattern}|{_PRINTED_KEY}" if pattern else _PRINTED_KEY)
+
+
 def hmac_sha256(secret: str, message: Column) -> Column:
     """The lower-case hex HMAC of a text.
 
-    The padded key becomes a constant of the query plan, so plans and event logs of signing jobs
-    need the same protection as the secret.
+    The padded key becomes a constant of the query plan, so the session is told to redact it from printed plans.
     """
+    _redact_keys_in_plans()
     key = secret.encode()
     if len(key) > _BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
