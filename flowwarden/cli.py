@@ -14,12 +14,21 @@ from pyspark.sql import DataFrame
 from flowwarden.plans import database, datasets, evaluation, events, firewall, intake, requests, traffic, training
 from flowwarden.session import build_session
 from flowwarden.sources.tables import DataFolder
-from flowwarden.streaming import controller, event_store, live_path, monitoring, scoring, sensor
+from flowwarden.streaming import (
+    controller,
+    event_store,
+    forwarding,
+    live_path,
+    log_follower,
+    monitoring,
+    scoring,
+    sensor,
+)
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(sensor, scoring, event_store, controller, monitoring, live_path),
+    *(sensor, log_follower, scoring, forwarding, event_store, controller, monitoring, live_path),
     *(traffic, intake, datasets, training, evaluation, events, requests, firewall, database),
 )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_COLUMNS, FEATURE_NAMES, SENSOR_COLUMNS
+from flowwarden.functions.json_limits import within_parser_limits
 from flowwarden.functions.json_text import member_texts
 from flowwarden.functions.numbers import numbers_or_zero
 
@@ -46,5 +47,6 @@ def named_features(order: Sequence[str] = FEATURE_NAMES) -> Column:
 def with_stored_features(events: DataFrame) -> DataFrame:
     """Add `features`, read from `features_json` by exact name. What is no decimal number counts as 0."""
     texts = F.expr("array(" + ", ".join(f"features.`{name}`" for name in FEATURE_NAMES) + ")")
-    parsed = events.withColumn("features", member_texts(F.col("features_json"), FEATURE_NAMES))
+    parsed = events.withColumn("features", within_parser_limits(F.col("features_json")))
+    parsed = parsed.withColumn("features", member_texts(F.col("features"), FEATURE_NAMES))
     return parsed.withColumn("features", numbers_or_zero(texts))

@@ -2,61 +2,60 @@
 
 Bodies are decoded in Arrow batches by Python's `json`. Spark's readers would respell numbers and lose
 the order of repeated keys, and both decide what a record means. Senders repeat the same few key
-layouts, so keys are resolved once per layout. Numbers and times are then parsed by Spark.
+layouts, so keys are resolved once per layout and values picked in Arrow. Spark then parses numbers and times.
 """
 
 import json
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, repeat, zip_longest
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_COUNT, FEATURE_NAMES
-from flowwarden.functions.common import constant_array, floor_divide
+from flowwarden.functions.common import constant_array
+from flowwarden.functions.json_limits import strict_decoder, without_deep_values
 from flowwarden.functions.numbers import decimal_numbers
 from flowwarden.functions.text import WHITE_SPACE
-from flowwarden.operators.ordering import running
-from flowwarden.operators.raw_records import feature_texts, parse_texts, text_positions, unknown_keys
+from flowwarden.operators.raw_records import SPELLINGS, feature_texts, parse_texts, text_positions, unknown_keys
 
-# Takes the keys and the values of a JSON object, and returns what is wanted of it.
-RecordReader = Callable[[tuple, tuple], list]
+# Takes a batch's distinct tuples of keys, the one that each record has, and all records' values end to end.
+# Returns a list of texts per record.
+RecordReader = Callable[[list[tuple], np.ndarray, list], pa.ListArray]
 
 _POST_COLUMNS = ["post_id", "received_at", "sensor_name"]
 _ITEM_SCHEMA = """
     post_id bigint, received_at timestamp, sensor_name string, shape string, item_no int, texts array<string>,
     invalid_body string"""
 
-_CACHED_LAYOUTS = 1024
 _NOT_A_SCALAR = "?"
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not standard JSON")
-
-
 def _elements(decoder: json.JSONDecoder, body: str | None) -> tuple[str, list]:
     try:
-        value = decoder.decode(body or "")
-    except (ValueError, RecursionError):
+        try:
+            value = decoder.decode(body or "")
+        except RecursionError:
+            value = decoder.decode(without_deep_values(body))
+    except ValueError:
         value = None
     if isinstance(value, tuple):
         return "object", [value]
     return ("array", value) if isinstance(value, list) else ("invalid", [])
 
 
-def _text_lists(rows: list) -> pa.Array:
+def _as_strings(texts: Sequence[str | None]) -> pa.Array:
     try:
-        return pa.array(rows, pa.list_(pa.string()))
+        return pa.array(texts, pa.string())
     except UnicodeEncodeError:
         # JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold.
-        mended = [row and [text and text.encode(errors="replace") for text in row] for row in rows]
-        return pa.array(mended, pa.list_(pa.string()))
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
 
 
-def _unpack(posts: DataFrame, new_reader: Callable[[], RecordReader]) -> DataFrame:
+def _unpack(posts: DataFrame, read: RecordReader) -> DataFrame:
     """One row per element of a body, or one without `item_no` if there is none.
 
     `shape` is `object`, `array` or `invalid`. `texts` is what the reader makes of an element, and null
@@ -64,69 +63,75 @@ def _unpack(posts: DataFrame, new_reader: Callable[[], RecordReader]) -> DataFra
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = new_reader()
-        decoder = json.JSONDecoder(
-            object_pairs_hook=tuple, parse_int=str, parse_float=str, parse_constant=_refuse_constant
-        )
+        decoder = strict_decoder()
         for batch in filter(len, batches):
-            items = []
+            items, layouts, layout_numbers, values = [], {}, [], []
             for post, body in enumerate(batch["body"].to_pylist()):
                 shape, elements = _elements(decoder, body)
                 if not elements:
                     items.append((post, shape, None, None, body if shape == "invalid" else None))
                 for item_no, element in enumerate(elements, 1):
                     is_object = isinstance(element, tuple)
-                    keys, values = zip(*element) if is_object and element else ((), ())
-                    items.append((post, shape, item_no, read(keys, values) if is_object else None, None))
-            sources, shapes, numbers, texts, invalid_bodies = zip(*items)
+                    items.append((post, shape, item_no, len(layout_numbers) if is_object else None, None))
+                    if is_object:
+                        keys, own_values = zip(*element) if element else ((), ())
+                        layout_numbers.append(layouts.setdefault(keys, len(layouts)))
+                        values += own_values
+            sources, shapes, numbers, records, invalid_bodies = zip(*items)
+            texts = read(list(layouts), np.array(layout_numbers, np.int64), values)
             yield (
                 batch.select(_POST_COLUMNS)
                 .take(pa.array(sources))
                 .append_column("shape", pa.array(shapes))
                 .append_column("item_no", pa.array(numbers, pa.int32()))
-                .append_column("texts", _text_lists(texts))
+                .append_column("texts", texts.take(pa.array(records, pa.int64())))
                 .append_column("invalid_body", pa.array(invalid_bodies, pa.string()))
             )
 
     return posts.select(*_POST_COLUMNS, "body").distinct().mapInArrow(unpack, _ITEM_SCHEMA)
 
 
-def _first_text(values: tuple, positions: list[int], is_feature: bool) -> str | None:
-    """The first value that is not null or blank. A feature stops at a boolean or nested value; metadata skips it."""
-    for position in positions:
-        value: Any = values[position]
-        if isinstance(value, str):
-            if text := value.strip(WHITE_SPACE):
-                return text
-        elif is_feature and value is not None:
-            return _NOT_A_SCALAR
-    return None
+def _read_texts(layouts: list[tuple], layout_numbers: np.ndarray, values: list) -> pa.ListArray:
+    """Per record and field, the first of its values that is not null or blank, picked for all records at once.
 
+    A feature stops at a boolean or nested value; metadata skips it.
+    """
+    texts = np.fromiter(values, object, len(values))
+    is_other = np.fromiter(map(isinstance, values, repeat((bool, list, tuple))), bool, len(values))
+    texts[is_other] = _NOT_A_SCALAR
+    texts = pc.utf8_trim(_as_strings(texts), WHITE_SPACE)
+    is_filled = pc.binary_length(texts).fill_null(0).to_numpy() > 0
 
-def _texts_reader() -> RecordReader:
-    positions_of = lru_cache(_CACHED_LAYOUTS)(text_positions)
-    return lambda keys, values: [
-        _first_text(values, positions, field < FEATURE_COUNT) for field, positions in enumerate(positions_of(keys))
-    ]
+    places = [places for keys in layouts for places in text_positions(keys)]
+    widths = np.array([len(keys) for keys in layouts], np.int64)[layout_numbers]
+    chosen = np.full((len(layout_numbers), len(SPELLINGS)), -1)
+    for attempt in zip_longest(*places, fillvalue=-1):
+        tried = np.reshape(attempt, (-1, len(SPELLINGS)))[layout_numbers]
+        record, field = np.nonzero((chosen < 0) & (tried >= 0))
+        value = (np.cumsum(widths) - widths)[record] + tried[record, field]
+        chosen[record, field] = np.where(is_filled[value] & ~(is_other[value] & (field >= FEATURE_COUNT)), value, -1)
+    picked = texts.take(pa.array(chosen.ravel(), mask=chosen.ravel() < 0))
+    return pa.ListArray.from_arrays(np.arange(len(chosen) + 1) * len(SPELLINGS), picked)
 
 
-def _unknown_keys_reader() -> RecordReader:
-    unknown_among = lru_cache(_CACHED_LAYOUTS)(unknown_keys)
-    return lambda keys, values: unknown_among(keys)
+def _read_unknown_keys(layouts: list[tuple], layout_numbers: np.ndarray, values: list) -> pa.ListArray:
+    unknown = list(map(unknown_keys, layouts))
+    keys = pa.ListArray.from_arrays(np.cumsum([0, *map(len, unknown)]), _as_strings(list(chain(*unknown))))
+    return keys.take(layout_numbers)
 
 
-def _no_reader() -> RecordReader:
-    return lambda keys, values: []
+def _read_nothing(layouts: list[tuple], layout_numbers: np.ndarray, values: list) -> pa.ListArray:
+    return pa.array([[]] * len(layout_numbers), pa.list_(pa.string()))
 
 
 def post_items(posts: DataFrame) -> DataFrame:
     """The elements of all distinct posts, with the `texts` of those that are flow records."""
-    return _unpack(posts, _texts_reader)
+    return _unpack(posts, _read_texts)
 
 
 def post_outlines(posts: DataFrame) -> DataFrame:
     """Like `post_items`, but with empty `texts`, for jobs that only count flows."""
-    return _unpack(posts, _no_reader)
+    return _unpack(posts, _read_nothing)
 
 
 def posted_flows(items: DataFrame) -> DataFrame:
@@ -150,26 +155,6 @@ def receipts(items: DataFrame) -> DataFrame:
     )
 
 
-def admit(post_receipts: DataFrame, capacity: int, drain_us: int) -> DataFrame:
-    """Admit flows, in order of arrival, to a backlog of `capacity` that is emptied every `drain_us`.
-
-    A post that does not fit keeps the flows that do, and has the rest `dropped`.
-    """
-    offers = post_receipts.select(
-        *_POST_COLUMNS,
-        F.col("accepted").alias("offered"),
-        floor_divide(F.unix_micros("received_at"), drain_us).alias("interval"),
-    )
-    queued = running(offers, ["interval"], ["received_at", "post_id"], offered_so_far=(F.sum, F.col("offered")))
-    dropped = f"int(least(offered, greatest(offered_so_far - {capacity}, 0)))"
-    return queued.selectExpr(
-        *_POST_COLUMNS,
-        f"offered - {dropped} AS accepted",
-        f"{dropped} AS dropped",
-        f"least(offered_so_far, {capacity}) AS backlog",
-    )
-
-
 def parse_quality(posts: DataFrame) -> DataFrame:
     """Per sensor and feature, how many values were absent, unreadable, a true zero or another number."""
     values = F.arrays_zip(feature_texts().alias("text"), decimal_numbers(feature_texts()).alias("number"))
@@ -194,7 +179,7 @@ def parse_quality(posts: DataFrame) -> DataFrame:
 
 def unknown_key_usage(posts: DataFrame) -> DataFrame:
     """Per key that nothing reads, how many flows, posts and sensors sent it, and when."""
-    keys = _unpack(posts, _unknown_keys_reader).select(*_POST_COLUMNS, F.explode("texts").alias("key_name"))
+    keys = _unpack(posts, _read_unknown_keys).select(*_POST_COLUMNS, F.explode("texts").alias("key_name"))
     per_post = keys.groupBy("key_name", *_POST_COLUMNS).agg(F.count("*").alias("flows"))
     return per_post.groupBy("key_name").agg(
         F.sum("flows").alias("flows"),

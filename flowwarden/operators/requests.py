@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_NAMES
 from flowwarden.functions.common import constant_array, let
+from flowwarden.functions.json_limits import within_parser_limits
 from flowwarden.functions.json_text import as_boolean, as_object, as_scalar_text, as_string, place_of, tagged_object
 from flowwarden.functions.numbers import decimal_number, decimal_numbers, finite_or_null, whole_number
 from flowwarden.functions.signing import request_signature
@@ -68,7 +69,8 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
     members, features, numbers = F.col("members"), F.col("features_json"), F.col("numbers")
     sent = {field: F.col(f"sent_{field}") for field in EVENT_FIELDS}
     typed = (
-        requests.withColumn("members", tagged_object(F.col("body")))
+        requests.withColumn("members", within_parser_limits(F.col("body")))
+        .withColumn("members", tagged_object(members))
         .withColumns({f"sent_{field}": F.get(members["values"], place_of(members, field)) for field in EVENT_FIELDS})
         .withColumns({field: _reader_of(field)(sent[field]) for field in EVENT_FIELDS})
         .withColumn("numbers", decimal_numbers(F.transform(features["values"], as_scalar_text)))
@@ -146,9 +148,10 @@ def sign_events(events: DataFrame, secret: str) -> DataFrame:
     }
     body = F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "false"})
     requests = with_stored_features(events).select(
-        "id",
+        F.col("id").alias("request_id"),
+        F.col("created_at").alias("received_at"),
         F.unix_seconds("created_at").cast("string").alias("x_timestamp"),
         F.format_string("%016x%016x", F.xxhash64("created_at", "sensor_name", "src_ip"), "id").alias("x_nonce"),
         body.alias("body"),
     )
-    return requests.select("id", "x_timestamp", "x_nonce", request_signature(secret).alias("x_signature"), "body")
+    return requests.withColumn("x_signature", request_signature(secret))

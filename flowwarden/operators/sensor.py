@@ -18,7 +18,7 @@ _SENT_METADATA = {"event_time": "string", "src_ip": "string", "dst_ip": "string"
 def records_of_flows(flows: DataFrame) -> DataFrame:
     """Flows built from packets as a sensor reports them: ten features, and null for a port or protocol of 0."""
     return flows.select(
-        F.col("first_packet_id").alias("record_id"),
+        "record_id",
         "event_time",
         "sensor_name",
         "src_ip",

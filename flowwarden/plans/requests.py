@@ -106,4 +106,5 @@ def request_outcome_report(
 
 def sign_outgoing_events(spark: SparkSession, data_dir: Data, *, secret: str | None = None) -> DataFrame:
     """Prepare stored events for another event store: canonical JSON bodies with timestamp, nonce and signature."""
-    return sign_events(on_all_cores(read_table(spark, data_dir, "flow_events"), "id"), require_secret(secret))
+    signed = sign_events(on_all_cores(read_table(spark, data_dir, "flow_events"), "id"), require_secret(secret))
+    return signed.selectExpr("request_id AS id", "x_timestamp", "x_nonce", "x_signature", "body")

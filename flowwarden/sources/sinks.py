@@ -1,17 +1,22 @@
 """Parquet tables that can be appended to again after a crash without doubling a row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from flowwarden.functions.times import utc_date
 from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.session import materialize
 from flowwarden.sources.folders import Location
 
 BATCHES_PER_SNAPSHOT = 100
 
+_PEAKS = "_peaks"
+
 
 def write_by_event_date(events: DataFrame, table: Location) -> None:
     """Add events to a table with one folder per UTC date of `event_time`.
@@ -76,14 +81,90 @@ class BatchTable:
         """The rows of one batch."""
         return (self.folder / f"batch={batch}").read(self.schema)
 
-    def read_before(self, batch: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self.read_numbered().where(F.col("batch") < batch).drop("batch")
-
     def read_numbered(self) -> DataFrame:
         """The rows of all batches, each with its `batch`."""
         return self.folder.read(f"{self.schema}, batch bigint")
 
+    def greatest(self, column: str, before: int, default: int | None = 0) -> int | None:
+        """The greatest number, or time in microseconds, in a column of all earlier batches. At most one is read."""
+        found = next((peak for _, peak in self._peaks(column, before)), None)
+        return default if found is None else found
+
+    def read_since(self, column: str, least: int, before: int) -> DataFrame:
+        """The rows of earlier batches, each with its `batch`, that have at least this number or time in a column.
+
+        Batches from before the column first got that far are not even listed, so the cost does not grow with history.
+        """
+        recent = takewhile(lambda found: found[1] is not None and found[1] >= least, self._peaks(column, before))
+        rows = self._read_batches([batch for batch, _ in recent])
+        return rows.where(F.col(column) >= (F.timestamp_micros(F.lit(least)) if _is_time(rows, column) else least))
+
+    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint")
+        reader = reader.option("basePath", self.folder.path) if batches else reader
+        rows = reader.parquet(*((self.folder / f"batch={batch}").path for batch in batches))
+        return rows.drop("event_date") if self.by_event_date else rows
+
+    def _peaks(self, column: str, before: int) -> Iterator[tuple[int, int | None]]:
+        """The earlier batches, latest first, each with the column's greatest value up to it, which is noted once."""
+
+        def earlier() -> Iterator[int]:
+            return filter(self.has_batch, reversed(range(before)))
+
+        def note(batch: int) -> Location:
+            return self.folder / _PEAKS / f"{column}-{batch}.json"
+
+        if unnoted := list(takewhile(lambda batch: not note(batch).exists(), earlier())):
+            rows = self._read_batches(unnoted)
+            value = F.unix_micros(column) if _is_time(rows, column) else column
+            own = dict(rows.groupBy("batch").agg(F.max(value)).collect())
+            peak = self.greatest(column, unnoted[-1], default=None)
+            for batch in reversed(unnoted):
+                peak = max({peak, own.get(batch)} - {None}, default=None)
+                with note(batch).publishing() as draft:
+                    draft.write_json(peak)
+        return ((batch, note(batch).read_json()) for batch in earlier())
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType)
+
+
+class RevisableTable:
+    """A stream's output whose rows can be taken back. They stay where they are, and are listed in `NAME_withdrawn`."""
+
+    def __init__(self, folder: Location, schema: str, keys: Sequence[str]) -> None:
+        self.added = BatchTable(folder, schema)
+        self.withdrawn = BatchTable(Location(folder.spark, f"{folder.path}_withdrawn"), schema)
+        self._columns, self._keys = StructType.fromDDL(schema).names, list(keys)
+
+    def revise(self, rows: DataFrame, batch: int, replaced: DataFrame | None, same: Sequence[str] = ()) -> None:
+        """Store the rows of a batch in place of some earlier ones, unless an earlier attempt has done so.
+
+        Only differences are written: rows that agree in the columns `same`, by default all, are left alone.
+        """
+        if replaced is not None and not self.added.has_batch(batch):
+            content = F.struct(*(same or self._columns)).alias("content")
+            old, new = (materialize(side.select(*self._columns, content)) for side in (replaced, rows))
+            self.withdrawn.append(old.join(new, "content", "left_anti").drop("content"), batch)
+            rows = new.join(old, "content", "left_anti")
+        self.added.append(rows.select(self._columns), batch)
+
+    def read(self) -> DataFrame:
+        """The rows that are in force."""
+        return self._in_force(self.added.read_numbered(), self.added.next_batch())
+
+    def read_since(self, column: str, least: int, before: int) -> DataFrame:
+        """Those of `BatchTable.read_since` that were in force before that batch."""
+        return self._in_force(self.added.read_since(column, least, before), before)
+
+    def _in_force(self, rows: DataFrame, before: int) -> DataFrame:
+        if self.withdrawn.folder.exists():
+            taken_back = self.withdrawn.read_numbered().where(F.col("batch") < before).groupBy(self._keys)
+            taken_back = broadcast_if_small(taken_back.agg(F.max("batch").alias("withdrawn_in")))
+            rows = rows.join(taken_back, self._keys, "left").where("withdrawn_in IS NULL OR batch >= withdrawn_in")
+        return rows.select(self._columns)
+
 
 class UpsertTable:
     """A table with one row per key, kept as batches of `changes` of which a key's latest counts.
@@ -111,6 +192,13 @@ class UpsertTable:
         rows = self.changes.read_numbered().where(F.col("batch") > snapshot)
         if snapshot >= 0:
             rows = rows.union(self._snapshots.read_numbered().where(F.col("batch") == snapshot))
+        return self._latest(rows)
+
+    def read_since(self, key: str, least: int, before: int) -> DataFrame:
+        """The rows as they were before a batch, of the keys that have at least this number or time in one column."""
+        return self._latest(self.changes.read_since(key, least, before))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         columns = rows.drop("batch").columns
         values = [F.max_by(column, "batch").alias(column) for column in columns if column not in self._keys]
         return rows.groupBy(*self._keys).agg(*values).select(columns)

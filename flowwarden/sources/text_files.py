@@ -7,35 +7,53 @@ from pyspark.sql import functions as F
 
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.session import materialize
-from flowwarden.sources.tables import file_stream_options
+from flowwarden.sources.folders import Location
 
-_CSV_FILES = "*.csv"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
-    """The lines of the CSV files at `paths`: `file_id`, `line_no` from 1, `line`, `path` and `modified_at`.
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The `path`, `length` and `modified_at` of the files under a folder, which need not exist. None is opened."""
+    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA)
+    paths = [folder] if Location(spark, folder).exists() else []
+    return reader.load(paths, pathGlobFilter=pattern, recursiveFileLookup=True).select(_file_columns())
+
+
+def _file_columns() -> list[Column]:
+    fields = {"path": "file_path", "length": "file_size", "modified_at": "file_modification_time"}
+    return [F.col(f"_metadata.{field}").alias(name) for name, field in fields.items()]
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str, pattern: str = "*.csv") -> DataFrame:
+    """The lines of the files at `paths`: `file_id`, `line_no` from 1, `line`, whether it `is_ended` by a line feed,
+    and the columns of `list_files`.
 
     A large file is read in splits. Each split numbers its own lines, and is then shifted by the lines of
     the splits before it. `file_id` is a hash of the path.
     """
-    text = spark.read.text(list(paths), pathGlobFilter=_CSV_FILES)
+    text = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=pattern)
     # Stored, because the running number is only the same for two readers if it is computed once.
     lines = materialize(
         text.select(
             F.xxhash64("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            _decoded(encoding).alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
+            (F.octet_length("value") + 1).alias("bytes"),
+            F.rtrim(_decoded(encoding), F.lit("\r")).alias("line"),
+            *_file_columns(),
         )
     )
-    splits = lines.groupBy("file_id", "split").agg(F.max("serial").alias("last"), F.count("*").alias("lines"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
-    shifts = splits.select("file_id", "split", (lines_so_far - F.col("last")).alias("shift"))
+    splits = lines.groupBy("file_id", "split", "length")
+    splits = splits.agg(F.max("serial").alias("last"), F.count("*").alias("lines"), F.sum("bytes").alias("bytes"))
+    whole_file = Window.partitionBy("file_id")
+    is_cut_short = F.sum("bytes").over(whole_file) > F.col("length")
+    shifts = splits.select(
+        *("file_id", "split"),
+        (F.sum("lines").over(whole_file.orderBy("split")) - F.col("last")).alias("shift"),
+        (F.sum("lines").over(whole_file) - is_cut_short.cast("int")).alias("ended"),
+    )
     return lines.join(broadcast_if_small(shifts), ["file_id", "split"]).selectExpr(
-        "file_id", "serial + shift AS line_no", "line", "path", "modified_at"
+        "file_id", "serial + shift AS line_no", "line", "line_no <= ended AS is_ended", "path", "length", "modified_at"
     )
 
 
@@ -44,9 +62,3 @@ def _decoded(encoding: str) -> Column:
     if encoding.upper() == "UTF-8":
         return F.make_valid_utf8("value")
     return F.decode(F.col("value").cast("binary"), encoding)
-
-
-def stream_csv_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream with the `path` of each CSV file that appears in a folder. Files must be complete when they do."""
-    options = {"pathGlobFilter": _CSV_FILES, **file_stream_options(files_per_batch)}
-    return spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder).select("path")

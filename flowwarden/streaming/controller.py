@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from flowwarden.operators import gateways
 from flowwarden.operators.blocklist import ADDRESS_STATE_SCHEMA, NO_MARK, address_states, greatest_id, merge_states
-from flowwarden.operators.gateways import ALL_OLD, COMMAND_SCHEMA, RULE_STATE_SCHEMA, RuleShape
+from flowwarden.operators.gateways import ALL_OLD, COMMAND_SCHEMA, LISTING, RULE_STATE_SCHEMA, RuleShape
 from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.folders import Location, output_folder
-from flowwarden.sources.sinks import BatchTable, UpsertTable
+from flowwarden.sources.sinks import BatchTable, RevisableTable, UpsertTable
 from flowwarden.sources.tables import Data, read_table, stream_table
-from flowwarden.streaming.ordered import Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
 _MARK_SCHEMA = "gateway string, listed_at timestamp, start_id bigint, mark bigint"
 _RESTORE_SCHEMA = "gateway string, listed_at timestamp, src_ip string, action_id bigint"
+_REPAIR_SCHEMA = """
+    gateway string, listed_at timestamp, action_id bigint, src_ip string, command string, copies bigint,
+    arguments array<string>, dry_run boolean"""
+_FIREWALL_TABLES = ("firewall_rules", "firewall_actions")
+
+
+def _note_last_id(last_ids: BatchTable, seen: DataFrame, batch: int) -> None:
+    last_ids.append(seen.select("id").union(last_ids.read_batch(batch - 1)).agg(F.max("id").alias("id")), batch)
 
 
 class StoredBlocklist:
@@ -76,8 +84,7 @@ class _Controller:
         self._rules.upsert(changes, batch)
         commands = gateways.gateway_commands(self._rules.changes.read_batch(batch), self._shape, self._dry_run)
         self._commands.append(commands, batch)
-        ids = seen.select("id").union(self._last_ids.read_batch(batch - 1))
-        self._last_ids.append(ids.agg(F.max("id").alias("id")), batch)
+        _note_last_id(self._last_ids, seen, batch)
 
     def rules(self) -> DataFrame:
         """Each rule's copies in the listing and now, and whether its address is blocked."""
@@ -100,6 +107,9 @@ def firewall_controller_run(
 
     Writes the `commands` for each gateway, the `blocklist` and the `last_id` seen. Commands of a `dry_run`
     are marked as not to be carried out. Returns each rule's copies in the listing and at the end.
+
+    The log must be complete up to the listings when the job first starts. `firewall_enforce_and_repair` also takes
+    up later listings, and actions that turn up out of order.
     """
     folder = output_folder(spark, output, "firewall_controller_run")
     controller = _Controller(folder, data_dir, shape, dry_run)
@@ -127,15 +137,58 @@ def stream_rule_checks(
     shape: RuleShape = RuleShape(),
     intake: Intake = Intake(),
 ) -> DataFrame:
-    """Check each listing for tampering once it is complete, and write the blocks whose rule must be restored."""
+    """Check each listing for tampering as soon as it arrives, and write the blocks whose rule must be restored.
+
+    A listing is checked with all its rows that the table holds by then. If more of them follow, it is revised.
+    """
     folder = output_folder(spark, output, "stream_rule_checks")
-    restores = BatchTable(folder / "restores", _RESTORE_SCHEMA)
+    restores = RevisableTable(folder / "restores", _RESTORE_SCHEMA, [*LISTING, "src_ip"])
+
+    def check(arrived: DataFrame, batch: int) -> None:
+        listings, oldest = materialize_with(arrived.select(LISTING).distinct(), F.min(F.unix_micros("listed_at")))
+        if oldest is not None:
+            listings = broadcast_if_small(listings)
+            rules = read_table(spark, data_dir, "firewall_rules").where(f"listed_at >= timestamp_micros({oldest})")
+            actions = read_table(spark, data_dir, "firewall_actions")
+            earlier = restores.read_since("listed_at", oldest, batch).join(listings, LISTING) if batch else None
+            restores.revise(gateways.rules_to_restore(rules.join(listings, LISTING), actions, shape), batch, earlier)
+
+    run_stream(stream_table(spark, data_dir, "firewall_rules", intake.files_per_batch), folder, intake, check)
+    return restores.read()
 
-    def check(step: Step) -> dict[str, DataFrame]:
-        actions = read_table(spark, data_dir, "firewall_actions")
-        restores.append(gateways.rules_to_restore(step.rows, actions, shape), step.number)
-        return {}
 
-    listings = Feed("firewall_rules", "unix_micros(listed_at)")
-    OrderedStream(folder, data_dir, [listings], check).run(intake, intake.lateness_us())
-    return restores.read()
+def firewall_enforce_and_repair(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    output: str | None = None,
+    shape: RuleShape = RuleShape(),
+    dry_run: bool = False,
+    intake: Intake = Intake(),
+) -> DataFrame:
+    """Follow actions and rule listings together, and issue each gateway's commands to restore, add and remove rules.
+
+    A listing replaces what is known of its gateway: blocks that it lacks are restored, and later actions apply from
+    there. A gateway carries out its `commands` by batch, listed_at and action_id; those that a late listing or
+    action makes obsolete are withdrawn. The `blocklist` and the `last_id` seen are stored too.
+    """
+    folder = output_folder(spark, output, "firewall_enforce_and_repair")
+    commands = RevisableTable(folder / "commands", _REPAIR_SCHEMA, [*LISTING, "action_id"])
+    blocklist, last_ids = StoredBlocklist(folder), BatchTable(folder / "last_id", "id bigint")
+
+    def enforce(arrived: DataFrame, batch: int) -> None:
+        rules, actions = (read_table(spark, data_dir, table) for table in _FIREWALL_TABLES)
+        least_id, oldest_us = arrived.selectExpr("min(id)", "unix_micros(min(listed_at))").first()
+        is_affected = (F.col("next_mark") >= F.lit(least_id) - 1) | (F.col("next_us") >= oldest_us)
+        listings = materialize(gateways.listing_terms(rules, actions).where(is_affected))
+        due = gateways.with_arguments(gateways.repair_commands(rules, actions, listings, shape), shape, dry_run)
+        since = listings.selectExpr("nvl(unix_micros(min(listed_at)), 0)").first()[0]
+        issued = commands.read_since("listed_at", since, batch).join(listings, LISTING, "left_semi") if batch else None
+        commands.revise(due, batch, issued)
+        new_actions = arrived.where("id IS NOT NULL")
+        blocklist.apply(new_actions, batch)
+        _note_last_id(last_ids, new_actions, batch)
+
+    listed, logged = (stream_table(spark, data_dir, table, intake.files_per_batch) for table in _FIREWALL_TABLES)
+    run_stream(listed.unionByName(logged, allowMissingColumns=True), folder, intake, enforce)
+    return commands.read().drop("arguments", "dry_run")

@@ -1,28 +1,29 @@
 """The event store: requests are validated and authenticated, and become events and block actions."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.signing import require_secret
+from flowwarden.functions.times import micros
 from flowwarden.functions.vectors import spread_features, with_stored_features
 from flowwarden.operators import nonces
-from flowwarden.operators.blocklist import AUTO_ACTION_SCHEMA, BLOCK, automatic_actions, greatest_id
+from flowwarden.operators.blocklist import AUTO_ACTION_SCHEMA, BLOCK, UNBLOCK, automatic_actions, greatest_id
+from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.nonces import NONCE_LIFETIME_S, NONCE_SCHEMA, Authentication
 from flowwarden.operators.requests import MAX_AGE_S, as_stored_events, check_freshness, validate_bodies
 from flowwarden.session import local_table, materialize, on_all_cores, side_by_side
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import TABLES
-from flowwarden.sources.sinks import BatchTable
+from flowwarden.sources.sinks import BatchTable, RevisableTable
 from flowwarden.sources.tables import Data, read_table, stream_table
 from flowwarden.streaming.ordered import Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
 _NONCES = "nonces"
-_ARRIVAL = "unix_micros(received_at)"
 _HEADERS = ("request_id", "received_at", "x_timestamp", "x_nonce", "x_signature")
-_QUARANTINED = (*_HEADERS, "remote_addr", "body", "outcome")
 _DECISION_SCHEMA = """
     request_id bigint, received_at timestamp, nonce_key string, is_replay boolean, claim_id bigint,
     held_until timestamp"""
@@ -47,29 +48,80 @@ class EventStore:
         return BatchTable(self.folder / "firewall_actions.parquet", AUTO_ACTION_SCHEMA)
 
     @property
-    def quarantine(self) -> BatchTable:
-        return BatchTable(self.folder / "quarantine", f"{TABLES['event_requests']}, outcome string")
+    def quarantine(self) -> RevisableTable:
+        return RevisableTable(self.folder / "quarantine", f"{TABLES['event_requests']}, outcome string", ["request_id"])
 
-    def file_requests(self, judged: DataFrame, batch: int) -> None:
-        """Store the requests whose `outcome` is `accepted` as events, and quarantine the others."""
+    def file_requests(self, judged: DataFrame, batch: int, some_again: bool = False) -> None:
+        """Store the requests whose `outcome` is `accepted` as events, and quarantine the others.
+
+        If some are judged again, their quarantine entries are revised. An event, once stored, stays.
+        """
         is_accepted = F.col("outcome") == "accepted"
+        events, replaced = as_stored_events(judged.where(is_accepted)), None
+        if some_again:
+            least = judged.selectExpr("nvl(min(request_id), 0)").first()[0]
+            events = events.join(self.events.read_since("id", least, batch), "id", "left_anti")
+            replaced = self.quarantine.read_since("request_id", least, batch).join(judged, "request_id", "left_semi")
         side_by_side(
             self.folder.spark,
-            lambda: self.append(as_stored_events(judged.where(is_accepted)), batch),
-            lambda: self.quarantine.append(judged.where(~is_accepted).select(*_QUARANTINED), batch),
+            lambda: self.append(events, batch),
+            lambda: self.quarantine.revise(judged.where(~is_accepted), batch, replaced, ["request_id", "outcome"]),
         )
 
     def append(self, events: DataFrame, batch: int) -> None:
         """Store a batch of events. Actions are derived from the stored rows, so none exists without its event."""
         self.events.append(events, batch)
-        if self.action_type and not self.actions.has_batch(batch):
-            last_id = greatest_id(self.actions.read(), default=0)
-            self.actions.append(automatic_actions(self.events.read_batch(batch), last_id, self.action_type), batch)
+        self.act_on(batch)
 
-
-def _live_claims(stored: DataFrame, decisions: DataFrame, step: Step) -> DataFrame:
-    """The nonce table after a step, without the claims that no request to come can still collide with."""
-    return nonces.merge_claims(stored, decisions).where(F.unix_micros("expires_at") >= min(step.watermark, step.newest))
+    def act_on(self, batch: int, pardoned: DataFrame | None = None) -> None:
+        """Store the actions that a stored batch of events causes, and unblock the sources of `pardoned` events."""
+        if self.action_type and not self.actions.has_batch(batch):
+            last_id = self.actions.greatest("id", batch)
+            actions = automatic_actions(self.events.read_batch(batch), last_id, self.action_type)
+            if pardoned is not None:
+                actions = actions.union(automatic_actions(pardoned, greatest_id(actions, last_id), UNBLOCK))
+            self.actions.append(actions, batch)
+
+
+class _Case(NamedTuple):
+    """The `requests` to judge, the `claims` that held before them, and the earlier decisions that are `reopened`."""
+
+    requests: DataFrame
+    claims: DataFrame
+    reopened: DataFrame | None
+
+
+class _ReplayGuard:
+    """Stores one decision per request that lays claim to a nonce, and carries the live claims from step to step."""
+
+    def __init__(self, folder: Location, first_claims: DataFrame, lifetime_s: float) -> None:
+        self._first_claims, self._lifetime_s = first_claims, lifetime_s
+        self.decisions = RevisableTable(folder / "decisions", _DECISION_SCHEMA, ["request_id"])
+
+    def open_case(self, step: Step) -> _Case:
+        """A late request takes its nonce back to that time: purged claims return, and later uses are judged anew."""
+        claims = step.restore(_NONCES, self._first_claims)
+        if not step.late:
+            return _Case(step.rows, claims, None)
+        touched = step.late.rows.groupBy(nonces.nonce_key("x_nonce")).agg(F.min("received_at").alias("late_at"))
+        touched = broadcast_if_small(touched)
+        decided = self.decisions.read_since("received_at", step.late.since - micros(self._lifetime_s), step.number)
+        decided = materialize(decided.join(touched, "nonce_key"))
+        reopened = decided.where("received_at >= late_at")
+        again = step.late.history(step.late.since).join(broadcast_if_small(reopened.select("request_id")), "request_id")
+        claims = claims.join(touched, "nonce_key", "left_anti")
+        claims = claims.unionByName(self._first_claims.join(touched, "nonce_key", "left_semi"))
+        claims = nonces.merge_claims(claims, decided.where("received_at < late_at"))
+        return _Case(step.rows.unionByName(again), claims, reopened)
+
+    def decide(self, step: Step, case: _Case, contenders: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The decisions, and the claims to carry on: those that a request still to come can collide with."""
+        decisions = nonces.decide_replays(contenders, case.claims, self._lifetime_s)
+        decisions = materialize(decisions) if step.late else decisions
+        self.decisions.revise(decisions, step.number, case.reopened)
+        decisions = decisions if step.late else self.decisions.added.read_batch(step.number)
+        claims = nonces.merge_claims(case.claims, decisions)
+        return decisions, {_NONCES: claims.where(F.unix_micros("expires_at") >= min(step.watermark, step.newest))}
 
 
 def ingest_unsigned_events(
@@ -111,27 +163,29 @@ def ingest_signed_events(
     """Check body, freshness, nonce and signature of each request in order of arrival, and store what passes.
 
     Anomalies cause block actions, rejected requests are quarantined, and the nonce table is carried on from
-    `request_nonces`. Returns every request's outcome, read back from these tables.
+    `request_nonces`. Returns every request's outcome, read back from these tables. If a late request shows that
+    an accepted one was its replay, that one is quarantined after the fact.
     """
     require_secret(authentication.secret)
     folder = output_folder(spark, output, "ingest_signed_events")
     store = EventStore(folder, action_type if auto_block else None)
-    first_nonces = nonces.imported_nonces(read_table(spark, data_dir, "request_nonces"))
+    first_claims = nonces.imported_nonces(read_table(spark, data_dir, "request_nonces"))
+    guard = _ReplayGuard(folder, first_claims, authentication.nonce_lifetime_s)
 
     def ingest(step: Step) -> dict[str, DataFrame]:
-        stored = step.restore(_NONCES, first_nonces)
-        checked = materialize(nonces.check_requests(on_all_cores(step.rows, "request_id"), authentication))
-        contenders = materialize(nonces.nonce_contenders(checked))
-        decisions = materialize(nonces.decide_replays(contenders, stored, authentication.nonce_lifetime_s))
-        store.file_requests(nonces.with_outcome(checked, decisions), step.number)
-        return {_NONCES: _live_claims(stored, decisions, step)}
-
-    OrderedStream(folder, data_dir, [Feed("event_requests", _ARRIVAL)], ingest).run(intake, intake.lateness_us())
+        case = guard.open_case(step)
+        checked = materialize(nonces.check_requests(on_all_cores(case.requests, "request_id"), authentication))
+        decisions, carried = guard.decide(step, case, nonces.nonce_contenders(checked))
+        store.file_requests(nonces.with_outcome(checked, decisions), step.number, some_again=bool(step.late))
+        return carried
+
+    OrderedStream(folder, data_dir, [Feed("event_requests", "received_at")], ingest).run(intake)
+    rejected = store.quarantine.read().select("request_id", "outcome")
     blocks = store.actions.read().selectExpr("event_id AS id", "true AS block_written")
-    accepted = store.events.read().join(blocks, "id", "left").selectExpr(
+    stored = store.events.read().join(blocks, "id", "left").selectExpr(
         "id AS request_id", "'accepted' AS outcome", "event_time", "src_ip", "is_anomaly", "verdict", "block_written"
     )
-    rejected = store.quarantine.read().select("request_id", "outcome")
+    accepted = stored.join(rejected, "request_id", "left_anti")
     return accepted.unionByName(rejected, allowMissingColumns=True).fillna(False, "block_written")
 
 
@@ -146,14 +200,11 @@ def stream_replay_guard(
 ) -> DataFrame:
     """Decide for each fresh request of a stream whether it is a replay, remembering live claims across restarts."""
     folder = output_folder(spark, output, "stream_replay_guard")
-    decisions = BatchTable(folder / "decisions", _DECISION_SCHEMA)
+    guard = _ReplayGuard(folder, local_table(spark, [], NONCE_SCHEMA), nonce_lifetime_s)
 
     def decide(step: Step) -> dict[str, DataFrame]:
-        stored = step.restore(_NONCES, local_table(spark, [], NONCE_SCHEMA))
-        fresh = check_freshness(step.rows, max_age_s).where("header_status = 'fresh'")
-        decisions.append(nonces.decide_replays(fresh, stored, nonce_lifetime_s), step.number)
-        return {_NONCES: _live_claims(stored, decisions.read_batch(step.number), step)}
-
-    headers = Feed("event_requests", _ARRIVAL, _HEADERS)
-    OrderedStream(folder, data_dir, [headers], decide).run(intake, intake.lateness_us())
-    return decisions.read().select("request_id", "nonce_key", "is_replay", "claim_id")
+        case = guard.open_case(step)
+        return guard.decide(step, case, check_freshness(case.requests, max_age_s).where("header_status = 'fresh'"))[1]
+
+    OrderedStream(folder, data_dir, [Feed("event_requests", "received_at", _HEADERS)], decide).run(intake)
+    return guard.decisions.read().select("request_id", "nonce_key", "is_replay", "claim_id")

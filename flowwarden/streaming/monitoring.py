@@ -6,22 +6,25 @@ from pyspark.sql import functions as F
 from flowwarden.functions.times import micros, micros_between
 from flowwarden.operators.blocklist import block_actions
 from flowwarden.operators.events import sourced_anomalies
+from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.response import unanswered
+from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.folders import output_folder
-from flowwarden.sources.sinks import BatchTable, UpsertTable
+from flowwarden.sources.sinks import BatchTable, RevisableTable, UpsertTable
 from flowwarden.sources.tables import Data, stream_table
 from flowwarden.streaming.ordered import UNFINISHED, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake, run_stream
 
-_WINDOW_SCHEMA = """
-    window_start timestamp, sensor_name string, events bigint, anomalies bigint, anomalous_sources bigint,
-    late_events bigint"""
+_WINDOW = ["window_start", "sensor_name"]
+_COUNTS = ("events", "anomalies", "anomalous_sources", "late_events")
+_WINDOW_SCHEMA = "window_start timestamp, sensor_name string"
 _UNANSWERED_SCHEMA = "event_id bigint, src_ip string, sensor_name string, created_at timestamp"
 
-_STORED = "unix_micros(created_at)"
 _SHARED = ("id", "src_ip", "created_at")
-_EVENTS = Feed("flow_events", _STORED, (*_SHARED, "sensor_name", "is_anomaly", "NULL AS action_type"))
-_ACTIONS = Feed("firewall_actions", _STORED, (*_SHARED, "NULL AS sensor_name", "NULL AS is_anomaly", "action_type"))
+_EVENTS = Feed("flow_events", "created_at", (*_SHARED, "sensor_name", "is_anomaly", "NULL AS action_type"))
+_ACTIONS = Feed(
+    "firewall_actions", "created_at", (*_SHARED, "NULL AS sensor_name", "NULL AS is_anomaly", "action_type")
+)
 
 
 def stream_anomaly_windows(
@@ -35,30 +38,32 @@ def stream_anomaly_windows(
 ) -> DataFrame:
     """Keep counts of events, anomalies and anomalous sources per sensor in windows of event time.
 
-    There is no watermark, so an event updates its own window however late it comes. Sources are counted
-    exactly by passing each on only the first time that its window sees it.
+    An event updates its own window however late it comes. The stream holds no state: a batch looks up the windows
+    that it touches in `windows`, and the sources that they have already counted in `sources`.
     """
     folder = output_folder(spark, output, "stream_anomaly_windows")
-    keys = ["window_start", "sensor_name"]
-    table = UpsertTable(folder / "windows", _WINDOW_SCHEMA, keys)
-    events = stream_table(spark, data_dir, "flow_events", intake.files_per_batch).withColumn(
-        "window_start", F.window("event_time", f"{window_s} seconds")["start"]
-    )
-    is_late = micros_between("event_time", "created_at") > micros(late_after_s)
-    new_sources = sourced_anomalies(events).select(*keys, "src_ip").dropDuplicates()
-    windows = (
-        events.select(*keys, "is_anomaly", is_late.alias("is_late"))
-        .unionByName(new_sources, allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(
-            F.count("is_anomaly").alias("events"),
+    windows = UpsertTable(folder / "windows", ", ".join([_WINDOW_SCHEMA, *(f"{n} bigint" for n in _COUNTS)]), _WINDOW)
+    sources = BatchTable(folder / "sources", f"{_WINDOW_SCHEMA}, src_ip string")
+
+    def count(events: DataFrame, batch: int) -> None:
+        window_start = F.window("event_time", f"{window_s} seconds")["start"].alias("window_start")
+        tallies = events.groupBy(window_start, "sensor_name", F.expr("if(is_anomaly, src_ip, '') AS src_ip")).agg(
+            F.count("*").alias("events"),
             F.count_if("is_anomaly").alias("anomalies"),
-            F.count("src_ip").alias("anomalous_sources"),
-            F.count_if("is_late").alias("late_events"),
+            F.count_if(micros_between("event_time", "created_at") > micros(late_after_s)).alias("late_events"),
         )
-    )
-    run_stream(windows, folder, intake, table.upsert, mode="update")
-    return table.read()
+        tallies, oldest = materialize_with(tallies, F.min(F.unix_micros("window_start")))
+        if oldest is not None:
+            seen = tallies.where("src_ip <> ''").select(*_WINDOW, "src_ip")
+            sources.append(seen.subtract(sources.read_since("window_start", oldest, batch).drop("batch")), batch)
+            gains = sources.read_batch(batch).withColumn("anomalous_sources", F.lit(1))
+            stored = windows.read_since("window_start", oldest, batch)
+            parts = tallies.unionByName(gains, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
+            totals = parts.groupBy(_WINDOW).agg(F.max("src_ip").alias("touched"), *(F.sum(n).alias(n) for n in _COUNTS))
+            windows.upsert(totals.where("touched IS NOT NULL").drop("touched").fillna(0), batch)
+
+    run_stream(stream_table(spark, data_dir, "flow_events", intake.files_per_batch), folder, intake, count)
+    return windows.read()
 
 
 def stream_unanswered_anomalies(
@@ -66,18 +71,23 @@ def stream_unanswered_anomalies(
 ) -> DataFrame:
     """Watch events and actions together, and report each anomaly whose source was not blocked within `within_s`.
 
-    An anomaly is reported once both streams have moved past its deadline, or the input has ended.
+    An anomaly is reported once either stream is past its deadline by the lateness, or the input has ended. So the
+    alerts keep coming when blocking has died. If the block turns up after all, the report is withdrawn.
     """
     folder = output_folder(spark, output, "stream_unanswered_anomalies")
-    table = BatchTable(folder / "unanswered", _UNANSWERED_SCHEMA)
+    table = RevisableTable(folder / "unanswered", _UNANSWERED_SCHEMA, ["event_id"])
     within_us = micros(within_s)
 
     def report(step: Step) -> dict[str, DataFrame]:
-        anomalies = sourced_anomalies(step.rows)
+        rows, reported = step.rows, None
+        if step.late:
+            since, touched = step.late.since - within_us, broadcast_if_small(step.late.rows.select("src_ip").distinct())
+            rows = materialize(rows.unionByName(step.late.history(since).join(touched, "src_ip")).distinct())
+            reported = table.read_since("created_at", since, step.number).join(touched, "src_ip")
         is_overdue = F.col("position") < step.watermark - within_us
-        missed = unanswered(anomalies.where(is_overdue), block_actions(step.rows), within_us)
-        table.append(missed.selectExpr("id AS event_id", "src_ip", "sensor_name", "created_at"), step.number)
-        return {} if step.is_last else {UNFINISHED: step.rows.where(~is_overdue).where("is_anomaly IS NOT FALSE")}
+        missed = unanswered(sourced_anomalies(rows).where(is_overdue), block_actions(rows), within_us)
+        table.revise(missed.withColumnRenamed("id", "event_id"), step.number, reported)
+        return {} if step.is_last else {UNFINISHED: rows.where(~is_overdue).where("is_anomaly IS NOT FALSE")}
 
-    OrderedStream(folder, data_dir, [_EVENTS, _ACTIONS], report).run(intake, intake.lateness_us())
+    OrderedStream(folder, data_dir, [_EVENTS, _ACTIONS], report, within_us).run(intake)
     return table.read()

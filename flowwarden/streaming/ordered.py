@@ -1,24 +1,24 @@
 """Streams whose rows must be judged in order, although their files may arrive in any order.
 
-Spark's own watermark drops whatever falls behind it, and its per-key state is handled by one task per
-key. Here the watermark never passes a row in a file that is still unread, so no row of a backlog is ever
-late. Rows that come early are set aside once, until the watermark passes them. State is carried from step
-to step as tables, so each step can use the same skew-proof operators as the batch jobs.
+Spark's checkpoint keeps track of files and batches. Its own watermark would drop whatever falls behind it, and its
+per-key state is handled by one task per key. So here open rows are carried from step to step as tables, and each step
+uses the same skew-proof operators as the batch jobs. Rows that come early are set aside until their time has come.
+Rows that come late are handed over as such, so that the job can revise what it has written.
 
-A step is a micro-batch, or the closing step at the end of the input. Its watermark is written down first
-and its carried tables last, so a step that is repeated after a crash decides exactly as before.
+A step is a micro-batch, or the closing step at the end of the input. Its watermark is written down first and its
+carried tables last, so a step that is repeated after a crash decides as before.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from flowwarden.session import materialize_with
 from flowwarden.sources.folders import Location
-from flowwarden.sources.schemas import TABLES
 from flowwarden.sources.tables import Data, read_table, stream_table
 from flowwarden.streaming.runner import Intake, run_stream
 
@@ -27,32 +27,45 @@ START, END = -(1 << 62), (1 << 63) - 1
 # The carried table whose rows come back among the next `Step.rows`.
 UNFINISHED = "unfinished"
 
-_PROGRESS_FILE = "progress.json"
+_CLOCK_FILE = "clock.json"
+_ORIGIN = ("feed", "file", "modified_us")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """An input table, SQL for the whole number that orders its rows, and SQL for the columns to pass on.
-
-    Rows that are equal in `copy_key` are copies; one that comes after its original was settled is skipped.
-    """
+    """An input table, the time column that gives each row its `position`, and SQL for the columns to pass on."""
 
     table: str
-    position: str
+    time: str
     columns: tuple[str, ...] = ("*",)
-    copy_key: str | None = None
 
-    def shape(self, rows: DataFrame) -> DataFrame:
-        origin = f"'{self.table}' AS feed", "input_file_name() AS file"
-        return rows.selectExpr(*self.columns, f"{self.position} AS position", *origin)
+    def shape(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.selectExpr(*self.columns, f"unix_micros({self.time}) AS position", *more)
+
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        origin = (f"'{self.table}'", "_metadata.file_path", "unix_micros(_metadata.file_modification_time)")
+        return self.shape(rows, *(f"{value} AS {name}" for value, name in zip(origin, _ORIGIN)))
+
+
+@dataclass(frozen=True)
+class Late:
+    """The `rows` of a step that may change earlier results, none before `since`.
+
+    `history` gives all rows of the input from a position up to the step's watermark.
+    """
+
+    rows: DataFrame
+    since: int
+    history: Callable[[int], DataFrame]
 
 
 @dataclass(frozen=True)
 class Step:
-    """The rows that `watermark` has just passed, and those left unfinished before, each with its `position`."""
+    """The rows that `watermark` has just passed, with the late ones and those left unfinished before."""
 
     number: int
     rows: DataFrame
+    late: Late | None
     watermark: int
     newest: int
     carried: Location | None
@@ -72,147 +85,135 @@ StepHandler = Callable[[Step], dict[str, DataFrame]]
 
 
 @dataclass(frozen=True)
-class _Progress:
-    """What is written down about a step.
+class _Clock:
+    """How far a step has come in the time of its rows.
 
-    `newest` is each feed's greatest position so far, and `settled` the greatest that a watermark has passed.
-    `early` names the tables of rows that are set aside, each with its greatest position.
+    `oldest` is the least position that it read, and `oldest_unread` the least that waits in a backlog. `newest` is
+    the greatest so far, `settled` the greatest that a watermark has passed, and `closed` the greatest at which the
+    input was taken to have ended. `early` names the tables of rows that are set aside, each with its greatest position.
     """
 
-    newest: dict[str, int]
+    oldest: int = END
+    oldest_unread: int = START
+    newest: int = START
     watermark: int = START
     settled: int = START
-    files: list[str] = field(default_factory=list)
+    closed: int = START
     early: dict[str, int] = field(default_factory=dict)
-
-    def followed_by(
-        self, number: int, spans: Sequence[Row], oldest_unread: int, lateness_us: int | None
-    ) -> "_Progress":
-        """The next step, which reads the files in `spans`. While more may come, the slowest feed sets the pace."""
-        newest = dict(self.newest)
-        for span in spans:
-            newest[span.feed] = max(newest[span.feed], span.newest)
-        promised = END if lateness_us is None else min(newest.values()) - lateness_us
-        watermark = max(min(oldest_unread, promised), self.settled + 1)
-        reaches = self.early | {f"step={number}": max((span.newest for span in spans), default=START)}
-        early = {part: reach for part, reach in reaches.items() if reach >= watermark}
-        settled = min(watermark - 1, max(newest.values()))
-        return _Progress(newest, watermark, settled, [span.file for span in spans], early)
-
-
-class _Backlog:
-    """Which files have been read, and how far back the others reach. Like Spark, it keeps one entry per file."""
-
-    def __init__(self, spark: SparkSession, data_dir: Data, feeds: Sequence[Feed], read: set[str]) -> None:
-        self._spark, self._data_dir, self._feeds = spark, data_dir, feeds
-        self._oldest: dict[str, int] = {}
-        self.read = read
-
-    def _files(self, feed: Feed) -> set[str]:
-        return set(read_table(self._spark, self._data_dir, feed.table).inputFiles())
-
-    def _rows(self, feed: Feed, files: set[str]) -> DataFrame:
-        return feed.shape(self._spark.read.schema(TABLES[feed.table]).parquet(*map(unquote, files)))
-
-    def oldest_unread(self, being_read: Sequence[str]) -> int:
-        """The least position still to come. Only the position column of a waiting file is scanned, and only once."""
-        oldest = END
-        for feed in self._feeds:
-            unread = self._files(feed).difference(self.read, being_read)
-            if unknown := unread - self._oldest.keys():
-                found = self._rows(feed, unknown).groupBy("file").agg(F.min("position")).collect()
-                self._oldest |= dict.fromkeys(unknown, END) | dict(found)
-            oldest = min([oldest, *(self._oldest[file] for file in unread)])
-        return oldest
-
-    def without_late_copies(self, rows: DataFrame, since: int, until: int) -> DataFrame:
-        """Drop the rows that files read earlier already held, looking only at positions in the given range."""
-        for feed in self._feeds:
-            if feed.copy_key:
-                earlier = self._rows(feed, self._files(feed) & self.read).where(F.col("position").between(since, until))
-                rows = rows.join(earlier.select(feed.copy_key).distinct(), feed.copy_key, "left_anti")
-        return rows
+    reached: dict[str, tuple[int, int]] = field(default_factory=dict)
+
+    def files_reached(self, spans: Sequence[Row]) -> dict[str, tuple[int, int]]:
+        """Per feed, the latest time of modification among the files read, and how many of them have it."""
+        reached = dict(self.reached)
+        for span in sorted(spans, key=lambda span: span.modified_us):
+            latest, count = reached.get(span.feed, (START, 0))
+            reached[span.feed] = (span.modified_us, count + 1 if span.modified_us == latest else 1)
+        return reached
+
+    def followed_by(self, number: int, spans: Sequence[Row], oldest_unread: int, lateness_us: int | None) -> "_Clock":
+        """The next step. The fastest feed sets the pace, so that one which falls silent holds nothing up."""
+        reach = max((span.newest for span in spans), default=START)
+        newest = max(self.newest, reach)
+        watermark = max(min(oldest_unread, END if lateness_us is None else newest - lateness_us), self.settled + 1)
+        early = {part: last for part, last in (self.early | {f"step={number}": reach}).items() if last >= watermark}
+        oldest, closed = min((span.oldest for span in spans), default=END), newest if watermark == END else self.closed
+        return _Clock(oldest, oldest_unread, newest, watermark, min(watermark - 1, newest), closed, early, self.reached)
 
 
 class OrderedStream:
-    """Runs a step handler over one or more feeds that share their columns."""
+    """Runs a step handler over one or more feeds that share their columns.
 
-    def __init__(self, folder: Location, data_dir: Data, feeds: Sequence[Feed], handle: StepHandler) -> None:
+    What was closed at a supposed end of the input can be changed by a row up to `reach_us` after that end.
+    """
+
+    def __init__(
+        self, folder: Location, data_dir: Data, feeds: Sequence[Feed], handle: StepHandler, reach_us: int = 0
+    ) -> None:
         self._spark, self._folder, self._data_dir = folder.spark, folder, data_dir
-        self._feeds, self._handle = feeds, handle
-        self._progress, self._state = folder / "progress", folder / "state"
+        self._feeds, self._handle, self._reach_us = feeds, handle, reach_us
+        self._clocks, self._state = folder / "clock", folder / "state"
         self._done = max(self._state.numbers("step"), default=None)
         self._written: list[Location] = []
-        self._backlog = _Backlog(self._spark, data_dir, feeds, self._files_read())
+        self._backlogs: dict[Feed, tuple[DataFrame, int]] = {}
 
-    def run(self, intake: Intake, lateness_us: int | None) -> None:
+    def run(self, intake: Intake) -> None:
         """Read the feeds. Without a lateness they count as complete, and the last step closes what is open."""
-        streams = [
-            feed.shape(stream_table(self._spark, self._data_dir, feed.table, intake.files_per_batch))
-            for feed in self._feeds
-        ]
-        stream = reduce(DataFrame.unionByName, streams)
-        no_rows = self._spark.read.schema(stream.drop("feed", "file").schema).parquet()
+        lateness_us, full_batch = intake.lateness_us(), intake.files_per_batch
+        streams = (stream_table(self._spark, self._data_dir, feed.table, full_batch) for feed in self._feeds)
+        stream = reduce(DataFrame.unionByName, map(Feed.with_origin, self._feeds, streams))
+        no_rows = self._spark.read.schema(stream.drop(*_ORIGIN).schema).parquet()
 
         # Micro-batch N is step 2N, which leaves the odd numbers for closing steps.
-        begun = max(self._progress.numbers("step"), default=0)
-        if begun % 2 and begun != self._done:
-            self._take_step(begun, no_rows, self._recorded(begun))
-        run_stream(stream, self._folder, intake, lambda batch, number: self._on_batch(batch, 2 * number, lateness_us))
-        last = self._recorded(self._done)
-        needs_closing = lateness_us is None and self._done is not None and last.watermark != END
+        def on_batch(batch: DataFrame, number: int) -> None:
+            if self._done is None or 2 * number > self._done:
+                spans = _spans(batch).collect()
+                last = self._clock(self._done)
+                reached = last.files_reached(spans)
+                taken = Counter(span.feed for span in spans)
+                behind = [feed for feed in self._feeds if taken[feed.table] == full_batch]
+                unread = min((self._oldest_unread(feed, *reached[feed.table]) for feed in behind), default=END)
+                clock = replace(last.followed_by(2 * number, spans, unread, lateness_us), reached=reached)
+                self._take_step(2 * number, batch.drop(*_ORIGIN), clock)
+
+        def close() -> None:
+            self._take_step(self._done + 1, no_rows, self._clock(self._done).followed_by(self._done + 1, [], END, None))
+
+        if self._done is not None and self._done % 2 == 0 and (self._clocks / f"step={self._done + 1}").exists():
+            close()
+        run_stream(stream, self._folder, intake, on_batch)
+        last = self._clock(self._done)
         # A stream that was stopped from outside also ends here, but with files unread it must stay open.
-        if needs_closing and self._backlog.oldest_unread([]) == END:
-            self._take_step(self._done + 1, no_rows, last.followed_by(self._done + 1, [], END, None))
-
-    def _recorded(self, number: int | None) -> _Progress:
-        if number is None:
-            return _Progress({feed.table: START for feed in self._feeds})
-        return _Progress(**(self._progress / f"step={number}" / _PROGRESS_FILE).read_json())
-
-    def _files_read(self) -> set[str]:
-        if self._done is None:
-            return set()
-        steps = self._spark.read.schema("files array<string>").json(self._progress.path, multiLine=True)
-        return {file for (file,) in steps.where(F.col("step") <= self._done).select(F.explode("files")).collect()}
-
-    def _on_batch(self, batch: DataFrame, number: int, lateness_us: int | None) -> None:
-        if self._done is not None and number <= self._done:
-            return
-        last = self._recorded(self._done)
-        ends = F.min("position").alias("oldest"), F.max("position").alias("newest")
-        spans = batch.groupBy("feed", "file").agg(*ends).collect()
-        oldest_unread = self._backlog.oldest_unread([span.file for span in spans])
-
-        rows = batch.drop("feed", "file")
-        oldest = min((span.oldest for span in spans), default=END)
-        if oldest <= last.settled:
-            rows = self._backlog.without_late_copies(rows, oldest, last.settled)
-        self._take_step(number, rows, last.followed_by(number, spans, oldest_unread, lateness_us))
-
-    def _take_step(self, number: int, arrived: DataFrame, proposed: _Progress) -> None:
+        if lateness_us is None and last.oldest_unread == END and last.watermark != END:
+            close()
+
+    def _clock(self, number: int | None) -> _Clock:
+        return _Clock() if number is None else _Clock(**(self._clocks / f"step={number}" / _CLOCK_FILE).read_json())
+
+    def _oldest_unread(self, feed: Feed, reached_us: int, files_at_that_time: int) -> int:
+        """The least position in the files that wait behind a full batch, so that a backlog causes no revisions.
+
+        Spark takes files in order of modification. Their positions are aggregated once per backlog, into a table.
+        """
+        if feed not in self._backlogs or reached_us > self._backlogs[feed][1]:
+            rows = read_table(self._spark, self._data_dir, feed.table)
+            waiting = rows.where(f"_metadata.file_modification_time >= timestamp_micros({reached_us})")
+            self._backlogs[feed] = materialize_with(_spans(feed.with_origin(waiting)), F.max("modified_us"))
+        later, tied = (f"min(oldest) FILTER (WHERE modified_us {relation} {reached_us})" for relation in ">=")
+        is_tie_open = f"count_if(modified_us = {reached_us}) > {files_at_that_time}"
+        return self._backlogs[feed][0].selectExpr(f"least({later}, if({is_tie_open}, {tied}, {END}))").first()[0]
+
+    def _history(self, since: int, until: int) -> DataFrame:
+        def rows_of(feed: Feed) -> DataFrame:
+            in_range = f"{feed.time} BETWEEN timestamp_micros({since}) AND timestamp_micros({until})"
+            return feed.shape(read_table(self._spark, self._data_dir, feed.table).where(in_range))
+
+        return reduce(DataFrame.unionByName, map(rows_of, self._feeds))
+
+    def _take_step(self, number: int, arrived: DataFrame, proposed: _Clock) -> None:
         name = f"step={number}"
-        if not (self._progress / name).exists():
-            with (self._progress / name).publishing() as draft:
-                (draft / _PROGRESS_FILE).write_json(asdict(proposed))
-        last, now = self._recorded(self._done), self._recorded(number)
+        if not (self._clocks / name).exists():
+            with (self._clocks / name).publishing() as draft:
+                (draft / _CLOCK_FILE).write_json(asdict(proposed))
+        last, now = self._clock(self._done), self._clock(number)
 
         position, early = F.col("position"), self._folder / "early"
         if name in now.early and not (early / name).exists():
             with self._own(early / name).publishing() as draft:
                 arrived.where(position > now.settled).sortWithinPartitions(position).write.parquet(draft.path)
-        rows, previous = arrived.where(position <= now.settled), None
+        rows, late, previous = arrived.where(position <= now.settled), None, None
         if self._done is not None:
             previous = self._state / f"step={self._done}"
             set_aside = self._spark.read.schema(rows.schema).parquet(*((early / part).path for part in last.early))
             rows = rows.union(set_aside.where(position.between(last.settled + 1, now.settled)))
+            since = min(now.oldest, last.settled + 1) if last.early else now.oldest
+            if since <= (sealed := max(last.settled, last.closed + self._reach_us)):
+                late = Late(rows.where(position <= sealed), since, lambda start: self._history(start, now.settled))
             rows = rows.union((previous / UNFINISHED).read(rows.schema))
 
-        carried = self._handle(Step(number, rows, now.watermark, max(now.newest.values()), previous))
+        carried = self._handle(Step(number, rows, late, now.watermark, now.newest, previous))
         with self._own(self._state / name).publishing() as draft:
             draft.write_tables(carried)
         self._done = number
-        self._backlog.read.update(now.files)
         self._release_all_but([self._state / name, *(early / part for part in now.early)])
 
     def _own(self, location: Location) -> Location:
@@ -225,3 +226,7 @@ class OrderedStream:
             if location not in needed:
                 location.discard()
         self._written = [location for location in self._written if location in needed]
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_ORIGIN).agg(F.min("position").alias("oldest"), F.max("position").alias("newest"))

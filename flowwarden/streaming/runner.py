@@ -1,7 +1,8 @@
 """Running a file stream, either until its input is used up or for good."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from threading import Event
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +18,8 @@ class Intake:
     keeps looking for new files at that interval, and otherwise it stops once it has read what is there.
 
     `lateness_s` matters to jobs whose results depend on time order. It says that more files will come, and
-    that their rows may be this much older than their table's newest so far. Without it the input counts as
-    complete, and whatever is still open at its end is closed.
+    how long to wait for rows that are older than the newest so far. Without it the input counts as complete,
+    and whatever is still open at its end is closed. Rows that come later yet revise what was written.
     """
 
     files_per_batch: int = 1000
@@ -48,6 +49,14 @@ def run_stream(
         query.stop()
 
 
+def run_in_turns[T](intake: Intake, catch_up: Callable[[Intake], T], stopping: Event | None = None) -> T:
+    """Run a chain of jobs on what is there: once or, with `poll_s`, again and again until `stopping` is set."""
+    while True:
+        result = catch_up(replace(intake, poll_s=None))
+        if intake.poll_s is None or (stopping or Event()).wait(intake.poll_s):
+            return result
+
+
 def stop_streams(folder: Location) -> None:
     """Stop the streams that run on a folder inside `folder`."""
     for query in folder.spark.streams.active:

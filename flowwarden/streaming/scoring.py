@@ -9,37 +9,32 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from threading import Event
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.features import FLOW_METADATA
-from flowwarden.functions.times import instant, micros
+from flowwarden.functions.times import instant
 from flowwarden.functions.vectors import named_features
 from flowwarden.models.bundle import CANDIDATE, LIVE, Bundle, ModelChoice, publish_bundle
 from flowwarden.models.scoring import assess_flows
-from flowwarden.operators.blocklist import greatest_id
 from flowwarden.operators.csv_files import file_headers
 from flowwarden.operators.flow_logs import logged_flows
 from flowwarden.operators.ordering import number_rows
-from flowwarden.operators.posts import admit, post_items, post_outlines, posted_flows, receipts, rejected_items
+from flowwarden.operators.posts import post_items, posted_flows, rejected_items
 from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds
 from flowwarden.session import materialize, side_by_side
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, TABLES
 from flowwarden.sources.sinks import BatchTable, without_stored
 from flowwarden.sources.tables import Data, read_table, stream_table
-from flowwarden.sources.text_files import read_lines, stream_csv_paths
-from flowwarden.streaming.ordered import UNFINISHED, Feed, OrderedStream, Step
-from flowwarden.streaming.runner import Intake, run_stream, stop_streams
+from flowwarden.streaming.log_follower import LogFollower
+from flowwarden.streaming.runner import Intake, run_in_turns, run_stream, stop_streams
 
 POSTS, LOGS = "url", "csv"
 _CHANNELS = (POSTS, LOGS)
 MODES = {POSTS: (POSTS,), LOGS: (LOGS,), "both": _CHANNELS}
 
-BACKLOG_FLOWS = 5000
-
 # When a rehearsed deployment switches bundles, unless told otherwise.
 SWITCH_AT = "2025-03-14T00:00:00Z"
 
@@ -49,8 +44,6 @@ _EVENTS = "flow_events.parquet"
 _EVENT_SCHEMA = f"source_id bigint, item_no bigint, model_name string, {TABLES['flow_events']}"
 _QUARANTINE_SCHEMA = "source_id bigint, item_no bigint, sensor_name string, reason string, content string"
 _HEADER_SCHEMA = "file_id bigint, header_no bigint, field_names array<string>"
-_ADMISSION_SCHEMA = """
-    post_id bigint, received_at timestamp, sensor_name string, accepted int, dropped int, backlog bigint"""
 
 
 @dataclass(frozen=True)
@@ -80,8 +73,9 @@ class _Channel:
         if batch == 0:
             return rows
         stored_as = ["source_id", "item_no"][: len(keys)]
-        scored, refused = (table.read_before(batch).select(stored_as) for table in (self._events, self._quarantine))
-        return without_stored(rows, scored.union(refused).toDF(*keys), keys)
+        least = rows.selectExpr(f"nvl(min({keys[0]}), 0)").first()[0]
+        scored, refused = (table.read_since("source_id", least, batch) for table in (self._events, self._quarantine))
+        return without_stored(rows, scored.select(stored_as).union(refused.select(stored_as)).toDF(*keys), keys)
 
     def store(self, flows: DataFrame, batch: int, rejected: DataFrame | None = None) -> None:
         """Append the flows as events. Those that cannot be scored join the `rejected` rows in the quarantine."""
@@ -96,8 +90,7 @@ class _Channel:
         origin = ("source_id", "item_no", "model_name")
         events, _ = number_rows(judged.select(*origin, "created_at", *EVENT_FIELDS), order=[])
         # One channel takes the even ids and the other the odd ones, so neither has to wait for the other.
-        last_id = _CHANNELS.index(self.name)
-        last_id = greatest_id(self._events.read(), default=last_id) if batch else last_id
+        last_id = self._events.greatest("id", batch, default=_CHANNELS.index(self.name))
         scored = events.where("mlp_score IS NOT NULL").withColumn("id", last_id + len(_CHANNELS) * F.col("row_no"))
         refused = events.where("mlp_score IS NULL").selectExpr(
             "source_id", "item_no", "sensor_name", "'feature_overflow' AS reason", "features_json AS content"
@@ -122,11 +115,6 @@ def _follow_posts(channel: _Channel, data_dir: Data, intake: Intake) -> None:
     run_stream(posts, channel.folder, intake, score)
 
 
-def _store_lines(channel: _Channel, lines: DataFrame, headers: DataFrame, batch: int) -> None:
-    names = {"file_id": "source_id", "line_no": "item_no", "read_at": "created_at"}
-    channel.store(logged_flows(lines, headers).withColumnsRenamed(names), batch)
-
-
 def _follow_log_lines(channel: _Channel, data_dir: Data, intake: Intake) -> None:
     """Stream a table of log lines, in which one log may be spread over many batches, in any order.
 
@@ -145,7 +133,8 @@ def _follow_log_lines(channel: _Channel, data_dir: Data, intake: Intake) -> None
         candidates = ahead.read().union(passed.read()).join(passed.read_batch(batch), "file_id", "left_semi")
         firsts = candidates.groupBy("file_id").agg(F.min(F.struct("header_no", "field_names")).alias("first"))
         unseen = channel.unseen(batch_lines, ["file_id", "line_no"], batch)
-        _store_lines(channel, unseen, firsts.select("file_id", "first.*"), batch)
+        names = {"file_id": "source_id", "line_no": "item_no", "read_at": "created_at"}
+        channel.store(logged_flows(unseen, firsts.select("file_id", "first.*")).withColumnsRenamed(names), batch)
 
     run_stream(lines, look_ahead, replace(intake, poll_s=None), partial(note_first_lines, ahead))
     if not channel.stopping.is_set():
@@ -153,20 +142,15 @@ def _follow_log_lines(channel: _Channel, data_dir: Data, intake: Intake) -> None
 
 
 def _follow_log_folder(channel: _Channel, log_folder: str, sensor_name: str | None, intake: Intake) -> None:
-    """Stream a folder into which finished CSV logs are rotated."""
-    spark = channel.folder.spark
-
-    def score(files: DataFrame, batch: int) -> None:
-        lines = read_lines(spark, [unquote(row.path) for row in files.collect()], "UTF-8").select(
-            "file_id",
-            "line_no",
-            F.lit(sensor_name).cast("string").alias("sensor_name"),
-            F.col("modified_at").alias("read_at"),
-            "line",
-        )
-        _store_lines(channel, lines, file_headers(lines), batch)
+    """Collect the new lines of growing and rotating CSV logs into a table, and stream that."""
+    collected = channel.folder / "collected"
+    follower = LogFollower(collected, log_folder, sensor_name)
+
+    def catch_up(once: Intake) -> None:
+        follower.poll(intake)
+        _follow_log_lines(channel, collected.path, once)
 
-    run_stream(stream_csv_paths(spark, log_folder, intake.files_per_batch), channel.folder, intake, score)
+    run_in_turns(intake, catch_up, channel.stopping)
 
 
 def score_flows(
@@ -270,54 +254,36 @@ def deploy_model_and_resume(
     output: str | None = None,
     before: str = LIVE,
     after: str = CANDIDATE,
+    after_models: str | None = None,
+    before_sha256: str | None = None,
+    after_sha256: str | None = None,
     switch_at: str = SWITCH_AT,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Score recorded posts across a deployment: with bundle `before` until `switch_at`, and then with `after`.
 
-    Each bundle is checked, published to `models` and pinned by its SHA-256. The stream stops for the switch and
-    resumes from its saved position, so no flow is lost or scored twice. A live service is switched the same way:
-    stop `score_flows`, and start it on the same output folder with the new model.
+    The bundles come from the `model_bundles` table, or the second from `after_models`. Each is checked, held against
+    the SHA-256 configured for its file, and published to `models`. The stream stops for the switch and resumes from
+    its saved position, so no flow is lost or scored twice; a rerun scores new posts with the second bundle. A live
+    service is switched the same way: stop `score_flows`, and start it on the same output folder with the new model.
     """
+    choices = ModelChoice(before, None, before_sha256), ModelChoice(after, after_models, after_sha256)
+    bundles = [choice.load(spark, data_dir) for choice in choices]
     folder = output_folder(spark, output, "deploy_model_and_resume")
-    models = [publish_bundle(ModelChoice(name).load(spark, data_dir), folder / "models") for name in (before, after)]
-    inbox = folder / "inbox"
+    inbox, switched = folder / "inbox", folder / "switched"
     deliveries = BatchTable(inbox / "flow_posts.parquet", TABLES["flow_posts"])
-    is_early = F.col("received_at") < instant(switch_at)
-    for phase, (model, arrives) in enumerate(zip(models, (is_early, ~is_early))):
-        if not deliveries.has_batch(phase + 1):
-            deliveries.append(read_table(spark, data_dir, "flow_posts").where(arrives), phase)
-            events = score_flows(spark, inbox.path, output=folder.path, model=model, thresholds=thresholds)
-    return events.selectExpr(
+
+    def score(posts: DataFrame, bundle: Bundle) -> DataFrame:
+        deliveries.append(without_stored(posts, deliveries.read(), ["post_id"]), deliveries.next_batch())
+        model = publish_bundle(bundle, folder / "models")
+        return score_flows(spark, inbox.path, output=folder.path, model=model, thresholds=thresholds)
+
+    recorded = read_table(spark, data_dir, "flow_posts")
+    if not switched.exists():
+        score(recorded.where(F.col("received_at") < instant(switch_at)), bundles[0])
+        switched.make_folder()
+    return score(recorded, bundles[1]).selectExpr(
         "source_id AS post_id",
         "int(item_no) AS item_no",
         *("model_name", "mlp_score", "iso_score", "is_anomaly", "verdict"),
     )
-
-
-def stream_overload_shedding(
-    spark: SparkSession,
-    data_dir: Data,
-    *,
-    output: str | None = None,
-    capacity: int = BACKLOG_FLOWS,
-    drain_s: float = 60.0,
-    intake: Intake = Intake(),
-) -> DataFrame:
-    """Tell per post how many flows a backlog of `capacity`, emptied every `drain_s`, accepts and drops.
-
-    The scoring jobs never shed load; unread files simply wait. This job is for a front end that must refuse.
-    """
-    folder = output_folder(spark, output, "stream_overload_shedding")
-    admissions = BatchTable(folder / "admissions", _ADMISSION_SCHEMA)
-    drain_us = micros(drain_s)
-
-    def decide(step: Step) -> dict[str, DataFrame]:
-        in_finished_interval = F.col("position") < step.watermark - step.watermark % drain_us
-        offers = receipts(post_outlines(step.rows.where(in_finished_interval)))
-        admissions.append(admit(offers, capacity, drain_us), step.number)
-        return {} if step.is_last else {UNFINISHED: step.rows.where(~in_finished_interval)}
-
-    posts = Feed("flow_posts", "unix_micros(received_at)", copy_key="post_id")
-    OrderedStream(folder, data_dir, [posts], decide).run(intake, intake.lateness_us())
-    return admissions.read()

@@ -2,52 +2,84 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.vectors import spread_features
 from flowwarden.operators.flows import FlowTimeouts, build_flows, conversation_columns, ip_packets
 from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.operators.ordering import number_rows
 from flowwarden.operators.sensor import RECORDS_PER_BODY, pack_posts, records_of_flows, unpack_own_posts
 from flowwarden.session import materialize
 from flowwarden.sources.folders import Location, output_folder
-from flowwarden.sources.schemas import FEATURES, TABLES
-from flowwarden.sources.sinks import BatchTable
+from flowwarden.sources.schemas import TABLES
+from flowwarden.sources.sinks import BatchTable, RevisableTable
 from flowwarden.sources.tables import Data
 from flowwarden.streaming.ordered import UNFINISHED, Feed, OrderedStream, Step
 from flowwarden.streaming.runner import Intake
 
-_PACKETS = Feed("packets", "unix_micros(ts)", copy_key="packet_id")
-_FLOW_SCHEMA = f"""
-    first_packet_id bigint, sensor_name string, src_ip string, src_port int, dst_ip string, dst_port int,
-    proto string, started_at timestamp, ended_at timestamp, packets bigint, expiry string, {FEATURES}"""
+_FLOW_SCHEMA = """
+    record_id bigint, first_packet_id bigint, sensor_name string, src_ip string, src_port int, dst_ip string,
+    dst_port int, proto string, event_time timestamp, ended_at timestamp, packets bigint, expiry string,
+    features array<double>"""
 
+# A late packet can only add to a flow that keeps its first packet, so these tell whether a flow has changed.
+_SAME_FLOW = ["first_packet_id", "packets", "expiry"]
 
-def follow_packets(
-    folder: Location, data_dir: Data, timeouts: FlowTimeouts, intake: Intake, emit: Callable[[DataFrame, int], None]
-) -> None:
-    """Stream the packets, and pass each flow to `emit` exactly once, in the step in which it expires.
 
-    An open flow is carried as its packets, which the active timeout keeps from growing old.
+def _key() -> Column:
+    return conversation_columns()["key"].alias("key")
+
+
+class FlowTracker:
+    """Appends each flow to the table `flows` once, in the step in which it expires, under a rising `record_id`.
+
+    An open flow is carried as its packets, which the active timeout keeps from growing old. If a packet comes after
+    its flow was written, its conversation is rebuilt from there on, and the flows that change are withdrawn.
     """
-    limits = timeouts.in_micros()
 
-    def expire(step: Step) -> dict[str, DataFrame]:
-        flows = build_flows(step.rows, timeouts)
-        if step.is_last:
-            emit(flows, step.number)
-            return {}
-        flows = materialize(flows)
-        is_open = (F.col("expiry") == "idle") & (F.unix_micros("ended_at") >= step.watermark - limits.idle_us)
-        emit(flows.where(~is_open), step.number)
+    def __init__(self, folder: Location, timeouts: FlowTimeouts) -> None:
+        self._folder, self._timeouts, self._limits = folder, timeouts, timeouts.in_micros()
+        self.flows = RevisableTable(folder / "flows", _FLOW_SCHEMA, ["record_id"])
 
-        key = conversation_columns()["key"].alias("key")
-        open_since = broadcast_if_small(flows.where(is_open).select(key, F.unix_micros("event_time").alias("since")))
-        recent = ip_packets(step.rows).where(F.col("position") > step.watermark - limits.idle_us - limits.span_us)
-        in_open_flows = recent.select("*", key).join(open_since, "key").where("position >= since")
-        return {UNFINISHED: in_open_flows.drop("key", "since")}
+    def follow(self, data_dir: Data, intake: Intake, pass_on: Callable[[DataFrame, int], None] | None = None) -> None:
+        """Stream the packets. `pass_on` gets the stored flows and the number of each step."""
 
-    OrderedStream(folder, data_dir, [_PACKETS], expire).run(intake, intake.lateness_us())
+        def take(step: Step) -> dict[str, DataFrame]:
+            carried = self._expire(step)
+            if pass_on:
+                pass_on(self.flows.added.read_batch(step.number), step.number)
+            return carried
+
+        OrderedStream(self._folder, data_dir, [Feed("packets", "ts")], take, self._limits.idle_us).run(intake)
+
+    def _expire(self, step: Step) -> dict[str, DataFrame]:
+        packets, reopened = self._reopen(step) if step.late else (step.rows, None)
+        flows, _ = number_rows(build_flows(packets, self._timeouts), [], "record_id")
+        flows = flows.withColumn("record_id", F.col("record_id") + self.flows.added.greatest("record_id", step.number))
+        is_open = (F.col("expiry") == "idle") & (F.unix_micros("ended_at") >= step.watermark - self._limits.idle_us)
+        self.flows.revise(flows.where(~is_open), step.number, reopened, _SAME_FLOW)
+        if step.is_last:
+            return {}
+        open_since = broadcast_if_small(flows.where(is_open).select(_key(), F.unix_micros("event_time").alias("since")))
+        recent = ip_packets(packets).where(F.col("position") > step.watermark - self._longest_us())
+        in_open_flows = recent.select("*", _key()).join(open_since, "key").where("position >= since")
+        return {UNFINISHED: in_open_flows.drop("key", "since").distinct()}
+
+    def _longest_us(self) -> int:
+        """How long after its start a flow can be affected by a packet."""
+        return self._limits.span_us + self._limits.idle_us
+
+    def _reopen(self, step: Step) -> tuple[DataFrame, DataFrame]:
+        """The step's packets with those of the written flows that late ones may change, and these flows."""
+        earliest = step.late.since - self._longest_us()
+        touched = ip_packets(step.late.rows).groupBy(_key()).agg(F.min("position").alias("late_us"))
+        written = self.flows.read_since("event_time", earliest, step.number).select("*", _key())
+        written = written.withColumn("position", F.unix_micros("event_time")).join(broadcast_if_small(touched), "key")
+        reopened = materialize(written.where(F.col("position") >= F.col("late_us") - self._longest_us()))
+        starts = broadcast_if_small(reopened.groupBy("key").agg(F.min("position").alias("since")))
+        again = step.late.history(earliest).select("*", _key()).join(starts, "key").where("position >= since")
+        return step.rows.unionByName(again.drop("key", "since")), reopened
 
 
 def stream_packet_flows(
@@ -59,14 +91,10 @@ def stream_packet_flows(
     intake: Intake = Intake(),
 ) -> DataFrame:
     """Follow the packets, and append each flow with all 34 features to `flows` once it has expired."""
-    folder = output_folder(spark, output, "stream_packet_flows")
-    table = BatchTable(folder / "flows", _FLOW_SCHEMA)
-
-    def emit(flows: DataFrame, step: int) -> None:
-        table.append(spread_features(flows.withColumnRenamed("event_time", "started_at")), step)
-
-    follow_packets(folder, data_dir, timeouts, intake, emit)
-    return table.read().drop("sensor_name", "src_ip", "src_port", "dst_ip", "dst_port", "proto")
+    tracker = FlowTracker(output_folder(spark, output, "stream_packet_flows"), timeouts)
+    tracker.follow(data_dir, intake)
+    columns = ("first_packet_id", "event_time AS started_at", "ended_at", "packets", "expiry", "features")
+    return spread_features(tracker.flows.read().selectExpr(*columns))
 
 
 def sensor_flow_export(
@@ -80,18 +108,20 @@ def sensor_flow_export(
 ) -> DataFrame:
     """Follow the packets, write expired flows as batched JSON records, and return what these records say.
 
-    The bodies form a `flow_posts` table, so `output` can serve as the data folder of the scoring jobs.
+    The bodies form a `flow_posts` table, so `output` can serve as the data folder of the scoring jobs. A flow that
+    late packets change is posted anew, and its old record is listed in `flows_withdrawn` and not returned.
     """
     folder = output_folder(spark, output, "sensor_flow_export")
     posts = BatchTable(folder / "flow_posts.parquet", f"{TABLES['flow_posts']}, record_ids array<bigint>")
 
-    def emit(flows: DataFrame, step: int) -> None:
+    def post(flows: DataFrame, step: int) -> None:
         posts.append(pack_posts(records_of_flows(flows), records_per_body), step)
 
-    follow_packets(folder, data_dir, timeouts, intake, emit)
-    return spread_features(unpack_own_posts(posts.read())).selectExpr(
-        "record_id AS first_packet_id",
-        *("event_time", "sensor_name", "src_ip", "src_port", "dst_ip", "proto"),
+    tracker = FlowTracker(folder, timeouts)
+    tracker.follow(data_dir, intake, post)
+    records = spread_features(unpack_own_posts(posts.read()))
+    return records.join(tracker.flows.read().select("record_id", "first_packet_id"), "record_id").select(
+        *("first_packet_id", "event_time", "sensor_name", "src_ip", "src_port", "dst_ip", "proto"),
         *("destination_port", "flow_duration", "total_length_of_fwd_packets", "total_length_of_bwd_packets"),
         *("packet_length_mean", "packet_length_std", "flow_bytes_s", "flow_packets_s"),
     )

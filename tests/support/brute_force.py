@@ -487,3 +487,23 @@ def controller_rules(folder) -> list[dict]:
             for ip in before | after
         ]
     return rows
+
+
+def repair_commands(folder) -> list[dict]:
+    log = sorted(load(folder, "firewall_actions"), key=lambda row: row["id"])
+    log = [row | {"kind": row["action_type"].upper(), "action_id": row["id"]} for row in log]
+    commands = []
+    for gateway, listed in grouped(load(folder, "firewall_rules"), "gateway").items():
+        listings = sorted(grouped(listed, "listed_at").items())
+        cuts = [next((n for n, row in enumerate(log) if row["created_at"] > time), len(log)) for time, _ in listings]
+        for (time, rules), start, end in zip(listings, cuts, [*cuts[1:], len(log)]):
+            copies = Counter(row["src_ip"] for row in rules if (row["chain_name"], row["jump"]) == ("FORWARD", "DROP"))
+            last_old = {row["src_ip"]: row for row in log[:start] if row["kind"] in ("BLOCK", "UNBLOCK")}
+            old_blocks = [row | {"command": "restore"} for row in last_old.values() if row["kind"] == "BLOCK"]
+            for action in old_blocks + log[start:end]:
+                had = copies[action["src_ip"]]
+                copies[action["src_ip"]] = has = {"BLOCK": had or 1, "UNBLOCK": 0}.get(action["kind"], had)
+                if has != had:
+                    change = {"command": "add" if has else "remove", "copies": abs(has - had)}
+                    commands.append({"gateway": gateway, "listed_at": time} | change | action)
+    return commands

@@ -19,7 +19,7 @@ from flowwarden.plans.firewall import auto_block_actions, current_blocklist
 from flowwarden.plans.requests import sign_outgoing_events
 from flowwarden.sources.folders import Location
 from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from flowwarden.streaming import controller, event_store, ordered, scoring, sensor
+from flowwarden.streaming import controller, event_store, forwarding, ordered, scoring, sensor
 from flowwarden.streaming.runner import Intake
 from tests.support import brute_force
 from tests.support.brute_force import Model
@@ -152,17 +152,18 @@ def test_scoring_a_folder_of_rotated_logs(spark, made_up_data, tmp_path):
     logs = tmp_path / "flow logs"
     logs.mkdir()
 
-    def events_after(name: str, text: bytes) -> set:
+    def events_after(name: str, text: bytes) -> Counter:
         (logs / name).write_bytes(text)
         events = scoring.score_flow_log(
             spark, made_up_data, output=tmp_path / "out", log_folder=str(logs), sensor_name="s"
         )
-        return set(map(tuple, events.select("line_no", "sensor_name", "src_ip", "dst_port").collect()))
+        return Counter(map(tuple, events.select("line_no", "sensor_name", "src_ip", "dst_port").collect()))
 
     first = events_after("1.csv", "\nSrc IP,Dst Port\nbüro,80\n10.0.0.2\n".encode())
-    assert first == {(3, "s", "büro", 80), (4, "s", "10.0.0.2", None)}
+    assert first == {(3, "s", "büro", 80): 1, (4, "s", "10.0.0.2", None): 1}
+    (logs / "1.csv").rename(logs / "2.csv")
     # The byte that is not UTF-8 is made up for the test.
-    assert events_after("2.csv", b"dest_port,src\r\n22,\xff,surplus") == first | {(2, "s", "�", 22)}
+    assert events_after("1.csv", b"dest_port,src\r\n22,\xff,surplus") == {**first, (2, "s", "�", 22): 1}
 
 
 def test_deployment_switches_models_without_rescoring(spark, data, tmp_path):
@@ -186,21 +187,39 @@ def test_unfit_or_altered_models_are_refused_before_any_output(spark, made_up_da
     assert not (tmp_path / "out").exists()
 
 
-def test_a_full_backlog_refuses_the_rest_of_a_post(spark, made_up_data, as_if_large):
-    backlog, expected = Counter(), []
-    for post, _, elements in sorted(
-        brute_force.post_elements(made_up_data), key=lambda row: (row[0]["received_at"], row[0]["post_id"])
-    ):
-        minute, offered = post["received_at"].replace(second=0), sum(
-            isinstance(item, brute_force.Members) for item in elements
-        )
-        accepted = min(offered, 25 - backlog[minute])
-        backlog[minute] += accepted
-        expected.append(post | {"accepted": accepted, "dropped": offered - accepted, "backlog": backlog[minute]})
-    assert any(row["dropped"] for row in expected)
-    assert_rows(
-        scoring.stream_overload_shedding(spark, made_up_data, capacity=25, intake=Intake(files_per_batch=1)), expected
-    )
+def test_a_deployment_checks_configured_hashes_and_scores_posts_that_came_since(spark, made_up_data, tmp_path):
+    def deploy(post_id: int, **settings) -> dict:
+        write_table(tmp_path, "flow_posts", [{"post_id": post_id, "received_at": at(-1), "body": "{}"}])
+        events = scoring.deploy_model_and_resume(spark, tmp_path, output=tmp_path / "out", **settings)
+        return dict(events.select("post_id", "model_name").collect())
+
+    write_table(tmp_path, "model_bundles", load(made_up_data, "model_bundles"))
+    digest = hashlib.sha256((tmp_path / "model_bundles.parquet" / "part-000.parquet").read_bytes()).hexdigest()
+    with pytest.raises(ValueError, match="SHA-256"):
+        deploy(1, before_sha256=digest, after_sha256="0" * 64)
+    assert not (tmp_path / "out").exists()
+    assert deploy(2, before_sha256=digest, after_sha256=digest) == {1: "live", 2: "live"}
+    assert deploy(3) == {1: "live", 2: "live", 3: "candidate"}
+
+
+def test_scored_events_are_forwarded_once_and_judged_by_the_store(spark, made_up_data, tmp_path):
+    posts, signed = load(made_up_data, "flow_posts"), []
+    posts.append({"post_id": 999, "received_at": at(0), "body": json.dumps({"Protocol": "x" * 17})})
+    write_table(tmp_path, "model_bundles", load(made_up_data, "model_bundles"))
+    for some in (posts[::2], posts[1::2]):
+        write_table(tmp_path, "flow_posts", some)
+        earlier, signed = signed, rows_of(forwarding.forward_scored_events(spark, tmp_path, output=tmp_path / "out"))
+        assert all(row in signed for row in earlier)
+
+    flows = Model.named(tmp_path).live_events(brute_force.posted_flows(tmp_path))
+    assert len({row["x_nonce"] for row in signed}) == len(signed) == len(flows)
+    for row, flow in zip(*(sorted(rows, key=lambda row: (row["post_id"], row["item_no"])) for rows in (signed, flows))):
+        body = json.loads(row["body"])
+        assert row["x_signature"] == brute_force.signature(row) and body["mlp_score"] == flow["mlp_score"]
+        assert body["features_json"] == {name: flow[column] for name, column in zip(FEATURE_NAMES, FEATURE_COLUMNS)}
+        accepted = ("accepted", flow["verdict"], flow["is_anomaly"])
+        judged = ("bad_value", None, False) if row["post_id"] == 999 else accepted
+        assert (row["outcome"], row["verdict"], row["block_written"]) == judged
 
 
 def test_signed_ingest_fills_all_its_tables(spark, made_up_data, tmp_path):
