@@ -29,15 +29,22 @@ _FURNITURE_NAMES = frozenset(
 )
 # A class such as `has-sidebar` describes a layout, not its element.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no)[-_]\S*")
+# A reference far beyond the last code point, whose digits Python may refuse to convert.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 class Line(NamedTuple):
-    """A block's text, and what the markup says about it. `is_link` means that it is mostly the text of links."""
+    """A block's text, and what the markup says about it. `is_link` means that it is mostly the text of links.
+
+    `joint_depth` counts the elements that hold both this line and the one before it.
+    """
 
     text: str
     in_article: bool
     is_prose: bool
+    is_headline: bool
     is_link: bool
+    joint_depth: int
 
 
 class _Context(NamedTuple):
@@ -52,7 +59,7 @@ def page_lines(html: str | None) -> tuple[str, list[Line]]:
     """The title and the lines of a page, with references decoded and white space collapsed. Any text can be read."""
     reader = _LineReader()
     # Browsers take `<![` for the start of a comment, where the parser would stop at an unknown marked section.
-    reader.feed((html or "").replace("<![", "<!-["))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or "").replace("<![", "<!-["))
     reader.close()
     reader.end_line()
     return reader.title, reader.lines
@@ -61,7 +68,7 @@ def page_lines(html: str | None) -> tuple[str, list[Line]]:
 def _is_furniture(tag: str, attributes: dict[str, str | None], outer: _Context) -> bool:
     if tag in _FURNITURE_TAGS or tag == "header" and not outer.in_article:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in ("html", "body"):
         return False
     if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
         return True
@@ -75,7 +82,7 @@ class _LineReader(HTMLParser):
         super().__init__()
         self.title, self.lines = "", []
         self._open, self._open_tags = [_Context()], Counter()
-        self._pieces, self._link_chars, self._line_context = [], 0, _Context()
+        self._pieces, self._link_chars, self._marks, self._joint_depth = [], 0, (), 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -86,7 +93,9 @@ class _LineReader(HTMLParser):
                 self._close(tag)
         if tag not in _VOID:
             outer, attributes = self._open[-1], dict(attrs)
-            is_furniture = outer.is_furniture or _is_furniture(tag, attributes, outer)
+            # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
+            is_main = "main" in (tag, attributes.get("role"))
+            is_furniture = not is_main and (outer.is_furniture or _is_furniture(tag, attributes, outer))
             in_article = outer.in_article or tag == "article" or attributes.get("itemprop") == "articleBody"
             is_prose, in_link = outer.is_prose or tag in _PROSE, outer.in_link or "href" in attributes
             self._open.append(_Context(tag, is_furniture, in_article, is_prose, in_link))
@@ -104,12 +113,12 @@ class _LineReader(HTMLParser):
         elif not context.is_furniture:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) * context.in_link
-            self._line_context = context
+            self._marks = context.in_article, context.is_prose, self._open_tags["h1"] > 0
 
     def end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            context = self._line_context
-            self.lines.append(Line(text, context.in_article, context.is_prose, 3 * self._link_chars > 2 * len(text)))
+            self.lines.append(Line(text, *self._marks, 3 * self._link_chars > 2 * len(text), self._joint_depth))
+            self._joint_depth = len(self._open) - 1
         self._pieces, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -117,5 +126,6 @@ class _LineReader(HTMLParser):
         while self._open_tags[tag]:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+            self._joint_depth = min(self._joint_depth, len(self._open) - 1)
             if closed == tag:
                 return

@@ -10,6 +10,7 @@ running text inside an `article` always stays.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, islice
 from os.path import commonprefix
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.html_lines import Line, page_lines
 from flowwarden.llm.tables import read_corpus
-from flowwarden.llm.words import piece_ranges
+from flowwarden.llm.words import bounds_of, piece_ranges
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import number_rows
 from flowwarden.session import arrow_schema, materialize
@@ -29,17 +30,21 @@ from flowwarden.sources.tables import Data
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _DELETIONS = "key struct<url_hash: long, html_hash: long>, shared array<int>"
 
+# With less than this share of a page's text, an `article` element is a mere teaser.
+_LEAST_ARTICLE, _LEAST_HEADED_ARTICLE = 1 / 3, 1 / 20
+
 
 @dataclass(frozen=True)
 class Pairing:
     """A page's partner is sought among the `reach` pages on either side of it. A task pairs `run_pages` pages.
 
     A neighbour with the same title that would leave less than `least_own_share` of a page's text is a copy of the
-    page and not a sibling, so the next nearest is tried.
+    page and not a sibling, so the next nearest is tried. Running text must also be in `witnesses` more siblings.
     """
 
     reach: int = 3
     least_own_share: float = 0.25
+    witnesses: int = 2
     run_pages: int = 256
 
     def __post_init__(self) -> None:
@@ -51,8 +56,8 @@ def extract_main_text(pages: DataFrame, pairing: Pairing = Pairing()) -> DataFra
     """For each row of `pages` (page_id, url, html): page_id, url, text, n_chars and shared_lines.
 
     The text is the page's remaining blocks in order, one per line; shared_lines counts those that differencing
-    deleted. If an `article` holds a third or more of what remains, the text outside it goes as well, and so do
-    lines of links outside any article.
+    deleted. Text outside the `article` goes as well. A page without one loses its lines of links, and is narrowed
+    to the element that holds its headline and at least half of its text.
 
     Null or empty HTML gives an empty text, and long pages are read whole. A page without a URL or without a
     sibling on its host is judged by its markup alone. Of equally near partners, the one that is closer and then
@@ -85,7 +90,7 @@ def _template_lines(pages: DataFrame, pairing: Pairing) -> DataFrame:
 
 
 def _outline(html: Column) -> Column:
-    @F.arrow_udf("title long, hashes binary, lengths binary, is_safe binary")
+    @F.arrow_udf("title long, hashes binary, lengths binary, in_article binary, is_prose binary")
     def outline(pages: pa.Array) -> pa.Array:
         outlines = []
         for title, lines in (page_lines(page.as_py()) for page in pages):
@@ -94,7 +99,8 @@ def _outline(html: Column) -> Column:
                     "title": xxhash.xxh3_64_intdigest(title.encode()) >> 1,
                     "hashes": b"".join(xxhash.xxh3_64_digest(line.text.encode()) for line in lines),
                     "lengths": np.array([len(line.text) for line in lines], np.int32).tobytes(),
-                    "is_safe": bytes(line.in_article and line.is_prose for line in lines),
+                    "in_article": bytes(line.in_article for line in lines),
+                    "is_prose": bytes(line.is_prose for line in lines),
                 }
             )
         return pa.array(outlines)
@@ -118,12 +124,20 @@ def _shared_with_nearest(pages: list[dict], place: int, pairing: Pairing) -> lis
     around = range(max(place - pairing.reach, 0), min(place + pairing.reach + 1, len(pages)))
     neighbours = [other for other in around if other != place and pages[other]["host"] == page["host"]]
     neighbours.sort(key=lambda other: (-len(commonprefix([page["path"], pages[other]["path"]])), abs(other - place)))
-    for theirs in (pages[other]["outline"] for other in neighbours):
-        is_shared = in_common_subsequence(hashes, np.frombuffer(theirs["hashes"], np.int64))
-        least_own = pairing.least_own_share * lengths.sum() if theirs["title"] == own["title"] else 1
-        if theirs["hashes"] and lengths[~is_shared].sum() >= least_own:
-            return np.flatnonzero(is_shared & ~np.frombuffer(own["is_safe"], bool)).tolist()
-    return []
+
+    def alignments() -> Iterator[np.ndarray]:
+        for theirs in (pages[other]["outline"] for other in neighbours):
+            is_shared = in_common_subsequence(hashes, np.frombuffer(theirs["hashes"], np.int64))
+            least_own = pairing.least_own_share * lengths.sum() if theirs["title"] == own["title"] else 1
+            if theirs["hashes"] and lengths[~is_shared].sum() >= least_own:
+                yield is_shared
+
+    siblings, is_prose = alignments(), np.frombuffer(own["is_prose"], bool)
+    is_template = next(siblings, False) & ~(is_prose & np.frombuffer(own["in_article"], bool))
+    # Two articles may share a paragraph by chance, so one goes only if the next siblings have it too.
+    for is_shared in islice(siblings, pairing.witnesses if (is_template & is_prose).any() else 0):
+        is_template &= is_shared | ~is_prose
+    return np.flatnonzero(is_template).tolist()
 
 
 def in_common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -159,10 +173,29 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _main_text(lines: list[Line], shared: set[int]) -> str:
-    lines = [line for place, line in enumerate(lines) if place not in shared and (line.in_article or not line.is_link)]
-    article = [line for line in lines if line.in_article]
-    is_main = 3 * sum(len(line.text) for line in article) >= sum(len(line.text) for line in lines)
-    return "\n".join(line.text for line in (article if is_main else lines))
+    """What differencing left, narrowed to the `article`, or else to the element that holds the headline."""
+    is_left = [place not in shared and (line.in_article or not line.is_link) for place, line in enumerate(lines)]
+    sizes = np.array([len(line.text) for line in lines], np.int64) * is_left
+    in_article = sizes * [line.in_article for line in lines]
+    has_headline = any(line.in_article and line.is_headline for line in lines)
+    if in_article.sum() >= sizes.sum() * (_LEAST_HEADED_ARTICLE if has_headline else _LEAST_ARTICLE):
+        return "\n".join(line.text for line in compress(lines, in_article))
+    main = _around_headline(lines, sizes)
+    return "\n".join(line.text for line in compress(lines[main], sizes[main]))
+
+
+def _around_headline(lines: list[Line], sizes: np.ndarray) -> slice:
+    """The lines of the innermost element that holds the first remaining `h1`, another line, and half of the text."""
+    start = last = next((place for place, line in enumerate(lines) if line.is_headline and sizes[place]), None)
+    joints, reached = [-1, *(line.joint_depth for line in lines[1:]), -1], bounds_of(sizes)
+    while start is not None and (depth := max(joints[start], joints[last + 1])) >= 0:
+        while joints[start] >= depth:
+            start -= 1
+        while joints[last + 1] >= depth:
+            last += 1
+        if 2 * (reached[last + 1] - reached[start]) >= reached[-1]:
+            return slice(start, last + 1)
+    return slice(None)
 
 
 def page_main_texts(spark: SparkSession, data_dir: Data, *, pairing: Pairing = Pairing()) -> DataFrame:

@@ -76,6 +76,15 @@ def test_shared_paragraphs_of_an_article_stay_but_its_shared_widgets_go(spark):
     assert texts_of(spark, rows) == {number: f"Title {number}\nSame licence." for number in (1, 2)}
 
 
+def test_unmarked_comments_and_teasers_go_but_a_paragraph_shared_by_chance_stays(spark):
+    page = """<title>{0}</title><div><div>Also read story {0}</div><div><h1>Story {0}</h1><div><p>{1}<p>{2}</div>
+        <p>Follow us.</div><div><p>Reader {0} says hello.</div></div>"""
+    endings = ["The same end.", "The same end.", "Another end.", "One more end."]
+    stories = {number: (f"Story {number}", f"Long text {number}." * 9, end) for number, end in enumerate(endings)}
+    rows = [(number, f"http://a.example/{number}", page.format(number, *stories[number][1:])) for number in stories]
+    assert texts_of(spark, rows) == {number: "\n".join(lines) for number, lines in stories.items()}
+
+
 def test_declared_furniture_references_and_white_space(spark):
     page = """<!DOCTYPE html><html><head><title>T</title><style>p {}</style><script>x = "</p><p>no"</script>
         <body class="sidebar-left"><header>Site</header><nav><ul><li>One<li>Two</ul></nav><!-- <p>no</p> -->
@@ -93,6 +102,7 @@ def test_odd_rows(spark):
     rows = [
         *[(1, "http://a.example/1", None, ""), (2, "http://a.example/2", "", ""), (3, None, "no tags", "no tags")],
         *[(4, "::not a url::", "<![bad <p>x", "x"), (None, "", "<div>" * 50_000 + "deep", "deep")],
+        *[(7, None, f"&#{'9' * 5000};", "\ufffd"), (8, None, "<form>menu<main>text</main></form>", "text")],
         *[(5, "http://a.example/5", bare_page("a", ["twice"]), "twice")] * 2,
         (6, "http://a.example/6", bare_page("a", lines), "\n".join(lines)),
     ]
