@@ -5,8 +5,9 @@ Each job's settings are the keyword arguments of its function, so the two cannot
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -40,12 +41,17 @@ def _is_job(name: str, function: Any) -> bool:
     return not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]
 
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(name, function)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The functions of these modules that take a session and a data folder, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(name, function)
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def _keywords(job: Job) -> list[inspect.Parameter]:
@@ -71,13 +77,14 @@ def _add_setting(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="flowwarden", description="Network-flow analytics and intrusion detection.")
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    parser = argparse.ArgumentParser(prog="flowwarden", description="Run one job on a data folder.")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = jobs.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(run=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="write the result to this new Parquet table instead of showing it")
         command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a table elsewhere")
@@ -90,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments of the chosen job."""
     given, arguments = vars(options), {}
-    for keyword in _keywords(JOBS[options.job]):
+    for keyword in _keywords(options.run):
         if is_dataclass(keyword.default):
             names = [field.name for field in fields(keyword.default) if field.name in given]
             arguments[keyword.name] = type(keyword.default)(**{name: given[name] for name in names})
@@ -99,12 +106,12 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and show or write its result."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     settings, tables = (dict(pair.split("=", 1) for pair in pairs) for pairs in (options.conf, options.table))
     spark = build_session(settings=settings)
-    result = JOBS[options.job](spark, DataFolder(options.data_dir, tables), **job_arguments(options))
+    result = options.run(spark, DataFolder(options.data_dir, tables), **job_arguments(options))
     if options.result:
         result.write.parquet(options.result)
     else:
