@@ -12,14 +12,16 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.vocabulary import Encoder, Tokens, Vocabulary
 from flowwarden.llm.words import bounds_of, piece_ranges
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import running
 from flowwarden.session import arrow_schema, share_with_tasks
+from flowwarden.sources.tables import Data
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 MARKERS = ("<|endoftext|>", START, SEPARATOR, END)
@@ -160,3 +162,10 @@ def _digest(parts: Iterator[pa.StructScalar], encoder: Encoder) -> dict:
         counts += (len(turns), len(trained), len(rendered), len(ids), mask.sum())
     totals = dict(zip(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"), counts.tolist()))
     return totals | {"turns_sha256": transcript.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
+def training_conversations(
+    spark: SparkSession, data_dir: Data, *, rank_file: str | None = None, form: ChatFormat = ChatFormat()
+) -> DataFrame:
+    """Turn every conversation into its rendered text, its tokens and its loss mask."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"), Vocabulary.load(rank_file), form)
