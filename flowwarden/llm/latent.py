@@ -4,7 +4,7 @@ The passage matrix A is never stored. Each pass over the texts rebuilds its rows
 sums of a fixed size, so neither the shuffle per task nor the work of the driver grows with the corpus.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -12,13 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowwarden.llm.words import Words, bounds_of, in_pieces, plain_words, runs
+from flowwarden.llm.sums import sum_over_texts
+from flowwarden.llm.words import Words, bounds_of, plain_words, runs
 
 # Products with the transpose loop over the terms, so they work on large pieces of text.
 _PRODUCT_PIECE_BYTES = 6 << 20
 # So many blocks are projected at a time, to stay in the processor's cache.
 _STRIDE = 256
-_SUM_SLICES = 256
 # A dimension that only so many passages share may stand for a single text, and is never damped.
 _OVERLAPPING_PASSAGES = 3
 _MOST_DAMPING = 4
@@ -160,28 +160,7 @@ def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> Late
 def _sum_over_passages(
     texts: DataFrame, lsa: Lsa, summand: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up an array over all passages. Tasks sum their own, and each slice of those sums meets in one reducer."""
-
-    def own_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in in_pieces(batches, _PRODUCT_PIECE_BYTES):
-            total += summand(Passages.of(plain_words(batch["text"]).hashed(), lsa))
-        if total.any():
-            yield _slice_rows(dict(enumerate(np.array_split(total.ravel(), _SUM_SLICES))))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for number, values in zip(batch["slice"].to_pylist(), batch["values"]):
-                totals[number] = totals.get(number, 0) + np.frombuffer(values.as_buffer())
-        if totals:
-            yield _slice_rows(totals)
-
-    schema = "slice long, values binary"
-    slices = texts.select("text").mapInArrow(own_sum, schema).repartition("slice").mapInArrow(merge, schema)
-    packed = b"".join(values for _, values in sorted(slices.collect()))
-    return np.frombuffer(packed).reshape(shape) if packed else np.zeros(shape)
-
-
-def _slice_rows(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"slice": list(slices), "values": [values.tobytes() for values in slices.values()]})
+    def of_piece(piece: pa.Array) -> np.ndarray:
+        return summand(Passages.of(plain_words(piece).hashed(), lsa))
+
+    return sum_over_texts(texts, of_piece, shape, _PRODUCT_PIECE_BYTES)

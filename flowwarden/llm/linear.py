@@ -1,6 +1,5 @@
-"""What the text classifiers share: sparse hashed features, scoring by dot products, and a bounded training sample."""
+"""What the text classifiers share: sparse hashed features, scoring by dot products, and training in bags."""
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.llm.words import bounds_of, piece_ranges, runs
-from flowwarden.session import materialize, materialize_with, share_with_tasks
+from flowwarden.session import share_with_tasks
 
 
 @dataclass(frozen=True)
@@ -102,37 +101,21 @@ class LinearModel:
         return score(text)
 
 
-@dataclass(frozen=True)
-class SampleBound:
-    """A classifier is fitted on at most `sample_rows` whole texts, of at most `sample_bytes` in all."""
-
-    sample_rows: int = 20_000
-    sample_bytes: int = 48 << 20
-    seed: int = 42
+def bagged_weights(examples: DataFrame, bags: int, fit: Callable[[pa.Table], np.ndarray], size: int) -> np.ndarray:
+    """Deal the examples into bags by their `draw`, let a task fit `size` weights to each, and return the mean.
 
+    A bag is sorted by its integer columns, the first of which is the draw, so reruns agree on any cluster.
+    """
 
-def sample_texts(documents: DataFrame, eligible: DataFrame, bound: SampleBound) -> pa.Table:
-    """A seeded sample of the rows of `eligible` (doc_id, ...) with the `text` of their documents.
+    def fit_bag(bag: pa.Table) -> pa.Table:
+        order = [(field.name, "ascending") for field in bag.schema if pa.types.is_integer(field.type)]
+        weights = np.append(fit(bag.sort_by(order)), 1.0)
+        return pa.table({"place": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-    Rows are taken in the order of a hash of their id until a bound is reached, so reruns agree. A text that occurs
-    several times is taken once, so that a large group of copies cannot crowd out the others.
-    """
-    draw = F.xxhash64(F.lit(bound.seed), "doc_id")
-    eligible, count = materialize_with(eligible.where("doc_id IS NOT NULL"), F.count("*"))
-    # Thinned first to a little more than is wanted, so that the sort which picks the ids is small at any size.
-    share = (bound.sample_rows + 6 * math.sqrt(bound.sample_rows)) / max(count, 1)
-    chosen = eligible.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw, *eligible.columns)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen.limit(bound.sample_rows)), "doc_id")
-    texts = texts.withColumn("text", F.coalesce("text", F.lit(""))).where(F.octet_length("text") <= bound.sample_bytes)
-    firsts = texts.groupBy("text").agg(F.min(F.struct(draw.alias("draw"), *eligible.columns)).alias("first"))
-    drawn = materialize(firsts.select("first.*", "text", F.xxhash64("text").alias("text_hash")))
-
-    order = drawn.select("draw", "text_hash", F.octet_length("text").alias("bytes")).orderBy("draw", "text_hash")
-    order = order.limit(bound.sample_rows).toArrow()
-    fitting = order[: np.searchsorted(np.cumsum(order["bytes"], dtype=np.int64), bound.sample_bytes, "right")]
-    wanted = F.broadcast(documents.sparkSession.createDataFrame(fitting.select(["draw", "text_hash"])))
-    sample = drawn.join(wanted, wanted.columns).toArrow().sort_by([(name, "ascending") for name in wanted.columns])
-    return sample.drop_columns(wanted.columns)
+    dealt = examples.withColumn("bag", F.pmod("draw", F.lit(max(bags, 1)))).groupBy("bag")
+    sums = dealt.applyInArrow(fit_bag, "place long, weight double").groupBy("place").agg(F.sum("weight")).toArrow()
+    totals = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size + 1)
+    return (totals[:-1] / max(totals[-1], 1)).astype(np.float32)
 
 
 def in_fold(folds: int, fold: int) -> Column:

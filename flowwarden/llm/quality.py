@@ -1,26 +1,30 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
-The updates are those of McMahan and others (KDD 2013), applied to small batches of texts.
+The updates are those of McMahan and others (KDD 2013), applied to small batches of texts. They are sequential, so
+the labelled texts are dealt at random into bags of bounded size, one per task, whose models are averaged.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowwarden.llm.linear import (
     LinearModel,
-    SampleBound,
     SparseRows,
+    bagged_weights,
     feature_matrix,
     in_fold,
-    sample_texts,
     score_report,
     sigmoid,
 )
 from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.words import words_and_marks
+from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.session import materialize_with
 from flowwarden.sources.tables import Data
 
 
@@ -52,7 +56,8 @@ class NgramFeatures:
 class Ftrl:
     """A weight learns at the rate `alpha` / (`beta` + the root of its summed squared gradients).
 
-    `l1` keeps weights with little evidence at exactly 0, and `l2` shrinks the others.
+    `l1` keeps weights with little evidence at exactly 0, and `l2` shrinks the others. One task learns from about
+    `bag_bytes` of text.
     """
 
     alpha: float = 5.0
@@ -61,12 +66,12 @@ class Ftrl:
     l2: float = 0.01
     passes: int = 3
     batch_size: int = 8
+    bag_bytes: int = 16 << 20
+    seed: int = 42
 
 
-def follow_the_regularised_leader(
-    matrix: SparseRows, labels: np.ndarray, width: int, ftrl: Ftrl
-) -> tuple[np.ndarray, float]:
-    """The `width` weights and the bias after some passes over the rows in their order."""
+def follow_the_regularised_leader(matrix: SparseRows, labels: np.ndarray, width: int, ftrl: Ftrl) -> np.ndarray:
+    """The `width` weights, and then the bias, after some passes over the rows in their order."""
     pulls, squares = np.zeros((2, width + 1))
 
     def leader(columns: np.ndarray | slice) -> np.ndarray:
@@ -83,38 +88,36 @@ def follow_the_regularised_leader(
         slowdown = (np.sqrt(squares[columns] + gradient**2) - np.sqrt(squares[columns])) / ftrl.alpha
         pulls[columns] += gradient - slowdown * weights
         squares[columns] += gradient**2
-    weights = leader(slice(None))
-    return weights[:-1].astype(np.float32), float(weights[-1])
+    return leader(slice(None))
 
 
 def train_quality_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    features: NgramFeatures = NgramFeatures(),
-    ftrl: Ftrl = Ftrl(),
-    bound: SampleBound = SampleBound(),
+    documents: DataFrame, labels: DataFrame, features: NgramFeatures = NgramFeatures(), ftrl: Ftrl = Ftrl()
 ) -> LinearModel:
-    """Learn from a bounded sample of the `documents` (doc_id, text) that `labels` (doc_id, quality) marks 0 or 1.
+    """Learn from all `documents` (doc_id, text) that `labels` (doc_id, quality) marks 0 or 1.
 
     Labels that are null, or whose id is null or unknown, are ignored. A null text counts as empty, long texts count
-    whole, and a repeated text counts once. Without any labelled document every text scores 0.5. Other columns are
-    ignored.
+    whole, and of equal texts with the same label only the least id counts. Without any labelled document every text
+    scores 0.5. Other columns are ignored.
     """
-    sample = sample_texts(documents, labels.where("quality IN (0, 1)").select("doc_id", "quality"), bound)
-    matrix = feature_matrix(sample["text"].combine_chunks(), features)
-    fitted = follow_the_regularised_leader(matrix, sample["quality"].to_numpy(), 1 << features.hash_bits, ftrl)
-    return LinearModel(features, *fitted)
-
-
-def quality_scores(
-    spark: SparkSession,
-    data_dir: Data,
-    *,
-    threshold: float = 0.3,
-    ftrl: Ftrl = Ftrl(),
-    bound: SampleBound = SampleBound(),
-) -> DataFrame:
+    width = 1 << features.hash_bits
+
+    def fit(bag: pa.Table) -> np.ndarray:
+        matrix = feature_matrix(bag["text"].combine_chunks(), features)
+        return follow_the_regularised_leader(matrix, bag["quality"].to_numpy(), width, ftrl)
+
+    known = broadcast_if_small(labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct())
+    drawn = documents.select(F.xxhash64(F.lit(ftrl.seed), "text").alias("draw"), "doc_id", "text")
+    firsts = drawn.join(known, "doc_id").groupBy("draw", "quality")
+    firsts = firsts.agg(F.min("doc_id").alias("doc_id"), F.max(F.octet_length("text")).alias("size"))
+    firsts, size = materialize_with(firsts, F.sum("size"))
+    examples = drawn.join(broadcast_if_small(firsts.drop("size")), ["draw", "doc_id"])
+    weights = bagged_weights(examples, math.ceil((size or 0) / ftrl.bag_bytes), fit, width + 1)
+    return LinearModel(features, weights[:-1], weights[-1])
+
+
+def quality_scores(spark: SparkSession, data_dir: Data, *, threshold: float = 0.3, ftrl: Ftrl = Ftrl()) -> DataFrame:
     """Score every document for quality. The labels of a fifth of them are held out of training, to test on."""
     documents, held_out = read_corpus(spark, data_dir, "documents"), in_fold(5, 0)
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
-    return score_report(documents, train_quality_model(documents, labels, ftrl=ftrl, bound=bound), held_out, threshold)
+    return score_report(documents, train_quality_model(documents, labels, ftrl=ftrl), held_out, threshold)

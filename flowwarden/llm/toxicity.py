@@ -3,8 +3,13 @@
 It minimises the non-negative positive-unlabelled risk of Kiryo, Niu, du Plessis and Sugiyama (NeurIPS 2017).
 Features only say that a word or stem is present, and weights are never negative. Harmless text around an insult
 therefore cannot outweigh it, however much of it there is.
+
+The whole corpus serves as the unlabelled text. It is dealt at random into bags of bounded size, a task trains a
+classifier on each bag against the toxic examples, and the classifiers are averaged.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,29 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm.linear import (
-    LinearModel,
-    SampleBound,
-    SparseRows,
-    feature_matrix,
-    in_fold,
-    sample_texts,
-    score_report,
-    sigmoid,
-)
+from flowwarden.llm.linear import LinearModel, SparseRows, bagged_weights, in_fold, score_report, sigmoid
+from flowwarden.llm.sums import sum_over_texts
 from flowwarden.llm.tables import read_corpus
-from flowwarden.llm.words import piece_ranges, plain_words
+from flowwarden.llm.words import bounds_of, in_pieces, plain_words
+from flowwarden.session import materialize, materialize_with, share_with_tasks
 from flowwarden.sources.tables import Data
 
 TOXIC_FROM = 0.7
 
+# A text floods the corpus if more than one document in so many is a copy of it, so there are fewer such texts.
+_MOST_FLOODS = 10_000
+
 
 @dataclass(frozen=True)
 class TermFeatures:
-    """Which words, and which stems of so many first bytes, a text holds, hashed into 2^`hash_bits` columns.
-
-    If `is_wanted` is given, it says which columns are of interest.
-    """
+    """Which words, and which stems of so many first bytes, a text holds, hashed into 2^`hash_bits` columns."""
 
     stem_bytes: tuple[int, ...] = (4, 5, 6)
     hash_bits: int = 22
@@ -49,19 +47,29 @@ class TermFeatures:
         counts = SparseRows.counting(rows[kept], columns[kept], len(texts))
         return replace(counts, values=np.ones_like(counts.values))
 
+    def limited_to(self, terms: np.ndarray) -> "TermFeatures":
+        """The same features, but only these columns of them, which saves most of the work."""
+        is_wanted = np.zeros(1 << self.hash_bits, bool)
+        is_wanted[terms] = True
+        return replace(self, is_wanted=is_wanted)
+
 
 @dataclass(frozen=True)
 class PuLearning:
     """`prior` is the share of toxic texts in the corpus; by default their share among the labels, at most a half.
 
     Adam takes `steps` at `rate`. A term gets a weight only if it is more common in toxic texts than chance explains:
-    the log-likelihood ratio must reach `evidence` times the logarithm of the number of terms tried.
+    the log-likelihood ratio must reach `evidence` times the logarithm of the number of terms tried. A bag has about
+    `bag_rows` unlabelled documents. Of the confirmed toxic ones, a seeded sample of at most `max_toxic` is used.
     """
 
     prior: float | None = None
     steps: int = 400
     rate: float = 0.1
     evidence: float = 0.5
+    bag_rows: int = 100_000
+    max_toxic: int = 50_000
+    seed: int = 42
 
     def __post_init__(self) -> None:
         if self.prior is not None and not 0 < self.prior < 1:
@@ -73,57 +81,92 @@ def train_toxicity_model(
     labels: DataFrame,
     features: TermFeatures = TermFeatures(),
     learning: PuLearning = PuLearning(),
-    bound: SampleBound = SampleBound(),
 ) -> LinearModel:
-    """Learn from two bounded samples of `documents` (doc_id, text): of those that `labels` (doc_id, toxic) marks 1,
-    and of all. A label of 0 counts only towards the default prior.
+    """Learn from the `documents` (doc_id, text) that `labels` (doc_id, toxic) marks 1, and from all of them.
 
-    Labels that are null, or whose id is null or unknown, give no example. A null text counts as empty, long texts
-    count whole, and a repeated text counts once. Without any confirmed toxic document every text scores 0.
-    Other columns are ignored.
+    A label of 0 counts only towards the default prior. Labels that are null, or whose id is null or unknown, give no
+    example. A null text counts as empty, and long texts count whole. Repeated rows all count, but a text that floods
+    the corpus counts under one id only. Without any confirmed toxic document every text scores 0. Other columns are
+    ignored.
     """
-    samples = (labels.where("toxic = 1").select("doc_id"), documents.select("doc_id"))
-    toxic, unlabelled = (sample_texts(documents, ids, bound)["text"].combine_chunks() for ids in samples)
-    weights = np.zeros(1 << features.hash_bits, np.float32)
-    if not (len(toxic) and len(unlabelled)):
+    (texts, ids), weights = _without_floods(documents), np.zeros(1 << features.hash_bits, np.float32)
+    toxic, examples = materialize_with(texts.join(_toxic_ids(labels, learning), "doc_id"), F.count("*"))
+    if not examples:
         return LinearModel(features, weights, -np.inf)
-    prior = learning.prior or min(labels.where("toxic IN (0, 1)").agg(F.avg("toxic")).first()[0], 0.5)
-
-    terms = _telling_terms(_text_counts(toxic, features), _text_counts(unlabelled, features), prior, learning.evidence)
-    features = replace(features, is_wanted=np.isin(np.arange(len(weights)), terms))
-    matrices = (feature_matrix(texts, features) for texts in (toxic, unlabelled))
-    matrices = (replace(matrix, columns=np.searchsorted(terms, matrix.columns)) for matrix in matrices)
-    weights[terms], bias = minimise_risk(*matrices, len(terms), prior, learning)
+    known = labels.where("toxic IN (0, 1)").join(ids, "doc_id", "left_semi")
+    prior = learning.prior or min(known.agg(F.avg("toxic")).first()[0], 0.5)
+    terms = _telling_terms(toxic, texts, features, prior, learning.evidence)
+    features = features.limited_to(terms)
+
+    def as_matrix(rows: pa.Table) -> SparseRows:
+        held = rows["terms"].combine_chunks()
+        columns = np.searchsorted(terms, held.flatten())
+        return SparseRows(columns, np.ones(len(columns), np.float32), bounds_of(held.value_lengths().to_numpy()))
+
+    def fit(bag: pa.Table) -> np.ndarray:
+        return minimise_risk(positives(), as_matrix(bag), len(terms), prior, learning)
+
+    confirmed = _terms_held(toxic, features, learning.seed).toArrow().sort_by("draw")
+    positives = share_with_tasks(documents.sparkSession, as_matrix(confirmed))
+    bags = math.ceil(ids.count() / learning.bag_rows)
+    *weights[terms], bias = bagged_weights(_terms_held(texts, features, learning.seed), bags, fit, len(terms) + 1)
     return LinearModel(features, weights, bias)
 
 
-def _text_counts(texts: pa.Array, features: TermFeatures) -> np.ndarray:
-    """How many of the texts hold each term."""
-    counts = np.zeros(1 << features.hash_bits, np.int32)
-    for rows in piece_ranges(texts):
-        np.add.at(counts, features(texts[rows]).columns, np.int32(1))
-    return counts
+def _without_floods(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts and, apart, the ids of the documents, with just one id for each text that floods the corpus."""
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    keys, count = materialize_with(hashed.drop("text"), F.count("*"))
+    floods = keys.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    floods = F.broadcast(materialize(floods.where(F.col("copies") > max(count / _MOST_FLOODS, 1))))
+    is_kept = "copies IS NULL OR doc_id = first_id"
+    texts, ids = (rows.join(floods, "text_hash", "left").where(is_kept) for rows in (hashed, keys))
+    return texts.select("doc_id", "text"), ids.select("doc_id")
+
+
+def _toxic_ids(labels: DataFrame, learning: PuLearning) -> DataFrame:
+    ids = labels.where("toxic = 1").select("doc_id").distinct()
+    return F.broadcast(ids.orderBy(F.xxhash64(F.lit(learning.seed), "doc_id")).limit(learning.max_toxic))
 
 
-def _telling_terms(in_toxic: np.ndarray, in_unlabelled: np.ndarray, prior: float, evidence: float) -> np.ndarray:
+def _terms_held(texts: DataFrame, features: TermFeatures, seed: int = 0) -> DataFrame:
+    """Per row, a random `draw`, the `text_hash`, and the `terms` in its text."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            held = features(batch["text"])
+            yield batch.drop_columns("text").append_column("terms", pa.ListArray.from_arrays(held.bounds, held.columns))
+
+    drawn = texts.selectExpr(f"xxhash64({seed}, doc_id, text) AS draw", "xxhash64(text) AS text_hash", "text")
+    return drawn.mapInArrow(hold, "draw long, text_hash long, terms array<int>")
+
+
+def _telling_terms(
+    toxic: DataFrame, texts: DataFrame, features: TermFeatures, prior: float, evidence: float
+) -> np.ndarray:
     """The terms whose texts are, by Bayes' rule and beyond chance, more often toxic than not.
 
     With all terms, the classifier could learn its few toxic examples by heart from their rarest words.
     """
-    terms = np.flatnonzero(in_toxic >= 2)
-    seen = np.array([in_toxic[terms], in_unlabelled[terms]]) + 1e-9
-    totals = np.array([[in_toxic.sum()], [in_unlabelled.sum()]]) + 1e-9
+    in_toxic = _terms_held(toxic, features).select("text_hash", F.explode("terms").alias("term")).groupBy("term")
+    counted = in_toxic.agg(F.count("*"), F.expr("min(text_hash) < max(text_hash) AS recurs")).where("recurs")
+    terms, counts, _ = (column.to_numpy() for column in counted.toArrow().sort_by("term").columns)
+    candidates = features.limited_to(terms)
+
+    def count(piece: pa.Array) -> np.ndarray:
+        return np.bincount(np.searchsorted(terms, candidates(piece).columns), minlength=len(terms))
+
+    seen = np.array([counts, sum_over_texts(texts, count, terms.shape)])
+    totals = seen.sum(axis=1, keepdims=True)
     excess = seen / (seen.sum(axis=0) * totals / totals.sum())
     is_clear = (seen * np.log(excess)).sum(axis=0) >= evidence * np.log1p(len(terms))
     return terms[is_clear & (prior * excess[0] > 0.5 * excess[1])]
 
 
-def minimise_risk(
-    toxic: SparseRows, unlabelled: SparseRows, width: int, prior: float, learning: PuLearning
-) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise, under the sigmoid loss, with s for a mean score:
+def minimise_risk(toxic: SparseRows, bag: SparseRows, width: int, prior: float, learning: PuLearning) -> np.ndarray:
+    """The `width` weights, and then the bias, that minimise under the sigmoid loss, with s for a mean score:
 
-        prior * (1 - s(toxic)) + max(0, s(unlabelled) - prior * s(toxic))
+        prior * (1 - s(toxic)) + max(0, s(bag) - prior * s(toxic))
 
     The second term estimates the loss on clean texts. Below 0 it is a sign of overfitting, and is pushed back up.
     """
@@ -136,13 +179,13 @@ def minimise_risk(
         return scores.mean(), np.append(np.bincount(texts.columns, texts.scaled_entries(slopes), width), slopes.sum())
 
     for step in range(1, learning.steps + 1):
-        (on_toxic, toxic_slope), (on_all, all_slope) = mean_score(toxic), mean_score(unlabelled)
+        (on_toxic, toxic_slope), (on_all, all_slope) = mean_score(toxic), mean_score(bag)
         clean_slope = all_slope - prior * toxic_slope
         gradient = clean_slope - prior * toxic_slope if on_all >= prior * on_toxic else -clean_slope
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         weights -= learning.rate * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
         weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights[:-1], float(weights[-1])
+    return weights
 
 
 def drop_toxic(documents: DataFrame, model: LinearModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -151,15 +194,10 @@ def drop_toxic(documents: DataFrame, model: LinearModel, threshold: float = TOXI
 
 
 def toxicity_scores(
-    spark: SparkSession,
-    data_dir: Data,
-    *,
-    threshold: float = TOXIC_FROM,
-    learning: PuLearning = PuLearning(),
-    bound: SampleBound = SampleBound(),
+    spark: SparkSession, data_dir: Data, *, threshold: float = TOXIC_FROM, learning: PuLearning = PuLearning()
 ) -> DataFrame:
     """Score every document for toxicity. A third of them are held out of training, to test on."""
     documents, held_out = read_corpus(spark, data_dir, "documents"), in_fold(3, 1)
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
-    model = train_toxicity_model(documents.where(~held_out), labels, learning=learning, bound=bound)
+    model = train_toxicity_model(documents.where(~held_out), labels, learning=learning)
     return score_report(documents, model, held_out, threshold)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flowwarden.llm.linear import SampleBound, SparseRows, in_fold, sample_texts, score_report, sigmoid
+from flowwarden.llm.linear import SparseRows, in_fold, score_report, sigmoid
 from flowwarden.llm.quality import Ftrl, follow_the_regularised_leader, quality_scores, train_quality_model
 from flowwarden.llm.tables import CORPUS_TABLES
 from flowwarden.llm.toxicity import PuLearning, drop_toxic, minimise_risk, toxicity_scores, train_toxicity_model
@@ -58,8 +58,8 @@ def test_held_out_sample_documents(spark, sample_data, tmp_path, job, label, fol
 def test_toxicity_is_learned_from_a_few_positives_and_no_negatives(spark, as_if_large):
     rng = random.Random(0)
     documents = documents_of(spark, [(doc_id, insulting(rng, doc_id % 8 == 0)) for doc_id in range(1600)])
-    confirmed = labels_of(spark, [(doc_id, None, 1) for doc_id in range(0, 1600, 32)])
-    model = train_toxicity_model(documents, confirmed, learning=PuLearning(prior=1 / 8))
+    confirmed = labels_of(spark, [(doc_id, None, 1) for doc_id in range(0, 1600, 16)])
+    model = train_toxicity_model(documents, confirmed, learning=PuLearning(prior=1 / 8, bag_rows=500, max_toxic=50))
     assert {row.doc_id for row in drop_toxic(documents, model).collect()} == {at for at in range(1600) if at % 8}
 
     long = " ".join(prose(rng, 300_000))
@@ -71,15 +71,17 @@ def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each positive has a feature of its own, so plain risk minimisation would give all of them a score of 1.
     toxic = SparseRows.counting(np.arange(50), np.arange(50), 50)
     unlabelled = SparseRows.counting(np.arange(0), np.arange(0), 500)
-    weights, bias = minimise_risk(toxic, unlabelled, 50, 0.3, PuLearning())
-    assert sigmoid(bias) - 0.3 * sigmoid(weights + bias).mean() > -0.05
+    *weights, bias = minimise_risk(toxic, unlabelled, 50, 0.3, PuLearning())
+    assert sigmoid(bias) - 0.3 * sigmoid(np.add(weights, bias)).mean() > -0.05
 
 
-def test_quality_is_learned_from_a_bounded_sample(spark, as_if_large):
+def test_quality_is_learned_in_bags_whatever_the_partitioning(spark, as_if_large):
     rng = random.Random(1)
     documents = documents_of(spark, [(doc_id, junk(rng, doc_id % 4 == 0)) for doc_id in range(900)])
     labels = labels_of(spark, [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(900)])
-    model = train_quality_model(documents, labels, bound=SampleBound(sample_rows=400))
+    model = train_quality_model(documents, labels, ftrl=Ftrl(bag_bytes=250_000))
+    again = train_quality_model(documents.repartition(7), labels, ftrl=Ftrl(bag_bytes=250_000))
+    assert np.array_equal(again.weights, model.weights)
     junk_after_a_good_start = " ".join(prose(rng, 2000)) + " BUY!! NOW!!" * 100_000
     unseen = [junk(rng, at % 2) for at in range(200)] + [" ".join(prose(rng, 300_000)), junk_after_a_good_start]
     assert (model.predict(pa.array(unseen)) >= 0.3).tolist() == [True, False] * 101
@@ -101,16 +103,17 @@ def test_updates_equal_the_published_algorithm():
             pulls[at] += slope - (math.sqrt(squares[at] + slope**2) - math.sqrt(squares[at])) / ftrl.alpha * weight(at)
             squares[at] += slope**2
     matrix = SparseRows.counting(*np.divmod(np.repeat(np.arange(dense.size), dense.ravel()), 5), 60)
-    weights, bias = follow_the_regularised_leader(matrix, labels, 5, ftrl)
-    assert [*weights, bias] == pytest.approx([weight(at) for at in range(6)], abs=1e-6)
+    weights = follow_the_regularised_leader(matrix, labels, 5, ftrl)
+    assert weights == pytest.approx([weight(at) for at in range(6)], abs=1e-6)
 
 
-def test_the_sample_keeps_to_both_bounds_and_is_repeatable(spark):
-    documents = documents_of(spark, [(doc_id, "copy" if doc_id % 3 else f"{doc_id:0100}") for doc_id in range(3000)])
-    by_rows = sample_texts(documents, documents.select("doc_id"), SampleBound(sample_rows=300))["text"].to_pylist()
-    assert 60 < len(by_rows) == len(set(by_rows)) < 140
-    by_bytes = sample_texts(documents.repartition(5), documents.select("doc_id"), SampleBound(300, sample_bytes=2050))
-    assert by_bytes["text"].to_pylist() == by_rows[:21]
+def test_a_flood_of_one_toxic_text_does_not_drown_the_others(spark):
+    rng = random.Random(2)
+    texts = [insulting(rng, doc_id % 8 == 0) for doc_id in range(1600)] + [insulting(rng, True)] * 800
+    labels = labels_of(spark, [(doc_id, None, int(doc_id % 8 == 0 or doc_id >= 1600)) for doc_id in range(0, 2400, 3)])
+    model = train_toxicity_model(documents_of(spark, enumerate(texts)), labels)
+    unseen = [insulting(rng, at % 2) for at in range(200)]
+    assert (model.predict(pa.array(unseen)) >= 0.7).tolist() == [False, True] * 100
 
 
 @pytest.mark.parametrize("train, score_without_labels", [(train_toxicity_model, 0.0), (train_quality_model, 0.5)])
