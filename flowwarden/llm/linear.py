@@ -112,7 +112,8 @@ def bagged_weights(examples: DataFrame, bags: int, fit: Callable[[pa.Table], np.
         weights = np.append(fit(bag.sort_by(order)), 1.0)
         return pa.table({"place": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-    dealt = examples.withColumn("bag", F.pmod("draw", F.lit(max(bags, 1)))).groupBy("bag")
+    bags = max(bags, 1)
+    dealt = examples.selectExpr("*", f"int(pmod(draw, {bags})) AS bag").repartitionById(bags, "bag").groupBy("bag")
     sums = dealt.applyInArrow(fit_bag, "place long, weight double").groupBy("place").agg(F.sum("weight")).toArrow()
     totals = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size + 1)
     return (totals[:-1] / max(totals[-1], 1)).astype(np.float32)
