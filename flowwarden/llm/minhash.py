@@ -7,12 +7,14 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 
-from flowwarden.llm.words import Words, bounds_of, scramble, spaced_words
+from flowwarden.llm.words import Words, bounds_of, runs, scramble, spaced_words
 
 # The chance that a pair right at the threshold fails the comparison of signatures.
 _SIGNATURE_MISS = 1e-8
 # So many shingles are hashed at a time, to stay in the processor's cache.
 _STRIDE = 1 << 17
+# Within a tile, a shingle is common if more than one set in so many holds it.
+_COMMON_FROM = 16
 
 
 @dataclass(frozen=True)
@@ -70,32 +72,54 @@ class MinHash:
         chances = (math.comb(count, same) * share**same * (1 - share) ** (count - same) for same in range(count + 1))
         return sum(so_far < _SIGNATURE_MISS for so_far in accumulate(chances))
 
-    def are_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """The exact test, on two sorted sets."""
-        common = int((first.take(np.searchsorted(first, second), mode="clip") == second).sum())
-        return 100 * common >= self.percent * (len(first) + len(second) - common)
+
+class _Overlaps:
+    """The exact sizes of the intersections of one set with many others.
+
+    Shingles that many of the sets hold are compared as bits. The others are looked up in lists of their few holders.
+    """
+
+    def __init__(self, sets: pa.ListArray) -> None:
+        self.sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        shingles = sets.flatten().to_numpy()
+        order = np.argsort(shingles)
+        self._holders = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        firsts = np.flatnonzero(np.append(True, shingles[order][1:] != shingles[order][:-1]))
+        counts = np.diff(firsts, append=len(shingles))
+
+        is_common = counts > 1 + len(sets) // _COMMON_FROM
+        held = np.zeros((len(sets), -(-is_common.sum() // 64) * 64), bool)
+        columns = np.repeat(np.arange(is_common.sum()), counts[is_common])
+        held[self._holders[np.repeat(is_common, counts)], columns] = True
+        self._bits = np.packbits(held, axis=1).view(np.uint64)
+        self._bounds, self._lists = bounds_of(self.sizes), np.empty((2, len(shingles)), np.int64)
+        self._lists[:, order] = np.repeat([firsts, counts * ~is_common], counts, axis=1)
+
+    def of(self, one: int, others: np.ndarray) -> np.ndarray:
+        sharers = self._holders[runs(*self._lists[:, self._bounds[one] : self._bounds[one + 1]])]
+        as_bits = np.bitwise_count(self._bits[others] & self._bits[one]).sum(axis=1, dtype=np.int64)
+        return as_bits + np.bincount(sharers, minlength=len(self.sizes))[others]
 
 
 def spanning_links(tile: pa.Table, method: MinHash, least_agreement: int) -> pa.Table:
     """Compare the tile's probes with its targets, and return just enough links (a, b) to connect what is similar.
 
-    Rows with the same `label` are known to be connected. Pairs that are connected by then are not compared, so a
-    group of near copies costs about one exact test per member. The likeliest partners are tried first.
+    Rows with the same `label` are known to be connected, and are not compared. The others must agree in their
+    signatures first, and then in their full sets.
     """
-    names = ("node", "label", "is_probe", "is_target", "n_shared")
-    nodes, labels, is_probe, is_target, shared = (tile[name].to_numpy().copy() for name in names)
+    names = ("node", "label", "is_probe", "is_target")
+    nodes, labels, is_probe, is_target = (tile[name].to_numpy().copy() for name in names)
     sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    sets = [shingles.values.to_numpy().view(np.uint64) for shingles in tile["shingles"]]
-    sizes = np.array([len(shingles) for shingles in sets])
-    links = []
+    overlaps, links = None, []
     for probe in np.flatnonzero(is_probe):
         is_target[probe] = False
-        most_common = np.minimum(shared, shared[probe])
-        could_match = 100 * most_common >= method.percent * (sizes + sizes[probe] - most_common)
-        others = np.flatnonzero(is_target & could_match & (labels != labels[probe]))
-        agreement = (sketches[others] == sketches[probe]).sum(axis=1)
-        for other in others[np.argsort(-agreement)[: (agreement >= least_agreement).sum()]]:
-            if labels[other] != labels[probe] and method.are_similar(sets[probe], sets[other]):
-                links.append((nodes[probe], nodes[other]))
-                labels[labels == labels[other]] = labels[probe]
+        others = np.flatnonzero(is_target & (labels != labels[probe]))
+        others = others[(sketches[others] == sketches[probe]).sum(axis=1, dtype=np.uint16) >= least_agreement]
+        if len(others):
+            overlaps = overlaps or _Overlaps(tile["shingles"].combine_chunks())
+            common = overlaps.of(probe, others)
+            similar = others[100 * common >= method.percent * (overlaps.sizes[others] + overlaps.sizes[probe] - common)]
+            joined, firsts = np.unique(labels[similar], return_index=True)
+            links += [(nodes[probe], node) for node in nodes[similar[firsts]]]
+            labels[np.isin(labels, joined)] = labels[probe]
     return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T.copy())))

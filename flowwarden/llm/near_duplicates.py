@@ -32,7 +32,6 @@ BLOCK_BYTES = 4 << 20
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _SKETCHES = f"{_KEY}, n_shingles long, fingerprint binary, buckets array<long>"
-_ATTENDEE = ("node", "label", "n_shingles", "n_private")
 _SETS = "node long, n_shingles long, sketch binary, shingles array<long>"
 
 
@@ -144,7 +143,7 @@ def _hub_meetings(followers: DataFrame) -> DataFrame:
     """A meeting of each hub, as its only probe, with those who follow it."""
     pair = "inline(array(hub, struct(company, node, n_shingles)))"
     attendees = followers.where("node <> hub.node").selectExpr("hub.node AS meeting", pair).distinct()
-    return attendees.selectExpr("*", "node AS label", "0L AS n_private", "node = meeting AS is_probe")
+    return attendees.selectExpr("*", "node AS label", "node = meeting AS is_probe")
 
 
 def _with_labels(followers: DataFrame, links: DataFrame) -> DataFrame:
@@ -168,8 +167,8 @@ def _remaining_meetings(labelled: DataFrame, sets: DataFrame, method: MinHash) -
     in_reach = 100 * shared >= method.percent * (F.col("n_private") + F.greatest("smallest", shared))
     contenders = materialize(unsettled.join(private, "node", "left").fillna(0, "n_private").where(in_reach))
     contested = _per_bucket(contenders, **label_range, leader=(F.max, F.struct("company", "label")))
-    attendees = contested.where("least < greatest").selectExpr("leader.label AS meeting", *_ATTENDEE).distinct()
-    return attendees.withColumn("is_probe", F.col("label") != F.col("meeting"))
+    attendees = contested.where("least < greatest").selectExpr("leader.label AS meeting", "node", "label", "n_shingles")
+    return attendees.distinct().withColumn("is_probe", F.col("label") != F.col("meeting"))
 
 
 def _private_shingles(sets: DataFrame) -> DataFrame:
@@ -190,7 +189,7 @@ def _compare(attendees: DataFrame, sets: DataFrame, method: MinHash, block_bytes
     # Few probes are cheap to repeat, so their targets are spread in smaller blocks.
     target_block = f"least(greatest(probe_bytes, {block_bytes // 16}), {block_bytes})"
     dealt = with_group_totals(materialize(attendees), "meeting", "node", **sides).selectExpr(
-        *("meeting", "node", "label", "n_private", "is_probe"),
+        *("meeting", "node", "label", "is_probe"),
         f"ceil(probe_bytes / {block_bytes}) AS high",
         f"ceil((all_bytes - probe_bytes) / {target_block}) AS low",
     )
@@ -198,8 +197,7 @@ def _compare(attendees: DataFrame, sets: DataFrame, method: MinHash, block_bytes
     tiles = sets.join(broadcast_if_small(dealt), "node")
     tiles = tiles.withColumn("other", F.expr("explode(sequence(if(is_probe, -low, 0), high - 1))")).selectExpr(
         *("meeting", "greatest(own, other) AS probes", "least(own, other) AS targets", "node", "label"),
-        *("own >= other AS is_probe", "own <= other AS is_target", "n_shingles - n_private AS n_shared"),
-        *("sketch", "shingles"),
+        *("own >= other AS is_probe", "own <= other AS is_target", "sketch", "shingles"),
     )
     least_agreement = method.least_agreement()
     tiles = tiles.groupBy("meeting", "probes", "targets")
