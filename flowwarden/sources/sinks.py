@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,14 @@ from pyspark.sql.types import StructType, TimestampType
 
 from flowwarden.functions.times import utc_date
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.session import materialize
+from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.folders import Location
 
 BATCHES_PER_SNAPSHOT = 100
 
 _PEAKS = "_peaks"
+# So many values are handed to Parquet one by one. More are joined, as they would touch most row groups anyway.
+_PUSHED_VALUES = 64
 
 
 def write_by_event_date(events: DataFrame, table: Location) -> None:
@@ -96,10 +100,11 @@ class BatchTable:
         Batches from before the column first got that far are not even listed, so the cost does not grow with history.
         """
         recent = takewhile(lambda found: found[1] is not None and found[1] >= least, self._peaks(column, before))
-        rows = self._read_batches([batch for batch, _ in recent])
+        rows = self.read_batches([batch for batch, _ in recent])
         return rows.where(F.col(column) >= (F.timestamp_micros(F.lit(least)) if _is_time(rows, column) else least))
 
-    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some stored batches, each with its `batch`. The others are not even listed."""
         reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint")
         reader = reader.option("basePath", self.folder.path) if batches else reader
         rows = reader.parquet(*((self.folder / f"batch={batch}").path for batch in batches))
@@ -115,7 +120,7 @@ class BatchTable:
             return self.folder / _PEAKS / f"{column}-{batch}.json"
 
         if unnoted := list(takewhile(lambda batch: not note(batch).exists(), earlier())):
-            rows = self._read_batches(unnoted)
+            rows = self.read_batches(unnoted)
             value = F.unix_micros(column) if _is_time(rows, column) else column
             own = dict(rows.groupBy("batch").agg(F.max(value)).collect())
             peak = self.greatest(column, unnoted[-1], default=None)
@@ -184,15 +189,28 @@ class UpsertTable:
             rows.write.format("noop").mode("append").save()
         self.changes.append(rows, batch)
         if batch - self._snapshots.next_batch() >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.append(self.read(), batch)
+            self._snapshots.append(self.read().orderBy(self._keys[-1]), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        return self._latest(self._since_snapshot())
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with one of `wanted` in the last key column.
+
+        Snapshots are sorted by that column, so for a few values Parquet reads only the row groups that hold them.
+        """
+        key = self._keys[-1]
+        values, count = materialize_with(wanted.select(key).distinct(), F.count("*"))
+        if count > _PUSHED_VALUES:
+            return self._latest(self._since_snapshot().join(broadcast_if_small(values), key, "left_semi"))
+        is_wanted = reduce(or_, (F.col(key) == value for (value,) in values.collect()), F.lit(False))
+        return self._latest(self._since_snapshot().where(is_wanted))
+
+    def _since_snapshot(self) -> DataFrame:
         snapshot = self._snapshots.next_batch() - 1
-        rows = self.changes.read_numbered().where(F.col("batch") > snapshot)
-        if snapshot >= 0:
-            rows = rows.union(self._snapshots.read_numbered().where(F.col("batch") == snapshot))
-        return self._latest(rows)
+        rows = self.changes.read_batches([batch for batch in self.changes.folder.numbers("batch") if batch > snapshot])
+        return rows.union(self._snapshots.read_batches([snapshot])) if snapshot >= 0 else rows
 
     def read_since(self, key: str, least: int, before: int) -> DataFrame:
         """The rows as they were before a batch, of the keys that have at least this number or time in one column."""

@@ -38,8 +38,7 @@ class StoredBlocklist:
         if not self.table.changes.has_batch(batch):
             states = address_states(actions)
             if self.table.changes.next_batch():
-                touched = self.table.read().join(broadcast_if_small(states.select("src_ip")), "src_ip", "left_semi")
-                states = merge_states(states.unionByName(touched))
+                states = merge_states(states.unionByName(self.table.look_up(states)))
             self.table.upsert(states, batch)
         return self.table.changes.read_batch(batch)
 
@@ -78,7 +77,7 @@ class _Controller:
         if not undecided.isEmpty():
             self._marks.upsert(gateways.with_marks(undecided, self._read("firewall_actions")), batch)
         states = self._blocklist.apply(actions, batch)
-        self._record(actions, gateways.rule_changes(self._rules.read(), states, self._marks.read()), batch)
+        self._record(actions, gateways.rule_changes(self._rules.look_up(states), states, self._marks.read()), batch)
 
     def _record(self, seen: DataFrame, changes: DataFrame, batch: int) -> None:
         self._rules.upsert(changes, batch)
