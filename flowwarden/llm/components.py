@@ -10,7 +10,7 @@ from flowwarden.session import materialize
 def component_roots(links: DataFrame) -> DataFrame:
     """For `links` (a, b) between integers: each `node` with its `root`, the least of its component, if they differ.
 
-    Neither step adds links, and O(log² n) rounds leave a star around each root. Both need only the least neighbour
+    Neither step adds links, and O(log² n) passes leave a star around each root. Both need only the least neighbour
     of a node, so the neighbours of a hub are never gathered in one place.
     """
     links = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").where("node <> other")

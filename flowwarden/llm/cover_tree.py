@@ -14,7 +14,7 @@ from flowwarden.llm.words import runs
 BASE = 1.15
 LEAF_SIZE = 128
 
-# Between two rounds of pruning, a group of queries is scored against about so many points at once.
+# From one pruning to the next, a group of queries is scored against about so many points at once.
 _BASE_CASE_POINTS = 2048
 _NO_SCORE = np.iinfo(np.int64).min
 # Bounds are doubles. They are widened by this share of the greatest squared length, far more than they can be off.

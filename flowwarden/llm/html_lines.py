@@ -29,7 +29,7 @@ _FURNITURE_NAMES = frozenset(
 )
 # A class such as `has-sidebar` describes a layout, not its element.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no)[-_]\S*")
-# A reference far beyond the last code point, whose digits Python may refuse to convert.
+# A character number far beyond the last code point, whose digits Python may refuse to convert.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 

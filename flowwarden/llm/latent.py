@@ -1,7 +1,7 @@
 """Latent semantic analysis of passages: hashed TF-IDF, reduced by a distributed randomised SVD.
 
 The passage matrix A is never stored. Each pass over the texts rebuilds its rows inside the tasks and returns only
-sums of a fixed size, so neither the shuffle per task nor the work of the driver grows with the corpus.
+sums of a fixed size, so neither the shuffle per task nor what is collected grows with the corpus.
 """
 
 from collections.abc import Callable, Sequence

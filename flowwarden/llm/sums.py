@@ -17,7 +17,7 @@ def sum_over_texts(
 ) -> np.ndarray:
     """The sum of `summand` over pieces of the `text` column.
 
-    Tasks sum their own pieces, and each slice of those sums meets in one reducer. The driver gets only the total.
+    Tasks sum their own pieces, and each slice of those sums meets in one reducer. Only the total is collected.
     """
 
     def own_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

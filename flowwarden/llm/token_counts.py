@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.vocabulary import Encoder, Tokens, Vocabulary
 from flowwarden.llm.words import bounds_of, in_pieces, runs
-from flowwarden.session import arrow_schema, share_with_tasks
+from flowwarden.session import arrow_schema, on_all_cores, share_with_tasks
 from flowwarden.sources.tables import Data
 
 RULES = ("majority", "first", "last")
@@ -110,4 +110,4 @@ def section_token_counts(
     spark: SparkSession, data_dir: Data, *, rank_file: str | None = None, rule: str = "majority"
 ) -> DataFrame:
     """Count the tokens of every document, and attribute them to its title and paragraphs."""
-    return count_tokens(read_corpus(spark, data_dir, "documents"), Vocabulary.load(rank_file), rule=rule)
+    return count_tokens(on_all_cores(read_corpus(spark, data_dir, "documents")), Vocabulary.load(rank_file), rule=rule)
