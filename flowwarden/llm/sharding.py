@@ -93,7 +93,10 @@ def _place(items: DataFrame, sharding: Sharding) -> DataFrame:
 
     def split(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("item")
-        return chunk.append_column("part", pa.array(largest_differencing(chunk["size"].to_pylist(), sharding.shards)))
+        # Below the top, one item of each chunk goes up by itself, as small change to even out the bundles with.
+        loose = [-1] * (chunks > 1)
+        parts = largest_differencing(chunk["size"].to_pylist()[len(loose) :], sharding.shards)
+        return chunk.append_column("part", pa.array([*loose, *parts], pa.int32()))
 
     items, count = materialize_with(items, F.count("*"))
     # A level hands at least half a task's worth of bundles upwards, so that the top has small items to work with.
