@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from flowwarden.llm.sums import sum_over_texts
 from flowwarden.llm.words import Words, bounds_of, plain_words, runs
 
-# Products with the transpose loop over the terms, so they work on large pieces of text.
-_PRODUCT_PIECE_BYTES = 6 << 20
 # So many blocks are projected at a time, to stay in the processor's cache.
 _STRIDE = 256
 # A dimension that only so many passages share may stand for a single text, and is never damped.
@@ -163,4 +161,4 @@ def _sum_over_passages(
     def of_piece(piece: pa.Array) -> np.ndarray:
         return summand(Passages.of(plain_words(piece).hashed(), lsa))
 
-    return sum_over_texts(texts, of_piece, shape, _PRODUCT_PIECE_BYTES)
+    return sum_over_texts(texts, of_piece, shape)

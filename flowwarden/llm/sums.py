@@ -6,15 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowwarden.llm.words import PIECE_BYTES, in_pieces
+from flowwarden.llm.words import in_pieces
 
 _SLICES = 256
 _SCHEMA = "slice long, values binary"
 
 
-def sum_over_texts(
-    texts: DataFrame, summand: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...], piece_bytes: int = PIECE_BYTES
-) -> np.ndarray:
+def sum_over_texts(texts: DataFrame, summand: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of `summand` over pieces of the `text` column.
 
     Tasks sum their own pieces, and each slice of those sums meets in one reducer. Only the total is collected.
@@ -22,7 +20,7 @@ def sum_over_texts(
 
     def own_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in in_pieces(batches, piece_bytes):
+        for batch in in_pieces(batches):
             total += summand(batch["text"])
         if total.any():
             yield _as_rows(dict(enumerate(np.array_split(total.ravel(), _SLICES))))

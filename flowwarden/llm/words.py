@@ -142,6 +142,6 @@ def piece_ranges(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(cuts) if stop > start]
 
 
-def in_pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose `text` columns hold about `size` bytes."""
-    return (batch[rows] for batch in batches for rows in piece_ranges(batch["text"], size))
+def in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches whose `text` columns hold about `PIECE_BYTES`."""
+    return (batch[rows] for batch in batches for rows in piece_ranges(batch["text"]))
