@@ -180,10 +180,14 @@ def firewall_enforce_and_repair(
         least_id, oldest_us = arrived.selectExpr("min(id)", "unix_micros(min(listed_at))").first()
         is_affected = (F.col("next_mark") >= F.lit(least_id) - 1) | (F.col("next_us") >= oldest_us)
         listings = materialize(gateways.listing_terms(rules, actions).where(is_affected))
-        due = gateways.with_arguments(gateways.repair_commands(rules, actions, listings, shape), shape, dry_run)
         since = listings.selectExpr("nvl(unix_micros(min(listed_at)), 0)").first()[0]
-        issued = commands.read_since("listed_at", since, batch).join(listings, LISTING, "left_semi") if batch else None
-        commands.revise(due, batch, issued)
+        issued = commands.read_since("listed_at", since, batch).join(listings, LISTING, "left_semi")
+        if oldest_us is None and (least_id is None or least_id > last_ids.greatest("id", batch, NO_MARK)):
+            # Actions that merely continue the log concern only their own addresses.
+            touched = broadcast_if_small(arrived.select("src_ip").distinct())
+            rules, actions, issued = (rows.join(touched, "src_ip", "left_semi") for rows in (rules, actions, issued))
+        due = gateways.with_arguments(gateways.repair_commands(rules, actions, listings, shape), shape, dry_run)
+        commands.revise(due, batch, issued if batch else None)
         new_actions = arrived.where("id IS NOT NULL")
         blocklist.apply(new_actions, batch)
         _note_last_id(last_ids, new_actions, batch)

@@ -39,7 +39,7 @@ class LogFollower:
         self._positions = folder / "positions"
 
     def poll(self, intake: Intake) -> None:
-        """Deliver what was added since the last poll, as one batch.
+        """Deliver what was added since the last poll, as one batch. A job that keeps polling skips idle ones.
 
         While more input is expected, a last line without its line end is left to grow.
         """
@@ -47,10 +47,12 @@ class LogFollower:
         known, files = self._positions_after(batch - 1), list_files(self._spark, self._log_folder, self._pattern)
         files = materialize(files.where("length > 0"))
         changed = [unquote(path) for (path,) in files.join(known, _FILE, "left_anti").select("path").collect()]
+        moved_on = known.join(files, _FILE, "left_anti")
+        if batch and intake.poll_s is not None and not changed and moved_on.isEmpty():
+            return
         lines = read_lines(self._spark, changed, "UTF-8", pattern="*")
         lines = lines if intake.poll_s is None and intake.lateness_s is None else lines.where("is_ended")
 
-        moved_on = known.join(files, _FILE, "left_anti")
         positions = materialize(_identify(lines, moved_on, self.lines.greatest("file_id", batch)))
         new = lines.join(broadcast_if_small(positions.selectExpr("path", "file_id AS log_id", "lines_before")), "path")
         new = new.where("line_no > lines_before").selectExpr(

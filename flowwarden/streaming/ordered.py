@@ -103,11 +103,12 @@ class _Clock:
     reached: dict[str, tuple[int, int]] = field(default_factory=dict)
 
     def files_reached(self, spans: Sequence[Row]) -> dict[str, tuple[int, int]]:
-        """Per feed, the latest time of modification among the files read, and how many of them have it."""
+        """The next `reached`: per feed, the latest time of modification among the files read, and how many have it."""
         reached = dict(self.reached)
-        for span in sorted(spans, key=lambda span: span.modified_us):
+        for span in spans:
             latest, count = reached.get(span.feed, (START, 0))
-            reached[span.feed] = (span.modified_us, count + 1 if span.modified_us == latest else 1)
+            if span.modified_us >= latest:
+                reached[span.feed] = (span.modified_us, count + 1 if span.modified_us == latest else 1)
         return reached
 
     def followed_by(self, number: int, spans: Sequence[Row], oldest_unread: int, lateness_us: int | None) -> "_Clock":
@@ -138,34 +139,33 @@ class OrderedStream:
 
     def run(self, intake: Intake) -> None:
         """Read the feeds. Without a lateness they count as complete, and the last step closes what is open."""
-        lateness_us, full_batch = intake.lateness_us(), intake.files_per_batch
-        streams = (stream_table(self._spark, self._data_dir, feed.table, full_batch) for feed in self._feeds)
-        stream = reduce(DataFrame.unionByName, map(Feed.with_origin, self._feeds, streams))
-        no_rows = self._spark.read.schema(stream.drop(*_ORIGIN).schema).parquet()
-
-        # Micro-batch N is step 2N, which leaves the odd numbers for closing steps.
-        def on_batch(batch: DataFrame, number: int) -> None:
-            if self._done is None or 2 * number > self._done:
-                spans = _spans(batch).collect()
-                last = self._clock(self._done)
-                reached = last.files_reached(spans)
-                taken = Counter(span.feed for span in spans)
-                behind = [feed for feed in self._feeds if taken[feed.table] == full_batch]
-                unread = min((self._oldest_unread(feed, *reached[feed.table]) for feed in behind), default=END)
-                clock = replace(last.followed_by(2 * number, spans, unread, lateness_us), reached=reached)
-                self._take_step(2 * number, batch.drop(*_ORIGIN), clock)
+        is_complete = intake.lateness_us() is None
+        tables = (stream_table(self._spark, self._data_dir, feed.table, intake.files_per_batch) for feed in self._feeds)
+        stream = reduce(DataFrame.unionByName, map(Feed.with_origin, self._feeds, tables))
 
         def close() -> None:
+            no_rows = self._spark.read.schema(stream.drop(*_ORIGIN).schema).parquet()
             self._take_step(self._done + 1, no_rows, self._clock(self._done).followed_by(self._done + 1, [], END, None))
 
         if self._done is not None and self._done % 2 == 0 and (self._clocks / f"step={self._done + 1}").exists():
             close()
-        run_stream(stream, self._folder, intake, on_batch)
+        # Micro-batch N is step 2N, which leaves the odd numbers for closing steps.
+        run_stream(stream, self._folder, intake, lambda batch, number: self._on_batch(batch, 2 * number, intake))
         last = self._clock(self._done)
         # A stream that was stopped from outside also ends here, but with files unread it must stay open.
-        if lateness_us is None and last.oldest_unread == END and last.watermark != END:
+        if is_complete and last.oldest_unread == END and last.watermark != END:
             close()
 
+    def _on_batch(self, batch: DataFrame, number: int, intake: Intake) -> None:
+        if self._done is not None and number <= self._done:
+            return
+        last, spans = self._clock(self._done), _spans(batch).collect()
+        reached, files = last.files_reached(spans), Counter(span.feed for span in spans)
+        behind = [feed for feed in self._feeds if files[feed.table] == intake.files_per_batch]
+        unread = min((self._oldest_unread(feed, *reached[feed.table]) for feed in behind), default=END)
+        clock = replace(last.followed_by(number, spans, unread, intake.lateness_us()), reached=reached)
+        self._take_step(number, batch.drop(*_ORIGIN), clock)
+
     def _clock(self, number: int | None) -> _Clock:
         return _Clock() if number is None else _Clock(**(self._clocks / f"step={number}" / _CLOCK_FILE).read_json())
 

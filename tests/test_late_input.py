@@ -84,6 +84,18 @@ def test_the_newest_listing_is_checked_at_once_and_revised_by_its_rest(after, jo
     assert missing("b") == [("c",)]
 
 
+def test_new_actions_add_commands_without_repeating_old_ones(spark, after, tmp_path):
+    def commands(action_id: int, address: str, kind: str, **more: list[dict]) -> list[tuple]:
+        action = {"id": action_id, "src_ip": address, "action_type": kind, "created_at": at(3 * action_id)}
+        return after("firewall_enforce_and_repair", "action_id command", {"firewall_actions": [action], **more})
+
+    listed = [{"gateway": "g", "listed_at": at(5), "chain_name": "INPUT"}]
+    assert commands(1, "a", "BLOCK", firewall_rules=listed) == [(1, "restore")]
+    assert commands(2, "b", "BLOCK") == [(1, "restore"), (2, "add")]
+    assert commands(3, "a", "UNBLOCK") == [(1, "restore"), (2, "add"), (3, "remove")]
+    assert spark.read.parquet(f"{tmp_path}/out/commands").count() == 3
+
+
 def test_growth_rotation_and_truncation_under_one_name(spark, tmp_path):
     def found_by(poll_no: int) -> list[tuple]:
         settings = {"output": str(tmp_path / "out"), "intake": Intake(lateness_s=0)}

@@ -63,6 +63,14 @@ def test_a_backlog_in_time_order_is_worked_off_step_by_step(spark, tmp_path):
     assert [folder.name for folder in tmp_path.glob("out/state/step=*")] == ["step=4"]
 
 
+def test_a_file_that_is_delivered_with_an_old_date_is_read_to_the_end(spark, tmp_path):
+    for number, modified in enumerate((2000, 1000)):
+        write_table(tmp_path, "packets", [packet(number, 100 * number)])
+        os.utime(tmp_path / "packets.parquet" / f"part-{number:03}.parquet", (modified, modified))
+        flows = sensor.stream_packet_flows(spark, tmp_path, output=tmp_path / "out", intake=Intake(files_per_batch=1))
+        assert flows.count() == number + 1
+
+
 def test_closing_without_new_input_flushes_once(spark, tmp_path):
     write_table(tmp_path, "packets", [packet(1, 0)])
     runs = [Intake(lateness_s=5), Intake(), Intake()]
