@@ -57,7 +57,7 @@ class Ftrl:
     """A weight learns at the rate `alpha` / (`beta` + the root of its summed squared gradients).
 
     `l1` keeps weights with little evidence at exactly 0, and `l2` shrinks the others. One task learns from about
-    `bag_bytes` of text.
+    `bag_bytes` of text. Of more than `max_labels` labels, a seeded sample of about that many is used.
     """
 
     alpha: float = 5.0
@@ -67,6 +67,7 @@ class Ftrl:
     passes: int = 3
     batch_size: int = 8
     bag_bytes: int = 16 << 20
+    max_labels: int = 500_000
     seed: int = 42
 
 
@@ -94,7 +95,7 @@ def follow_the_regularised_leader(matrix: SparseRows, labels: np.ndarray, width:
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, features: NgramFeatures = NgramFeatures(), ftrl: Ftrl = Ftrl()
 ) -> LinearModel:
-    """Learn from all `documents` (doc_id, text) that `labels` (doc_id, quality) marks 0 or 1.
+    """Learn from the `documents` (doc_id, text) that `labels` (doc_id, quality) marks 0 or 1.
 
     Labels that are null, or whose id is null or unknown, are ignored. A null text counts as empty, long texts count
     whole, and of equal texts with the same label only the least id counts. Without any labelled document every text
@@ -106,7 +107,9 @@ def train_quality_model(
         matrix = feature_matrix(bag["text"].combine_chunks(), features)
         return follow_the_regularised_leader(matrix, bag["quality"].to_numpy(), width, ftrl)
 
-    known = broadcast_if_small(labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct())
+    known = labels.where("quality IN (0, 1)").select("doc_id", "quality")
+    is_drawn = F.pmod(F.xxhash64(F.lit(ftrl.seed), "doc_id"), F.lit(known.count() or 1)) < ftrl.max_labels
+    known = broadcast_if_small(known.where(is_drawn).distinct())
     drawn = documents.select(F.xxhash64(F.lit(ftrl.seed), "text").alias("draw"), "doc_id", "text")
     firsts = drawn.join(known, "doc_id").groupBy("draw", "quality")
     firsts = firsts.agg(F.min("doc_id").alias("doc_id"), F.max(F.octet_length("text")).alias("size"))

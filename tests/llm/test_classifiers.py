@@ -88,6 +88,13 @@ def test_quality_is_learned_in_bags_whatever_the_partitioning(spark, as_if_large
     assert 0 < np.count_nonzero(model.weights) < 2000
 
 
+def test_the_bound_on_labels_keeps_the_others_out_of_training(spark):
+    documents = documents_of(spark, [(doc_id, f"word{doc_id}") for doc_id in range(1000)])
+    labels = labels_of(spark, [(doc_id, doc_id % 2) for doc_id in range(1000)])
+    model = train_quality_model(documents, labels, ftrl=Ftrl(l1=0, max_labels=200))
+    assert 150 < np.count_nonzero(model.weights) < 250
+
+
 def test_updates_equal_the_published_algorithm():
     rng, ftrl = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1, l1=0.4, l2=0.3, passes=2, batch_size=1)
     dense, labels = rng.integers(0, 3, (60, 5)), rng.integers(0, 2, 60)
