@@ -27,7 +27,7 @@ _POSITIONS_NOTE = "_positions.json"
 _FILE = ["path", "length", "modified_at"]
 _POSITION_SCHEMA = """
     path string, length bigint, modified_at timestamp, file_id bigint, lines_before bigint, lines bigint,
-    checksum bigint"""
+    ended_lines bigint, checksum bigint"""
 
 
 class LogFollower:
@@ -76,17 +76,21 @@ def _identify(lines: DataFrame, known: DataFrame, last_id: int) -> DataFrame:
     If several files begin with the same log, the one that was renamed untouched has it, and else the one in its place.
     """
     folder = F.regexp_replace("path", "[^/]*$", "").alias("folder")
-    hashed = lines.select(*_FILE, "line_no", F.xxhash64("line_no", "line").alias("checksum"))
-    files = hashed.groupBy(_FILE).agg(F.count("*").alias("lines"), F.bit_xor("checksum").alias("checksum"))
+    # A line without its end may still grow, so it is left out of the checksum.
+    hashed = lines.selectExpr(*_FILE, "line_no", "if(is_ended, xxhash64(line_no, line), NULL) AS checksum")
+    files = hashed.groupBy(_FILE).agg(
+        F.count("*").alias("lines"), F.count("checksum").alias("ended_lines"), F.bit_xor("checksum").alias("checksum")
+    )
     prefixes = running(hashed, ["path"], ["line_no"], checksum=(F.bit_xor, F.col("checksum"))).select("*", folder)
-    logs = known.select(folder, F.col("lines").alias("line_no"), "checksum", F.struct("*").alias("log"))
+    logs = known.select(folder, F.col("ended_lines").alias("line_no"), "checksum", F.struct("*").alias("log"))
     matches = prefixes.join(broadcast_if_small(logs), ["folder", "line_no", "checksum"])
     likeliest = [F.expr("modified_at <> log.modified_at"), F.expr("path <> log.path"), F.desc("line_no")]
     for side, other in (("log.file_id", "path"), ("path", "log.file_id")):
         matches = top_per_group(matches, [side], [*likeliest, other], 1)
-    continued = matches.selectExpr("path", "log.file_id", "line_no AS lines_before")
+    continued = matches.selectExpr("path", "log.file_id", "log.lines AS lines_before")
     numbered, _ = number_rows(files.join(continued, "path", "left"), ["modified_at", "path"])
-    positions = numbered.withColumn("file_id", F.coalesce("file_id", last_id + F.col("row_no")))
+    file_id = F.coalesce("file_id", last_id + F.col("row_no"))
+    positions = numbered.withColumns({"file_id": file_id, "lines": F.greatest("lines", "lines_before")})
     return positions.fillna(0, "lines_before").drop("row_no")
 
 

@@ -118,3 +118,10 @@ def test_growth_rotation_and_truncation_under_one_name(spark, tmp_path):
     log.write_text("C\ntruncated, and longer than before\n")
     assert found_by(5) == [(4, 2, "C", "truncated, and longer than before")]
     assert found_by(6) == []
+
+
+def test_a_log_that_was_taken_for_finished_is_not_delivered_again_when_it_grows(spark, tmp_path):
+    for text in ("A\nfirst\nsecond", "A\nfirst\nsecond, continued\nthird\n"):
+        (tmp_path / "flows.csv").write_text(text)
+        lines = JOBS["collect_rotating_logs"](spark, str(tmp_path), output=str(tmp_path / "out"))
+    assert sorted(row.line for row in lines.collect()) == ["first", "second", "third"]
