@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from flowwarden.operators import gateways
 from flowwarden.operators.blocklist import ADDRESS_STATE_SCHEMA, NO_MARK, address_states, greatest_id, merge_states
-from flowwarden.operators.gateways import ALL_OLD, COMMAND_SCHEMA, LISTING, RULE_STATE_SCHEMA, RuleShape
+from flowwarden.operators.gateways import COMMAND_SCHEMA, LISTING, RULE_STATE_SCHEMA, RuleShape
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.folders import Location, output_folder
-from flowwarden.sources.sinks import BatchTable, RevisableTable, UpsertTable
+from flowwarden.sources.sinks import BatchTable, RevisableTable, UpsertTable, without_stored
 from flowwarden.sources.tables import Data, read_table, stream_table
 from flowwarden.streaming.runner import Intake, run_stream
 
@@ -27,6 +27,12 @@ def _note_last_id(last_ids: BatchTable, seen: DataFrame, batch: int) -> None:
     last_ids.append(seen.select("id").union(last_ids.read_batch(batch - 1)).agg(F.max("id").alias("id")), batch)
 
 
+def _revised(states: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Merge corrections into address states, and mark their addresses as `is_revised`."""
+    both = states.unionByName(corrections.withColumn("is_revised", F.lit(True)))
+    return merge_states(both).join(both.groupBy("src_ip").agg(F.max("is_revised").alias("is_revised")), "src_ip")
+
+
 class StoredBlocklist:
     """The table `blocklist` of an output folder: the state of every address, upserted batch by batch."""
 
@@ -54,31 +60,55 @@ class _Controller:
         self._rules = UpsertTable(folder / "rules", RULE_STATE_SCHEMA, ["gateway", "src_ip"])
         self._commands = BatchTable(folder / "commands", COMMAND_SCHEMA)
         self._last_ids = BatchTable(folder / "last_id", "id bigint")
+        self._known_ids = BatchTable(folder / "ids_at_start", "id bigint")
+        self._start_id = self._shared_mark = NO_MARK
 
-    def start(self) -> int:
-        """Give every old block its rule, unless that has been done. Returns the mark that all gateways share."""
+    def start(self) -> None:
+        """Give every old block its rule, unless that has been done."""
         listed, actions = self._read("firewall_rules"), self._read("firewall_actions")
+        if self._known_ids.has_batch(0):
+            # A start that was interrupted goes on with the log as it was. The stream brings the rest.
+            actions = actions.join(self._known_ids.read(), "id", "left_semi")
+        self._known_ids.append(actions.select("id"), 0)
         if not self._marks.changes.has_batch(0):
             start_id = F.lit(greatest_id(actions)).cast("bigint")
             listings = gateways.latest_listings(listed).withColumn("start_id", start_id)
             self._marks.upsert(gateways.with_marks(listings, actions), 0)
         marks = self._marks.changes.read_batch(0)
-        shared_mark = marks.selectExpr(f"nvl(min(least(mark, start_id)), {NO_MARK})").first()[0]
+        reached = (f"nvl(min({position}), {NO_MARK})" for position in ("start_id", "least(mark, start_id)"))
+        self._start_id, self._shared_mark = marks.selectExpr(*reached).first()
         if not self._last_ids.has_batch(0):
-            old = actions.where(F.col("id") <= shared_mark)
+            old = actions.where(F.col("id") <= self._shared_mark)
             self._blocklist.apply(old, 0)
             self._record(old, gateways.starting_rules(listed, actions, marks, self._shape), 0)
-        return shared_mark
-
-    def follow(self, actions: DataFrame, micro_batch: int) -> None:
-        """Apply a batch of new actions."""
-        batch = micro_batch + 1
-        undecided = self._marks.read().where(F.col("mark") == ALL_OLD).drop("mark")
-        if not undecided.isEmpty():
-            self._marks.upsert(gateways.with_marks(undecided, self._read("firewall_actions")), batch)
-        states = self._blocklist.apply(actions, batch)
+
+    def follow(self, arrived: DataFrame, micro_batch: int) -> None:
+        """Apply the actions of a batch that the start has not applied."""
+        batch, is_new = micro_batch + 1, F.col("id") > self._shared_mark
+        unknown = without_stored(arrived, self._known_ids.read(), ["id"])
+        unknown, least_id, newest_us = materialize_with(unknown, F.min("id"), F.max(F.unix_micros("created_at")))
+        actions = arrived.where(is_new).union(unknown.where(~is_new))
+        states = self._blocklist.apply(actions, batch).withColumn("is_revised", F.lit(False))
+        if least_id is not None:
+            if (mark := self._lower_marks(least_id, newest_us, batch)) is not None:
+                states = _revised(states, self._blocklist.table.read().where(F.col("last_unblock_id") > mark))
+            if least_id <= self._start_id:
+                was_due = F.col("id") <= self._start_id
+                addresses = broadcast_if_small(unknown.where(was_due).select("src_ip").distinct())
+                history = self._read("firewall_actions").where(was_due).join(addresses, "src_ip", "left_semi")
+                states = _revised(states, address_states(history).join(states, "src_ip", "left_semi"))
         self._record(actions, gateways.rule_changes(self._rules.look_up(states), states, self._marks.read()), batch)
 
+    def _lower_marks(self, least_id: int, newest_us: int | None, batch: int) -> int | None:
+        """Move the marks that a batch shows to be too high, and return the least that has moved."""
+        in_doubt = self._marks.read().where((F.col("mark") >= least_id) & (F.unix_micros("listed_at") < newest_us))
+        if not in_doubt.isEmpty():
+            marks = gateways.with_marks(in_doubt.withColumnRenamed("mark", "earlier"), self._read("firewall_actions"))
+            self._marks.upsert(marks.where("mark < earlier").drop("earlier"), batch)
+        if not self._marks.changes.has_batch(batch):
+            return None
+        return self._marks.changes.read_batch(batch).agg(F.min("mark")).first()[0]
+
     def _record(self, seen: DataFrame, changes: DataFrame, batch: int) -> None:
         self._rules.upsert(changes, batch)
         commands = gateways.gateway_commands(self._rules.changes.read_batch(batch), self._shape, self._dry_run)
@@ -107,13 +137,14 @@ def firewall_controller_run(
     Writes the `commands` for each gateway, the `blocklist` and the `last_id` seen. Commands of a `dry_run`
     are marked as not to be carried out. Returns each rule's copies in the listing and at the end.
 
-    The log must be complete up to the listings when the job first starts. `firewall_enforce_and_repair` also takes
-    up later listings, and actions that turn up out of order.
+    An action that turns up out of order, even from before the start, gives the commands that put its address right.
+    `firewall_enforce_and_repair` also takes up later listings.
     """
     folder = output_folder(spark, output, "firewall_controller_run")
     controller = _Controller(folder, data_dir, shape, dry_run)
+    controller.start()
     actions = stream_table(spark, data_dir, "firewall_actions", intake.files_per_batch)
-    run_stream(actions.where(F.col("id") > controller.start()), folder, intake, controller.follow)
+    run_stream(actions, folder, intake, controller.follow)
     return controller.rules()
 
 

@@ -54,6 +54,25 @@ def test_late_packets_extend_and_join_flows_that_were_closed(after):
     assert flows(11, 1) == [(0, 5), (900, 1)]
 
 
+def test_actions_from_before_the_controller_started_still_count(spark, after, tmp_path):
+    def rules(*actions: tuple, **tables: list[dict]) -> list[tuple]:
+        rows = [
+            {"id": number, "action_type": kind, "src_ip": address, "created_at": at(seconds)}
+            for number, kind, address, seconds in actions
+        ]
+        return after("firewall_controller_run", "src_ip rules_after blocked", {"firewall_actions": rows, **tables})
+
+    listed = {"gateway": "g", "listed_at": at(100), "chain_name": "FORWARD", "src_ip": "a", "jump": "DROP"}
+    known = [(10, "UNBLOCK", "a", 10), (20, "BLOCK", "b", 20), (40, "BLOCK", "c", 200)]
+    assert rules(*known, firewall_rules=[listed] * 2) == [("a", 2, False), ("b", 1, True), ("c", 1, True)]
+    assert rules((30, "UNBLOCK", "b", 30), (2, "BLOCK", "d", 2)) == [("a", 2, False), ("c", 1, True), ("d", 1, True)]
+    # Action 5 is younger than the listing. That makes action 10 a new one, which removes the listed rules.
+    assert rules((5, "NOTE", "e", 150)) == [("a", 0, False), ("c", 1, True), ("d", 1, True)]
+    commands = spark.read.parquet(f"{tmp_path}/out/commands").where("batch > 1").orderBy("batch", "src_ip")
+    corrections = [("b", "remove", 1), ("d", "add", 1), ("a", "remove", 2)]
+    assert commands.select("src_ip", "command", "times").collect() == corrections
+
+
 def test_a_source_is_unblocked_when_its_only_anomalous_flow_is_withdrawn(after):
     # A made-up network that finds a flow anomalous just if its one packet gives it a boundless rate.
     weights = {"w1": [[float(place == 31) for place in range(34)]] * 100, "w2": [[1.0] * 100] * 50, "w3": [1.0] * 50}
