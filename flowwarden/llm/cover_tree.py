@@ -4,6 +4,7 @@ After Beygelzimer, Kakade and Langford (ICML 2006), with the bounds of Curtin an
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,7 +19,22 @@ LEAF_SIZE = 128
 _BASE_CASE_POINTS = 2048
 _NO_SCORE = np.iinfo(np.int64).min
 # Bounds are doubles. They are widened by this share of the greatest squared length, far more than they can be off.
-_SLACK = 1e-6
+SLACK = 1e-6
+
+
+class Balls(NamedTuple):
+    """Sets of points, each within a radius of its centre and with no point longer than its `longest`."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    longest: np.ndarray
+
+
+def best_possible(centre: np.ndarray, radius: float, longest: float, data: Balls) -> np.ndarray:
+    """No query in one ball scores more with any point of each other ball. Both bounds follow from the radii."""
+    reach = radius * np.linalg.norm(data.centres, axis=1) + data.radii * (np.linalg.norm(centre) + radius)
+    apart = np.maximum(np.linalg.norm(data.centres - centre, axis=1) - radius - data.radii, 0)
+    return np.minimum(data.centres @ centre + reach, (longest**2 + data.longest**2 - apart**2) / 2)
 
 
 @dataclass(frozen=True)
@@ -27,8 +43,10 @@ class CoverTree:
 
     That point is the node's centre, and also the centre of its first child. The children are the `child_counts[n]`
     nodes from `first_children[n]` on, and node 0 is the root. `longest` is the greatest length of a covered point.
+    Point `p` is the given vector number `order[p]`.
     """
 
+    order: np.ndarray
     ids: np.ndarray
     points: np.ndarray
     starts: np.ndarray
@@ -53,7 +71,7 @@ class CoverTree:
                 order[start : start + size] = covered[arrangement]
                 ranges.extend(zip(start + np.cumsum(sizes) - sizes, sizes))
             nodes.append((start, size, radius, longest, first_child, len(ranges) - first_child))
-        return cls(ids[order], points[order], *map(np.array, zip(*nodes)))
+        return cls(order, ids[order], points[order], *map(np.array, zip(*nodes)))
 
     def opened(self, nodes: np.ndarray, wider_than: float) -> np.ndarray:
         """These nodes, with each inner one whose radius is above a limit replaced by its children."""
@@ -81,16 +99,21 @@ def _cover(offsets: np.ndarray, radius: float, leaf_size: int) -> tuple[np.ndarr
 
 
 class DualTreeSearch:
-    """The `k` greatest inner products of each query with data points of other ids. Ties go to the smaller id."""
+    """The `k` greatest inner products of each query with data points of other ids. Ties go to the smaller id.
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
+    `floors` are scores that the queries, in the order they were given, reach k times elsewhere. Less is left out.
+    """
+
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None) -> None:
         self.queries, self.data, self.k = queries, data, k
         self.scored_pairs = 0
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._ids = np.zeros_like(self._scores)
         # A score that each query is known to reach k times.
         self._floors = np.full(len(queries.ids), _NO_SCORE)
-        self._slack = _SLACK * max(queries.longest[0], data.longest[0]) ** 2
+        if floors is not None:
+            self._floors[:] = np.floor(np.maximum(floors[queries.order], _NO_SCORE))
+        self._slack = SLACK * max(queries.longest[0], data.longest[0]) ** 2
         self._exact_type = np.float64 if queries.longest[0] * data.longest[0] < 2**52 else np.int64
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,13 +139,10 @@ class DualTreeSearch:
             self._descend(queries.first_children[group] + child, nodes)
 
     def _best_possible(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        """No query of the group scores more with any point of a node. Both bounds follow from the covering radii."""
-        centre, radius = self.queries.points[self.queries.starts[group]], self.queries.radii[group]
-        centres, radii = self.data.points[self.data.starts[nodes]], self.data.radii[nodes]
-        reach = radius * np.linalg.norm(centres, axis=1) + radii * (np.linalg.norm(centre) + radius)
-        apart = np.maximum(np.linalg.norm(centres - centre, axis=1) - radius - radii, 0)
-        by_distance = (self.queries.longest[group] ** 2 + self.data.longest[nodes] ** 2 - apart**2) / 2
-        return np.minimum(centres @ centre + reach, by_distance) + self._slack
+        queries, data = self.queries, self.data
+        balls = Balls(data.points[data.starts[nodes]], data.radii[nodes], data.longest[nodes])
+        centre = queries.points[queries.starts[group]]
+        return best_possible(centre, queries.radii[group], queries.longest[group], balls) + self._slack
 
     def _score(self, rows: slice, points: np.ndarray) -> np.ndarray:
         left, right = self.queries.points[rows], self.data.points[points]

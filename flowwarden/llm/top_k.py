@@ -1,32 +1,50 @@
-"""Exact top-k search by inner product: blocks of queries against blocks of vectors, each pair as two cover trees."""
+"""Exact top-k search by inner product, as one dual-tree search that spans the cluster.
 
-import math
+Queries and vectors are placed in the same cells, and pairs of cells are pruned by their covering radii. What is left
+meets in tiles, a block of queries against a block of vectors, where the search goes on in two cover trees.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.llm.canopy import Canopy, as_matrices
 from flowwarden.llm.cover_tree import LEAF_SIZE, CoverTree, DualTreeSearch
 from flowwarden.llm.tables import read_corpus
-from flowwarden.operators.ordering import number_rows, top_per_group
+from flowwarden.llm.words import bounds_of
+from flowwarden.operators.ordering import top_per_group
+from flowwarden.session import local_table, materialize, share_with_tasks
 from flowwarden.sources.tables import Data
 
+_PLACED = "vec_id long, vector array<long>, cell long, distance double, length double, floor double"
+_RESULT = "query_id long, rank int, vec_id long, score long"
+
+# So many rows are scored against the sample at a time.
+_STRIDE = 512
+
 
 @dataclass(frozen=True)
 class Search:
-    """The `k` best per query, on components floor(`scale` * x). A task holds one block of each side."""
+    """The `k` best per query, on components floor(`scale` * x). A task holds about one block of each side.
+
+    The centres of up to `cells` cells are chosen among `sample_rows` vectors. Both only affect how much is pruned.
+    """
 
     k: int = 5
     scale: float = 256.0
     query_block: int = 8_192
     data_block: int = 16_384
     leaf_size: int = LEAF_SIZE
+    cells: int = 256
+    sample_rows: int = 4_096
 
     def __post_init__(self) -> None:
-        if min(self.k, self.query_block, self.data_block, self.leaf_size) < 1:
-            raise ValueError("k and the sizes of blocks and leaves must be positive")
+        if min(self.k, self.query_block, self.data_block, self.leaf_size, self.cells, self.sample_rows) < 1:
+            raise ValueError("k, cells, and the sizes of blocks, leaves and the sample must be positive")
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> DataFrame:
@@ -39,23 +57,47 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, search: Search =
     not fit 63 bits. Shorter vectors are padded with zeros. Repeated rows are candidates of their own but one query,
     and different queries under one id share one list. Empty tables give no rows, and other columns are ignored.
     """
-    queries, query_blocks = _in_blocks(_quantised(queries, search).distinct(), search.query_block, "query_block")
-    vectors, data_blocks = _in_blocks(_quantised(vectors, search), search.data_block, "data_block")
-    if not (query_blocks and data_blocks):
-        queries, vectors = queries.limit(0), vectors.limit(0)
+    sides = deal_into_tiles(queries, vectors, search)
+    if not sides:
+        return local_table(vectors.sparkSession, [], _RESULT)
 
     def search_tile(query_rows: pa.Table, data_rows: pa.Table) -> pa.Table:
-        found = DualTreeSearch(*_trees(query_rows, data_rows, leaf_size=search.leaf_size), search.k).run()
+        if not (len(query_rows) and len(data_rows)):
+            return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.zeros(0, np.int64)))
+        ids = (rows["vec_id"].to_numpy() for rows in (query_rows, data_rows))
+        matrices = as_matrices(query_rows["vector"].combine_chunks(), data_rows["vector"].combine_chunks())
+        trees = (CoverTree.build(*side, search.leaf_size) for side in zip(ids, matrices))
+        found = DualTreeSearch(*trees, search.k, query_rows["floor"].to_numpy()).run()
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    tile = ("query_block", "data_block")
-    left = queries.withColumn("data_block", _each_of(data_blocks)).groupBy(*tile)
-    right = vectors.withColumn("query_block", _each_of(query_blocks)).groupBy(*tile)
+    left, right = (side.groupBy("query_block", "data_block") for side in sides)
     found = left.cogroup(right).applyInArrow(search_tile, "query_id long, vec_id long, score long")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], search.k)
     return best.selectExpr("query_id", "row_no AS rank", "vec_id", "score")
 
 
+def deal_into_tiles(queries: DataFrame, vectors: DataFrame, search: Search) -> tuple[DataFrame, DataFrame] | None:
+    """The usable rows of both sides, once for each tile (query_block, data_block) that needs them, if any does."""
+    vectors = _quantised(vectors, search)
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(search.sample_rows).toArrow()
+    if not len(sample):
+        return None
+    canopy = Canopy.over(sample, search.cells)
+    shared = share_with_tasks(vectors.sparkSession, canopy)
+    queries, query_cells = _in_cells(_quantised(queries, search).distinct(), shared, search.k)
+    if not len(query_cells):
+        return None
+    vectors, data_cells = _in_cells(vectors, shared, None)
+
+    in_reach = canopy.in_reach(query_cells, data_cells)
+    queries = _to_partners(queries, query_cells, search.query_block, in_reach, data_cells, search.data_block)
+    vectors = _to_partners(vectors, data_cells, search.data_block, in_reach.T, query_cells, search.query_block)
+    return (
+        queries.selectExpr("block AS query_block", "partner AS data_block", "vec_id", "vector", "floor"),
+        vectors.selectExpr("partner AS query_block", "block AS data_block", "vec_id", "vector"),
+    )
+
+
 def _quantised(rows: DataFrame, search: Search) -> DataFrame:
     """Null and NaN components make the squared length null or NaN, and neither passes the comparison."""
     scaled = F.transform("embedding", lambda component: component.cast("double") * search.scale)
@@ -65,27 +107,41 @@ def _quantised(rows: DataFrame, search: Search) -> DataFrame:
     return usable.select("vec_id", F.transform("scaled", lambda component: F.floor(component)).alias("vector"))
 
 
-def _in_blocks(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Deal rows evenly into blocks of at most `size`. Returns them and the number of blocks."""
-    numbered, count = number_rows(rows, [])
-    blocks = math.ceil(count / size)
-    return numbered.select("vec_id", "vector", (F.col("row_no") % max(blocks, 1)).alias(name)), blocks
+def _in_cells(rows: DataFrame, shared: Callable[[], Canopy], k: int | None) -> tuple[DataFrame, pa.Table]:
+    """The rows with their cells and a random `lot` each, and one summary per occupied cell."""
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        canopy = shared()
+        return (canopy.place(batch.slice(at, _STRIDE), k) for batch in batches for at in range(0, len(batch), _STRIDE))
 
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
+    placed = materialize(rows.mapInArrow(place, _PLACED).withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+    summary = ("count(*) AS size", "max(distance) AS radius", "max(length) AS longest", "min(floor) AS floor")
+    return placed, placed.groupBy("cell").agg(*map(F.expr, summary)).toArrow().sort_by("cell")
 
 
-def _trees(*blocks: pa.Table, leaf_size: int) -> list[CoverTree]:
-    vectors = [block["vector"].combine_chunks() for block in blocks]
-    lengths = [column.value_lengths().to_numpy() for column in vectors]
-    dimensions = max(own.max() for own in lengths)
-    trees = []
-    for block, column, own in zip(blocks, vectors, lengths):
-        matrix = np.zeros((len(block), dimensions), np.int64)
-        matrix[np.arange(dimensions) < own[:, None]] = column.flatten().to_numpy()
-        trees.append(CoverTree.build(block["vec_id"].to_numpy(), matrix, leaf_size))
-    return trees
+def _to_partners(
+    rows: DataFrame, cells: pa.Table, block: int, in_reach: np.ndarray, other_cells: pa.Table, other_block: int
+) -> DataFrame:
+    """Each row with its own `block`, once for each `partner` block of the other side that holds a cell in reach.
+
+    A side's cells are laid end to end and cut into blocks, so a crowded cell fills as many as it needs.
+    """
+    starts, ends = bounds_of(cells["size"].to_numpy()), bounds_of(other_cells["size"].to_numpy())
+    routes = [
+        (cell, starts[place], starts[place + 1] - starts[place], *partners)
+        for place, (cell, wanted) in enumerate(zip(cells["cell"].to_pylist(), in_reach))
+        for partners in _merged(ends[:-1][wanted] // other_block, (ends[1:][wanted] - 1) // other_block)
+    ]
+    routes = local_table(rows.sparkSession, routes, "cell long, start long, size long, low long, high long")
+    own = f"(start + pmod(lot, size)) DIV {block} AS block"
+    # There is at most one route per pair of cells, whatever the size of the data.
+    return rows.join(F.broadcast(routes), "cell").selectExpr("*", own, "explode(sequence(low, high)) AS partner")
+
+
+def _merged(lows: np.ndarray, highs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Rising ranges of numbers, with those that overlap or touch made one."""
+    gaps = np.flatnonzero(lows[1:] > highs[:-1] + 1)
+    return zip(np.append(lows[:1], lows[gaps + 1]), np.append(highs[gaps], highs[-1:]))
 
 
 def nearest_embeddings(

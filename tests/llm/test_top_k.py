@@ -8,7 +8,7 @@ import pytest
 from flowwarden.llm.cover_tree import BASE, CoverTree, DualTreeSearch
 from flowwarden.llm.statements import NEAREST_EMBEDDINGS_SQL
 from flowwarden.llm.tables import CORPUS_TABLES
-from flowwarden.llm.top_k import Search, nearest_embeddings, top_inner_products
+from flowwarden.llm.top_k import Search, deal_into_tiles, nearest_embeddings, top_inner_products
 from flowwarden.session import local_table
 from tests.llm.corpus import stated_rows, tuples, with_clashing_columns
 
@@ -75,6 +75,27 @@ def test_results_of_many_tiles_merge_with_ties_to_the_smaller_id(spark, as_if_la
     assert tuples(found) == tuples(brute_force(vectors, np.arange(0, 600, 7), 4))
 
 
+@pytest.mark.parametrize("kind", ["clusters", "uniform", "uneven_lengths", "huge"])
+def test_pruning_between_cells_loses_nothing(spark, kind):
+    vectors = made_up_vectors(kind)
+    table = embeddings_of(spark, enumerate(vectors.astype(float).tolist()))
+    queries, search = table.where("vec_id % 10 = 0"), Search(5, 1, 30, 100, cells=40, sample_rows=600)
+    expected = brute_force(vectors, np.arange(0, len(vectors), 10), 5)
+    assert tuples(top_inner_products(queries, table, search)) == tuples(expected)
+    if kind == "clusters":
+        # Unpruned, 300 queries would visit 30 blocks each, and 3,000 vectors 10.
+        sent_queries, sent_vectors = (side.count() for side in deal_into_tiles(queries, table, search))
+        assert sent_queries < 0.2 * 300 * 30 and sent_vectors < 0.2 * 3000 * 10
+
+
+def test_a_vector_that_fills_the_table_is_spread_over_blocks(spark):
+    table = embeddings_of(spark, [(0, [1.0, 0.0])] + [(1, [1.0, 1.0])] * 3000)
+    queries, search = table.where("vec_id = 0"), Search(2, 1, data_block=100)
+    sizes = deal_into_tiles(queries, table, search)[1].groupBy("data_block").count()
+    assert max(size for _, size in sizes.collect()) < 150
+    assert tuples(top_inner_products(queries, table, search)) == [(0, 1, 1, 1), (0, 2, 1, 1)]
+
+
 def test_odd_rows(spark):
     unusable = [(10, None), (11, [None, 1.0]), (12, [math.nan, 1.0]), (13, [-math.inf]), (14, [1e30]), (None, [9.0])]
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0] + [0.0] * 50_000)]
