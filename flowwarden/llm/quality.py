@@ -98,7 +98,7 @@ def train_quality_model(
     """Learn from the `documents` (doc_id, text) that `labels` (doc_id, quality) marks 0 or 1.
 
     Labels that are null, or whose id is null or unknown, are ignored. A null text counts as empty, long texts count
-    whole, and of equal texts with the same label only the least id counts. Without any labelled document every text
+    whole, and of equal texts with the same label only one row counts. Without any labelled document every text
     scores 0.5. Other columns are ignored.
     """
     width = 1 << features.hash_bits
@@ -111,10 +111,12 @@ def train_quality_model(
     is_drawn = F.pmod(F.xxhash64(F.lit(ftrl.seed), "doc_id"), F.lit(known.count() or 1)) < ftrl.max_labels
     known = broadcast_if_small(known.where(is_drawn).distinct())
     drawn = documents.select(F.xxhash64(F.lit(ftrl.seed), "text").alias("draw"), "doc_id", "text")
-    firsts = drawn.join(known, "doc_id").groupBy("draw", "quality")
-    firsts = firsts.agg(F.min("doc_id").alias("doc_id"), F.max(F.octet_length("text")).alias("size"))
-    firsts, size = materialize_with(firsts, F.sum("size"))
-    examples = drawn.join(broadcast_if_small(firsts.drop("size")), ["draw", "doc_id"])
+    labelled = drawn.join(known, "doc_id").groupBy("draw", "quality", "doc_id", F.octet_length("text").alias("size"))
+    firsts = labelled.count().groupBy("draw", "quality").agg(F.min(F.struct("doc_id", "size", "count")).alias("first"))
+    firsts, size, repeats = materialize_with(firsts, F.sum("first.size"), F.count_if(F.col("first.count") > 1))
+    examples = drawn.join(broadcast_if_small(firsts.select("draw", "first.doc_id", "quality")), ["draw", "doc_id"])
+    if repeats:
+        examples = examples.distinct()
     weights = bagged_weights(examples, math.ceil((size or 0) / ftrl.bag_bytes), fit, width + 1)
     return LinearModel(features, weights[:-1], weights[-1])
 

@@ -86,8 +86,8 @@ def train_toxicity_model(
 
     A label of 0 counts only towards the default prior. Labels that are null, or whose id is null or unknown, give no
     example. A null text counts as empty, and long texts count whole. Repeated rows all count, but a text that floods
-    the corpus counts under one id only. Without any confirmed toxic document every text scores 0. Other columns are
-    ignored.
+    the corpus counts once, under its least id. Without any confirmed toxic document every text scores 0. Other columns
+    are ignored.
     """
     (texts, ids), weights = _without_floods(documents), np.zeros(1 << features.hash_bits, np.float32)
     toxic, examples = materialize_with(texts.join(_toxic_ids(labels, learning), "doc_id"), F.count("*"))
@@ -106,7 +106,7 @@ def train_toxicity_model(
     def fit(bag: pa.Table) -> np.ndarray:
         return minimise_risk(positives(), as_matrix(bag), len(terms), prior, learning)
 
-    confirmed = _terms_held(toxic, features, learning.seed).toArrow().sort_by("draw")
+    confirmed = _terms_held(toxic, features, learning.seed).orderBy("draw").limit(learning.max_toxic).toArrow()
     positives = share_with_tasks(documents.sparkSession, as_matrix(confirmed))
     bags = math.ceil(ids.count() / learning.bag_rows)
     *weights[terms], bias = bagged_weights(_terms_held(texts, features, learning.seed), bags, fit, len(terms) + 1)
@@ -114,14 +114,15 @@ def train_toxicity_model(
 
 
 def _without_floods(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The texts and, apart, the ids of the documents, with just one id for each text that floods the corpus."""
+    """The texts and, apart, the ids of the documents, with just one row for each text that floods the corpus."""
     hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     keys, count = materialize_with(hashed.drop("text"), F.count("*"))
     floods = keys.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     floods = F.broadcast(materialize(floods.where(F.col("copies") > max(count / _MOST_FLOODS, 1))))
-    is_kept = "copies IS NULL OR doc_id = first_id"
-    texts, ids = (rows.join(floods, "text_hash", "left").where(is_kept) for rows in (hashed, keys))
-    return texts.select("doc_id", "text"), ids.select("doc_id")
+    firsts = hashed.join(floods, "text_hash").where("doc_id <=> first_id").select("doc_id", "text")
+    firsts = materialize(firsts.distinct())
+    texts, ids = (rows.join(floods, "text_hash", "left_anti") for rows in (hashed, keys))
+    return texts.select("doc_id", "text").union(firsts), ids.select("doc_id").union(firsts.select("doc_id"))
 
 
 def _toxic_ids(labels: DataFrame, learning: PuLearning) -> DataFrame:

@@ -123,6 +123,15 @@ def test_a_flood_of_one_toxic_text_does_not_drown_the_others(spark):
     assert (model.predict(pa.array(unseen)) >= 0.7).tolist() == [False, True] * 100
 
 
+@pytest.mark.parametrize("train, text_of", [(train_toxicity_model, insulting), (train_quality_model, junk)])
+def test_a_row_that_fills_the_corpus_is_learned_from_once(spark, train, text_of):
+    rng = random.Random(3)
+    rows = [(doc_id, text_of(rng, doc_id % 8 == 0)) for doc_id in range(400)]
+    labels = labels_of(spark, [(doc_id, *[int(doc_id % 8 == 0)] * 2) for doc_id in range(400)])
+    plain, flooded = (train(documents_of(spark, rows + rows[:1] * repeats), labels) for repeats in (0, 3000))
+    assert plain.weights.any() and np.array_equal(plain.weights, flooded.weights)
+
+
 @pytest.mark.parametrize("train, score_without_labels", [(train_toxicity_model, 0.0), (train_quality_model, 0.5)])
 def test_odd_rows_and_empty_tables(spark, train, score_without_labels):
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, "long " * 400_000), (5, "?!")]
