@@ -15,15 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwarden.llm.tables import read_corpus, unused_name, with_columns_of
-from flowwarden.operators.joins import salt
-from flowwarden.operators.ordering import running
+from flowwarden.operators.joins import broadcast_if_small, salt
+from flowwarden.operators.ordering import number_rows, running
 from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.tables import Data
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """`task_items` bounds the items that one task differences, and `seed` sets the order within a shard."""
+    """A task differences, or numbers the repeats of, at most `task_items`. `seed` sets the order within a shard."""
 
     shards: int = 8
     task_items: int = 16_384
@@ -72,7 +72,9 @@ def assign_shards(documents: DataFrame, sharding: Sharding = Sharding(), group:
     size = F.coalesce(F.octet_length(documents["text"]), F.lit(0)).cast("long") + 1
     digest = F.unhex(F.sha2(F.coalesce(documents["text"] if group is None else group, F.lit("")), 256)).substr(1, 16)
     entry = F.struct(digest.alias("item"), documents["doc_id"].alias("doc_id"), size.alias("size"))
-    entries = materialize(documents.groupBy(entry.alias("entry")).agg(F.count("*").alias("rows")))
+    entries = documents.groupBy(entry.alias("entry")).agg(F.count("*").alias("rows"))
+    is_crowded = F.col("rows") > sharding.task_items
+    entries, crowds = materialize_with(entries, F.count_if(is_crowded))
 
     salted = entries.select("*", "entry.item", salt(entries, "entry").alias("salt"))
     shares = salted.groupBy("item", "salt").agg(F.sum(F.col("entry.size") * F.col("rows")).alias("size"))
@@ -80,7 +82,16 @@ def assign_shards(documents: DataFrame, sharding: Sharding = Sharding(), group:
     entries = salted.join(shares.join(placed, "item"), ["item", "salt"]).select("entry", "rows", "shard")
     order = [F.xxhash64(F.lit(sharding.seed), "entry"), "entry"]
     slots = materialize(running(entries, ["shard"], order, filled=(F.sum, F.col("rows"))))
+    if not crowds:
+        return _with_slots(documents, entry, slots)
+    # Named anew, these columns can stand in one plan with those of `slots`.
+    crowded = broadcast_if_small(slots.where(is_crowded).toDF(*slots.columns))
+    ordinary = documents.join(crowded, entry == crowded["entry"], "left_anti")
+    return _with_slots(ordinary, entry, slots).union(_with_slots_in_slices(documents, entry, crowded))
 
+
+def _with_slots(documents: DataFrame, entry: Column, slots: DataFrame) -> DataFrame:
+    """The rows of an entry take the slots just below the count that it has `filled`."""
     slot = slots["filled"] - F.row_number().over(Window.partitionBy(slots["entry"]).orderBy(slots["entry"]))
     # As a column, the key is worked out before the shuffle, and a text that the caller drops is never moved.
     key = unused_name(documents)
@@ -88,6 +99,18 @@ def assign_shards(documents: DataFrame, sharding: Sharding = Sharding(), group:
     return with_columns_of(joined, documents, size=slots["entry.size"], shard=slots["shard"], slot=slot)
 
 
+def _with_slots_in_slices(documents: DataFrame, entry: Column, slots: DataFrame) -> DataFrame:
+    """The same for entries that have too many rows to be numbered in one task."""
+    packed = documents.select(F.struct(documents["*"]).alias("row"), entry.alias("entry")).join(slots, "entry")
+    packed = materialize(packed.withColumn("copy", F.monotonically_increasing_id()))
+    numbered, _ = number_rows(packed, ["entry", "copy"])
+    # An entry's rows have consecutive numbers, so each leaves a different remainder.
+    place = F.struct("entry.size", "shard", F.expr("filled - 1 - row_no % rows AS slot"))
+    key = unused_name(documents)
+    rows = numbered.select("row.*", place.alias(key))
+    return with_columns_of(rows, rows.drop(key), **{name: rows[key][name] for name in ("size", "shard", "slot")})
+
+
 def _place(items: DataFrame, sharding: Sharding) -> DataFrame:
     """The `shard` of each indivisible `item`, given its `size`."""
 
