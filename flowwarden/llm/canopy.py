@@ -24,32 +24,32 @@ def as_matrices(*columns: pa.Array) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Canopy:
-    """A sample of the searched vectors. Cell `c` holds whatever is nearest to the sample's vector `centres[c]`."""
+    """A sample of the searched vectors, and the `centres`. A cell holds whatever is nearest to its centre."""
 
     ids: np.ndarray
     vectors: pa.Array
-    centres: np.ndarray
+    centres: pa.Array
 
     @classmethod
     def over(cls, sample: pa.Table, cells: int) -> "Canopy":
-        """Choose up to so many centres from at least one row, each the farthest from those before it."""
+        """Choose up to so many centres: the origin, and then always the sampled vector farthest from those before."""
         vectors = sample["vector"].combine_chunks()
-        points = as_matrices(vectors)[0].astype(np.float64)
-        centres, gaps = [], np.full(len(points), np.inf)
-        while len(centres) < cells and gaps.max() > 0:
-            centres.append(gaps.argmax())
-            gaps = np.minimum(gaps, np.linalg.norm(points - points[centres[-1]], axis=1))
-        return cls(sample["vec_id"].to_numpy(), vectors, np.array(centres))
+        (points,) = as_matrices(vectors)
+        centres, gaps = [[]], np.linalg.norm(points, axis=1)
+        while len(centres) < cells and gaps.any():
+            centres.append(points[gaps.argmax()])
+            gaps = np.minimum(gaps, np.linalg.norm(points - centres[-1], axis=1))
+        return cls(sample["vec_id"].to_numpy(), vectors, pa.array(centres, pa.list_(pa.int64())))
 
     def place(self, rows: pa.RecordBatch, k: int | None) -> pa.RecordBatch:
         """Add each row's `cell`, its `distance` from that centre, its `length`, and its `floor`.
 
         The floor of a query is a score that it reaches `k` times in the sample alone. Without `k` there is none.
         """
-        points, sample = (matrix.astype(np.float64) for matrix in as_matrices(rows["vector"], self.vectors))
-        centres, lengths = sample[self.centres], np.linalg.norm(points, axis=1)
+        matrices = as_matrices(rows["vector"], self.vectors, self.centres)
+        points, sample, centres = (matrix.astype(np.float64) for matrix in matrices)
         cells = (2 * points @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
-        floors = np.full(len(rows), -np.inf)
+        lengths, floors = np.linalg.norm(points, axis=1), np.full(len(rows), -np.inf)
         if k and k <= len(sample):
             scores = np.where(rows["vec_id"].to_numpy()[:, None] == self.ids, -np.inf, points @ sample.T)
             floors = np.partition(scores, -k)[:, -k] - SLACK * lengths * np.linalg.norm(sample, axis=1).max()
@@ -62,7 +62,7 @@ class Canopy:
 
         Both tables have a row for each occupied `cell`, with its `radius`, its `longest` vector and its least `floor`.
         """
-        centres = as_matrices(self.vectors)[0][self.centres].astype(np.float64)
+        centres = as_matrices(self.centres)[0].astype(np.float64)
         queries, data = (
             Balls(centres[cells["cell"].to_numpy()], cells["radius"].to_numpy(), cells["longest"].to_numpy())
             for cells in (query_cells, data_cells)

@@ -31,7 +31,7 @@ _STRIDE = 512
 class Search:
     """The `k` best per query, on components floor(`scale` * x). A task holds about one block of each side.
 
-    The centres of up to `cells` cells are chosen among `sample_rows` vectors. Both only affect how much is pruned.
+    The centres of up to `cells` cells are chosen among about `sample_rows` vectors. Both affect only the pruning.
     """
 
     k: int = 5
@@ -78,16 +78,13 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, search: Search =
 
 def deal_into_tiles(queries: DataFrame, vectors: DataFrame, search: Search) -> tuple[DataFrame, DataFrame] | None:
     """The usable rows of both sides, once for each tile (query_block, data_block) that needs them, if any does."""
-    vectors = _quantised(vectors, search)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(search.sample_rows).toArrow()
-    if not len(sample):
-        return None
-    canopy = Canopy.over(sample, search.cells)
+    sample = vectors.sample(search.sample_rows / max(vectors.count(), search.sample_rows), seed=0)
+    canopy = Canopy.over(_quantised(sample, search).toArrow(), search.cells)
     shared = share_with_tasks(vectors.sparkSession, canopy)
     queries, query_cells = _in_cells(_quantised(queries, search).distinct(), shared, search.k)
-    if not len(query_cells):
+    vectors, data_cells = _in_cells(_quantised(vectors, search), shared, None)
+    if not (len(query_cells) and len(data_cells)):
         return None
-    vectors, data_cells = _in_cells(vectors, shared, None)
 
     in_reach = canopy.in_reach(query_cells, data_cells)
     queries = _to_partners(queries, query_cells, search.query_block, in_reach, data_cells, search.data_block)

@@ -96,6 +96,11 @@ def test_a_vector_that_fills_the_table_is_spread_over_blocks(spark):
     assert tuples(top_inner_products(queries, table, search)) == [(0, 1, 1, 1), (0, 2, 1, 1)]
 
 
+def test_a_sample_without_a_usable_vector(spark):
+    table = embeddings_of(spark, [(0, [2.0]), (1, [3.0])] + [(vec_id, None) for vec_id in range(2, 3000)])
+    assert tuples(top_inner_products(table, table, Search(scale=1, sample_rows=1))) == [(0, 1, 1, 6), (1, 1, 0, 6)]
+
+
 def test_odd_rows(spark):
     unusable = [(10, None), (11, [None, 1.0]), (12, [math.nan, 1.0]), (13, [-math.inf]), (14, [1e30]), (None, [9.0])]
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0] + [0.0] * 50_000)]
