@@ -1,13 +1,15 @@
 """Finding benchmark items in a corpus, also where they were reworded.
 
-Every passage of every document is compared by cosine with the benchmark's passages in a latent space. That is only
-a search: a candidate counts if enough of its words follow each other in the same order, and, unless it is close to
-verbatim, if the document also gives the answer.
+A passage of a document counts if enough words of an item's passage follow each other in it in the same order, and,
+unless it is close to verbatim, if the document also gives the answer. Candidates come from an index of the items'
+rarer words, which misses no such pair. The cosine in a latent space describes a match but does not decide on it,
+since it depends on where in the document the item starts.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.latent import LatentSpace, Lsa, Passages, fit_latent_space
 from flowwarden.llm.tables import document_key, read_corpus, without_documents
-from flowwarden.llm.words import in_pieces, plain_words
+from flowwarden.llm.words import bounds_of, in_pieces, plain_words, runs
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import running
 from flowwarden.session import local_table, materialize_with, share_with_tasks
@@ -24,21 +26,22 @@ from flowwarden.sources.tables import Data
 
 _LEAKS = "key struct<doc_id: long, text_hash: long>, item_id long, cosine double, share double, has_answer boolean"
 
-# So many cosines, and so many candidates, are worked on at a time.
-_COSINES = 1 << 19
+# So many occurrences of words, and so many candidates, are worked on at a time.
+_OCCURRENCES = 1 << 18
 _CANDIDATES = 4096
+# A candidate holds so many of a passage's indexed words. More means a larger index and fewer candidates, same results.
+_CLUES = 6
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a passage of a document leaks a passage of an item.
 
-    It is a candidate if their cosine is `cosine` times what an exact copy would reach among other words. Their longest
-    common subsequence must then have `least_words`, and cover `verbatim_share` of the item's passage, or else
-    `paraphrase_share` with the answer present. The benchmark is broadcast in blocks of `block_bytes`, a pass each.
+    The document's passage is taken with half a passage more on either side. Their longest common subsequence must
+    have `least_words`, and cover `verbatim_share` of the item's passage, or else `paraphrase_share` with the answer
+    present. The benchmark is broadcast in blocks of `block_bytes`, a pass each.
     """
 
-    cosine: float = 0.5
     least_words: int = 8
     verbatim_share: float = 0.9
     paraphrase_share: float = 0.6
@@ -111,6 +114,36 @@ def as_bits(flags: np.ndarray) -> np.ndarray:
     return packed.view("<u8")[..., 0]
 
 
+class _Postings:
+    """Values filed under the leading bits of their hashes. A hash finds all of its own, and rarely some others."""
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        bits = min(len(hashes).bit_length() + 6, 20)
+        self.shift = np.uint64(64 - bits)
+        self.values = values[np.argsort(hashes)]
+        self.bounds = bounds_of(np.bincount(self._slots(hashes), minlength=1 << bits)).astype(np.int32)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self.shift).view(np.int64)
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        slots = self._slots(hashes)
+        return self.bounds[1:][slots] - self.bounds[slots]
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a place in `hashes` and a value."""
+        counts = self.counts(hashes)
+        places = np.flatnonzero(counts)
+        starts, counts = self.bounds[self._slots(hashes[places])], counts[places]
+        return np.repeat(places, counts), self.values[runs(starts, counts)]
+
+
+def _in_portions(costs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges that cover all of `costs`, and add up to about `_OCCURRENCES` each."""
+    portions = np.cumsum(costs, dtype=np.int64) // _OCCURRENCES
+    return pairwise([*np.flatnonzero(np.diff(portions, prepend=-1)).tolist(), len(costs)])
+
+
 class _ItemIndex:
     """The passages of one block of the benchmark, ready to be searched for."""
 
@@ -124,47 +157,62 @@ class _ItemIndex:
         self.words, self.items = words[usable], passages.owners[usable]
         self.lengths = np.count_nonzero(self.words, axis=1)
         self.vectors = self.space.embed(passages)[usable]
-        # A short item fills only part of a document's passage, which lowers the cosine of even an exact copy.
-        self.least_cosines = (rules.cosine * np.sqrt(self.lengths / words.shape[1])).astype(np.float32)
         rarity = np.where(self.words == 0, -1, space.idf[self.words >> np.uint64(64 - space.lsa.hash_bits)])
-        self.rare_words = as_bits(2 * np.argsort(np.argsort(-rarity, kind="stable")) < self.lengths[:, None])
+        ranks = np.argsort(np.argsort(-rarity, kind="stable"))
+        self.rare_words = as_bits(2 * ranks < self.lengths[:, None])
+        # A match lacks at most `spare` words of a passage, so of any `spare + clues` of them it holds `clues`.
+        common = np.arange(1, words.shape[1] + 1)
+        spare = self.lengths - 1 - np.count_nonzero(~self._is_enough(common, self.lengths[:, None]), axis=1)
+        self.clues = max(min(_CLUES, rules.least_words), 1)
+        indexed = np.sort(self.words * (ranks < (spare + self.clues)[:, None]), axis=1)
+        indexed[:, 1:] *= indexed[:, 1:] != indexed[:, :-1]
+        self.by_word = _Postings(indexed[indexed != 0], np.nonzero(indexed)[0])
+
+    def _is_enough(self, common: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return (common >= self.rules.least_words) & (common / lengths >= self.rules.paraphrase_share)
 
     def leaks(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         words = plain_words(documents["text"]).hashed()
         passages = Passages.of(words, self.space.lsa)
-        best = {}
-        for passage, sought, cosine in self._candidates(self.space.embed(passages)):
+        vectors, best = self.space.embed(passages), {}
+        for passage, sought in self._candidates(passages):
             matches = as_bits(passages.words(passage, margin=1)[:, :, None] == self.words[sought][:, None, :])
             matches &= as_bits(self.words[sought] != 0)[:, None]
             common, rare = common_subsequence_lengths(matches), self.rare_words[sought]
             share = common / self.lengths[sought]
             nearby = np.bitwise_or.reduce(matches, axis=1)
             has_rare_words = 2 * np.bitwise_count(nearby & rare) >= np.bitwise_count(rare)
-            for hit in np.flatnonzero((common >= self.rules.least_words) & (share >= self.rules.paraphrase_share)):
+            for hit in np.flatnonzero(self._is_enough(common, self.lengths[sought])):
                 pair = document, item = passages.owners[passage[hit]], self.items[sought[hit]]
                 answer = self.answers.of(item).tobytes()
                 has_answer = answer in words.of(document).tobytes() if answer else has_rare_words[hit]
                 if has_answer or share[hit] >= self.rules.verbatim_share:
-                    best[pair] = max(best.get(pair, ()), (share[hit], cosine[hit], has_answer))
+                    cosine = vectors[passage[hit]] @ self.vectors[sought[hit]]
+                    best[pair] = max(best.get(pair, ()), (share[hit], cosine, has_answer))
         document, item = np.array(list(best), np.int64).reshape(-1, 2).T
         share, cosine, has_answer = np.array(list(best.values()), np.float64).reshape(-1, 3).T
         columns = (documents["key"].take(document), self.item_ids.take(item), cosine, share, has_answer > 0)
         return pa.record_batch(dict(zip(("key", "item_id", "cosine", "share", "has_answer"), columns)))
 
-    def _candidates(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """All pairs of a document's passage and an item's passage with a high enough cosine, some at a time."""
-        stride = 1 + _COSINES // (1 + len(self.vectors))
-        waiting, count = [], 0
-        for start in range(0, len(vectors), stride):
-            cosines = vectors[start : start + stride] @ self.vectors.T
-            passage, sought = np.divmod(np.flatnonzero(cosines >= self.least_cosines), len(self.vectors))
-            waiting.append((start + passage, sought, cosines[passage, sought]))
-            count += len(passage)
-            if count >= _CANDIDATES or start + stride >= len(vectors):
-                columns = [np.concatenate(column) for column in zip(*waiting)]
-                for first in range(0, count, _CANDIDATES):
-                    yield tuple(column[first : first + _CANDIDATES] for column in columns)
-                waiting, count = [], 0
+    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a document's passage and an item's passage of which it holds `clues` words, some at a time."""
+        costs = self.by_word.counts(passages.blocks).sum(axis=1)
+        for start, stop in _in_portions(costs[passages.firsts] + costs[passages.firsts + 1]):
+            firsts = passages.firsts[start:stop]
+            blocks = passages.blocks[firsts[0] - 1 : firsts[-1] + 3]
+            places, sought = self.by_word.find(blocks.ravel())
+            # With its margins a passage spans four blocks, so its first and last clue are at most three apart.
+            clues = np.sort(sought << 32 | places // blocks.shape[1])
+            lasts = clues[self.clues - 1 :]
+            close = np.flatnonzero(lasts - clues[: len(lasts)] <= 3)
+            earliest = np.searchsorted(firsts - firsts[0], (lasts[close] & 0xFFFFFFFF) - 3)
+            counts = np.searchsorted(firsts - firsts[0], clues[close] & 0xFFFFFFFF, "right") - earliest
+            yield from _distinct_pairs(start + runs(earliest, counts), np.repeat(clues[close] >> 32, counts))
+
+
+def _distinct_pairs(passage: np.ndarray, sought: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    pairs = np.unique(passage << 32 | sought)
+    return (np.divmod(pairs[first : first + _CANDIDATES], 1 << 32) for first in range(0, len(pairs), _CANDIDATES))
 
 
 def _search(shared: Callable[[], _ItemIndex], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,39 @@ def test_copies_and_paraphrases_are_found_but_not_their_words_alone(spark, as_if
     assert found.keys() == {"copy", "paraphrase"} and found["copy"] == 100 and found["paraphrase"] >= 97
 
 
+def test_the_weakest_paraphrases_are_found_wherever_they_start(spark):
+    rng = random.Random(5)
+    planted = [(prose(rng, 32), kept, offset) for kept in range(20, 27) for offset in range(16) for _ in range(5)]
+    texts = []
+    for item, kept, offset in planted:
+        places = rng.sample(range(32), kept)
+        words = [word if at in places else rng.choice(WORDS) for at, word in enumerate(item)]
+        texts.append(" ".join([*prose(rng, 32 + offset), *words, *prose(rng, 40), "solved"]))
+    benchmark = benchmark_of(spark, [(at, " ".join(item), "solved") for at, (item, *_) in enumerate(planted)])
+    found = find_leaks(documents_of(spark, enumerate(texts)), benchmark).select("key.doc_id", "item_id")
+    assert tuples(found) == tuples((at, at) for at in range(len(planted)))
+
+
+def test_the_search_equals_a_comparison_of_all_passages(spark):
+    rng = random.Random(6)
+    items = [rng.choices(range(12), k=rng.randrange(8, 50)) for _ in range(12)]
+    texts = [rng.choices(range(12), k=rng.randrange(1, 120)) for _ in range(25)]
+
+    def holds(text: list[int], item: list[int]) -> bool:
+        parts = [np.array(item[at : at + 32]) for at in range(0, max(len(item) - 16, 1), 16)]
+        spans = [np.array(text[max(at - 16, 0) : at + 48]) for at in range(0, max(len(text) - 16, 1), 16)]
+        return any(in_common_subsequence(own, span).sum() >= max(8, 0.6 * len(own)) for own in parts for span in spans)
+
+    def spelled(numbers: list[int]) -> str:
+        return " ".join(WORDS[number] for number in numbers)
+
+    texts = [[*text, 99] for text in texts]
+    benchmark = benchmark_of(spark, [(at, spelled(item), WORDS[99]) for at, item in enumerate(items)])
+    found = find_leaks(documents_of(spark, enumerate(map(spelled, texts))), benchmark).select("key.doc_id", "item_id")
+    expected = [(at, item) for at, text in enumerate(texts) for item in range(len(items)) if holds(text, items[item])]
+    assert expected and tuples(found) == tuples(expected)
+
+
 def test_a_reworded_question_counts_only_with_its_answer(spark):
     rng = random.Random(1)
     question, filler = prose(rng, 30), prose(rng, 200)
