@@ -4,12 +4,14 @@ A passage of a document counts if enough words of an item's passage follow each
 unless it is close to verbatim, if the document also gives the answer. Candidates come from an index of the items'
 rarer words, which misses no such pair. The cosine in a latent space describes a match but does not decide on it,
 since it depends on where in the document the item starts.
+
+A long enough excerpt counts however small a part of the item it is. Such runs of words are looked up by their hashes.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.latent import LatentSpace, Lsa, Passages, fit_latent_space
 from flowwarden.llm.tables import document_key, read_corpus, without_documents
-from flowwarden.llm.words import bounds_of, in_pieces, plain_words, runs
+from flowwarden.llm.words import Words, bounds_of, in_pieces, plain_words, runs
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import running
 from flowwarden.session import local_table, materialize_with, share_with_tasks
@@ -39,13 +41,15 @@ class LeakRules:
 
     The document's passage is taken with half a passage more on either side. Their longest common subsequence must
     have `least_words`, and cover `verbatim_share` of the item's passage, or else `paraphrase_share` with the answer
-    present. The benchmark is broadcast in blocks of `block_bytes`, a pass each.
+    present. An unbroken run of `run_words` words of the item is always a leak. The benchmark is broadcast in blocks of
+    `block_bytes`, a pass each.
     """
 
     least_words: int = 8
     verbatim_share: float = 0.9
     paraphrase_share: float = 0.6
     block_bytes: int = 4 << 20
+    run_words: int = 13
 
 
 def find_leaks(
@@ -148,15 +152,15 @@ class _ItemIndex:
     """The passages of one block of the benchmark, ready to be searched for."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules) -> None:
-        passages = Passages.of(plain_words(items["text"].combine_chunks()).hashed(), space.lsa)
+        texts = plain_words(items["text"].combine_chunks()).hashed()
+        passages = Passages.of(texts, space.lsa)
         words = passages.words(np.arange(len(passages.firsts)))
-        usable = np.count_nonzero(words, axis=1) >= rules.least_words
         self.space, self.rules = space.telling_apart(passages), rules
         self.item_ids = items["item_id"].combine_chunks()
         self.answers = plain_words(items["answer"].combine_chunks()).hashed()
-        self.words, self.items = words[usable], passages.owners[usable]
+        self.words, self.items = words, passages.owners
         self.lengths = np.count_nonzero(self.words, axis=1)
-        self.vectors = self.space.embed(passages)[usable]
+        self.vectors = self.space.embed(passages)
         rarity = np.where(self.words == 0, -1, space.idf[self.words >> np.uint64(64 - space.lsa.hash_bits)])
         ranks = np.argsort(np.argsort(-rarity, kind="stable"))
         self.rare_words = as_bits(2 * ranks < self.lengths[:, None])
@@ -164,9 +168,19 @@ class _ItemIndex:
         common = np.arange(1, words.shape[1] + 1)
         spare = self.lengths - 1 - np.count_nonzero(~self._is_enough(common, self.lengths[:, None]), axis=1)
         self.clues = max(min(_CLUES, rules.least_words), 1)
-        indexed = np.sort(self.words * (ranks < (spare + self.clues)[:, None]), axis=1)
+        indexed = np.sort(self.words * (ranks < np.where(spare < 0, 0, spare + self.clues)[:, None]), axis=1)
         indexed[:, 1:] *= indexed[:, 1:] != indexed[:, :-1]
         self.by_word = _Postings(indexed[indexed != 0], np.nonzero(indexed)[0])
+        self.excerpts = texts.ngrams(rules.run_words)
+        places = np.arange(len(self.excerpts.hashes))
+        self.by_excerpt = _Postings(self.excerpts.hashes, places)
+        self.excerpt_passages = self._passages_at(places, self.excerpts, passages)
+
+    def _passages_at(self, places: np.ndarray, excerpts: Words, passages: Passages) -> np.ndarray:
+        """For each of these excerpts, the last passage that holds its first word."""
+        texts = np.searchsorted(excerpts.bounds, places, "right") - 1
+        first, stop = (np.searchsorted(passages.owners, texts, side) for side in ("left", "right"))
+        return np.minimum(first + (places - excerpts.bounds[texts]) // self.space.lsa.step_words, stop - 1)
 
     def _is_enough(self, common: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return (common >= self.rules.least_words) & (common / lengths >= self.rules.paraphrase_share)
@@ -175,18 +189,19 @@ class _ItemIndex:
         words = plain_words(documents["text"]).hashed()
         passages = Passages.of(words, self.space.lsa)
         vectors, best = self.space.embed(passages), {}
-        for passage, sought in self._candidates(passages):
+        alike, quoted = self._candidates(passages), self._quoted(words, passages)
+        for (passage, sought), is_quoted in chain(zip(alike, repeat(False)), zip(quoted, repeat(True))):
             matches = as_bits(passages.words(passage, margin=1)[:, :, None] == self.words[sought][:, None, :])
             matches &= as_bits(self.words[sought] != 0)[:, None]
             common, rare = common_subsequence_lengths(matches), self.rare_words[sought]
             share = common / self.lengths[sought]
             nearby = np.bitwise_or.reduce(matches, axis=1)
             has_rare_words = 2 * np.bitwise_count(nearby & rare) >= np.bitwise_count(rare)
-            for hit in np.flatnonzero(self._is_enough(common, self.lengths[sought])):
+            for hit in np.flatnonzero(is_quoted | self._is_enough(common, self.lengths[sought])):
                 pair = document, item = passages.owners[passage[hit]], self.items[sought[hit]]
                 answer = self.answers.of(item).tobytes()
                 has_answer = answer in words.of(document).tobytes() if answer else has_rare_words[hit]
-                if has_answer or share[hit] >= self.rules.verbatim_share:
+                if is_quoted or has_answer or share[hit] >= self.rules.verbatim_share:
                     cosine = vectors[passage[hit]] @ self.vectors[sought[hit]]
                     best[pair] = max(best.get(pair, ()), (share[hit], cosine, has_answer))
         document, item = np.array(list(best), np.int64).reshape(-1, 2).T
@@ -209,6 +224,15 @@ class _ItemIndex:
             counts = np.searchsorted(firsts - firsts[0], clues[close] & 0xFFFFFFFF, "right") - earliest
             yield from _distinct_pairs(start + runs(earliest, counts), np.repeat(clues[close] >> 32, counts))
 
+    def _quoted(self, words: Words, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of passages in which the same `run_words` words start, some at a time."""
+        excerpts = words.ngrams(self.rules.run_words)
+        for start, stop in _in_portions(self.by_excerpt.counts(excerpts.hashes)):
+            places, theirs = self.by_excerpt.find(excerpts.hashes[start:stop])
+            is_equal = excerpts.hashes[start + places] == self.excerpts.hashes[theirs]
+            passage = self._passages_at(start + places[is_equal], excerpts, passages)
+            yield from _distinct_pairs(passage, self.excerpt_passages[theirs[is_equal]])
+
 
 def _distinct_pairs(passage: np.ndarray, sought: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     pairs = np.unique(passage << 32 | sought)

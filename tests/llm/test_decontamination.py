@@ -99,6 +99,14 @@ def test_the_search_equals_a_comparison_of_all_passages(spark):
     assert expected and tuples(found) == tuples(expected)
 
 
+def test_an_excerpt_is_found_wherever_it_starts_in_item_and_document(spark):
+    item = WORDS[:59]
+    planted = [(size, at, offset) for size in (12, 13, 16, 19, 22) for at in range(60 - size) for offset in range(16)]
+    texts = [" ".join(["before"] * offset + item[at : at + size] + ["after"] * at) for size, at, offset in planted]
+    leaks = find_leaks(documents_of(spark, enumerate(texts)), benchmark_of(spark, [(1, " ".join(item), "unsaid")]))
+    assert tuples(leaks.select("key.doc_id")) == tuples([at] for at, (size, *_) in enumerate(planted) if size >= 13)
+
+
 def test_a_reworded_question_counts_only_with_its_answer(spark):
     rng = random.Random(1)
     question, filler = prose(rng, 30), prose(rng, 200)
