@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.latent import LatentSpace, Lsa, Passages, fit_latent_space
 from flowwarden.llm.tables import document_key, read_corpus, without_documents
-from flowwarden.llm.words import Words, bounds_of, in_pieces, plain_words, runs
+from flowwarden.llm.words import Words, bounds_of, in_pieces, plain_units, plain_words, runs
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import running
 from flowwarden.session import local_table, materialize_with, share_with_tasks
@@ -33,6 +33,8 @@ _OCCURRENCES = 1 << 18
 _CANDIDATES = 4096
 # A candidate holds so many of a passage's indexed words. More means a larger index and fewer candidates, same results.
 _CLUES = 6
+# An item that is sought whole is looked up by at most so many of its words or characters.
+_OPENING_UNITS = 4
 
 
 @dataclass(frozen=True)
@@ -61,9 +63,12 @@ def find_leaks(
     punctuation are ignored. An answer is present if its words stand together anywhere in the document. For an item
     without one, the rarer half of the passage's words stands in, and half of those must be near the match.
 
-    Null and empty texts match nothing, nor do items of fewer than `least_words` words. Long texts are searched whole,
-    on both sides. Repeated items count once, repeated documents each get their rows, and ids may be null. If either
-    table is empty there are no rows. Other columns are ignored.
+    An item of fewer than `least_words` words counts where all of it stands verbatim, with a share and cosine of 1. In
+    a script without spaces it may start and end at any character.
+
+    Texts without words match nothing. Long texts are searched whole, on both sides. Repeated items count once,
+    repeated documents each get their rows, and ids may be null. If either table is empty there are no rows. Other
+    columns are ignored.
     """
     spark = documents.sparkSession
     answer = benchmark["answer"] if "answer" in benchmark.columns else F.lit(None)
@@ -148,6 +153,36 @@ def _in_portions(costs: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(portions, prepend=-1)).tolist(), len(costs)])
 
 
+class _WholeItems:
+    """Some items, ready to be searched for verbatim: looked up by their first units, and then compared whole."""
+
+    def __init__(self, texts: pa.Array, items: np.ndarray) -> None:
+        self.items, self.units = items, plain_units(texts.take(items)).hashed()
+        sizes = np.minimum(self.units.counts, _OPENING_UNITS)
+        self.by_opening = {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            grams, chosen = self.units.ngrams(size), np.flatnonzero(sizes == size)
+            self.by_opening[size] = _Postings(grams.hashes[grams.bounds[chosen]], chosen)
+
+    def found_in(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
+        """Pairs of a text and an item that it holds. A pair may come more than once."""
+        if not self.by_opening:
+            return
+        units, lengths = plain_units(texts).hashed(), self.units.counts
+        for size, postings in self.by_opening.items():
+            grams = units.ngrams(size)
+            for start, stop in _in_portions(postings.counts(grams.hashes)):
+                places, item = postings.find(grams.hashes[start:stop])
+                text = np.searchsorted(grams.bounds, start + places, "right") - 1
+                first = units.bounds[text] + start + places - grams.bounds[text]
+                left, step = np.flatnonzero(first + lengths[item] <= units.bounds[text + 1]), 0
+                while len(left):
+                    wanted = self.units.hashes[self.units.bounds[item[left]] + step]
+                    left, step = left[units.hashes[first[left] + step] == wanted], step + 1
+                    whole, left = left[lengths[item[left]] == step], left[lengths[item[left]] > step]
+                    yield from zip(text[whole].tolist(), self.items[item[whole]].tolist())
+
+
 class _ItemIndex:
     """The passages of one block of the benchmark, ready to be searched for."""
 
@@ -175,6 +210,9 @@ class _ItemIndex:
         places = np.arange(len(self.excerpts.hashes))
         self.by_excerpt = _Postings(self.excerpts.hashes, places)
         self.excerpt_passages = self._passages_at(places, self.excerpts, passages)
+        # Without spaces around it, a copy's first and last word merge with their neighbours and drop out of a run.
+        is_short = texts.counts < max(rules.least_words, rules.run_words + 2)
+        self.short_items = _WholeItems(items["text"].combine_chunks(), np.flatnonzero(is_short))
 
     def _passages_at(self, places: np.ndarray, excerpts: Words, passages: Passages) -> np.ndarray:
         """For each of these excerpts, the last passage that holds its first word."""
@@ -204,6 +242,8 @@ class _ItemIndex:
                 if is_quoted or has_answer or share[hit] >= self.rules.verbatim_share:
                     cosine = vectors[passage[hit]] @ self.vectors[sought[hit]]
                     best[pair] = max(best.get(pair, ()), (share[hit], cosine, has_answer))
+        for document, item in set(self.short_items.found_in(documents["text"])):
+            best[document, item] = (1, 1, self.answers.of(item).tobytes() in words.of(document).tobytes())
         document, item = np.array(list(best), np.int64).reshape(-1, 2).T
         share, cosine, has_answer = np.array(list(best.values()), np.float64).reshape(-1, 3).T
         columns = (documents["key"].take(document), self.item_ids.take(item), cosine, share, has_answer > 0)

@@ -20,6 +20,8 @@ _MARKED = bytes(_LETTER if _IS_LETTER[byte] else _GAP if byte in _WHITE_SPACE el
 
 # First byte and length in UTF-8 of U+0080-U+00BF and U+2000-U+2FFF: special spaces, quotes, dashes and symbols.
 _WIDE_MARKS = ((0xC2, 2), (0xE2, 3))
+_FULL_WIDTH_MARKS = "[\u3000-\u3003\u3008-\u301f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -115,6 +117,12 @@ def plain_words(texts: pa.Array) -> WordSpans:
     return _split(pc.utf8_lower(texts), _PLAIN)
 
 
+def plain_units(texts: pa.Array) -> WordSpans:
+    """Like `plain_words`, but each character of a script that is written without spaces stands alone."""
+    bare = pc.replace_substring_regex(texts, _FULL_WIDTH_MARKS, " ")
+    return plain_words(pc.replace_substring_regex(bare, _UNSPACED, r" \0 "))
+
+
 def words_and_marks(texts: pa.Array) -> WordSpans:
     """Runs of letters and digits as they are written, and runs of punctuation as words of their own."""
     return _split(texts, _MARKED)

@@ -107,6 +107,19 @@ def test_an_excerpt_is_found_wherever_it_starts_in_item_and_document(spark):
     assert tuples(leaks.select("key.doc_id")) == tuples([at] for at, (size, *_) in enumerate(planted) if size >= 13)
 
 
+def test_short_items_are_found_whole_also_in_a_script_without_spaces(spark):
+    # The questions are made up for the test.
+    items = [(1, "Who rules the isle of Zorg?", "Quax"), (2, "Vexclod"), (3, "佐格岛的国王是谁，他住在哪里？")]
+    rows = [
+        *[("Quiz: WHO rules the isle of “Zorg”? Quax.", [1]), ("who rules the isle of zorg, vexclod", [1, 2])],
+        *[("who rules the isle of", []), ("zorg", []), ("who rules the isle of zorgwit", []), ("vexclods", [])],
+        *[("请问佐格岛的国王是谁,他住在哪里呢", [3]), ("佐格岛的国王是谁", []), (None, [])],
+    ]
+    documents = documents_of(spark, enumerate(text for text, _ in rows))
+    found = flag_contaminated(documents, benchmark_of(spark, items)).select("doc_id", "item_ids")
+    assert tuples(found) == tuples(enumerate(ids for _, ids in rows))
+
+
 def test_a_reworded_question_counts_only_with_its_answer(spark):
     rng = random.Random(1)
     question, filler = prose(rng, 30), prose(rng, 200)
@@ -129,7 +142,7 @@ def test_odd_rows(spark):
     first, second, long_item, long = (" ".join(prose(rng, count)) for count in (20, 8, 3000, 300_000))
     items = [(1, first), (1, first), (2, first), (None, second), (3, None), (4, ""), (5, "too short"), (6, long_item)]
     rows = [
-        *[(1, None, None), (2, "", None), (3, "too short", None), (None, "clean", None), (4, long, None)],
+        *[(1, None, None), (2, "", None), (3, "too short", [5]), (None, "clean", None), (4, long, None)],
         *[(4, f"{long} {first}", [1, 2]), (None, first, [1, 2]), (5, second, []), (5, second, [])],
         (6, long_item[-400:], [6]),
     ]
