@@ -8,8 +8,9 @@ two articles happen to share. So markup has the last word where it is explicit:
 running text inside an `article` always stays.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, reduce
 from itertools import compress, islice
 from os.path import commonprefix
 
@@ -24,11 +25,16 @@ from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.words import bounds_of, piece_ranges
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import number_rows
-from flowwarden.session import arrow_schema, materialize
+from flowwarden.session import arrow_schema, materialize, materialize_with
 from flowwarden.sources.tables import Data
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-_DELETIONS = "key struct<url_hash: long, html_hash: long>, shared array<int>"
+_DELETIONS = "content long, shared array<int>, is_open boolean"
+_SIBLINGS = "array<struct<remoteness: array<long>, is_shared: binary>>"
+_FINDS = f"content long, found {_SIBLINGS}"
+
+# Each further search for siblings goes so many times as far as the one before.
+_WIDENING = 16
 
 # With less than this share of a page's text, an `article` element is a mere teaser.
 _LEAST_ARTICLE, _LEAST_HEADED_ARTICLE = 1 / 3, 1 / 20
@@ -36,10 +42,11 @@ _LEAST_ARTICLE, _LEAST_HEADED_ARTICLE = 1 / 3, 1 / 20
 
 @dataclass(frozen=True)
 class Pairing:
-    """A page's partner is sought among the `reach` pages on either side of it. A task pairs `run_pages` pages.
+    """A page's partner is first sought among the `reach` pages on either side of it. A task pairs `run_pages` pages.
 
     A neighbour with the same title that would leave less than `least_own_share` of a page's text is a copy of the
     page and not a sibling, so the next nearest is tried. Running text must also be in `witnesses` more siblings.
+    While a page lacks its partner or witnesses, the search widens, up to its whole host.
     """
 
     reach: int = 3
@@ -61,8 +68,8 @@ def extract_main_text(pages: DataFrame, pairing: Pairing = Pairing()) -> DataFra
 
     Null or empty HTML gives an empty text, and long pages are read whole. A page without a URL or without a
     sibling on its host is judged by its markup alone. Of equally near partners, the one that is closer and then
-    earlier in URL order is taken. Repeated rows get equal results. An empty table gives no rows, and other columns
-    are ignored.
+    earlier in URL order is taken. Pages of a host with the same title and lines count as one, at the first of their
+    URLs, and lose the same lines. An empty table gives no rows, and other columns are ignored.
     """
     key = F.struct(F.xxhash64("url").alias("url_hash"), F.xxhash64("html").alias("html_hash"))
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", key.alias("key"))
@@ -76,17 +83,69 @@ def extract_main_text(pages: DataFrame, pairing: Pairing = Pairing()) -> DataFra
 def _template_lines(pages: DataFrame, pairing: Pairing) -> DataFrame:
     """The `key` of each page that has lines to delete, and their numbers as `shared`.
 
-    Pages are numbered in URL order and cut into runs of equal length, whatever their hosts. Those near the end of a
-    run also visit the next one, so that the cuts do not change anyone's partner.
+    Distinct pages are numbered in URL order and cut into runs of equal length, whatever their hosts. Those near the
+    end of a run also visit the next one, so that the cuts do not change anyone's partner.
     """
     host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.regexp_extract("url", _URL, 2)
     located = pages.select("key", host.alias("host"), path.alias("path"), "html").where("host <> ''")
-    outlines = materialize(located.withColumn("outline", _outline(F.col("html"))).drop("html").dropDuplicates(["key"]))
-    numbered, _ = number_rows(outlines, ["host", "path", "key"])
+    outlines = materialize(located.withColumn("outline", _outline(F.col("html"))).drop("html"))
+    outlines = outlines.where("length(outline.hashes) > 0").withColumn("content", F.xxhash64("host", "outline"))
+    distinct = outlines.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
+    numbered, _ = number_rows(distinct, ["host", "path", "content"])
     near = (F.floor((F.col("row_no") + step) / pairing.run_pages) for step in (-pairing.reach, pairing.reach))
     runs = numbered.withColumn("run", F.explode(F.sequence(*near))).groupBy("run")
     schema = arrow_schema(_DELETIONS)
-    return runs.applyInArrow(lambda run: _difference_run(run, pairing).cast(schema), _DELETIONS)
+    found = runs.applyInArrow(lambda run: pa.Table.from_pylist(list(_difference_run(run, pairing)), schema), _DELETIONS)
+    found, any_open = materialize_with(found, F.max("is_open"))
+    if any_open:
+        found = found.where("NOT is_open").union(_look_further(numbered, found.where("is_open"), pairing))
+    deletions = broadcast_if_small(found.where("size(shared) > 0").drop("is_open"))
+    return outlines.select("key", "content").distinct().join(deletions, "content").drop("content")
+
+
+def _look_further(numbered: DataFrame, lacking: DataFrame, pairing: Pairing) -> DataFrame:
+    """The deletions of the pages that are `lacking` siblings. They visit ever more distant runs of their host."""
+    extents = numbered.groupBy("host").agg(F.min("row_no").alias("first_no"), F.max("row_no").alias("last_no"))
+    seekers = numbered.join(lacking, "content", "left_semi").join(broadcast_if_small(extents), "host")
+    seekers = materialize(seekers.withColumn("siblings", F.array().cast(_SIBLINGS)))
+    settled, searched, radius, any_open = [], 0, pairing.reach * _WIDENING, True
+    while any_open:
+        finds = _siblings_between(numbered, seekers, searched, radius, pairing)
+        nearest = F.slice(F.sort_array(F.concat("siblings", "found")), 1, 1 + pairing.witnesses)
+        seekers = seekers.join(finds, "content", "left").withColumn("siblings", F.coalesce(nearest, "siblings"))
+        is_open = f"size(siblings) <= {pairing.witnesses} AND greatest(row_no - first_no, last_no - row_no) > {radius}"
+        seekers, any_open = materialize_with(seekers.drop("found"), F.max(F.expr(is_open)))
+        settled.append(seekers.where(f"NOT ({is_open})").select("content", "outline", "siblings"))
+        seekers, searched, radius = seekers.where(is_open), radius, radius * _WIDENING
+    schema = arrow_schema(_DELETIONS)
+
+    def deletion(page: dict) -> dict:
+        siblings = (np.frombuffer(sibling["is_shared"], bool) for sibling in page["siblings"])
+        return _deletion(page, siblings, pairing) | {"is_open": False}
+
+    def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(map(deletion, batch.to_pylist())), schema) for batch in batches)
+
+    return reduce(DataFrame.union, settled).mapInArrow(delete, _DELETIONS)
+
+
+def _siblings_between(
+    numbered: DataFrame, seekers: DataFrame, searched: int, radius: int, pairing: Pairing
+) -> DataFrame:
+    """For each seeker, the best siblings `found` in each run, more than `searched` and up to `radius` pages away."""
+    ends = F.greatest(F.col("row_no") - radius, "first_no"), F.least(F.col("row_no") + radius, "last_no")
+    visited = F.explode(F.sequence(*(F.floor(end / pairing.run_pages) for end in ends)))
+    visitors = seekers.select(visited.alias("visited"), F.struct(*numbered.columns).alias("page"))
+    residents = numbered.withColumn("run", F.floor(F.col("row_no") / pairing.run_pages))
+    residents = residents.join(visitors.selectExpr("visited AS run").distinct(), "run", "left_semi")
+    schema = arrow_schema(_FINDS)
+
+    def visit(guests: pa.Table, run: pa.Table) -> pa.Table:
+        pages = (page.as_py() for page in guests["page"])
+        return pa.Table.from_pylist(list(_visit_run(pages, run.to_pylist(), searched, radius, pairing)), schema)
+
+    finds = visitors.groupBy("visited").cogroup(residents.groupBy("run")).applyInArrow(visit, _FINDS)
+    return finds.groupBy("content").agg(F.flatten(F.collect_list("found")).alias("found"))
 
 
 def _outline(html: Column) -> Column:
@@ -108,36 +167,71 @@ def _outline(html: Column) -> Column:
     return outline(html)
 
 
-def _difference_run(run: pa.Table, pairing: Pairing) -> pa.Table:
-    run = run.sort_by("row_no")
-    pages = run.drop_columns("key").to_pylist()
-    own = (place for place, page in enumerate(pages) if page["row_no"] // pairing.run_pages == page["run"])
-    found = {place: shared for place in own if (shared := _shared_with_nearest(pages, place, pairing))}
-    keys = run["key"].take(pa.array(list(found), pa.int64()))
-    return pa.table({"key": keys, "shared": pa.array(list(found.values()), pa.list_(pa.int32()))})
-
-
-def _shared_with_nearest(pages: list[dict], place: int, pairing: Pairing) -> list[int]:
-    """The deletable lines that a page shares with the sibling whose path agrees longest with its own."""
-    page, own = pages[place], pages[place]["outline"]
-    hashes, lengths = np.frombuffer(own["hashes"], np.int64), np.frombuffer(own["lengths"], np.int32)
-    around = range(max(place - pairing.reach, 0), min(place + pairing.reach + 1, len(pages)))
-    neighbours = [other for other in around if other != place and pages[other]["host"] == page["host"]]
-    neighbours.sort(key=lambda other: (-len(commonprefix([page["path"], pages[other]["path"]])), abs(other - place)))
-
-    def alignments() -> Iterator[np.ndarray]:
-        for theirs in (pages[other]["outline"] for other in neighbours):
-            is_shared = in_common_subsequence(hashes, np.frombuffer(theirs["hashes"], np.int64))
-            least_own = pairing.least_own_share * lengths.sum() if theirs["title"] == own["title"] else 1
-            if theirs["hashes"] and lengths[~is_shared].sum() >= least_own:
-                yield is_shared
-
-    siblings, is_prose = alignments(), np.frombuffer(own["is_prose"], bool)
-    is_template = next(siblings, False) & ~(is_prose & np.frombuffer(own["in_article"], bool))
+def _difference_run(run: pa.Table, pairing: Pairing) -> Iterator[dict]:
+    pages = run.sort_by("row_no").to_pylist()
+    for place, page in enumerate(pages):
+        if page["row_no"] // pairing.run_pages == page["run"]:
+            around = pages[max(place - pairing.reach, 0) : place + pairing.reach + 1]
+            neighbours = [other for other in around if other is not page and other["host"] == page["host"]]
+            deletion = _deletion(page, (is_shared for _, is_shared in _siblings(page, neighbours, pairing)), pairing)
+            deletion["is_open"] &= any(abs(other["row_no"] - page["row_no"]) == pairing.reach for other in neighbours)
+            if deletion["shared"] or deletion["is_open"]:
+                yield deletion
+
+
+def _visit_run(pages: Iterable[dict], run: list[dict], searched: int, radius: int, pairing: Pairing) -> Iterator[dict]:
+    @cache
+    def crowd(host: str, title: int) -> tuple[np.ndarray, list[dict], list[dict]]:
+        """The lines that all of a host's pages with this title have in order, those pages, and its other ones."""
+        same = [other for other in run if other["host"] == host and other["outline"]["title"] == title]
+        others = [other for other in run if other["host"] == host and other["outline"]["title"] != title]
+        lines = [np.frombuffer(other["outline"]["hashes"], np.int64) for other in same] or [np.zeros(0, np.int64)]
+        return reduce(lambda core, theirs: core[in_common_subsequence(core, theirs)], lines), same, others
+
+    for page in pages:
+        core, same, others = crowd(page["host"], page["outline"]["title"])
+        # One alignment rules out a whole crowd, if what all of it has in common already makes a copy.
+        if _shared_unless_copy(page["outline"], core, True, pairing) is not None:
+            others = others + same
+        in_range = [other for other in others if searched < abs(other["row_no"] - page["row_no"]) <= radius]
+        nearest = islice(_siblings(page, in_range, pairing), 1 + pairing.witnesses)
+        if found := [{"remoteness": remoteness, "is_shared": is_shared.tobytes()} for remoteness, is_shared in nearest]:
+            yield {"content": page["content"], "found": found}
+
+
+def _siblings(page: dict, others: list[dict], pairing: Pairing) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The remoteness of each sibling and the lines shared with it, first for the one whose path agrees longest."""
+
+    def remoteness(other: dict) -> list[int]:
+        agreeing = len(commonprefix([page["path"], other["path"]]))
+        return [-agreeing, abs(other["row_no"] - page["row_no"]), other["row_no"]]
+
+    for other in sorted(others, key=remoteness):
+        own, theirs = page["outline"], other["outline"]
+        lines = np.frombuffer(theirs["hashes"], np.int64)
+        if (is_shared := _shared_unless_copy(own, lines, theirs["title"] == own["title"], pairing)) is not None:
+            yield remoteness(other), is_shared
+
+
+def _shared_unless_copy(own: dict, lines: np.ndarray, has_same_title: bool, pairing: Pairing) -> np.ndarray | None:
+    lengths = np.frombuffer(own["lengths"], np.int32)
+    is_shared = in_common_subsequence(np.frombuffer(own["hashes"], np.int64), lines)
+    least_own = pairing.least_own_share * lengths.sum() if has_same_title else 1
+    return is_shared if lengths[~is_shared].sum() >= least_own else None
+
+
+def _deletion(page: dict, siblings: Iterator[np.ndarray], pairing: Pairing) -> dict:
+    """The deletable lines that a page has `shared` with its first sibling. It `is_open` if more siblings would help."""
+    is_prose, in_article = (np.frombuffer(page["outline"][flags], bool) for flags in ("is_prose", "in_article"))
+    if (with_partner := next(siblings, None)) is None:
+        return {"content": page["content"], "shared": [], "is_open": not (is_prose & in_article).all()}
+    is_template = with_partner & ~(is_prose & in_article)
     # Two articles may share a paragraph by chance, so one goes only if the next siblings have it too.
-    for is_shared in islice(siblings, pairing.witnesses if (is_template & is_prose).any() else 0):
+    witnesses = list(islice(siblings, pairing.witnesses if (is_template & is_prose).any() else 0))
+    for is_shared in witnesses:
         is_template &= is_shared | ~is_prose
-    return np.flatnonzero(is_template).tolist()
+    is_open = len(witnesses) < pairing.witnesses and bool((is_template & is_prose).any())
+    return {"content": page["content"], "shared": np.flatnonzero(is_template).tolist(), "is_open": is_open}
 
 
 def in_common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:

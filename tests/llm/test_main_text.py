@@ -70,6 +70,22 @@ def test_a_copy_is_no_partner_and_neither_is_another_host(spark):
     assert texts_of(spark, rows) == {1: story, 2: story, 3: f"{story}\nNow", 4: "Another", 5: whole}
 
 
+@pytest.mark.parametrize("pairing", [Pairing(), Pairing(run_pages=5)])
+def test_every_page_of_a_crowd_of_copies_finds_a_sibling(spark, as_if_large, pairing):
+    story = ["The story", "It goes on and on for a good while"]
+    pages = [(f"a.example/story?utm={number}", story) for number in range(20)]
+    pages += [(f"b.example/story?visit={number}", [*story, f"No. {number}"]) for number in range(120)]
+    pages += [(f"{host}.example/tale", ["Another"]) for host in "ab"]
+    rows = [(at, f"http://{url}", bare_page("a", lines)) for at, (url, lines) in enumerate(pages)]
+    assert texts_of(spark, rows, pairing) == {at: "\n".join(lines) for at, (_, lines) in enumerate(pages)}
+
+
+def test_a_host_of_nothing_but_copies_loses_no_lines(spark):
+    story = "It goes on and on for a good while"
+    rows = [(at, f"http://a.example/{at}", bare_page("a", [story, f"No. {at}"])) for at in range(12)]
+    assert tuples(extract_main_text(pages_of(spark, rows)).select("shared_lines")) == [(0,)] * 12
+
+
 def test_shared_paragraphs_of_an_article_stay_but_its_shared_widgets_go(spark):
     page = "<div>Teaser {0}</div><article><h1>Title {0}</h1><div>Tell a friend</div><p>Same licence.</p></article>"
     rows = [(number, f"http://a.example/{number}", page.format(number)) for number in (1, 2)]
