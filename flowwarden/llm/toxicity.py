@@ -21,14 +21,12 @@ from flowwarden.llm.linear import LinearModel, SparseRows, bagged_weights, in_fo
 from flowwarden.llm.sums import sum_over_texts
 from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.words import bounds_of, in_pieces, plain_words
+from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.session import materialize, materialize_with, share_with_tasks
 from flowwarden.sources.tables import Data
 
 TOXIC_FROM = 0.7
 
-# A text floods the corpus if more than one document in so many is a copy of it, so there are fewer such texts.
-_MOST_FLOODS = 10_000
-
 
 @dataclass(frozen=True)
 class TermFeatures:
@@ -85,15 +83,17 @@ def train_toxicity_model(
     """Learn from the `documents` (doc_id, text) that `labels` (doc_id, toxic) marks 1, and from all of them.
 
     A label of 0 counts only towards the default prior. Labels that are null, or whose id is null or unknown, give no
-    example. A null text counts as empty, and long texts count whole. Repeated rows all count, but a text that floods
-    the corpus counts once, under its least id. Without any confirmed toxic document every text scores 0. Other columns
-    are ignored.
+    example. A null text counts as empty, and long texts count whole. Copies of a text count once, and as toxic if any
+    of them is marked so. Without any confirmed toxic document every text scores 0. Other columns are ignored.
     """
-    (texts, ids), weights = _without_floods(documents), np.zeros(1 << features.hash_bits, np.float32)
-    toxic, examples = materialize_with(texts.join(_toxic_ids(labels, learning), "doc_id"), F.count("*"))
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    keys = materialize(hashed.groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies")))
+    (texts, count), known = _distinct_texts(hashed, keys), _labels_of_texts(keys, labels, learning.seed)
+    sampled = known.where("toxic = 1").orderBy("draw", "text_hash").limit(learning.max_toxic).select("text_hash")
+    toxic, examples = materialize_with(texts.join(F.broadcast(sampled), "text_hash"), F.count("*"))
+    weights = np.zeros(1 << features.hash_bits, np.float32)
     if not examples:
         return LinearModel(features, weights, -np.inf)
-    known = labels.where("toxic IN (0, 1)").join(ids, "doc_id", "left_semi")
     prior = learning.prior or min(known.agg(F.avg("toxic")).first()[0], 0.5)
     terms = _telling_terms(toxic, texts, features, prior, learning.evidence)
     features = features.limited_to(terms)
@@ -108,26 +108,26 @@ def train_toxicity_model(
 
     confirmed = _terms_held(toxic, features, learning.seed).orderBy("draw").limit(learning.max_toxic).toArrow()
     positives = share_with_tasks(documents.sparkSession, as_matrix(confirmed))
-    bags = math.ceil(ids.count() / learning.bag_rows)
+    bags = math.ceil(count / learning.bag_rows)
     *weights[terms], bias = bagged_weights(_terms_held(texts, features, learning.seed), bags, fit, len(terms) + 1)
     return LinearModel(features, weights, bias)
 
 
-def _without_floods(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The texts and, apart, the ids of the documents, with just one row for each text that floods the corpus."""
-    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    keys, count = materialize_with(hashed.drop("text"), F.count("*"))
-    floods = keys.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    floods = F.broadcast(materialize(floods.where(F.col("copies") > max(count / _MOST_FLOODS, 1))))
-    firsts = hashed.join(floods, "text_hash").where("doc_id <=> first_id").select("doc_id", "text")
-    firsts = materialize(firsts.distinct())
-    texts, ids = (rows.join(floods, "text_hash", "left_anti") for rows in (hashed, keys))
-    return texts.select("doc_id", "text").union(firsts), ids.select("doc_id").union(firsts.select("doc_id"))
-
-
-def _toxic_ids(labels: DataFrame, learning: PuLearning) -> DataFrame:
-    ids = labels.where("toxic = 1").select("doc_id").distinct()
-    return F.broadcast(ids.orderBy(F.xxhash64(F.lit(learning.seed), "doc_id")).limit(learning.max_toxic))
+def _distinct_texts(hashed: DataFrame, keys: DataFrame) -> tuple[DataFrame, int]:
+    """One row for each text, under its least id, and their number. Texts without copies need not be grouped."""
+    groups = keys.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.sum("copies").alias("copies"))
+    groups, count = materialize_with(groups, F.count("*"))
+    repeated = broadcast_if_small(groups.where("copies > 1").drop("copies"))
+    firsts = hashed.join(repeated, "text_hash").where("doc_id <=> first_id").select(hashed.columns)
+    singles = hashed.join(repeated, "text_hash", "left_anti").select(hashed.columns)
+    return singles.union(materialize(firsts.distinct())), count
+
+
+def _labels_of_texts(keys: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+    """Per labelled `text_hash`, whether any copy is `toxic`, and a random `draw`."""
+    labelled = keys.join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct(), "doc_id")
+    draw = F.min(F.xxhash64(F.lit(seed), "doc_id"))
+    return materialize(labelled.groupBy("text_hash").agg(F.max("toxic").alias("toxic"), draw.alias("draw")))
 
 
 def _terms_held(texts: DataFrame, features: TermFeatures, seed: int = 0) -> DataFrame:

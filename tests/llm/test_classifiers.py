@@ -123,6 +123,15 @@ def test_a_flood_of_one_toxic_text_does_not_drown_the_others(spark):
     assert (model.predict(pa.array(unseen)) >= 0.7).tolist() == [False, True] * 100
 
 
+def test_a_toxic_label_counts_on_whichever_copy_it_sits(spark, as_if_large):
+    rng = random.Random(4)
+    texts = [insulting(rng, doc_id % 8 == 0) for doc_id in range(400)]
+    documents = documents_of(spark, enumerate(texts * 2))
+    labels = (labels_of(spark, [(first + at, None, int(at % 8 == 0)) for at in range(400)]) for first in (0, 400))
+    on_first, on_second = (train_toxicity_model(documents, given) for given in labels)
+    assert on_first.weights.any() and np.array_equal(on_first.weights, on_second.weights)
+
+
 @pytest.mark.parametrize("train, text_of", [(train_toxicity_model, insulting), (train_quality_model, junk)])
 def test_a_row_that_fills_the_corpus_is_learned_from_once(spark, train, text_of):
     rng = random.Random(3)
