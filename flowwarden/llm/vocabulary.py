@@ -13,13 +13,23 @@ from flowwarden.llm.words import bounds_of
 
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-MAX_RANK_FILE_BYTES = 64 << 20
+MAX_FILE_BYTES = 64 << 20
 
 # The usual split pattern of byte-level BPE. A run of white space is taken 500,000 characters at a time,
 # since the pattern matcher runs out of stack on longer ones.
 SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,500000}(?!\S)|\s+"
 
 
+def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
+    """A file that is small enough to broadcast: `path`, or else the one of that name in TOKENIZER_DIR."""
+    if not (path or os.environ.get(TOKENIZER_VARIABLE)):
+        raise ValueError(f"name a tokenizer file, or set {TOKENIZER_VARIABLE} to the folder that holds {default_name}")
+    file = Path(path) if path else Path(os.environ[TOKENIZER_VARIABLE]) / default_name
+    if file.stat().st_size > MAX_FILE_BYTES:
+        raise ValueError(f"{file} is too large to be a vocabulary")
+    return file.read_bytes()
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The id of each token's bytes, and the pattern that splits a text before tokens are merged."""
@@ -30,10 +40,7 @@ class Vocabulary:
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """Read a rank file, by default from the folder in TOKENIZER_DIR. Executors get it by broadcast."""
-        file = Path(path) if path else Path(os.environ[TOKENIZER_VARIABLE]) / DEFAULT_RANK_FILE
-        if file.stat().st_size > MAX_RANK_FILE_BYTES:
-            raise ValueError(f"{file} is too large to be a vocabulary")
-        lines = (line.split() for line in file.read_bytes().splitlines() if line)
+        lines = (line.split() for line in read_tokenizer_file(path, DEFAULT_RANK_FILE).splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
