@@ -1,4 +1,4 @@
-"""Adding up an array of fixed size over all texts of a table."""
+"""Adding up an array of fixed size over all rows of a table."""
 
 from collections.abc import Callable, Iterator
 
@@ -12,24 +12,35 @@ _SLICES = 256
 _SCHEMA = "slice long, values binary"
 
 
-def sum_over_texts(texts: DataFrame, summand: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of `summand` over pieces of the `text` column.
+def sum_over_batches(
+    rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of `summand` over all batches of `rows`.
 
-    Tasks sum their own pieces, and each slice of those sums meets in one reducer. Only the total is collected.
+    Tasks sum their own batches, and each slice of those sums meets in one reducer. Only the total is collected.
     """
 
     def own_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in in_pieces(batches):
-            total += summand(batch["text"])
+        for batch in batches:
+            total += summand(batch)
         if total.any():
             yield _as_rows(dict(enumerate(np.array_split(total.ravel(), _SLICES))))
 
-    slices = texts.select("text").mapInArrow(own_sum, _SCHEMA).repartition("slice").mapInArrow(_merge, _SCHEMA)
+    slices = rows.mapInArrow(own_sum, _SCHEMA).repartition("slice").mapInArrow(_merge, _SCHEMA)
     packed = b"".join(values for _, values in sorted(slices.collect()))
     return np.frombuffer(packed).reshape(shape) if packed else np.zeros(shape)
 
 
+def sum_over_texts(texts: DataFrame, summand: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of `summand` over pieces of the `text` column."""
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return sum((summand(piece["text"]) for piece in in_pieces([batch])), np.zeros(shape))
+
+    return sum_over_batches(texts.select("text"), of_batch, shape)
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
