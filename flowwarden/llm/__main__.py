@@ -7,15 +7,19 @@ from flowwarden.llm import (
     main_text,
     mixing,
     near_duplicates,
+    pieces,
     quality,
+    repair,
     sharding,
     token_counts,
     top_k,
     toxicity,
+    whitening,
 )
 
 JOBS = cli.jobs_in(
-    main_text, quality, toxicity, near_duplicates, decontamination, mixing, sharding, token_counts, chat, top_k
+    *(main_text, quality, toxicity, near_duplicates, decontamination, mixing, sharding),
+    *(token_counts, pieces, repair, chat, top_k, whitening),
 )
 
 if __name__ == "__main__":
