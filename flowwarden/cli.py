@@ -24,12 +24,13 @@ from flowwarden.streaming import (
     monitoring,
     scoring,
     sensor,
+    tampering,
 )
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(sensor, log_follower, scoring, forwarding, event_store, controller, monitoring, live_path),
+    *(sensor, log_follower, scoring, forwarding, event_store, controller, tampering, monitoring, live_path),
     *(traffic, intake, datasets, training, evaluation, events, requests, firewall, database),
 )
 

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = _SECONDS_PER_DAY * MICROS_PER_SECOND
+
+# In microseconds, later than any real time, with room to add to it.
+FAR_FUTURE = 1 << 62
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _HOUR = r"(?:[01][0-9]|2[0-3])"

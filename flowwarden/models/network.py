@@ -50,13 +50,19 @@ def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, second, second @ w3 + b3
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
+def logits_of(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The output before the sigmoid, for each row of a matrix or of a stack of matrices."""
+    return _forward(weights, inputs)[2]
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
 def predict(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The score of each row, from 0 (benign) to 1 (attack)."""
-    return _sigmoid(_forward(weights, inputs)[2])
+    return sigmoid(logits_of(weights, inputs))
 
 
 def _tally(logits: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -66,14 +72,14 @@ def _tally(logits: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def evaluate(weights: np.ndarray, inputs: np.ndarray, y: np.ndarray) -> np.ndarray:
     """A tally that can be added up: summed cross-entropy, rows classified correctly, and rows."""
-    return _tally(_forward(weights, inputs)[2], y)
+    return _tally(logits_of(weights, inputs), y)
 
 
 def gradient(weights: np.ndarray, inputs: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradient of the summed cross-entropy, and the tally of `evaluate`."""
     _, _, w2, _, w3, _ = layers(weights)
     first, second, logits = _forward(weights, inputs)
-    at_output = _sigmoid(logits) - y
+    at_output = sigmoid(logits) - y
     at_second = np.outer(at_output, w3) * (second > 0)
     at_first = (at_second @ w2) * (first > 0)
     parts = []

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_COUNT
+from flowwarden.functions.vectors import with_stored_features
 from flowwarden.models.bundle import Bundle
 from flowwarden.models.forest import Forest
 from flowwarden.models.network import predict
 from flowwarden.models.scaler import Scaler
-from flowwarden.operators.verdicts import Thresholds, with_verdict
+from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds, with_verdict
 from flowwarden.session import share_with_tasks
 
 SCORE_DECIMALS = 6
@@ -28,6 +29,11 @@ _LARGEST_INPUT = 1e290
 Model = tuple[Scaler, Callable[[np.ndarray], np.ndarray]]
 
 
+def model_inputs(scaler: Scaler, features: np.ndarray) -> np.ndarray:
+    """A matrix of features as the models see it."""
+    return scaler.transform(features).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
+
+
 def _score_batch(vectors: pa.Array, models: Sequence[Model]) -> pa.Array:
     matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURE_COUNT)
     results = np.empty((len(matrix), len(models)))
@@ -35,7 +41,7 @@ def _score_batch(vectors: pa.Array, models: Sequence[Model]) -> pa.Array:
         for start in range(0, len(matrix), _CHUNK_ROWS):
             chunk = slice(start, start + _CHUNK_ROWS)
             for place, (scaler, model) in enumerate(models):
-                results[chunk, place] = model(scaler.transform(matrix[chunk]).clip(-_LARGEST_INPUT, _LARGEST_INPUT))
+                results[chunk, place] = model(model_inputs(scaler, matrix[chunk]))
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(models)
     unscorable = pa.array(~np.isfinite(matrix).all(axis=1))
     return pa.ListArray.from_arrays(offsets, results.round(SCORE_DECIMALS).ravel(), mask=unscorable)
@@ -94,3 +100,17 @@ def assess_flows(flows: DataFrame, bundle: Bundle, thresholds: Thresholds, singl
     scored = flows.withColumn("scores", _scores(features, models))
     scored = scored.withColumns({"mlp_score": F.get("scores", 0), "iso_score": F.get("scores", 1)})
     return with_verdict(scored.drop("scores"), thresholds)
+
+
+def rescore_events(events: DataFrame, bundle: Bundle, thresholds: Thresholds) -> DataFrame:
+    """Stored events with new scores and verdicts, whether each could be `rescored`, and whether it `was_anomaly`."""
+    remembered = with_stored_features(events).withColumn("old", F.struct(*VERDICT_COLUMNS))
+    judged = assess_flows(remembered, bundle, thresholds, single_precision=True)
+    return judged.selectExpr(
+        *(
+            f"if(mlp_score IS NULL, old.{column}, {column}) AS {column}" if column in VERDICT_COLUMNS else column
+            for column in events.columns
+        ),
+        "mlp_score IS NOT NULL AS rescored",
+        "old.is_anomaly AS was_anomaly",
+    )

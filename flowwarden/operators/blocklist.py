@@ -7,6 +7,7 @@ aggregated rather than replayed, and an address with millions of actions costs n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.functions.times import FAR_FUTURE
 from flowwarden.operators.events import sourced_anomalies
 from flowwarden.operators.ordering import number_rows, running
 
@@ -15,6 +16,7 @@ BLOCK, UNBLOCK = "BLOCK", "UNBLOCK"
 # What automatic entries of the action log say.
 AUTO_BLOCK_TARGET = "iptables"
 AUTO_BLOCK_DESCRIPTION = "Auto-block triggered by anomaly verdict"
+CORRECTION_DESCRIPTION = "Automatic correction after the evidence changed"
 
 AUTO_ACTION_SCHEMA = """
     id bigint, src_ip string, action_type string, target string, description string, created_at timestamp,
@@ -68,6 +70,13 @@ def merge_states(states: DataFrame) -> DataFrame:
     )
 
 
+def deciding_actions(states: DataFrame) -> DataFrame:
+    """The shortest log that blocks like these `address_states`: last unblocks and blocks in force, dated long ago."""
+    last_two = f"stack(2, last_unblock_id, '{UNBLOCK}', if(blocked, action_id, NULL), '{BLOCK}') AS (id, action_type)"
+    actions = states.selectExpr("src_ip", last_two).where("id IS NOT NULL")
+    return actions.withColumn("created_at", F.timestamp_micros(F.lit(-FAR_FUTURE)))
+
+
 def blocked_addresses(actions: DataFrame) -> DataFrame:
     """The block list: each blocked address with the id and time of its last block."""
     return address_states(actions).where("blocked").selectExpr("src_ip", "action_id", "updated_at AS blocked_at")
@@ -138,3 +147,17 @@ def automatic_actions(events: DataFrame, last_id: int, action_type: str = BLOCK)
         "created_at",
         "event_id",
     )
+
+
+def corrections(addresses: DataFrame, last_id: int) -> DataFrame:
+    """One automatic action for each row of `src_ip`, `action_type` and `created_at`, numbered on from `last_id`."""
+    numbered, _ = number_rows(addresses, ["src_ip"])
+    return numbered.select(
+        (F.col("row_no") + last_id).alias("id"),
+        "src_ip",
+        "action_type",
+        F.lit(AUTO_BLOCK_TARGET).alias("target"),
+        F.lit(CORRECTION_DESCRIPTION).alias("description"),
+        "created_at",
+        F.lit(None).cast("bigint").alias("event_id"),
+    )

@@ -40,6 +40,12 @@ def newest_events(events: DataFrame, limit: int = DEFAULT_PAGE, only_anomaly: bo
     return page.select(F.row_number().over(Window.orderBy(newest_first())).alias("row_no"), "*")
 
 
+def source_histories(events: DataFrame) -> DataFrame:
+    """All events with a `row_no` that counts those of each source, newest first. A busy source is cut into slices."""
+    numbered = running(events, ["src_ip"], newest_first(), row_no=(F.sum, F.lit(1).cast("bigint")))
+    return numbered.select("row_no", *events.columns)
+
+
 def top_sources(events: DataFrame, limit: int) -> DataFrame:
     """Per UTC day, the sources with the most anomalies, and how many hosts and ports these hit."""
     sources = ["event_date", "src_ip"]

@@ -1,4 +1,8 @@
-"""Replay protection. A request claims its nonce for a lifetime, and a replay neither claims nor extends it."""
+"""Replay protection. A request claims its nonce for a lifetime, and a replay neither claims nor extends it.
+
+Nonces compare trimmed and in lower case. Given the name of a Spark collation, they compare by that as well:
+under `UNICODE_CI_AI`, as in a database whose text columns ignore accents, `café` replays `cafe`.
+"""
 
 from dataclasses import dataclass, field
 
@@ -26,13 +30,19 @@ class Authentication:
     secret: str | None = field(default=None, repr=False)
     max_age_s: int = MAX_AGE_S
     nonce_lifetime_s: float = NONCE_LIFETIME_S
+    nonce_collation: str | None = None
 
 
 def nonce_key(nonce: str) -> Column:
-    """Nonces compare trimmed and ignoring case."""
+    """A nonce trimmed and in lower case."""
     return F.lower(trim(F.col(nonce))).alias("nonce_key")
 
 
+def compared(collation: str | None) -> Column:
+    """`nonce_key` as it is to be grouped and joined by."""
+    return F.collate("nonce_key", collation) if collation else F.col("nonce_key")
+
+
 def imported_nonces(request_nonces: DataFrame) -> DataFrame:
     """Rows of the `request_nonces` table in the form of `NONCE_SCHEMA`."""
     return request_nonces.select(
@@ -40,30 +50,44 @@ def imported_nonces(request_nonces: DataFrame) -> DataFrame:
     )
 
 
-def latest_claims(nonces: DataFrame) -> DataFrame:
+def latest_claims(nonces: DataFrame, collation: str | None = None) -> DataFrame:
     """Per scope and key, the claim that lasts longest."""
-    longest = F.max(F.struct("expires_at", "created_at", "claim_id")).alias("claim")
-    return nonces.groupBy("scope", "nonce_key").agg(longest).select("scope", "nonce_key", "claim.*")
+    longest = F.max(F.struct("expires_at", "created_at", "claim_id", "nonce_key")).alias("claim")
+    return nonces.groupBy("scope", compared(collation)).agg(longest).select("scope", "claim.*")
+
+
+def _with_holds(requests: DataFrame, nonces: DataFrame, collation: str | None) -> DataFrame:
+    """Add the `claim_id` and `expires_at` of each request's nonce in `nonces`, and whether it `is_held` by that."""
+    holds = latest_claims(nonces.where(F.col("scope") == INGEST_SCOPE), collation)
+    holds = broadcast_if_small(holds.select(compared(collation).alias("held_key"), "expires_at", "claim_id"))
+    joined = requests.join(holds, compared(collation) == F.col("held_key"), "left").drop("held_key")
+    return joined.withColumn("is_held", F.expr("(received_at <= expires_at) IS TRUE"))
+
 
+def _with_spelling(attempts: DataFrame, collation: str | None) -> DataFrame:
+    """Add a `spelling` that is the same, byte by byte, for all nonces that compare equal."""
+    if not collation:
+        return attempts.withColumn("spelling", F.col("nonce_key"))
+    spellings = attempts.groupBy(compared(collation).alias("equal_key")).agg(F.min("nonce_key").alias("spelling"))
+    return attempts.join(broadcast_if_small(spellings), compared(collation) == F.col("equal_key"))
 
-def decide_replays(requests: DataFrame, nonces: DataFrame, lifetime_s: float = NONCE_LIFETIME_S) -> DataFrame:
-    """Judge requests in order of `received_at` and `request_id`, starting from the claims in `nonces`.
 
-    Returns `request_id`, `received_at`, `nonce_key` and `is_replay`, with the claim in force afterwards
-    as `claim_id` and `held_until`.
+def decide_replays(
+    requests: DataFrame, nonces: DataFrame, lifetime_s: float = NONCE_LIFETIME_S, collation: str | None = None
+) -> DataFrame:
+    """Judge requests with a `nonce_key` in order of `received_at` and `request_id`, from the claims in `nonces` on.
+
+    Returns these three columns and `is_replay`, with the claim in force afterwards as `claim_id` and `held_until`.
     """
-    holds = latest_claims(nonces.where(F.col("scope") == INGEST_SCOPE)).select("nonce_key", "expires_at", "claim_id")
-    attempts = requests.select("request_id", "received_at", nonce_key("x_nonce"))
-    attempts = attempts.join(broadcast_if_small(holds), "nonce_key", "left")
-    is_held = F.expr("(received_at <= expires_at) IS TRUE")
-    refused = attempts.where(is_held).selectExpr(
+    attempts = _with_holds(requests.select("request_id", "received_at", "nonce_key"), nonces, collation)
+    refused = attempts.where("is_held").selectExpr(
         "request_id", "received_at", "nonce_key", "true AS is_replay", "claim_id", "expires_at AS held_until"
     )
 
     # A claim still holds at the very end of its lifetime, so the next one can come a microsecond later.
     timeouts = Timeouts(span_us=micros(lifetime_s) + 1)
-    timeline = attempts.where(~is_held).selectExpr(
-        "struct(nonce_key) AS key", "unix_micros(received_at) AS at_us", "request_id AS row_id", "nonce_key AS tag"
+    timeline = _with_spelling(attempts.where("NOT is_held"), collation).selectExpr(
+        "struct(spelling) AS key", "unix_micros(received_at) AS at_us", "request_id AS row_id", "nonce_key AS tag"
     )
     contested = assign_periods(timeline, timeouts).selectExpr(
         "row_id AS request_id",
@@ -76,33 +100,31 @@ def decide_replays(requests: DataFrame, nonces: DataFrame, lifetime_s: float = N
     return refused.unionByName(contested)
 
 
-def merge_claims(nonces: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The nonce table after the claims among `decisions`, with one row per scope and key."""
-    claims = decisions.where(~F.col("is_replay")).selectExpr(
+def claims_of(decisions: DataFrame) -> DataFrame:
+    """The claims among some decisions, in the form of `NONCE_SCHEMA`."""
+    return decisions.where(~F.col("is_replay")).selectExpr(
         f"'{INGEST_SCOPE}' AS scope", "nonce_key", "received_at AS created_at", "held_until AS expires_at", "claim_id"
     )
-    return latest_claims(nonces.unionByName(claims))
-
-
-def check_requests(requests: DataFrame, settings: Authentication) -> DataFrame:
-    """The checks that each request passes or fails by itself: body, headers and signature."""
-    fresh = check_freshness(validate_bodies(requests), settings.max_age_s)
-    return check_signatures(fresh, require_secret(settings.secret)).drop("expected_signature")
 
 
-def nonce_contenders(checked: DataFrame) -> DataFrame:
-    """The requests that get as far as claiming their nonce. The signature is only looked at afterwards."""
-    contenders = checked.where("body_status = 'ok' AND header_status = 'fresh'")
-    return contenders.select("request_id", "received_at", "x_nonce")
+def judge_alone(requests: DataFrame, nonces: DataFrame, settings: Authentication) -> DataFrame:
+    """Add the parsed body and the `outcome` that each request has unless it replays another one.
 
-
-def with_outcome(checked: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Add `outcome`: the first failure among body, headers, nonce and signature, or `accepted`."""
+    That is the first failure among body, headers, the stored `nonces` and signature, or `accepted`. Requests that get
+    as far as claiming their nonce have a `nonce_key`, since the signature is only looked at afterwards.
+    """
+    held = _with_holds(requests.select("*", nonce_key("x_nonce")), nonces, settings.nonce_collation)
+    fresh = check_freshness(validate_bodies(held), settings.max_age_s)
+    failure = """CASE WHEN body_status <> 'ok' THEN body_status WHEN header_status <> 'fresh' THEN header_status
+        WHEN is_held THEN 'replay' END"""
+    judged = {
+        "outcome": F.expr(f"coalesce({failure}, nullif(signature_status, 'ok'), 'accepted')"),
+        "nonce_key": F.expr(f"if({failure} IS NULL, nonce_key, NULL)"),
+    }
+    return check_signatures(fresh, require_secret(settings.secret)).withColumns(judged).drop("expected_signature")
+
+
+def with_replays(judged: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Make `replay` the `outcome` of the requests that the decisions call so."""
     replays = broadcast_if_small(decisions.where("is_replay").select("request_id", "is_replay"))
-    outcome = """CASE
-        WHEN body_status <> 'ok' THEN body_status
-        WHEN header_status <> 'fresh' THEN header_status
-        WHEN is_replay THEN 'replay'
-        WHEN signature_status <> 'ok' THEN signature_status
-        ELSE 'accepted' END"""
-    return checked.join(replays, "request_id", "left").withColumn("outcome", F.expr(outcome))
+    return judged.join(replays, "request_id", "left").withColumn("outcome", F.expr("if(is_replay, 'replay', outcome)"))

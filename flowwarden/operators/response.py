@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import micros_between
-from flowwarden.operators.blocklist import acting_actions, block_actions, blocked_addresses
+from flowwarden.operators.blocklist import BLOCK, UNBLOCK, acting_actions, block_actions, blocked_addresses
 from flowwarden.operators.events import newest_first, sourced_anomalies
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import running, top_per_group
@@ -82,6 +82,38 @@ def block_evidence(events: DataFrame, actions: DataFrame, limit: int) -> DataFra
     )
 
 
+def evidence_changes(rescored: DataFrame) -> DataFrame:
+    """Per source with an anomaly before or after rescoring, how many were `confirmed`, `withdrawn` and `raised`."""
+    sources = rescored.groupBy("src_ip").agg(
+        F.expr("count_if(was_anomaly AND is_anomaly) AS confirmed"),
+        F.expr("count_if(was_anomaly AND NOT is_anomaly) AS withdrawn"),
+        F.expr("count_if(is_anomaly AND NOT was_anomaly) AS raised"),
+    )
+    return sources.where("confirmed + withdrawn + raised > 0")
+
+
+def due_corrections(sources: DataFrame, automatic: DataFrame, staff_blocks: DataFrame) -> DataFrame:
+    """The `action_type` for each address whose `automatic` state no longer fits its `evidence_changes`."""
+    judged = sources.selectExpr("src_ip", "confirmed + raised > 0 AS has_evidence").join(automatic, "src_ip", "full")
+    wrong = judged.where("(has_evidence IS TRUE) <> (blocked IS TRUE)")
+    lifted = wrong.where("blocked").join(staff_blocks, "src_ip", "left_anti")
+    return wrong.where("has_evidence").unionByName(lifted).selectExpr(
+        "src_ip", f"if(has_evidence, '{BLOCK}', '{UNBLOCK}') AS action_type"
+    )
+
+
+def correction_report(sources: DataFrame, staff_blocks: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add to `evidence_changes` whether `staff_blocked` a source, its `correction`, and whether it ends up `blocked`."""
+    for name, addresses in (("by_staff", staff_blocks), ("in_the_end", blocks)):
+        sources = sources.join(addresses.select("src_ip", F.lit(True).alias(name)), "src_ip", "left")
+    return sources.selectExpr(
+        *("src_ip", "confirmed", "withdrawn", "raised", "by_staff IS TRUE AS staff_blocked"),
+        f"""CASE WHEN confirmed + withdrawn = 0 THEN '{BLOCK}'
+            WHEN confirmed + raised = 0 AND by_staff IS NULL THEN '{UNBLOCK}' END AS correction""",
+        "in_the_end IS TRUE AS blocked",
+    )
+
+
 def unanswered(anomalies: DataFrame, blocks: DataFrame, within_us: int) -> DataFrame:
     """The anomalies for whose `src_ip` no block was created from their `created_at` to `within_us` later.
 

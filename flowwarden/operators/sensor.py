@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURE_NAMES, METADATA_KEYS, NO_ADDRESS
 from flowwarden.functions.common import floor_divide
-from flowwarden.functions.times import iso_text, iso_time
+from flowwarden.functions.times import iso_text, iso_time, utc_date
 from flowwarden.functions.vectors import feature_vector, named_features, sensor_features_only
 from flowwarden.operators.flows import MIN_DURATION_S
 
@@ -70,7 +70,7 @@ def pack_posts(records: DataFrame, records_per_body: int = RECORDS_PER_BODY) ->
     """Flow records as a table of posts that the scoring jobs can read, with the `record_ids` of each body.
 
     One record is sent as an object and several as an array. A sensor's records are dealt onto hashed
-    lanes and packed within each, so a busy sensor is packed by many tasks.
+    lanes and packed within each, so a busy sensor is packed by many tasks. No body spans two dates.
     """
     if records_per_body < 1:
         raise ValueError("a body must hold at least one record")
@@ -81,7 +81,7 @@ def pack_posts(records: DataFrame, records_per_body: int = RECORDS_PER_BODY) ->
     lanes = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.row_number().over(Window.partitionBy("sensor_name", "lane").orderBy("record_id"))
     bodies = (
-        records.withColumn("lane", F.pmod(F.xxhash64("record_id"), F.lit(lanes)))
+        records.withColumn("lane", F.struct(utc_date("exported_at"), F.pmod(F.xxhash64("record_id"), F.lit(lanes))))
         .withColumn("place", place)
         .withColumn("named", named_features())
         .groupBy("sensor_name", "lane", floor_divide(F.col("place") - 1, records_per_body))
@@ -105,10 +105,11 @@ def unpack_own_posts(posts: DataFrame) -> DataFrame:
     fields += [f"`{name}`: double" for name in FEATURE_NAMES]
     records = F.from_json("body", f"array<struct<{', '.join(fields)}>>")
     return (
-        posts.select("sensor_name", "record_ids", F.posexplode_outer(records).alias("place", "record"))
+        posts.select("sensor_name", "received_at", "record_ids", F.posexplode_outer(records).alias("place", "record"))
         .selectExpr(
             "record_ids[place] AS record_id",
             "sensor_name",
+            "received_at AS exported_at",
             *(f"record.`{METADATA_KEYS[name][0]}` AS {name}" for name in _SENT_METADATA),
             "array(" + ", ".join(f"record.`{name}`" for name in FEATURE_NAMES) + ") AS features",
         )

@@ -6,16 +6,26 @@ from pyspark.sql import functions as F
 from flowwarden.functions.times import micros, utc_date
 from flowwarden.functions.vectors import with_stored_features
 from flowwarden.models.bundle import ModelChoice
+from flowwarden.models.explanation import leading_features
 from flowwarden.models.scaler import drift_from_training
-from flowwarden.models.scoring import assess_flows
-from flowwarden.operators.events import DEFAULT_PAGE, LARGEST_PAGE, daily_health, incidents, newest_events, top_sources
+from flowwarden.models.scoring import rescore_events
+from flowwarden.operators.events import (
+    DEFAULT_PAGE,
+    LARGEST_PAGE,
+    daily_health,
+    incidents,
+    newest_events,
+    source_histories,
+    top_sources,
+)
 from flowwarden.operators.host_graph import anomalous_links, host_groups, spread_from_origins
 from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds, contradictions
 from flowwarden.session import on_all_cores
+from flowwarden.sources.change_tables import FILE_BYTES
 from flowwarden.sources.folders import Versions, output_folder
 from flowwarden.sources.schemas import TABLES
 from flowwarden.sources.sinks import append_new_events
-from flowwarden.sources.tables import Data, read_table
+from flowwarden.sources.tables import Data, compact_table, read_table
 
 
 def _events(spark: SparkSession, data_dir: Data) -> DataFrame:
@@ -59,6 +69,24 @@ def event_table_load(spark: SparkSession, data_dir: Data, *, output: str | None
     )
 
 
+def source_history(spark: SparkSession, data_dir: Data, *, src_ip: str | None = None) -> DataFrame:
+    """List the events of one source address, or of each, newest first. A compacted table is read only in part."""
+    events = _events(spark, data_dir)
+    return source_histories(events if src_ip is None else events.where(F.col("src_ip") == src_ip))
+
+
+def compact_event_table(spark: SparkSession, data_dir: Data, *, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the small files that streams have added to the event table into files of about `file_bytes`.
+
+    Each date is sorted by source, so that Parquet's statistics lead `source_history` to a few row groups. The table
+    is compacted where it lies, also while its writer and readers run; one that no stream wrote is left as it is.
+    Returns per event date the files that readers now open, and their events.
+    """
+    compact_table(spark, data_dir, "flow_events", file_bytes)
+    files = _events(spark, data_dir).select(utc_date("event_time").alias("event_date"), F.input_file_name().alias("file"))
+    return files.groupBy("event_date").agg(F.count_distinct("file").alias("files"), F.count("*").alias("events"))
+
+
 def rescore_stored_events(
     spark: SparkSession,
     data_dir: Data,
@@ -73,23 +101,25 @@ def rescore_stored_events(
     bits keeps its old scores. `rescored` and `was_anomaly` record what happened.
     """
     bundle = model.load(spark, data_dir)
-    events = on_all_cores(_events(spark, data_dir), "id")
-    remembered = with_stored_features(events).withColumn("old", F.struct(*VERDICT_COLUMNS))
-    judged = assess_flows(remembered, bundle, thresholds, single_precision=True)
-    updated = judged.selectExpr(
-        *(
-            f"if(mlp_score IS NULL, old.{column}, {column}) AS {column}" if column in VERDICT_COLUMNS else column
-            for column in events.columns
-        ),
-        "mlp_score IS NOT NULL AS rescored",
-        "old.is_anomaly AS was_anomaly",
-    )
+    updated = rescore_events(on_all_cores(_events(spark, data_dir), "id"), bundle, thresholds)
     target = Versions(output_folder(spark, output, "rescore_stored_events")).following()
     with target.publishing() as draft:
         updated.write.parquet(draft.path)
     return target.read(updated.schema).select("id", *VERDICT_COLUMNS, "rescored", "was_anomaly")
 
 
+def explain_anomalies(
+    spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice(), features: int = 3
+) -> DataFrame:
+    """Name, for every stored anomaly, the features that most raise the classifier's output.
+
+    An event whose features overflow 32 bits cannot be scored, and gets no explanation.
+    """
+    bundle = model.load(spark, data_dir)
+    anomalies = on_all_cores(_events(spark, data_dir).where("is_anomaly").select("id", "features_json"), "id")
+    return leading_features(with_stored_features(anomalies).withColumnRenamed("id", "event_id"), bundle, features)
+
+
 def feature_drift(spark: SparkSession, data_dir: Data, *, model: ModelChoice = ModelChoice()) -> DataFrame:
     """Compare each sensor's stored features with the training statistics, to find drift and unfilled features."""
     events = with_stored_features(on_all_cores(_events(spark, data_dir), "id"))

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import instant
+from flowwarden.models.bundle import ModelChoice
+from flowwarden.models.scoring import rescore_events
 from flowwarden.operators import blocklist, response
 from flowwarden.operators.blocklist import AUTO_ACTION_SCHEMA, BLOCK, NO_MARK, greatest_id
 from flowwarden.operators.gateways import RuleShape, drift
 from flowwarden.operators.ordering import number_rows
-from flowwarden.session import local_table, materialize
+from flowwarden.operators.verdicts import Thresholds
+from flowwarden.session import local_table, materialize, on_all_cores
 from flowwarden.sources.folders import Location, Versions, output_folder
 from flowwarden.sources.sinks import BatchTable, without_stored
 from flowwarden.sources.tables import Data, read_table
@@ -32,17 +35,21 @@ def _mark_of(version: Location) -> int:
     return (version / _MARK_FILE).read_json()["mark"]
 
 
+def _append_missing_actions(log: BatchTable, events: DataFrame, action_type: str) -> None:
+    last_id = 0
+    if log.next_batch():
+        events = without_stored(events, log.read().selectExpr("event_id AS id"), ["id"])
+        last_id = greatest_id(log.read(), default=0)
+    log.append(blocklist.automatic_actions(events, last_id, action_type), log.next_batch())
+
+
 def auto_block_actions(
     spark: SparkSession, data_dir: Data, *, output: str | None = None, action_type: str = BLOCK
 ) -> DataFrame:
     """Append the action that each stored anomaly calls for to an action table, unless it is already there."""
     folder = output_folder(spark, output, "auto_block_actions")
     table = BatchTable(folder / "firewall_actions.parquet", AUTO_ACTION_SCHEMA)
-    events, last_id = _events(spark, data_dir), 0
-    if table.next_batch():
-        events = without_stored(events, table.read().selectExpr("event_id AS id"), ["id"])
-        last_id = greatest_id(table.read(), default=0)
-    table.append(blocklist.automatic_actions(events, last_id, action_type), table.next_batch())
+    _append_missing_actions(table, _events(spark, data_dir), action_type)
     return table.read().select("event_id", "src_ip", "action_type", "target", "description", "created_at")
 
 
@@ -103,6 +110,39 @@ def blocklist_incremental_merge(
     return merge_into_blocklist(lists, actions)
 
 
+def revise_auto_blocks(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    output: str | None = None,
+    model: ModelChoice = ModelChoice(),
+    thresholds: Thresholds = Thresholds(),
+) -> DataFrame:
+    """After a model change, lift the automatic blocks that have lost all evidence, and block newly found sources.
+
+    The action log of `output` begins as a copy of staff's, followed by the blocks of the stored anomalies. Corrections
+    are appended only where an address's last automatic action says otherwise, so a rerun adds none, and a run with
+    yet another model takes back those that no longer hold. No block by staff is lifted. The `blocklist` follows.
+
+    Returns per source how many anomalies the model has `confirmed`, `withdrawn` and `raised`, with the outcome.
+    """
+    bundle = model.load(spark, data_dir)
+    folder = output_folder(spark, output, "revise_auto_blocks")
+    log, lists = BatchTable(folder / "firewall_actions.parquet", AUTO_ACTION_SCHEMA), Versions(folder / "blocklist")
+    events, by_staff = _events(spark, data_dir), _actions(spark, data_dir)
+    log.append(by_staff.withColumn("event_id", F.lit(None).cast("bigint")), 0)
+    _append_missing_actions(log, events, BLOCK)
+
+    rescored = rescore_events(on_all_cores(events.where("src_ip <> ''"), "id"), bundle, thresholds)
+    sources = materialize(response.evidence_changes(rescored))
+    automatic = blocklist.address_states(log.read_after(0))
+    due = response.due_corrections(sources, automatic, blocklist.blocked_addresses(by_staff))
+    corrections = blocklist.corrections(due.withColumn("created_at", F.now()), greatest_id(log.read(), default=0))
+    log.append(corrections, log.next_batch())
+    blocked = merge_into_blocklist(lists, log.read()).where("change_type <> 'removed'")
+    return response.correction_report(sources, blocklist.blocked_addresses(by_staff), blocked)
+
+
 def rule_drift(spark: SparkSession, data_dir: Data, *, shape: RuleShape = RuleShape()) -> DataFrame:
     """Compare each gateway's latest rules with the block list, and name missing, left-over and duplicate ones."""
     return drift(read_table(spark, data_dir, "firewall_rules"), _actions(spark, data_dir), shape)

@@ -8,7 +8,7 @@ from flowwarden.functions.times import utc_date
 from flowwarden.operators import nonces
 from flowwarden.operators.nonces import NONCE_LIFETIME_S, Authentication
 from flowwarden.operators.requests import MAX_AGE_S, check_freshness, check_signatures, sign_events, validate_bodies
-from flowwarden.session import materialize, on_all_cores
+from flowwarden.session import local_table, materialize, on_all_cores
 from flowwarden.sources.folders import Versions, output_folder
 from flowwarden.sources.tables import Data, read_table
 
@@ -39,16 +39,24 @@ def request_signature_check(spark: SparkSession, data_dir: Data, *, secret: str
     return checked.selectExpr("request_id", "signature_status AS status", "expected_signature")
 
 
-def _replay_decisions(spark: SparkSession, data_dir: Data, max_age_s: int, lifetime_s: float) -> DataFrame:
+def _replay_decisions(
+    spark: SparkSession, data_dir: Data, max_age_s: int, lifetime_s: float, collation: str | None
+) -> DataFrame:
     fresh = check_freshness(_requests(spark, data_dir), max_age_s).where("header_status = 'fresh'")
-    return nonces.decide_replays(fresh, _stored_nonces(spark, data_dir), lifetime_s)
+    attempts = fresh.select("*", nonces.nonce_key("x_nonce"))
+    return nonces.decide_replays(attempts, _stored_nonces(spark, data_dir), lifetime_s, collation)
 
 
 def nonce_replay_check(
-    spark: SparkSession, data_dir: Data, *, max_age_s: int = MAX_AGE_S, nonce_lifetime_s: float = NONCE_LIFETIME_S
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    max_age_s: int = MAX_AGE_S,
+    nonce_lifetime_s: float = NONCE_LIFETIME_S,
+    nonce_collation: str | None = None,
 ) -> DataFrame:
     """Find the fresh requests that reuse a nonce while an earlier claim on it is still alive."""
-    decisions = _replay_decisions(spark, data_dir, max_age_s, nonce_lifetime_s)
+    decisions = _replay_decisions(spark, data_dir, max_age_s, nonce_lifetime_s, nonce_collation)
     return decisions.select("request_id", "nonce_key", "is_replay", "held_until")
 
 
@@ -59,12 +67,14 @@ def nonce_store_merge(
     output: str | None = None,
     max_age_s: int = MAX_AGE_S,
     nonce_lifetime_s: float = NONCE_LIFETIME_S,
+    nonce_collation: str | None = None,
 ) -> DataFrame:
     """Publish the `nonces` table as it stands after all requests, with the rows that have expired in `purged`."""
-    decisions = _replay_decisions(spark, data_dir, max_age_s, nonce_lifetime_s)
+    decisions = _replay_decisions(spark, data_dir, max_age_s, nonce_lifetime_s, nonce_collation)
+    claims = _stored_nonces(spark, data_dir).unionByName(nonces.claims_of(decisions))
     now = _requests(spark, data_dir).agg(F.max("received_at")).scalar()
     merged = materialize(
-        nonces.merge_claims(_stored_nonces(spark, data_dir), decisions).select(
+        nonces.latest_claims(claims, nonce_collation).select(
             "scope",
             "nonce_key",
             F.expr("if(claim_id IS NULL, 'stored', 'request') AS origin"),
@@ -83,14 +93,14 @@ def request_outcome_report(
     spark: SparkSession, data_dir: Data, *, authentication: Authentication = Authentication()
 ) -> DataFrame:
     """Show per sender and day why requests were rejected, to tell broken clocks and stuck nonces from forgery."""
-    statuses = ("body_status", "header_status", "signature_status")
-    checked = nonces.check_requests(on_all_cores(_requests(spark, data_dir), "request_id"), authentication)
-    checked = materialize(checked.select("request_id", "received_at", "remote_addr", "x_nonce", *statuses))
-    decisions = nonces.decide_replays(
-        nonces.nonce_contenders(checked), _stored_nonces(spark, data_dir), authentication.nonce_lifetime_s
-    )
+    requests = on_all_cores(_requests(spark, data_dir), "request_id")
+    checked = nonces.judge_alone(requests, _stored_nonces(spark, data_dir), authentication)
+    checked = materialize(checked.select("request_id", "received_at", "remote_addr", "nonce_key", "outcome"))
+    contenders, no_claims = checked.where("nonce_key IS NOT NULL"), local_table(spark, [], nonces.NONCE_SCHEMA)
+    lifetime_s, collation = authentication.nonce_lifetime_s, authentication.nonce_collation
+    decisions = nonces.decide_replays(contenders, no_claims, lifetime_s, collation)
     report = (
-        nonces.with_outcome(checked, decisions)
+        nonces.with_replays(checked, decisions)
         .groupBy("remote_addr", utc_date("received_at").alias("request_date"), "outcome")
         .agg(
             F.count("*").alias("requests"),

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +21,11 @@ from flowwarden.session import new_work_path, side_by_side
 _DRAFTS = "_drafts"
 
 
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
 @dataclass
 class Location:
     """A file or folder; `location / name` is an entry in it."""
@@ -33,9 +38,16 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def _hadoop(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, name: str) -> Any:
+        return getattr(self.spark._jvm, name)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
@@ -44,11 +56,26 @@ class Location:
         system, path = self._hadoop()
         return system.isFile(path)
 
+    def matching(self, pattern: str) -> list["Location"]:
+        """The entries under this folder that a glob pattern matches."""
+        system, path = (self / pattern)._hadoop()
+        if not (found := system.globStatus(path)):
+            return []
+        # Joined in the JVM, any number of paths take one call.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        return [Location(self.spark, entry) for entry in joined.split("\n")]
+
     def numbers(self, name: str) -> list[int]:
         """The N of all entries called `name=N`, in rising order."""
+        values = (entry.name.removeprefix(f"{name}=") for entry in self.matching(f"{name}=*"))
+        return sorted(int(value) for value in values if value.isdecimal())
+
+    def size(self) -> Size:
+        """The files here, at any depth, and their bytes."""
         system, path = self._hadoop()
-        entries = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
-        return sorted(int(entry.removeprefix(f"{name}=")) for entry in entries if entry.startswith(f"{name}="))
+        summary = system.getContentSummary(path)
+        return Size(summary.getFileCount(), summary.getLength())
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet table here. Given a schema, a table that was never written reads as empty."""

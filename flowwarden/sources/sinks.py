@@ -1,27 +1,30 @@
 """Parquet tables that can be appended to again after a crash without doubling a row."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import takewhile
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
 
 from flowwarden.functions.times import utc_date
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.session import materialize, materialize_with
+from flowwarden.session import materialize_with
 from flowwarden.sources.folders import Location
 
 BATCHES_PER_SNAPSHOT = 100
+IDS_PER_BATCH = 1 << 34
 
-_PEAKS = "_peaks"
 # So many values are handed to Parquet one by one. More are joined, as they would touch most row groups anyway.
 _PUSHED_VALUES = 64
 
 
+def id_base(batch: int) -> int:
+    """The number after which a batch counts its ids. So ids rise from batch to batch, and none has to be looked up."""
+    return batch * IDS_PER_BATCH
+
+
 def write_by_event_date(events: DataFrame, table: Location) -> None:
     """Add events to a table with one folder per UTC date of `event_time`.
 
@@ -43,6 +46,14 @@ def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return rows.join(broadcast_if_small(stored.select(*keys)), list(keys), "left_anti").select(rows.columns)
 
 
+def having_any(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The `stored` rows that agree in a column with one of `wanted`. Few values become a filter of the scan."""
+    values, count = materialize_with(wanted.select(column).distinct(), F.count("*"))
+    if count > _PUSHED_VALUES:
+        return stored.join(broadcast_if_small(values), column, "left_semi").select(stored.columns)
+    return stored.where(reduce(or_, (F.col(column) == value for (value,) in values.collect()), F.lit(False)))
+
+
 def append_new_events(events: DataFrame, table: Location) -> None:
     """Add the events whose id the table does not hold yet, so that a repeat only fills what is missing."""
     if table.exists():
@@ -57,7 +68,6 @@ class BatchTable:
 
     folder: Location
     schema: str
-    by_event_date: bool = False
 
     def has_batch(self, batch: int) -> bool:
         """Whether a batch has been stored."""
@@ -72,10 +82,7 @@ class BatchTable:
         if self.has_batch(batch):
             return
         with (self.folder / f"batch={batch}").publishing() as draft:
-            if self.by_event_date:
-                write_by_event_date(rows, draft)
-            else:
-                rows.write.parquet(draft.path)
+            rows.write.parquet(draft.path)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -89,86 +96,15 @@ class BatchTable:
         """The rows of all batches, each with its `batch`."""
         return self.folder.read(f"{self.schema}, batch bigint")
 
-    def greatest(self, column: str, before: int, default: int | None = 0) -> int | None:
-        """The greatest number, or time in microseconds, in a column of all earlier batches. At most one is read."""
-        found = next((peak for _, peak in self._peaks(column, before)), None)
-        return default if found is None else found
-
-    def read_since(self, column: str, least: int, before: int) -> DataFrame:
-        """The rows of earlier batches, each with its `batch`, that have at least this number or time in a column.
-
-        Batches from before the column first got that far are not even listed, so the cost does not grow with history.
-        """
-        recent = takewhile(lambda found: found[1] is not None and found[1] >= least, self._peaks(column, before))
-        rows = self.read_batches([batch for batch, _ in recent])
-        return rows.where(F.col(column) >= (F.timestamp_micros(F.lit(least)) if _is_time(rows, column) else least))
-
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some stored batches, each with its `batch`. The others are not even listed."""
         reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint")
         reader = reader.option("basePath", self.folder.path) if batches else reader
-        rows = reader.parquet(*((self.folder / f"batch={batch}").path for batch in batches))
-        return rows.drop("event_date") if self.by_event_date else rows
-
-    def _peaks(self, column: str, before: int) -> Iterator[tuple[int, int | None]]:
-        """The earlier batches, latest first, each with the column's greatest value up to it, which is noted once."""
-
-        def earlier() -> Iterator[int]:
-            return filter(self.has_batch, reversed(range(before)))
-
-        def note(batch: int) -> Location:
-            return self.folder / _PEAKS / f"{column}-{batch}.json"
-
-        if unnoted := list(takewhile(lambda batch: not note(batch).exists(), earlier())):
-            rows = self.read_batches(unnoted)
-            value = F.unix_micros(column) if _is_time(rows, column) else column
-            own = dict(rows.groupBy("batch").agg(F.max(value)).collect())
-            peak = self.greatest(column, unnoted[-1], default=None)
-            for batch in reversed(unnoted):
-                peak = max({peak, own.get(batch)} - {None}, default=None)
-                with note(batch).publishing() as draft:
-                    draft.write_json(peak)
-        return ((batch, note(batch).read_json()) for batch in earlier())
+        return reader.parquet(*((self.folder / f"batch={batch}").path for batch in batches))
 
-
-def _is_time(rows: DataFrame, column: str) -> bool:
-    return isinstance(rows.schema[column].dataType, TimestampType)
-
-
-class RevisableTable:
-    """A stream's output whose rows can be taken back. They stay where they are, and are listed in `NAME_withdrawn`."""
-
-    def __init__(self, folder: Location, schema: str, keys: Sequence[str]) -> None:
-        self.added = BatchTable(folder, schema)
-        self.withdrawn = BatchTable(Location(folder.spark, f"{folder.path}_withdrawn"), schema)
-        self._columns, self._keys = StructType.fromDDL(schema).names, list(keys)
-
-    def revise(self, rows: DataFrame, batch: int, replaced: DataFrame | None, same: Sequence[str] = ()) -> None:
-        """Store the rows of a batch in place of some earlier ones, unless an earlier attempt has done so.
-
-        Only differences are written: rows that agree in the columns `same`, by default all, are left alone.
-        """
-        if replaced is not None and not self.added.has_batch(batch):
-            content = F.struct(*(same or self._columns)).alias("content")
-            old, new = (materialize(side.select(*self._columns, content)) for side in (replaced, rows))
-            self.withdrawn.append(old.join(new, "content", "left_anti").drop("content"), batch)
-            rows = new.join(old, "content", "left_anti")
-        self.added.append(rows.select(self._columns), batch)
-
-    def read(self) -> DataFrame:
-        """The rows that are in force."""
-        return self._in_force(self.added.read_numbered(), self.added.next_batch())
-
-    def read_since(self, column: str, least: int, before: int) -> DataFrame:
-        """Those of `BatchTable.read_since` that were in force before that batch."""
-        return self._in_force(self.added.read_since(column, least, before), before)
-
-    def _in_force(self, rows: DataFrame, before: int) -> DataFrame:
-        if self.withdrawn.folder.exists():
-            taken_back = self.withdrawn.read_numbered().where(F.col("batch") < before).groupBy(self._keys)
-            taken_back = broadcast_if_small(taken_back.agg(F.max("batch").alias("withdrawn_in")))
-            rows = rows.join(taken_back, self._keys, "left").where("withdrawn_in IS NULL OR batch >= withdrawn_in")
-        return rows.select(self._columns)
+    def read_after(self, batch: int) -> DataFrame:
+        """The rows of all later batches, each with its `batch`."""
+        return self.read_batches([number for number in self.folder.numbers("batch") if number > batch])
 
 
 class UpsertTable:
@@ -177,10 +113,12 @@ class UpsertTable:
     Now and then all current rows are saved as a snapshot, so reading never replays a long history.
     """
 
-    def __init__(self, folder: Location, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, folder: Location, schema: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    ) -> None:
         self.changes = BatchTable(folder / "changes", schema)
-        self._snapshots = BatchTable(folder / "snapshots", schema)
-        self._keys = keys
+        self.snapshots = BatchTable(folder / "snapshots", schema)
+        self._keys, self._batches_per_snapshot = keys, batches_per_snapshot
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the changed rows of a batch, unless an earlier attempt has done so."""
@@ -188,8 +126,8 @@ class UpsertTable:
             # A stateful stream saves its state only if the repeated batch is computed.
             rows.write.format("noop").mode("append").save()
         self.changes.append(rows, batch)
-        if batch - self._snapshots.next_batch() >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.append(self.read().orderBy(self._keys[-1]), batch)
+        if batch - self.snapshots.next_batch() >= self._batches_per_snapshot:
+            self.snapshots.append(self.read().orderBy(self._keys[-1]), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -200,21 +138,12 @@ class UpsertTable:
 
         Snapshots are sorted by that column, so for a few values Parquet reads only the row groups that hold them.
         """
-        key = self._keys[-1]
-        values, count = materialize_with(wanted.select(key).distinct(), F.count("*"))
-        if count > _PUSHED_VALUES:
-            return self._latest(self._since_snapshot().join(broadcast_if_small(values), key, "left_semi"))
-        is_wanted = reduce(or_, (F.col(key) == value for (value,) in values.collect()), F.lit(False))
-        return self._latest(self._since_snapshot().where(is_wanted))
+        return self._latest(having_any(self._since_snapshot(), wanted, self._keys[-1]))
 
     def _since_snapshot(self) -> DataFrame:
-        snapshot = self._snapshots.next_batch() - 1
-        rows = self.changes.read_batches([batch for batch in self.changes.folder.numbers("batch") if batch > snapshot])
-        return rows.union(self._snapshots.read_batches([snapshot])) if snapshot >= 0 else rows
-
-    def read_since(self, key: str, least: int, before: int) -> DataFrame:
-        """The rows as they were before a batch, of the keys that have at least this number or time in one column."""
-        return self._latest(self.changes.read_since(key, least, before))
+        snapshot = self.snapshots.next_batch() - 1
+        rows = self.changes.read_after(snapshot)
+        return rows.union(self.snapshots.read_batches([snapshot])) if snapshot >= 0 else rows
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         columns = rows.drop("batch").columns

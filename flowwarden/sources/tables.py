@@ -3,16 +3,26 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.features import FEATURE_COLUMNS
 from flowwarden.operators.labeled import labeled_samples
+from flowwarden.sources.change_tables import ChangeTable, Layout
+from flowwarden.sources.file_streams import stream_changes, stream_files
 from flowwarden.sources.folders import Location
 from flowwarden.sources.schemas import TABLES
 
-# By default Spark skips files that are a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
+# The tables that one streaming job writes, and may revise, for another to read.
+LAYOUTS = {
+    "flow_posts": Layout(TABLES["flow_posts"], ("post_id",), "received_at"),
+    "event_requests": Layout(TABLES["event_requests"], ("request_id",), "received_at"),
+    "flow_events": Layout(TABLES["flow_events"], ("id",), "event_time", sorted_by="src_ip"),
+    "firewall_actions": Layout(TABLES["firewall_actions"], ("id",), "created_at", sorted_by="src_ip"),
+}
+
+_BATCH = re.compile("batch=[0-9]+")
 
 
 @dataclass(frozen=True)
@@ -33,9 +43,30 @@ def table_path(data_dir: Data, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def _streamed_parts(folder: Location) -> list[Location]:
+    """The folders of a table that streams write batches to: the table's own, or one per channel."""
+    parts = [folder, *folder.matching("channel=*")] if folder.exists() and not folder.is_file() else []
+    return [part for part in parts if part.numbers("batch")]
+
+
 def read_table(spark: SparkSession, data_dir: Data, table: str) -> DataFrame:
-    """A table under its declared schema. Its files may lie in subfolders, such as one per day or batch."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table), recursiveFileLookup=True)
+    """A table under its declared schema. Its files may lie in subfolders, such as one per day or batch.
+
+    Of a stream's output, only the rows in force are read, and compacted files in place of those that they replace.
+    """
+    folder = Location(spark, table_path(data_dir, table))
+    reader = spark.read.schema(TABLES[table]).option("recursiveFileLookup", True)
+    if not (table in LAYOUTS and (parts := _streamed_parts(folder))):
+        return reader.parquet(folder.path)
+    others = [entry for entry in folder.matching("[!_.]*") if entry not in parts and not _BATCH.fullmatch(entry.name)]
+    rows = reduce(DataFrame.union, (ChangeTable(part, LAYOUTS[table]).read() for part in parts))
+    return rows.union(reader.parquet(*(entry.path for entry in others))) if others else rows
+
+
+def compact_table(spark: SparkSession, data_dir: Data, table: str, file_bytes: int) -> None:
+    """Compact what streams have written to one of the `LAYOUTS`, with any further columns that they have added."""
+    for part in _streamed_parts(Location(spark, table_path(data_dir, table))):
+        ChangeTable(part, LAYOUTS[table]).compact(file_bytes)
 
 
 def read_labeled_flows(spark: SparkSession, data_dir: Data) -> DataFrame:
@@ -54,16 +85,10 @@ def read_samples(spark: SparkSession, data_dir: Data) -> DataFrame:
     return labeled_samples(read_labeled_flows(spark, data_dir))
 
 
-def file_stream_options(files_per_batch: int) -> dict[str, str]:
-    """Options of a file stream with a bounded intake that skips no file."""
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": _ANY_FILE_AGE}
-
+def stream_table(spark: SparkSession, data_dir: Data, table: str, admission: Mapping[str, int]) -> DataFrame:
+    """A table as a stream of its files, under its declared schema. `admission` holds the option that bounds a batch.
 
-def stream_table(spark: SparkSession, data_dir: Data, table: str, files_per_batch: int) -> DataFrame:
-    """A table as a stream of its files, under its declared schema."""
-    path = table_path(data_dir, table)
-    if Location(spark, path).is_file():
-        # A file stream wants a folder or a pattern; this pattern matches just the one file.
-        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    reader = spark.readStream.schema(TABLES[table]).options(**file_stream_options(files_per_batch))
-    return reader.parquet(path, recursiveFileLookup=True)
+    A table that another job may revise comes with its retractions, and `is_retraction` tells them from its inserts.
+    """
+    folder = Location(spark, table_path(data_dir, table))
+    return (stream_changes if table in LAYOUTS else stream_files)(folder, TABLES[table], admission)

@@ -25,8 +25,7 @@ def _file_columns() -> list[Column]:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str, pattern: str = "*.csv") -> DataFrame:
-    """The lines of the files at `paths`: `file_id`, `line_no` from 1, `line`, whether it `is_ended` by a line feed,
-    and the columns of `list_files`.
+    """The lines of the files at `paths`: `file_id`, `line_no` from 1, `line`, and the columns of `list_files`.
 
     A large file is read in splits. Each split numbers its own lines, and is then shifted by the lines of
     the splits before it. `file_id` is a hash of the path.
@@ -38,22 +37,15 @@ def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str, pattern
             F.xxhash64("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            (F.octet_length("value") + 1).alias("bytes"),
             F.rtrim(_decoded(encoding), F.lit("\r")).alias("line"),
             *_file_columns(),
         )
     )
-    splits = lines.groupBy("file_id", "split", "length")
-    splits = splits.agg(F.max("serial").alias("last"), F.count("*").alias("lines"), F.sum("bytes").alias("bytes"))
-    whole_file = Window.partitionBy("file_id")
-    is_cut_short = F.sum("bytes").over(whole_file) > F.col("length")
-    shifts = splits.select(
-        *("file_id", "split"),
-        (F.sum("lines").over(whole_file.orderBy("split")) - F.col("last")).alias("shift"),
-        (F.sum("lines").over(whole_file) - is_cut_short.cast("int")).alias("ended"),
-    )
-    return lines.join(broadcast_if_small(shifts), ["file_id", "split"]).selectExpr(
-        "file_id", "serial + shift AS line_no", "line", "line_no <= ended AS is_ended", "path", "length", "modified_at"
+    splits = lines.groupBy("file_id", "split").agg(F.max("serial").alias("last"), F.count("*").alias("lines"))
+    shift = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split")) - F.col("last")
+    shifts = broadcast_if_small(splits.select("file_id", "split", shift.alias("shift")))
+    return lines.join(shifts, ["file_id", "split"]).selectExpr(
+        "file_id", "serial + shift AS line_no", "line", "path", "length", "modified_at"
     )
 
 

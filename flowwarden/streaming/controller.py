@@ -6,25 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators import gateways
-from flowwarden.operators.blocklist import ADDRESS_STATE_SCHEMA, NO_MARK, address_states, greatest_id, merge_states
-from flowwarden.operators.gateways import COMMAND_SCHEMA, LISTING, RULE_STATE_SCHEMA, RuleShape
+from flowwarden.operators.blocklist import NO_MARK, address_states, greatest_id, merge_states
+from flowwarden.operators.gateways import COMMAND_SCHEMA, RULE_STATE_SCHEMA, RuleShape
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.session import materialize, materialize_with
+from flowwarden.session import materialize_with
 from flowwarden.sources.folders import Location, output_folder
-from flowwarden.sources.sinks import BatchTable, RevisableTable, UpsertTable, without_stored
-from flowwarden.sources.tables import Data, read_table, stream_table
+from flowwarden.sources.sinks import BatchTable, UpsertTable, without_stored
+from flowwarden.sources.tables import Data, read_table
+from flowwarden.streaming.action_log import Progress, StoredBlocklist, stream_actions
 from flowwarden.streaming.runner import Intake, run_stream
 
 _MARK_SCHEMA = "gateway string, listed_at timestamp, start_id bigint, mark bigint"
-_RESTORE_SCHEMA = "gateway string, listed_at timestamp, src_ip string, action_id bigint"
-_REPAIR_SCHEMA = """
-    gateway string, listed_at timestamp, action_id bigint, src_ip string, command string, copies bigint,
-    arguments array<string>, dry_run boolean"""
-_FIREWALL_TABLES = ("firewall_rules", "firewall_actions")
-
-
-def _note_last_id(last_ids: BatchTable, seen: DataFrame, batch: int) -> None:
-    last_ids.append(seen.select("id").union(last_ids.read_batch(batch - 1)).agg(F.max("id").alias("id")), batch)
 
 
 def _revised(states: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -33,22 +25,6 @@ def _revised(states: DataFrame, corrections: DataFrame) -> DataFrame:
     return merge_states(both).join(both.groupBy("src_ip").agg(F.max("is_revised").alias("is_revised")), "src_ip")
 
 
-class StoredBlocklist:
-    """The table `blocklist` of an output folder: the state of every address, upserted batch by batch."""
-
-    def __init__(self, folder: Location) -> None:
-        self.table = UpsertTable(folder / "blocklist", ADDRESS_STATE_SCHEMA, ["src_ip"])
-
-    def apply(self, actions: DataFrame, batch: int) -> DataFrame:
-        """Merge a batch of actions, and return the new state of the addresses that it touches."""
-        if not self.table.changes.has_batch(batch):
-            states = address_states(actions)
-            if self.table.changes.next_batch():
-                states = merge_states(states.unionByName(self.table.look_up(states)))
-            self.table.upsert(states, batch)
-        return self.table.changes.read_batch(batch)
-
-
 class _Controller:
     """The tables of a controller's output folder. Batch 0 of each is the start, and micro-batch N is batch N + 1."""
 
@@ -59,7 +35,7 @@ class _Controller:
         self._marks = UpsertTable(folder / "marks", _MARK_SCHEMA, ["gateway"])
         self._rules = UpsertTable(folder / "rules", RULE_STATE_SCHEMA, ["gateway", "src_ip"])
         self._commands = BatchTable(folder / "commands", COMMAND_SCHEMA)
-        self._last_ids = BatchTable(folder / "last_id", "id bigint")
+        self._progress = Progress(folder)
         self._known_ids = BatchTable(folder / "ids_at_start", "id bigint")
         self._start_id = self._shared_mark = NO_MARK
 
@@ -77,7 +53,7 @@ class _Controller:
         marks = self._marks.changes.read_batch(0)
         reached = (f"nvl(min({position}), {NO_MARK})" for position in ("start_id", "least(mark, start_id)"))
         self._start_id, self._shared_mark = marks.selectExpr(*reached).first()
-        if not self._last_ids.has_batch(0):
+        if not self._progress.table.has_batch(0):
             old = actions.where(F.col("id") <= self._shared_mark)
             self._blocklist.apply(old, 0)
             self._record(old, gateways.starting_rules(listed, actions, marks, self._shape), 0)
@@ -113,7 +89,7 @@ class _Controller:
         self._rules.upsert(changes, batch)
         commands = gateways.gateway_commands(self._rules.changes.read_batch(batch), self._shape, self._dry_run)
         self._commands.append(commands, batch)
-        _note_last_id(self._last_ids, seen, batch)
+        self._progress.note(seen, batch)
 
     def rules(self) -> DataFrame:
         """Each rule's copies in the listing and now, and whether its address is blocked."""
@@ -143,8 +119,7 @@ def firewall_controller_run(
     folder = output_folder(spark, output, "firewall_controller_run")
     controller = _Controller(folder, data_dir, shape, dry_run)
     controller.start()
-    actions = stream_table(spark, data_dir, "firewall_actions", intake.files_per_batch)
-    run_stream(actions, folder, intake, controller.follow)
+    run_stream(stream_actions(spark, data_dir, intake), folder, intake, controller.follow)
     return controller.rules()
 
 
@@ -154,75 +129,6 @@ def stream_blocklist(
     """Keep the state of every address current while actions stream in, in whatever order."""
     folder = output_folder(spark, output, "stream_blocklist")
     table = StoredBlocklist(folder).table
-    states = address_states(stream_table(spark, data_dir, "firewall_actions", intake.files_per_batch))
+    states = address_states(stream_actions(spark, data_dir, intake))
     run_stream(states, folder, intake, table.upsert, mode="update")
     return table.read().drop("last_unblock_id")
-
-
-def stream_rule_checks(
-    spark: SparkSession,
-    data_dir: Data,
-    *,
-    output: str | None = None,
-    shape: RuleShape = RuleShape(),
-    intake: Intake = Intake(),
-) -> DataFrame:
-    """Check each listing for tampering as soon as it arrives, and write the blocks whose rule must be restored.
-
-    A listing is checked with all its rows that the table holds by then. If more of them follow, it is revised.
-    """
-    folder = output_folder(spark, output, "stream_rule_checks")
-    restores = RevisableTable(folder / "restores", _RESTORE_SCHEMA, [*LISTING, "src_ip"])
-
-    def check(arrived: DataFrame, batch: int) -> None:
-        listings, oldest = materialize_with(arrived.select(LISTING).distinct(), F.min(F.unix_micros("listed_at")))
-        if oldest is not None:
-            listings = broadcast_if_small(listings)
-            rules = read_table(spark, data_dir, "firewall_rules").where(f"listed_at >= timestamp_micros({oldest})")
-            actions = read_table(spark, data_dir, "firewall_actions")
-            earlier = restores.read_since("listed_at", oldest, batch).join(listings, LISTING) if batch else None
-            restores.revise(gateways.rules_to_restore(rules.join(listings, LISTING), actions, shape), batch, earlier)
-
-    run_stream(stream_table(spark, data_dir, "firewall_rules", intake.files_per_batch), folder, intake, check)
-    return restores.read()
-
-
-def firewall_enforce_and_repair(
-    spark: SparkSession,
-    data_dir: Data,
-    *,
-    output: str | None = None,
-    shape: RuleShape = RuleShape(),
-    dry_run: bool = False,
-    intake: Intake = Intake(),
-) -> DataFrame:
-    """Follow actions and rule listings together, and issue each gateway's commands to restore, add and remove rules.
-
-    A listing replaces what is known of its gateway: blocks that it lacks are restored, and later actions apply from
-    there. A gateway carries out its `commands` by batch, listed_at and action_id; those that a late listing or
-    action makes obsolete are withdrawn. The `blocklist` and the `last_id` seen are stored too.
-    """
-    folder = output_folder(spark, output, "firewall_enforce_and_repair")
-    commands = RevisableTable(folder / "commands", _REPAIR_SCHEMA, [*LISTING, "action_id"])
-    blocklist, last_ids = StoredBlocklist(folder), BatchTable(folder / "last_id", "id bigint")
-
-    def enforce(arrived: DataFrame, batch: int) -> None:
-        rules, actions = (read_table(spark, data_dir, table) for table in _FIREWALL_TABLES)
-        least_id, oldest_us = arrived.selectExpr("min(id)", "unix_micros(min(listed_at))").first()
-        is_affected = (F.col("next_mark") >= F.lit(least_id) - 1) | (F.col("next_us") >= oldest_us)
-        listings = materialize(gateways.listing_terms(rules, actions).where(is_affected))
-        since = listings.selectExpr("nvl(unix_micros(min(listed_at)), 0)").first()[0]
-        issued = commands.read_since("listed_at", since, batch).join(listings, LISTING, "left_semi")
-        if oldest_us is None and (least_id is None or least_id > last_ids.greatest("id", batch, NO_MARK)):
-            # Actions that merely continue the log concern only their own addresses.
-            touched = broadcast_if_small(arrived.select("src_ip").distinct())
-            rules, actions, issued = (rows.join(touched, "src_ip", "left_semi") for rows in (rules, actions, issued))
-        due = gateways.with_arguments(gateways.repair_commands(rules, actions, listings, shape), shape, dry_run)
-        commands.revise(due, batch, issued if batch else None)
-        new_actions = arrived.where("id IS NOT NULL")
-        blocklist.apply(new_actions, batch)
-        _note_last_id(last_ids, new_actions, batch)
-
-    listed, logged = (stream_table(spark, data_dir, table, intake.files_per_batch) for table in _FIREWALL_TABLES)
-    run_stream(listed.unionByName(logged, allowMissingColumns=True), folder, intake, enforce)
-    return commands.read().drop("arguments", "dry_run")

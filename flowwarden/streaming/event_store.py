@@ -1,127 +1,89 @@
 """The event store: requests are validated and authenticated, and become events and block actions."""
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.signing import require_secret
-from flowwarden.functions.times import micros
-from flowwarden.functions.vectors import spread_features, with_stored_features
-from flowwarden.operators import nonces
-from flowwarden.operators.blocklist import AUTO_ACTION_SCHEMA, BLOCK, UNBLOCK, automatic_actions, greatest_id
-from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.operators.nonces import NONCE_LIFETIME_S, NONCE_SCHEMA, Authentication
+from flowwarden.operators import blocklist, nonces
+from flowwarden.operators.blocklist import AUTO_ACTION_SCHEMA, BLOCK, UNBLOCK
+from flowwarden.operators.nonces import NONCE_LIFETIME_S, Authentication
 from flowwarden.operators.requests import MAX_AGE_S, as_stored_events, check_freshness, validate_bodies
-from flowwarden.session import local_table, materialize, on_all_cores, side_by_side
+from flowwarden.session import materialize, materialize_with, on_all_cores, side_by_side
+from flowwarden.sources.change_tables import ChangeTable
+from flowwarden.sources.file_streams import Changes, net_changes, stream_changes
 from flowwarden.sources.folders import Location, output_folder
-from flowwarden.sources.schemas import TABLES
-from flowwarden.sources.sinks import BatchTable, RevisableTable
-from flowwarden.sources.tables import Data, read_table, stream_table
-from flowwarden.streaming.ordered import Feed, OrderedStream, Step
-from flowwarden.streaming.runner import Intake, run_stream
+from flowwarden.sources.schemas import EVENT_FIELDS, TABLES, ddl
+from flowwarden.sources.sinks import having_any, id_base
+from flowwarden.sources.tables import LAYOUTS, Data, read_table, stream_table
+from flowwarden.streaming.replay_guard import ReplayGuard
+from flowwarden.streaming.runner import Intake, run_chain, run_stream
 
-_NONCES = "nonces"
-_HEADERS = ("request_id", "received_at", "x_timestamp", "x_nonce", "x_signature")
-_DECISION_SCHEMA = """
-    request_id bigint, received_at timestamp, nonce_key string, is_replay boolean, claim_id bigint,
-    held_until timestamp"""
+_QUARANTINE = replace(LAYOUTS["event_requests"], schema=f"{TABLES['event_requests']}, outcome string")
+_PARSED_FIELDS = ddl({name: kind for name, kind in EVENT_FIELDS.items() if name != "features_json"})
+_CHECKED_SCHEMA = f"{_QUARANTINE.schema}, nonce_key string, {_PARSED_FIELDS}, features array<double>"
 
 
-@dataclass(frozen=True)
 class EventStore:
     """The tables of an output folder, which other jobs can take as their data folder.
 
-    With an `action_type`, every stored anomaly causes an action of that type.
+    With an `action_type`, every stored anomaly causes an action of that type, which is retracted with its event.
+    Unless the store `keeps_batches` for streams that follow it, it removes its small files once they are compacted.
     """
 
-    folder: Location
-    action_type: str | None = None
+    def __init__(self, folder: Location, action_type: str | None = None, keeps_batches: bool = True) -> None:
+        self._spark, self._action_type = folder.spark, action_type
+        actions = replace(LAYOUTS["firewall_actions"], schema=AUTO_ACTION_SCHEMA)
+        self.events = ChangeTable(folder / "flow_events.parquet", LAYOUTS["flow_events"], keeps_batches)
+        self.actions = ChangeTable(folder / "firewall_actions.parquet", actions, keeps_batches)
+        self.quarantine = ChangeTable(folder / "quarantine", _QUARANTINE, keeps_batches)
 
-    @property
-    def events(self) -> BatchTable:
-        return BatchTable(self.folder / "flow_events.parquet", TABLES["flow_events"], by_event_date=True)
+    def file_requests(self, judged: DataFrame, batch: int, withdrawn: DataFrame | None = None) -> None:
+        """Store the requests whose `outcome` is `accepted` as events, and quarantine the others.
+
+        Whatever earlier batches have made of the `withdrawn` requests is retracted.
+        """
+        is_accepted = F.col("outcome") == "accepted"
 
-    @property
-    def actions(self) -> BatchTable:
-        return BatchTable(self.folder / "firewall_actions.parquet", AUTO_ACTION_SCHEMA)
+        def store() -> None:
+            events = None if withdrawn is None else withdrawn.selectExpr("request_id AS id", "event_time")
+            self.append(as_stored_events(judged.where(is_accepted)), batch, events)
 
-    @property
-    def quarantine(self) -> RevisableTable:
-        return RevisableTable(self.folder / "quarantine", f"{TABLES['event_requests']}, outcome string", ["request_id"])
+        def quarantine() -> None:
+            is_revised = withdrawn is not None and not self.quarantine.has_batch(batch)
+            released = self.quarantine.matching(withdrawn, batch) if is_revised else None
+            self.quarantine.append(judged.where(~is_accepted), batch, released)
 
-    def file_requests(self, judged: DataFrame, batch: int, some_again: bool = False) -> None:
-        """Store the requests whose `outcome` is `accepted` as events, and quarantine the others.
+        side_by_side(self._spark, store, quarantine)
+
+    def append(self, events: DataFrame, batch: int, withdrawn: DataFrame | None = None) -> None:
+        """Store a batch of events, and retract those with the `id` and `event_time` of a `withdrawn` row.
 
-        If some are judged again, their quarantine entries are revised. An event, once stored, stays.
+        Actions are derived from the stored rows, so none exists without its event.
         """
-        is_accepted = F.col("outcome") == "accepted"
-        events, replaced = as_stored_events(judged.where(is_accepted)), None
-        if some_again:
-            least = judged.selectExpr("nvl(min(request_id), 0)").first()[0]
-            events = events.join(self.events.read_since("id", least, batch), "id", "left_anti")
-            replaced = self.quarantine.read_since("request_id", least, batch).join(judged, "request_id", "left_semi")
-        side_by_side(
-            self.folder.spark,
-            lambda: self.append(events, batch),
-            lambda: self.quarantine.revise(judged.where(~is_accepted), batch, replaced, ["request_id", "outcome"]),
-        )
-
-    def append(self, events: DataFrame, batch: int) -> None:
-        """Store a batch of events. Actions are derived from the stored rows, so none exists without its event."""
-        self.events.append(events, batch)
-        self.act_on(batch)
-
-    def act_on(self, batch: int, pardoned: DataFrame | None = None) -> None:
-        """Store the actions that a stored batch of events causes, and unblock the sources of `pardoned` events."""
-        if self.action_type and not self.actions.has_batch(batch):
-            last_id = self.actions.greatest("id", batch)
-            actions = automatic_actions(self.events.read_batch(batch), last_id, self.action_type)
-            if pardoned is not None:
-                actions = actions.union(automatic_actions(pardoned, greatest_id(actions, last_id), UNBLOCK))
-            self.actions.append(actions, batch)
-
-
-class _Case(NamedTuple):
-    """The `requests` to judge, the `claims` that held before them, and the earlier decisions that are `reopened`."""
-
-    requests: DataFrame
-    claims: DataFrame
-    reopened: DataFrame | None
-
-
-class _ReplayGuard:
-    """Stores one decision per request that lays claim to a nonce, and carries the live claims from step to step."""
-
-    def __init__(self, folder: Location, first_claims: DataFrame, lifetime_s: float) -> None:
-        self._first_claims, self._lifetime_s = first_claims, lifetime_s
-        self.decisions = RevisableTable(folder / "decisions", _DECISION_SCHEMA, ["request_id"])
-
-    def open_case(self, step: Step) -> _Case:
-        """A late request takes its nonce back to that time: purged claims return, and later uses are judged anew."""
-        claims = step.restore(_NONCES, self._first_claims)
-        if not step.late:
-            return _Case(step.rows, claims, None)
-        touched = step.late.rows.groupBy(nonces.nonce_key("x_nonce")).agg(F.min("received_at").alias("late_at"))
-        touched = broadcast_if_small(touched)
-        decided = self.decisions.read_since("received_at", step.late.since - micros(self._lifetime_s), step.number)
-        decided = materialize(decided.join(touched, "nonce_key"))
-        reopened = decided.where("received_at >= late_at")
-        again = step.late.history(step.late.since).join(broadcast_if_small(reopened.select("request_id")), "request_id")
-        claims = claims.join(touched, "nonce_key", "left_anti")
-        claims = claims.unionByName(self._first_claims.join(touched, "nonce_key", "left_semi"))
-        claims = nonces.merge_claims(claims, decided.where("received_at < late_at"))
-        return _Case(step.rows.unionByName(again), claims, reopened)
-
-    def decide(self, step: Step, case: _Case, contenders: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-        """The decisions, and the claims to carry on: those that a request still to come can collide with."""
-        decisions = nonces.decide_replays(contenders, case.claims, self._lifetime_s)
-        decisions = materialize(decisions) if step.late else decisions
-        self.decisions.revise(decisions, step.number, case.reopened)
-        decisions = decisions if step.late else self.decisions.added.read_batch(step.number)
-        claims = nonces.merge_claims(case.claims, decisions)
-        return decisions, {_NONCES: claims.where(F.unix_micros("expires_at") >= min(step.watermark, step.newest))}
+        if not self.events.has_batch(batch):
+            self.events.append(events, batch, None if withdrawn is None else self.events.matching(withdrawn, batch))
+        if self._action_type and not self.actions.has_batch(batch):
+            self._act_on(batch)
+
+    def _act_on(self, batch: int) -> None:
+        actions = blocklist.automatic_actions(self.events.inserted_in(batch), id_base(batch), self._action_type)
+        revoked = self.events.retracted_in(batch)
+        if revoked is not None:
+            causes = revoked.where("is_anomaly").selectExpr("id AS event_id", "created_at")
+            revoked, count = materialize_with(self.actions.matching(causes, batch, on=["event_id"]), F.count("*"))
+            if count:
+                actions = actions.unionByName(self._unblocks(revoked, actions, batch))
+        self.actions.append(actions, batch, revoked)
+
+    def _unblocks(self, revoked: DataFrame, added: DataFrame, batch: int) -> DataFrame:
+        """An unblock for each source that loses its last block, which gateways have already carried out."""
+        earlier = having_any(self.actions.read(batch), revoked, "src_ip").join(revoked, "id", "left_anti")
+        standing = blocklist.block_actions(earlier.unionByName(added)).select("src_ip").distinct()
+        sources = blocklist.block_actions(revoked).groupBy("src_ip").agg(F.min("created_at").alias("created_at"))
+        pardoned = sources.join(standing, "src_ip", "left_anti").withColumn("action_type", F.lit(UNBLOCK))
+        return blocklist.corrections(pardoned, blocklist.greatest_id(added, id_base(batch)))
 
 
 def ingest_unsigned_events(
@@ -131,21 +93,26 @@ def ingest_unsigned_events(
     output: str | None = None,
     auto_block: bool = False,
     action_type: str = BLOCK,
+    keep_batches: bool = True,
     intake: Intake = Intake(),
 ) -> DataFrame:
     """Validate request bodies without looking at their headers, and append the valid ones to the event table.
 
-    The others are quarantined with their reason. Returns the stored events with one column per feature.
+    The others are quarantined with their reason. Returns the stored events with one column per feature. If no stream
+    follows the output, turn `keep_batches` off, and the job removes its small files once it has compacted them.
     """
     folder = output_folder(spark, output, "ingest_unsigned_events")
-    store = EventStore(folder, action_type if auto_block else None)
+    store = EventStore(folder, action_type if auto_block else None, keep_batches)
 
-    def ingest(requests: DataFrame, batch: int) -> None:
-        checked = materialize(validate_bodies(on_all_cores(requests, "request_id")))
+    def checked(requests: DataFrame) -> DataFrame:
         outcome = F.expr("if(body_status = 'ok', 'accepted', body_status)")
-        store.file_requests(checked.withColumn("outcome", outcome), batch)
+        return materialize(validate_bodies(on_all_cores(requests, "request_id"))).withColumn("outcome", outcome)
+
+    def ingest(arrived: DataFrame, batch: int) -> None:
+        inserted, retracted = net_changes(arrived, ["request_id"])
+        store.file_requests(checked(inserted), batch, None if retracted is None else checked(retracted))
 
-    run_stream(stream_table(spark, data_dir, "event_requests", intake.files_per_batch), folder, intake, ingest)
+    run_stream(stream_table(spark, data_dir, "event_requests", intake.admission), folder, intake, ingest)
     events = with_stored_features(store.events.read()).drop("features_json")
     return spread_features(events.withColumnRenamed("id", "request_id"))
 
@@ -158,34 +125,51 @@ def ingest_signed_events(
     authentication: Authentication = Authentication(),
     auto_block: bool = True,
     action_type: str = BLOCK,
+    keep_batches: bool = True,
     intake: Intake = Intake(),
 ) -> DataFrame:
     """Check body, freshness, nonce and signature of each request in order of arrival, and store what passes.
 
-    Anomalies cause block actions, rejected requests are quarantined, and the nonce table is carried on from
-    `request_nonces`. Returns every request's outcome, read back from these tables. If a late request shows that
-    an accepted one was its replay, that one is quarantined after the fact.
+    A first stream makes the checks that need no other request, against the claims in `request_nonces` too, and files
+    the requests in `checked`. A second one guards against replays, stores events with their block actions, and
+    quarantines the rest. If a late request shows that an accepted one was its replay, that one is quarantined, and
+    its event and block are retracted. Returns every request's outcome, read back from these tables.
     """
     require_secret(authentication.secret)
     folder = output_folder(spark, output, "ingest_signed_events")
-    store = EventStore(folder, action_type if auto_block else None)
-    first_claims = nonces.imported_nonces(read_table(spark, data_dir, "request_nonces"))
-    guard = _ReplayGuard(folder, first_claims, authentication.nonce_lifetime_s)
-
-    def ingest(step: Step) -> dict[str, DataFrame]:
-        case = guard.open_case(step)
-        checked = materialize(nonces.check_requests(on_all_cores(case.requests, "request_id"), authentication))
-        decisions, carried = guard.decide(step, case, nonces.nonce_contenders(checked))
-        store.file_requests(nonces.with_outcome(checked, decisions), step.number, some_again=bool(step.late))
-        return carried
-
-    OrderedStream(folder, data_dir, [Feed("event_requests", "received_at")], ingest).run(intake)
-    rejected = store.quarantine.read().select("request_id", "outcome")
+    store = EventStore(folder, action_type if auto_block else None, keep_batches)
+    guard = ReplayGuard(folder, authentication.nonce_lifetime_s, authentication.nonce_collation)
+    checked = ChangeTable(folder / "checked", replace(_QUARANTINE, schema=_CHECKED_SCHEMA))
+
+    def check(arrived: DataFrame, batch: int) -> None:
+        if not checked.has_batch(batch):
+            inserted, retracted = net_changes(arrived, ["request_id"])
+            stored = nonces.imported_nonces(read_table(spark, data_dir, "request_nonces"))
+            judged = nonces.judge_alone(on_all_cores(inserted, "request_id"), stored, authentication)
+            checked.append(judged, batch, None if retracted is None else checked.matching(retracted, batch))
+
+    def file(changes: Changes, batch: int) -> None:
+        (requests, withdrawn), decisions = changes, guard.decisions.inserted_in(batch)
+        if (overturned := guard.decisions.retracted_in(batch)) is not None:
+            opposite = overturned.withColumn("is_replay", ~F.col("is_replay"))
+            again = materialize(checked.matching(opposite.join(decisions, ["request_id", "is_replay"], "left_semi")))
+            requests = requests.unionByName(again)
+            withdrawn = again if withdrawn is None else again.unionByName(withdrawn)
+        store.file_requests(nonces.with_replays(requests, decisions), batch, withdrawn)
+
+    def check_all(pace: Intake) -> None:
+        run_stream(stream_table(spark, data_dir, "event_requests", pace.admission), folder / "checker", pace, check)
+
+    def file_all(pace: Intake) -> None:
+        checked.folder.make_folder()
+        guard.follow(stream_changes(checked.folder, _CHECKED_SCHEMA, pace.admission), pace, file)
+
+    run_chain(folder, intake, check_all, file_all)
     blocks = store.actions.read().selectExpr("event_id AS id", "true AS block_written")
-    stored = store.events.read().join(blocks, "id", "left").selectExpr(
+    accepted = store.events.read().join(blocks, "id", "left").selectExpr(
         "id AS request_id", "'accepted' AS outcome", "event_time", "src_ip", "is_anomaly", "verdict", "block_written"
     )
-    accepted = stored.join(rejected, "request_id", "left_anti")
+    rejected = store.quarantine.read().select("request_id", "outcome")
     return accepted.unionByName(rejected, allowMissingColumns=True).fillna(False, "block_written")
 
 
@@ -196,15 +180,12 @@ def stream_replay_guard(
     output: str | None = None,
     max_age_s: int = MAX_AGE_S,
     nonce_lifetime_s: float = NONCE_LIFETIME_S,
+    nonce_collation: str | None = None,
     intake: Intake = Intake(),
 ) -> DataFrame:
     """Decide for each fresh request of a stream whether it is a replay, remembering live claims across restarts."""
-    folder = output_folder(spark, output, "stream_replay_guard")
-    guard = _ReplayGuard(folder, local_table(spark, [], NONCE_SCHEMA), nonce_lifetime_s)
-
-    def decide(step: Step) -> dict[str, DataFrame]:
-        case = guard.open_case(step)
-        return guard.decide(step, case, check_freshness(case.requests, max_age_s).where("header_status = 'fresh'"))[1]
-
-    OrderedStream(folder, data_dir, [Feed("event_requests", "received_at", _HEADERS)], decide).run(intake)
+    guard = ReplayGuard(output_folder(spark, output, "stream_replay_guard"), nonce_lifetime_s, nonce_collation)
+    requests = check_freshness(stream_table(spark, data_dir, "event_requests", intake.admission), max_age_s)
+    nonce_key = F.when(F.col("header_status") == "fresh", nonces.nonce_key("x_nonce")).alias("nonce_key")
+    guard.follow(requests.select("request_id", "received_at", nonce_key, "is_retraction"), intake)
     return guard.decisions.read().select("request_id", "nonce_key", "is_replay", "claim_id")

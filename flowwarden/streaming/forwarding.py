@@ -1,16 +1,17 @@
 """The signed path from the scoring service to the event store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowwarden.functions.signing import require_secret
 from flowwarden.models.bundle import ModelChoice
 from flowwarden.operators.nonces import Authentication
 from flowwarden.operators.requests import sign_events
 from flowwarden.operators.verdicts import Thresholds
+from flowwarden.sources.change_tables import ChangeTable
+from flowwarden.sources.file_streams import net_changes
 from flowwarden.sources.folders import output_folder
-from flowwarden.sources.schemas import TABLES
-from flowwarden.sources.sinks import BatchTable
-from flowwarden.sources.tables import Data, stream_table
+from flowwarden.sources.tables import LAYOUTS, Data, stream_table
 from flowwarden.streaming.event_store import ingest_signed_events
 from flowwarden.streaming.runner import Intake, run_in_turns, run_stream
 from flowwarden.streaming.scoring import score_flows
@@ -30,21 +31,26 @@ def forward_scored_events(
     """Score posted flows, forward each new event as a signed request, and authenticate and store it.
 
     Three streams feed each other through tables: the `scorer` folder gets the events and their `event_requests`,
-    and the event store, in `store`, reads these as it would anyone's. Returns each request with its outcome.
+    and the event store, in `store`, reads these as it would anyone's. A retracted post is retracted all the way.
+    Returns each request with its outcome.
     """
     secret = require_secret(authentication.secret)
     folder = output_folder(spark, output, "forward_scored_events")
     scorer, store = folder / "scorer", folder / "store"
-    requests = BatchTable(scorer / "event_requests.parquet", TABLES["event_requests"])
+    requests = ChangeTable(scorer / "event_requests.parquet", LAYOUTS["event_requests"])
 
-    def sign(events: DataFrame, batch: int) -> None:
-        requests.append(sign_events(events, secret), batch)
+    def signed(events: DataFrame) -> DataFrame:
+        return sign_events(events, secret).withColumn("remote_addr", F.lit(None).cast("string"))
+
+    def sign(arrived: DataFrame, batch: int) -> None:
+        inserted, retracted = net_changes(arrived, ["id"])
+        requests.append(signed(inserted), batch, None if retracted is None else signed(retracted))
 
     def catch_up(once: Intake) -> DataFrame:
         events = score_flows(spark, data_dir, output=scorer.path, model=model, thresholds=thresholds, intake=once)
         for table in ("flow_events", "event_requests", "request_nonces"):
             (scorer / f"{table}.parquet").make_folder()
-        run_stream(stream_table(spark, scorer.path, "flow_events", once.files_per_batch), scorer / "signer", once, sign)
+        run_stream(stream_table(spark, scorer.path, "flow_events", once.admission), scorer / "signer", once, sign)
         outcomes = ingest_signed_events(
             spark, scorer.path, output=store.path, authentication=authentication, auto_block=auto_block, intake=once
         )

@@ -11,9 +11,8 @@ from flowwarden.operators.flows import FlowTimeouts
 from flowwarden.operators.sensor import records_of_flows
 from flowwarden.operators.verdicts import Thresholds
 from flowwarden.sources.folders import output_folder
-from flowwarden.sources.schemas import EVENT_COLUMNS
 from flowwarden.sources.tables import Data
-from flowwarden.streaming.controller import StoredBlocklist
+from flowwarden.streaming.action_log import StoredBlocklist
 from flowwarden.streaming.event_store import EventStore
 from flowwarden.streaming.runner import Intake
 from flowwarden.streaming.sensor import FlowTracker
@@ -31,25 +30,17 @@ def packets_to_blocklist(
 ) -> DataFrame:
     """Follow the packets, score each expired flow into `flow_events`, and block the source of every anomaly.
 
-    An event takes the `record_id` of its flow. If late packets withdraw the last anomalous flow of a source, it is
-    unblocked. Returns per source the flows, anomalies and block actions in force, and whether it is on the `blocklist`.
+    An event takes the `record_id` of its flow, and is retracted with it if late packets change the flow. A source
+    that so loses its last anomaly is unblocked. Returns per source the flows, anomalies and block actions in force,
+    and whether it is on the `blocklist`.
     """
     bundle = model.load(spark, data_dir)
     folder = output_folder(spark, output, "packets_to_blocklist")
     tracker, store, blocklist = FlowTracker(folder, timeouts), EventStore(folder, BLOCK), StoredBlocklist(folder)
 
-    def events_in_force() -> DataFrame:
-        return store.events.read().join(tracker.flows.withdrawn.read().selectExpr("record_id AS id"), "id", "left_anti")
-
-    def pardoned_in(step: int) -> DataFrame | None:
-        if not tracker.flows.withdrawn.has_batch(step):
-            return None
-        withdrawn = tracker.flows.withdrawn.read_batch(step).selectExpr("record_id AS id")
-        causes = store.events.read().where("is_anomaly").join(withdrawn, "id").dropDuplicates(["src_ip"])
-        return causes.join(events_in_force().where("is_anomaly").select("src_ip").distinct(), "src_ip", "left_anti")
-
-    def emit(flows: DataFrame, step: int) -> None:
-        events = assess_flows(records_of_flows(flows), bundle, thresholds, single_precision=True).withColumns(
+    def emit(batch: int) -> None:
+        records, changed = records_of_flows(tracker.flows.inserted_in(batch)), tracker.flows.retracted_in(batch)
+        events = assess_flows(records, bundle, thresholds, single_precision=True).withColumns(
             {
                 "id": F.col("record_id"),
                 "created_at": F.col("exported_at"),
@@ -57,17 +48,15 @@ def packets_to_blocklist(
                 "features_json": F.to_json(named_features()),
             }
         )
-        store.events.append(events.select(*EVENT_COLUMNS), step)
-        store.act_on(step, pardoned_in(step))
-        blocklist.apply(store.actions.read_batch(step), step)
+        store.append(events, batch, None if changed is None else changed.selectExpr("record_id AS id", "event_time"))
+        blocklist.apply(store.actions.inserted_in(batch), batch)
 
     tracker.follow(data_dir, intake, emit)
-    blocks = store.actions.read().where(F.col("action_type") == BLOCK).selectExpr("event_id AS id", "action_type")
-    sources = events_in_force().join(blocks, "id", "left").groupBy("src_ip").agg(
+    blocks = store.actions.read().groupBy("src_ip").agg(F.count_if(F.col("action_type") == BLOCK).alias("actions"))
+    sources = store.events.read().groupBy("src_ip").agg(
         F.count("*").alias("flows"),
         F.count_if("is_anomaly").alias("anomalies"),
         F.expr("min(if(is_anomaly, event_time, NULL)) AS first_anomaly_at"),
-        F.count("action_type").alias("block_actions"),
     )
-    listed = sources.join(blocklist.table.read(), "src_ip", "left")
-    return listed.selectExpr(*sources.columns, "blocked IS TRUE AS blocked")
+    listed = sources.join(blocks, "src_ip", "left").join(blocklist.table.read(), "src_ip", "left")
+    return listed.selectExpr(*sources.columns, "nvl(actions, 0) AS block_actions", "blocked IS TRUE AS blocked")

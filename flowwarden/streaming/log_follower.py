@@ -1,97 +1,154 @@
 """Following CSV logs that grow, are rotated and are truncated, even under a reused file name.
 
-A name says nothing about what a file holds, so a log is known by its content: the number of lines delivered so far
-and a checksum of them. A changed file that begins with exactly those lines continues that log, under whatever name.
-Any other is a new log with a header of its own. Files whose length and time have not changed are not opened.
+Each log has a position: the byte offset reached, with checksums of its first bytes and of those before that offset.
+A changed file that shows the same bytes in both places continues that log, under whatever name, and is read from the
+offset on. Any other is a new log with a header of its own. Files whose length and time have not changed are not
+opened, so a poll reads about what was added.
 """
 
-from urllib.parse import unquote
+import math
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwarden.operators.csv_files import data_lines, file_headers
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.operators.ordering import number_rows, running, top_per_group
-from flowwarden.session import materialize
+from flowwarden.operators.ordering import number_rows, top_per_group
+from flowwarden.session import materialize, materialize_with, side_by_side
 from flowwarden.sources.folders import Location, output_folder
+from flowwarden.sources.log_files import heads, lines_between, map_files, tail
 from flowwarden.sources.schemas import TABLES
-from flowwarden.sources.sinks import BatchTable
+from flowwarden.sources.sinks import BatchTable, id_base
 from flowwarden.sources.tables import Data, DataFolder
-from flowwarden.sources.text_files import list_files, read_lines
+from flowwarden.sources.text_files import list_files
 from flowwarden.streaming.runner import Intake, run_in_turns
 
 LOG_FILES = "*.csv{,.[0-9],.[0-9][0-9]}"
 
-_POSITIONS_NOTE = "_positions.json"
+# What a file has gained is read in chunks of this size, which are dealt over the tasks.
+CHUNK_BYTES = 4 << 20
+_CHUNKS_PER_TASK = 32
+
+_POSITIONS = "_positions/logs"
 _FILE = ["path", "length", "modified_at"]
+_FOLDER = "regexp_replace(path, '[^/]*$', '') AS folder"
 _POSITION_SCHEMA = """
-    path string, length bigint, modified_at timestamp, file_id bigint, lines_before bigint, lines bigint,
-    ended_lines bigint, checksum bigint"""
+    path string, length bigint, modified_at timestamp, file_id bigint, is_rotated boolean, lines bigint,
+    reached struct<offset: bigint, head: binary, tail: binary>"""
 
 
 class LogFollower:
-    """Delivers each line of the logs under `log_folder` once, to the table `flow_log_lines` of `folder`."""
+    """Delivers each line of the logs under `log_folder` once, to the table `flow_log_lines` of `folder`.
+
+    A last line without its line end is held back until it ends, or until its file has been rotated and has then stood
+    still for a poll. If the logs are `finished`, as an archive is, such lines are delivered at once.
+    """
 
-    def __init__(self, folder: Location, log_folder: str, sensor_name: str | None, pattern: str = LOG_FILES) -> None:
-        self._spark, self._log_folder, self._pattern, self._sensor_name = folder.spark, log_folder, pattern, sensor_name
+    def __init__(
+        self, folder: Location, log_folder: str, sensor_name: str | None, pattern: str = LOG_FILES, finished: bool = False
+    ) -> None:
+        self._spark, self._log_folder, self._pattern = folder.spark, log_folder, pattern
+        self._sensor_name, self._finished = sensor_name, finished
         self.lines = BatchTable(folder / "flow_log_lines.parquet", f"{TABLES['flow_log_lines']}, path string")
-        self._positions = folder / "positions"
 
     def poll(self, intake: Intake) -> None:
         """Deliver what was added since the last poll, as one batch. A job that keeps polling skips idle ones.
 
-        While more input is expected, a last line without its line end is left to grow.
+        A folder in which a file is rotated or truncated during the poll is left for the next one.
         """
         batch = self.lines.next_batch()
-        known, files = self._positions_after(batch - 1), list_files(self._spark, self._log_folder, self._pattern)
-        files = materialize(files.where("length > 0"))
-        changed = [unquote(path) for (path,) in files.join(known, _FILE, "left_anti").select("path").collect()]
-        moved_on = known.join(files, _FILE, "left_anti")
-        if batch and intake.poll_s is not None and not changed and moved_on.isEmpty():
+        known = (self.lines.folder / f"batch={batch - 1}" / _POSITIONS).read(_POSITION_SCHEMA).selectExpr("*", _FOLDER)
+        files = list_files(self._spark, self._log_folder, self._pattern).where("length > 0")
+        is_done = F.expr("reached.offset <=> length") | ~(F.col("is_rotated") | F.lit(self._finished))
+        settled = known.where(is_done).join(files, _FILE, "left_semi").select(_FILE)
+        changed = map_files(files.join(settled, _FILE, "left_anti"), _read_heads, "heads array<binary>")
+        changed, count = materialize_with(changed.selectExpr("*", _FOLDER), F.count("*"))
+        moved_on = known.join(settled, _FILE, "left_anti")
+        if batch and intake.poll_s is not None and not count and moved_on.isEmpty():
             return
-        lines = read_lines(self._spark, changed, "UTF-8", pattern="*")
-        lines = lines if intake.poll_s is None and intake.lateness_s is None else lines.where("is_ended")
 
-        positions = materialize(_identify(lines, moved_on, self.lines.greatest("file_id", batch)))
-        new = lines.join(broadcast_if_small(positions.selectExpr("path", "file_id AS log_id", "lines_before")), "path")
-        new = new.where("line_no > lines_before").selectExpr(
-            "log_id AS file_id", "line_no", "modified_at AS read_at", "line", "path"
+        logs = self._identify(changed, moved_on, batch)
+        chunks = _read_gains(logs.where("NOT is_torn"))
+        torn = logs.where("is_torn").select("folder").union(chunks.where("is_torn").selectExpr(_FOLDER))
+        logs = logs.join(torn, "folder", "left_anti")
+        kept = known.join(moved_on.join(torn, "folder", "left_anti"), "file_id", "left_anti").drop("folder")
+        gains = chunks.groupBy("file_id").agg(F.sum(F.size("texts")).alias("gained"), F.max("reached").alias("now"))
+        positions = logs.join(gains, "file_id", "left").selectExpr(
+            *_FILE, "file_id", "is_rotated", "lines + nvl(gained, 0) AS lines", "nvl(now, reached) AS reached"
         )
-        # The lines name the positions that go with them, so both take effect in one rename.
-        stored = self._positions / f"poll={max(self._positions.numbers('poll'), default=0) + 1}"
-        positions.unionByName(known.join(files, _FILE, "left_semi")).write.parquet(stored.path)
+        lines = _numbered_lines(chunks, logs).withColumn("sensor_name", F.lit(self._sensor_name).cast("string"))
+        # The positions lie hidden among the lines that they go with, so both take effect in one rename.
         with (self.lines.folder / f"batch={batch}").publishing() as draft:
-            new.withColumn("sensor_name", F.lit(self._sensor_name).cast("string")).write.parquet(draft.path)
-            (draft / _POSITIONS_NOTE).write_json(stored.path.rpartition("/")[2])
+            side_by_side(
+                self._spark,
+                lambda: lines.write.parquet(draft.path, mode="append"),
+                lambda: positions.unionByName(kept).write.parquet((draft / _POSITIONS).path),
+            )
 
-    def _positions_after(self, batch: int) -> DataFrame:
-        name = (self.lines.folder / f"batch={batch}" / _POSITIONS_NOTE).read_json() if batch >= 0 else "poll=0"
-        return (self._positions / name).read(_POSITION_SCHEMA)
+    def _identify(self, changed: DataFrame, known: DataFrame, batch: int) -> DataFrame:
+        """Each changed file with the position of the known log in its folder that it continues, or of a new one.
 
+        If several files begin with the same log, the one that was renamed untouched has it, and else the one in its place.
+        """
+        logs = known.selectExpr("folder", "reached.head", "struct(*) AS log")
+        alike = changed.select(*_FILE, "folder", F.explode("heads").alias("head")).join(logs, ["folder", "head"])
+        checked = materialize(map_files(alike, _read_tail, "tail binary"))
+        matches = checked.where("is_torn OR tail = log.reached.tail").where("length >= log.reached.offset")
+        likeliest = [F.expr("modified_at <> log.modified_at"), F.expr("path <> log.path"), F.desc("log.reached.offset")]
+        for side, other in (("log.file_id", "path"), ("path", "log.file_id")):
+            matches = top_per_group(matches, [side], [*likeliest, other], 1)
+        continued = changed.join(matches.selectExpr("path", "log", "is_torn AS tore_since"), "path", "left")
+        numbered, _ = number_rows(continued, ["modified_at", "path"])
+        return numbered.selectExpr(
+            *(*_FILE, "folder", "heads", "is_torn OR tore_since IS TRUE AS is_torn"),
+            f"nvl(log.file_id, {id_base(batch)} + row_no) AS file_id",
+            "nvl(log.is_rotated OR path <> log.path, path RLIKE '[.][0-9]+$') AS is_rotated",
+            *("nvl(log.lines, 0) AS lines", "log.reached"),
+            f"{self._finished} OR is_rotated AND length <=> log.length AS is_final",
+        )
 
-def _identify(lines: DataFrame, known: DataFrame, last_id: int) -> DataFrame:
-    """The new position of each file: the known log in its folder that it continues, or else a new one.
 
-    If several files begin with the same log, the one that was renamed untouched has it, and else the one in its place.
-    """
-    folder = F.regexp_replace("path", "[^/]*$", "").alias("folder")
-    # A line without its end may still grow, so it is left out of the checksum.
-    hashed = lines.selectExpr(*_FILE, "line_no", "if(is_ended, xxhash64(line_no, line), NULL) AS checksum")
-    files = hashed.groupBy(_FILE).agg(
-        F.count("*").alias("lines"), F.count("checksum").alias("ended_lines"), F.bit_xor("checksum").alias("checksum")
+def _read_heads(file: BinaryIO, listed: dict) -> dict:
+    return {"heads": heads(file, listed["length"])}
+
+
+def _read_tail(file: BinaryIO, pair: dict) -> dict:
+    return {"tail": tail(file, min(pair["log"]["reached"]["offset"], pair["length"]))}
+
+
+def _read_chunk(file: BinaryIO, chunk: dict) -> dict | None:
+    if heads(file, chunk["length"]) != chunk["heads"]:
+        return None
+    texts, offset = lines_between(file, chunk["start"], chunk["stop"], chunk["length"], chunk["is_final"])
+    return {"texts": texts, "reached": (offset, heads(file, offset)[-1], tail(file, offset)) if texts else None}
+
+
+def _read_gains(logs: DataFrame) -> DataFrame:
+    """One row per chunk of what the logs have gained: its `start`, its lines as `texts`, and the position `reached`."""
+    grown = logs.withColumn("offset", F.expr("nvl(reached.offset, 0)")).where("offset < length")
+    chunks = grown.withColumn("start", F.expr(f"explode(sequence(offset, length - 1, {CHUNK_BYTES}))")).selectExpr(
+        "file_id", "path", "length", "heads", "is_final", "start", f"least(start + {CHUNK_BYTES}, length) AS stop"
+    )
+    count, cores = chunks.count(), logs.sparkSession.sparkContext.defaultParallelism
+    dealt = chunks.repartition(max(math.ceil(count / _CHUNKS_PER_TASK), min(count, cores), 1), "file_id", "start")
+    read = "texts array<binary>, reached struct<offset: bigint, head: binary, tail: binary>"
+    return materialize(map_files(dealt, _read_chunk, read))
+
+
+def _numbered_lines(chunks: DataFrame, logs: DataFrame) -> DataFrame:
+    """The lines of the chunks of some logs. Only the chunks' sizes are put in order, and the lines stay where they are."""
+    sizes = chunks.select("file_id", "start", F.size("texts").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("file_id").orderBy("start")) - F.col("size") + F.col("lines")
+    shifts = sizes.join(logs, "file_id").select("file_id", "start", "modified_at", earlier.alias("earlier"))
+    lines = chunks.join(broadcast_if_small(shifts), ["file_id", "start"]).selectExpr("*", "posexplode(texts)")
+    return lines.select(
+        "file_id",
+        F.expr("earlier + pos + 1 AS line_no"),
+        F.col("modified_at").alias("read_at"),
+        F.rtrim(F.make_valid_utf8(F.col("col").cast("string")), F.lit("\r")).alias("line"),
+        "path",
     )
-    prefixes = running(hashed, ["path"], ["line_no"], checksum=(F.bit_xor, F.col("checksum"))).select("*", folder)
-    logs = known.select(folder, F.col("ended_lines").alias("line_no"), "checksum", F.struct("*").alias("log"))
-    matches = prefixes.join(broadcast_if_small(logs), ["folder", "line_no", "checksum"])
-    likeliest = [F.expr("modified_at <> log.modified_at"), F.expr("path <> log.path"), F.desc("line_no")]
-    for side, other in (("log.file_id", "path"), ("path", "log.file_id")):
-        matches = top_per_group(matches, [side], [*likeliest, other], 1)
-    continued = matches.selectExpr("path", "log.file_id", "log.lines AS lines_before")
-    numbered, _ = number_rows(files.join(continued, "path", "left"), ["modified_at", "path"])
-    file_id = F.coalesce("file_id", last_id + F.col("row_no"))
-    positions = numbered.withColumns({"file_id": file_id, "lines": F.greatest("lines", "lines_before")})
-    return positions.fillna(0, "lines_before").drop("row_no")
 
 
 def delivered_lines(follower: LogFollower) -> DataFrame:
@@ -110,14 +167,17 @@ def collect_rotating_logs(
     *,
     pattern: str = LOG_FILES,
     sensor_name: str | None = None,
+    finished: bool = False,
     output: str | None = None,
     intake: Intake = Intake(),
 ) -> DataFrame:
     """Follow the CSV logs under the data folder, and append every line once to a `flow_log_lines` table.
 
-    The folder need not exist yet. `output` can serve as the data folder of `score_flow_log`.
+    The folder need not exist yet. `output` can serve as the data folder of `score_flow_log`. A last line without its
+    line end waits for the rest of it, unless the logs are `finished`.
     """
     log_folder = data_dir.path if isinstance(data_dir, DataFolder) else str(data_dir)
-    follower = LogFollower(output_folder(spark, output, "collect_rotating_logs"), log_folder, sensor_name, pattern)
+    folder = output_folder(spark, output, "collect_rotating_logs")
+    follower = LogFollower(folder, log_folder, sensor_name, pattern, finished)
     run_in_turns(intake, lambda _: follower.poll(intake))
     return delivered_lines(follower)

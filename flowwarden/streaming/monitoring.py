@@ -1,30 +1,28 @@
 """Live views of the event stream, for dashboards and alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import micros, micros_between
-from flowwarden.operators.blocklist import block_actions
-from flowwarden.operators.events import sourced_anomalies
+from flowwarden.operators.blocklist import BLOCK
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.response import unanswered
-from flowwarden.session import materialize, materialize_with
-from flowwarden.sources.folders import output_folder
-from flowwarden.sources.sinks import BatchTable, RevisableTable, UpsertTable
-from flowwarden.sources.tables import Data, stream_table
-from flowwarden.streaming.ordered import UNFINISHED, Feed, OrderedStream, Step
+from flowwarden.session import materialize
+from flowwarden.sources.change_tables import ChangeTable, Layout
+from flowwarden.sources.folders import Location, output_folder
+from flowwarden.sources.tables import Data, stream_table, table_path
 from flowwarden.streaming.runner import Intake, run_stream
+from flowwarden.streaming.timers import TimedRows
 
-_WINDOW = ["window_start", "sensor_name"]
+_WINDOW, _WINDOW_SCHEMA = ("window_start", "sensor_name"), "window_start timestamp, sensor_name string"
 _COUNTS = ("events", "anomalies", "anomalous_sources", "late_events")
-_WINDOW_SCHEMA = "window_start timestamp, sensor_name string"
-_UNANSWERED_SCHEMA = "event_id bigint, src_ip string, sensor_name string, created_at timestamp"
+_WINDOWS = Layout(", ".join([_WINDOW_SCHEMA, *(f"{name} bigint" for name in _COUNTS)]), _WINDOW, "window_start")
+# What each batch added to, or took from, the anomalies of a source in a window.
+_SOURCES = Layout(f"{_WINDOW_SCHEMA}, src_ip string, anomalies bigint", (*_WINDOW, "src_ip"), "window_start")
 
-_SHARED = ("id", "src_ip", "created_at")
-_EVENTS = Feed("flow_events", "created_at", (*_SHARED, "sensor_name", "is_anomaly", "NULL AS action_type"))
-_ACTIONS = Feed(
-    "firewall_actions", "created_at", (*_SHARED, "NULL AS sensor_name", "NULL AS is_anomaly", "action_type")
-)
+_ALERT_SCHEMA = "src_ip string, sensor_name string, created_at timestamp"
+_UNANSWERED = Layout(f"event_id bigint, {_ALERT_SCHEMA}", ("event_id",), "created_at")
+_WATCHED = Layout(f"id bigint, {_ALERT_SCHEMA}, is_block boolean", ("id", "is_block"), "created_at", rebalanced=False)
 
 
 def stream_anomaly_windows(
@@ -38,31 +36,36 @@ def stream_anomaly_windows(
 ) -> DataFrame:
     """Keep counts of events, anomalies and anomalous sources per sensor in windows of event time.
 
-    An event updates its own window however late it comes. The stream holds no state: a batch looks up the windows
-    that it touches in `windows`, and the sources that they have already counted in `sources`.
+    An event updates its own window however late it comes, and is subtracted again if it is retracted. The stream
+    holds no state: a batch looks up the windows that it touches in `windows`, and their sources in `sources`.
     """
     folder = output_folder(spark, output, "stream_anomaly_windows")
-    windows = UpsertTable(folder / "windows", ", ".join([_WINDOW_SCHEMA, *(f"{n} bigint" for n in _COUNTS)]), _WINDOW)
-    sources = BatchTable(folder / "sources", f"{_WINDOW_SCHEMA}, src_ip string")
+    windows = ChangeTable(folder / "windows", _WINDOWS)
+    sources = ChangeTable(folder / "sources", _SOURCES, keeps_batches=False)
+
+    def net_count(is_counted: Column) -> Column:
+        return F.sum(F.when(is_counted, F.expr("if(is_retraction, -1, 1)")).otherwise(0))
 
     def count(events: DataFrame, batch: int) -> None:
         window_start = F.window("event_time", f"{window_s} seconds")["start"].alias("window_start")
-        tallies = events.groupBy(window_start, "sensor_name", F.expr("if(is_anomaly, src_ip, '') AS src_ip")).agg(
-            F.count("*").alias("events"),
-            F.count_if("is_anomaly").alias("anomalies"),
-            F.count_if(micros_between("event_time", "created_at") > micros(late_after_s)).alias("late_events"),
+        tallies = materialize(
+            events.groupBy(window_start, "sensor_name", F.expr("if(is_anomaly, src_ip, '') AS src_ip")).agg(
+                net_count(F.lit(True)).alias("events"),
+                net_count(F.col("is_anomaly")).alias("anomalies"),
+                net_count(micros_between("event_time", "created_at") > micros(late_after_s)).alias("late_events"),
+            )
         )
-        tallies, oldest = materialize_with(tallies, F.min(F.unix_micros("window_start")))
-        if oldest is not None:
-            seen = tallies.where("src_ip <> ''").select(*_WINDOW, "src_ip")
-            sources.append(seen.subtract(sources.read_since("window_start", oldest, batch).drop("batch")), batch)
-            gains = sources.read_batch(batch).withColumn("anomalous_sources", F.lit(1))
-            stored = windows.read_since("window_start", oldest, batch)
-            parts = tallies.unionByName(gains, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
-            totals = parts.groupBy(_WINDOW).agg(F.max("src_ip").alias("touched"), *(F.sum(n).alias(n) for n in _COUNTS))
-            windows.upsert(totals.where("touched IS NOT NULL").drop("touched").fillna(0), batch)
+        named = tallies.where("src_ip <> ''")
+        sources.append(named, batch)
+        earlier = sources.matching(named, batch).withColumnRenamed("anomalies", "earlier")
+        gain = "int(sum(anomalies) + nvl(sum(earlier), 0) > 0) - int(nvl(sum(earlier), 0) > 0) AS anomalous_sources"
+        gains = named.unionByName(earlier, allowMissingColumns=True).groupBy(*_SOURCES.keys).agg(F.expr(gain))
+        stored = windows.matching(tallies, batch)
+        parts = tallies.unionByName(gains, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
+        totals = parts.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        windows.append(totals.where("events <> 0").fillna(0), batch, stored)
 
-    run_stream(stream_table(spark, data_dir, "flow_events", intake.files_per_batch), folder, intake, count)
+    run_stream(stream_table(spark, data_dir, "flow_events", intake.admission), folder, intake, count)
     return windows.read()
 
 
@@ -72,22 +75,24 @@ def stream_unanswered_anomalies(
     """Watch events and actions together, and report each anomaly whose source was not blocked within `within_s`.
 
     An anomaly is reported once either stream is past its deadline by the lateness, or the input has ended. So the
-    alerts keep coming when blocking has died. If the block turns up after all, the report is withdrawn.
+    alerts keep coming when blocking has died. If the block turns up after all, the report is retracted.
     """
     folder = output_folder(spark, output, "stream_unanswered_anomalies")
-    table = RevisableTable(folder / "unanswered", _UNANSWERED_SCHEMA, ["event_id"])
-    within_us = micros(within_s)
+    table, within_us, source = ChangeTable(folder / "unanswered", _UNANSWERED), micros(within_s), F.xxhash64("src_ip")
+    watched = TimedRows(folder, _WATCHED, F.when(F.isnotnull("is_block"), source), within_us)
 
-    def report(step: Step) -> dict[str, DataFrame]:
-        rows, reported = step.rows, None
-        if step.late:
-            since, touched = step.late.since - within_us, broadcast_if_small(step.late.rows.select("src_ip").distinct())
-            rows = materialize(rows.unionByName(step.late.history(since).join(touched, "src_ip")).distinct())
-            reported = table.read_since("created_at", since, step.number).join(touched, "src_ip")
-        is_overdue = F.col("position") < step.watermark - within_us
-        missed = unanswered(sourced_anomalies(rows).where(is_overdue), block_actions(rows), within_us)
-        table.revise(missed.withColumnRenamed("id", "event_id"), step.number, reported)
-        return {} if step.is_last else {UNFINISHED: rows.where(~is_overdue).where("is_anomaly IS NOT FALSE")}
+    def report(due: DataFrame, batch: int) -> None:
+        spans = broadcast_if_small(due.selectExpr("key", f"first_us - {within_us} AS since_us", "last_us AS until_us"))
+        rows = watched.within(spans.withColumn("until_us", F.col("until_us") + within_us))
+        overdue = rows.where(f"NOT is_block AND unix_micros(created_at) <= until_us - {within_us}")
+        missed = unanswered(overdue, rows.where("is_block"), within_us).withColumnRenamed("id", "event_id")
+        table.revise(missed, batch, None if table.is_new(batch) else table.within(spans, source, batch))
 
-    OrderedStream(folder, data_dir, [_EVENTS, _ACTIONS], report, within_us).run(intake)
+    # `is_block` is null for the rows that are neither a block nor an anomaly with a source.
+    names, shared = ("flow_events", "firewall_actions"), ("id", "src_ip", "created_at", "is_retraction")
+    events, actions = (stream_table(spark, data_dir, name, intake.admission) for name in names)
+    events = events.selectExpr(*shared, "sensor_name", "if(is_anomaly AND src_ip <> '', false, NULL) AS is_block")
+    actions = actions.selectExpr(*shared, f"if(upper(action_type) = '{BLOCK}', true, NULL) AS is_block")
+    inputs = [Location(spark, table_path(data_dir, name)) for name in names]
+    watched.follow(events.unionByName(actions, allowMissingColumns=True), inputs, intake, report)
     return table.read()

@@ -1,54 +1,102 @@
 """Running a file stream, either until its input is used up or for good."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from flowwarden.functions.times import micros
+from flowwarden.session import side_by_side
 from flowwarden.sources.folders import Location
 
+# Takes a micro-batch and its number. After a crash the last one is passed again, so it must be repeatable.
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Intake:
     """How a streaming job takes in files.
 
-    `files_per_batch` bounds a micro-batch; a longer backlog waits and is never dropped. With `poll_s` the job
-    keeps looking for new files at that interval, and otherwise it stops once it has read what is there.
+    A micro-batch takes files of up to `bytes_per_batch` from each table, or a single file that is larger; or else
+    `files_per_batch` of any size. A longer backlog waits and is never dropped. With `poll_s` the job keeps looking
+    for new files at that interval, and otherwise it stops once it has read what is there.
 
     `lateness_s` matters to jobs whose results depend on time order. It says that more files will come, and
     how long to wait for rows that are older than the newest so far. Without it the input counts as complete,
     and whatever is still open at its end is closed. Rows that come later yet revise what was written.
     """
 
-    files_per_batch: int = 1000
+    bytes_per_batch: int = 8 << 30
+    files_per_batch: int | None = None
     poll_s: float | None = None
     lateness_s: float | None = None
 
-    def lateness_us(self) -> int | None:
-        """The lateness in microseconds, which a job that never reaches the end of its input must have."""
+    @property
+    def admission(self) -> dict[str, int]:
+        """The option that bounds a micro-batch of a file stream. Spark takes only one of the two."""
+        if self.files_per_batch is None:
+            return {"maxBytesPerTrigger": self.bytes_per_batch}
+        return {"maxFilesPerTrigger": self.files_per_batch}
+
+    def admits_at_once(self, table: Location) -> bool:
+        """Whether a whole table is known to fit one micro-batch."""
+        if not table.exists():
+            return False
+        files, size = table.size()
+        return size <= self.bytes_per_batch if self.files_per_batch is None else files <= self.files_per_batch
+
+    def is_complete(self) -> bool:
+        """Whether the input ends with the files that are there."""
         if self.lateness_s is None and self.poll_s is not None:
             raise ValueError("a job that keeps polling needs a lateness to know when its results are final")
-        return None if self.lateness_s is None else micros(self.lateness_s)
+        return self.lateness_s is None
 
 
-def run_stream(
-    stream: DataFrame, folder: Location, intake: Intake, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Pass each micro-batch and its number to `handle`, resuming from the position saved in `folder`.
+@contextmanager
+def _started(
+    stream: DataFrame, folder: Location, handle: Handler, mode: str, **trigger: bool | str
+) -> Iterator[StreamingQuery]:
+    def handle_cached(rows: DataFrame, batch: int) -> None:
+        # The union moves the rows into the job's session. A stateful stream's own has no adaptive skew joins.
+        rows = folder.spark.read.schema(rows.schema).parquet().limit(0).union(rows).persist()
+        try:
+            handle(rows, batch)
+        finally:
+            rows.unpersist()
 
-    After a crash the last batch is passed again under the same number, so `handle` must be repeatable.
-    """
-    trigger = {"availableNow": True} if intake.poll_s is None else {"processingTime": f"{intake.poll_s} seconds"}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (folder / "checkpoint").path)
-    query = writer.queryName(folder.path).trigger(**trigger).foreachBatch(handle).start()
+    query = writer.queryName(folder.path).trigger(**trigger).foreachBatch(handle_cached).start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 
 
+def run_stream(stream: DataFrame, folder: Location, intake: Intake, handle: Handler, mode: str = "append") -> None:
+    """Pass each micro-batch to `handle`, resuming from the position saved in `folder`."""
+    trigger = {"availableNow": True} if intake.poll_s is None else {"processingTime": f"{intake.poll_s} seconds"}
+    with _started(stream, folder, handle, mode, **trigger) as query:
+        query.awaitTermination()
+
+
+def drain_stream(stream: DataFrame, folder: Location, handle: Handler) -> bool:
+    """Run a stream until no file is left. Returns false if it was stopped from outside before that."""
+    with _started(stream, folder, handle, "append", processingTime="0 seconds") as query:
+        query.processAllAvailable()
+        return query.isActive
+
+
+def run_chain(folder: Location, intake: Intake, *streams: Callable[[Intake], None]) -> None:
+    """Run streams inside `folder` that feed each other: in turn through the backlog, and then polling side by side."""
+    for run in streams:
+        run(replace(intake, poll_s=None))
+    if intake.poll_s is not None:
+        side_by_side(folder.spark, *(partial(run, intake) for run in streams), cancel=partial(stop_streams, folder))
+
+
 def run_in_turns[T](intake: Intake, catch_up: Callable[[Intake], T], stopping: Event | None = None) -> T:
     """Run a chain of jobs on what is there: once or, with `poll_s`, again and again until `stopping` is set."""
     while True:

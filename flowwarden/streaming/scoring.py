@@ -6,8 +6,8 @@ that folder as their data folder.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +24,12 @@ from flowwarden.operators.ordering import number_rows
 from flowwarden.operators.posts import post_items, posted_flows, rejected_items
 from flowwarden.operators.verdicts import VERDICT_COLUMNS, Thresholds
 from flowwarden.session import materialize, side_by_side
+from flowwarden.sources.change_tables import ChangeTable, Layout
+from flowwarden.sources.file_streams import net_changes
 from flowwarden.sources.folders import Location, output_folder
-from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, TABLES
-from flowwarden.sources.sinks import BatchTable, without_stored
-from flowwarden.sources.tables import Data, read_table, stream_table
+from flowwarden.sources.schemas import EVENT_FIELDS, TABLES
+from flowwarden.sources.sinks import BatchTable, id_base, without_stored
+from flowwarden.sources.tables import LAYOUTS, Data, read_table, stream_table
 from flowwarden.streaming.log_follower import LogFollower
 from flowwarden.streaming.runner import Intake, run_in_turns, run_stream, stop_streams
 
@@ -42,47 +44,55 @@ _EVENTS = "flow_events.parquet"
 
 # `source_id` and `item_no` are a post and an element of it, or a log file and a line of it.
 _EVENT_SCHEMA = f"source_id bigint, item_no bigint, model_name string, {TABLES['flow_events']}"
-_QUARANTINE_SCHEMA = "source_id bigint, item_no bigint, sensor_name string, reason string, content string"
+_ORIGIN, _ORIGIN_SCHEMA = ("source_id", "item_no"), "source_id bigint, item_no bigint, created_at timestamp"
+_QUARANTINE = Layout(f"{_ORIGIN_SCHEMA}, sensor_name string, reason string, content string", _ORIGIN, "created_at")
 _HEADER_SCHEMA = "file_id bigint, header_no bigint, field_names array<string>"
 
+# What each channel's input calls the columns of `_ORIGIN_SCHEMA`.
+_ORIGIN_NAMES = {
+    POSTS: {"post_id": "source_id", "received_at": "created_at"},
+    LOGS: {"file_id": "source_id", "line_no": "item_no", "read_at": "created_at"},
+}
+
 
-@dataclass(frozen=True)
 class _Channel:
     """Scores the flows of one channel, and stores what became of each."""
 
-    output: Location
-    name: str
-    bundle: Bundle
-    thresholds: Thresholds
-    stopping: Event
-
-    @property
-    def folder(self) -> Location:
-        return self.output / self.name
-
-    @property
-    def _events(self) -> BatchTable:
-        return BatchTable(self.output / _EVENTS / f"channel={self.name}", _EVENT_SCHEMA, by_event_date=True)
-
-    @property
-    def _quarantine(self) -> BatchTable:
-        return BatchTable(self.output / "quarantine" / f"channel={self.name}", _QUARANTINE_SCHEMA)
+    def __init__(self, output: Location, name: str, bundle: Bundle, thresholds: Thresholds, stopping: Event) -> None:
+        self.name, self.folder, self.stopping = name, output / name, stopping
+        self._bundle, self._thresholds, self._names = bundle, thresholds, _ORIGIN_NAMES[name]
+        layout = replace(LAYOUTS["flow_events"], schema=_EVENT_SCHEMA)
+        self.events = ChangeTable(output / _EVENTS / f"channel={name}", layout)
+        self._quarantine = ChangeTable(output / "quarantine" / f"channel={name}", _QUARANTINE)
+        self._seen = ChangeTable(self.folder / "seen", replace(_QUARANTINE, schema=_ORIGIN_SCHEMA), keeps_batches=False)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
-        """Drop input that an earlier batch dealt with. The outputs are the record of that, so no state piles up."""
-        if batch == 0:
+        """Drop the copies of input that an earlier batch dealt with. Only their own dates are looked up in `seen`."""
+        if self._seen.is_new(batch):
             return rows
-        stored_as = ["source_id", "item_no"][: len(keys)]
-        least = rows.selectExpr(f"nvl(min({keys[0]}), 0)").first()[0]
-        scored, refused = (table.read_since("source_id", least, batch) for table in (self._events, self._quarantine))
-        return without_stored(rows, scored.select(stored_as).union(refused.select(stored_as)).toDF(*keys), keys)
-
-    def store(self, flows: DataFrame, batch: int, rejected: DataFrame | None = None) -> None:
-        """Append the flows as events. Those that cannot be scored join the `rejected` rows in the quarantine."""
-        judged = assess_flows(flows, self.bundle, self.thresholds, single_precision=True).withColumns(
+        stored_as = [self._names[key] for key in keys]
+        seen = self._seen.matching(rows.withColumnsRenamed(self._names), batch, on=stored_as)
+        return rows.join(broadcast_if_small(seen.select(stored_as).distinct().toDF(*keys)), list(keys), "left_anti")
+
+    def store(
+        self, flows: DataFrame, batch: int, rejected: DataFrame | None = None, withdrawn: DataFrame | None = None
+    ) -> None:
+        """Append the flows as events. Those that cannot be scored join the `rejected` rows in the quarantine.
+
+        Whatever earlier batches have made of the posts of the `withdrawn` rows is retracted.
+        """
+
+        def append(table: ChangeTable, rows: DataFrame) -> None:
+            if withdrawn is None or table.has_batch(batch):
+                table.append(rows, batch)
+            else:
+                table.append(rows, batch, table.matching(withdrawn.withColumnsRenamed(self._names), batch, _ORIGIN[:1]))
+
+        flows = flows.withColumnsRenamed(self._names)
+        judged = assess_flows(flows, self._bundle, self._thresholds, single_precision=True).withColumns(
             {
                 "item_no": F.col("item_no").cast("bigint"),
-                "model_name": F.lit(self.bundle.name),
+                "model_name": F.lit(self._bundle.name),
                 "flow_id": F.lit(None).cast("bigint"),
                 "features_json": F.to_json(named_features()),
             }
@@ -90,28 +100,31 @@ class _Channel:
         origin = ("source_id", "item_no", "model_name")
         events, _ = number_rows(judged.select(*origin, "created_at", *EVENT_FIELDS), order=[])
         # One channel takes the even ids and the other the odd ones, so neither has to wait for the other.
-        last_id = self._events.greatest("id", batch, default=_CHANNELS.index(self.name))
-        scored = events.where("mlp_score IS NOT NULL").withColumn("id", last_id + len(_CHANNELS) * F.col("row_no"))
+        event_id = id_base(batch) + len(_CHANNELS) * F.col("row_no") + _CHANNELS.index(self.name)
+        scored = events.where("mlp_score IS NOT NULL").withColumn("id", event_id)
         refused = events.where("mlp_score IS NULL").selectExpr(
-            "source_id", "item_no", "sensor_name", "'feature_overflow' AS reason", "features_json AS content"
-        )
-        side_by_side(
-            self.output.spark,
-            lambda: self._events.append(scored.select(*origin, *EVENT_COLUMNS), batch),
-            lambda: self._quarantine.append(refused if rejected is None else refused.unionByName(rejected), batch),
+            *_ORIGIN, "created_at", "sensor_name", "'feature_overflow' AS reason", "features_json AS content"
         )
+        refused = refused if rejected is None else refused.unionByName(rejected.withColumnsRenamed(self._names))
+        seen = scored.select(self._seen.columns).union(refused.select(self._seen.columns))
+        writes = {self.events: scored, self._quarantine: refused, self._seen: seen}
+        side_by_side(self.folder.spark, *(partial(append, table, rows) for table, rows in writes.items()))
 
 
 def _follow_posts(channel: _Channel, data_dir: Data, intake: Intake) -> None:
-    def score(posts: DataFrame, batch: int) -> None:
+    def score(arrived: DataFrame, batch: int) -> None:
+        posts, withdrawn = net_changes(arrived, ["post_id"])
         items = materialize(post_items(channel.unseen(posts, ["post_id"], batch)))
         rejected = rejected_items(items).selectExpr(
-            "post_id AS source_id", "item_no", "sensor_name", "reason", "invalid_body AS content"
+            "post_id", "item_no", "received_at", "sensor_name", "reason", "invalid_body AS content"
         )
-        flows = posted_flows(items).withColumnsRenamed({"post_id": "source_id", "received_at": "created_at"})
-        channel.store(flows, batch, rejected)
+        if withdrawn is not None:
+            # Events are filed by their own times, which only the bodies tell.
+            times = posted_flows(post_items(withdrawn)).select("post_id", "event_time")
+            withdrawn = materialize(withdrawn.select("post_id", "received_at").join(times, "post_id", "left"))
+        channel.store(posted_flows(items), batch, rejected, withdrawn)
 
-    posts = stream_table(channel.folder.spark, data_dir, "flow_posts", intake.files_per_batch)
+    posts = stream_table(channel.folder.spark, data_dir, "flow_posts", intake.admission)
     run_stream(posts, channel.folder, intake, score)
 
 
@@ -121,7 +134,7 @@ def _follow_log_lines(channel: _Channel, data_dir: Data, intake: Intake) -> None
     A first stream runs ahead through the backlog and only notes each log's first line. So no line is
     scored before its header is known, and none has to be held back.
     """
-    lines = stream_table(channel.folder.spark, data_dir, "flow_log_lines", intake.files_per_batch)
+    lines = stream_table(channel.folder.spark, data_dir, "flow_log_lines", intake.admission)
     look_ahead = channel.folder / "look_ahead"
     ahead, passed = (BatchTable(folder / "first_lines", _HEADER_SCHEMA) for folder in (look_ahead, channel.folder))
 
@@ -133,8 +146,7 @@ def _follow_log_lines(channel: _Channel, data_dir: Data, intake: Intake) -> None
         candidates = ahead.read().union(passed.read()).join(passed.read_batch(batch), "file_id", "left_semi")
         firsts = candidates.groupBy("file_id").agg(F.min(F.struct("header_no", "field_names")).alias("first"))
         unseen = channel.unseen(batch_lines, ["file_id", "line_no"], batch)
-        names = {"file_id": "source_id", "line_no": "item_no", "read_at": "created_at"}
-        channel.store(logged_flows(unseen, firsts.select("file_id", "first.*")).withColumnsRenamed(names), batch)
+        channel.store(logged_flows(unseen, firsts.select("file_id", "first.*")), batch)
 
     run_stream(lines, look_ahead, replace(intake, poll_s=None), partial(note_first_lines, ahead))
     if not channel.stopping.is_set():
@@ -175,22 +187,23 @@ def score_flows(
     bundle = model.load(spark, data_dir)
     folder = output_folder(spark, output, "score_flows")
     stopping = Event()
+    channels = [_Channel(folder, name, bundle, thresholds, stopping) for name in MODES[mode]]
 
     def stop() -> None:
         stopping.set()
         stop_streams(folder)
 
-    def follow(name: str) -> None:
-        channel = _Channel(folder, name, bundle, thresholds, stopping)
-        if name == POSTS:
+    def follow(channel: _Channel) -> None:
+        if channel.name == POSTS:
             _follow_posts(channel, data_dir, intake)
         elif log_folder:
             _follow_log_folder(channel, log_folder, sensor_name, intake)
         else:
             _follow_log_lines(channel, data_dir, intake)
 
-    side_by_side(spark, *(partial(follow, name) for name in MODES[mode]), cancel=stop)
-    return (folder / _EVENTS).read(f"channel string, {_EVENT_SCHEMA}").where(F.col("channel").isin(*MODES[mode]))
+    side_by_side(spark, *(partial(follow, channel) for channel in channels), cancel=stop)
+    tables = (channel.events.read().select(F.lit(channel.name).alias("channel"), "*") for channel in channels)
+    return reduce(DataFrame.union, tables)
 
 
 def score_posted_flows(

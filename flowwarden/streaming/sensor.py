@@ -1,85 +1,100 @@
 """The sensor: a stream of packets becomes a stream of expired flows."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.vectors import spread_features
-from flowwarden.operators.flows import FlowTimeouts, build_flows, conversation_columns, ip_packets
+from flowwarden.operators.flows import HAS_ADDRESSES, FlowTimeouts, build_flows, conversation_columns
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import number_rows
 from flowwarden.operators.sensor import RECORDS_PER_BODY, pack_posts, records_of_flows, unpack_own_posts
 from flowwarden.session import materialize
+from flowwarden.sources.change_tables import ChangeTable, Layout, end_of_day, periods_of
 from flowwarden.sources.folders import Location, output_folder
 from flowwarden.sources.schemas import TABLES
-from flowwarden.sources.sinks import BatchTable, RevisableTable
-from flowwarden.sources.tables import Data
-from flowwarden.streaming.ordered import UNFINISHED, Feed, OrderedStream, Step
+from flowwarden.sources.sinks import IDS_PER_BATCH, id_base
+from flowwarden.sources.tables import LAYOUTS, Data, stream_table, table_path
 from flowwarden.streaming.runner import Intake
+from flowwarden.streaming.timers import TimedRows
 
 _FLOW_SCHEMA = """
     record_id bigint, first_packet_id bigint, sensor_name string, src_ip string, src_port int, dst_ip string,
     dst_port int, proto string, event_time timestamp, ended_at timestamp, packets bigint, expiry string,
     features array<double>"""
+_FLOWS = Layout(_FLOW_SCHEMA, ("record_id",), "ended_at")
+_PACKETS = Layout(TABLES["packets"], ("packet_id",), "ts", rebalanced=False)
+_POSTS = replace(LAYOUTS["flow_posts"], schema=f"{TABLES['flow_posts']}, record_ids array<bigint>")
 
 # A late packet can only add to a flow that keeps its first packet, so these tell whether a flow has changed.
 _SAME_FLOW = ["first_packet_id", "packets", "expiry"]
 
 
-def _key() -> Column:
-    return conversation_columns()["key"].alias("key")
+def _conversation() -> Column:
+    return conversation_columns()["key"].alias("conversation")
+
+
+def _timer_key() -> Column:
+    return F.when(F.expr(HAS_ADDRESSES), F.xxhash64(conversation_columns()["key"]))
 
 
 class FlowTracker:
-    """Appends each flow to the table `flows` once, in the step in which it expires, under a rising `record_id`.
+    """Appends each flow to the table `flows` once, under a rising `record_id`, when its last packet's timer goes off.
 
-    An open flow is carried as its packets, which the active timeout keeps from growing old. If a packet comes after
-    its flow was written, its conversation is rebuilt from there on, and the flows that change are withdrawn.
+    That is the idle timeout after the packet, also if the active timeout has ended the flow. If a packet comes after
+    its flow was written, its conversation is rebuilt from there on, and the flows that change are retracted.
     """
 
     def __init__(self, folder: Location, timeouts: FlowTimeouts) -> None:
-        self._folder, self._timeouts, self._limits = folder, timeouts, timeouts.in_micros()
-        self.flows = RevisableTable(folder / "flows", _FLOW_SCHEMA, ["record_id"])
-
-    def follow(self, data_dir: Data, intake: Intake, pass_on: Callable[[DataFrame, int], None] | None = None) -> None:
-        """Stream the packets. `pass_on` gets the stored flows and the number of each step."""
-
-        def take(step: Step) -> dict[str, DataFrame]:
-            carried = self._expire(step)
+        self._spark, self._timeouts, self._idle_us = folder.spark, timeouts, timeouts.in_micros().idle_us
+        # How long after its start a flow can be affected by a packet.
+        self._longest_us = timeouts.in_micros().span_us + self._idle_us
+        self._packets = TimedRows(folder, _PACKETS, _timer_key(), self._idle_us)
+        self.flows = ChangeTable(folder / "flows", _FLOWS)
+
+    def follow(self, data_dir: Data, intake: Intake, pass_on: Callable[[int], None] | None = None) -> None:
+        """Stream the packets. `pass_on` is called with the number of each batch that has been stored in `flows`."""
+
+        def on_due(due: DataFrame, batch: int) -> None:
+            if not self.flows.has_batch(batch):
+                self._expire(due, batch)
             if pass_on:
-                pass_on(self.flows.added.read_batch(step.number), step.number)
-            return carried
-
-        OrderedStream(self._folder, data_dir, [Feed("packets", "ts")], take, self._limits.idle_us).run(intake)
-
-    def _expire(self, step: Step) -> dict[str, DataFrame]:
-        packets, reopened = self._reopen(step) if step.late else (step.rows, None)
-        flows, _ = number_rows(build_flows(packets, self._timeouts), [], "record_id")
-        flows = flows.withColumn("record_id", F.col("record_id") + self.flows.added.greatest("record_id", step.number))
-        is_open = (F.col("expiry") == "idle") & (F.unix_micros("ended_at") >= step.watermark - self._limits.idle_us)
-        self.flows.revise(flows.where(~is_open), step.number, reopened, _SAME_FLOW)
-        if step.is_last:
-            return {}
-        open_since = broadcast_if_small(flows.where(is_open).select(_key(), F.unix_micros("event_time").alias("since")))
-        recent = ip_packets(packets).where(F.col("position") > step.watermark - self._longest_us())
-        in_open_flows = recent.select("*", _key()).join(open_since, "key").where("position >= since")
-        return {UNFINISHED: in_open_flows.drop("key", "since").distinct()}
-
-    def _longest_us(self) -> int:
-        """How long after its start a flow can be affected by a packet."""
-        return self._limits.span_us + self._limits.idle_us
-
-    def _reopen(self, step: Step) -> tuple[DataFrame, DataFrame]:
-        """The step's packets with those of the written flows that late ones may change, and these flows."""
-        earliest = step.late.since - self._longest_us()
-        touched = ip_packets(step.late.rows).groupBy(_key()).agg(F.min("position").alias("late_us"))
-        written = self.flows.read_since("event_time", earliest, step.number).select("*", _key())
-        written = written.withColumn("position", F.unix_micros("event_time")).join(broadcast_if_small(touched), "key")
-        reopened = materialize(written.where(F.col("position") >= F.col("late_us") - self._longest_us()))
-        starts = broadcast_if_small(reopened.groupBy("key").agg(F.min("position").alias("since")))
-        again = step.late.history(earliest).select("*", _key()).join(starts, "key").where("position >= since")
-        return step.rows.unionByName(again.drop("key", "since")), reopened
+                pass_on(batch)
+
+        packets = stream_table(self._spark, data_dir, "packets", intake.admission)
+        self._packets.follow(packets, [Location(self._spark, table_path(data_dir, "packets"))], intake, on_due)
+
+    def _expire(self, due: DataFrame, batch: int) -> None:
+        reach_us = self._longest_us + self._idle_us
+        ends = {"since_us": F.col("first_us") - self._longest_us, "until_us": end_of_day(F.col("last_us") + reach_us)}
+        if self.flows.is_new(batch):
+            spans = broadcast_if_small(due.withColumns(ends))
+            packets, reopened = self._packets.within(spans), None
+        else:
+            written, spans = self.flows.reached_from(due.withColumns(ends), _timer_key(), reach_us, batch)
+            packets, reopened, spans = self._reopen(written, spans)
+
+        flows = build_flows(packets, self._timeouts).withColumn("key", _timer_key()).join(spans, "key")
+        has_expired = F.unix_micros("ended_at") <= F.least("passed_us", F.col("until_us") - self._idle_us)
+        expired, _ = number_rows(flows.where(has_expired), [])
+        self.flows.revise(expired.withColumn("record_id", F.col("row_no") + id_base(batch)), batch, reopened, _SAME_FLOW)
+
+    def _reopen(self, written: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The packets to build flows from, the written flows that these replace, and the spans to go by.
+
+        A conversation is rebuilt from the end of its last flow that the due packets cannot reach. Flows that the end
+        of an earlier input closed ahead of the watermark stay closed.
+        """
+        ended_us = F.unix_micros("ended_at")
+        is_reached = ended_us >= F.col("first_us") - self._idle_us
+        settled = written.where(~is_reached).groupBy(_conversation()).agg(F.max("ended_at").alias("settled_at"))
+        packets = self._packets.within(spans).select("*", _conversation())
+        packets = packets.join(broadcast_if_small(settled), "conversation", "left")
+        closed = written.withColumn("passed_us", ended_us).select(spans.columns).union(spans)
+        spans = closed.groupBy("key", "until_us").agg(F.max("passed_us").alias("passed_us"))
+        return packets.where("(ts <= settled_at) IS NOT TRUE"), written.where(is_reached), broadcast_if_small(spans)
 
 
 def stream_packet_flows(
@@ -97,6 +112,14 @@ def stream_packet_flows(
     return spread_features(tracker.flows.read().selectExpr(*columns))
 
 
+def _posts_holding(posts: ChangeTable, flows: DataFrame, batch: int) -> DataFrame:
+    """The earlier posts that hold a record of one of these flows. A post is dated like all its records."""
+    ended_us = F.unix_micros("ended_at")
+    nearby = posts.read(batch, periods_of(flows, ended_us, end_of_day(ended_us)))
+    holders = nearby.select("post_id", F.explode("record_ids").alias("record_id")).join(flows, "record_id", "left_semi")
+    return materialize(nearby.join(broadcast_if_small(holders.select("post_id")), "post_id", "left_semi"))
+
+
 def sensor_flow_export(
     spark: SparkSession,
     data_dir: Data,
@@ -108,19 +131,25 @@ def sensor_flow_export(
 ) -> DataFrame:
     """Follow the packets, write expired flows as batched JSON records, and return what these records say.
 
-    The bodies form a `flow_posts` table, so `output` can serve as the data folder of the scoring jobs. A flow that
-    late packets change is posted anew, and its old record is listed in `flows_withdrawn` and not returned.
+    The bodies form a `flow_posts` table, so `output` can serve as the data folder of the scoring jobs. If late packets
+    change a flow, its post is retracted, and the flow and the other records of that post are posted anew.
     """
     folder = output_folder(spark, output, "sensor_flow_export")
-    posts = BatchTable(folder / "flow_posts.parquet", f"{TABLES['flow_posts']}, record_ids array<bigint>")
-
-    def post(flows: DataFrame, step: int) -> None:
-        posts.append(pack_posts(records_of_flows(flows), records_per_body), step)
+    tracker, posts = FlowTracker(folder, timeouts), ChangeTable(folder / "flow_posts.parquet", _POSTS)
+
+    def post(batch: int) -> None:
+        fresh, stale = pack_posts(records_of_flows(tracker.flows.inserted_in(batch)), records_per_body), None
+        if not posts.has_batch(batch) and (changed := tracker.flows.retracted_in(batch)) is not None:
+            stale = _posts_holding(posts, changed, batch)
+            others = unpack_own_posts(stale).join(changed, "record_id", "left_anti")
+            # A post is named after its first record. Those posted anew count from beyond the batch's records.
+            again, _ = number_rows(pack_posts(others, records_per_body), [], "post_id")
+            fresh = fresh.union(again.withColumn("post_id", F.col("post_id") + id_base(batch) + IDS_PER_BATCH // 2))
+        posts.append(fresh, batch, stale)
 
-    tracker = FlowTracker(folder, timeouts)
     tracker.follow(data_dir, intake, post)
     records = spread_features(unpack_own_posts(posts.read()))
-    return records.join(tracker.flows.read().select("record_id", "first_packet_id"), "record_id").select(
+    return records.join(tracker.flows.read().select("record_id", "first_packet_id"), "record_id", "left").select(
         *("first_packet_id", "event_time", "sensor_name", "src_ip", "src_port", "dst_ip", "proto"),
         *("destination_port", "flow_duration", "total_length_of_fwd_packets", "total_length_of_bwd_packets"),
         *("packet_length_mean", "packet_length_std", "flow_bytes_s", "flow_packets_s"),

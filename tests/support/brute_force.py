@@ -284,6 +284,12 @@ def quotas(labels: list[str]) -> dict[str, int]:
     return {label: count for label, count in result.items() if count}
 
 
+def in_32_bits(row: dict) -> dict | None:
+    with np.errstate(over="ignore"):
+        single = np.array([row[name] for name in FEATURE_COLUMNS], np.float32)
+    return dict(zip(FEATURE_COLUMNS, single)) if np.isfinite(single).all() else None
+
+
 class Model:
     """A stored bundle that scores one flow at a time."""
 
@@ -303,12 +309,13 @@ class Model:
     def scaled(self, row: dict) -> np.ndarray:
         return (np.array([row[name] for name in FEATURE_COLUMNS], float) - self.mean) / self.scale
 
-    def classify(self, row: dict) -> float:
-        values = self.scaled(row)
+    def logit(self, values: np.ndarray) -> float:
         for layer in "12":
             values = np.maximum(0, self.parts[f"b{layer}"] + self.parts[f"w{layer}"] @ values)
-        logit = float(self.parts["b3"] + self.parts["w3"] @ values)
-        return round(1 / (1 + math.exp(min(-logit, 700))), 6)
+        return float(self.parts["b3"] + self.parts["w3"] @ values)
+
+    def classify(self, row: dict) -> float:
+        return round(1 / (1 + math.exp(min(-self.logit(self.scaled(row)), 700))), 6)
 
     def isolate(self, row: dict) -> float | None:
         def unbuilt(n):
@@ -339,9 +346,7 @@ class Model:
 
     def live_verdict(self, row: dict) -> dict | None:
         """The verdict from 32-bit features; `None` if they overflow."""
-        with np.errstate(over="ignore"):
-            single = np.array([row[name] for name in FEATURE_COLUMNS], np.float32)
-        return self.verdict(dict(zip(FEATURE_COLUMNS, single))) if np.isfinite(single).all() else None
+        return self.verdict(single) if (single := in_32_bits(row)) else None
 
     def live_events(self, rows: list[dict]) -> list[dict]:
         return [row | verdict for row in rows if (verdict := self.live_verdict(row))]

@@ -360,6 +360,12 @@ def bundle(name: str, seed: int, trees: int = 0) -> dict:
     }
 
 
+def lone_packet_detector() -> dict:
+    """A network that finds a flow anomalous just if its one packet gives it a boundless rate."""
+    weights = {"w1": [[float(place == 31) for place in range(34)]] * 100, "w2": [[1.0] * 100] * 50, "w3": [1.0] * 50}
+    return bundle("live", 0) | weights | {"b3": -1e6}
+
+
 def model_bundles(_: random.Random) -> list[dict]:
     return [
         bundle("live", 5, trees=4),

@@ -46,6 +46,20 @@ def test_rescoring_changes_nothing_but_the_scores(spark, data, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/version=1").drop(*VERDICT_COLUMNS, "rescored", "was_anomaly"), stored)
 
 
+def test_each_anomaly_is_explained_by_leaving_out_one_feature_at_a_time(spark, data):
+    model, expected = brute_force.Model.named(data), []
+    for row in load(data, "flow_events"):
+        if row["is_anomaly"] and (flow := brute_force.in_32_bits(brute_force.stored_features(row["features_json"]))):
+            values, effects = model.scaled(flow), {}
+            for place, name in enumerate(FEATURE_NAMES):
+                effects[name] = model.logit(values) - model.logit([*values[:place], 0.0, *values[place + 1 :]])
+            leaders = sorted(effects, key=lambda name: -round(effects[name], 6))[:3]
+            event = {"event_id": row["id"], "score": model.classify(flow)}
+            for row_no, name in enumerate(leaders, 1):
+                expected.append(event | {"row_no": row_no, "feature": name, "effect": effects[name]})
+    assert_rows(events.explain_anomalies(spark, data), expected)
+
+
 def test_feature_drift(spark, data):
     model, expected = brute_force.Model.named(data), []
     for sensor, rows in brute_force.grouped(load(data, "flow_events"), "sensor_name").items():

@@ -1,8 +1,9 @@
-"""Input that comes after a result was written, feeds that fall silent, and logs that change under one name."""
+"""Input that comes after a result was written, and feeds that fall silent."""
 
 import pytest
 
 from flowwarden.cli import JOBS
+from flowwarden.sources.tables import read_table
 from flowwarden.streaming.runner import Intake
 from tests.support import made_up
 from tests.support.made_up import event, packet, signed_request
@@ -32,17 +33,22 @@ def test_a_late_request_meets_the_claim_of_its_own_time(after):
     assert claims(("n", -150)) == [(-150, -150), (0, -150), (200, 200), (400, 400)]
 
 
-def test_a_request_that_is_judged_three_times_is_stored_once(spark, after, tmp_path):
+def test_a_request_that_turns_out_a_replay_loses_its_event_and_its_block(spark, after, tmp_path):
     def outcomes(seconds: int) -> list[tuple]:
-        body = '{"event_time": "2025-03-14T00:00:00", "src_ip": "a", "dst_ip": "b"}'
+        body = f'{{"event_time": "2025-03-14T00:00:00", "src_ip": "{seconds}", "dst_ip": "b", "is_anomaly": true}}'
         tables = {"event_requests": [signed_request(seconds, seconds, "n", body)], "request_nonces": []}
-        return after("ingest_signed_events", "request_id outcome", tables)
-
+        judged = after("ingest_signed_events", "request_id outcome", tables)
+        accepted = [request_id for request_id, outcome in judged if outcome == "accepted"]
+        events, actions = (read_table(spark, store, table) for table in ("flow_events", "firewall_actions"))
+        followed = JOBS["stream_blocklist"](spark, store, output=str(tmp_path / "follower")).where("blocked")
+        for rows in (events, actions.where("action_type = 'BLOCK'"), followed):
+            assert sorted(int(row.src_ip) for row in rows.collect()) == accepted
+        return judged
+
+    store = str(tmp_path / "out")
     assert outcomes(400) == [(400, "accepted")]
     assert outcomes(200) == [(200, "accepted"), (400, "replay")]
     assert outcomes(0) == [(0, "accepted"), (200, "replay"), (400, "accepted")]
-    stored = spark.read.parquet(f"{tmp_path}/out/flow_events.parquet")
-    assert sorted(row.id for row in stored.collect()) == [0, 200, 400]
 
 
 def test_late_packets_extend_and_join_flows_that_were_closed(after):
@@ -73,13 +79,12 @@ def test_actions_from_before_the_controller_started_still_count(spark, after, tm
     assert commands.select("src_ip", "command", "times").collect() == corrections
 
 
-def test_a_source_is_unblocked_when_its_only_anomalous_flow_is_withdrawn(after):
-    # A made-up network that finds a flow anomalous just if its one packet gives it a boundless rate.
-    weights = {"w1": [[float(place == 31) for place in range(34)]] * 100, "w2": [[1.0] * 100] * 50, "w3": [1.0] * 50}
-    tables = {"model_bundles": [made_up.bundle("live", 0) | weights | {"b3": -1e6}], "packets": [packet(0, 0)]}
+def test_a_source_is_unblocked_when_its_only_anomalous_flow_is_retracted(spark, after, tmp_path):
+    tables = {"model_bundles": [made_up.lone_packet_detector()], "packets": [packet(0, 0)]}
     columns = "flows anomalies block_actions blocked"
     assert after("packets_to_blocklist", columns, tables) == [(1, 1, 1, True)]
     assert after("packets_to_blocklist", columns, {"packets": [packet(1, 1)]}) == [(1, 0, 0, False)]
+    assert [row.is_anomaly for row in read_table(spark, str(tmp_path / "out"), "flow_events").collect()] == [False]
 
 
 def test_alerts_keep_coming_when_no_action_does(after):
@@ -93,7 +98,7 @@ def test_alerts_keep_coming_when_no_action_does(after):
 
 
 @pytest.mark.parametrize("job", ["stream_rule_checks", "firewall_enforce_and_repair"])
-def test_the_newest_listing_is_checked_at_once_and_revised_by_its_rest(after, job):
+def test_the_newest_listing_is_checked_at_once_and_revised_by_its_rest_and_by_late_actions(after, job):
     def missing(address: str, **more: list[dict]) -> list[tuple]:
         rule = {"gateway": "g", "listed_at": at(5), "chain_name": "FORWARD", "jump": "DROP", "src_ip": address}
         return after(job, "src_ip", {"firewall_rules": [rule], **more}, intake=Intake(lateness_s=0))
@@ -101,6 +106,8 @@ def test_the_newest_listing_is_checked_at_once_and_revised_by_its_rest(after, jo
     log = [{"id": n, "src_ip": address, "action_type": "BLOCK", "created_at": at(0)} for n, address in enumerate("abc")]
     assert missing("a", firewall_actions=log) == [("b",), ("c",)]
     assert missing("b") == [("c",)]
+    late = [log[0] | {"id": -1, "src_ip": "d"}, log[2] | {"id": 7, "action_type": "UNBLOCK"}]
+    assert after(job, "src_ip", {"firewall_actions": late}) == [("d",)]
 
 
 def test_new_actions_add_commands_without_repeating_old_ones(spark, after, tmp_path):
@@ -113,34 +120,3 @@ def test_new_actions_add_commands_without_repeating_old_ones(spark, after, tmp_p
     assert commands(2, "b", "BLOCK") == [(1, "restore"), (2, "add")]
     assert commands(3, "a", "UNBLOCK") == [(1, "restore"), (2, "add"), (3, "remove")]
     assert spark.read.parquet(f"{tmp_path}/out/commands").count() == 3
-
-
-def test_growth_rotation_and_truncation_under_one_name(spark, tmp_path):
-    def found_by(poll_no: int) -> list[tuple]:
-        settings = {"output": str(tmp_path / "out"), "intake": Intake(lateness_s=0)}
-        lines = JOBS["collect_rotating_logs"](spark, str(log.parent), **settings).where(f"poll_no = {poll_no}")
-        return sorted(map(tuple, lines.select("generation", "line_no", "header", "line").collect()))
-
-    log = tmp_path / "flow logs" / "flows.csv"
-    assert found_by(1) == []
-    log.parent.mkdir()
-    log.write_text("\nA,B\nsame\nsame\nunfini")
-    assert found_by(2) == [(1, 3, "A,B", "same"), (1, 4, "A,B", "same")]
-    log.write_text("\nA,B\nsame\nsame\nunfinished\n")
-    log.rename(log.with_name("flows.csv.1"))
-    log.write_text("\nA,B\nsame\n")
-    assert found_by(3) == [(1, 5, "A,B", "unfinished"), (2, 3, "A,B", "same")]
-    log.with_name("flows.csv.1").rename(log.with_name("flows.csv.2"))
-    log.rename(log.with_name("flows.csv.1"))
-    log.write_text("\nA,B\nsame\n")
-    assert found_by(4) == [(3, 3, "A,B", "same")]
-    log.write_text("C\ntruncated, and longer than before\n")
-    assert found_by(5) == [(4, 2, "C", "truncated, and longer than before")]
-    assert found_by(6) == []
-
-
-def test_a_log_that_was_taken_for_finished_is_not_delivered_again_when_it_grows(spark, tmp_path):
-    for text in ("A\nfirst\nsecond", "A\nfirst\nsecond, continued\nthird\n"):
-        (tmp_path / "flows.csv").write_text(text)
-        lines = JOBS["collect_rotating_logs"](spark, str(tmp_path), output=str(tmp_path / "out"))
-    assert sorted(row.line for row in lines.collect()) == ["first", "second", "third"]

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import struct
 import threading
 import time
 from collections import Counter
@@ -10,6 +11,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowwarden.features import FEATURE_COLUMNS, FEATURE_NAMES
 from flowwarden.models.bundle import ModelChoice, publish_bundle
@@ -19,7 +21,8 @@ from flowwarden.plans.firewall import auto_block_actions, current_blocklist
 from flowwarden.plans.requests import sign_outgoing_events
 from flowwarden.sources.folders import Location
 from flowwarden.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from flowwarden.streaming import controller, event_store, forwarding, ordered, scoring, sensor
+from flowwarden.streaming import controller, event_store, forwarding, scoring, sensor
+from flowwarden.streaming.replay_guard import ReplayGuard
 from flowwarden.streaming.runner import Intake
 from tests.support import brute_force
 from tests.support.brute_force import Model
@@ -46,8 +49,9 @@ def test_flows_expire_while_the_stream_goes_on(spark, tmp_path):
         return dict(result.select("first_packet_id", "packets").collect())
 
     assert flows_after([packet(1, 0), packet(2, 5), packet(3, 100), packet(5, 108)], lateness_s=5) == {1: 2}
-    kept = (spark.read.parquet(f"{tmp_path}/out/{table}") for table in ("state/step=0/unfinished", "early/step=0"))
-    assert [[row.packet_id for row in table.collect()] for table in kept] == [[3], [5]]
+    states = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").select("value.groupState.timers")
+    ((_, first_us, last_us),) = (timer for row in states.collect() for timer in struct.iter_unpack("<3q", row.timers))
+    assert last_us - first_us == 8_000_000
     late_copy, late_in_time, too_late = packet(2, 5), packet(4, 104), packet(0, 50)
     assert flows_after([late_copy, late_in_time, too_late, packet(6, 200)], lateness_s=5) == {1: 2, 3: 3, 0: 1}
     assert flows_after([]) == {1: 2, 3: 3, 0: 1, 6: 1}
@@ -59,8 +63,8 @@ def test_a_backlog_in_time_order_is_worked_off_step_by_step(spark, tmp_path):
         os.utime(tmp_path / "packets.parquet" / f"part-{number:03}.parquet", (number + 1, number + 1))
     sensor.stream_packet_flows(spark, tmp_path, output=tmp_path / "out", intake=Intake(files_per_batch=1))
     emitted = spark.read.parquet(f"{tmp_path}/out/flows").select("first_packet_id", "batch")
-    assert dict(emitted.collect()) == {0: 0, 1: 2, 2: 4}
-    assert [folder.name for folder in tmp_path.glob("out/state/step=*")] == ["step=4"]
+    # A file moves the watermark of the batch after its own, and the end of the input is a batch too.
+    assert dict(emitted.collect()) == {0: 2, 1: 3, 2: 4}
 
 
 def test_a_file_that_is_delivered_with_an_old_date_is_read_to_the_end(spark, tmp_path):
@@ -80,9 +84,7 @@ def test_closing_without_new_input_flushes_once(spark, tmp_path):
 
 
 def test_a_stop_halfway_through_the_backlog_closes_no_flow(spark, tmp_path, monkeypatch):
-    def stop_after_one_batch(stream, folder, intake, handle):
-        writer = stream.writeStream.option("checkpointLocation", (folder / "checkpoint").path).foreachBatch(handle)
-        query = writer.trigger(processingTime="1000 days").start()
+    def stop_after_one_batch(query):
         while query.isActive and not query.lastProgress:
             time.sleep(0.1)
         query.stop()
@@ -93,7 +95,9 @@ def test_a_stop_halfway_through_the_backlog_closes_no_flow(spark, tmp_path, monk
 
     write_table(tmp_path, "packets", [packet(1, 0), packet(2, 5)], files=2)
     with monkeypatch.context() as patch:
-        patch.setattr(ordered, "run_stream", stop_after_one_batch)
+        trigger = DataStreamWriter.trigger
+        patch.setattr(DataStreamWriter, "trigger", lambda writer, **_: trigger(writer, processingTime="1000 days"))
+        patch.setattr(StreamingQuery, "processAllAvailable", stop_after_one_batch)
         assert flow_sizes() == []
     assert flow_sizes() == [2]
 
@@ -171,7 +175,7 @@ def test_scoring_a_folder_of_rotated_logs(spark, made_up_data, tmp_path):
     assert first == {(3, "s", "büro", 80): 1, (4, "s", "10.0.0.2", None): 1}
     (logs / "1.csv").rename(logs / "2.csv")
     # The byte that is not UTF-8 is made up for the test.
-    assert events_after("1.csv", b"dest_port,src\r\n22,\xff,surplus") == {**first, (2, "s", "�", 22): 1}
+    assert events_after("1.csv", b"dest_port,src\r\n22,\xff,surplus\r\n") == {**first, (2, "s", "�", 22): 1}
 
 
 def test_deployment_switches_models_without_rescoring(spark, data, tmp_path):
@@ -233,16 +237,15 @@ def test_scored_events_are_forwarded_once_and_judged_by_the_store(spark, made_up
 def test_signed_ingest_fills_all_its_tables(spark, made_up_data, tmp_path):
     event_store.ingest_signed_events(spark, made_up_data, output=tmp_path)
     outcomes = brute_force.request_outcomes(made_up_data)
-    tables = ("flow_events.parquet", "firewall_actions.parquet", "quarantine", "state/step=0/nonces")
-    events, actions, quarantine, nonces = (spark.read.parquet(f"{tmp_path}/{name}") for name in tables)
+    tables = ("flow_events.parquet", "firewall_actions.parquet", "quarantine")
+    events, actions, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in tables)
     assert events.columns[:17] == list(EVENT_COLUMNS)
     assert list(json.loads(events.first().features_json)) == list(FEATURE_NAMES)
     causes = sorted(row["request_id"] for row in outcomes if row["block_written"])
     assert sorted(map(tuple, actions.select("id", "event_id").collect())) == list(enumerate(causes, 1))
-    assert_rows(quarantine.drop("batch"), [row for row in outcomes if row["outcome"] != "accepted"])
-    kept = rows_of(nonces)
-    assert {("console", "n1"), ("ingest", "kept")} <= {(row["scope"], row["nonce_key"]) for row in kept}
-    assert min(row["expires_at"] for row in kept) >= max(row["received_at"] for row in outcomes)
+    assert_rows(quarantine.drop("batch", "event_date"), [row for row in outcomes if row["outcome"] != "accepted"])
+    kept = rows_of(ReplayGuard(Location(spark, str(tmp_path)), Authentication.nonce_lifetime_s).live_claims())
+    assert min(row["held_until"] for row in kept) >= max(row["received_at"] for row in outcomes).replace(microsecond=0)
 
 
 def test_signed_ingest_needs_a_secret(spark, made_up_data):
