@@ -32,7 +32,8 @@ def compare_with_yardstick(
     perceptron = MultilayerPerceptronClassifier(
         featuresCol="inputs", labelCol="y", layers=_LAYERS, solver="l-bfgs", maxIter=training.passes, seed=training.seed
     )
-    model = perceptron.fit(materialize(on_all_cores(inputs.where("split = 'train'"), "sample_id").select("inputs", "y")))
+    examples = on_all_cores(inputs.where("split = 'train'"), "sample_id").select("inputs", "y")
+    model = perceptron.fit(materialize(examples))
     scores = {
         "adam": classifier_score(bundle, F.col("features")),
         "lbfgs": F.round(vector_to_array("probability")[1], SCORE_DECIMALS),
@@ -42,6 +43,7 @@ def compare_with_yardstick(
     scored = tested.withColumn("tested_on", F.explode(F.array_compact(groups)))
     scored = scored.unpivot(["tested_on", "y"], list(scores), "trainer", "score")
     keys, report = ("tested_on", "trainer"), {}
-    for group, trainer, auc in operating_points(score_counts(scored, *keys), *keys).groupBy(*keys).agg(roc_auc()).collect():
+    points = operating_points(score_counts(scored, *keys), *keys)
+    for group, trainer, auc in points.groupBy(*keys).agg(roc_auc()).collect():
         report.setdefault(group, {})[trainer] = auc
     return report

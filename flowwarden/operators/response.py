@@ -103,7 +103,7 @@ def due_corrections(sources: DataFrame, automatic: DataFrame, staff_blocks: Data
 
 
 def correction_report(sources: DataFrame, staff_blocks: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add to `evidence_changes` whether `staff_blocked` a source, its `correction`, and whether it ends up `blocked`."""
+    """Add to `evidence_changes` whether `staff_blocked` a source, its `correction`, and if it ends up `blocked`."""
     for name, addresses in (("by_staff", staff_blocks), ("in_the_end", blocks)):
         sources = sources.join(addresses.select("src_ip", F.lit(True).alias(name)), "src_ip", "left")
     return sources.selectExpr(

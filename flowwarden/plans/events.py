@@ -83,8 +83,9 @@ def compact_event_table(spark: SparkSession, data_dir: Data, *, file_bytes: int
     Returns per event date the files that readers now open, and their events.
     """
     compact_table(spark, data_dir, "flow_events", file_bytes)
-    files = _events(spark, data_dir).select(utc_date("event_time").alias("event_date"), F.input_file_name().alias("file"))
-    return files.groupBy("event_date").agg(F.count_distinct("file").alias("files"), F.count("*").alias("events"))
+    events = _events(spark, data_dir).select("event_time", F.input_file_name().alias("file"))
+    dates = events.groupBy(utc_date("event_time").alias("event_date"))
+    return dates.agg(F.count_distinct("file").alias("files"), F.count("*").alias("events"))
 
 
 def rescore_stored_events(

@@ -46,7 +46,12 @@ class LogFollower:
     """
 
     def __init__(
-        self, folder: Location, log_folder: str, sensor_name: str | None, pattern: str = LOG_FILES, finished: bool = False
+        self,
+        folder: Location,
+        log_folder: str,
+        sensor_name: str | None,
+        pattern: str = LOG_FILES,
+        finished: bool = False,
     ) -> None:
         self._spark, self._log_folder, self._pattern = folder.spark, log_folder, pattern
         self._sensor_name, self._finished = sensor_name, finished
@@ -89,7 +94,7 @@ class LogFollower:
     def _identify(self, changed: DataFrame, known: DataFrame, batch: int) -> DataFrame:
         """Each changed file with the position of the known log in its folder that it continues, or of a new one.
 
-        If several files begin with the same log, the one that was renamed untouched has it, and else the one in its place.
+        Of several files that begin with one log, that which was renamed untouched has it, or else that in its place.
         """
         logs = known.selectExpr("folder", "reached.head", "struct(*) AS log")
         alike = changed.select(*_FILE, "folder", F.explode("heads").alias("head")).join(logs, ["folder", "head"])
@@ -137,7 +142,7 @@ def _read_gains(logs: DataFrame) -> DataFrame:
 
 
 def _numbered_lines(chunks: DataFrame, logs: DataFrame) -> DataFrame:
-    """The lines of the chunks of some logs. Only the chunks' sizes are put in order, and the lines stay where they are."""
+    """The lines of the chunks of some logs. Only the chunks' sizes are put in order; the lines stay in place."""
     sizes = chunks.select("file_id", "start", F.size("texts").alias("size"))
     earlier = F.sum("size").over(Window.partitionBy("file_id").orderBy("start")) - F.col("size") + F.col("lines")
     shifts = sizes.join(logs, "file_id").select("file_id", "start", "modified_at", earlier.alias("earlier"))

@@ -112,7 +112,9 @@ class ReplayGuard:
         self._state = LiveClaims(micros(lifetime_s))
         self.decisions = ChangeTable(folder / "decisions", Layout(_DECISION_SCHEMA, ("request_id",), "received_at"))
 
-    def follow(self, requests: DataFrame, intake: Intake, pass_on: Callable[[Changes, int], None] | None = None) -> None:
+    def follow(
+        self, requests: DataFrame, intake: Intake, pass_on: Callable[[Changes, int], None] | None = None
+    ) -> None:
         """Judge the requests of a stream of changes that have a `nonce_key`. `pass_on` then gets each whole batch."""
 
         def handle(both: DataFrame, batch: int) -> None:
@@ -124,8 +126,8 @@ class ReplayGuard:
                 if pass_on:
                     pass_on(changes, batch)
 
-        in_doubt = "true" if self._collation else "is_retraction"
-        watched = requests.selectExpr("nonce_key AS key", "received_at AS time", "request_id", f"{in_doubt} AS in_doubt")
+        in_doubt = f"is_retraction OR {bool(self._collation)} AS in_doubt"
+        watched = requests.selectExpr("nonce_key AS key", "received_at AS time", "request_id", in_doubt)
         run_stream(self._state.attach(requests, watched, intake.lateness_s or 0), self._folder, intake, handle)
 
     def live_claims(self) -> DataFrame:
@@ -154,14 +156,16 @@ class ReplayGuard:
             earlier = self._around(arrived.join(news.where("is_referred"), "nonce_key", "left_semi"), batch)
             is_reopened = F.unix_micros("received_at") >= F.col("first_us")
             claims, reopened = nonces.claims_of(earlier.where(~is_reopened)), earlier.where(is_reopened)
-            standing = reopened if changes.retracted is None else reopened.join(changes.retracted, _ATTEMPT, "left_anti")
-            referred = referred.union(standing.select(_ATTEMPT))
+            referred = referred.union(reopened.select(_ATTEMPT))
+        if changes.retracted is not None:
+            referred = referred.join(changes.retracted.select("request_id"), "request_id", "left_anti")
         judged = nonces.decide_replays(referred, claims, self._lifetime_s, self._collation)
         self.decisions.revise(decisions.unionByName(judged), batch, reopened)
 
     def _around(self, requests: DataFrame, batch: int) -> DataFrame:
         """The stored decisions that bear on some requests or depend on them, with the `first_us` of their nonce's."""
-        key, at_us, lifetime_us = nonces.compared(self._collation), F.unix_micros("received_at"), self._state.lifetime_us
+        key, at_us = nonces.compared(self._collation), F.unix_micros("received_at")
+        lifetime_us = self._state.lifetime_us
         spans = requests.groupBy(key.alias("key")).agg(
             F.min(at_us).alias("first_us"),
             (F.min(at_us) - lifetime_us).alias("since_us"),

@@ -79,7 +79,8 @@ class FlowTracker:
         flows = build_flows(packets, self._timeouts).withColumn("key", _timer_key()).join(spans, "key")
         has_expired = F.unix_micros("ended_at") <= F.least("passed_us", F.col("until_us") - self._idle_us)
         expired, _ = number_rows(flows.where(has_expired), [])
-        self.flows.revise(expired.withColumn("record_id", F.col("row_no") + id_base(batch)), batch, reopened, _SAME_FLOW)
+        numbered = expired.withColumn("record_id", F.col("row_no") + id_base(batch))
+        self.flows.revise(numbered, batch, reopened, _SAME_FLOW)
 
     def _reopen(self, written: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The packets to build flows from, the written flows that these replace, and the spans to go by.

@@ -31,7 +31,9 @@ def test_later_batches_read_no_more_of_the_log_than_the_second(spark, tmp_path,
     monkeypatch.setattr(action_log, "FREQUENT_SNAPSHOTS", 0)
     for batch in range(4):
         kinds = enumerate(rng.choices(["BLOCK", "block", "UNBLOCK", "NOTE"], k=200), 200 * batch)
-        actions = [{"id": n, "src_ip": rng.choice("abcdefgh"), "action_type": kind, "created_at": at(n)} for n, kind in kinds]
+        actions = [
+            {"id": n, "src_ip": rng.choice("abcdefgh"), "action_type": kind, "created_at": at(n)} for n, kind in kinds
+        ]
         listing = {"listed_at": at(200 * batch + 150), "chain_name": "FORWARD", "jump": "DROP"}
         gateways = ["lively"] if batch else ["lively", "silent ever after"]
         rules = [listing | {"gateway": name, "src_ip": rng.choice("abcdefgh")} for name in gateways for _ in range(4)]

@@ -68,7 +68,8 @@ def test_a_late_row_reads_only_its_own_dates_and_those_that_its_chain_reaches(sp
     for day in (0, 4):
         next(tmp_path.glob(f"batch=0/event_date={at(day * DAY).date()}/part*")).write_text("junk")
     late = notes(spark, ("short", DAY, 0), ("long", DAY, 0))
-    spans = late.selectExpr("name AS key", "unix_micros(noted_at) AS since_us", f"since_us + {MICROS_PER_DAY - 1} AS until_us")
+    whole_day = ("unix_micros(noted_at) AS since_us", f"since_us + {MICROS_PER_DAY - 1} AS until_us")
+    spans = late.selectExpr("name AS key", *whole_day)
     reached, _ = table.reached_from(spans, F.col("name"), 10_000_000, before=1)
     assert dict(reached.groupBy("name").count().collect()) == {"short": 1, "long": 3}
     assert table.matching(notes(spark, ("short", DAY + 9, 7)), before=1).count() == 1
@@ -77,19 +78,19 @@ def test_a_late_row_reads_only_its_own_dates_and_those_that_its_chain_reaches(sp
 def test_200_batches_become_few_files_in_which_a_source_is_found_by_few_row_groups(spark, tmp_path):
     rng, events = random.Random(0), []
     for batch in range(200):
-        sources = [rng.choice(["busy", f"10.0.0.{rng.randrange(900)}", f"10.0.1.{rng.randrange(900)}"]) for _ in range(99)]
-        events += [
-            event(len(events) + n, batch // 100 * DAY + rng.randrange(DAY), source, "b", features_json=rng.randbytes(60).hex())
-            for n, source in enumerate(sources)
-        ]
-        add_event_batch(tmp_path, batch, events[-len(sources) :])
+        for _ in range(99):
+            source = rng.choice(["busy", f"10.0.0.{rng.randrange(250)}", f"10.0.1.{rng.randrange(250)}"])
+            seconds = batch // 100 * DAY + rng.randrange(DAY)
+            events.append(event(len(events), seconds, source, "b", features_json=rng.randbytes(60).hex()))
+        add_event_batch(tmp_path, batch, events[-99:])
     layout = compact_event_table(spark, str(tmp_path), file_bytes=1 << 20).collect()
     assert [row.events for row in layout] == [9900] * 2 and sum(row.files for row in layout) <= 6
 
     table, wanted = read_table(spark, str(tmp_path), "flow_events"), "10.0.1.7"
     with rows_read_by_tasks(spark) as tasks:
-        assert_rows(table.where(F.col("src_ip") == wanted), [row for row in events if row["src_ip"] == wanted])
-    assert sum(tasks) < len(events) / 8
+        found = rows_of(table.where(F.col("src_ip") == wanted).select(*events[0]))
+    assert_rows(found, [row for row in events if row["src_ip"] == wanted])
+    assert 0 < len(found) <= sum(tasks) < len(events) / 8
     assert source_history(spark, str(tmp_path), src_ip="unknown").isEmpty()
 
     add_event_batch(tmp_path, 200, [event(-1, DAY, wanted, "late")])
