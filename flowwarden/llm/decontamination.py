@@ -1,57 +1,33 @@
-"""Finding benchmark items in a corpus, also where they were reworded.
+"""Finding benchmark items in a corpus, also where they were reworded, by latent semantic retrieval.
 
-A passage of a document counts if enough words of an item's passage follow each other in it in the same order, and,
-unless it is close to verbatim, if the document also gives the answer. Candidates come from an index of the items'
-rarer words, which misses no such pair. The cosine in a latent space describes a match but does not decide on it,
-since it depends on where in the document the item starts.
-
-A long enough excerpt counts however small a part of the item it is. Such runs of words are looked up by their hashes.
+Passages of both are embedded by a randomised SVD of their TF-IDF matrix, and pairs with a high cosine are candidates.
+A candidate counts if enough words of the item's passage follow each other in the document in the same order, and,
+unless it is close to verbatim, if the document also gives the answer. Verbatim excerpts, which may be too small a part
+of a passage to show in its cosine, are looked up by their hashes as well.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain, pairwise, repeat
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm.latent import LatentSpace, Lsa, Passages, fit_latent_space
+from flowwarden.llm.item_index import STANDINGS, ItemIndex, LeakRules, standings
+from flowwarden.llm.latent import LatentSpace, Lsa, fit_latent_space, measure_rarity
 from flowwarden.llm.tables import document_key, read_corpus, without_documents
-from flowwarden.llm.words import Words, bounds_of, in_pieces, plain_units, plain_words, runs
+from flowwarden.llm.words import Words, in_pieces, plain_units
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.operators.ordering import running
-from flowwarden.session import local_table, materialize_with, share_with_tasks
+from flowwarden.session import local_table, materialize, materialize_with, share_with_tasks
 from flowwarden.sources.tables import Data
 
 _LEAKS = "key struct<doc_id: long, text_hash: long>, item_id long, cosine double, share double, has_answer boolean"
 
-# So many occurrences of words, and so many candidates, are worked on at a time.
-_OCCURRENCES = 1 << 18
-_CANDIDATES = 4096
-# A candidate holds so many of a passage's indexed words. More means a larger index and fewer candidates, same results.
-_CLUES = 6
-# An item that is sought whole is looked up by at most so many of its words or characters.
-_OPENING_UNITS = 4
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """When a passage of a document leaks a passage of an item.
-
-    The document's passage is taken with half a passage more on either side. Their longest common subsequence must
-    have `least_words`, and cover `verbatim_share` of the item's passage, or else `paraphrase_share` with the answer
-    present. An unbroken run of `run_words` words of the item is always a leak. The benchmark is broadcast in blocks of
-    `block_bytes`, a pass each.
-    """
-
-    least_words: int = 8
-    verbatim_share: float = 0.9
-    paraphrase_share: float = 0.6
-    block_bytes: int = 4 << 20
-    run_words: int = 13
+_HASH_BYTES, _ROW_BYTES = 8, 64
+# Where the benchmark travels to the documents, a task holds so many times more of them than of it.
+_DOCUMENT_BLOCKS = 8
 
 
 def find_leaks(
@@ -59,31 +35,79 @@ def find_leaks(
 ) -> DataFrame:
     """The items of `benchmark` (item_id, text, and optionally answer) in each row of `documents` (doc_id, text).
 
-    Returns the document's `key`, item_id, and the cosine, share and has_answer of the best matching passage. Case and
-    punctuation are ignored. An answer is present if its words stand together anywhere in the document. For an item
-    without one, the rarer half of the passage's words stands in, and half of those must be near the match.
+    Returns the document's `key`, item_id, and the cosine, share and has_answer of the best matching passage. Of
+    passages that tie in share, that is the one with the higher cosine. Case and punctuation are ignored, and in a
+    script without spaces each character is a word. An answer is present if its words stand together anywhere in the
+    document. For an item without one, the rarer half of the passage's words stands in, and half of those must be near
+    the match. An item of a few common words proves nothing and is never found; `item_standings` names such items.
 
-    An item of fewer than `least_words` words counts where all of it stands verbatim, with a share and cosine of 1. In
-    a script without spaces it may start and end at any character.
+    A benchmark of up to one block is broadcast as hashes. A larger one streams past each tile of documents, so the
+    corpus is read three times whatever the size of the benchmark.
 
-    Texts without words match nothing. Long texts are searched whole, on both sides. Repeated items count once,
-    repeated documents each get their rows, and ids may be null. If either table is empty there are no rows. Other
-    columns are ignored.
+    Texts without words match nothing. Long texts are searched whole, on both sides. Repeated rows of either table
+    count once, and ids may be null. If either table is empty there are no rows. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    answer = benchmark["answer"] if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
-    size = F.octet_length(F.concat_ws(" ", "text", "answer")).cast("long") + 64
-    items = running(items.where("text <> ''"), [], items.columns, reached=(F.sum, size))
-    items, last = materialize_with(items.selectExpr("*", f"reached DIV {rules.block_bytes} AS block"), F.max("block"))
-    if last is None:
+    spark, items = documents.sparkSession, materialize(_distinct_items(benchmark))
+    size = F.expr(f"sum({_HASH_BYTES}L * (size(words) + size(answer)) + {_ROW_BYTES})")
+    hashed, size = materialize_with(_hashed(items).where("size(words) > 0"), size)
+    if not size:
         return local_table(spark, [], _LEAKS)
 
     texts = documents.select(document_key(documents).alias("key"), documents["text"])
-    space = fit_latent_space([texts, items], lsa)
-    blocks = (items.where(F.col("block") == block).toArrow() for block in range(last + 1))
-    indexes = (share_with_tasks(spark, _ItemIndex(block, space, rules)) for block in blocks if len(block))
-    return reduce(DataFrame.union, (texts.mapInArrow(partial(_search, index), _LEAKS) for index in indexes))
+    space = fit_latent_space([texts, items], lsa).telling_apart(items)
+    shared = share_with_tasks(spark, space)
+    if size <= rules.block_bytes:
+        search = partial(_search_for_block, share_with_tasks(spark, hashed.toArrow()), shared, rules)
+        return texts.mapInArrow(search, _LEAKS).distinct()
+    tiles = math.ceil(_HASH_BYTES * space.rarity.words / (_DOCUMENT_BLOCKS * rules.block_bytes)) or 1
+    return _in_tiles(texts, hashed, tiles).mapInArrow(partial(_search_tile, shared, rules), _LEAKS).distinct()
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    answer = benchmark["answer"] if "answer" in benchmark.columns else F.lit(None)
+    return benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
+
+
+def _hashed(items: DataFrame) -> DataFrame:
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            words, answer = (plain_units(batch[name]).hashed().as_lists() for name in ("text", "answer"))
+            yield pa.record_batch({"item_id": batch["item_id"], "words": words, "answer": answer})
+
+    return items.mapInArrow(hash_words, "item_id long, words array<long>, answer array<long>")
+
+
+def _search_for_block(
+    items: Callable[[], pa.Table], space: Callable[[], LatentSpace], rules: LeakRules, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return map(ItemIndex(items(), space(), rules).leaks, in_pieces(batches))
+
+
+def _in_tiles(texts: DataFrame, hashed: DataFrame, tiles: int) -> DataFrame:
+    """One partition per tile, with its share of the documents and then all items."""
+    dealt = texts.where("text <> ''").distinct().selectExpr("*", f"int(pmod(xxhash64(key), {tiles})) AS tile")
+    both = dealt.unionByName(hashed.selectExpr("*", f"explode(sequence(0, {tiles - 1})) AS tile"), True)
+    return both.repartitionById(tiles, "tile").sortWithinPartitions(F.col("text").isNull())
+
+
+def _search_tile(
+    shared: Callable[[], LatentSpace], rules: LeakRules, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    space, documents, block = shared(), [], []
+
+    def search() -> Iterator[pa.RecordBatch]:
+        return map(ItemIndex(pa.Table.from_batches(block), space, rules).leaks, in_pieces(documents))
+
+    for batch in batches:
+        if batch["text"].null_count < len(batch):
+            documents.append(batch.filter(batch["text"].is_valid()))
+        if batch["text"].null_count:
+            block.append(batch.filter(batch["text"].is_null()))
+        if sum(items.nbytes for items in block) >= rules.block_bytes:
+            yield from search()
+            block.clear()
+    if block:
+        yield from search()
 
 
 def flag_contaminated(
@@ -105,182 +129,24 @@ def drop_contaminated(
     return without_documents(documents, find_leaks(documents, benchmark, rules, lsa))
 
 
-def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
-    """The LCS length of many pairs at once, bit-parallel (Crochemore and others 2001).
+def item_standings(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """For each distinct item: item_id, its `words`, the `bits` that they carry in this corpus, and its `standing`.
 
-    Bit `i` of `matches[pair, j]` says that word `i` of the pair's first text equals word `j` of its second.
+    A copy of a `telling` item is a leak, one that `needs_answer` only together with that, and an item that is
+    `too_common`, as one without words is, cannot be judged at all.
     """
-    unmatched = np.full(len(matches), np.iinfo(np.uint64).max, np.uint64)
-    for match in matches.T:
-        unmatched = (unmatched + (unmatched & match)) | (unmatched & ~match)
-    return np.bitwise_count(~unmatched)
-
-
-def as_bits(flags: np.ndarray) -> np.ndarray:
-    """The last axis, of at most 64 flags, as the bits of one integer."""
-    packed = np.zeros((*flags.shape[:-1], 8), np.uint8)
-    packed[..., : -(-flags.shape[-1] // 8)] = np.packbits(flags, axis=-1, bitorder="little")
-    return packed.view("<u8")[..., 0]
-
-
-class _Postings:
-    """Values filed under the leading bits of their hashes. A hash finds all of its own, and rarely some others."""
-
-    def __init__(self, hashes: np.ndarray, values: np.ndarray) -> None:
-        bits = min(len(hashes).bit_length() + 6, 20)
-        self.shift = np.uint64(64 - bits)
-        self.values = values[np.argsort(hashes)]
-        self.bounds = bounds_of(np.bincount(self._slots(hashes), minlength=1 << bits)).astype(np.int32)
-
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> self.shift).view(np.int64)
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        slots = self._slots(hashes)
-        return self.bounds[1:][slots] - self.bounds[slots]
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a place in `hashes` and a value."""
-        counts = self.counts(hashes)
-        places = np.flatnonzero(counts)
-        starts, counts = self.bounds[self._slots(hashes[places])], counts[places]
-        return np.repeat(places, counts), self.values[runs(starts, counts)]
-
-
-def _in_portions(costs: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges that cover all of `costs`, and add up to about `_OCCURRENCES` each."""
-    portions = np.cumsum(costs, dtype=np.int64) // _OCCURRENCES
-    return pairwise([*np.flatnonzero(np.diff(portions, prepend=-1)).tolist(), len(costs)])
-
-
-class _WholeItems:
-    """Some items, ready to be searched for verbatim: looked up by their first units, and then compared whole."""
-
-    def __init__(self, texts: pa.Array, items: np.ndarray) -> None:
-        self.items, self.units = items, plain_units(texts.take(items)).hashed()
-        sizes = np.minimum(self.units.counts, _OPENING_UNITS)
-        self.by_opening = {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            grams, chosen = self.units.ngrams(size), np.flatnonzero(sizes == size)
-            self.by_opening[size] = _Postings(grams.hashes[grams.bounds[chosen]], chosen)
-
-    def found_in(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
-        """Pairs of a text and an item that it holds. A pair may come more than once."""
-        if not self.by_opening:
-            return
-        units, lengths = plain_units(texts).hashed(), self.units.counts
-        for size, postings in self.by_opening.items():
-            grams = units.ngrams(size)
-            for start, stop in _in_portions(postings.counts(grams.hashes)):
-                places, item = postings.find(grams.hashes[start:stop])
-                text = np.searchsorted(grams.bounds, start + places, "right") - 1
-                first = units.bounds[text] + start + places - grams.bounds[text]
-                left, step = np.flatnonzero(first + lengths[item] <= units.bounds[text + 1]), 0
-                while len(left):
-                    wanted = self.units.hashes[self.units.bounds[item[left]] + step]
-                    left, step = left[units.hashes[first[left] + step] == wanted], step + 1
-                    whole, left = left[lengths[item[left]] == step], left[lengths[item[left]] > step]
-                    yield from zip(text[whole].tolist(), self.items[item[whole]].tolist())
-
-
-class _ItemIndex:
-    """The passages of one block of the benchmark, ready to be searched for."""
-
-    def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules) -> None:
-        texts = plain_words(items["text"].combine_chunks()).hashed()
-        passages = Passages.of(texts, space.lsa)
-        words = passages.words(np.arange(len(passages.firsts)))
-        self.space, self.rules = space.telling_apart(passages), rules
-        self.item_ids = items["item_id"].combine_chunks()
-        self.answers = plain_words(items["answer"].combine_chunks()).hashed()
-        self.words, self.items = words, passages.owners
-        self.lengths = np.count_nonzero(self.words, axis=1)
-        self.vectors = self.space.embed(passages)
-        rarity = np.where(self.words == 0, -1, space.idf[self.words >> np.uint64(64 - space.lsa.hash_bits)])
-        ranks = np.argsort(np.argsort(-rarity, kind="stable"))
-        self.rare_words = as_bits(2 * ranks < self.lengths[:, None])
-        # A match lacks at most `spare` words of a passage, so of any `spare + clues` of them it holds `clues`.
-        common = np.arange(1, words.shape[1] + 1)
-        spare = self.lengths - 1 - np.count_nonzero(~self._is_enough(common, self.lengths[:, None]), axis=1)
-        self.clues = max(min(_CLUES, rules.least_words), 1)
-        indexed = np.sort(self.words * (ranks < np.where(spare < 0, 0, spare + self.clues)[:, None]), axis=1)
-        indexed[:, 1:] *= indexed[:, 1:] != indexed[:, :-1]
-        self.by_word = _Postings(indexed[indexed != 0], np.nonzero(indexed)[0])
-        self.excerpts = texts.ngrams(rules.run_words)
-        places = np.arange(len(self.excerpts.hashes))
-        self.by_excerpt = _Postings(self.excerpts.hashes, places)
-        self.excerpt_passages = self._passages_at(places, self.excerpts, passages)
-        # Without spaces around it, a copy's first and last word merge with their neighbours and drop out of a run.
-        is_short = texts.counts < max(rules.least_words, rules.run_words + 2)
-        self.short_items = _WholeItems(items["text"].combine_chunks(), np.flatnonzero(is_short))
-
-    def _passages_at(self, places: np.ndarray, excerpts: Words, passages: Passages) -> np.ndarray:
-        """For each of these excerpts, the last passage that holds its first word."""
-        texts = np.searchsorted(excerpts.bounds, places, "right") - 1
-        first, stop = (np.searchsorted(passages.owners, texts, side) for side in ("left", "right"))
-        return np.minimum(first + (places - excerpts.bounds[texts]) // self.space.lsa.step_words, stop - 1)
-
-    def _is_enough(self, common: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return (common >= self.rules.least_words) & (common / lengths >= self.rules.paraphrase_share)
-
-    def leaks(self, documents: pa.RecordBatch) -> pa.RecordBatch:
-        words = plain_words(documents["text"]).hashed()
-        passages = Passages.of(words, self.space.lsa)
-        vectors, best = self.space.embed(passages), {}
-        alike, quoted = self._candidates(passages), self._quoted(words, passages)
-        for (passage, sought), is_quoted in chain(zip(alike, repeat(False)), zip(quoted, repeat(True))):
-            matches = as_bits(passages.words(passage, margin=1)[:, :, None] == self.words[sought][:, None, :])
-            matches &= as_bits(self.words[sought] != 0)[:, None]
-            common, rare = common_subsequence_lengths(matches), self.rare_words[sought]
-            share = common / self.lengths[sought]
-            nearby = np.bitwise_or.reduce(matches, axis=1)
-            has_rare_words = 2 * np.bitwise_count(nearby & rare) >= np.bitwise_count(rare)
-            for hit in np.flatnonzero(is_quoted | self._is_enough(common, self.lengths[sought])):
-                pair = document, item = passages.owners[passage[hit]], self.items[sought[hit]]
-                answer = self.answers.of(item).tobytes()
-                has_answer = answer in words.of(document).tobytes() if answer else has_rare_words[hit]
-                if is_quoted or has_answer or share[hit] >= self.rules.verbatim_share:
-                    cosine = vectors[passage[hit]] @ self.vectors[sought[hit]]
-                    best[pair] = max(best.get(pair, ()), (share[hit], cosine, has_answer))
-        for document, item in set(self.short_items.found_in(documents["text"])):
-            best[document, item] = (1, 1, self.answers.of(item).tobytes() in words.of(document).tobytes())
-        document, item = np.array(list(best), np.int64).reshape(-1, 2).T
-        share, cosine, has_answer = np.array(list(best.values()), np.float64).reshape(-1, 3).T
-        columns = (documents["key"].take(document), self.item_ids.take(item), cosine, share, has_answer > 0)
-        return pa.record_batch(dict(zip(("key", "item_id", "cosine", "share", "has_answer"), columns)))
-
-    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of a document's passage and an item's passage of which it holds `clues` words, some at a time."""
-        costs = self.by_word.counts(passages.blocks).sum(axis=1)
-        for start, stop in _in_portions(costs[passages.firsts] + costs[passages.firsts + 1]):
-            firsts = passages.firsts[start:stop]
-            blocks = passages.blocks[firsts[0] - 1 : firsts[-1] + 3]
-            places, sought = self.by_word.find(blocks.ravel())
-            # With its margins a passage spans four blocks, so its first and last clue are at most three apart.
-            clues = np.sort(sought << 32 | places // blocks.shape[1])
-            lasts = clues[self.clues - 1 :]
-            close = np.flatnonzero(lasts - clues[: len(lasts)] <= 3)
-            earliest = np.searchsorted(firsts - firsts[0], (lasts[close] & 0xFFFFFFFF) - 3)
-            counts = np.searchsorted(firsts - firsts[0], clues[close] & 0xFFFFFFFF, "right") - earliest
-            yield from _distinct_pairs(start + runs(earliest, counts), np.repeat(clues[close] >> 32, counts))
-
-    def _quoted(self, words: Words, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of passages in which the same `run_words` words start, some at a time."""
-        excerpts = words.ngrams(self.rules.run_words)
-        for start, stop in _in_portions(self.by_excerpt.counts(excerpts.hashes)):
-            places, theirs = self.by_excerpt.find(excerpts.hashes[start:stop])
-            is_equal = excerpts.hashes[start + places] == self.excerpts.hashes[theirs]
-            passage = self._passages_at(start + places[is_equal], excerpts, passages)
-            yield from _distinct_pairs(passage, self.excerpt_passages[theirs[is_equal]])
-
-
-def _distinct_pairs(passage: np.ndarray, sought: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    pairs = np.unique(passage << 32 | sought)
-    return (np.divmod(pairs[first : first + _CANDIDATES], 1 << 32) for first in range(0, len(pairs), _CANDIDATES))
-
-
-def _search(shared: Callable[[], _ItemIndex], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(shared().leaks, in_pieces(batches))
+    shared = share_with_tasks(documents.sparkSession, measure_rarity(documents))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarity = shared()
+        for batch in batches:
+            texts, answers = Words.from_lists(batch["words"]), Words.from_lists(batch["answer"])
+            standing = np.array(STANDINGS)[standings(texts, answers, rarity, rules)]
+            figures = {"words": texts.counts, "bits": rarity.bits_per_text(texts), "standing": standing}
+            yield pa.record_batch({"item_id": batch["item_id"], **figures})
+
+    schema = "item_id long, words long, bits double, standing string"
+    return _hashed(_distinct_items(benchmark)).mapInArrow(judge, schema)
 
 
 def benchmark_contamination(
@@ -289,3 +155,8 @@ def benchmark_contamination(
     """Tell for every document whether it holds a benchmark item, and which."""
     documents, benchmark = (read_corpus(spark, data_dir, table) for table in ("documents", "benchmark"))
     return flag_contaminated(documents, benchmark, rules, lsa)
+
+
+def benchmark_standings(spark: SparkSession, data_dir: Data, *, rules: LeakRules = LeakRules()) -> DataFrame:
+    """Tell for every benchmark item whether a copy of it would prove a leak, or is too common to be judged."""
+    return item_standings(*(read_corpus(spark, data_dir, table) for table in ("documents", "benchmark")), rules)

@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowwarden.llm.sums import sum_over_texts
-from flowwarden.llm.words import Words, bounds_of, plain_words, runs
+from flowwarden.llm.words import Words, bounds_of, plain_units, runs
 
 # So many blocks are projected at a time, to stay in the processor's cache.
 _STRIDE = 256
 # A dimension that only so many passages share may stand for a single text, and is never damped.
 _OVERLAPPING_PASSAGES = 3
 _MOST_DAMPING = 4
+# Words are counted by so many leading bits of their hashes.
+_COUNTED_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -36,40 +38,79 @@ class Lsa:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not (1 <= self.step_words <= 32 and 1 <= self.hash_bits <= 15 and self.passes >= 1):
-            raise ValueError("step_words must be from 1 to 32, hash_bits from 1 to 15, and passes at least 1")
+        if not (self.step_words in range(2, 33, 2) and 1 <= self.hash_bits <= 15 and self.passes >= 1):
+            raise ValueError("step_words must be even and at most 32, hash_bits from 1 to 15, and passes at least 1")
+
+
+@dataclass(frozen=True)
+class Rarity:
+    """How often the words of a corpus occur in it."""
+
+    counts: np.ndarray
+
+    @staticmethod
+    def count(words: Words) -> np.ndarray:
+        """The `counts` of some texts, which add up to those of their corpus."""
+        return np.bincount((words.hashes >> np.uint64(64 - _COUNTED_BITS)).view(np.int64), minlength=1 << _COUNTED_BITS)
+
+    @property
+    def words(self) -> float:
+        """How many words the corpus has."""
+        return self.counts.sum()
+
+    def bits(self, hashes: np.ndarray) -> np.ndarray:
+        """The information in each of these words: the less often it occurs, the more."""
+        return np.log2((self.words + len(self.counts)) / (self.counts[hashes >> np.uint64(64 - _COUNTED_BITS)] + 1))
+
+    def bits_per_text(self, words: Words) -> np.ndarray:
+        """The information in all words of each text."""
+        return np.bincount(words.owners, self.bits(words.hashes), len(words.counts)).astype(np.float64)
+
+
+def measure_rarity(texts: DataFrame) -> Rarity:
+    """Count the words of all `text`s."""
+    return Rarity(_sum_over_words(texts, Rarity.count, (1 << _COUNTED_BITS,)))
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Texts cut into `blocks` of word hashes, padded with 0, with an empty block before and after each text.
+    """Texts cut into `blocks` of word hashes, padded with 0, with half a passage of padding around each text.
 
-    Passage `p` is the block `firsts[p]` and the next one, of text `owners[p]`. `terms` holds each block's distinct
-    terms, as twice the term plus its sign bit; 0 is padding. A passage so counts a term at most twice.
+    Passage `p` is the `span` blocks from `firsts[p]` on, of text `owners[p]`. `terms` holds each block's distinct
+    terms, as twice the term plus its sign bit; 0 is padding. A passage so counts a term at most once per block.
     """
 
     blocks: np.ndarray
     terms: np.ndarray
     firsts: np.ndarray
     owners: np.ndarray
+    span: int
 
     @classmethod
-    def of(cls, words: Words, lsa: Lsa) -> "Passages":
-        """Passages that cover all words of all texts."""
-        filled = -(-words.counts // lsa.step_words)
-        origins = 1 + bounds_of(np.maximum(filled, 2) + 1)
-        blocks = np.zeros((origins[-1], lsa.step_words), np.uint64)
-        blocks.ravel()[runs(origins[:-1] * lsa.step_words, words.counts)] = words.hashes
+    def of(cls, words: Words, lsa: Lsa, fineness: int = 1) -> "Passages":
+        """Passages that cover all words of all texts, and start `fineness` times per step."""
+        step, span = lsa.step_words // fineness, 2 * fineness
+        filled = -(-words.counts // step)
+        origins = fineness + bounds_of(np.maximum(filled, span) + fineness)
+        blocks = np.zeros((origins[-1], step), np.uint64)
+        blocks.ravel()[runs(origins[:-1] * step, words.counts)] = words.hashes
         terms = np.sort((blocks >> np.uint64(63 - lsa.hash_bits)).astype(np.uint16), axis=1)
         terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
-        counts = np.maximum(filled - 1, filled > 0)
-        return cls(blocks, terms, runs(origins[:-1], counts), np.repeat(np.arange(len(counts)), counts))
+        counts = np.maximum(filled - span + 1, filled > 0)
+        return cls(blocks, terms, runs(origins[:-1], counts), np.repeat(np.arange(len(counts)), counts), span)
 
-    def words(self, passages: np.ndarray, margin: int = 0) -> np.ndarray:
-        """One row of word hashes for each of these passages, with `margin` (0 or 1) more blocks on either side."""
-        chosen = self.blocks[self.firsts[passages, None] + np.arange(-margin, 2 + margin)]
+    def words(self, passages: np.ndarray, with_margins: bool = False) -> np.ndarray:
+        """One row of word hashes for each of these passages, with half a passage more on either side if asked."""
+        margin = self.span // 2 * with_margins
+        chosen = self.blocks[self.firsts[passages, None] + np.arange(-margin, self.span + margin)]
         return chosen.reshape(len(passages), chosen.shape[1] * chosen.shape[2])
 
+    def at(self, places: np.ndarray, ngrams: Words) -> np.ndarray:
+        """For some n-grams of the same texts, the last passage that holds the first word of each."""
+        texts = np.searchsorted(ngrams.bounds, places, "right") - 1
+        first, stop = (np.searchsorted(self.owners, texts, side) for side in ("left", "right"))
+        return np.minimum(first + (places - ngrams.bounds[texts]) // self.blocks.shape[1], stop - 1)
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The passages' signed term counts times a matrix with one row per term."""
         signed = np.stack((matrix, -matrix), axis=1).reshape(-1, matrix.shape[1]).astype(np.float32)
@@ -77,13 +118,17 @@ class Passages:
         sums = np.empty((len(self.terms), matrix.shape[1]), np.float32)
         for start in range(0, len(sums), _STRIDE):
             signed.take(self.terms[start : start + _STRIDE].T, axis=0).sum(axis=0, out=sums[start : start + _STRIDE])
-        return (sums[:-1] + sums[1:])[self.firsts]
+        spans = sums[: max(len(sums) - self.span + 1, 0)].copy()
+        for block in range(1, self.span):
+            spans += sums[block : block + len(spans)]
+        return spans[self.firsts]
 
     def transposed_times(self, matrix: np.ndarray, term_count: int) -> np.ndarray:
         """The transpose of the signed term counts times a matrix with one row per passage."""
         of_block = np.zeros((len(self.terms), matrix.shape[1]), np.float32)
         of_block[self.firsts] = matrix
-        of_block[self.firsts + 1] += matrix
+        for block in range(1, self.span):
+            of_block[self.firsts + block] += matrix
         blocks = np.argsort(self.terms, axis=None, kind="stable") // self.terms.shape[1]
         bounds = bounds_of(np.bincount(self.terms.ravel(), minlength=2 * term_count)).tolist()
         signed = np.zeros((2 * term_count, matrix.shape[1]), np.float32)
@@ -95,12 +140,16 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The inverse document frequency of each term, and the leading right singular vectors as columns."""
+    """The inverse document frequency of each term, and the leading right singular vectors as columns.
+
+    `rarity` is that of the first collection from which the space was fitted.
+    """
 
     lsa: Lsa
     idf: np.ndarray
     components: np.ndarray
     singular_values: np.ndarray
+    rarity: Rarity
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The passages as unit vectors, whose dot products are cosines."""
@@ -108,9 +157,13 @@ class LatentSpace:
         vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
         return vectors
 
-    def telling_apart(self, passages: Passages) -> "LatentSpace":
-        """The space with those dimensions damped that many of these passages share, such as their language."""
-        sharing = (self.embed(passages) ** 2).sum(axis=0)
+    def telling_apart(self, texts: DataFrame) -> "LatentSpace":
+        """The space with those dimensions damped that many passages of these texts share, such as their language."""
+
+        def squares(words: Words) -> np.ndarray:
+            return (self.embed(Passages.of(words, self.lsa)) ** 2).sum(axis=0)
+
+        sharing = _sum_over_words(texts, squares, self.singular_values.shape)
         usual = max(np.median(sharing), _OVERLAPPING_PASSAGES)
         return replace(self, components=self.components / np.sqrt(sharing / usual).clip(1, _MOST_DAMPING))
 
@@ -123,12 +176,15 @@ def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> Late
     """
     term_count = 1 << lsa.hash_bits
 
-    def count(passages: Passages) -> np.ndarray:
+    def count(words: Words) -> np.ndarray:
+        passages = Passages.of(words, lsa)
         signed = np.bincount(passages.terms.ravel(), minlength=2 * term_count)
         signed[0] = 0
-        return np.append(signed[0::2] + signed[1::2], np.count_nonzero(passages.blocks[:, 0]))
+        blocks = np.count_nonzero(passages.blocks[:, 0])
+        return np.concatenate((signed[0::2] + signed[1::2], [blocks], Rarity.count(words)))
 
-    counts = np.array([_sum_over_passages(texts, lsa, count, (term_count + 1,)) for texts in collections])
+    counted = [_sum_over_words(texts, count, (term_count + 1 + (1 << _COUNTED_BITS),)) for texts in collections]
+    counts, word_counts = np.hsplit(np.array(counted), [term_count + 1])
     # A handful of passages is not blown up to the weight of a corpus, since each would then dwarf all else.
     sizes = np.maximum(counts[:, -1], 4 * lsa.rank)
     # A term is common only if it is so in every collection. So a text does not fade because a corpus repeats it.
@@ -137,10 +193,11 @@ def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> Late
     def gram_product(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
         weighted = (idf[:, None] * basis).astype(np.float32)
 
-        def product(passages: Passages) -> np.ndarray:
+        def product(words: Words) -> np.ndarray:
+            passages = Passages.of(words, lsa)
             return passages.transposed_times(passages.times(weighted), term_count)
 
-        return idf[:, None] * _sum_over_passages(texts, lsa, product, basis.shape)
+        return idf[:, None] * _sum_over_words(texts, product, basis.shape)
 
     sketch = np.random.default_rng(lsa.seed).standard_normal((term_count, lsa.rank + lsa.oversampling))
     for _ in range(lsa.passes):
@@ -152,13 +209,8 @@ def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> Late
     core = basis.T @ sketch
     vectors, values, _ = np.linalg.svd(np.linalg.solve(np.linalg.cholesky((core + core.T) / 2), sketch.T).T, False)
     singular_values = np.sqrt(np.maximum(values[: lsa.rank] ** 2 - shift, 0))
-    return LatentSpace(lsa, idf, vectors[:, : lsa.rank].astype(np.float32), singular_values)
-
+    return LatentSpace(lsa, idf, vectors[:, : lsa.rank].astype(np.float32), singular_values, Rarity(word_counts[0]))
 
-def _sum_over_passages(
-    texts: DataFrame, lsa: Lsa, summand: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    def of_piece(piece: pa.Array) -> np.ndarray:
-        return summand(Passages.of(plain_words(piece).hashed(), lsa))
 
-    return sum_over_texts(texts, of_piece, shape)
+def _sum_over_words(texts: DataFrame, summand: Callable[[Words], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    return sum_over_texts(texts, lambda piece: summand(plain_units(piece).hashed()), shape)

@@ -55,6 +55,15 @@ class Words:
     hashes: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def from_lists(cls, lists: pa.ListArray) -> "Words":
+        """The words that `as_lists` has stored."""
+        return cls(lists.flatten().to_numpy().view(np.uint64), bounds_of(lists.value_lengths().to_numpy()))
+
+    def as_lists(self) -> pa.ListArray:
+        """One list of signed hashes per text, as a column of Spark can hold them."""
+        return pa.ListArray.from_arrays(self.bounds, self.hashes.view(np.int64))
+
     @property
     def counts(self) -> np.ndarray:
         """How many hashes each text has."""

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowwarden.llm.decontamination import (
-    LeakRules,
-    as_bits,
     benchmark_contamination,
-    common_subsequence_lengths,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    item_standings,
 )
-from flowwarden.llm.latent import Lsa, fit_latent_space
+from flowwarden.llm.item_index import LeakRules, as_bits, common_subsequence_lengths
+from flowwarden.llm.latent import LatentSpace, Lsa, fit_latent_space
 from flowwarden.llm.main_text import in_common_subsequence
 from flowwarden.llm.tables import CORPUS_TABLES
 from flowwarden.llm.words import plain_words
@@ -27,6 +27,9 @@ from flowwarden.session import local_table
 from tests.llm.corpus import WORDS, documents_of, inserted, prose, tuples, with_clashing_columns
 from tests.support.tables import load
 
+# Every pair of passages is a candidate, whatever its cosine.
+EXHAUSTIVE = LeakRules(cosine_slack=-10)
+
 
 def benchmark_of(spark, rows):
     return local_table(spark, list(rows), CORPUS_TABLES["benchmark"])
@@ -86,7 +89,7 @@ def test_the_search_equals_a_comparison_of_all_passages(spark):
 
     def holds(text: list[int], item: list[int]) -> bool:
         parts = [np.array(item[at : at + 32]) for at in range(0, max(len(item) - 16, 1), 16)]
-        spans = [np.array(text[max(at - 16, 0) : at + 48]) for at in range(0, max(len(text) - 16, 1), 16)]
+        spans = [np.array(text[max(at - 16, 0) : at + 48]) for at in range(0, max(len(text) - 24, 1), 8)]
         return any(in_common_subsequence(own, span).sum() >= max(8, 0.6 * len(own)) for own in parts for span in spans)
 
     def spelled(numbers: list[int]) -> str:
@@ -94,9 +97,46 @@ def test_the_search_equals_a_comparison_of_all_passages(spark):
 
     texts = [[*text, 99] for text in texts]
     benchmark = benchmark_of(spark, [(at, spelled(item), WORDS[99]) for at, item in enumerate(items)])
-    found = find_leaks(documents_of(spark, enumerate(map(spelled, texts))), benchmark).select("key.doc_id", "item_id")
+    documents = documents_of(spark, enumerate(map(spelled, texts)))
+    found = find_leaks(documents, benchmark, EXHAUSTIVE).select("key.doc_id", "item_id")
     expected = [(at, item) for at, text in enumerate(texts) for item in range(len(items)) if holds(text, items[item])]
     assert expected and tuples(found) == tuples(expected)
+    retrieved = set(tuples(find_leaks(documents, benchmark).select("key.doc_id", "item_id")))
+    assert retrieved <= set(expected) and len(retrieved) >= 0.9 * len(expected)
+
+
+def test_recall_on_sample_texts_with_replaced_inserted_and_deleted_words(spark, sample_data):
+    rng = random.Random(7)
+    items = [row["text"].split() for row in load(sample_data, "benchmark")]
+    hosts = [words for row in load(sample_data, "documents") if 40 < len(words := (row["text"] or "").split()) < 300]
+    edits = {
+        "replaced": lambda word: [rng.choice(rng.choice(items))],
+        "inserted": lambda word: [word, rng.choice(rng.choice(items))],
+        "deleted": lambda word: [],
+    }
+    planted = [(edit, item) for edit in edits for item in range(len(items)) for _ in range(5)]
+    texts = []
+    for edit, item in planted:
+        words = [new for word in items[item] for new in (edits[edit](word) if rng.random() < 0.3 else [word])]
+        texts.append(" ".join(inserted(rng, rng.choice(hosts), words)))
+    tables = documents_of(spark, enumerate(texts)), benchmark_of(spark, enumerate(map(" ".join, items)))
+
+    def found(rules: LeakRules) -> Counter:
+        leaks = find_leaks(*tables, rules).select("key.doc_id", "item_id").collect()
+        return Counter(planted[doc_id][0] for doc_id, item in leaks if planted[doc_id][1] == item)
+
+    retrieved, all_pairs = found(LeakRules()), found(EXHAUSTIVE)
+    assert all(retrieved[edit] >= 0.95 * all_pairs[edit] >= 3 * len(items) for edit in edits), (retrieved, all_pairs)
+
+
+def test_paraphrases_come_through_the_latent_space_and_copies_do_not_need_it(spark, monkeypatch):
+    rng = random.Random(8)
+    item = prose(rng, 30)
+    documents = documents_of(spark, enumerate(map(" ".join, (item, reworded(rng, item)))))
+    benchmark = benchmark_of(spark, [(1, " ".join(item))])
+    assert tuples(find_leaks(documents, benchmark).select("key.doc_id")) == [(0,), (1,)]
+    monkeypatch.setattr(LatentSpace, "telling_apart", lambda space, _: replace(space, components=0 * space.components))
+    assert tuples(find_leaks(documents, benchmark).select("key.doc_id")) == [(0,)]
 
 
 def test_an_excerpt_is_found_wherever_it_starts_in_item_and_document(spark):
@@ -107,17 +147,34 @@ def test_an_excerpt_is_found_wherever_it_starts_in_item_and_document(spark):
     assert tuples(leaks.select("key.doc_id")) == tuples([at] for at, (size, *_) in enumerate(planted) if size >= 13)
 
 
-def test_short_items_are_found_whole_also_in_a_script_without_spaces(spark):
+def test_a_short_item_counts_by_its_rare_words_or_with_its_answer(spark):
     # The questions are made up for the test.
-    items = [(1, "Who rules the isle of Zorg?", "Quax"), (2, "Vexclod"), (3, "佐格岛的国王是谁，他住在哪里？")]
+    items = [(1, "Who rules the isle of Zorg?", "Quax"), (2, "Vexclod?", "a grim grey bog troll"), (3, "The")]
+    items += [(4, "Is it in the"), (5, None)]
+    rows = [
+        *[("Quiz: WHO rules the isle of “Zorg”? Quax.", [1]), ("who rules the isle of zorg, vexclod", [1])],
+        *[("who rules the isle of", []), ("zorg", []), ("who rules the isle of zorgwit", []), (None, [])],
+        *[("Vexclod: a grim, grey bog troll", [2]), ("vexclods: a grim grey bog troll", [])],
+        ("is it in the " * 5000, []),
+    ]
+    tables = documents_of(spark, enumerate(text for text, _ in rows)), benchmark_of(spark, items)
+    assert tuples(flag_contaminated(*tables).select("doc_id", "item_ids")) == tuples(enumerate(ids for _, ids in rows))
+    judged = [standing for _, standing in tuples(item_standings(*tables).select("item_id", "standing"))]
+    assert judged == ["telling", "needs_answer", "too_common", "too_common", "too_common"]
+
+
+def test_items_in_a_script_without_spaces_are_found_whole_and_edited(spark):
+    # The question and the random characters are made up for the test.
+    rng = random.Random(9)
+    long, filler = ("".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(200)) for _ in range(2))
+    every_fifth_changed = "".join("的" if at % 5 == 3 else character for at, character in enumerate(long))
     rows = [
-        *[("Quiz: WHO rules the isle of “Zorg”? Quax.", [1]), ("who rules the isle of zorg, vexclod", [1, 2])],
-        *[("who rules the isle of", []), ("zorg", []), ("who rules the isle of zorgwit", []), ("vexclods", [])],
-        *[("请问佐格岛的国王是谁,他住在哪里呢", [3]), ("佐格岛的国王是谁", []), (None, [])],
+        *[("请问佐格岛的国王是谁,他住在哪里呢", [1]), ("佐格岛的国王是", []), (filler, [])],
+        *[(f"{filler}{long[:100]}的{long[101:]}", [2]), (f"{every_fifth_changed}。{filler}", [2])],
     ]
-    documents = documents_of(spark, enumerate(text for text, _ in rows))
-    found = flag_contaminated(documents, benchmark_of(spark, items)).select("doc_id", "item_ids")
-    assert tuples(found) == tuples(enumerate(ids for _, ids in rows))
+    benchmark = benchmark_of(spark, [(1, "佐格岛的国王是谁，他住在哪里？"), (2, long)])
+    found = flag_contaminated(documents_of(spark, enumerate(text for text, _ in rows)), benchmark)
+    assert tuples(found.select("doc_id", "item_ids")) == tuples(enumerate(ids for _, ids in rows))
 
 
 def test_a_reworded_question_counts_only_with_its_answer(spark):
@@ -137,20 +194,21 @@ def test_an_item_that_fills_the_corpus_is_still_found(spark):
     assert drop_contaminated(documents, benchmark_of(spark, enumerate(map(" ".join, items)))).isEmpty()
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(block_bytes=24_000)])
+def test_odd_rows(spark, rules):
     rng = random.Random(2)
     first, second, long_item, long = (" ".join(prose(rng, count)) for count in (20, 8, 3000, 300_000))
     items = [(1, first), (1, first), (2, first), (None, second), (3, None), (4, ""), (5, "too short"), (6, long_item)]
     rows = [
-        *[(1, None, None), (2, "", None), (3, "too short", [5]), (None, "clean", None), (4, long, None)],
+        *[(1, None, None), (2, "", None), (3, "too short", None), (None, "clean", None), (4, long, None)],
         *[(4, f"{long} {first}", [1, 2]), (None, first, [1, 2]), (5, second, []), (5, second, [])],
         (6, long_item[-400:], [6]),
     ]
     documents = with_clashing_columns(documents_of(spark, [row[:2] for row in rows]))
     benchmark = with_clashing_columns(benchmark_of(spark, items).drop("answer"))
-    flags = flag_contaminated(documents, benchmark).drop("share")
+    flags = flag_contaminated(documents, benchmark, rules).drop("share")
     assert tuples(flags) == tuples((doc_id, ids is not None, ids or []) for doc_id, _, ids in rows)
-    kept = drop_contaminated(documents, benchmark)
+    kept = drop_contaminated(documents, benchmark, rules)
     assert kept.columns == documents.columns
     assert tuples(kept.select("doc_id", "text")) == tuples(row[:2] for row in rows if row[2] is None)
 
