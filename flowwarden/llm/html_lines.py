@@ -1,7 +1,8 @@
-"""The visible text of a page as one line per block, without what its markup declares to be page furniture."""
+"""The visible text of a page as one line per block, each with what the markup around it suggests."""
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -15,74 +16,117 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING = frozenset("dd dt li option td th tr".split())
 # Elements that hold running text, as opposed to layout.
-_PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-# Elements, ARIA roles and words in class names or ids that mean furniture.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object option script select style svg "
-    "template textarea title video".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+# Elements whose content is code, a control or a fallback, and no text of the page.
+_INVISIBLE = frozenset(
+    "audio button canvas iframe noscript object option script select style svg template textarea title video".split()
 )
+# Elements, ARIA roles and words in class names or ids that mean furniture.
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form navigation search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "sponsor sponsored subscribe".split()
+_COMMENT_NAMES = frozenset("comment comments replies".split())
+_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav "
+    "navbar navigation newsletter notice pagination popup promo related share sidebar sponsor sponsored "
+    "subscribe".split()
 )
 # A class such as `has-sidebar` describes a layout, not its element.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no)[-_]\S*")
 # A character number far beyond the last code point, whose digits Python may refuse to convert.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
+# How clearly markup says furniture: by a word in a name, by a whole name, or by a tag or role.
+HINTED, NAMED, DECLARED = 1, 2, 3
+
+
+@dataclass(eq=False, slots=True)
+class Suspect:
+    """An element that may be furniture, by its `label` and to some `grade`, inside the `outer` such element.
+
+    `depth` counts it and all outer ones. `weight` is their highest grade, but a form weighs as a mere hint, since some
+    sites wrap whole pages in one.
+    """
+
+    label: str
+    grade: int
+    weight: int = 0
+    depth: int = 0
+    outer: "Suspect | None" = None
+
+
+class Context(NamedTuple):
+    """An open element. `article` numbers the outermost article around it from 1, and `heading` is a tag such as h1."""
+
+    suspect: Suspect
+    tag: str = ""
+    is_invisible: bool = False
+    article: int = 0
+    in_main: bool = False
+    heading: str = ""
+    is_prose: bool = False
+    in_link: bool = False
+
 
 class Line(NamedTuple):
-    """A block's text, and what the markup says about it. `is_link` means that it is mostly the text of links.
+    """A block's text. `is_link` means that it is mostly the text of links.
 
     `joint_depth` counts the elements that hold both this line and the one before it.
     """
 
     text: str
-    in_article: bool
-    is_prose: bool
-    is_headline: bool
+    context: Context
     is_link: bool
     joint_depth: int
 
 
-class _Context(NamedTuple):
-    tag: str = ""
-    is_furniture: bool = False
-    in_article: bool = False
-    is_prose: bool = False
-    in_link: bool = False
+class Page(NamedTuple):
+    """The `suspects` come in the order of their start tags, and `around_articles` has the one around each article."""
+
+    title: str
+    lines: list[Line]
+    suspects: list[Suspect]
+    around_articles: dict[int, Suspect]
 
 
-def page_lines(html: str | None) -> tuple[str, list[Line]]:
+def page_lines(html: str | None) -> Page:
     """The title and the lines of a page, with references decoded and white space collapsed. Any text can be read."""
     reader = _LineReader()
     # Browsers take `<![` for the start of a comment, where the parser would stop at an unknown marked section.
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or "").replace("<![", "<!-["))
     reader.close()
     reader.end_line()
-    return reader.title, reader.lines
+    return Page(reader.title, reader.lines, reader.suspects, reader.around_articles)
+
 
+def _suspicion(tag: str, attributes: dict[str, str | None], outer: Context) -> tuple[int, str]:
+    """The grade to which an element looks like furniture, or 0, and the tag, role or name that says so."""
+    if tag in _FURNITURE_TAGS or tag == "header" and not (outer.article or outer.in_main):
+        return DECLARED, tag
+    if attributes.get("role") in _FURNITURE_ROLES:
+        return DECLARED, attributes["role"]
+    names, found = f"{attributes.get('class') or ''} {attributes.get('id') or ''}", [(0, "")]
+    if names != " " and tag not in ("html", "body") and not (outer.is_prose and tag in _INLINE):
+        for words in (re.findall("[a-z]+", name) for name in _LAYOUT_NAME.sub("", names.lower()).split()):
+            if not _FURNITURE_NAMES.isdisjoint(words):
+                # Reader comments are prose that no other page shares, so their names have to count for more.
+                holds_comments = tag not in _HEADINGS and not _COMMENT_NAMES.isdisjoint(words)
+                grade = NAMED if _FURNITURE_NAMES.issuperset(words) else HINTED
+                found.append((grade + holds_comments, "-".join(words)))
+    return max(found)
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], outer: _Context) -> bool:
-    if tag in _FURNITURE_TAGS or tag == "header" and not outer.in_article:
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
-        return True
-    names = _LAYOUT_NAME.sub("", f"{attributes.get('class')} {attributes.get('id')}".lower())
-    is_named = not (outer.is_prose and tag in _INLINE) and not _FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", names))
-    return is_named or attributes.get("role") in _FURNITURE_ROLES
+
+def _is_invisible(tag: str, attributes: dict[str, str | None]) -> bool:
+    is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    return tag in _INVISIBLE or is_hidden and tag not in ("html", "body")
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.title, self.lines = "", []
-        self._open, self._open_tags = [_Context()], Counter()
-        self._pieces, self._link_chars, self._marks, self._joint_depth = [], 0, (), 0
+        self.title, self.lines, self.suspects, self.around_articles = "", [], [Suspect("", 0)], {}
+        self._open, self._open_tags = [Context(self.suspects[0])], Counter()
+        self._pieces, self._link_chars, self._context, self._joint_depth = [], 0, None, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -92,15 +136,31 @@ class _LineReader(HTMLParser):
             if tag in _SELF_ENDING and self._open[-1].tag == tag:
                 self._close(tag)
         if tag not in _VOID:
-            outer, attributes = self._open[-1], dict(attrs)
-            # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
-            is_main = "main" in (tag, attributes.get("role"))
-            is_furniture = not is_main and (outer.is_furniture or _is_furniture(tag, attributes, outer))
-            in_article = outer.in_article or tag == "article" or attributes.get("itemprop") == "articleBody"
-            is_prose, in_link = outer.is_prose or tag in _PROSE, outer.in_link or "href" in attributes
-            self._open.append(_Context(tag, is_furniture, in_article, is_prose, in_link))
+            self._open.append(self._inner_context(tag, dict(attrs), self._open[-1]))
             self._open_tags[tag] += 1
 
+    def _inner_context(self, tag: str, attributes: dict[str, str | None], outer: Context) -> Context:
+        suspect, article, is_main = outer.suspect, outer.article, "main" in (tag, attributes.get("role"))
+        grade, label = _suspicion(tag, attributes, outer)
+        if is_main:
+            suspect = self.suspects[0]
+        if not article and (tag == "article" or attributes.get("itemprop") == "articleBody"):
+            article = len(self.around_articles) + 1
+            self.around_articles[article] = suspect
+        if grade and not is_main:
+            weight = max(suspect.weight, HINTED if label == "form" else grade)
+            self.suspects.append(suspect := Suspect(label, grade, weight, suspect.depth + 1, suspect))
+        return Context(
+            suspect,
+            tag,
+            not is_main and (outer.is_invisible or _is_invisible(tag, attributes)),
+            article,
+            outer.in_main or is_main,
+            tag if tag in _HEADINGS else outer.heading,
+            outer.is_prose or tag in _PROSE,
+            outer.in_link or "href" in attributes,
+        )
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.end_line()
@@ -110,16 +170,21 @@ class _LineReader(HTMLParser):
         context = self._open[-1]
         if context.tag == "title":
             self.title = self.title or data
-        elif not context.is_furniture:
+        elif not context.is_invisible:
+            if bare := data.strip():
+                # A suspect is deleted whole or not at all, so even an inline one shares no line with other text.
+                if self._context and self._context.suspect is not context.suspect:
+                    self.end_line()
+                self._context = context
+                self._link_chars += len(bare) * context.in_link
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) * context.in_link
-            self._marks = context.in_article, context.is_prose, self._open_tags["h1"] > 0
 
     def end_line(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.lines.append(Line(text, *self._marks, 3 * self._link_chars > 2 * len(text), self._joint_depth))
+        if self._context:
+            text = " ".join("".join(self._pieces).split())
+            self.lines.append(Line(text, self._context, 3 * self._link_chars > 2 * len(text), self._joint_depth))
             self._joint_depth = len(self._open) - 1
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._context = [], 0, None
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, if any, and all that were left open inside it."""

@@ -3,9 +3,8 @@
 Neighbouring URLs share a template, so the lines that two such pages have in common, in the same order, are the
 template. Only hashes of lines are sorted and paired; the pages themselves are not.
 
-Differencing cannot see furniture that changes from page to page, such as adverts, and would delete a paragraph that
-two articles happen to share. So markup has the last word where it is explicit: declared furniture always goes, and
-running text inside an `article` always stays.
+Menus and adverts that change from page to page are aligned by their slots (see `page_parts`). Markup settles the two
+things that differencing cannot: what no sibling has in any form, and a paragraph that two articles happen to share.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,28 +16,33 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm.html_lines import Line, page_lines
+from flowwarden.llm.html_lines import page_lines
+from flowwarden.llm.page_parts import page_parts
 from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.words import bounds_of, piece_ranges
 from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.ordering import number_rows
-from flowwarden.session import arrow_schema, materialize, materialize_with
+from flowwarden.session import arrow_schema, materialize, materialize_with, new_work_path
 from flowwarden.sources.tables import Data
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-_DELETIONS = "content long, shared array<int>, is_open boolean"
+# An outline is all that pairing needs of a page: a hash, a length and the marks of each part.
+_PARSED = """
+    page_id long, url string, outline struct<title: long, hashes: binary, lengths: binary, marks: binary>,
+    parts array<string>, joint_depths binary"""
+_TEXTS = "page_id long, url string, text string, shared_lines int"
+_DELETIONS = "content long, shared binary, is_open boolean"
 _SIBLINGS = "array<struct<remoteness: array<long>, is_shared: binary>>"
 _FINDS = f"content long, found {_SIBLINGS}"
 
+_RULED_OUT, _PROTECTED, _PROSE, _HEADLINE = 1, 2, 4, 8
+
 # Each further search for siblings goes so many times as far as the one before.
 _WIDENING = 16
 
-# With less than this share of a page's text, an `article` element is a mere teaser.
-_LEAST_ARTICLE, _LEAST_HEADED_ARTICLE = 1 / 3, 1 / 20
-
 
 @dataclass(frozen=True)
 class Pairing:
@@ -46,7 +50,7 @@ class Pairing:
 
     A neighbour with the same title that would leave less than `least_own_share` of a page's text is a copy of the
     page and not a sibling, so the next nearest is tried. Running text must also be in `witnesses` more siblings.
-    While a page lacks its partner or witnesses, the search widens, up to its whole host.
+    While a missing partner or witness could change a page's text, the search widens, up to its whole host.
     """
 
     reach: int = 3
@@ -63,34 +67,59 @@ def extract_main_text(pages: DataFrame, pairing: Pairing = Pairing()) -> DataFra
     """For each row of `pages` (page_id, url, html): page_id, url, text, n_chars and shared_lines.
 
     The text is the page's remaining blocks in order, one per line; shared_lines counts those that differencing
-    deleted. Text outside the `article` goes as well. A page without one loses its lines of links, and is narrowed
-    to the element that holds its headline and at least half of its text.
+    deleted. Declared furniture and text outside the `article` go even if no sibling has them. A page without an
+    article loses its lines of links, and is narrowed to the element that holds its headline and half of its text.
 
     Null or empty HTML gives an empty text, and long pages are read whole. A page without a URL or without a
     sibling on its host is judged by its markup alone. Of equally near partners, the one that is closer and then
     earlier in URL order is taken. Pages of a host with the same title and lines count as one, at the first of their
     URLs, and lose the same lines. An empty table gives no rows, and other columns are ignored.
     """
-    key = F.struct(F.xxhash64("url").alias("url_hash"), F.xxhash64("html").alias("html_hash"))
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html", key.alias("key"))
-    marked = pages.join(broadcast_if_small(_template_lines(pages, pairing)), "key", "left").drop("key")
-    texts = marked.mapInArrow(_extract, "page_id long, url string, text string, shared array<int>")
-    return texts.selectExpr(
-        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "coalesce(array_size(shared), 0) AS shared_lines"
+    parsed = _parsed(pages)
+    marked = parsed.join(broadcast_if_small(_shared_parts(parsed, pairing)), "content", "left")
+    texts = marked.select("page_id", "url", "parts", "outline.marks", "joint_depths", "shared")
+    return texts.mapInArrow(_extract, _TEXTS).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "shared_lines"
     )
 
 
-def _template_lines(pages: DataFrame, pairing: Pairing) -> DataFrame:
-    """The `key` of each page that has lines to delete, and their numbers as `shared`.
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each page's parts, stored by column so that it is parsed once and pairing reads none of its text."""
+    schema, path = arrow_schema(_PARSED), new_work_path(pages.sparkSession, "parsed_pages")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch[rows] for batch in batches for rows in piece_ranges(batch["html"])):
+            yield pa.RecordBatch.from_pylist([page | _taken_apart(page["html"]) for page in batch.to_pylist()], schema)
+
+    parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(parse, _PARSED)
+    located = parsed.withColumn("host", F.lower(F.regexp_extract("url", _URL, 1)))
+    located = located.withColumn("content", F.xxhash64("host", "outline"))
+    located.write.parquet(path, compression="zstd")
+    return pages.sparkSession.read.schema(located.schema).parquet(path)
+
+
+def _taken_apart(html: str | None) -> dict:
+    page = page_lines(html)
+    parts = page_parts(page)
+    flags = np.array([(part.is_ruled_out, part.is_protected, part.is_prose, part.is_headline) for part in parts], bool)
+    outline = {
+        "title": xxhash.xxh3_64_intdigest(page.title.encode()) >> 1,
+        "hashes": b"".join(xxhash.xxh3_64_digest((part.slot or part.text).encode(), bool(part.slot)) for part in parts),
+        "lengths": np.array([0 if part.slot else len(part.text) for part in parts], np.int32).tobytes(),
+        "marks": np.packbits(flags.reshape(-1, 4), axis=1, bitorder="little").tobytes(),
+    }
+    joint_depths = np.array([part.joint_depth for part in parts], np.int32).tobytes()
+    return {"outline": outline, "parts": [part.text for part in parts], "joint_depths": joint_depths}
+
+
+def _shared_parts(parsed: DataFrame, pairing: Pairing) -> DataFrame:
+    """Each `content` that has parts to delete, with one bit per part as `shared`.
 
     Distinct pages are numbered in URL order and cut into runs of equal length, whatever their hosts. Those near the
     end of a run also visit the next one, so that the cuts do not change anyone's partner.
     """
-    host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.regexp_extract("url", _URL, 2)
-    located = pages.select("key", host.alias("host"), path.alias("path"), "html").where("host <> ''")
-    outlines = materialize(located.withColumn("outline", _outline(F.col("html"))).drop("html"))
-    outlines = outlines.where("length(outline.hashes) > 0").withColumn("content", F.xxhash64("host", "outline"))
-    distinct = outlines.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
+    copies = parsed.where("host <> '' AND length(outline.hashes) > 0").groupBy("host", "content")
+    distinct = copies.agg(F.min(F.regexp_extract("url", _URL, 2)).alias("path"), F.first("outline").alias("outline"))
     numbered, _ = number_rows(distinct, ["host", "path", "content"])
     near = (F.floor((F.col("row_no") + step) / pairing.run_pages) for step in (-pairing.reach, pairing.reach))
     runs = numbered.withColumn("run", F.explode(F.sequence(*near))).groupBy("run")
@@ -99,8 +128,7 @@ def _template_lines(pages: DataFrame, pairing: Pairing) -> DataFrame:
     found, any_open = materialize_with(found, F.max("is_open"))
     if any_open:
         found = found.where("NOT is_open").union(_look_further(numbered, found.where("is_open"), pairing))
-    deletions = broadcast_if_small(found.where("size(shared) > 0").drop("is_open"))
-    return outlines.select("key", "content").distinct().join(deletions, "content").drop("content")
+    return found.where("shared IS NOT NULL").drop("is_open")
 
 
 def _look_further(numbered: DataFrame, lacking: DataFrame, pairing: Pairing) -> DataFrame:
@@ -148,25 +176,6 @@ def _siblings_between(
     return finds.groupBy("content").agg(F.flatten(F.collect_list("found")).alias("found"))
 
 
-def _outline(html: Column) -> Column:
-    @F.arrow_udf("title long, hashes binary, lengths binary, in_article binary, is_prose binary")
-    def outline(pages: pa.Array) -> pa.Array:
-        outlines = []
-        for title, lines in (page_lines(page.as_py()) for page in pages):
-            outlines.append(
-                {
-                    "title": xxhash.xxh3_64_intdigest(title.encode()) >> 1,
-                    "hashes": b"".join(xxhash.xxh3_64_digest(line.text.encode()) for line in lines),
-                    "lengths": np.array([len(line.text) for line in lines], np.int32).tobytes(),
-                    "in_article": bytes(line.in_article for line in lines),
-                    "is_prose": bytes(line.is_prose for line in lines),
-                }
-            )
-        return pa.array(outlines)
-
-    return outline(html)
-
-
 def _difference_run(run: pa.Table, pairing: Pairing) -> Iterator[dict]:
     pages = run.sort_by("row_no").to_pylist()
     for place, page in enumerate(pages):
@@ -221,17 +230,19 @@ def _shared_unless_copy(own: dict, lines: np.ndarray, has_same_title: bool, pair
 
 
 def _deletion(page: dict, siblings: Iterator[np.ndarray], pairing: Pairing) -> dict:
-    """The deletable lines that a page has `shared` with its first sibling. It `is_open` if more siblings would help."""
-    is_prose, in_article = (np.frombuffer(page["outline"][flags], bool) for flags in ("is_prose", "in_article"))
+    """The deletable parts that a page has `shared` with its first sibling. It `is_open` if more siblings would help."""
+    marks = np.frombuffer(page["outline"]["marks"], np.uint8)
+    is_undecided = marks & (_RULED_OUT | _PROTECTED) == 0
     if (with_partner := next(siblings, None)) is None:
-        return {"content": page["content"], "shared": [], "is_open": not (is_prose & in_article).all()}
-    is_template = with_partner & ~(is_prose & in_article)
+        return {"content": page["content"], "shared": None, "is_open": bool(is_undecided.any())}
+    is_template, needs_witnesses = with_partner & (marks & _PROTECTED == 0), is_undecided & (marks & _PROSE > 0)
     # Two articles may share a paragraph by chance, so one goes only if the next siblings have it too.
-    witnesses = list(islice(siblings, pairing.witnesses if (is_template & is_prose).any() else 0))
+    witnesses = list(islice(siblings, pairing.witnesses if (is_template & needs_witnesses).any() else 0))
     for is_shared in witnesses:
-        is_template &= is_shared | ~is_prose
-    is_open = len(witnesses) < pairing.witnesses and bool((is_template & is_prose).any())
-    return {"content": page["content"], "shared": np.flatnonzero(is_template).tolist(), "is_open": is_open}
+        is_template &= is_shared | ~needs_witnesses
+    is_open = len(witnesses) < pairing.witnesses and bool((is_template & needs_witnesses).any())
+    shared = np.packbits(is_template).tobytes() if is_template.any() else None
+    return {"content": page["content"], "shared": shared, "is_open": is_open}
 
 
 def in_common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -260,29 +271,30 @@ def _common_lengths(items: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (batch[rows] for batch in batches for rows in piece_ranges(batch["html"])):
-        pages = zip(batch["html"].to_pylist(), batch["shared"].to_pylist())
-        texts = [_main_text(page_lines(html)[1], set(shared or ())) for html, shared in pages]
-        yield batch.set_column(batch.schema.get_field_index("html"), "text", pa.array(texts, pa.string()))
-
-
-def _main_text(lines: list[Line], shared: set[int]) -> str:
-    """What differencing left, narrowed to the `article`, or else to the element that holds the headline."""
-    is_left = [place not in shared and (line.in_article or not line.is_link) for place, line in enumerate(lines)]
-    sizes = np.array([len(line.text) for line in lines], np.int64) * is_left
-    in_article = sizes * [line.in_article for line in lines]
-    has_headline = any(line.in_article and line.is_headline for line in lines)
-    if in_article.sum() >= sizes.sum() * (_LEAST_HEADED_ARTICLE if has_headline else _LEAST_ARTICLE):
-        return "\n".join(line.text for line in compress(lines, in_article))
-    main = _around_headline(lines, sizes)
-    return "\n".join(line.text for line in compress(lines[main], sizes[main]))
-
-
-def _around_headline(lines: list[Line], sizes: np.ndarray) -> slice:
-    """The lines of the innermost element that holds the first remaining `h1`, another line, and half of the text."""
-    start = last = next((place for place, line in enumerate(lines) if line.is_headline and sizes[place]), None)
-    joints, reached = [-1, *(line.joint_depth for line in lines[1:]), -1], bounds_of(sizes)
-    while start is not None and (depth := max(joints[start], joints[last + 1])) >= 0:
+    for batch in (batch.slice(start, 512) for batch in batches for start in range(0, len(batch), 512)):
+        texts, shared_lines = zip(*map(_remainder, *(column.to_pylist() for column in batch.columns[2:])))
+        found = {"text": pa.array(texts, pa.string()), "shared_lines": pa.array(shared_lines, pa.int32())}
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **found})
+
+
+def _remainder(parts: list[str], packed_marks: bytes, joint_depths: bytes, shared: bytes | None) -> tuple[str, int]:
+    """The text that differencing and then the markup leave of a page, and how many lines the former has deleted."""
+    marks, is_shared = np.frombuffer(packed_marks, np.uint8), np.zeros(len(parts), bool)
+    if shared:
+        is_shared = np.unpackbits(np.frombuffer(shared, np.uint8), count=len(parts)) > 0
+    sizes = np.fromiter(map(len, parts), np.int64) * ~is_shared * (marks & _RULED_OUT == 0)
+    main = _around_headline(marks & _HEADLINE > 0, np.frombuffer(joint_depths, np.int32), sizes)
+    shared_lines = sum(part.count("\n") + 1 for part in compress(parts, is_shared))
+    return "\n".join(compress(parts[main], sizes[main])), shared_lines
+
+
+def _around_headline(is_headline: np.ndarray, joint_depths: np.ndarray, sizes: np.ndarray) -> slice:
+    """The parts of the innermost element that holds the first remaining `h1`, another line, and half of the text."""
+    if not len(headlines := np.flatnonzero(is_headline & (sizes > 0))):
+        return slice(None)
+    start = last = headlines[0]
+    joints, reached = [-1, *joint_depths[1:], -1], bounds_of(sizes)
+    while (depth := max(joints[start], joints[last + 1])) >= 0:
         while joints[start] >= depth:
             start -= 1
         while joints[last + 1] >= depth:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -43,6 +44,65 @@ def test_the_sample_pages(spark, sample_data):
     assert tuples(page_main_texts(spark, sample_data).drop("shared_lines")) == tuples(expected)
 
 
+def test_differencing_finds_the_changing_menus_adverts_and_footers_of_the_sample_pages(spark, sample_data):
+    pages = load(sample_data, "pages")
+    furniture = {page["page_id"]: len(re.findall('<li>|<div class="ad">|<footer>', page["html"])) for page in pages}
+    deleted = dict(page_main_texts(spark, sample_data).select("page_id", "shared_lines").collect())
+    assert all(deleted[page_id] in (0, lines) for page_id, lines in furniture.items())
+    assert sum(deleted.values()) > 0.9 * sum(furniture.values())
+
+
+@pytest.mark.parametrize("pairing", [Pairing(), Pairing(reach=2, run_pages=4)])
+def test_pairing_and_deletion_equal_a_plain_version(spark, as_if_large, pairing):
+    # Template lines rise on every page, so the lines that two pages have in common are their only longest alignment.
+    rng, sites = random.Random(1), {"a.example": {}, "b.example": {}}
+    for number in range(90):
+        lines = [f"line {line}" for line in sorted(rng.sample(range(12), 6))]
+        lines.insert(rng.randrange(7), f"story {number}")
+        rng.choice(list(sites.values()))["/" + "".join(rng.choices("xy/", k=6))] = lines
+    rows, expected = [], []
+    for host, pages in sites.items():
+        paths = sorted(pages)
+        for at, path in enumerate(paths):
+            near = [other for other in range(len(paths)) if 0 < abs(other - at) <= pairing.reach]
+            partner = min(near, key=lambda other: (-len(commonprefix([path, paths[other]])), abs(other - at), other))
+            expected.append("\n".join(line for line in pages[path] if line not in pages[paths[partner]]))
+            rows.append((len(rows), host + path, f"<title>{path}</title><div>" + "</div><div>".join(pages[path])))
+    assert texts_of(spark, rows, pairing) == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("host", ["http://a.example", ""])
+def test_no_name_or_wrapper_takes_the_article_or_its_prose_away(spark, host):
+    layouts = [
+        '<article class="post category-cookies"><h1>{}</h1><p>{}<p>{}</article>',
+        '<div class="layout sidebar-right"><article><h1>{}</h1><p>{}<p>{}</article><div class="sidebar">More</div>',
+        '<div class="sidebar-right"><article><p>{}<p>{}<p>{}</article></div><p>Imprint',
+        "<form><nav>Home</nav><article><h1>{}</h1><p>{}<p>{}</article></form>",
+        "<form><nav>Home</nav><h1>{}</h1><p>{}<p>{}</form>",
+        '<article><h1>{}</h1><p>{}<section id="related-work"><p>{}</section></article>',
+        '<article><h1>{}</h1><p>{}<h2 id="market-share">{}</h2><div class="comments"><p>First!</div></article>',
+        '<h1>{}</h1><div class="entry share-enabled">{}<br>{}</div><div class="share-buttons">Like</div>',
+        '<h1>{}</h1><p>{}<p>{}<aside><article><h1>Teaser</h1><p>Read on</article></aside>',
+    ]
+    stories = [(f"Title {at}", f"The first paragraph of story {at}", f"End {at}") for at in range(4 * len(layouts))]
+    rows = [(at, f"{host}/{at // 4}/{at}", layouts[at // 4].format(*story)) for at, story in enumerate(stories)]
+    assert texts_of(spark, rows) == dict(enumerate(map("\n".join, stories)))
+
+
+def test_any_number_of_unmarked_comments_stays_out_of_a_short_article(spark):
+    articles = ["<article><h1>News</h1><p>It rained.</article>", "<article><p>News<p>It rained.</article>"]
+    comment = "<div><p>A reader has a great deal more to say about this than the author.</div>"
+    pages = [article + comment * count for article in articles for count in (0, 5, 20, 2000)]
+    assert set(texts_of(spark, [(at, None, page) for at, page in enumerate(pages)]).values()) == {"News\nIt rained."}
+
+
+def test_a_doubtful_name_removes_prose_only_where_the_siblings_have_that_slot_too(spark):
+    page = '<title>{0}</title><article><h1>Title {0}</h1><p class="promo">Buy {0}<p>The story of {0}</article>'
+    rows = [(at, f"http://{host}.example/{at}", page.format(at)) for at, host in enumerate("aaab")]
+    expected = {at: f"Title {at}\nThe story of {at}" for at in range(3)}
+    assert texts_of(spark, rows) == expected | {3: "Title 3\nBuy 3\nThe story of 3"}
+
+
 @pytest.mark.parametrize("pairing", [Pairing(), Pairing(run_pages=3)])
 def test_each_section_of_a_site_loses_its_own_template(spark, as_if_large, pairing):
     rng, rows, expected = random.Random(0), [], {}
