@@ -13,10 +13,10 @@ from flowwarden.llm.cover_tree import SLACK, Balls, best_possible
 
 
 def as_matrices(*columns: pa.Array) -> list[np.ndarray]:
-    """Columns of integer vectors as matrices of one width, padded with zeros."""
+    """Columns of vectors as matrices of one width, padded with zeros."""
     lengths = [column.value_lengths().to_numpy() for column in columns]
     width = max(own.max(initial=0) for own in lengths)
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
+    matrices = [np.zeros((len(column), width)) for column in columns]
     for matrix, column, own in zip(matrices, columns, lengths):
         matrix[np.arange(width) < own[:, None]] = column.flatten().to_numpy()
     return matrices
@@ -39,15 +39,14 @@ class Canopy:
         while len(centres) < cells and gaps.any():
             centres.append(points[gaps.argmax()])
             gaps = np.minimum(gaps, np.linalg.norm(points - centres[-1], axis=1))
-        return cls(sample["vec_id"].to_numpy(), vectors, pa.array(centres, pa.list_(pa.int64())))
+        return cls(sample["vec_id"].to_numpy(), vectors, pa.array(centres, pa.list_(pa.float64())))
 
     def place(self, rows: pa.RecordBatch, k: int | None) -> pa.RecordBatch:
         """Add each row's `cell`, its `distance` from that centre, its `length`, and its `floor`.
 
         The floor of a query is a score that it reaches `k` times in the sample alone. Without `k` there is none.
         """
-        matrices = as_matrices(rows["vector"], self.vectors, self.centres)
-        points, sample, centres = (matrix.astype(np.float64) for matrix in matrices)
+        points, sample, centres = as_matrices(rows["vector"], self.vectors, self.centres)
         cells = (2 * points @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
         lengths, floors = np.linalg.norm(points, axis=1), np.full(len(rows), -np.inf)
         if k and k <= len(sample):
@@ -62,7 +61,7 @@ class Canopy:
 
         Both tables have a row for each occupied `cell`, with its `radius`, its `longest` vector and its least `floor`.
         """
-        centres = as_matrices(self.centres)[0].astype(np.float64)
+        (centres,) = as_matrices(self.centres)
         queries, data = (
             Balls(centres[cells["cell"].to_numpy()], cells["radius"].to_numpy(), cells["longest"].to_numpy())
             for cells in (query_cells, data_cells)

@@ -18,6 +18,8 @@ LEAF_SIZE = 128
 # From one pruning to the next, a group of queries is scored against about so many points at once.
 _BASE_CASE_POINTS = 2048
 _NO_SCORE = np.iinfo(np.int64).min
+# A score beyond 64 bits is given as this one, with its sign.
+OVERFLOW = np.iinfo(np.int64).max
 # Bounds are doubles. They are widened by this share of the greatest squared length, far more than they can be off.
 SLACK = 1e-6
 
@@ -98,6 +100,20 @@ def _cover(offsets: np.ndarray, radius: float, leaf_size: int) -> tuple[np.ndarr
     return np.lexsort((gaps, child)), np.bincount(child)
 
 
+def exact_products(left: np.ndarray, right: np.ndarray, largest: float) -> np.ndarray:
+    """The inner products of all pairs of rows of whole numbers, whose lengths multiply to at most `largest`."""
+    if largest < 2**52:
+        return (left @ right.T).astype(np.int64)
+    if largest < 2**62:
+        return left.astype(np.int64) @ right.astype(np.int64).T
+    is_rounded = np.abs(left) @ np.abs(right).T >= 2**52
+    products = np.where(is_rounded, 0, left @ right.T).astype(np.int64)
+    for row, column in zip(*np.nonzero(is_rounded)):
+        exact = sum(int(first) * int(second) for first, second in zip(left[row], right[column]))
+        products[row, column] = max(-OVERFLOW, min(exact, OVERFLOW))
+    return products
+
+
 class DualTreeSearch:
     """The `k` greatest inner products of each query with data points of other ids. Ties go to the smaller id.
 
@@ -112,9 +128,9 @@ class DualTreeSearch:
         # A score that each query is known to reach k times.
         self._floors = np.full(len(queries.ids), _NO_SCORE)
         if floors is not None:
-            self._floors[:] = np.floor(np.maximum(floors[queries.order], _NO_SCORE))
+            self._floors[:] = np.floor(np.clip(floors[queries.order], _NO_SCORE, OVERFLOW / 2))
         self._slack = SLACK * max(queries.longest[0], data.longest[0]) ** 2
-        self._exact_type = np.float64 if queries.longest[0] * data.longest[0] < 2**52 else np.int64
+        self._largest_score = queries.longest[0] * data.longest[0]
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query id, data id and score of every result."""
@@ -142,13 +158,13 @@ class DualTreeSearch:
         queries, data = self.queries, self.data
         balls = Balls(data.points[data.starts[nodes]], data.radii[nodes], data.longest[nodes])
         centre = queries.points[queries.starts[group]]
-        return best_possible(centre, queries.radii[group], queries.longest[group], balls) + self._slack
+        bounds = best_possible(centre, queries.radii[group], queries.longest[group], balls)
+        return np.maximum(bounds + self._slack, _NO_SCORE)
 
     def _score(self, rows: slice, points: np.ndarray) -> np.ndarray:
-        left, right = self.queries.points[rows], self.data.points[points]
-        scores = left.astype(self._exact_type, copy=False) @ right.astype(self._exact_type, copy=False).T
+        scores = exact_products(self.queries.points[rows], self.data.points[points], self._largest_score)
         self.scored_pairs += scores.size
-        return np.where(self.queries.ids[rows, None] == self.data.ids[points], _NO_SCORE, scores.astype(np.int64))
+        return np.where(self.queries.ids[rows, None] == self.data.ids[points], _NO_SCORE, scores)
 
     def _raise_floors(self, rows: slice, points: np.ndarray) -> np.ndarray:
         scores = self._score(rows, points)

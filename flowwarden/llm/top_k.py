@@ -9,22 +9,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.llm.canopy import Canopy, as_matrices
-from flowwarden.llm.cover_tree import LEAF_SIZE, CoverTree, DualTreeSearch
+from flowwarden.llm.cover_tree import LEAF_SIZE, OVERFLOW, CoverTree, DualTreeSearch
 from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.words import bounds_of
 from flowwarden.operators.ordering import top_per_group
 from flowwarden.session import local_table, materialize, share_with_tasks
 from flowwarden.sources.tables import Data
 
-_PLACED = "vec_id long, vector array<long>, cell long, distance double, length double, floor double"
+_PLACED = "vec_id long, vector array<double>, cell long, distance double, length double, floor double"
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
 # So many rows are scored against the sample at a time.
 _STRIDE = 512
+# From the first size on, every double is a whole number. Beyond the second, sums of squares would be infinite.
+_WHOLE, _LARGEST = 2.0**52, 2.0**480
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,10 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, search: Search =
     Components are made integers, so scores are exact and do not depend on the machine. Ties go to the smaller
     vec_id, and a query is never answered with its own id; it gets fewer than k rows if there are no more vectors.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its squared length does
-    not fit 63 bits. Shorter vectors are padded with zeros. Repeated rows are candidates of their own but one query,
-    and different queries under one id share one list. Empty tables give no rows, and other columns are ignored.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Large vectors are scored
+    exactly too; the job stops with an error only if a score of the result does not fit 64 bits, or a component 480.
+    Shorter vectors are padded with zeros. Repeated rows are candidates of their own but one query, and different
+    queries under one id share one list. Empty tables give no rows, and other columns are ignored.
     """
     sides = deal_into_tiles(queries, vectors, search)
     if not sides:
@@ -73,7 +76,9 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, search: Search =
     left, right = (side.groupBy("query_block", "data_block") for side in sides)
     found = left.cogroup(right).applyInArrow(search_tile, "query_id long, vec_id long, score long")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], search.k)
-    return best.selectExpr("query_id", "row_no AS rank", "vec_id", "score")
+    overflow = "raise_error(format_string('the score of query %d with vector %d exceeds 64 bits', query_id, vec_id))"
+    score = f"if(abs(score) < {OVERFLOW}, score, {overflow}) AS score"
+    return best.selectExpr("query_id", "row_no AS rank", "vec_id", score)
 
 
 def deal_into_tiles(queries: DataFrame, vectors: DataFrame, search: Search) -> tuple[DataFrame, DataFrame] | None:
@@ -96,12 +101,16 @@ def deal_into_tiles(queries: DataFrame, vectors: DataFrame, search: Search) -> t
 
 
 def _quantised(rows: DataFrame, search: Search) -> DataFrame:
-    """Null and NaN components make the squared length null or NaN, and neither passes the comparison."""
-    scaled = F.transform("embedding", lambda component: component.cast("double") * search.scale)
-    rows = rows.select(F.col("vec_id").cast("long"), scaled.alias("scaled"))
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**63))
-    return usable.select("vec_id", F.transform("scaled", lambda component: F.floor(component)).alias("vector"))
+    """The usable rows with whole numbers as components. These stay doubles, which hold them exactly at any size."""
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * search.scale
+        known = F.when(F.abs(scaled) < _WHOLE, F.floor(scaled).cast("double")).when(F.abs(scaled) < _LARGEST, scaled)
+        return known.otherwise(F.raise_error(F.format_string("vector %d is too large to be scored", "vec_id")))
+
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
+    usable = rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select("vec_id", F.transform("embedding", whole).alias("vector"))
 
 
 def _in_cells(rows: DataFrame, shared: Callable[[], Canopy], k: int | None) -> tuple[DataFrame, pa.Table]:

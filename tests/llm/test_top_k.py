@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from flowwarden.llm.cover_tree import BASE, CoverTree, DualTreeSearch
 from flowwarden.llm.statements import NEAREST_EMBEDDINGS_SQL
@@ -101,8 +102,17 @@ def test_a_sample_without_a_usable_vector(spark):
     assert tuples(top_inner_products(table, table, Search(scale=1, sample_rows=1))) == [(0, 1, 1, 6), (1, 1, 0, 6)]
 
 
+def test_large_vectors_are_scored_exactly_and_only_an_overflowing_result_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.2e7, 0.0]), (2, [2.0, 1e30]), (3, [-1e30, 0.0]), (4, [2.0**44 + 1, 5.0])]
+    table = embeddings_of(spark, rows)
+    expected = [(0, 1, 4, (2**44 + 1) * 65_536), (0, 2, 1, 12_000_000 * 65_536), (0, 3, 2, 2 * 65_536)]
+    assert tuples(top_inner_products(table.where("vec_id = 0"), table, Search(k=3))) == expected
+    with pytest.raises(SparkRuntimeException, match="query 0 with vector 3 exceeds 64 bits"):
+        top_inner_products(table.where("vec_id = 0"), table, Search(k=4)).collect()
+
+
 def test_odd_rows(spark):
-    unusable = [(10, None), (11, [None, 1.0]), (12, [math.nan, 1.0]), (13, [-math.inf]), (14, [1e30]), (None, [9.0])]
+    unusable = [(10, None), (11, [None, 1.0]), (12, [math.nan, 1.0]), (13, [-math.inf]), (None, [9.0])]
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0] + [0.0] * 50_000)]
     table = with_clashing_columns(embeddings_of(spark, rows + unusable))
     found = top_inner_products(table.where("vec_id NOT BETWEEN 1 AND 3"), table)
