@@ -41,7 +41,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark, verbatim or reworded.
 
-    Each row is judged by its text alone, so repeated rows share their fate. Null and empty texts stay.
+    Each row is judged by its text alone, so repeated rows share their fate, and one match is as good as several that
+    tie. Null and empty texts stay, and an item of a few common words removes nothing.
     """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
@@ -50,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the documents so that the sources weigh 1, 2, 3 and so on, at most three epochs each.
 
     A document that is taken several times gives as many equal rows. Null is a source of its own, null and empty
-    texts count no words, and rows that share or lack an id are drawn together.
+    texts count no words, and rows that share or lack an id are drawn together. Sources that tie are treated alike.
     """
     return mix_documents(docs, cycling_weights(docs))
 
@@ -58,7 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's size, its shard among eight of near equal bytes, and its slot in that shard.
 
-    Equal texts share a shard, and a null text counts as empty. Repeated rows each get a slot.
+    Equal texts share a shard, and a null text counts as empty. Repeated rows each get a slot, scattered over the
+    shard. A given column that has one of the three names is kept, as `input_size` for example.
     """
     return assign_shards(docs)
 

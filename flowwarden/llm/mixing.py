@@ -51,7 +51,8 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) ->
     A null or empty text has size 0, and long texts are counted whole. Null is a source like any other. A source
     without a positive weight or without words gets no copies, and a source listed twice the sum of its weights.
     Repeated rows all count, and rows that share or lack an id are drawn together. If all sources reach their cap,
-    the mix stays below its budget. An empty table gives no rows, and other columns are ignored.
+    the mix stays below its budget. Sources that tie in cap per weight are clamped together, so their order plays no
+    role. An empty table gives no rows, and other columns are ignored.
     """
     sizes = _sizes(documents)
     quotas = _quotas(sizes, weights, mix)

@@ -60,10 +60,12 @@ def largest_differencing(sizes: list[int], parts: int) -> np.ndarray:
 
 
 def assign_shards(documents: DataFrame, sharding: Sharding = Sharding(), group: Column | None = None) -> DataFrame:
-    """Add `size`, `shard` and `slot` to every row of `documents` (doc_id, text), replacing columns of those names.
+    """Add `size`, `shard` and `slot` to every row of `documents` (doc_id, text).
 
     A row's size is the UTF-8 bytes of its text plus one for a separator. Rows that agree in the string `group`,
-    by default the text, share a shard. Slots count a shard's rows from 0 in a seeded order, and reruns agree.
+    by default the text, share a shard. Slots count a shard's rows from 0 in a seeded order, in which the repeats of
+    a row lie scattered, so that they do not fill one training batch. Reruns agree, and groups that tie in size are
+    taken in the order of their hashes. A given column such as `size` is kept as `input_size`.
 
     A null text counts as empty, and long texts count whole. Repeated rows, and rows that share or lack an id, all
     get slots of their own. A group that exceeds the mean shard is not split, and the other shards balance the rest.
@@ -80,34 +82,48 @@ def assign_shards(documents: DataFrame, sharding: Sharding = Sharding(), group:
     shares = salted.groupBy("item", "salt").agg(F.sum(F.col("entry.size") * F.col("rows")).alias("size"))
     placed = _place(shares.groupBy("item").agg(F.sum("size").alias("size")), sharding)
     entries = salted.join(shares.join(placed, "item"), ["item", "salt"]).select("entry", "rows", "shard")
-    order = [F.xxhash64(F.lit(sharding.seed), "entry"), "entry"]
-    slots = materialize(running(entries, ["shard"], order, filled=(F.sum, F.col("rows"))))
+    order = [F.xxhash64(F.lit(sharding.seed), "entry", "copy"), "entry", "copy"]
+    copies = running(_copies(entries, sharding, bool(crowds)), ["shard"], order, filled=(F.sum, F.lit(1).cast("long")))
+    slots = copies.selectExpr("entry", "rows", "copy", "shard", "filled - 1 AS slot")
     if not crowds:
         return _with_slots(documents, entry, slots)
+    slots = materialize(slots)
     # Named anew, these columns can stand in one plan with those of `slots`.
-    crowded = broadcast_if_small(slots.where(is_crowded).toDF(*slots.columns))
-    ordinary = documents.join(crowded, entry == crowded["entry"], "left_anti")
-    return _with_slots(ordinary, entry, slots).union(_with_slots_in_slices(documents, entry, crowded))
+    crowded = broadcast_if_small(slots.where(is_crowded).where("copy = 0").selectExpr("entry AS crowd", "rows AS size"))
+    ordinary = documents.join(crowded, entry == crowded["crowd"], "left_anti")
+    in_slices = _with_slots_in_slices(documents, entry, crowded, slots.where(is_crowded))
+    return _with_slots(ordinary, entry, slots.where(~is_crowded)).union(in_slices)
+
+
+def _copies(entries: DataFrame, sharding: Sharding, has_crowds: bool) -> DataFrame:
+    """Each entry once for each of its `rows`, as `copy` 0, 1 and so on. No task counts more than `task_items`."""
+    firsts = entries.selectExpr("*", f"explode(sequence(0, rows - 1, {sharding.task_items})) AS first")
+    firsts = firsts.repartition("entry", "first") if has_crowds else firsts
+    copy = f"explode(sequence(first, least(first + {sharding.task_items}, rows) - 1)) AS copy"
+    return firsts.selectExpr(*entries.columns, copy)
 
 
 def _with_slots(documents: DataFrame, entry: Column, slots: DataFrame) -> DataFrame:
-    """The rows of an entry take the slots just below the count that it has `filled`."""
-    slot = slots["filled"] - F.row_number().over(Window.partitionBy(slots["entry"]).orderBy(slots["entry"]))
+    """The rows of an entry take its slots in turn. Numbering them and the join share one shuffle."""
+    lists = slots.groupBy("entry").agg(F.expr("min(shard) AS shard"), F.expr("sort_array(collect_list(slot)) AS slots"))
     # As a column, the key is worked out before the shuffle, and a text that the caller drops is never moved.
     key = unused_name(documents)
-    joined = documents.withColumn(key, entry).join(slots, F.col(key) == slots["entry"])
-    return with_columns_of(joined, documents, size=slots["entry.size"], shard=slots["shard"], slot=slot)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    numbered = documents.withColumn(key, entry).withColumn(f"{key}copy", copy)
+    joined = numbered.join(lists.hint("merge"), F.col(key) == lists["entry"])
+    slot = F.element_at(lists["slots"], F.col(f"{key}copy"))
+    return with_columns_of(joined, documents, size=lists["entry.size"], shard=lists["shard"], slot=slot)
 
 
-def _with_slots_in_slices(documents: DataFrame, entry: Column, slots: DataFrame) -> DataFrame:
+def _with_slots_in_slices(documents: DataFrame, entry: Column, crowded: DataFrame, slots: DataFrame) -> DataFrame:
     """The same for entries that have too many rows to be numbered in one task."""
-    packed = documents.select(F.struct(documents["*"]).alias("row"), entry.alias("entry")).join(slots, "entry")
+    packed = documents.select(F.struct(documents["*"]).alias("row"), entry.alias("crowd")).join(crowded, "crowd")
     packed = materialize(packed.withColumn("copy", F.monotonically_increasing_id()))
-    numbered, _ = number_rows(packed, ["entry", "copy"])
+    numbered, _ = number_rows(packed, ["crowd", "copy"])
     # An entry's rows have consecutive numbers, so each leaves a different remainder.
-    place = F.struct("entry.size", "shard", F.expr("filled - 1 - row_no % rows AS slot"))
+    placed = numbered.selectExpr("row", "crowd AS entry", "row_no % size AS copy").join(slots, ["entry", "copy"])
     key = unused_name(documents)
-    rows = numbered.select("row.*", place.alias(key))
+    rows = placed.select("row.*", F.struct("entry.size", "shard", "slot").alias(key))
     return with_columns_of(rows, rows.drop(key), **{name: rows[key][name] for name in ("size", "shard", "slot")})
 
 

@@ -38,6 +38,15 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def with_columns_of(joined: DataFrame, rows: DataFrame, **added: Column) -> DataFrame:
-    """Of a join, the columns of its side `rows` and the `added` ones, which replace columns of the same name."""
-    own = [rows[f"`{name.replace('`', '``')}`"] for name in rows.columns if name.lower() not in added]
-    return joined.select(*own, *(value.alias(name) for name, value in added.items()))
+    """Of a join, the columns of its side `rows` and the `added` ones. A column in their way gains a prefix `input_`."""
+    taken = {*added, *map(str.lower, rows.columns)}
+
+    def kept(name: str) -> Column:
+        column = rows[f"`{name.replace('`', '``')}`"]
+        if name.lower() not in added:
+            return column
+        while name.lower() in taken:
+            name = f"input_{name}"
+        return column.alias(name)
+
+    return joined.select(*map(kept, rows.columns), *(value.alias(name) for name, value in added.items()))

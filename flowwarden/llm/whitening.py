@@ -97,7 +97,7 @@ def fit_whitening(embeddings: DataFrame, components: int | None = None) -> White
 
 
 def whiten_embeddings(embeddings: DataFrame, whitening: Whitening) -> DataFrame:
-    """Every row with all its columns, and its `embedding` as `whitened`, which replaces a column of that name.
+    """Every row with all its columns, and its `embedding` as `whitened`. An older one becomes `input_whitened`.
 
     It is null where `fit_whitening` would not use the vector. Entries beyond the fitted dimensions are ignored.
     """

@@ -40,7 +40,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, planted, tmp_path):
         stage(spark, docs, planted).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         kept[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
-        assert docs.columns == columns or name == "sharding"
+        added = ["size", "shard", "slot"] * (name == "sharding")
+        assert docs.columns == [f"input_{column}" if column in added else column for column in columns] + added
 
     always = [*CLEAN, *WORDLESS, LONG, None]
     assert kept["toxicity"] == Counter([*COPIES, *LEAKS, *always, REPEATED])
