@@ -1,7 +1,8 @@
-"""What the text classifiers share: sparse hashed features, scoring by dot products, and training in bags."""
+"""What the text classifiers share: sparse hashed features, and scoring by dot products."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,11 @@ class SparseRows:
         return self.values * np.repeat(factors, self.lengths)
 
 
-Features = Callable[[pa.Array], SparseRows]
+class Weighable(Protocol):
+    """The features of some texts."""
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """One weighted sum per text."""
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -71,7 +76,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def feature_matrix(texts: pa.Array, features: Features) -> SparseRows:
+def feature_matrix(texts: pa.Array, features: Callable[[pa.Array], SparseRows]) -> SparseRows:
     """The features of any number of texts, worked out piece by piece."""
     return SparseRows.stacked([features(texts[rows]) for rows in piece_ranges(texts) or [slice(0)]])
 
@@ -80,7 +85,7 @@ def feature_matrix(texts: pa.Array, features: Features) -> SparseRows:
 class LinearModel:
     """A logistic model over the hashed features of a text."""
 
-    features: Features
+    features: Callable[[pa.Array], Weighable]
     weights: np.ndarray
     bias: float
 
@@ -101,24 +106,6 @@ class LinearModel:
         return score(text)
 
 
-def bagged_weights(examples: DataFrame, bags: int, fit: Callable[[pa.Table], np.ndarray], size: int) -> np.ndarray:
-    """Deal the examples into bags by their `draw`, let a task fit `size` weights to each, and return the mean.
-
-    A bag is sorted by its integer columns, the first of which is the draw, so reruns agree on any cluster.
-    """
-
-    def fit_bag(bag: pa.Table) -> pa.Table:
-        order = [(field.name, "ascending") for field in bag.schema if pa.types.is_integer(field.type)]
-        weights = np.append(fit(bag.sort_by(order)), 1.0)
-        return pa.table({"place": np.flatnonzero(weights), "weight": weights[weights != 0]})
-
-    bags = max(bags, 1)
-    dealt = examples.selectExpr("*", f"int(pmod(draw, {bags})) AS bag").repartitionById(bags, "bag").groupBy("bag")
-    sums = dealt.applyInArrow(fit_bag, "place long, weight double").groupBy("place").agg(F.sum("weight")).toArrow()
-    totals = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size + 1)
-    return (totals[:-1] / max(totals[-1], 1)).astype(np.float32)
-
-
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's doc_id, as text, leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

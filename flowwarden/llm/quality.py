@@ -1,10 +1,11 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
 The updates are those of McMahan and others (KDD 2013), applied to small batches of texts. They are sequential, so
-the labelled texts are dealt at random into bags of bounded size, one per task, whose models are averaged.
+the labelled texts are dealt at random to some workers. Each streams its share, and their states are merged after
+every pass.
 """
 
-import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,19 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm.linear import (
-    LinearModel,
-    SparseRows,
-    bagged_weights,
-    feature_matrix,
-    in_fold,
-    score_report,
-    sigmoid,
-)
+from flowwarden.llm.linear import LinearModel, SparseRows, feature_matrix, in_fold, score_report, sigmoid
+from flowwarden.llm.sums import sum_over_partitions
 from flowwarden.llm.tables import read_corpus
-from flowwarden.llm.words import words_and_marks
+from flowwarden.llm.words import in_pieces, words_and_marks
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.session import materialize_with
+from flowwarden.session import materialize, materialize_with, share_with_tasks
 from flowwarden.sources.tables import Data
 
 
@@ -56,8 +50,8 @@ class NgramFeatures:
 class Ftrl:
     """A weight learns at the rate `alpha` / (`beta` + the root of its summed squared gradients).
 
-    `l1` keeps weights with little evidence at exactly 0, and `l2` shrinks the others. One task learns from about
-    `bag_bytes` of text. Of more than `max_labels` labels, a seeded sample of about that many is used.
+    `l1` keeps weights with little evidence at exactly 0, and `l2` shrinks the others. So many `workers` learn side by
+    side, whatever the size of the data. Of more than `max_labels` labels, a seeded sample of about that many is used.
     """
 
     alpha: float = 5.0
@@ -66,30 +60,60 @@ class Ftrl:
     l2: float = 0.01
     passes: int = 3
     batch_size: int = 8
-    bag_bytes: int = 16 << 20
+    workers: int = 8
     max_labels: int = 500_000
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.passes, self.batch_size, self.workers) < 1:
+            raise ValueError("passes, batch_size and workers must be positive")
 
-def follow_the_regularised_leader(matrix: SparseRows, labels: np.ndarray, width: int, ftrl: Ftrl) -> np.ndarray:
-    """The `width` weights, and then the bias, after some passes over the rows in their order."""
-    pulls, squares = np.zeros((2, width + 1))
+    def inertia(self, squares: np.ndarray) -> np.ndarray:
+        """What the pull on a weight is divided by, given its summed squared gradients."""
+        return (self.beta + np.sqrt(squares)) / self.alpha + self.l2
 
-    def leader(columns: np.ndarray | slice) -> np.ndarray:
-        beyond_l1 = np.sign(pulls[columns]) * np.maximum(np.abs(pulls[columns]) - ftrl.l1, 0)
-        return -beyond_l1 / ((ftrl.beta + np.sqrt(squares[columns])) / ftrl.alpha + ftrl.l2)
 
-    for start in [*range(0, len(labels), ftrl.batch_size)] * ftrl.passes:
-        chosen = np.arange(start, min(start + ftrl.batch_size, len(labels)))
-        batch = matrix.rows(chosen)
-        columns, places = np.unique(np.append(batch.columns, width), return_inverse=True)
-        weights = leader(columns)
-        errors = sigmoid(batch.row_sums(weights[places[:-1]] * batch.values) + weights[-1]) - labels[chosen]
-        gradient = np.bincount(places, np.append(batch.scaled_entries(errors), errors.sum()))
-        slowdown = (np.sqrt(squares[columns] + gradient**2) - np.sqrt(squares[columns])) / ftrl.alpha
-        pulls[columns] += gradient - slowdown * weights
-        squares[columns] += gradient**2
-    return leader(slice(None))
+@dataclass(frozen=True)
+class Leader:
+    """The optimiser's state: for each weight, and last for the bias, its `pulls` and its summed squared gradients."""
+
+    ftrl: Ftrl
+    pulls: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def untrained(cls, width: int, ftrl: Ftrl) -> "Leader":
+        return cls(ftrl, *np.zeros((2, width + 1), np.float32))
+
+    def weights(self, columns: np.ndarray | slice = slice(None)) -> np.ndarray:
+        beyond_l1 = np.sign(self.pulls[columns]) * np.maximum(np.abs(self.pulls[columns]) - self.ftrl.l1, 0)
+        return -beyond_l1 / self.ftrl.inertia(self.squares[columns])
+
+    def after(self, batches: Iterable[tuple[SparseRows, np.ndarray]]) -> "Leader":
+        """The state after one update for each batch of rows and labels."""
+        state = Leader(self.ftrl, self.pulls.astype(np.float64), self.squares.astype(np.float64))
+        for batch, labels in batches:
+            columns, places = np.unique(np.append(batch.columns, len(self.pulls) - 1), return_inverse=True)
+            weights, squares = state.weights(columns), state.squares[columns]
+            errors = sigmoid(batch.row_sums(weights[places[:-1]] * batch.values) + weights[-1]) - labels
+            gradient = np.bincount(places, np.append(batch.scaled_entries(errors), errors.sum()))
+            slowdown = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.ftrl.alpha
+            state.pulls[columns] += gradient - slowdown * weights
+            state.squares[columns] += gradient**2
+        return state
+
+    def change_to(self, later: "Leader") -> np.ndarray:
+        """What a worker that started here has added to the pulls and to the squares."""
+        return np.array([later.pulls - self.pulls, later.squares - self.squares])
+
+    def merged(self, changes: np.ndarray) -> "Leader":
+        """The state after the summed changes of all workers.
+
+        Squares are averaged. A weight is about its pull over the root of its squares, so pulls are divided only by the
+        root of the number of workers, and what few of them have learned is not watered down by the others.
+        """
+        pulls, squares = changes[0] / np.sqrt(self.ftrl.workers), changes[1] / self.ftrl.workers
+        return Leader(self.ftrl, (self.pulls + pulls).astype(np.float32), (self.squares + squares).astype(np.float32))
 
 
 def train_quality_model(
@@ -98,27 +122,60 @@ def train_quality_model(
     """Learn from the `documents` (doc_id, text) that `labels` (doc_id, quality) marks 0 or 1.
 
     Labels that are null, or whose id is null or unknown, are ignored. A null text counts as empty, long texts count
-    whole, and of equal texts with the same label only one row counts. Without any labelled document every text
-    scores 0.5. Other columns are ignored.
+    whole, and of equal texts with the same label only one row counts. A text that is labelled both ways is a tie, and
+    counts once for each. Without any labelled document every text scores 0.5. Other columns are ignored.
     """
-    width = 1 << features.hash_bits
+    dealt = _examples(documents, labels, ftrl).repartitionById(ftrl.workers, F.expr(f"int(pmod(draw, {ftrl.workers}))"))
+    shares = materialize(dealt.sortWithinPartitions("draw", "quality").select("text", "quality"))
+    state = Leader.untrained(1 << features.hash_bits, ftrl)
+    for _ in range(ftrl.passes):
+        state = _after_pass(state, shares, features)
+    weights = state.weights().astype(np.float32)
+    return LinearModel(features, weights[:-1], weights[-1])
 
-    def fit(bag: pa.Table) -> np.ndarray:
-        matrix = feature_matrix(bag["text"].combine_chunks(), features)
-        return follow_the_regularised_leader(matrix, bag["quality"].to_numpy(), width, ftrl)
 
+def _examples(documents: DataFrame, labels: DataFrame, ftrl: Ftrl) -> DataFrame:
+    """Each labelled `text` once per `quality`, with a random `draw`. Copies are told by their hashes, and not moved."""
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     is_drawn = F.pmod(F.xxhash64(F.lit(ftrl.seed), "doc_id"), F.lit(known.count() or 1)) < ftrl.max_labels
     known = broadcast_if_small(known.where(is_drawn).distinct())
     drawn = documents.select(F.xxhash64(F.lit(ftrl.seed), "text").alias("draw"), "doc_id", "text")
-    labelled = drawn.join(known, "doc_id").groupBy("draw", "quality", "doc_id", F.octet_length("text").alias("size"))
-    firsts = labelled.count().groupBy("draw", "quality").agg(F.min(F.struct("doc_id", "size", "count")).alias("first"))
-    firsts, size, repeats = materialize_with(firsts, F.sum("first.size"), F.count_if(F.col("first.count") > 1))
+    labelled = drawn.join(known, "doc_id").groupBy("draw", "quality", "doc_id").count()
+    firsts = labelled.groupBy("draw", "quality").agg(F.min(F.struct("doc_id", "count")).alias("first"))
+    firsts, repeats = materialize_with(firsts, F.count_if(F.col("first.count") > 1))
     examples = drawn.join(broadcast_if_small(firsts.select("draw", "first.doc_id", "quality")), ["draw", "doc_id"])
-    if repeats:
-        examples = examples.distinct()
-    weights = bagged_weights(examples, math.ceil((size or 0) / ftrl.bag_bytes), fit, width + 1)
-    return LinearModel(features, weights[:-1], weights[-1])
+    return examples.distinct() if repeats else examples
+
+
+def _after_pass(state: Leader, shares: DataFrame, features: NgramFeatures) -> Leader:
+    shared = share_with_tasks(shares.sparkSession, state)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        start = shared()
+        return start.change_to(start.after(small_batches(batches, features, start.ftrl.batch_size)))
+
+    return state.merged(sum_over_partitions(shares, learn, (2, len(state.pulls))))
+
+
+def small_batches(
+    batches: Iterable[pa.RecordBatch], features: NgramFeatures, size: int
+) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    """The features and the `quality` of `size` texts at a time, wherever the given batches begin and end."""
+
+    def cut(rows: pa.RecordBatch) -> Iterator[tuple[SparseRows, np.ndarray]]:
+        matrix, labels = feature_matrix(rows["text"], features), rows["quality"].to_numpy()
+        for start in range(0, len(rows), size):
+            chosen = np.arange(start, min(start + size, len(rows)))
+            yield matrix.rows(chosen), labels[chosen]
+
+    left_over = []
+    for piece in in_pieces(batches):
+        rows = pa.concat_batches([*left_over, piece])
+        whole = len(rows) - len(rows) % size
+        yield from cut(rows[:whole])
+        left_over = [rows[whole:]]
+    for rows in left_over:
+        yield from cut(rows)
 
 
 def quality_scores(spark: SparkSession, data_dir: Data, *, threshold: float = 0.3, ftrl: Ftrl = Ftrl()) -> DataFrame:

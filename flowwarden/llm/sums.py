@@ -12,19 +12,16 @@ _SLICES = 256
 _SCHEMA = "slice long, values binary"
 
 
-def sum_over_batches(
-    rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+def sum_over_partitions(
+    rows: DataFrame, summand: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of `summand` over all batches of `rows`.
+    """The sum of `summand` over all partitions of `rows`, each given as its batches.
 
-    Tasks sum their own batches, and each slice of those sums meets in one reducer. Only the total is collected.
+    Each slice of the tasks' sums meets in one reducer. Only the total is collected.
     """
 
     def own_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            total += summand(batch)
-        if total.any():
+        if (total := summand(batches)).any():
             yield _as_rows(dict(enumerate(np.array_split(total.ravel(), _SLICES))))
 
     slices = rows.mapInArrow(own_sum, _SCHEMA).repartition("slice").mapInArrow(_merge, _SCHEMA)
@@ -32,6 +29,13 @@ def sum_over_batches(
     return np.frombuffer(packed).reshape(shape) if packed else np.zeros(shape)
 
 
+def sum_over_batches(
+    rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of `summand` over all batches of `rows`."""
+    return sum_over_partitions(rows, lambda batches: sum(map(summand, batches), np.zeros(shape)), shape)
+
+
 def sum_over_texts(texts: DataFrame, summand: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of `summand` over pieces of the `text` column."""
 

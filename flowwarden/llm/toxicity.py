@@ -1,49 +1,107 @@
 """A toxicity classifier learned from confirmed toxic texts and unlabelled ones; no text is taken to be clean.
 
 It minimises the non-negative positive-unlabelled risk of Kiryo, Niu, du Plessis and Sugiyama (NeurIPS 2017).
-Features only say that a word or stem is present, and weights are never negative. Harmless text around an insult
-therefore cannot outweigh it, however much of it there is.
+Features only say that a word or stem is present in a window of the text, weights are never negative, and a text is as
+toxic as its worst window. So harmless text around an insult cannot outweigh it, and neither can faint hints from all
+over a long text add up to one.
 
-The whole corpus serves as the unlabelled text. It is dealt at random into bags of bounded size, a task trains a
-classifier on each bag against the toxic examples, and the classifiers are averaged.
+The whole corpus serves as the unlabelled text. Texts with the same features are counted instead of listed, and every
+step follows the exact gradient over all of them.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm.linear import LinearModel, SparseRows, bagged_weights, in_fold, score_report, sigmoid
-from flowwarden.llm.sums import sum_over_texts
+from flowwarden.llm.linear import LinearModel, SparseRows, in_fold, score_report, sigmoid
+from flowwarden.llm.sums import sum_over_batches, sum_over_texts
 from flowwarden.llm.tables import read_corpus
-from flowwarden.llm.words import bounds_of, in_pieces, plain_words
+from flowwarden.llm.words import Words, bounds_of, in_pieces, plain_words
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.session import materialize, materialize_with, share_with_tasks
+from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.tables import Data
 
 TOXIC_FROM = 0.7
 
+# For some weights and a bias: the mean score of a set of texts, followed by its gradient.
+MeanScore = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Windows:
+    """The `terms` of windows, of which text `i` has `bounds[i]:bounds[i + 1]`, and at least one.
+
+    Twice the windows give twice the chances of a false alarm, so each of a text's `doublings` halves its odds.
+    """
+
+    terms: SparseRows
+    bounds: np.ndarray
+    doublings: np.ndarray
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's logit before the bias."""
+        return np.maximum.reduceat(self.terms.dot(weights), self.bounds[:-1]) - np.log(2) * self.doublings
+
+    def score_sums(self, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The sum of the scores, each `counts` times, and its gradient, in which all windows that tie have a part."""
+        sums, (texts, columns, pair_of_entry) = self.terms.dot(weights), self._pairs
+        worst = np.maximum.reduceat(sums, self.bounds[:-1])
+        is_worst, is_deciding = sums >= np.repeat(worst, np.diff(self.bounds)) - 1e-9, np.zeros(len(texts), bool)
+        is_deciding[pair_of_entry[np.repeat(is_worst, self.terms.lengths)]] = True
+        scores = sigmoid(worst - np.log(2) * self.doublings + weights[-1])
+        slopes = counts * scores * (1 - scores)
+        of_terms = np.bincount(columns, slopes[texts] * is_deciding, len(weights) - 1)
+        return np.concatenate(([counts @ scores], of_terms, [slopes.sum()]))
+
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and a column, and which of them each entry of `terms` is."""
+        owners = np.repeat(np.arange(len(self.doublings)), np.diff(self.terms.bounds[self.bounds]))
+        pairs, pair_of_entry = np.unique(owners << 31 | self.terms.columns, return_inverse=True)
+        return *np.divmod(pairs, 1 << 31), pair_of_entry
+
 
 @dataclass(frozen=True)
 class TermFeatures:
-    """Which words, and which stems of so many first bytes, a text holds, hashed into 2^`hash_bits` columns."""
+    """Which words, and which stems of so many first bytes, a text holds, hashed into 2^`hash_bits` columns.
+
+    A window has twice `step_words` words, and one starts every `step_words`. The odds of a text that has more than
+    `usual_words` are lowered for its length.
+    """
 
     stem_bytes: tuple[int, ...] = (4, 5, 6)
     hash_bits: int = 22
+    step_words: int = 128
+    usual_words: int = 4096
     is_wanted: np.ndarray | None = None
 
-    def __call__(self, texts: pa.Array) -> SparseRows:
+    def __call__(self, texts: pa.Array) -> Windows:
+        """Each text's first window, and all others that hold a term."""
+        words, places, columns = self._occurrences(texts)
+        owners, firsts = words.owners[places], bounds_of(words.counts // self.step_words + 2)
+        windows = firsts[owners] + (places - words.bounds[owners]) // self.step_words
+        windows, columns = np.append(windows, windows + 1), np.tile(columns, 2)
+        kept = np.union1d(windows, firsts[:-1])
+        terms = _present(kept.searchsorted(windows), columns, len(kept))
+        return Windows(terms, kept.searchsorted(firsts), np.log2(1 + words.counts // self.usual_words).astype(np.int32))
+
+    def of_whole_texts(self, texts: pa.Array) -> SparseRows:
+        """The terms that each text holds anywhere."""
+        words, places, columns = self._occurrences(texts)
+        return _present(words.owners[places], columns, len(texts))
+
+    def _occurrences(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words, and the place among them and the column of each wanted term."""
         spans = plain_words(texts)
         terms = [spans.hashed(first_bytes) for first_bytes in (None, *self.stem_bytes)]
-        rows = np.tile(terms[0].owners, len(terms))
         columns = np.concatenate([term.hashes >> np.uint64(64 - self.hash_bits) for term in terms]).view(np.int64)
-        kept = slice(None) if self.is_wanted is None else self.is_wanted[columns]
-        counts = SparseRows.counting(rows[kept], columns[kept], len(texts))
-        return replace(counts, values=np.ones_like(counts.values))
+        kept = np.arange(len(columns)) if self.is_wanted is None else np.flatnonzero(self.is_wanted[columns])
+        return terms[0], kept % max(len(spans.starts), 1), columns[kept]
 
     def limited_to(self, terms: np.ndarray) -> "TermFeatures":
         """The same features, but only these columns of them, which saves most of the work."""
@@ -52,21 +110,29 @@ class TermFeatures:
         return replace(self, is_wanted=is_wanted)
 
 
+def _present(rows: np.ndarray, columns: np.ndarray, row_count: int) -> SparseRows:
+    counts = SparseRows.counting(rows, columns, row_count)
+    return replace(counts, values=np.ones_like(counts.values))
+
+
 @dataclass(frozen=True)
 class PuLearning:
     """`prior` is the share of toxic texts in the corpus; by default their share among the labels, at most a half.
 
     Adam takes `steps` at `rate`. A term gets a weight only if it is more common in toxic texts than chance explains:
-    the log-likelihood ratio must reach `evidence` times the logarithm of the number of terms tried. A bag has about
-    `bag_rows` unlabelled documents. Of the confirmed toxic ones, a seeded sample of at most `max_toxic` is used.
+    the log-likelihood ratio must reach `evidence` times the logarithm of the number of terms tried. Of the confirmed
+    toxic texts, a seeded sample of at most `max_toxic` is used.
+
+    Counted features of up to `collected_terms` are collected once. With more, each step is a pass over them on the
+    cluster, which gives the same model.
     """
 
     prior: float | None = None
     steps: int = 400
     rate: float = 0.1
     evidence: float = 0.5
-    bag_rows: int = 100_000
     max_toxic: int = 50_000
+    collected_terms: int = 4_000_000
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -97,19 +163,8 @@ def train_toxicity_model(
     prior = learning.prior or min(known.agg(F.avg("toxic")).first()[0], 0.5)
     terms = _telling_terms(toxic, texts, features, prior, learning.evidence)
     features = features.limited_to(terms)
-
-    def as_matrix(rows: pa.Table) -> SparseRows:
-        held = rows["terms"].combine_chunks()
-        columns = np.searchsorted(terms, held.flatten())
-        return SparseRows(columns, np.ones(len(columns), np.float32), bounds_of(held.value_lengths().to_numpy()))
-
-    def fit(bag: pa.Table) -> np.ndarray:
-        return minimise_risk(positives(), as_matrix(bag), len(terms), prior, learning)
-
-    confirmed = _terms_held(toxic, features, learning.seed).orderBy("draw").limit(learning.max_toxic).toArrow()
-    positives = share_with_tasks(documents.sparkSession, as_matrix(confirmed))
-    bags = math.ceil(count / learning.bag_rows)
-    *weights[terms], bias = bagged_weights(_terms_held(texts, features, learning.seed), bags, fit, len(terms) + 1)
+    sides = (_mean_score(side, features, terms, learning.collected_terms) for side in (toxic, texts))
+    *weights[terms], bias = minimise_risk(*sides, len(terms), prior, learning)
     return LinearModel(features, weights, bias)
 
 
@@ -130,16 +185,14 @@ def _labels_of_texts(keys: DataFrame, labels: DataFrame, seed: int) -> DataFrame
     return materialize(labelled.groupBy("text_hash").agg(F.max("toxic").alias("toxic"), draw.alias("draw")))
 
 
-def _terms_held(texts: DataFrame, features: TermFeatures, seed: int = 0) -> DataFrame:
-    """Per row, a random `draw`, the `text_hash`, and the `terms` in its text."""
+def _terms_held(texts: DataFrame, features: TermFeatures) -> DataFrame:
+    """One row for each `term` of each text."""
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
-            held = features(batch["text"])
-            yield batch.drop_columns("text").append_column("terms", pa.ListArray.from_arrays(held.bounds, held.columns))
+            yield pa.record_batch({"term": features.of_whole_texts(batch["text"]).columns})
 
-    drawn = texts.selectExpr(f"xxhash64({seed}, doc_id, text) AS draw", "xxhash64(text) AS text_hash", "text")
-    return drawn.mapInArrow(hold, "draw long, text_hash long, terms array<int>")
+    return texts.select("text").mapInArrow(hold, "term int")
 
 
 def _telling_terms(
@@ -149,13 +202,12 @@ def _telling_terms(
 
     With all terms, the classifier could learn its few toxic examples by heart from their rarest words.
     """
-    in_toxic = _terms_held(toxic, features).select("text_hash", F.explode("terms").alias("term")).groupBy("term")
-    counted = in_toxic.agg(F.count("*"), F.expr("min(text_hash) < max(text_hash) AS recurs")).where("recurs")
-    terms, counts, _ = (column.to_numpy() for column in counted.toArrow().sort_by("term").columns)
+    recurring = _terms_held(toxic, features).groupBy("term").count().where("count > 1")
+    terms, counts = (column.to_numpy() for column in recurring.toArrow().sort_by("term").columns)
     candidates = features.limited_to(terms)
 
     def count(piece: pa.Array) -> np.ndarray:
-        return np.bincount(np.searchsorted(terms, candidates(piece).columns), minlength=len(terms))
+        return np.bincount(np.searchsorted(terms, candidates.of_whole_texts(piece).columns), minlength=len(terms))
 
     seen = np.array([counts, sum_over_texts(texts, count, terms.shape)])
     totals = seen.sum(axis=1, keepdims=True)
@@ -164,25 +216,44 @@ def _telling_terms(
     return terms[is_clear & (prior * excess[0] > 0.5 * excess[1])]
 
 
-def minimise_risk(toxic: SparseRows, bag: SparseRows, width: int, prior: float, learning: PuLearning) -> np.ndarray:
+def _mean_score(texts: DataFrame, features: TermFeatures, terms: np.ndarray, collected_terms: int) -> MeanScore:
+    """Read some texts once, and store how many of them have each distinct set of windows."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in (features(batch["text"]) for batch in in_pieces(batches)):
+            places = np.searchsorted(terms, windows.terms.columns).astype(np.int32)
+            lists = pa.ListArray.from_arrays(windows.bounds, pa.ListArray.from_arrays(windows.terms.bounds, places))
+            yield pa.record_batch({"windows": lists, "doublings": windows.doublings})
+
+    def share_of(rows: pa.RecordBatch) -> MeanScore:
+        windows = rows["windows"].flatten()
+        columns = windows.flatten().to_numpy()
+        held = SparseRows(columns, np.ones(len(columns), np.float32), bounds_of(windows.value_lengths().to_numpy()))
+        of_texts = Windows(held, bounds_of(rows["windows"].value_lengths().to_numpy()), rows["doublings"].to_numpy())
+        return partial(of_texts.score_sums, rows["count"].to_numpy() / total)
+
+    described = texts.select("text").mapInArrow(describe, "windows array<array<int>>, doublings int")
+    counted = described.groupBy(F.sort_array(F.array_distinct("windows")).alias("windows"), "doublings").count()
+    size = F.expr("sum(size(windows) + size(flatten(windows)))")
+    counted, total, size = materialize_with(counted, F.sum("count"), size)
+    if size > collected_terms:
+        return lambda weights: sum_over_batches(counted, lambda rows: share_of(rows)(weights), (len(terms) + 2,))
+    return share_of(pa.concat_batches(counted.orderBy("windows", "doublings").toArrow().to_batches()))
+
+
+def minimise_risk(toxic: MeanScore, corpus: MeanScore, width: int, prior: float, learning: PuLearning) -> np.ndarray:
     """The `width` weights, and then the bias, that minimise under the sigmoid loss, with s for a mean score:
 
-        prior * (1 - s(toxic)) + max(0, s(bag) - prior * s(toxic))
+        prior * (1 - s(toxic)) + max(0, s(corpus) - prior * s(toxic))
 
     The second term estimates the loss on clean texts. Below 0 it is a sign of overfitting, and is pushed back up.
     """
     weights = np.append(np.zeros(width), np.log(prior / (1 - prior)))
     momentum, variance = np.zeros((2, width + 1))
-
-    def mean_score(texts: SparseRows) -> tuple[float, np.ndarray]:
-        scores = sigmoid(texts.dot(weights) + weights[-1])
-        slopes = scores * (1 - scores) / len(scores)
-        return scores.mean(), np.append(np.bincount(texts.columns, texts.scaled_entries(slopes), width), slopes.sum())
-
     for step in range(1, learning.steps + 1):
-        (on_toxic, toxic_slope), (on_all, all_slope) = mean_score(toxic), mean_score(bag)
-        clean_slope = all_slope - prior * toxic_slope
-        gradient = clean_slope - prior * toxic_slope if on_all >= prior * on_toxic else -clean_slope
+        on_toxic = prior * toxic(weights)
+        on_clean = corpus(weights) - on_toxic
+        gradient = (on_clean - on_toxic if on_clean[0] >= 0 else -on_clean)[1:]
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         weights -= learning.rate * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
         weights[:-1] = np.maximum(weights[:-1], 0)
@@ -190,7 +261,11 @@ def minimise_risk(toxic: SparseRows, bag: SparseRows, width: int, prior: float,
 
 
 def drop_toxic(documents: DataFrame, model: LinearModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The rows of `documents`, with all their columns, whose `text` scores below the threshold."""
+    """The rows of `documents`, with all their columns whatever their names, whose `text` scores below the threshold.
+
+    A score that ties with the threshold goes. Each row is judged by its whole text alone, so repeated rows share
+    their fate, and a null text that of an empty one. An empty table stays empty.
+    """
     return documents.where(model.score(documents.sparkSession, documents["text"]) < threshold)
 
 

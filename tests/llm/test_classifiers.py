@@ -1,18 +1,29 @@
 """Both classifiers are judged on held-out texts. The insults and the junk are made up for the tests."""
 
+import itertools
 import math
 import random
 import shutil
 import zlib
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from flowwarden.llm.linear import SparseRows, in_fold, score_report, sigmoid
-from flowwarden.llm.quality import Ftrl, follow_the_regularised_leader, quality_scores, train_quality_model
-from flowwarden.llm.tables import CORPUS_TABLES
-from flowwarden.llm.toxicity import PuLearning, drop_toxic, minimise_risk, toxicity_scores, train_toxicity_model
+from flowwarden.llm.quality import Ftrl, Leader, NgramFeatures, quality_scores, train_quality_model
+from flowwarden.llm.tables import CORPUS_TABLES, read_corpus
+from flowwarden.llm.toxicity import (
+    PuLearning,
+    TermFeatures,
+    Windows,
+    drop_toxic,
+    minimise_risk,
+    toxicity_scores,
+    train_toxicity_model,
+)
 from flowwarden.session import local_table
 from tests.llm.corpus import INSULTS, documents_of, inserted, prose, tuples, with_clashing_columns, write_corpus
 from tests.support.tables import load
@@ -59,7 +70,7 @@ def test_toxicity_is_learned_from_a_few_positives_and_no_negatives(spark, as_if_
     rng = random.Random(0)
     documents = documents_of(spark, [(doc_id, insulting(rng, doc_id % 8 == 0)) for doc_id in range(1600)])
     confirmed = labels_of(spark, [(doc_id, None, 1) for doc_id in range(0, 1600, 16)])
-    model = train_toxicity_model(documents, confirmed, learning=PuLearning(prior=1 / 8, bag_rows=500, max_toxic=50))
+    model = train_toxicity_model(documents, confirmed, learning=PuLearning(prior=1 / 8, max_toxic=50))
     assert {row.doc_id for row in drop_toxic(documents, model).collect()} == {at for at in range(1600) if at % 8}
 
     long = " ".join(prose(rng, 300_000))
@@ -71,16 +82,73 @@ def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each positive has a feature of its own, so plain risk minimisation would give all of them a score of 1.
     toxic = SparseRows.counting(np.arange(50), np.arange(50), 50)
     unlabelled = SparseRows.counting(np.arange(0), np.arange(0), 500)
-    *weights, bias = minimise_risk(toxic, unlabelled, 50, 0.3, PuLearning())
+    sides = (
+        partial(Windows(terms, np.arange(count + 1), np.zeros(count)).score_sums, np.full(count, 1 / count))
+        for terms, count in ((toxic, 50), (unlabelled, 500))
+    )
+    *weights, bias = minimise_risk(*sides, 50, 0.3, PuLearning())
     assert sigmoid(bias) - 0.3 * sigmoid(np.add(weights, bias)).mean() > -0.05
 
 
-def test_quality_is_learned_in_bags_whatever_the_partitioning(spark, as_if_large):
+@pytest.mark.parametrize("collected_terms", [0, PuLearning.collected_terms])
+def test_training_follows_the_gradient_of_a_plain_version_of_the_risk(spark, as_if_large, collected_terms):
+    rng, prior = random.Random(5), 0.25
+    texts = [prose(rng, rng.randrange(1, 40)) for _ in range(200)]
+    for at in [*range(50)] * 2:
+        texts[at] = inserted(rng, texts[at], [rng.choice(INSULTS)])
+    texts = list(map(" ".join, texts))
+    features = TermFeatures(stem_bytes=(), step_words=4, usual_words=10)
+    learning = PuLearning(prior, steps=6, rate=0.5, collected_terms=collected_terms)
+    confirmed = labels_of(spark, [(doc_id, None, 1) for doc_id in range(40)])
+    model = train_toxicity_model(documents_of(spark, enumerate(texts)), confirmed, features, learning)
+    columns = features.of_whole_texts(pa.array(INSULTS)).columns
+    known = list(itertools.compress(INSULTS, model.features.is_wanted[columns]))
+    assert len(known) == model.features.is_wanted.sum() > 1
+
+    def score(text: str, weights: np.ndarray) -> float:
+        words = text.split()
+        windows = [words[max(start, 0) : start + 8] for start in range(-4, len(words), 4)]
+        worst = max(sum(weight for term, weight in zip(known, weights) if term in window) for window in windows)
+        return 1 / (1 + math.exp(-weights[-1] - worst) * 2 ** int(math.log2(1 + len(words) // 10)))
+
+    def mean_score(some: list[str], weights: np.ndarray) -> np.ndarray:
+        nudges = (0, *1e-7 * np.eye(len(weights)))
+        value, *nudged = (np.mean([score(text, weights + nudge) for text in some]) for nudge in nudges)
+        return np.array([value, *(nudged - value) / 1e-7])
+
+    learned = np.append(model.weights[columns[model.features.is_wanted[columns]]], model.bias).astype(float)
+    assert model.predict(pa.array(texts)) == pytest.approx([score(text, learned) for text in texts])
+    sides = (partial(mean_score, list(set(some))) for some in (texts[:40], texts))
+    assert learned == pytest.approx(minimise_risk(*sides, len(known), prior, learning), abs=1e-4)
+
+
+def test_length_alone_makes_no_text_toxic_and_hides_no_insult(spark, sample_data):
+    larger, rng = str(Path(sample_data).parent / "sf0.1"), random.Random(6)
+    tables = (read_corpus(spark, larger, table).where(~in_fold(3, 1)) for table in ("documents", "labels"))
+    model, texts = train_toxicity_model(*tables), {row["doc_id"]: row["text"] for row in load(larger, "documents")}
+    held_out = [row for row in load(larger, "labels") if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1]
+    is_flagged = model.predict(pa.array([texts[row["doc_id"]] for row in held_out])) >= 0.7
+    judged = [(texts[row["doc_id"]], row["toxic"]) for row, flag in zip(held_out, is_flagged) if flag == row["toxic"]]
+    clean, toxic = ([text for text, label in judged if label == wanted] for wanted in (0, 1))
+    long = ["\n".join(rng.choices(clean, k=700))[:700_000].rpartition(" ")[0] for _ in range(100)]
+    assert min(map(len, long)) > 690_000 and np.sum(model.predict(pa.array(long)) >= 0.7) <= 5
+    spoiled = [f"{long[0]} {rng.choice(toxic)} {text[:5000]}" for text in long]
+    assert np.sum(model.predict(pa.array(spoiled)) >= 0.7) >= 85
+
+
+@pytest.mark.parametrize("workers", [1, 16])
+def test_the_number_of_workers_does_not_cost_accuracy(spark, sample_data, workers):
+    larger = str(Path(sample_data).parent / "sf0.1")
+    scores = quality_scores(spark, larger, ftrl=Ftrl(workers=workers)).where("held_out")
+    assert scores.join(read_corpus(spark, larger, "labels"), "doc_id").where("predicted <> quality").count() <= 1
+
+
+def test_quality_is_learned_whatever_the_partitioning(spark, as_if_large):
     rng = random.Random(1)
     documents = documents_of(spark, [(doc_id, junk(rng, doc_id % 4 == 0)) for doc_id in range(900)])
     labels = labels_of(spark, [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(900)])
-    model = train_quality_model(documents, labels, ftrl=Ftrl(bag_bytes=250_000))
-    again = train_quality_model(documents.repartition(7), labels, ftrl=Ftrl(bag_bytes=250_000))
+    model = train_quality_model(documents, labels, ftrl=Ftrl(workers=3))
+    again = train_quality_model(documents.repartition(7), labels, ftrl=Ftrl(workers=3))
     assert np.array_equal(again.weights, model.weights)
     junk_after_a_good_start = " ".join(prose(rng, 2000)) + " BUY!! NOW!!" * 100_000
     unseen = [junk(rng, at % 2) for at in range(200)] + [" ".join(prose(rng, 300_000)), junk_after_a_good_start]
@@ -95,23 +163,47 @@ def test_the_bound_on_labels_keeps_the_others_out_of_training(spark):
     assert 150 < np.count_nonzero(model.weights) < 250
 
 
-def test_updates_equal_the_published_algorithm():
-    rng, ftrl = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1, l1=0.4, l2=0.3, passes=2, batch_size=1)
-    dense, labels = rng.integers(0, 3, (60, 5)), rng.integers(0, 2, 60)
-    pulls, squares = [0.0] * 6, [0.0] * 6
+def plain_weights(pulls: list[float], squares: list[float], ftrl: Ftrl) -> list[float]:
+    shrunk = [(pull - math.copysign(ftrl.l1, pull)) * (abs(pull) > ftrl.l1) for pull in pulls]
+    return [-pull / ((ftrl.beta + math.sqrt(square)) / ftrl.alpha + ftrl.l2) for pull, square in zip(shrunk, squares)]
 
-    def weight(at: int) -> float:
-        shrunk = pulls[at] - math.copysign(ftrl.l1, pulls[at])
-        return -shrunk / ((ftrl.beta + math.sqrt(squares[at])) / ftrl.alpha + ftrl.l2) * (abs(pulls[at]) > ftrl.l1)
 
-    for row, label in [*zip(dense.tolist(), labels)] * 2:
-        error = 1 / (1 + math.exp(-sum(weight(at) * value for at, value in enumerate([*row, 1])))) - label
+def plain_pass(state: np.ndarray, examples: list[tuple[list, int]], ftrl: Ftrl) -> np.ndarray:
+    """FTRL-Proximal as published: the pulls and squares after one update for each dense row."""
+    pulls, squares = state.tolist()
+    for row, label in examples:
+        weights = plain_weights(pulls, squares, ftrl)
+        error = 1 / (1 + math.exp(-math.sumprod(weights, [*row, 1]))) - label
         for at, slope in enumerate(error * value for value in [*row, 1]):
-            pulls[at] += slope - (math.sqrt(squares[at] + slope**2) - math.sqrt(squares[at])) / ftrl.alpha * weight(at)
+            pulls[at] += slope - (math.sqrt(squares[at] + slope**2) - math.sqrt(squares[at])) / ftrl.alpha * weights[at]
             squares[at] += slope**2
+    return np.array([pulls, squares])
+
+
+def test_updates_equal_the_published_algorithm():
+    rng, ftrl = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1, l1=0.4, l2=0.3)
+    dense, labels = rng.integers(0, 3, (60, 5)), rng.integers(0, 2, 60)
+    expected = plain_weights(*plain_pass(np.zeros((2, 6)), [*zip(dense.tolist(), labels)] * 2, ftrl), ftrl)
     matrix = SparseRows.counting(*np.divmod(np.repeat(np.arange(dense.size), dense.ravel()), 5), 60)
-    weights = follow_the_regularised_leader(matrix, labels, 5, ftrl)
-    assert weights == pytest.approx([weight(at) for at in range(6)], abs=1e-6)
+    batches = [(matrix.rows(np.array([at])), labels[[at]]) for at in range(60)] * 2
+    assert Leader.untrained(5, ftrl).after(batches).weights() == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("workers", [1, 3])
+def test_quality_scores_equal_a_plain_version_from_end_to_end(spark, as_if_large, workers):
+    rng, features, ftrl = random.Random(7), NgramFeatures(hash_bits=6), Ftrl(passes=2, batch_size=1, workers=workers)
+    texts, good = [junk(rng, doc_id % 3 == 0) for doc_id in range(150)], [int(doc_id % 3 > 0) for doc_id in range(150)]
+    documents = documents_of(spark, enumerate(texts))
+    dense = [np.bincount(row.columns, row.values, 64).tolist() for row in (features(pa.array([t])) for t in texts)]
+    draws = sorted(documents.selectExpr(f"xxhash64({ftrl.seed}, text)", "doc_id").collect())
+    shares = [[(dense[at], good[at]) for draw, at in draws if draw % workers == worker] for worker in range(workers)]
+    state = np.zeros((2, 65))
+    for _ in range(ftrl.passes):
+        state += sum(plain_pass(state, share, ftrl) - state for share in shares) / [[math.sqrt(workers)], [workers]]
+    expected = sigmoid(np.insert(dense, 64, 1, axis=1) @ plain_weights(*state, ftrl))
+    model = train_quality_model(documents, labels_of(spark, enumerate(good)), features, ftrl)
+    found = score_report(documents, model, in_fold(5, 0), 0.3).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(expected, abs=1e-4)
 
 
 def test_a_flood_of_one_toxic_text_does_not_drown_the_others(spark):
