@@ -50,8 +50,9 @@ def test_flows_expire_while_the_stream_goes_on(spark, tmp_path):
 
     assert flows_after([packet(1, 0), packet(2, 5), packet(3, 100), packet(5, 108)], lateness_s=5) == {1: 2}
     states = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").select("value.groupState.timers")
-    ((_, first_us, last_us),) = (timer for row in states.collect() for timer in struct.iter_unpack("<3q", row.timers))
-    assert last_us - first_us == 8_000_000
+    timers = struct.iter_unpack("<3q", b"".join(row.timers for row in states.collect()))
+    waiting = {at_us for _, *ends in timers for at_us in ends}
+    assert sorted(at_us - min(waiting) for at_us in waiting) == [0, 8_000_000]
     late_copy, late_in_time, too_late = packet(2, 5), packet(4, 104), packet(0, 50)
     assert flows_after([late_copy, late_in_time, too_late, packet(6, 200)], lateness_s=5) == {1: 2, 3: 3, 0: 1}
     assert flows_after([]) == {1: 2, 3: 3, 0: 1, 6: 1}
@@ -103,9 +104,9 @@ def test_a_stop_halfway_through_the_backlog_closes_no_flow(spark, tmp_path, monk
 
 
 def test_a_polling_job_picks_up_files_as_they_appear(spark, tmp_path):
-    def wait_for(batch: int) -> None:
+    def wait_for(pattern: str) -> None:
         deadline = time.monotonic() + 90
-        while not (tmp_path / "out" / "checkpoint" / "commits" / str(batch)).exists():
+        while not any(tmp_path.glob(f"out/{pattern}")):
             assert time.monotonic() < deadline and service.is_alive()
             time.sleep(0.1)
 
@@ -114,9 +115,9 @@ def test_a_polling_job_picks_up_files_as_they_appear(spark, tmp_path):
     service = threading.Thread(target=sensor.stream_packet_flows, args=(spark, tmp_path), kwargs=settings)
     service.start()
     try:
-        wait_for(0)
+        wait_for("checkpoint/commits/0")
         write_table(tmp_path, "packets", [packet(2, 60)])
-        wait_for(1)
+        wait_for("flows/batch=*")
     finally:
         for query in spark.streams.active:
             query.stop()
