@@ -1,5 +1,6 @@
 """Reading and writing instants. Everything is UTC, whatever the time zone of the session."""
 
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -62,6 +63,14 @@ def slash_time(text: Column) -> Column:
     )
 
 
+def pattern_time(text: Column, pattern: str) -> Column:
+    """Read a time by one of Spark's datetime patterns, in UTC unless that has a zone; null if it does not fit."""
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+    time = F.try_to_timestamp(text, F.lit(pattern))
+    return F.when(time.between(instant(datetime.min.isoformat()), instant(datetime.max.isoformat())), time)
+
+
 def iso_text(time: Column) -> Column:
     """`YYYY-MM-DDTHH:MM:SS`, six decimals unless all are zero, and `+00:00`."""
     second = F.pmod(F.unix_seconds(time), F.lit(_SECONDS_PER_DAY))

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from flowwarden.features import FEATURE_ALIASES, FEATURE_COUNT, FEATURE_NAMES, METADATA_KEYS, NO_ADDRESS
 from flowwarden.functions.numbers import numbers_or_zero, truncated_int
 from flowwarden.functions.text import WHITE_SPACE
-from flowwarden.functions.times import iso_time, slash_time
+from flowwarden.functions.times import iso_time, pattern_time, slash_time
+
+# Further ways in which senders write times: Spark datetime patterns, separated by `;`, which are tried first.
+TIME_FORMATS_SETTING = "spark.flowwarden.timeFormats"
 
 # For each element of `texts`, the keys that may hold it, best first.
 SPELLINGS = (*((name, *FEATURE_ALIASES.get(name, ())) for name in FEATURE_NAMES), *METADATA_KEYS.values())
@@ -53,9 +56,12 @@ def feature_texts() -> Column:
 def parse_texts(records: DataFrame, arrival_time: str) -> DataFrame:
     """Replace `texts` by `features` and typed metadata. A record without a readable time takes its arrival time."""
     text = {field: F.col("texts")[FEATURE_COUNT + place] for place, field in enumerate(METADATA_KEYS)}
+    patterns = filter(None, map(str.strip, records.sparkSession.conf.get(TIME_FORMATS_SETTING, "").split(";")))
+    times = [pattern_time(text["event_time"], pattern) for pattern in patterns]
+    times += [iso_time(text["event_time"]), slash_time(text["event_time"])]
     return records.withColumns(
         {
-            "event_time": F.coalesce(iso_time(text["event_time"]), slash_time(text["event_time"]), arrival_time),
+            "event_time": F.coalesce(*times, arrival_time),
             "src_ip": F.coalesce(text["src_ip"], F.lit(NO_ADDRESS)),
             "src_port": truncated_int(text["src_port"]),
             "dst_ip": F.coalesce(text["dst_ip"], F.lit(NO_ADDRESS)),

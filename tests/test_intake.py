@@ -1,8 +1,11 @@
 """Posted and logged raw flow records."""
 
+import json
 from collections import Counter
+from datetime import datetime
 
 from flowwarden.features import FEATURE_ALIASES, FEATURE_NAMES, METADATA_KEYS
+from flowwarden.operators.raw_records import TIME_FORMATS_SETTING
 from flowwarden.plans import intake
 from tests.support import brute_force
 from tests.support.tables import assert_rows, at, rows_of, write_table
@@ -26,6 +29,24 @@ def test_posted_features_and_metadata(spark, data):
     assert_rows(intake.post_flow_metadata(spark, data), expected)
 
 
+def test_further_time_formats_are_a_setting(spark, as_if_large, session_setting, tmp_path):
+    session_setting(TIME_FORMATS_SETTING, "d/M/yyyy H:mm; MMM d yyyy h:mm a 'UTC zone' ;dd/MMM/yyyy:HH:mm:ss Z")
+    times = {
+        "5/7/2017 8:42": datetime(2017, 7, 5, 8, 42),
+        "Jul 5 2017 8:42 PM UTC zone": datetime(2017, 7, 5, 20, 42),
+        "05/Jul/2017:08:42:09 +0200": datetime(2017, 7, 5, 6, 42, 9),
+        "7/15/2017 8:42": datetime(2017, 7, 15, 8, 42),
+        "2017-07-05T08:42:00Z": datetime(2017, 7, 5, 8, 42),
+        "Feb 30 2017 8:42 PM UTC zone": at(0),
+    }
+    posts = [
+        {"post_id": number, "received_at": at(0), "body": json.dumps({"Timestamp": text}), "event_time": time}
+        for number, (text, time) in enumerate(times.items())
+    ]
+    write_table(tmp_path, "flow_posts", posts)
+    assert_rows(intake.post_flow_metadata(spark, tmp_path).select("post_id", "event_time"), posts)
+
+
 def test_which_key_wins(spark, tmp_path):
     # A made-up record with colliding keys and half a surrogate pair.
     body = r"""{"Flow Duration": 1, " Flow  Duration": 2, "FLOW DURATION": 3, "Destination Port": " ",
