@@ -82,16 +82,30 @@ def read_filtered_captures(target: Location) -> DataFrame:
     return (target / "flows").read(_FILTERED_SCHEMA)
 
 
+def _write_csv(flows: DataFrame, target: Location) -> None:
+    """Write flows under a header that spells the features as captures do."""
+    flows.withColumnsRenamed(dict(zip(FEATURE_COLUMNS, FEATURE_NAMES))).write.csv(target.path, header=True, escape='"')
+
+
 def filter_capture_files(
-    spark: SparkSession, data_dir: Data, *, capture_folder: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    capture_folder: str | None = None,
+    output: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
     """Clean the names, labels and numbers of labelled CSV captures, and write a benign and an attack data set.
 
-    Files without a label column are rejected and reported, and lines without a label are quarantined.
+    Files without a label column are rejected and reported, and lines without a label are quarantined. With `csv`,
+    both sets are also written as CSV with a header.
     """
     target = Versions(output_folder(spark, output, "filter_capture_files")).following()
     with target.publishing() as draft:
         write_filtered_captures(read_capture_lines(spark, data_dir, capture_folder), draft, need_all_features=False)
+        for dataset in ("benign", "attack") if csv else ():
+            flows = read_filtered_captures(draft).where(F.col("dataset") == dataset)
+            _write_csv(flows.select(*FEATURE_COLUMNS, F.col("label").alias("Label")), draft / f"{dataset}_csv")
     return read_filtered_captures(target).drop("sample_id")
 
 
@@ -162,8 +176,7 @@ def write_training_sets(samples: DataFrame, target: Location, split: SplitSettin
     scaler, _ = fit_scaler(labeled_samples(read_training_set(target, "train")))
     (target / SCALER_FILE).write_json(scaler.to_document())
     for side in ("train", "test") if csv else ():
-        named = read_training_set(target, side).withColumnsRenamed(dict(zip(FEATURE_COLUMNS, FEATURE_NAMES)))
-        named.drop("sample_id", "split").write.csv((target / f"{side}_csv").path, header=True, escape='"')
+        _write_csv(read_training_set(target, side).drop("sample_id", "split"), target / f"{side}_csv")
 
 
 def read_training_set(target: Location, *sides: str) -> DataFrame:
