@@ -163,7 +163,7 @@ def ingest_signed_events(
 
     def file_all(pace: Intake) -> None:
         checked.folder.make_folder()
-        guard.follow(stream_changes(checked.folder, _CHECKED_SCHEMA, pace.admission), pace, file)
+        guard.follow(stream_changes(checked.folder, _CHECKED_SCHEMA, pace.byte_bound), pace, file)
 
     run_chain(folder, intake, check_all, file_all)
     blocks = store.actions.read().selectExpr("event_id AS id", "true AS block_written")

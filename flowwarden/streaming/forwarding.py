@@ -50,7 +50,7 @@ def forward_scored_events(
         events = score_flows(spark, data_dir, output=scorer.path, model=model, thresholds=thresholds, intake=once)
         for table in ("flow_events", "event_requests", "request_nonces"):
             (scorer / f"{table}.parquet").make_folder()
-        run_stream(stream_table(spark, scorer.path, "flow_events", once.admission), scorer / "signer", once, sign)
+        run_stream(stream_table(spark, scorer.path, "flow_events", once.byte_bound), scorer / "signer", once, sign)
         outcomes = ingest_signed_events(
             spark, scorer.path, output=store.path, authentication=authentication, auto_block=auto_block, intake=once
         )

@@ -37,9 +37,12 @@ class Intake:
     @property
     def admission(self) -> dict[str, int]:
         """The option that bounds a micro-batch of a file stream. Spark takes only one of the two."""
-        if self.files_per_batch is None:
-            return {"maxBytesPerTrigger": self.bytes_per_batch}
-        return {"maxFilesPerTrigger": self.files_per_batch}
+        return self.byte_bound if self.files_per_batch is None else {"maxFilesPerTrigger": self.files_per_batch}
+
+    @property
+    def byte_bound(self) -> dict[str, int]:
+        """The bound for files that a job has written itself, whose number only tells how many tasks wrote them."""
+        return {"maxBytesPerTrigger": self.bytes_per_batch}
 
     def admits_at_once(self, table: Location) -> bool:
         """Whether a whole table is known to fit one micro-batch."""
