@@ -42,7 +42,7 @@ def find_leaks(
     the match. An item of a few common words proves nothing and is never found; `item_standings` names such items.
 
     A benchmark of up to one block is broadcast as hashes. A larger one streams past each tile of documents, so the
-    corpus is read three times whatever the size of the benchmark.
+    corpus is read twice whatever the size of the benchmark.
 
     Texts without words match nothing. Long texts are searched whole, on both sides. Repeated rows of either table
     count once, and ids may be null. If either table is empty there are no rows. Other columns are ignored.

@@ -16,11 +16,11 @@ STANDINGS = ("too_common", "needs_answer", "telling")
 _TOO_COMMON, _NEEDS_ANSWER, _TELLING = range(3)
 
 # So many cosines, occurrences of excerpts and candidates are worked on at a time.
-_COSINES = 1 << 19
+_COSINES = 1 << 17
 _OCCURRENCES = 1 << 18
-_CANDIDATES = 4096
-# A passage notes which values of so many leading bits its words have.
-_SIEVE_BITS = 10
+_CANDIDATES = 2048
+# A passage notes which of its words begin with each value of so many bits.
+_SIEVE_BITS = 8
 
 # Passages of documents, each with a passage of an item.
 _Pairs = tuple[np.ndarray, np.ndarray]
@@ -46,7 +46,7 @@ class LeakRules:
     cosine_slack: float = 0.6
     run_words: int = 13
     least_bits: float = 48.0
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
         if min(self.least_words, self.run_words, self.block_bytes) < 1:
@@ -66,9 +66,10 @@ def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
 
     Bit `i` of `matches[pair, j]` says that word `i` of the pair's first text equals word `j` of its second.
     """
-    unmatched = np.full(len(matches), np.iinfo(np.uint64).max, np.uint64)
-    for match in matches.T:
-        unmatched = (unmatched + (unmatched & match)) | (unmatched & ~match)
+    unmatched = np.full(len(matches), np.iinfo(matches.dtype).max, matches.dtype)
+    for match in np.ascontiguousarray(matches.T):
+        taken = unmatched & match
+        unmatched = (unmatched + taken) | (unmatched - taken)
     return np.bitwise_count(~unmatched)
 
 
@@ -129,8 +130,9 @@ class ItemIndex:
         ranks = np.argsort(np.argsort(-space.rarity.bits(self._words) * (self._words != 0), kind="stable"))
         self._rare_words = as_bits(2 * ranks < self._lengths[:, None])
 
-        self._sieves = np.zeros(len(self._words) << _SIEVE_BITS, bool)
-        self._sieves[_sieve_places(self._words, np.arange(len(self._words)))[self._words != 0]] = True
+        self._sieves = np.zeros(len(self._words) << _SIEVE_BITS, np.min_scalar_type(1 << self._words.shape[1] - 1))
+        for place, slots in enumerate(_sieve_places(self._words, np.arange(len(self._words))).T):
+            self._sieves[slots[place < self._lengths]] |= 1 << place
         self._vectors = space.embed(passages)
         self._needed = needed = np.maximum(rules.least_words, rules.paraphrase_share * self._lengths)
         weakest = needed / np.sqrt(self._lengths * self._words.shape[1])
@@ -154,6 +156,8 @@ class ItemIndex:
         alike = zip((self._sieved(passages, *pairs) for pairs in self._alike(vectors)), repeat(False))
         quoted = zip(chain(*(excerpts.found_in(words, passages) for excerpts in self._excerpts)), repeat(True))
         for (passage, sought), is_quoted in chain(alike, quoted):
+            if not len(passage):
+                continue
             share, is_enough, has_rare_words = self._compare(passages.words(passage, with_margins=True), sought)
             for hit in np.flatnonzero(is_quoted | is_enough):
                 pair = document, item = passages.owners[passage[hit]], self._items[sought[hit]]
@@ -179,9 +183,9 @@ class ItemIndex:
                 waiting = []
 
     def _sieved(self, passages: Passages, passage: np.ndarray, sought: np.ndarray) -> _Pairs:
-        """Without the pairs that share too few words in any order, which is far cheaper to tell than their order."""
-        shared = self._sieves[_sieve_places(passages.words(passage, with_margins=True), sought)].sum(axis=1)
-        may_match = shared >= np.floor(self._needed[sought])
+        """Without the pairs that fall short even if all words with the same leading bits are taken to be equal."""
+        matches = self._sieves.take(_sieve_places(passages.words(passage, with_margins=True), sought))
+        may_match = common_subsequence_lengths(matches) >= np.floor(self._needed[sought])
         return passage[may_match], sought[may_match]
 
     def _compare(self, spans: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

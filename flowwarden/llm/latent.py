@@ -6,7 +6,7 @@ sums of a fixed size, so neither the shuffle per task nor what is collected grow
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame
 from flowwarden.llm.sums import sum_over_texts
 from flowwarden.llm.words import Words, bounds_of, plain_units, runs
 
-# So many blocks are projected at a time, to stay in the processor's cache.
-_STRIDE = 256
+# So many rows are gathered at a time, to stay in the processor's cache.
+_GATHERED_ROWS = 512
+# The rows of a term are added up so many at a time.
+_FAN_IN = 8
 # A dimension that only so many passages share may stand for a single text, and is never damped.
 _OVERLAPPING_PASSAGES = 3
 _MOST_DAMPING = 4
+# Even a term that every passage holds keeps this much weight, so that it can be divided by.
+_LEAST_IDF = 0.1
 # Words are counted by so many leading bits of their hashes.
 _COUNTED_BITS = 16
 
@@ -111,31 +115,42 @@ class Passages:
         first, stop = (np.searchsorted(self.owners, texts, side) for side in ("left", "right"))
         return np.minimum(first + (places - ngrams.bounds[texts]) // self.blocks.shape[1], stop - 1)
 
-    def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The passages' signed term counts times a matrix with one row per term."""
-        signed = np.stack((matrix, -matrix), axis=1).reshape(-1, matrix.shape[1]).astype(np.float32)
-        signed[0] = 0
-        sums = np.empty((len(self.terms), matrix.shape[1]), np.float32)
-        for start in range(0, len(sums), _STRIDE):
-            signed.take(self.terms[start : start + _STRIDE].T, axis=0).sum(axis=0, out=sums[start : start + _STRIDE])
-        spans = sums[: max(len(sums) - self.span + 1, 0)].copy()
-        for block in range(1, self.span):
-            spans += sums[block : block + len(spans)]
-        return spans[self.firsts]
+    def times(self, signed: np.ndarray) -> np.ndarray:
+        """The passages' term counts times a matrix of `with_signs`."""
+        sums = _sums_of_rows(signed, self.terms)
+        return _sums_of_rows(sums, self.firsts[:, None] + np.arange(self.span))
 
     def transposed_times(self, matrix: np.ndarray, term_count: int) -> np.ndarray:
         """The transpose of the signed term counts times a matrix with one row per passage."""
-        of_block = np.zeros((len(self.terms), matrix.shape[1]), np.float32)
-        of_block[self.firsts] = matrix
-        for block in range(1, self.span):
-            of_block[self.firsts + block] += matrix
-        blocks = np.argsort(self.terms, axis=None, kind="stable") // self.terms.shape[1]
-        bounds = bounds_of(np.bincount(self.terms.ravel(), minlength=2 * term_count)).tolist()
-        signed = np.zeros((2 * term_count, matrix.shape[1]), np.float32)
-        for term, (start, stop) in enumerate(pairwise(bounds[1:]), 1):
-            if stop > start:
-                np.add.reduce(of_block.take(blocks[start:stop], axis=0), out=signed[term])
-        return signed[0::2] - signed[1::2]
+        starting = np.zeros(len(self.terms), np.int64)
+        starting[self.firsts] = 1 + np.arange(len(self.firsts))
+        holders = np.column_stack([np.roll(starting, block) for block in range(self.span)])
+        rows = _sums_of_rows(np.insert(matrix, 0, 0, axis=0), holders)
+        counts = np.bincount(self.terms.ravel(), minlength=2 * term_count)
+        chosen = np.argsort(self.terms, axis=None, kind="stable")[counts[0] :] // self.terms.shape[1]
+        # Row 0 is zero. It stands for term 0 and fills up the last group of every other term, and so stays zero.
+        chosen, counts[0] = np.append(0, chosen), 1
+        while (counts != 1).any():
+            groups = np.maximum(-(-counts // _FAN_IN), 1)
+            grouped = np.zeros((groups.sum(), _FAN_IN), np.int64)
+            grouped.ravel()[runs(bounds_of(groups)[:-1] * _FAN_IN, counts)] = chosen
+            rows, chosen, counts = _sums_of_rows(rows, grouped), np.arange(len(grouped)), groups
+        return rows[chosen[0::2]] - rows[chosen[1::2]]
+
+
+def with_signs(matrix: np.ndarray) -> np.ndarray:
+    """Of a matrix with one row per term, one with a row for each term and sign, and zeros for the padding."""
+    signed = np.stack((matrix, -matrix), axis=1).reshape(-1, matrix.shape[1]).astype(np.float32)
+    signed[0] = 0
+    return signed
+
+
+def _sums_of_rows(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each group of row numbers, the sum of those rows."""
+    sums, stride = np.empty((len(groups), rows.shape[1]), rows.dtype), _GATHERED_ROWS // groups.shape[1]
+    for start in range(0, len(groups), stride):
+        np.add.reduce(rows.take(groups[start : start + stride].T, axis=0), out=sums[start : start + stride])
+    return sums
 
 
 @dataclass(frozen=True)
@@ -151,9 +166,15 @@ class LatentSpace:
     singular_values: np.ndarray
     rarity: Rarity
 
+    @cached_property
+    def _projection(self) -> np.ndarray:
+        """In 16-bit steps, which halves the memory that embedding reads. The sum of a passage cannot overflow."""
+        signed, largest = with_signs(self.idf[:, None] * self.components), np.iinfo(np.int16).max
+        return np.rint(signed * (largest // (2 * self.lsa.step_words) / (np.abs(signed).max() or 1))).astype(np.int16)
+
     def embed(self, passages: Passages) -> np.ndarray:
         """The passages as unit vectors, whose dot products are cosines."""
-        vectors = passages.times(self.idf[:, None] * self.components)
+        vectors = passages.times(self._projection).astype(np.float32)
         vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
         return vectors
 
@@ -172,37 +193,22 @@ def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> Late
     """The SVD of the TF-IDF passages of all `text`s, in which each collection weighs the same however large it is.
 
     AᵀA is applied to a random basis, and its leading eigenvectors are recovered from that sketch by the Nyström
-    method (Halko, Martinsson and Tropp 2011; Tropp and others 2017), which needs no further pass.
+    method (Halko, Martinsson and Tropp 2011; Tropp and others 2017), which needs no further pass. Neither do the
+    document frequencies: raw counts times a random basis are TF-IDF times that basis over the IDF, which is as random.
     """
     term_count = 1 << lsa.hash_bits
-
-    def count(words: Words) -> np.ndarray:
-        passages = Passages.of(words, lsa)
-        signed = np.bincount(passages.terms.ravel(), minlength=2 * term_count)
-        signed[0] = 0
-        blocks = np.count_nonzero(passages.blocks[:, 0])
-        return np.concatenate((signed[0::2] + signed[1::2], [blocks], Rarity.count(words)))
-
-    counted = [_sum_over_words(texts, count, (term_count + 1 + (1 << _COUNTED_BITS),)) for texts in collections]
-    counts, word_counts = np.hsplit(np.array(counted), [term_count + 1])
+    probes = np.random.default_rng(lsa.seed).standard_normal((term_count, min(lsa.rank + lsa.oversampling, term_count)))
+    products, counts, word_counts = _gram_pass(collections, lsa, probes)
     # A handful of passages is not blown up to the weight of a corpus, since each would then dwarf all else.
     sizes = np.maximum(counts[:, -1], 4 * lsa.rank)
     # A term is common only if it is so in every collection. So a text does not fade because a corpus repeats it.
-    idf = np.log((sizes[:, None] + 2) / (counts[:, :-1] + 1)).max(axis=0).clip(0).astype(np.float32)
-
-    def gram_product(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
-        weighted = (idf[:, None] * basis).astype(np.float32)
-
-        def product(words: Words) -> np.ndarray:
-            passages = Passages.of(words, lsa)
-            return passages.transposed_times(passages.times(weighted), term_count)
+    idf = np.log((sizes[:, None] + 2) / (counts[:, :-1] + 1)).max(axis=0).clip(_LEAST_IDF).astype(np.float32)
 
-        return idf[:, None] * _sum_over_words(texts, product, basis.shape)
-
-    sketch = np.random.default_rng(lsa.seed).standard_normal((term_count, lsa.rank + lsa.oversampling))
-    for _ in range(lsa.passes):
+    basis, mixing = np.linalg.qr(probes / idf[:, None])
+    sketch = idf[:, None] * np.tensordot(1 / sizes, products, 1) @ np.linalg.inv(mixing)
+    for _ in range(lsa.passes - 1):
         basis = np.linalg.qr(sketch).Q
-        sketch = sum(gram_product(texts, basis) / size for texts, size in zip(collections, sizes))
+        sketch = idf[:, None] * np.tensordot(1 / sizes, _gram_pass(collections, lsa, idf[:, None] * basis)[0], 1)
     # The shift keeps the core positive definite when the passages span fewer dimensions than the sketch has.
     shift = 1e-5 * (np.linalg.norm(sketch, 2) or 1)
     sketch += shift * basis
@@ -212,5 +218,24 @@ def fit_latent_space(collections: Sequence[DataFrame], lsa: Lsa = Lsa()) -> Late
     return LatentSpace(lsa, idf, vectors[:, : lsa.rank].astype(np.float32), singular_values, Rarity(word_counts[0]))
 
 
+def _gram_pass(collections: Sequence[DataFrame], lsa: Lsa, matrix: np.ndarray) -> list[np.ndarray]:
+    """Three sums with one row per collection: CᵀC times the matrix, for the passages' raw term counts C; how many
+    blocks hold each term, followed by how many there are; and the counts of `Rarity`.
+    """
+    signed = with_signs(matrix)
+
+    def summand(words: Words) -> np.ndarray:
+        passages = Passages.of(words, lsa)
+        product = passages.transposed_times(passages.times(signed), len(matrix))
+        held = np.bincount(passages.terms.ravel(), minlength=len(signed))
+        held[0], blocks = 0, np.count_nonzero(passages.blocks[:, 0])
+        return np.concatenate((product.ravel(), held[0::2] + held[1::2], [blocks], Rarity.count(words)))
+
+    ends = np.cumsum([matrix.size, len(matrix) + 1, 1 << _COUNTED_BITS])
+    sums = np.array([_sum_over_words(texts, summand, (ends[-1],)) for texts in collections])
+    products, *counts = np.hsplit(sums, ends[:-1])
+    return [products.reshape(-1, *matrix.shape), *counts]
+
+
 def _sum_over_words(texts: DataFrame, summand: Callable[[Words], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     return sum_over_texts(texts, lambda piece: summand(plain_units(piece).hashed()), shape)

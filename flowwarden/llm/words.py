@@ -128,6 +128,11 @@ def plain_words(texts: pa.Array) -> WordSpans:
 
 def plain_units(texts: pa.Array) -> WordSpans:
     """Like `plain_words`, but each character of a script that is written without spaces stands alone."""
+    words = plain_words(texts)
+    data = np.frombuffer(words.data, np.uint8)
+    # All such characters take three or four bytes. Most texts have none that long but for their quotes and dashes.
+    if (data[data >= 0xE0] == 0xE2).all():
+        return words
     bare = pc.replace_substring_regex(texts, _FULL_WIDTH_MARKS, " ")
     return plain_words(pc.replace_substring_regex(bare, _UNSPACED, r" \0 "))
 
@@ -159,6 +164,6 @@ def piece_ranges(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(cuts) if stop > start]
 
 
-def in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose `text` columns hold about `PIECE_BYTES`."""
-    return (batch[rows] for batch in batches for rows in piece_ranges(batch["text"]))
+def in_pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches whose `text` columns hold about `size` bytes."""
+    return (batch[rows] for batch in batches for rows in piece_ranges(batch["text"], size))
