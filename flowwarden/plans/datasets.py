@@ -98,7 +98,7 @@ def filter_capture_files(
     """Clean the names, labels and numbers of labelled CSV captures, and write a benign and an attack data set.
 
     Files without a label column are rejected and reported, and lines without a label are quarantined. With `csv`,
-    both sets are also written as CSV with a header.
+    both sets are also written as CSV with a header, in UTF-8.
     """
     target = Versions(output_folder(spark, output, "filter_capture_files")).following()
     with target.publishing() as draft:
