@@ -85,26 +85,31 @@ class PieceEncoder:
         return [pa.ListArray.from_arrays(bounds, values) for values in (ids, starts, ends)]
 
 
-def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
+def encode_documents(documents: DataFrame, model: PieceModel, round_trip: bool = False) -> DataFrame:
     """For each row of `documents` (doc_id, text): doc_id, the `ids` of its pieces, and their `starts` and `ends`.
 
     The ids are those of the sentencepiece library. A piece covers the UTF-8 bytes of the original text from its
     start to before its end, and each begins where the last one ended. Where several pieces tie for one character or
-    rule, as the bytes of an unknown character do, the last covers it and the others are empty.
+    rule, as the bytes of an unknown character do, the last covers it and the others are empty. A `round_trip` adds
+    the `decoded` text, for which `decoded_text` would need a second Python worker beside each task.
 
     A null or empty text has no pieces, long texts are encoded whole, and broken UTF-8 is first made U+FFFD. Every row
     gives one row, whether or not its id is null or repeated. An empty table gives no rows, and other columns are
     ignored. Nothing is shuffled.
     """
-    shared, schema = share_with_tasks(documents.sparkSession, model), arrow_schema(_ENCODED)
+    columns = f"{_ENCODED}, decoded string" if round_trip else _ENCODED
+    shared, schema = share_with_tasks(documents.sparkSession, model), arrow_schema(columns)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared())
+        parts = shared()
+        encoder, decoder = PieceEncoder(parts), SentencePieceProcessor(model_proto=parts.model)
         for batch in in_pieces(batches):
-            yield pa.record_batch([batch["doc_id"], *encoder.encode(batch["text"])], schema)
+            ids, *spans = encoder.encode(batch["text"])
+            decoded = [_decode(ids, decoder)] if round_trip else []
+            yield pa.record_batch([batch["doc_id"], ids, *spans, *decoded], schema)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(encode, _ENCODED)
+    return texts.mapInArrow(encode, columns)
 
 
 def decoded_text(spark: SparkSession, ids: Column | str, model: PieceModel) -> Column:
@@ -114,15 +119,18 @@ def decoded_text(spark: SparkSession, ids: Column | str, model: PieceModel) -> C
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = SentencePieceProcessor(model_proto=shared())
-        for lists in filter(len, batches):
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            known = np.where((flat >= 0) & (flat < len(decoder)), flat, decoder.unk_id()).astype(np.int32, copy=False)
-            rows = np.split(known, bounds_of(lists.value_lengths().fill_null(0).to_numpy())[1:-1])
-            yield pa.array([decoder.decode(row) if len(row) else "" for row in rows], pa.string())
+        return (_decode(lists, decoder) for lists in batches if len(lists))
 
     return decode(ids)
 
 
+def _decode(lists: pa.ListArray, decoder: SentencePieceProcessor) -> pa.Array:
+    flat = lists.flatten().fill_null(-1).to_numpy()
+    known = np.where((flat >= 0) & (flat < len(decoder)), flat, decoder.unk_id()).astype(np.int32, copy=False)
+    rows = np.split(known, bounds_of(lists.value_lengths().fill_null(0).to_numpy())[1:-1])
+    return pa.array([decoder.decode(row) if len(row) else "" for row in rows], pa.string())
+
+
 def piece_spans(spark: SparkSession, data_dir: Data, *, model_file: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and tell which bytes of its text each piece covers."""
     return encode_documents(on_all_cores(read_corpus(spark, data_dir, "documents")), load_model(model_file))
@@ -133,14 +141,11 @@ def piece_round_trips(spark: SparkSession, data_dir: Data, *, model_file: str |
 
     `covered_bytes` is the length of the original text that lies under its pieces.
     """
-    decoded = decoded_text(spark, "ids", load_model(model_file))
-    encoded = piece_spans(spark, data_dir, model_file=model_file).selectExpr(
-        "doc_id", "ids", "bigint(nvl(try_element_at(ends, -1) - get(starts, 0), 0)) AS covered_bytes"
-    )
-    return encoded.select(
+    documents = on_all_cores(read_corpus(spark, data_dir, "documents"))
+    return encode_documents(documents, load_model(model_file), round_trip=True).selectExpr(
         "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded, 256).alias("decoded_sha256"),
-        "covered_bytes",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "bigint(nvl(try_element_at(ends, -1) - get(starts, 0), 0)) AS covered_bytes",
     )
