@@ -43,10 +43,17 @@ def silent_weights() -> np.ndarray:
     return weights
 
 
+def _rectified(inputs: np.ndarray, matrix: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """One ReLU layer. Working in place saves two arrays as large as the result."""
+    outputs = inputs @ matrix.T
+    outputs += biases
+    return np.maximum(outputs, 0, out=outputs)
+
+
 def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     w1, b1, w2, b2, w3, b3 = layers(weights)
-    first = np.maximum(inputs @ w1.T + b1, 0)
-    second = np.maximum(first @ w2.T + b2, 0)
+    first = _rectified(inputs, w1, b1)
+    second = _rectified(first, w2, b2)
     return first, second, second @ w3 + b3
 
 
