@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flowwarden.llm.sums import sum_over_batches
 from flowwarden.llm.tables import read_corpus, with_columns_of
 from flowwarden.llm.words import runs
-from flowwarden.session import share_with_tasks
+from flowwarden.session import new_work_path, share_with_tasks
 from flowwarden.sources.tables import Data
 
 # Bounds the matrices that are broadcast and collected.
@@ -64,8 +64,12 @@ class Whitening:
 
 
 def is_usable(vector: Column) -> Column:
-    """Whether a vector and all its entries are there, and finite."""
-    return F.forall(vector, lambda entry: F.abs(entry) < float("inf")).eqNullSafe(True)
+    """Whether a vector of doubles and all its entries are there, and finite.
+
+    A search that fails gives null if an entry is null. Unlike a lambda over the entries, it runs as generated code.
+    """
+    nan, above, below = (F.array_contains(vector, value) for value in (np.nan, np.inf, -np.inf))
+    return (nan | above | below).eqNullSafe(False)
 
 
 def fit_whitening(embeddings: DataFrame, components: int | None = None) -> Whitening:
@@ -199,13 +203,7 @@ def whitening_report(
     fitted; `deviation` is n² times the vector's squared distance from their mean, exact, or null if that exceeds 64
     bits; `explained` is the component's share of the variance; and `identity_error` is measured on the whole result.
     """
-    usable = read_corpus(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
-    width = usable.selectExpr("nvl(max(size(embedding)), 0)").first()[0]
-    padded = F.concat("embedding", F.array_repeat(F.lit(0.0), width - F.size("embedding")))
-    # Entries beyond the range of 64 bits stop at its ends.
-    fixed = F.transform(padded, lambda c: F.coalesce(F.try_add(F.floor(c * scale), F.lit(offset)), F.floor(c * scale)))
-    vectors = usable.select("vec_id", fixed.alias("embedding"))
-
+    vectors = _in_fixed_point(read_corpus(spark, data_dir, "embeddings"), scale, offset)
     whitening = fit_whitening(vectors, components)
     whitened = whiten_embeddings(vectors, whitening)
     error = identity_error(whitened, len(whitening.components))
@@ -222,6 +220,18 @@ def whitening_report(
     )
 
 
+def _in_fixed_point(embeddings: DataFrame, scale: float, offset: int) -> DataFrame:
+    """The usable vectors as integers, padded to one length. They are stored, as every pass would convert them again."""
+    usable = embeddings.where(is_usable(F.col("embedding")))
+    width = usable.selectExpr("nvl(max(size(embedding)), 0)").first()[0]
+    padded = F.concat("embedding", F.array_repeat(F.lit(0.0), width - F.size("embedding")))
+    # Entries beyond the range of 64 bits stop at its ends.
+    fixed = F.transform(padded, lambda c: F.coalesce(F.try_add(F.floor(c * scale), F.lit(offset)), F.floor(c * scale)))
+    vectors, path = usable.select("vec_id", fixed.alias("embedding")), new_work_path(usable.sparkSession, "fixed_point")
+    vectors.write.parquet(path)
+    return usable.sparkSession.read.schema(vectors.schema).parquet(path)
+
+
 def _exact_deviation(vectors: DataFrame, rows: int) -> Column:
     """The sum of (rows * x - S)² over the entries x of an integer `embedding`, where S sums x over all vectors."""
     entries = vectors.select(F.posexplode("embedding").alias("dimension", "x"))

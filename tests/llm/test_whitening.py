@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowwarden.llm.whitening import (
     fit_whitening,
     identity_error,
+    is_usable,
     shifted_cholesky,
     solve_triangular,
     whiten_embeddings,
@@ -62,6 +63,14 @@ def test_the_report_leaves_out_unusable_vectors_and_pads_short_ones(spark, as_if
     assert_report(whitening_report(spark, write_corpus(tmp_path, embeddings=rows)), rows)
 
 
+def test_only_vectors_whose_entries_are_all_finite_are_usable(spark):
+    entries = [0.0, 1e308, None, math.nan, -math.nan, math.inf, -math.inf]
+    vectors = [None, [], *([first, second] for first in entries for second in entries)]
+    judged = embeddings_of(spark, vectors).orderBy("vec_id").select(is_usable(F.col("embedding"))).collect()
+    expected = [v is not None and all(c is not None and math.isfinite(c) for c in v) for v in vectors]
+    assert [verdict for (verdict,) in judged] == expected
+
+
 def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     report = whitening_report(spark, write_corpus(tmp_path, embeddings=[(1, [1e30, 0.0]), (2, [0.0, 0.0])]))
     assert [(row.deviation, round(abs(row.whitened), 9)) for row in report.collect()] == [(None, 1.0)] * 2
