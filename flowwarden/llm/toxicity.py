@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.llm.linear import LinearModel, SparseRows, in_fold, score_report, sigmoid
-from flowwarden.llm.sums import sum_over_batches, sum_over_texts
+from flowwarden.llm.sums import sum_over_batches
 from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.words import Words, bounds_of, in_pieces, plain_words
 from flowwarden.operators.joins import broadcast_if_small
@@ -154,9 +154,10 @@ def train_toxicity_model(
     """
     hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     keys = materialize(hashed.groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies")))
-    (texts, count), known = _distinct_texts(hashed, keys), _labels_of_texts(keys, labels, learning.seed)
-    sampled = known.where("toxic = 1").orderBy("draw", "text_hash").limit(learning.max_toxic).select("text_hash")
-    toxic, examples = materialize_with(texts.join(F.broadcast(sampled), "text_hash"), F.count("*"))
+    known = _labels_of_texts(keys, labels, learning.seed)
+    sampled = known.where("toxic = 1").orderBy("draw", "text_hash").limit(learning.max_toxic)
+    fetched, examples = materialize_with(_toxic_or_repeated(hashed, keys, sampled), F.count("toxic"))
+    toxic, texts = fetched.where("toxic = 1").selectExpr("text", "1L AS times"), _each_text_once(documents, fetched)
     weights = np.zeros(1 << features.hash_bits, np.float32)
     if not examples:
         return LinearModel(features, weights, -np.inf)
@@ -168,14 +169,21 @@ def train_toxicity_model(
     return LinearModel(features, weights, bias)
 
 
-def _distinct_texts(hashed: DataFrame, keys: DataFrame) -> tuple[DataFrame, int]:
-    """One row for each text, under its least id, and their number. Texts without copies need not be grouped."""
+def _toxic_or_repeated(hashed: DataFrame, keys: DataFrame, sampled: DataFrame) -> DataFrame:
+    """One row for each `text` that has several `copies`, or is among the bounded sample of `toxic` ones.
+
+    This is the only join that the texts of the corpus take part in, so training shuffles them at most once.
+    """
     groups = keys.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.sum("copies").alias("copies"))
-    groups, count = materialize_with(groups, F.count("*"))
-    repeated = broadcast_if_small(groups.where("copies > 1").drop("copies"))
-    firsts = hashed.join(repeated, "text_hash").where("doc_id <=> first_id").select(hashed.columns)
-    singles = hashed.join(repeated, "text_hash", "left_anti").select(hashed.columns)
-    return singles.union(materialize(firsts.distinct())), count
+    marked = groups.join(F.broadcast(sampled.select("text_hash", "toxic")), "text_hash", "left")
+    wanted = broadcast_if_small(marked.where("copies > 1 OR toxic = 1"))
+    return hashed.join(wanted, "text_hash").where("doc_id <=> first_id").select("text", "copies", "toxic").distinct()
+
+
+def _each_text_once(documents: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Rows whose `times` add up to one for every text. Surplus copies are taken back instead of being sought out."""
+    surplus = fetched.where("copies > 1").selectExpr("text", "1 - copies AS times")
+    return documents.selectExpr("text", "1L AS times").union(surplus)
 
 
 def _labels_of_texts(keys: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
@@ -206,10 +214,15 @@ def _telling_terms(
     terms, counts = (column.to_numpy() for column in recurring.toArrow().sort_by("term").columns)
     candidates = features.limited_to(terms)
 
-    def count(piece: pa.Array) -> np.ndarray:
-        return np.bincount(np.searchsorted(terms, candidates.of_whole_texts(piece).columns), minlength=len(terms))
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        found = np.zeros(terms.shape)
+        for piece in in_pieces([batch]):
+            held = candidates.of_whole_texts(piece["text"])
+            times = np.repeat(piece["times"].to_numpy(), held.lengths)
+            found += np.bincount(np.searchsorted(terms, held.columns), times, len(terms))
+        return found
 
-    seen = np.array([counts, sum_over_texts(texts, count, terms.shape)])
+    seen = np.array([counts, sum_over_batches(texts, count, terms.shape)])
     totals = seen.sum(axis=1, keepdims=True)
     excess = seen / (seen.sum(axis=0) * totals / totals.sum())
     is_clear = (seen * np.log(excess)).sum(axis=0) >= evidence * np.log1p(len(terms))
@@ -217,13 +230,14 @@ def _telling_terms(
 
 
 def _mean_score(texts: DataFrame, features: TermFeatures, terms: np.ndarray, collected_terms: int) -> MeanScore:
-    """Read some texts once, and store how many of them have each distinct set of windows."""
+    """Read some texts once, each counting so many `times`, and store how many have each distinct set of windows."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in (features(batch["text"]) for batch in in_pieces(batches)):
+        for batch in in_pieces(batches):
+            windows = features(batch["text"])
             places = np.searchsorted(terms, windows.terms.columns).astype(np.int32)
             lists = pa.ListArray.from_arrays(windows.bounds, pa.ListArray.from_arrays(windows.terms.bounds, places))
-            yield pa.record_batch({"windows": lists, "doublings": windows.doublings})
+            yield pa.record_batch({"windows": lists, "doublings": windows.doublings, "times": batch["times"]})
 
     def share_of(rows: pa.RecordBatch) -> MeanScore:
         windows = rows["windows"].flatten()
@@ -232,8 +246,9 @@ def _mean_score(texts: DataFrame, features: TermFeatures, terms: np.ndarray, col
         of_texts = Windows(held, bounds_of(rows["windows"].value_lengths().to_numpy()), rows["doublings"].to_numpy())
         return partial(of_texts.score_sums, rows["count"].to_numpy() / total)
 
-    described = texts.select("text").mapInArrow(describe, "windows array<array<int>>, doublings int")
-    counted = described.groupBy(F.sort_array(F.array_distinct("windows")).alias("windows"), "doublings").count()
+    described = texts.mapInArrow(describe, "windows array<array<int>>, doublings int, times long")
+    alike = described.groupBy(F.sort_array(F.array_distinct("windows")).alias("windows"), "doublings")
+    counted = alike.agg(F.sum("times").alias("count"))
     size = F.expr("sum(size(windows) + size(flatten(windows)))")
     counted, total, size = materialize_with(counted, F.sum("count"), size)
     if size > collected_terms:

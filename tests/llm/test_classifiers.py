@@ -224,6 +224,16 @@ def test_a_toxic_label_counts_on_whichever_copy_it_sits(spark, as_if_large):
     assert on_first.weights.any() and np.array_equal(on_first.weights, on_second.weights)
 
 
+def test_copies_in_any_number_leave_the_toxicity_model_as_it_is(spark, as_if_large):
+    rng = random.Random(7)
+    texts = [insulting(rng, doc_id % 8 == 0) for doc_id in range(400)] + [None, ""]
+    copies = [text for text in texts for _ in range(rng.choice([0, 0, 1, 5]))] + [None, "", texts[1]] * 300
+    labels = labels_of(spark, [(doc_id, None, int(doc_id % 8 == 0)) for doc_id in range(400)])
+    plain, copied = (documents_of(spark, enumerate(corpus)) for corpus in (texts, texts + copies))
+    expected, found = train_toxicity_model(plain, labels), train_toxicity_model(copied, labels)
+    assert expected.weights.any() and np.array_equal(expected.weights, found.weights) and expected.bias == found.bias
+
+
 @pytest.mark.parametrize("train, text_of", [(train_toxicity_model, insulting), (train_quality_model, junk)])
 def test_a_row_that_fills_the_corpus_is_learned_from_once(spark, train, text_of):
     rng = random.Random(3)
