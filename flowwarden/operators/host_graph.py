@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.features import NO_ADDRESS
 from flowwarden.operators.joins import broadcast_if_small
-from flowwarden.operators.ordering import number_rows
+from flowwarden.operators.ordering import number_rows, running
 from flowwarden.session import local_table, materialize, materialize_with
 from flowwarden.sources.folders import output_folder
 
@@ -125,16 +125,18 @@ def _follow_slice(links: pa.Table, entries: pa.Table) -> pa.Table:
 def _new_entries(senders: DataFrame, known: DataFrame, found: DataFrame) -> DataFrame:
     """Where the arrivals just `found` let a host enter a later slice with fewer hops than the `known` ones did.
 
-    Only two arrival times matter to a slice: before its first link, and at that very time.
+    Only two arrival times matter to a slice: before its first link, and at that very time. The arrivals of a host
+    that is reached over and over are scanned by several tasks.
     """
     hosts = broadcast_if_small(found.select("ip").distinct())
     doors = senders.join(hosts, "ip").selectExpr("ip", "slice", "explode(array(first_us - 1, first_us)) AS at_us")
     news = found.withColumnRenamed("hops", "new_hops")
     arrivals = news.unionByName(known.join(hosts, "ip"), allowMissingColumns=True)
-    so_far = Window.partitionBy("ip").orderBy("at_us", "slice", F.expr("coalesce(hops, new_hops) IS NOT NULL"))
-    fewest = {"known": F.min("hops").over(so_far), "fewest": F.min("new_hops").over(so_far)}
     timeline = doors.unionByName(arrivals, allowMissingColumns=True)
-    entries = timeline.withColumns(fewest).where("coalesce(hops, new_hops) IS NULL")
+    is_arrival = F.coalesce("hops", "new_hops").isNotNull()
+    order = ["at_us", "slice", is_arrival, "hops", "new_hops"]
+    fewest = {"known": (F.min, F.col("hops")), "fewest": (F.min, F.col("new_hops"))}
+    entries = running(timeline, ["ip"], order, **fewest).where(~is_arrival)
     return entries.where("fewest < nvl(known, fewest + 1)").selectExpr("slice", "ip", "fewest AS hops", "at_us")
 
 
