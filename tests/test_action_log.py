@@ -5,11 +5,14 @@ from collections import Counter
 
 import pytest
 
+from flowwarden.operators.blocklist import blocked_addresses
 from flowwarden.operators.verdicts import Thresholds
 from flowwarden.plans.firewall import current_blocklist, revise_auto_blocks
+from flowwarden.sources.folders import Location
 from flowwarden.statements import sql_statements
 from flowwarden.streaming import action_log, tampering
 from flowwarden.streaming.action_log import FirewallHistory
+from flowwarden.streaming.runner import Intake
 from tests.support import brute_force
 from tests.support.tables import assert_rows, at, load, rows_of, run_sql, write_table
 
@@ -44,6 +47,27 @@ def test_later_batches_read_no_more_of_the_log_than_the_second(spark, tmp_path,
     assert 200 < read[1] <= max(read.values()) <= 200 + 2 * len("abcdefgh")
 
 
+def test_the_fiftieth_batch_needs_about_as_much_of_the_log_as_the_second(spark, tmp_path, session_setting):
+    def needed_after(batches: range):
+        for batch in batches:
+            kinds = enumerate(rng.choices(["BLOCK", "UNBLOCK"], k=200), 200 * batch)
+            actions = [{"id": n, "action_type": kind, "created_at": at(n)} for n, kind in kinds]
+            write_table(tmp_path, "firewall_actions", [row | {"src_ip": rng.choice("abcdefgh")} for row in actions])
+        history.follow(tmp_path, Intake(files_per_batch=1), lambda arrived, batch: None)
+        return history.actions_after(200 * batches[-1] - 1)
+
+    session_setting("spark.sql.shuffle.partitions", "1")
+    write_table(tmp_path, "firewall_rules", [])
+    rng, history = random.Random(1), FirewallHistory(Location(spark, str(tmp_path / "out")))
+    second = needed_after(range(2)).count()
+    fiftieth = needed_after(range(2, 50))
+    assert (tmp_path / "out" / "arrivals" / "batch=49").exists()
+    # A snapshot stands for at most two actions per address: its last unblock, and the block in force.
+    assert second == 400 and fiftieth.count() <= second + 2 * len("abcdefgh")
+    expected = run_sql(tmp_path, sql_statements()["current_blocklist"])
+    assert {row.src_ip for row in blocked_addresses(fiftieth).collect()} == {row["src_ip"] for row in expected}
+
+
 def revision(folder) -> list[dict]:
     model, rows = brute_force.Model.named(folder), []
     by_staff = {row["src_ip"] for row in run_sql(folder, sql_statements()["current_blocklist"])}
