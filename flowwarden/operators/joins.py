@@ -1,16 +1,24 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, or whose rows are costly to move."""
 
+import math
 from collections.abc import Callable
+from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from flowwarden.session import materialize_with
+from flowwarden.session import materialize, materialize_with
 
 BROADCAST_SETTING = "spark.flowwarden.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A Bloom filter is a table of numbered 64-bit words. Each key sets four bits in one of them.
+_WORD_BYTES, _BITS_PER_KEY = 16, 4
+# With so many keys to a word, about 1 in 200 other keys passes the filter, and with the most about every second.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: store it, measure it, and broadcast it only if it is small.
@@ -18,9 +26,60 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     A larger side is joined by shuffle. Being stored, it enters that join as a plain shuffle input,
     which is the shape that adaptive execution needs in order to split the hot keys of the other side.
     """
-    limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     side, size = materialize_with(side, F.sum(_bytes_of(F.struct("*"), side.schema)))
-    return F.broadcast(side) if (size or 0) < limit else side.hint("merge")
+    return F.broadcast(side) if (size or 0) < _broadcast_limit(side) else side.hint("merge")
+
+
+def sieved_join(
+    rows: DataFrame, key: Column, side: DataFrame, how: Literal["inner", "left_semi", "left_anti"] = "inner"
+) -> DataFrame:
+    """Join wide rows, such as texts, by their `key` to the column `key` of a side that matches only some of them.
+
+    A small side is broadcast. Of a larger one only a Bloom filter is, within the same limit, and just the rows that
+    pass it are shuffled for the exact join; an anti join reads `rows` a second time for the others. If the keys would
+    swamp the filter, all rows are shuffled. The result is the same each way, and lacks the side's `key`.
+    """
+    limit, size = _broadcast_limit(side), F.sum(_bytes_of(F.struct("*"), side.schema))
+    # Naming the columns anew tells them from those of `rows`, if the side was derived from these.
+    side, size, keys = materialize_with(side.toDF(*side.columns), size, F.count("*"))
+
+    def joined(some: DataFrame, strategy: str) -> DataFrame:
+        pairs = some.join(side.hint(strategy), key == side["key"], how)
+        return pairs.drop(side["key"]) if how == "inner" else pairs
+
+    if (size or 0) < limit:
+        return joined(rows, "broadcast")
+    words = min(math.ceil((keys or 0) / _KEYS_PER_WORD), limit // _WORD_BYTES)
+    if not words or keys > _MOST_KEYS_PER_WORD * words:
+        return joined(rows, "merge")
+    possible, unmatched = sieve(rows, key, side, words)
+    return joined(possible, "merge").union(unmatched) if how == "left_anti" else joined(possible, "merge")
+
+
+def sieve(rows: DataFrame, key: Column, side: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be a `key` of the side, and those whose key certainly is not, both without a shuffle.
+
+    The Bloom filter that is broadcast for this has at most `words` rows, however large the side is.
+    """
+    word, mask = _place_in_filter(side["key"], words)
+    bloom = materialize(side.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    # Equal values of different types have different hashes.
+    word, mask = _place_in_filter(key.try_cast(side.schema["key"].dataType.simpleString()), words)
+    passes = (word == bloom["word"]) & (mask.bitwiseAND(F.bitwise_not(bloom["bits"])) == 0)
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
+
+
+def _place_in_filter(key: Column, words: int) -> tuple[Column, Column]:
+    """The number of a key's word, and a mask of the bits that it sets there."""
+    hashed = F.xxhash64(key)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words, mask
+
+
+def _broadcast_limit(side: DataFrame) -> int:
+    return int(side.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from flowwarden.functions.common import floor_divide
 from flowwarden.functions.times import MICROS_PER_DAY, utc_date
-from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.operators.joins import broadcast_if_small, sieved_join
 from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.folders import Location
 
@@ -136,8 +136,7 @@ class ChangeTable:
         at_us, key = F.unix_micros(self.layout.time), F.struct(*(on or self.layout.keys))
         if before is not None and self.is_new(before) or not (periods := periods_of(wanted, at_us, at_us)):
             return self._scan([]).limit(0)
-        keys = broadcast_if_small(wanted.select(key.alias("wanted")).distinct())
-        return self.read(before, periods).join(keys, key == F.col("wanted"), "left_semi")
+        return sieved_join(self.read(before, periods), key, wanted.select(key.alias("key")).distinct(), "left_semi")
 
     def within(self, spans: DataFrame, key: Column, before: int | None = None) -> DataFrame:
         """The rows in force joined to `spans`, which has one row per `key`, from its `since_us` to its `until_us`."""
