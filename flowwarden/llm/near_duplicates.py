@@ -23,7 +23,7 @@ from flowwarden.llm.components import component_roots
 from flowwarden.llm.minhash import MinHash, spanning_links
 from flowwarden.llm.tables import document_key, read_corpus, without_documents
 from flowwarden.llm.words import in_pieces
-from flowwarden.operators.joins import broadcast_if_small, with_group_totals
+from flowwarden.operators.joins import broadcast_if_small, sieved_join, with_group_totals
 from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.tables import Data
 
@@ -82,7 +82,7 @@ def _rooted(documents: DataFrame, method: MinHash, block_bytes: int) -> DataFram
     members = _bucket_members(sketches.where("n_shingles > 0").join(copies, "node", "left_anti"))
     candidates = members.groupBy("node").agg(F.sum("crowd").alias("company"))
     candidates = materialize(candidates.join(rows.drop("first"), "node"))
-    sets = texts.join(broadcast_if_small(candidates.select("key", "node")), "key")
+    sets = sieved_join(texts, texts["key"], candidates.select("key", "node"))
     sets = materialize(sets.mapInArrow(partial(_shingle, method), _SETS).dropDuplicates(["node"]))
 
     compare = partial(_compare, sets=sets, method=method, block_bytes=block_bytes)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.operators.joins import sieved_join
 from flowwarden.sources.tables import Data, table_path
 
 CORPUS_TABLES = {
@@ -28,8 +28,7 @@ def document_key(documents: DataFrame) -> Column:
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `document_key` is no `key` of `unwanted`."""
-    keys = broadcast_if_small(unwanted.select("key").distinct())
-    return documents.join(keys, document_key(documents) == keys["key"], "left_anti")
+    return sieved_join(documents, document_key(documents), unwanted.select("key").distinct(), "left_anti")
 
 
 def unused_name(rows: DataFrame) -> str:

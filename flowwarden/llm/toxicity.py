@@ -22,7 +22,7 @@ from flowwarden.llm.linear import LinearModel, SparseRows, in_fold, score_report
 from flowwarden.llm.sums import sum_over_batches
 from flowwarden.llm.tables import read_corpus
 from flowwarden.llm.words import Words, bounds_of, in_pieces, plain_words
-from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.operators.joins import sieved_join
 from flowwarden.session import materialize, materialize_with
 from flowwarden.sources.tables import Data
 
@@ -176,8 +176,9 @@ def _toxic_or_repeated(hashed: DataFrame, keys: DataFrame, sampled: DataFrame) -
     """
     groups = keys.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.sum("copies").alias("copies"))
     marked = groups.join(F.broadcast(sampled.select("text_hash", "toxic")), "text_hash", "left")
-    wanted = broadcast_if_small(marked.where("copies > 1 OR toxic = 1"))
-    return hashed.join(wanted, "text_hash").where("doc_id <=> first_id").select("text", "copies", "toxic").distinct()
+    wanted = marked.where("copies > 1 OR toxic = 1").withColumnRenamed("text_hash", "key")
+    texts = sieved_join(hashed, hashed["text_hash"], wanted)
+    return texts.where("doc_id <=> first_id").select("text", "copies", "toxic").distinct()
 
 
 def _each_text_once(documents: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from flowwarden.llm.components import component_roots
 from flowwarden.llm.minhash import MinHash
 from flowwarden.llm.near_duplicates import drop_near_duplicates, near_duplicate_documents, near_duplicate_groups
 from flowwarden.llm.statements import NEAR_DUPLICATE_DOCUMENTS_SQL
+from flowwarden.operators.joins import BROADCAST_SETTING
 from flowwarden.session import local_table
 from tests.llm.corpus import WORDS, documents_of, prose, stated_rows, tuples, with_clashing_columns
 
@@ -74,7 +75,9 @@ def test_a_crowd_of_edited_copies_costs_about_one_comparison_each(spark, monkeyp
     assert sum(probes) < 60
 
 
-def test_the_threshold_case_and_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [32 << 20, 32], ids=["keys broadcast", "keys in a Bloom filter"])
+def test_the_threshold_case_and_odd_rows(spark, session_setting, broadcast_bytes):
+    session_setting(BROADCAST_SETTING, str(broadcast_bytes))
     eight, long = "a b c d e f g h", [str(number) for number in range(300_000)]
     rows = [
         *[(1, eight, 4, 1), (2, "A\tB\nC  d e f g", 3, 1), (3, "a b c d e f x y", 4, 3)],
