@@ -128,9 +128,13 @@ def _per_bucket(members: DataFrame, **totals: tuple) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The nodes of each bucket that holds more than one, with the size of that `crowd`."""
+    """The nodes of each bucket that holds more than one, with the size of that `crowd`.
+
+    Most buckets hold a single node, and end at the count. A hot bucket adds one subtotal per task to it.
+    """
     banded = sketches.select("node", F.explode("buckets").alias("bucket"))
-    return materialize(_per_bucket(banded, crowd=(F.sum, F.lit(1))).where("crowd > 1"))
+    crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    return materialize(banded.join(broadcast_if_small(crowds), "bucket"))
 
 
 def _with_hubs(members: DataFrame, candidates: DataFrame) -> DataFrame:
