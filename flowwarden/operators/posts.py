@@ -33,6 +33,16 @@ _ITEM_SCHEMA = """
 
 _NOT_A_SCALAR = "?"
 
+# Decoded bodies take many times the room of their text, so only about this much text is decoded at once.
+_PIECE_BYTES = 2**20
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between posts, into pieces that have fewer than `_PIECE_BYTES` of bodies before their last one."""
+    sizes = pc.binary_length(batch["body"]).fill_null(0).to_numpy()
+    _, starts, lengths = np.unique((np.cumsum(sizes) - sizes) // _PIECE_BYTES, return_index=True, return_counts=True)
+    return map(batch.slice, starts, lengths)
+
 
 def _elements(decoder: json.JSONDecoder, body: str | None) -> tuple[str, list]:
     try:
@@ -64,7 +74,7 @@ def _unpack(posts: DataFrame, read: RecordReader) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = strict_decoder()
-        for batch in filter(len, batches):
+        for batch in chain.from_iterable(map(_pieces, batches)):
             items, layouts, layout_numbers, values = [], {}, [], []
             for post, body in enumerate(batch["body"].to_pylist()):
                 shape, elements = _elements(decoder, body)
