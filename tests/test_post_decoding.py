@@ -6,7 +6,8 @@ import pytest
 
 from flowwarden.operators import posts
 from flowwarden.plans import intake
-from tests.support.tables import at, write_table
+from flowwarden.streaming import forwarding
+from tests.support.tables import at, load, write_table
 
 POST_COUNT, BODY_BYTES = 40, 100_000
 
@@ -40,3 +41,9 @@ def test_no_post_is_lost_at_the_border_of_a_piece(spark, tmp_path, monkeypatch,
 def test_parse_quality_decodes_a_few_posts_at_a_time(spark, large_posts):
     row = intake.feature_parse_quality(spark, large_posts).where("feature = 'Destination Port'").first()
     assert (row.flows, row.true_zero, row.non_zero) == (POST_COUNT, 1, POST_COUNT - 1)
+
+
+def test_forwarding_decodes_a_few_posts_at_a_time(spark, made_up_data, large_posts):
+    write_table(large_posts, "model_bundles", load(made_up_data, "model_bundles"))
+    requests = forwarding.forward_scored_events(spark, large_posts).select("post_id", "outcome")
+    assert sorted(requests.collect()) == [(post_id, "accepted") for post_id in range(POST_COUNT)]
