@@ -6,7 +6,7 @@ import pytest
 
 from flowwarden.operators import posts
 from flowwarden.plans import intake
-from flowwarden.streaming import forwarding
+from flowwarden.streaming import forwarding, scoring
 from tests.support.tables import at, load, write_table
 
 POST_COUNT, BODY_BYTES = 40, 100_000
@@ -47,3 +47,11 @@ def test_forwarding_decodes_a_few_posts_at_a_time(spark, made_up_data, large_pos
     write_table(large_posts, "model_bundles", load(made_up_data, "model_bundles"))
     requests = forwarding.forward_scored_events(spark, large_posts).select("post_id", "outcome")
     assert sorted(requests.collect()) == [(post_id, "accepted") for post_id in range(POST_COUNT)]
+
+
+def test_scoring_both_sources_decodes_a_few_posts_at_a_time(spark, made_up_data, large_posts):
+    write_table(large_posts, "model_bundles", load(made_up_data, "model_bundles"))
+    lines = [{"file_id": 1, "line_no": n, "read_at": at(0), "line": line} for n, line in enumerate(["Dst Port", "80"])]
+    write_table(large_posts, "flow_log_lines", lines)
+    events = scoring.score_both_sources(spark, large_posts).select("channel", "dst_port")
+    assert sorted(events.collect()) == [("csv", 80), *(("url", port) for port in range(POST_COUNT))]
