@@ -21,6 +21,7 @@ from flowwarden.functions.json_limits import strict_decoder, without_deep_values
 from flowwarden.functions.numbers import decimal_numbers
 from flowwarden.functions.text import WHITE_SPACE
 from flowwarden.operators.raw_records import SPELLINGS, feature_texts, parse_texts, text_positions, unknown_keys
+from flowwarden.session import arrow_batches_of, materialize
 
 # Takes a batch's distinct tuples of keys, the one that each record has, and all records' values end to end.
 # Returns a list of texts per record.
@@ -144,6 +145,12 @@ def post_outlines(posts: DataFrame) -> DataFrame:
     return _unpack(posts, _read_nothing)
 
 
+def materialize_decoded(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that come of decoding posts. Python is sent only the bodies that it decodes next."""
+    with arrow_batches_of(rows.sparkSession, _PIECE_BYTES):
+        return materialize(rows)
+
+
 def posted_flows(items: DataFrame) -> DataFrame:
     """The items that are flow records, with `features` and metadata."""
     return parse_texts(items.where(F.col("texts").isNotNull()), "received_at")

@@ -7,7 +7,6 @@ from flowwarden.functions.vectors import spread_features
 from flowwarden.operators import posts
 from flowwarden.operators.csv_files import file_headers
 from flowwarden.operators.flow_logs import log_records
-from flowwarden.session import materialize
 from flowwarden.sources.folders import Versions, output_folder
 from flowwarden.sources.tables import Data, read_table
 
@@ -18,7 +17,7 @@ def _posted_flows(spark: SparkSession, data_dir: Data) -> DataFrame:
 
 def post_receipts(spark: SparkSession, data_dir: Data, *, output: str | None = None) -> DataFrame:
     """Tell per post how many flows were accepted and dropped, and write what was refused to `quarantine`."""
-    items = materialize(posts.post_outlines(read_table(spark, data_dir, "flow_posts")))
+    items = posts.materialize_decoded(posts.post_outlines(read_table(spark, data_dir, "flow_posts")))
     with Versions(output_folder(spark, output, "post_receipts")).following().publishing() as draft:
         posts.rejected_items(items).write.parquet((draft / "quarantine").path)
     return posts.receipts(items).select("post_id", "shape", "accepted", "dropped")

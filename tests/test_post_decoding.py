@@ -6,6 +6,7 @@ import pytest
 
 from flowwarden.operators import posts
 from flowwarden.plans import intake
+from flowwarden.session import ARROW_BYTES_SETTING, arrow_batches_of
 from flowwarden.streaming import forwarding, scoring
 from tests.support.tables import at, load, write_table
 
@@ -29,6 +30,19 @@ def large_posts(tmp_path, monkeypatch, session_setting):
     return tmp_path
 
 
+@pytest.fixture
+def small_workers(monkeypatch):
+    """A job fails if Python is sent half of the large posts at once."""
+    pieces, most = posts._pieces, POST_COUNT // 2
+
+    def take_few(batch):
+        if len(batch) >= most:
+            raise MemoryError(f"{len(batch)} large posts were sent at once")
+        return pieces(batch)
+
+    monkeypatch.setattr(posts, "_pieces", take_few)
+
+
 def test_no_post_is_lost_at_the_border_of_a_piece(spark, tmp_path, monkeypatch, session_setting):
     monkeypatch.setattr(posts, "_PIECE_BYTES", 4)
     session_setting("spark.sql.shuffle.partitions", "1")
@@ -55,3 +69,23 @@ def test_scoring_both_sources_decodes_a_few_posts_at_a_time(spark, made_up_data,
     write_table(large_posts, "flow_log_lines", lines)
     events = scoring.score_both_sources(spark, large_posts).select("channel", "dst_port")
     assert sorted(events.collect()) == [("csv", 80), *(("url", port) for port in range(POST_COUNT))]
+
+
+def test_forwarding_sends_python_a_few_posts_at_a_time(spark, made_up_data, large_posts, small_workers):
+    write_table(large_posts, "model_bundles", load(made_up_data, "model_bundles"))
+    requests = forwarding.forward_scored_events(spark, large_posts).select("post_id", "outcome")
+    assert sorted(requests.collect()) == [(post_id, "accepted") for post_id in range(POST_COUNT)]
+
+
+def test_the_bound_on_batches_is_lifted_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), arrow_batches_of(spark, 1000):
+        assert spark.conf.get(ARROW_BYTES_SETTING) == "1000"
+        raise InterruptedError
+    assert spark.conf.get(ARROW_BYTES_SETTING, None) is None
+
+
+def test_a_session_keeps_its_own_bound_on_batches(spark, session_setting):
+    session_setting(ARROW_BYTES_SETTING, "8m")
+    with arrow_batches_of(spark, 1000):
+        assert spark.conf.get(ARROW_BYTES_SETTING) == "8m"
+    assert spark.conf.get(ARROW_BYTES_SETTING) == "8m"
