@@ -9,6 +9,9 @@ from flowwarden.functions.text import trim
 from flowwarden.operators.csv_files import data_lines
 from flowwarden.operators.raw_records import parse_texts, text_positions
 
+# As Python objects, headers take many times the room of their text, so only so many are resolved at once.
+_PIECE_HEADERS = 100
+
 
 def log_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each distinct data line as `field_values`, padded or cut to its `field_names`; `fit` tells which."""
@@ -26,7 +29,11 @@ def log_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _positions_per_header(field_names: pa.Array) -> pa.Array:
-    return pa.array([text_positions(names) for names in field_names.to_pylist()], pa.list_(pa.list_(pa.int32())))
+    def resolve(start: int) -> pa.Array:
+        headers = field_names.slice(start, _PIECE_HEADERS).to_pylist()
+        return pa.array([text_positions(names) for names in headers], pa.list_(pa.list_(pa.int32())))
+
+    return pa.concat_arrays([resolve(start) for start in range(0, len(field_names) or 1, _PIECE_HEADERS)])
 
 
 def _texts(fields: Column) -> Column:

@@ -89,3 +89,11 @@ def test_a_session_keeps_its_own_bound_on_batches(spark, session_setting):
     with arrow_batches_of(spark, 1000):
         assert spark.conf.get(ARROW_BYTES_SETTING) == "8m"
     assert spark.conf.get(ARROW_BYTES_SETTING) == "8m"
+
+
+def test_scoring_both_sources_sends_python_a_few_posts_at_a_time(spark, made_up_data, large_posts, small_workers):
+    write_table(large_posts, "model_bundles", load(made_up_data, "model_bundles"))
+    lines = [{"file_id": 1, "line_no": n, "read_at": at(0), "line": line} for n, line in enumerate(["Dst Port", "80"])]
+    write_table(large_posts, "flow_log_lines", lines)
+    events = scoring.score_both_sources(spark, large_posts).select("channel", "dst_port")
+    assert sorted(events.collect()) == [("csv", 80), *(("url", port) for port in range(POST_COUNT))]
